@@ -32,17 +32,23 @@ def fingerprint_layout(header: Column | str) -> Column:
             ),
         )
     )
+    # Passing the sorted header through a one-element array has Spark sort it only once.
+    return F.transform(F.array(collated), _members_in_order)[0]
+
+
+def _members_in_order(collated: Column) -> Column:
+    """Integer names first, then the others; of equal names, the position of the last."""
     names = collated["name"]
     integers = F.transform(
         F.filter(names, lambda name: name.rlike(rf"^(?:{INTEGER_NAME})\z")),
         lambda name: F.struct(F.length(name).alias("digits"), name.alias("name")),
     )
-    return F.transform(
-        F.array_union(F.array_sort(integers)["name"], names),
-        lambda name: F.element_at(
-            F.filter(collated, lambda member: member["name"] == name), -1
-        ).dropFields("collated"),
-    )
+
+    def last_called(name: Column) -> Column:
+        namesakes = F.filter(collated, lambda member: member["name"] == name)
+        return F.struct(name.alias("name"), F.element_at(namesakes, -1)["position"].alias("position"))
+
+    return F.transform(F.array_union(F.array_sort(integers)["name"], names), last_called)
 
 
 def flat_fingerprint(layout: Column, values: Column) -> Column:

@@ -10,12 +10,11 @@ from recordflow.functions.text import strip_white_space
 from recordflow.functions.values import parse_iso_date
 from recordflow.operators.grouping import running_totals
 
-ITEM = ["doc_path", "line_no"]
+ROLL_CALL = ("ayes", "noes", "absent", "excused")
 
 # The lines that matter: "Meeting DATE: NAME", "File NUMBER: TITLE", "Action: WORDS", and the
 # parts of a roll call, such as "Ayes: NAME, NAME".
-_KEYWORD_LINE = r"(?is)^(?:(meeting|file) ([^ :]+)|(action|ayes|noes|absent|excused)):(.*)"
-_ROLL_CALL_VOTES = {"ayes": "aye", "noes": "no", "absent": "absent", "excused": "excused"}
+_KEYWORD_LINE = rf"(?is)^(?:(meeting|file) ([^ :]+)|(action|{'|'.join(ROLL_CALL)})):(.*)"
 
 # A window sees this many lines of a document at most.
 _BLOCK_LINES = 100_000
@@ -47,11 +46,14 @@ def item_lines(lines: DataFrame, block_lines: int = _BLOCK_LINES) -> DataFrame:
 
 
 def agenda_items(lines_of_items: DataFrame, files: DataFrame) -> DataFrame:
-    """One row per item, with its meeting, its last action, and whether its file is on record."""
-    items = lines_of_items.groupBy(*ITEM, "meeting").agg(
+    """One row per item: its meeting, last action and roll call, and whether its file is on record."""
+    items = lines_of_items.groupBy("doc_path", "line_no", "meeting").agg(
         F.expr("max(value) FILTER (WHERE keyword = 'file') AS file_no"),
         F.expr("max(rest) FILTER (WHERE keyword = 'file') AS title"),
-        F.expr("lower(max_by(rest, at) FILTER (WHERE keyword = 'action')) AS action_taken"),
+        *(
+            F.expr(f"max_by(rest, at) FILTER (WHERE keyword = '{keyword}') AS {keyword}")
+            for keyword in ("action", *ROLL_CALL)
+        ),
     )
     return items.join(files.selectExpr("file_no", "true AS known"), "file_no", "left").select(
         "doc_path",
@@ -60,22 +62,12 @@ def agenda_items(lines_of_items: DataFrame, files: DataFrame) -> DataFrame:
         F.col("meeting.rest").alias("committee"),
         "file_no",
         "title",
-        "action_taken",
+        F.lower("action").alias("action_taken"),
         F.isnotnull("known").alias("known_file"),
+        *(F.array_remove(F.split(part, r"\s*,\s*"), "").alias(part) for part in ROLL_CALL),
     )
 
 
-def roll_calls(lines_of_items: DataFrame) -> DataFrame:
-    """One row per item and ``voter`` named in its roll call, with the ``vote``."""
-    named = lines_of_items.where(F.col("keyword").isin(*_ROLL_CALL_VOTES)).select(
-        "doc_path",
-        F.col("line_no").cast("int"),
-        F.col("keyword").alias("vote"),
-        F.explode(F.split("rest", r"\s*,\s*")).alias("voter"),
-    )
-    return named.where("voter != ''").replace(_ROLL_CALL_VOTES, subset="vote")
-
-
 def trace_roll_calls(votes: DataFrame, items: DataFrame) -> DataFrame:
     """Look up each roll call of the settled votes among the items of the minutes that it cites.
 

@@ -40,8 +40,8 @@ def typed_records(landing: DataFrame, spec: DatasetSpec) -> DataFrame:
     faults alphabetically, joined by commas.
     """
     landed = landing.selectExpr("ingested_at AS landed_at", "source_file", "row_number", "data")
-    parsed = evaluate_once(landed, {"raw": json_fields("data", spec.fields)})
-    texts = {name: F.col(f"raw.`{name}`") for name in spec.fields}
+    parsed = evaluate_once(landed, {"_raw": json_fields("data", map(spec.source_name, spec.fields))})
+    texts = {name: F.col(f"_raw.`{spec.source_name(name)}`") for name in spec.fields}
     if spec.blank_is_null:
         texts = {name: trim_to_null(text) for name, text in texts.items()}
     typed = evaluate_once(
@@ -62,7 +62,7 @@ def _faults(spec: DatasetSpec, texts: dict[str, Column]) -> dict[str, Column]:
     """The condition behind each reason to refuse a record."""
     conditions: dict[str, list[Column]] = {}
     if spec.fallback_key:
-        conditions["not_an_object"] = [F.isnull("raw")]
+        conditions["not_an_object"] = [F.isnull("_raw")]
     else:
         conditions["null_key"] = [F.isnull(name) for name in spec.business_key]
         if spec.on_missing_key == "set_aside":
@@ -130,10 +130,12 @@ def recase_miscased_records(landing: DataFrame, spec: DatasetSpec) -> DataFrame:
         spellings = F.filter(entries, lambda entry: F.lower(entry["key"]) == name.lower())
         return F.try_element_at(spellings, F.lit(-1))["value"].alias(name)
 
-    lacks_key = F.size(F.array_except(F.lit(list(spec.business_key)), entries["key"])) > 0
+    key_names = F.lit([spec.source_name(name) for name in spec.business_key])
+    lacks_key = F.size(F.array_except(key_names, entries["key"])) > 0
+    recased = F.struct(*(value_of(spec.source_name(name)) for name in spec.fields))
     return (
         evaluate_once(landing, {"entries": json_entries("data")})
         .where(lacks_key)
-        .withColumn("data", F.to_json(F.struct(*map(value_of, spec.fields))))
+        .withColumn("data", F.to_json(recased))
         .drop("entries")
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.execution import MAX_BROADCAST_BYTES, evaluate_once, fits_broadcast, materialize
+from recordflow.execution import evaluate_once, fits_broadcast, materialize
 from recordflow.functions.text import tokens
 from recordflow.operators.grouping import ranking_order, top_k
 from recordflow.operators.search_filters import passes_filters, search_sides
@@ -17,29 +17,31 @@ from recordflow.operators.search_filters import passes_filters, search_sides
 # What one cover without other words in it adds to a score.
 _COVER_WEIGHT = 0.1
 
+# About 500 queries. Checking a text against that many costs no more than tokenising it.
+SMALL_BATCH_BYTES = 32 << 10
+
 
 def postings(corpus: DataFrame) -> DataFrame:
     """Replace ``text`` by one ``(term, tf, positions, length)`` row per distinct word.
 
     Each text is sorted and grouped within its own row, so building the index shuffles nothing.
     """
-    words = evaluate_once(corpus, {"words": tokens("text")}).where("size(words) > 0")
-    in_order = words.selectExpr(
-        "*",
-        "size(words) AS length",
-        "sort_array(transform(words, (term, at) -> struct(term, at + 1 AS position))) AS entries",
-    ).selectExpr("*", "entries.term AS sorted_terms", "entries.position AS sorted_positions")
-    runs = in_order.selectExpr(
-        "*",
-        """filter(sequence(0, length), at -> NOT get(sorted_terms, at) <=> get(sorted_terms, at - 1))
-           AS starts""",
+    kept = [name for name in corpus.columns if name != "text"]
+    numbered = F.transform(
+        tokens("text"), lambda term, at: F.struct(term.alias("term"), (at + 1).alias("position"))
     )
-    return runs.selectExpr("*", "explode(sequence(1, size(starts) - 1)) AS run").selectExpr(
-        *(name for name in corpus.columns if name != "text"),
-        "sorted_terms[starts[run - 1]] AS term",
-        "starts[run] - starts[run - 1] AS tf",
-        "slice(sorted_positions, starts[run - 1] + 1, starts[run] - starts[run - 1]) AS positions",
+    words = evaluate_once(corpus, {"words": F.sort_array(numbered)}).where("size(words) > 0")
+    # The indexes at which a run of one term starts, and the end of the last run.
+    starts = "filter(sequence(0, size(words)), at -> NOT get(words, at).term <=> get(words, at - 1).term)"
+    runs = evaluate_once(words, {"starts": F.expr(starts), "length": F.size("words")})
+    # A generator copies the columns beside it into every row that it makes, so those stay narrow.
+    return runs.selectExpr(
+        *kept,
         "length",
+        """inline(transform(slice(starts, 1, size(starts) - 1), (start, run) -> struct(
+            words[start].term,
+            starts[run + 1] - start AS tf,
+            slice(words, start + 1, starts[run + 1] - start).position AS positions)))""",
     )
 
 
@@ -50,7 +52,7 @@ def with_terms(queries: DataFrame) -> DataFrame:
 
 
 def find_matches(
-    corpus: DataFrame, queries: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+    corpus: DataFrame, queries: DataFrame, max_broadcast_bytes: int = SMALL_BATCH_BYTES
 ) -> DataFrame:
     """Match queries that have ``terms`` against the ``text`` of a corpus.
 
@@ -61,10 +63,13 @@ def find_matches(
         return find_matches_in_postings(postings(corpus), queries)
     # A query is looked up by one word only. Its longest is the likeliest to be rare.
     longest = F.expr("array_max(transform(terms, term -> struct(length(term), term))).term")
-    words = evaluate_once(corpus, {"words": tokens("text")}).drop("text")
+    queries = queries.withColumn("anchor", longest)
+    anchors = queries.agg(F.collect_set("anchor")).scalar()
     return (
-        words.withColumn("anchor", F.explode(F.array_distinct("words")))
-        .join(F.broadcast(queries.withColumn("anchor", longest)), "anchor")
+        evaluate_once(corpus, {"words": tokens("text")})
+        .withColumn("anchors", F.array_intersect(anchors, "words"))
+        .selectExpr("* EXCEPT (text, anchors)", "explode_outer(anchors) AS anchor")
+        .join(F.broadcast(queries), "anchor")
         .where("size(array_except(terms, words)) = 0")
         .selectExpr(
             "* EXCEPT (anchor, words)",
@@ -123,7 +128,8 @@ def with_bm25_weights(queries: DataFrame, corpus: DataFrame) -> DataFrame:
     wanted = queries.select(F.explode(F.array_append("terms", "")).alias("term"))
     counts = materialize(
         evaluate_once(corpus, {"words": tokens("text")})
-        .selectExpr("size(words) AS length", "explode(array_append(array_distinct(words), '')) AS term")
+        .withColumn("length", F.size("words"))
+        .selectExpr("length", "explode(array_append(array_distinct(words), '')) AS term")
         .join(wanted, "term", "left_semi")
         .groupBy("term")
         .agg(F.count("*").alias("holders"), F.avg("length").alias("mean_length"))
@@ -177,6 +183,6 @@ def bm25_topk(
 ) -> DataFrame:
     """Each query's best matches by BM25. Filters do not change the corpus's statistics."""
     corpus, queries = search_sides(corpus, "text", queries, "query_text", filtered)
-    matches = find_matches(corpus, with_bm25_weights(with_terms(queries), corpus))
+    matches = find_matches(corpus, materialize(with_bm25_weights(with_terms(queries), corpus)))
     matches = matches.where(passes_filters()) if filtered else matches
     return best_hits(matches.withColumn("score", bm25_score(k1, b)), k)

@@ -68,8 +68,11 @@ def _tiled_hits(vectors: DataFrame, probes: DataFrame, k: int) -> DataFrame:
     def score_tile(tile_vectors: pa.Table, tile_probes: pa.Table) -> pa.Table:
         return pa.Table.from_batches(_best_hits(tile_vectors.to_batches(10_000), tile_probes, k))
 
-    tile = ["list_id", "shard", "block"]
-    return vector_tiles.groupBy(*tile).cogroup(probe_tiles.groupBy(*tile)).applyInArrow(score_tile, _HITS)
+    vector_groups, probe_groups = (
+        side.drop("shards", "blocks").groupBy("list_id", "shard", "block")
+        for side in (vector_tiles, probe_tiles)
+    )
+    return vector_groups.cogroup(probe_groups).applyInArrow(score_tile, _HITS)
 
 
 def _best_hits(blocks: Iterable[pa.RecordBatch], probes: pa.Table, k: int) -> Iterator[pa.RecordBatch]:

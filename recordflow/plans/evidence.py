@@ -7,13 +7,16 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.execution import cached, observed
+from recordflow import paths
+from recordflow.execution import cached, materialize, observed
+from recordflow.operators import minutes
 from recordflow.operators.evidence import hash_documents
 from recordflow.operators.grouping import first_per_key
 from recordflow.operators.keys import absent_from
 from recordflow.plans.warehouse import Run, Warehouse
-from recordflow.registry import DatasetSpec
+from recordflow.registry import DATASETS
 from recordflow.schemas import Schema
+from recordflow.sources.pdf_files import PageReader, page_lines, pdf_pages, simple_pages
 
 MANIFEST: Schema = {"doc_path": "string", "byte_length": "bigint", "sha256": "string"}
 STORED_CONTENTS: Schema = {
@@ -59,10 +62,27 @@ class EvidenceStore:
         return checked.drop("content").join(counts, "sha256", "left").fillna({"sightings": 0})
 
 
-def write_for_landing(run: Run, spec: DatasetSpec, records: DataFrame) -> str:
-    """Write records as the dataset's JSON Lines files in a new drop folder, and return that folder."""
+def tabulate_minutes(run: Run, lines: DataFrame, vote_files: DataFrame) -> DataFrame:
+    """Write the agenda items in the lines of minutes as JSON records, and read them back.
+
+    They go to a new drop folder under ``outbox``, from which the ``minutes`` dataset can be loaded.
+    """
+    spec = DATASETS["minutes"]
     drop_folder = f"{run.warehouse.root}/outbox/{run.at:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    records, observation = observed(records)
-    records.write.json(f"{drop_folder}/{spec.raw_dir}", ignoreNullFields=False)
+    items, observation = observed(minutes.agenda_items(minutes.item_lines(lines), vote_files))
+    items.write.json(f"{drop_folder}/{spec.raw_dir}", ignoreNullFields=False)
     run.log(spec.name, "outbox", detail=drop_folder, rows_inserted=observation.get["rows"])
-    return drop_folder
+    reader = run.warehouse.spark.read.schema(items.schema)
+    return reader.json(paths.escape_glob(f"{drop_folder}/{spec.raw_dir}"))
+
+
+def tabulate_pdf_minutes(
+    run: Run, documents: DataFrame, vote_files: DataFrame, read_pages: PageReader = simple_pages
+) -> DataFrame:
+    """Tabulate minutes that are PDF files. Those without readable text are logged as failed."""
+    pages = materialize(pdf_pages(documents, read_pages))
+    report = pages.selectExpr(
+        "name AS source_file", "problem", "if(problem IS NULL, 'extracted', 'failed') AS status"
+    )
+    run.warehouse.file_log().append(run.stamp(report, "run_at", dataset="minutes"))
+    return tabulate_minutes(run, page_lines(pages), vote_files)

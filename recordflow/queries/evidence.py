@@ -5,12 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow import paths
 from recordflow.operators import evidence, minutes
-from recordflow.plans.evidence import EvidenceStore, record_manifest, write_for_landing
+from recordflow.plans.evidence import EvidenceStore, record_manifest, tabulate_minutes
 from recordflow.queries.accountability import judged_votes, settled_votes
 from recordflow.queries.workspace import new_warehouse
-from recordflow.registry import DATASETS
 from recordflow.sources.files import FileSet
 from recordflow.sources.inputs import Inputs
 
@@ -50,18 +48,17 @@ def contradiction_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minutes_tabulation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the current minutes into one JSON record per agenda item, ready for landing."""
-    inputs, spec = Inputs(spark, data_dir), DATASETS["minutes"]
-    items = _agenda_items(inputs)
+    inputs = Inputs(spark, data_dir)
     with new_warehouse(inputs, "minutes").run() as run:
-        drop_folder = write_for_landing(run, spec, items)
-    written = spark.read.schema(items.schema).json(paths.escape_glob(f"{drop_folder}/{spec.raw_dir}"))
-    return written.drop("title")
+        items = tabulate_minutes(run, _current_lines(inputs), inputs["vote_files"])
+    return items.drop("title", *minutes.ROLL_CALL)
 
 
 def roll_call_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that each tabulated roll call stands in the current text of the minutes that it cites."""
     inputs = Inputs(spark, data_dir)
-    return minutes.trace_roll_calls(settled_votes(inputs), _agenda_items(inputs))
+    items = minutes.agenda_items(minutes.item_lines(_current_lines(inputs)), inputs["vote_files"])
+    return minutes.trace_roll_calls(settled_votes(inputs), items)
 
 
 def _snapshots(inputs: Inputs) -> dict[str, DataFrame]:
@@ -69,7 +66,6 @@ def _snapshots(inputs: Inputs) -> dict[str, DataFrame]:
     return {name: FileSet(inputs.spark, f"{drop_folder}/evidence/{name}").contents() for name in SNAPSHOTS}
 
 
-def _agenda_items(inputs: Inputs) -> DataFrame:
+def _current_lines(inputs: Inputs) -> DataFrame:
     folder = "evidence/current"
-    documents = FileSet(inputs.spark, f"{inputs.drop_folder(folder)}/{folder}")
-    return minutes.agenda_items(minutes.item_lines(documents.lines()), inputs["vote_files"])
+    return FileSet(inputs.spark, f"{inputs.drop_folder(folder)}/{folder}").lines()

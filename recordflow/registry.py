@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from importlib import resources
@@ -19,6 +20,13 @@ FIELD_TYPES = {
     "integer": "bigint",
 }
 
+# Columns that the load adds beside a dataset's fields.
+_RESERVED_NAMES = {
+    *LINEAGE,
+    *("data", "ingested_at", "row_hash", "source", "case_id", "key_kind", "commit"),
+    *("reasons", "verdict", "orphans", "stored"),
+}
+
 _CHOICES = {
     "file_format": ("csv", "json", "json_lines"),
     "on_missing_key": ("drop", "set_aside"),
@@ -38,9 +46,10 @@ class DatasetSpec:
         raw_dir: The dataset's folder inside the drop folder.
         file_format: ``csv``; ``json`` for arrays in ``.json`` and lines in ``.jsonl`` files; or
             ``json_lines`` for lines under either ending, as Spark writes them.
-        fields: Payload names, and how each is read: ``text`` as it is, ``trimmed`` of spaces,
+        fields: Column names, and how each is read: ``text`` as it is, ``trimmed`` of spaces,
             ``address`` normalised, ``date`` or ``integer``.
         business_key: The fields that identify a fact.
+        source_names: For fields that the files call something else, the name used there.
         fallback_key: The fields that identify a fact whose single key field is null. With them,
             facts are keyed by ``(key_kind, case_id)`` and no record lacks a key.
         foreign_keys: Fields, and the dimension that must hold their values.
@@ -61,6 +70,7 @@ class DatasetSpec:
     core_table: str
     fields: Mapping[str, str]
     business_key: tuple[str, ...]
+    source_names: Mapping[str, str] = field(default_factory=dict)
     fallback_key: tuple[str, ...] = ()
     foreign_keys: Mapping[str, str] = field(default_factory=dict)
     surrogate_key: str | None = None
@@ -75,12 +85,19 @@ class DatasetSpec:
                 raise ValueError(f"{self.name}: {setting} must be one of {choices}")
         if unknown := set(self.fields.values()) - set(FIELD_TYPES):
             raise ValueError(f"{self.name}: unknown field types {sorted(unknown)}")
-        keys = {*self.business_key, *self.fallback_key, *self.foreign_keys}
-        if undeclared := keys - set(self.fields):
-            raise ValueError(f"{self.name}: keys name undeclared fields {sorted(undeclared)}")
+        for name in self.fields:
+            if name in _RESERVED_NAMES or not re.fullmatch("[a-z][a-z0-9_]*", name):
+                raise ValueError(f"{self.name}: map {name!r} to another name with source_names")
+        mentioned = {*self.business_key, *self.source_names, *self.fallback_key, *self.foreign_keys}
+        if undeclared := mentioned - set(self.fields):
+            raise ValueError(f"{self.name}: undeclared fields {sorted(undeclared)}")
         if not self.business_key or (self.fallback_key and len(self.business_key) > 1):
             raise ValueError(f"{self.name}: needs a business key, of one field if it has a fallback")
 
+    def source_name(self, name: str) -> str:
+        """What the files call a field."""
+        return self.source_names.get(name, name)
+
     @property
     def core_key(self) -> tuple[str, ...]:
         """The columns that are unique in the fact table."""

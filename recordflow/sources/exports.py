@@ -88,8 +88,8 @@ class Publication:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(ddl(self.schema)).options(**self._options)
         if self.file_format == "csv":
-            # With its default null marker, Spark would read a pair of quotes as null too.
-            reader = reader.options(multiLine="true", nullValue=uuid.uuid4().hex)
+            # By default Spark reads a pair of quotes as null too, and takes NUL for an escape.
+            reader.options(multiLine=True, nullValue=uuid.uuid4().hex, charToEscapeQuoteEscaping='"')
         return reader.load(paths.escape_glob(folder), self.file_format)
 
     def versions(self) -> DataFrame:

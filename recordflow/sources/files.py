@@ -24,6 +24,11 @@ def is_hidden(name: str) -> bool:
     return any(part.startswith(("_", ".")) for part in name.split("/"))
 
 
+def _needs_fetching(name: str) -> bool:
+    """Whether Spark's readers cannot open the file. Hadoop takes a colon for the end of a scheme."""
+    return is_hidden(name) or ":" in name
+
+
 class FileSet:
     """The files under a folder whose relative path, their ``name``, matches a regular expression.
 
@@ -50,19 +55,22 @@ class FileSet:
             self._roots = [self.folder] if paths.exists(spark, self.folder) else []
             only = self._list() if self._roots else []
         else:
-            self._roots = [f"{self.folder}/{name}" for name in only if not is_hidden(name)]
+            self._roots = [f"{self.folder}/{name}" for name in only if not _needs_fetching(name)]
         self.names = sorted(name for name in only if re.fullmatch(pattern, name))
 
     def listing(self) -> DataFrame:
         """The ``name`` of every file."""
         return self._named(self.names)
 
+    def empty_files(self) -> DataFrame:
+        """The ``name`` of the files that Spark's readers skip because they are empty."""
+        readable = self._named([name for name in self.names if not _needs_fetching(name)])
+        return readable.join(self._binary_files.select("name"), "name", "left_anti")
+
     def contents(self) -> DataFrame:
         """The ``(name, content)`` of every file, for work that needs a document in one piece."""
-        filled = self._contents(self._binary_files)
-        visible = self._named([name for name in self.names if not is_hidden(name)])
-        empty = visible.join(self._binary_files.select("name"), "name", "left_anti")
-        return filled.unionByName(empty.withColumn("content", F.lit(b"")))
+        empty = self.empty_files().withColumn("content", F.lit(b""))
+        return self._contents(self._binary_files).union(empty)
 
     def small_texts(self) -> DataFrame:
         """The ``(name, text)`` of the files that one task may hold, without a byte-order mark."""
@@ -76,14 +84,13 @@ class FileSet:
         return not self._binary_files.where(F.col("size") > self._whole_file_bytes).isEmpty()
 
     def large_pieces(self, separator: str) -> DataFrame:
-        """The other files cut at ``separator``, as ``(name, split, seq, piece)``.
+        """The other files cut at ``separator``, as ``(name, size, split, piece, seq)``.
 
         ``(split, seq)`` orders the pieces of a file, and a split holds a bounded number of bytes.
         """
-        pieces = self._load("text", "value", lineSep=separator)
-        return pieces.where(F.col("size") > self._whole_file_bytes).select(
-            "name", "split", F.monotonically_increasing_id().alias("seq"), F.col("value").alias("piece")
-        )
+        pieces = self._load("text", "value", lineSep=separator).withColumnRenamed("value", "piece")
+        large = pieces.where(F.col("size") > self._whole_file_bytes)
+        return large.withColumn("seq", F.monotonically_increasing_id())
 
     def lines(self, *, skip_blank: bool = False) -> DataFrame:
         """Every line as ``(name, line_no, line)``, numbered from 1. Skipped lines get no number."""
@@ -113,8 +120,8 @@ class FileSet:
 
     def _contents(self, files: DataFrame) -> DataFrame:
         contents = files.select("name", "content")
-        hidden = [name for name in self.names if is_hidden(name)]
-        return contents.union(fetch_files(self._named(hidden), self.folder)) if hidden else contents
+        others = list(filter(_needs_fetching, self.names))
+        return contents.union(fetch_files(self._named(others), self.folder)) if others else contents
 
     @cached_property
     def _binary_files(self) -> DataFrame:
@@ -135,4 +142,4 @@ class FileSet:
             F.col("_metadata.file_block_start").alias("split"),
             column,
         )
-        return files.where(F.col("name").rlike(rf"^(?!(?:.*/)?[_.])(?:{self._pattern})\z"))
+        return files.where(F.col("name").rlike(rf"^(?!(?:.*/)?[_.]|.*:)(?:{self._pattern})\z"))

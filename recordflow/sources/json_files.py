@@ -96,7 +96,8 @@ def _array_elements(files: FileSet) -> DataFrame:
     """The ``(name, position, element)`` of the array files. A null element marks a broken file."""
     small = files.small_texts().where(_IS_ARRAY_FILE)
     elements = small.select("name", F.posexplode(_split_arrays("text")))
-    elements = elements.selectExpr("name", "pos + 1L", "col")
+    empty = files.empty_files().where(_IS_ARRAY_FILE)
+    elements = elements.selectExpr("name", "pos + 1L", "col").union(_broken(empty))
     return elements.union(_large_array_elements(files)) if files.has_large_files else elements
 
 
@@ -112,17 +113,18 @@ def _large_array_elements(files: FileSet) -> DataFrame:
     pieces = running_totals(pieces.withColumn("depth", opened), "name", "split", "seq", sums=["depth"])
     pieces = materialize(
         pieces.selectExpr(
-            "name",
-            "split",
-            "seq",
-            "piece",
+            "* EXCEPT (starts_quoted, ends_quoted, depth)",
             "int(NOT ends_quoted AND depth <= 1) AS ends_element",
             "NOT ends_quoted AND depth <= 0 AS ends_array",
         )
     )
 
-    # An unbalanced file could make one element of all its pieces, so it is never rejoined.
-    balanced = F.expr("count_if(ends_array) = 1 AND max_by(ends_array, struct(split, seq))")
+    # An unbalanced file could make one element of all its pieces, so it is never rejoined. The size
+    # gives away a final comma, which leaves no piece; a byte-order mark accounts for three bytes.
+    balanced = F.expr(
+        "count_if(ends_array) = 1 AND max_by(ends_array, struct(split, seq)) "
+        "AND max(size) + 1 - sum(octet_length(piece) + 1) IN (0, 3)"
+    )
     broken = materialize(pieces.groupBy("name").agg(balanced.alias("ok")).where("NOT ok"))
     pieces = pieces.join(broken, "name", "left_anti").withColumn("ended", F.col("ends_element"))
     pieces = running_totals(pieces, "name", "split", "seq", sums=["ended"])
@@ -136,4 +138,8 @@ def _large_array_elements(files: FileSet) -> DataFrame:
     element = F.when(bracketed, F.substr(text, leading + 1, F.length(text) - leading - trailing))
     is_empty_array = is_first & is_last & text.rlike(rf"^\[[{_JSON_WHITE_SPACE}]*\]\z")
     elements = elements.where(~is_empty_array).select("name", "position", element)
-    return elements.union(broken.selectExpr("name", "1L", "string(NULL)"))
+    return elements.union(_broken(broken))
+
+
+def _broken(names: DataFrame) -> DataFrame:
+    return names.selectExpr("name", "1L", "string(NULL)")

@@ -1,0 +1,103 @@
+"""The text of PDF files.
+
+Getting text out of a page is left to a page reader. The built-in one understands PDFs that show
+Windows-1252 text in plain or deflated streams, in reading order. For scans, embedded font subsets
+or encryption, pass a function around a full PDF or OCR library instead.
+"""
+
+from __future__ import annotations
+
+import re
+import zlib
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from recordflow.execution import ship_to_executors
+
+ship_to_executors(__name__)
+
+PDF_NAMES = r"(?is).*\.pdf"
+
+# Takes a file's bytes and returns the text of each page, or raises ValueError.
+PageReader = Callable[[bytes], list[str]]
+
+_STREAM = re.compile(rb"stream\r?\n(.*?)endstream", re.DOTALL)
+_TOKEN = re.compile(
+    rb"\((?P<literal>(?:\\.|[^\\()]|\((?:\\.|[^\\()])*\))*)\)|<(?P<hex>[0-9A-Fa-f\s]*)>"
+    rb"|(?P<number>[-+]?(?:\d+\.?\d*|\.\d+))|/[^\s/\[\]()<>]*|(?P<operator>[A-Za-z*'\"]+)",
+    re.DOTALL,
+)
+_ESCAPE = re.compile(rb"\\(?:([0-3]?[0-7]{1,2})|(\r?\n|.))", re.DOTALL)
+_ESCAPED = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f", b"\n": b"", b"\r\n": b""}
+# A gap between two strings of this many thousandths of the font size is a space.
+_WORD_GAP = 200
+
+
+def simple_pages(content: bytes) -> list[str]:
+    """The built-in page reader."""
+    if not content.startswith(b"%PDF-") or b"%%EOF" not in content[-1024:]:
+        raise ValueError("not a complete PDF file")
+    streams = map(_inflated, _STREAM.findall(content))
+    return [_shown_text(stream) for stream in streams if re.search(rb"\bBT\b", stream)]
+
+
+def pdf_pages(documents: DataFrame, read_pages: PageReader = simple_pages) -> DataFrame:
+    """For each ``(name, content)``, the text of its ``pages`` or the ``problem`` with it."""
+    schema = pa.schema({"name": pa.string(), "pages": pa.list_(pa.string()), "problem": pa.string()})
+
+    def extract(document: dict) -> dict:
+        try:
+            pages = read_pages(document["content"])
+        except ValueError as error:
+            return document | {"problem": str(error)}
+        return document | ({"pages": pages} if "".join(pages).strip() else {"problem": "no text"})
+
+    def extract_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_pylist(list(map(extract, batch.to_pylist())), schema)
+
+    return documents.mapInArrow(extract_all, "name string, pages array<string>, problem string")
+
+
+def page_lines(pages: DataFrame) -> DataFrame:
+    """The lines of all pages as ``(name, line_no, line)``, numbered through each document."""
+    lines = pages.selectExpr("name", r"posexplode(split(array_join(pages, '\n'), '\n'))")
+    return lines.selectExpr("name", "pos + 1L AS line_no", "col AS line")
+
+
+def _inflated(stream: bytes) -> bytes:
+    try:
+        return zlib.decompress(stream)
+    except zlib.error:
+        return stream
+
+
+def _unescape(escape: re.Match) -> bytes:
+    return bytes([int(escape[1], 8)]) if escape[1] else _ESCAPED.get(escape[2], escape[2])
+
+
+def _shown_text(stream: bytes) -> str:
+    """The strings that a content stream shows, with a line break wherever the baseline moves."""
+    lines, operands, height, shown_at = [], [], 0.0, None
+    for token in _TOKEN.finditer(stream):
+        if token["literal"] is not None:
+            operands.append(_ESCAPE.sub(_unescape, token["literal"]))
+        elif token["hex"] is not None:
+            operands.append(bytes.fromhex(token["hex"].decode()))
+        elif token["number"]:
+            operands.append(float(token["number"]))
+        elif operator := token["operator"]:
+            if operator in (b"BT", b"Tm", b"Td", b"TD"):
+                rise = operands[-1] if operands and isinstance(operands[-1], float) else 0.0
+                height = rise + (height if operator in (b"Td", b"TD") else 0.0)
+            if operator in (b"T*", b"'", b'"'):
+                shown_at = None
+            if operator in (b"Tj", b"TJ", b"'", b'"'):
+                if shown_at != height:
+                    lines.append(b"")
+                parts = (part if isinstance(part, bytes) else b" " * (part < -_WORD_GAP) for part in operands)
+                lines[-1], shown_at = lines[-1] + b"".join(parts), height
+            operands = []
+    return b"\n".join(lines).decode("cp1252", "replace")

@@ -71,12 +71,11 @@ class Table:
         tagged = [commit for commit in self._commits() if commit.tag == tag]
         return self._scan(tagged).select(*self.schema)
 
-    def read_stream(self, **options: str) -> DataFrame:
-        """The rows of an append-only table as a file stream."""
-        reader = self.spark.readStream.schema(ddl(self.schema)).options(**options)
-        return reader.option("recursiveFileLookup", "true").parquet(
-            f"{paths.escape_glob(self.path)}/commit=*"
-        )
+    def read_stream(self) -> DataFrame:
+        """The appends completed so far as a file stream, for a job that catches up and stops."""
+        appends = [".".join(commit) for commit in self._commits() if commit.kind == "append"]
+        reader = self.spark.readStream.schema(ddl(self.schema)).option("recursiveFileLookup", True)
+        return reader.parquet(f"{paths.escape_glob(self.path)}/commit={{{','.join(appends)}}}")
 
     def count(self) -> int:
         """The current number of rows."""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordflow import paths, schemas
+from recordflow.operators.keys import absent_from
 from recordflow.operators.landing import with_fingerprints
 from recordflow.plans import layers
 from recordflow.plans.warehouse import Run, Warehouse
@@ -44,13 +45,24 @@ def land_new_files(warehouse: Warehouse, spec: DatasetSpec, drop_folder: str) ->
         .load(paths.escape_glob(folder))
     )
     process_available(warehouse, job, stream.select("path"), land)
-    _land_hidden_files(warehouse, spec, drop_folder)
+    _take_unreported_files(warehouse, spec, drop_folder)
 
 
-def _land_hidden_files(warehouse: Warehouse, spec: DatasetSpec, drop_folder: str) -> None:
-    """File streams never report names that begin with ``_`` or ``.``. Those are tracked by tag."""
-    done = set(warehouse.file_log().tags())
-    for name in filter(is_hidden, layers.dataset_files(warehouse.spark, spec, drop_folder).names):
+def _take_unreported_files(warehouse: Warehouse, spec: DatasetSpec, drop_folder: str) -> None:
+    """Land the hidden files, each under a tag of its own, and log the empty ones.
+
+    A file stream reports neither.
+    """
+    log = warehouse.file_log()
+    present = layers.dataset_files(warehouse.spark, spec, drop_folder)
+    with warehouse.run() as run:
+        empty = present.empty_files().selectExpr("name AS source_file", "0 AS record_count")
+        empty = run.stamp(empty, "run_at", dataset=spec.name, status="empty")
+        if not (new := absent_from(empty, log.read(), ["dataset", "source_file"])).isEmpty():
+            log.append(new)
+
+    done = set(log.tags())
+    for name in filter(is_hidden, present.names):
         tag = f"land-{spec.name}-{hashlib.sha256(name.encode()).hexdigest()}"
         if tag not in done:
             with warehouse.run() as run:
