@@ -21,16 +21,12 @@ from pyspark.sql.types import StringType
 
 from recordflow.execution import ship_to_executors
 from recordflow.functions.json_fields import STRING_BODY
+from recordflow.functions.text import WHITE_SPACE_CHARACTERS
 
 ship_to_executors(__name__)
 
 INTEGER_NAME = "0|[1-9][0-9]*"
 
-# The characters with Unicode's White_Space property.
-_WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007"
-    "\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
-)
 # ASCII in Unicode collation order, which ignores the other control characters.
 _COLLATED_ASCII = (
     "\t\n\v\f\r _-,;:!?.'\"()[]{}@*/\\&#%`^+<=>|~$" + string.digits + string.ascii_lowercase
@@ -102,7 +98,7 @@ def _collated_and_lowered(names: Iterable[str], key: Callable) -> list[tuple[str
 
 
 def _strip(text: str) -> str:
-    return text.strip(_WHITE_SPACE)
+    return text.strip(WHITE_SPACE_CHARACTERS)
 
 
 def _shortest(number: str) -> str:

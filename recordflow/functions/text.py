@@ -5,6 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The characters with Unicode's White_Space property, listed and as a pattern.
+WHITE_SPACE_CHARACTERS = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007"
+    "\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+)
 _WHITE_SPACE = r"\p{IsWhite_Space}"
 _LETTER_OR_DIGIT = r"\p{L}\p{N}"
 
@@ -34,13 +39,13 @@ def is_filled(text: Column | str) -> Column:
 
 def strip_white_space(text: Column | str) -> Column:
     """The text without outer Unicode white space."""
-    outer = rf"^{_WHITE_SPACE}++|(?<!{_WHITE_SPACE}){_WHITE_SPACE}++\z"
-    return F.regexp_replace(text, outer, "")
+    return F.btrim(text, F.lit(WHITE_SPACE_CHARACTERS))
 
 
 def collapse_white_space(text: Column | str) -> Column:
     """The text with every run of Unicode white space made one space, and trimmed."""
-    return F.trim(F.regexp_replace(text, f"{_WHITE_SPACE}+", " "))
+    not_one_space = f"{_WHITE_SPACE}{{2,}}|[{_WHITE_SPACE}&&[^ ]]"
+    return F.trim(F.regexp_replace(text, not_one_space, " "))
 
 
 def normalize_content(text: Column | str) -> Column:
@@ -51,10 +56,11 @@ def normalize_content(text: Column | str) -> Column:
 def normalize_address(address: Column | str) -> Column:
     """One spelling per address: upper case, no punctuation, short street types, null if empty."""
     plain = F.regexp_replace(F.upper(address), f"[^{_LETTER_OR_DIGIT}{_WHITE_SPACE}]+", "")
-    plain = collapse_white_space(plain)
+    # With spaces of its own on both sides of every word, plain replacement finds whole words.
+    spaced = F.regexp_replace(plain, rf"{_WHITE_SPACE}+|^|\z", "  ")
     for word, abbreviation in STREET_ABBREVIATIONS.items():
-        plain = F.regexp_replace(plain, f"(?<![^ ]){word}(?![^ ])", abbreviation)
-    return empty_to_null(plain)
+        spaced = F.replace(spaced, F.lit(f" {word} "), F.lit(f" {abbreviation} "))
+    return trim_to_null(F.replace(spaced, F.lit("  "), F.lit(" ")))
 
 
 def tokens(text: Column | str) -> Column:

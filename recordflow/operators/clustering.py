@@ -63,7 +63,7 @@ def seed_centroids(seeds: np.ndarray, count: int, steps: int = 8) -> np.ndarray:
 def learn_centroids(
     vectors: DataFrame, count: int, *, unsettled_share: float = 0.05, max_passes: int = 50
 ) -> np.ndarray:
-    """Learn up to ``count`` unit centroids from all rows of ``vectors``, which should be cached.
+    """Learn up to ``count`` unit centroids from all rows of ``vectors``.
 
     Passes over the table go on until moving each centroid to the mean of its vectors would
     reassign at most ``unsettled_share`` of them.

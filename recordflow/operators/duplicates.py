@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.execution import materialize
+from recordflow.execution import concurrently, materialize
 from recordflow.functions.hashes import content_hash
 from recordflow.functions.vectors import cosine_similarity, is_usable
 from recordflow.operators import fuzzy_keys, graph, near_duplicates
@@ -68,12 +70,13 @@ def tier_metrics(marked: DataFrame) -> DataFrame:
 def clusters(corpus: DataFrame, rule: NearRule) -> DataFrame:
     """For every row, the lowest id and the size of the cluster that links of any tier put it in."""
     requests = located(corpus)
-    links = (
-        exact_copies(corpus)
-        .union(near_duplicates.match_links(requests, rule))
-        .union(fuzzy_keys.pair_links(requests))
+    links = concurrently(
+        corpus.sparkSession,
+        lambda: materialize(exact_copies(corpus)),
+        lambda: materialize(near_duplicates.match_links(requests, rule)),
+        lambda: materialize(fuzzy_keys.pair_links(requests)),
     )
-    members = graph.connected_components(materialize(links))
+    members = graph.connected_components(reduce(DataFrame.union, links))
     sized = rows_sharing_key(members, ["root"], "node").withColumnRenamed("node", "emb_id")
     return corpus.join(sized, "emb_id", "left").selectExpr(
         "emb_id", "coalesce(root, emb_id) AS cluster_id", "coalesce(group_size, 1) AS cluster_size"

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recordflow.execution import concurrently
 from recordflow.operators import history, outcomes
 from recordflow.operators.outcomes import DISTRICT_MONTH, SwingRule
 from recordflow.operators.votes import behavior_measures
@@ -45,14 +46,13 @@ def bad_months(
 ) -> DataFrame:
     """Each district-month that went badly, with its subject and who held the district at its start."""
     by_subject = {
-        "tenants": outcomes.eviction_swings(evictions, rule).where("direction = 'surge'"),
-        "public safety": outcomes.crime_spikes(offences, districts, rule),
-        "housing": outcomes.housing_shortfalls(permits, districts, rule),
+        "tenants": lambda: outcomes.eviction_swings(evictions, rule).where("direction = 'surge'"),
+        "public safety": lambda: outcomes.crime_spikes(offences, districts, rule),
+        "housing": lambda: outcomes.housing_shortfalls(permits, districts, rule),
     }
-    months = reduce(
-        DataFrame.union,
-        (rows.select(*DISTRICT_MONTH, F.lit(name).alias("subject")) for name, rows in by_subject.items()),
-    )
+    flagged = zip(by_subject, concurrently(districts.sparkSession, *by_subject.values()))
+    labelled = (rows.select(*DISTRICT_MONTH, F.lit(name).alias("subject")) for name, rows in flagged)
+    months = reduce(DataFrame.union, labelled)
     held = history.with_holder(months, holders, "month_start").where("holder_id IS NOT NULL")
     return held.withColumnRenamed("holder_id", "supervisor_id")
 

@@ -23,7 +23,8 @@ _KEY = [*_BLOCK, "case_id"]
 def one_edit_pairs(requests: DataFrame) -> DataFrame:
     """Each pair of rows at one address and day whose ``case_id`` differ by exactly one edit."""
     rows = _rows_with_company(requests)
-    neighbours = _neighbours(rows).where("first_id < other_first_id").select(*_KEY, "other_case_id")
+    neighbours = _neighbours(rows).where("first_id < other_first_id")
+    neighbours = neighbours.select(*_KEY, "other_case_id").distinct()
     others = rows.withColumnsRenamed({"case_id": "other_case_id", "emb_id": "other_id"})
     ends = "struct(emb_id, case_id), struct(other_id AS emb_id, other_case_id AS case_id)"
     return (
@@ -49,8 +50,10 @@ def pair_links(requests: DataFrame) -> DataFrame:
     """Few ``(emb_id, partner_id)`` rows that connect exactly what all pairs connect."""
     rows = _rows_with_company(requests)
     neighbours = _neighbours(rows)
-    between_ids = neighbours.where("first_id < other_first_id").select("first_id", "other_first_id")
-    return _lowest_partners(rows, neighbours).union(between_ids)
+    # The ids of an entry are all neighbours, so one link from each is enough.
+    stars = neighbours.groupBy(*_KEY, "entry", "first_id").agg(F.min("other_first_id").alias("other_first_id"))
+    stars = materialize(stars.drop("entry"))
+    return _lowest_partners(rows, stars).union(stars.select("first_id", "other_first_id"))
 
 
 def repair_candidates(requests: DataFrame, template: str = REQUEST_ID_TEMPLATE) -> DataFrame:
@@ -114,8 +117,6 @@ def _neighbours(rows: DataFrame) -> DataFrame:
     return (
         entries.join(others, [*_BLOCK, "entry"])
         .where("first_id != other_first_id AND levenshtein(case_id, other_case_id, 1) = 1")
-        .drop("entry")
-        .distinct()
     )
 
 

@@ -40,7 +40,7 @@ def connected_components(links: DataFrame, chunk_rows: int = CHUNK_ROWS) -> Data
         .where("a != b")
         .selectExpr("stack(2, a, b, b, a) AS (node, other)")
         .repartitionByRange("node", "other")
-        .sortWithinPartitions("node")
+        .sortWithinPartitions("node", "other")
         .mapInArrow(lambda batches: _contract(batches, chunk_rows), "node bigint, centre bigint")
     )
     stars, disputes = materialize_and_count(

@@ -119,8 +119,13 @@ def _in_cells(requests: DataFrame, rule: NearRule) -> DataFrame:
 
 def _split_crowded(rows: DataFrame, rule: NearRule) -> tuple[DataFrame, DataFrame]:
     """Steps 2 to 4 of the module's plan, for the rows of crowded cells."""
-    repeated = rows_sharing_key(rows, ["tile", "day", "embedding"], "emb_id")
-    copies = materialize(repeated.where("emb_id != group_first").drop("embedding", "group_size"))
+    # A 128-bit digest stands for the vector, which saves shuffling and sorting the vectors.
+    digests = rows.selectExpr(
+        "tile", "day", "emb_id", "xxhash64(embedding) AS high", "xxhash64(1, embedding) AS low"
+    )
+    repeated = rows_sharing_key(digests, ["tile", "day", "high", "low"], "emb_id")
+    copies = repeated.where("emb_id != group_first").select("tile", "emb_id", "day", "group_first")
+    copies = materialize(copies)
     distinct = rows.join(copies, ["tile", "emb_id"], "left_anti")
     pivots = _choose_pivots(clustering.seed_vectors(rows, _PIVOT_SEEDS), rule)
 

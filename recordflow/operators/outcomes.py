@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from recordflow.execution import materialize
@@ -120,6 +120,35 @@ def permit_delays(permits: DataFrame, districts: DataFrame) -> DataFrame:
     )
 
 
+def housing_backlog(permits: DataFrame, districts: DataFrame) -> DataFrame:
+    """The homes awaiting a permit, under way and completed at the end of each district-month.
+
+    Every step of a permit moves its homes from one stage to the next. The moves are summed per
+    month first, so the running totals see one row per month. A step that is dated before the one
+    it follows, or is skipped, is taken to coincide with its neighbour.
+    """
+    stages = ["units_awaiting_permit", "units_under_way", "units_completed"]
+    steps = (
+        permits.where("units > 0 AND filed_date IS NOT NULL")
+        .join(districts, "district", "left_semi")
+        .withColumn("issued", F.coalesce("issued_date", "completed_date"))
+        .selectExpr(
+            "district",
+            f"""stack(3,
+                filed_date, units, 0L, 0L,
+                nvl2(issued, greatest(filed_date, issued), NULL), -units, units, 0L,
+                nvl2(completed_date, greatest(filed_date, issued, completed_date), NULL),
+                    0L, -units, units
+            ) AS (day, {", ".join(stages)})""",
+        )
+    )
+    moves = materialize(_by_month(steps, "day").agg(*map(_total, stages)))
+    so_far = Window.partitionBy("district").orderBy("month_start")
+    return _every_month(districts, moves).select(
+        *DISTRICT_MONTH, *(F.zeroifnull(F.sum(stage).over(so_far)).alias(stage) for stage in stages)
+    )
+
+
 def dashboard(
     evictions: DataFrame,
     requests: DataFrame,
@@ -139,11 +168,7 @@ def dashboard(
     counts = materialize(
         counts.groupBy(*DISTRICT_MONTH).agg(*map(_total, measures)).join(districts, "district", "left_semi")
     )
-    months = counts.selectExpr("sequence(min(month_start), max(month_start), INTERVAL 1 MONTH)")
-    grid = districts.withColumn("months", months.scalar()).select(
-        "district", "population", F.explode("months").alias("month_start")
-    )
-    filled = grid.join(counts, DISTRICT_MONTH, "left").fillna(0, measures)
+    filled = _every_month(districts, counts).fillna(0, measures)
     return history.with_holder(filled, holders, "month_start").select(
         *DISTRICT_MONTH,
         F.col("holder_id").alias("supervisor_id"),
@@ -170,7 +195,14 @@ def address_activity(evictions: DataFrame, requests: DataFrame, offences: DataFr
     return ranked.select(*addresses.columns, F.col("district_rank").cast("int"))
 
 
-def _by_month(rows: DataFrame, day: str, *also: str):
+def _every_month(districts: DataFrame, monthly: DataFrame) -> DataFrame:
+    """Each district in each month from the first to the last of ``monthly``, joined with it."""
+    months = monthly.selectExpr("sequence(min(month_start), max(month_start), INTERVAL 1 MONTH)")
+    grid = districts.withColumn("months", months.scalar()).withColumn("month_start", F.explode("months"))
+    return grid.drop("months").join(monthly, DISTRICT_MONTH, "left")
+
+
+def _by_month(rows: DataFrame, day: str, *also: str) -> GroupedData:
     dated = rows.dropna(subset=["district", day])
     return dated.groupBy("district", F.trunc(day, "month").alias("month_start"), *also)
 

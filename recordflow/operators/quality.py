@@ -33,12 +33,11 @@ def with_orphans(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame
 
     ``parents`` maps a column to the table that must hold its values under the same name.
     """
-    flagged, reasons = rows, []
+    reasons = []
     for column, parent in sorted(parents.items()):
-        found = f"_found_{column}"
-        flagged = flagged.join(parent.selectExpr(column, f"true AS {found}").distinct(), column, "left")
-        reasons.append(F.when(F.isnotnull(column) & F.isnull(found), f"orphan_{column}"))
-    return flagged.select(*rows.columns, F.concat_ws(",", *reasons).alias("orphans"))
+        is_sound = F.isnull(column) | F.col(column).isin(parent.select(column))
+        reasons.append(F.when(is_sound, None).otherwise(f"orphan_{column}"))
+    return rows.withColumn("orphans", F.concat_ws(",", *reasons))
 
 
 def key_checks(rows: DataFrame, key: Sequence[str], parents: Mapping[str, DataFrame]) -> DataFrame:

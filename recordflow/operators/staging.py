@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -24,14 +24,6 @@ ACCEPTED = "verdict = 'accepted'"
 DROPPED = "verdict = 'dropped'"
 SET_ASIDE = "verdict = 'set_aside'"
 
-_READERS = {
-    "text": lambda text: text,
-    "trimmed": F.trim,
-    "address": normalize_address,
-    "date": parse_date,
-    "integer": parse_integer,
-}
-
 
 def typed_records(landing: DataFrame, spec: DatasetSpec) -> DataFrame:
     """Every landed row with its typed fields, lineage and ``data``, and what is to become of it.
@@ -44,9 +36,14 @@ def typed_records(landing: DataFrame, spec: DatasetSpec) -> DataFrame:
     texts = {name: F.col(f"_raw.`{spec.source_name(name)}`") for name in spec.fields}
     if spec.blank_is_null:
         texts = {name: trim_to_null(text) for name, text in texts.items()}
-    typed = evaluate_once(
-        parsed, {name: _READERS[kind](texts[name]) for name, kind in spec.fields.items()}
-    )
+    readers = {
+        "text": lambda text: text,
+        "trimmed": F.trim,
+        "address": normalize_address,
+        "date": partial(parse_date, formats=spec.date_formats),
+        "integer": parse_integer,
+    }
+    typed = evaluate_once(parsed, {name: readers[kind](texts[name]) for name, kind in spec.fields.items()})
 
     faults = _faults(spec, texts)
     reasons = F.concat_ws(",", *(F.when(faults[reason], reason) for reason in sorted(faults)))

@@ -117,7 +117,13 @@ def with_cover_density(matches: DataFrame) -> DataFrame:
                     {_COVER_WEIGHT}D / (1 + found.words_before - array_min(last).words_before), 0
                 ) AS score))[0],
         state -> state.score)"""
-    return matches.withColumn("score", F.expr(walk))
+    # Most matches have one term, or each term once, and need no walk.
+    score = f"""CASE
+        WHEN size(positions) = 1 THEN {_COVER_WEIGHT}D * size(positions[0])
+        WHEN size(positions) = size(flatten(positions)) THEN {_COVER_WEIGHT}D /
+            (2 + array_max(positions)[0] - array_min(positions)[0] - size(positions))
+        ELSE {walk} END"""
+    return matches.withColumn("score", F.expr(score))
 
 
 def with_bm25_weights(queries: DataFrame, corpus: DataFrame) -> DataFrame:

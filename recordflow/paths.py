@@ -5,16 +5,34 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)
 
 
 def _resolve(spark: SparkSession, path: str):
-    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    hadoop_path = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def _strings(spark: SparkSession, java_array) -> list[str]:
+    """A Java array's elements as text, fetched in one call instead of one call each."""
+    if not java_array:
+        return []
+    return _java(spark, "scala.Predef").genericWrapArray(java_array).mkString("\0").split("\0")
+
+
+def _paths_of(spark: SparkSession, statuses) -> list[str]:
+    if not statuses:
+        return []
+    return _strings(spark, _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses))
+
+
 def qualify(spark: SparkSession, path: str) -> str:
     """The absolute form of ``path``, with its scheme and without a trailing slash."""
     file_system, hadoop_path = _resolve(spark, str(path))
@@ -30,21 +48,29 @@ def exists(spark: SparkSession, path: str) -> bool:
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a Hadoop glob pattern."""
     file_system, hadoop_path = _resolve(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(hadoop_path) or ()]
+    return _paths_of(spark, file_system.globStatus(hadoop_path))
+
+
+def input_files(scan: DataFrame) -> list[str]:
+    """The paths of the files that a scan lists, the empty ones included."""
+    return [unquote(url) for url in _strings(scan.sparkSession, scan._jdf.inputFiles())]
 
 
-def count_files(spark: SparkSession, folder: str) -> int:
-    """The number of files at any depth under ``folder``."""
+def folder_size(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """The number of files at any depth under ``folder``, and their total bytes."""
     file_system, hadoop_path = _resolve(spark, folder)
-    return file_system.getContentSummary(hadoop_path).getFileCount()
+    summary = file_system.getContentSummary(hadoop_path)
+    return summary.getFileCount(), summary.getLength()
 
 
-def walk(spark: SparkSession, folder: str) -> Iterator[str]:
-    """The paths of the files at any depth under ``folder``."""
+def walk(spark: SparkSession, folder: str, known_files: Container[str] = ()) -> Iterator[str]:
+    """The paths of the files at any depth under ``folder``. Known files cost no look-up."""
     file_system, hadoop_path = _resolve(spark, folder)
-    for status in file_system.listStatus(hadoop_path):
-        path = status.getPath().toString()
-        yield from walk(spark, path) if status.isDirectory() else [path]
+    if not file_system.getFileStatus(hadoop_path).isDirectory():
+        yield folder
+        return
+    for path in _paths_of(spark, file_system.listStatus(hadoop_path)):
+        yield from [path] if path in known_files else walk(spark, path, known_files)
 
 
 def escape_glob(path: str) -> str:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from recordflow.execution import cached, materialize
+from recordflow.execution import cached, concurrently, materialize
 from recordflow.operators import flashpoints, votes
 from recordflow.operators.quality import DataQualityError
 from recordflow.operators.rulebook import Rulebook
@@ -27,7 +27,9 @@ def store_flashpoints(
     min_tiers: int = 2,
 ) -> DataFrame:
     """Rewrite the flashpoints table and the table of their receipts. Return the flashpoints."""
-    judged_votes, bad_months = materialize(judged_votes), materialize(bad_months)
+    judged_votes, bad_months = concurrently(
+        run.warehouse.spark, lambda: materialize(judged_votes), lambda: materialize(bad_months)
+    )
     measures = flashpoints.measure_pairs(judged_votes, bad_months)
     raised = flashpoints.raise_flashpoints(measures, absence_share, min_tiers)
     stored = run.rewrite("flashpoints", "marts/flashpoints", raised)

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.execution import cached, materialize, no_rows, ship_to_executors
+from recordflow.execution import materialize, no_rows, ship_to_executors
 from recordflow.functions.vectors import cosines, is_usable, to_matrix
 from recordflow.operators import clustering, text_search
 from recordflow.operators.hybrid_search import Blend, merge_hits
@@ -184,8 +184,7 @@ class VectorIndex:
         return to_matrix(stored["centroid"]) if len(stored) else np.empty((0, self.dimension))
 
     def _learn(self, vectors: DataFrame, lists: int) -> np.ndarray:
-        with cached(vectors.select("embedding")) as training:
-            centroids = clustering.learn_centroids(training, lists)
+        centroids = clustering.learn_centroids(vectors, lists)
         if len(centroids):
             rows = pa.table({"list_id": range(len(centroids)), "centroid": list(centroids)})
             self.centroids.replace(vectors.sparkSession.createDataFrame(rows).coalesce(1))

@@ -13,8 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.execution import cached
-from recordflow.functions.json_fields import compact_json
+from recordflow.execution import cached, concurrently
 from recordflow.operators import quality, staging
 from recordflow.operators.grouping import ordered_slices
 from recordflow.operators.keys import absent_from, with_surrogate_keys
@@ -128,12 +127,14 @@ def load_staging(
     typed = staging.typed_records(landing, spec)
     with cached(typed.withColumn("data", F.expr(f"if({staging.SET_ASIDE}, data, NULL)"))) as typed:
         counts = count_verdicts(typed)
-        if counts["rows_set_aside"]:
-            faulty = typed.where(staging.SET_ASIDE)
-            if strict:
-                raise _refusal(spec, faulty)
-            set_aside(run, spec, "staging", faulty)
-        inserted = insert_versions(run, spec, staging.accepted(typed), tag)
+        faulty = typed.where(staging.SET_ASIDE)
+        if strict and counts["rows_set_aside"]:
+            raise _refusal(spec, faulty)
+        inserted, _ = concurrently(
+            typed.sparkSession,
+            lambda: insert_versions(run, spec, staging.accepted(typed), tag),
+            lambda: counts["rows_set_aside"] and set_aside(run, spec, "staging", faulty),
+        )
     run.log(spec.name, "staging", **counts, rows_inserted=inserted, rows_total=stored + inserted)
     return inserted
 
@@ -157,15 +158,23 @@ def load_core(
     stored = core.count()
     checked = quality.with_orphans(staged, run.warehouse.parents(spec))
     checked = checked.withColumnRenamed("orphans", "reasons")
-    rows_read, orphaned = checked.selectExpr("count(*)", "count_if(reasons != '')").first()
-    if orphaned:
-        if strict:
-            new = absent_from(staging.first_versions(checked, spec), core.read(), core.key)
-            if not (offending := new.where("reasons != ''")).isEmpty():
-                raise _refusal(spec, offending)
-        as_json = compact_json(F.struct(*spec.fields))
-        set_aside(run, spec, "core", checked.where("reasons != ''").withColumn("data", as_json))
-    inserted = insert_facts(run, spec, checked.where("reasons = ''"), tag)
+    if strict:
+        new = absent_from(staging.first_versions(checked, spec), core.read(), core.key)
+        if not (offending := new.where("reasons != ''")).isEmpty():
+            raise _refusal(spec, offending)
+
+    def set_orphans_aside() -> tuple[int, int]:
+        rows, orphans = checked.selectExpr("count(*)", "count_if(reasons != '')").first()
+        if orphans:
+            as_json = F.to_json(F.struct(*spec.fields))
+            set_aside(run, spec, "core", checked.where("reasons != ''").withColumn("data", as_json))
+        return rows, orphans
+
+    (rows_read, orphaned), inserted = concurrently(
+        core.spark,
+        set_orphans_aside,
+        lambda: insert_facts(run, spec, checked.where("reasons = ''"), tag),
+    )
     run.log(
         spec.name,
         "core",

@@ -19,7 +19,7 @@ def votes_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     with new_warehouse(inputs, "votes").run() as run:
         return accountability.load_votes(
-            run, inputs["vote_records"], inputs["supervisors"], inputs["vote_files"]
+            run, inputs.vote_records(), inputs["supervisors"], inputs["vote_files"]
         )
 
 
@@ -68,6 +68,12 @@ def permit_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.permit_delays(_permits(inputs), inputs["districts"])
 
 
+def housing_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow, month by month, how many homes await a permit, are under way and are completed."""
+    inputs = Inputs(spark, data_dir)
+    return outcomes.housing_backlog(_permits(inputs), inputs["districts"])
+
+
 def address_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each district's eviction addresses, with their service requests and crime incidents."""
     inputs = Inputs(spark, data_dir)
@@ -107,7 +113,7 @@ def flashpoint_rule_engine(spark: SparkSession, data_dir: str, rules_file: str |
 
 def settled_votes(inputs: Inputs) -> DataFrame:
     """One normalised vote per file, supervisor and day."""
-    return votes.normalize_votes(inputs["vote_records"], inputs["supervisors"], inputs["vote_files"])
+    return votes.normalize_votes(inputs.vote_records(), inputs["supervisors"], inputs["vote_files"])
 
 
 def judged_votes(inputs: Inputs) -> DataFrame:

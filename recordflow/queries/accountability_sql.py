@@ -145,6 +145,26 @@ FROM (SELECT *, if(issued_date >= filed_date, issued_date - filed_date, NULL)::I
 GROUP BY ALL
 """
 
+HOUSING_BACKLOG = f"""
+WITH {PERMIT_TABLE},
+projects AS (FROM permits WHERE units > 0 AND filed_date IS NOT NULL AND {KNOWN_DISTRICT}),
+dates AS (
+    SELECT date_trunc('month', unnest(
+        [filed_date, greatest(filed_date, issued_date, completed_date)])) AS month_start
+    FROM projects),
+states AS (
+    SELECT g.district, month_start, units, last_day(month_start) AS month_end,
+           CASE WHEN (coalesce(issued_date, completed_date) <= month_end) IS NOT TRUE THEN 1
+                WHEN completed_date <= month_end THEN 3 ELSE 2 END AS stage
+    FROM (SELECT district, {_all_months("dates")} FROM districts) g
+    LEFT JOIN projects p ON p.district = g.district AND filed_date <= last_day(month_start))
+SELECT district, month_start,
+       coalesce(sum(units) FILTER (stage = 1), 0)::BIGINT AS units_awaiting_permit,
+       coalesce(sum(units) FILTER (stage = 2), 0)::BIGINT AS units_under_way,
+       coalesce(sum(units) FILTER (stage = 3), 0)::BIGINT AS units_completed
+FROM states GROUP BY ALL
+"""
+
 ADDRESS_ACTIVITY = f"""
 WITH {_OUTCOME_TABLES},
 addresses AS (

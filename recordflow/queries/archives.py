@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordflow.functions import json_canonical
+from recordflow.functions.values import utc_date
 from recordflow.operators import landing
 from recordflow.operators.grouping import ordered_slices
 from recordflow.plans import layers, merges
@@ -13,6 +16,7 @@ from recordflow.queries.workspace import REPLAY_BATCHES, new_warehouse
 from recordflow.registry import DATASETS, REQUESTS
 from recordflow.sources.inputs import Inputs
 from recordflow.streaming.facts import count_new_requests, request_counts
+from recordflow.streaming.landing import CursorPoller
 
 _ARCHIVE_ROW = ("dataset", "source_file", "row_number", "ingested_at")
 
@@ -115,3 +119,28 @@ def requests_stream_district_counts(spark: SparkSession, data_dir: str) -> DataF
         warehouse.landing(REQUESTS).append(delivery)
         count_new_requests(warehouse)
     return request_counts(warehouse).read()
+
+
+def requests_cursor_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Poll the requests as they stood at the end of each year, and count what each poll lands.
+
+    The middle poll stops before it has saved its cursor, and is run again.
+    """
+    inputs = Inputs(spark, data_dir)
+    source = inputs["archive_landing"].where("dataset = 'requests'")
+    poller = CursorPoller(new_warehouse(inputs, "polls"), REQUESTS)
+    poll_year = F.year(utc_date("ingested_at")).alias("poll_year")
+    years = sorted(year for (year,) in source.select(poll_year).distinct().collect())
+    for year in years:
+        visible = source.where(F.col("ingested_at") < datetime(year + 1, 1, 1, tzinfo=timezone.utc))
+        if year == years[len(years) // 2]:
+            poller.land(visible)
+        poller.poll(visible)
+    poller.poll(source)
+
+    cursors = poller.cursors.read().withColumn("poll_year", F.year(utc_date("last_seen")))
+    landed = poller.landing.read().groupBy(poll_year).agg(F.count("*").alias("landed_rows"))
+    total = F.sum("landed_rows").over(Window.partitionBy("dataset").orderBy("poll_year"))
+    return landed.join(cursors, "poll_year", "full").select(
+        "poll_year", "landed_rows", total.alias("total_rows"), "last_seen"
+    )

@@ -138,3 +138,12 @@ FROM (FROM archive_landing WHERE json_type(if(json_valid(data), data, NULL)) = '
      json_each(data)
 GROUP BY ALL
 """
+
+ROWS_PER_YEARLY_POLL = f"""
+SELECT year(arrived)::INT AS poll_year, count(*) AS landed_rows,
+       (sum(count(*)) OVER (ORDER BY year(arrived)))::BIGINT AS total_rows,
+       max(arrived) AS last_seen
+FROM (SELECT DISTINCT *, {as_utc("ingested_at")} AS arrived
+      FROM archive_landing WHERE dataset = 'requests')
+GROUP BY year(arrived)
+"""

@@ -78,7 +78,7 @@ def evictions_supervisor_backfill(spark: SparkSession, data_dir: str) -> DataFra
 def supervisor_history_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive each supervisor's terms from the seats printed in the voting records."""
     inputs = Inputs(spark, data_dir)
-    observed = votes.seat_history(inputs["vote_records"], inputs["supervisors"])
+    observed = votes.seat_history(inputs.vote_records(), inputs["supervisors"])
     with new_warehouse(inputs, "history").run() as run:
         return run.rewrite("supervisor_terms", "dimensions/observed_terms", observed)
 
@@ -86,7 +86,7 @@ def supervisor_history_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def supervisor_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continue the stored history with the seat changes that only the voting records show."""
     inputs = Inputs(spark, data_dir)
-    observed = votes.seat_history(inputs["vote_records"], inputs["supervisors"])
+    observed = votes.seat_history(inputs.vote_records(), inputs["supervisors"])
     with new_warehouse(inputs, "history-merge", "supervisor_terms").run() as run:
         return dimensions.merge_supervisor_history(run, observed)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import islice
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -127,3 +129,16 @@ def evictions_stream_core(spark: SparkSession, data_dir: str) -> DataFrame:
         load_new_records(warehouse, EVICTIONS)
     added = warehouse.core(EVICTIONS).read().where("landed_at IS NOT NULL")
     return added.select(*EVICTIONS.fields, "source_file", "row_number")
+
+
+def evictions_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the backlog in three attempts, of which the first two stop inside staging and core."""
+    inputs = Inputs(spark, data_dir)
+    landing = inputs.eviction_landing()
+    warehouse = new_warehouse(inputs, "resume", "districts", "eviction_facts")
+    for steps_before_stop in (1, 3, None):
+        with warehouse.run() as run:
+            list(islice(layers.load_in_steps(run, EVICTIONS, landing, steps=2), steps_before_stop))
+    versions = warehouse.staging(EVICTIONS).read().groupBy("case_number").count()
+    facts = warehouse.core(EVICTIONS).read().join(versions, "case_number", "left")
+    return facts.select(*EVICTIONS.fields, "eviction_id", F.zeroifnull("count").alias("staged_versions"))

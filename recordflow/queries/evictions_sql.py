@@ -165,3 +165,9 @@ FROM (SELECT row_hash, unnest(['address', 'filing_date', 'reason', 'district'])
       FROM staged s JOIN eviction_facts f USING (case_number))
 WHERE stored_value IS DISTINCT FROM staged_value
 """
+
+FACTS_WITH_VERSION_COUNTS = f"""
+WITH {_LAYERS}
+SELECT *, (SELECT count(*) FROM staged s WHERE s.case_number = f.case_number) AS staged_versions
+FROM (SELECT {_FIELDS} FROM eviction_facts UNION ALL SELECT {_FIELDS} FROM inserted) f
+"""

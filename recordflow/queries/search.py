@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordflow.execution import concurrently, materialize
 from recordflow.functions.values import per_10k
 from recordflow.operators import duplicates, staging, text_search, vector_search
 from recordflow.operators import hybrid_search as hybrid
@@ -108,10 +109,29 @@ def hybrid_search_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build both indexes, and run hybrid search from them instead of from the corpus."""
     inputs = Inputs(spark, data_dir)
     warehouse = new_warehouse(inputs, "indexes")
-    words, vectors = _word_index(warehouse, inputs), _vector_index(warehouse, inputs["request_corpus"])
+    words, vectors = concurrently(
+        spark,
+        lambda: _word_index(warehouse, inputs),
+        lambda: _vector_index(warehouse, inputs["request_corpus"]),
+    )
     return indexed_hybrid_search(words, vectors, inputs["search_queries"])
 
 
+def hybrid_search_fitted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run hybrid search without an outside model: one fitted encoder embeds requests and queries."""
+    inputs = Inputs(spark, data_dir)
+    corpus, warehouse = inputs.corpus(), new_warehouse(inputs, "fitted-search")
+    with warehouse.run() as run:
+        corpus_jobs.fit_encoder(run, corpus, EMBEDDING_DIMENSION)
+        vectors = corpus_jobs.reembed(run, corpus)
+    encode = corpus_jobs.load_encoder(warehouse)
+    queries = materialize(inputs["search_queries"].withColumn("embedding", encode(F.col("query_text"))))
+    return hybrid.merge_hits(
+        text_search.cover_density_topk(corpus, queries),
+        vector_search.vector_topk(vectors, queries, dimension=EMBEDDING_DIMENSION),
+    )
+
+
 def hits_to_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each hybrid hit with its service-request fact, keeping hits that have none."""
     inputs = Inputs(spark, data_dir)

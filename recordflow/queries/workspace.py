@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import partial
+
+from recordflow.execution import concurrently
 from recordflow.plans.warehouse import Warehouse
 from recordflow.registry import EVICTIONS
 from recordflow.sources.inputs import Inputs
@@ -13,7 +16,10 @@ REPLAY_BATCHES = 3
 def new_warehouse(inputs: Inputs, label: str, *copied: str) -> Warehouse:
     """A new warehouse that starts with copies of the named dimensions or ``eviction_facts``."""
     warehouse = Warehouse.fresh(inputs.spark, label)
-    for name in copied:
+
+    def copy(name: str) -> None:
         table = warehouse.core(EVICTIONS) if name == "eviction_facts" else warehouse.dimension(name)
         table.append(inputs[name])
+
+    concurrently(inputs.spark, *(partial(copy, name) for name in copied))
     return warehouse

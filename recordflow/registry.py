@@ -9,6 +9,7 @@ from dataclasses import dataclass, field
 from importlib import resources
 from pathlib import Path
 
+from recordflow.functions.values import DATE_FORMATS
 from recordflow.schemas import LINEAGE, Schema
 
 # How a field can be read, and the SQL type that results.
@@ -55,6 +56,7 @@ class DatasetSpec:
         foreign_keys: Fields, and the dimension that must hold their values.
         surrogate_key: A generated id column of the fact table.
         core_columns: Further fact columns, which the load leaves null.
+        date_formats: The accepted spellings of dates, made of ``yyyy``, ``M`` and ``d``.
         blank_is_null: Trim spaces from every field first, and read ``''`` as null.
         on_missing_key: ``drop`` records with a null key part, or ``set_aside`` those with a null
             or blank one.
@@ -75,6 +77,7 @@ class DatasetSpec:
     foreign_keys: Mapping[str, str] = field(default_factory=dict)
     surrogate_key: str | None = None
     core_columns: Mapping[str, str] = field(default_factory=dict)
+    date_formats: tuple[str, ...] = DATE_FORMATS
     blank_is_null: bool = False
     on_missing_key: str = "drop"
     on_unreadable: str = "set_aside"

@@ -27,10 +27,30 @@ def _open_folder(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", folder), safe=":/@"))
 
 
+def _read(file_system: fs.FileSystem, path: str) -> bytes:
+    with file_system.open_input_stream(path, compression=None) as stream:
+        return stream.read()
+
+
+def _write_once(file_system: fs.FileSystem, root: str, name: str, content: pa.Buffer) -> None:
+    if name.startswith("/") or ".." in name.split("/"):
+        raise ValueError(f"{name!r} lies outside the folder")
+    target, partial = f"{root}/{name}", f"{root}/.partial-{uuid.uuid4().hex}"
+    if file_system.get_file_info(target).is_file:
+        if _read(file_system, target) != content.to_pybytes():
+            raise FileExistsError(f"{target} exists with other content")
+        return
+    file_system.create_dir(posixpath.dirname(target))
+    with file_system.open_output_stream(partial, compression=None) as stream:
+        stream.write(content)
+    file_system.move(partial, target)
+
+
 def unpack_files(files: DataFrame, folder: str) -> int:
     """Write each ``(file_path, file_text)`` row as a UTF-8 file under ``folder``; count them.
 
     A file takes its name only when it is complete, so a repeated or lost task leaves no torn file.
+    Existing files are never replaced.
     """
     folder = paths.qualify(files.sparkSession, folder)
 
@@ -38,13 +58,7 @@ def unpack_files(files: DataFrame, folder: str) -> int:
         file_system, root = _open_folder(folder)
         for batch in batches:
             for name, text in zip(batch["file_path"].to_pylist(), batch["file_text"]):
-                if name.startswith("/") or ".." in name.split("/"):
-                    raise ValueError(f"{name!r} lies outside the folder")
-                target, partial = f"{root}/{name}", f"{root}/.partial-{uuid.uuid4().hex}"
-                file_system.create_dir(posixpath.dirname(target))
-                with file_system.open_output_stream(partial, compression=None) as stream:
-                    stream.write(text.as_buffer())
-                file_system.move(partial, target)
+                _write_once(file_system, root, name, text.as_buffer())
             yield pa.record_batch({"files": [batch.num_rows]})
 
     written = files.select("file_path", "file_text").mapInArrow(write, "files bigint")
@@ -59,7 +73,7 @@ def fetch_files(names: DataFrame, folder: str) -> DataFrame:
         file_system, root = _open_folder(folder)
         for batch in batches:
             for name in batch["name"].to_pylist():
-                with file_system.open_input_stream(f"{root}/{name}", compression=None) as stream:
-                    yield pa.record_batch({"name": [name], "content": [stream.read()]})
+                content = _read(file_system, f"{root}/{name}")
+                yield pa.record_batch({"name": [name], "content": [content]})
 
     return names.select("name").mapInArrow(read, "name string, content binary")

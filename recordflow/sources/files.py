@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from functools import cached_property
-from urllib.parse import quote, unquote, urlsplit
+from urllib.parse import quote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +15,10 @@ from recordflow.execution import literal_rows, no_rows
 from recordflow.operators.grouping import running_totals
 from recordflow.sources.file_archive import fetch_files
 
-# Files up to this size are parsed whole by one task. Larger ones are split across tasks.
-WHOLE_FILE_BYTES = 32 << 20
+# A file is parsed whole by one task unless it exceeds two cores' share of the folder. That limit
+# is kept between these sizes: splitting has a fixed cost, and a task has limited memory.
+_MIN_SPLIT_FILE_BYTES = 4 << 20
+_MAX_WHOLE_FILE_BYTES = 32 << 20
 
 
 def is_hidden(name: str) -> bool:
@@ -44,18 +46,25 @@ class FileSet:
         pattern: str = "(?s).*",
         *,
         only: Sequence[str] | None = None,
-        whole_file_bytes: int = WHOLE_FILE_BYTES,
+        whole_file_bytes: int = _MAX_WHOLE_FILE_BYTES,
     ):
         self.spark = spark
         self.folder = paths.qualify(spark, folder)
         self._pattern = pattern
         self._whole_file_bytes = whole_file_bytes
-        self._depth = urlsplit(quote(self.folder, safe=":/@")).path.rstrip("/").count("/")
-        if only is None:
-            self._roots = [self.folder] if paths.exists(spark, self.folder) else []
-            only = self._list() if self._roots else []
-        else:
+        # Spark and Hadoop spell one folder in several ways, but always with as many levels.
+        depth = urlsplit(quote(self.folder, safe=":/@")).path.rstrip("/").count("/")
+        self._prefix = rf"^[^:]*:(?://[^/]*)?(?:/[^/]*){{{depth}}}/"
+        if only is not None:
             self._roots = [f"{self.folder}/{name}" for name in only if not _needs_fetching(name)]
+        elif paths.exists(spark, self.folder):
+            file_count, total_bytes = paths.folder_size(spark, self.folder)
+            share = 2 * total_bytes // spark.sparkContext.defaultParallelism
+            self._whole_file_bytes = min(whole_file_bytes, max(share, _MIN_SPLIT_FILE_BYTES))
+            self._roots = [self.folder]
+            only = self._list(file_count)
+        else:
+            self._roots, only = [], []
         self.names = sorted(name for name in only if re.fullmatch(pattern, name))
 
     def listing(self) -> DataFrame:
@@ -109,11 +118,13 @@ class FileSet:
         )
         return lines.unionByName(numbered.selectExpr("name", "line_no", "piece AS line"))
 
-    def _list(self) -> list[str]:
-        urls = self._reader("binaryFile").load(paths.escape_glob(self.folder)).inputFiles()
-        if len(urls) == paths.count_files(self.spark, self.folder):
-            return [unquote(urlsplit(url).path).split("/", self._depth + 1)[-1] for url in urls]
-        return [path[len(self.folder) + 1 :] for path in paths.walk(self.spark, self.folder)]
+    def _list(self, file_count: int) -> list[str]:
+        """The names that Spark lists, completed by a walk if it has skipped some."""
+        names = [re.sub(self._prefix, "", path) for path in paths.input_files(self._binary_files)]
+        if len(names) == file_count:
+            return names
+        found = paths.walk(self.spark, self.folder, {f"{self.folder}/{name}" for name in names})
+        return [path[len(self.folder) + 1 :] for path in found]
 
     def _named(self, names: Sequence[str]) -> DataFrame:
         return literal_rows(self.spark, [{"name": name} for name in names], {"name": "string"})
@@ -129,13 +140,9 @@ class FileSet:
             return no_rows(self.spark, {"name": "string", "size": "bigint", "content": "binary"})
         return self._load("binaryFile", "content")
 
-    def _reader(self, file_format: str):
-        return self.spark.read.format(file_format).option("recursiveFileLookup", "true")
-
     def _load(self, file_format: str, column: str, **options: str) -> DataFrame:
-        reader = self._reader(file_format).options(**options)
-        folder = rf"^[^:]*:(?://[^/]*)?(?:/[^/]*){{{self._depth}}}/"
-        encoded = F.regexp_replace("_metadata.file_path", folder, "")
+        reader = self.spark.read.format(file_format).options(recursiveFileLookup=True, **options)
+        encoded = F.regexp_replace("_metadata.file_path", self._prefix, "")
         files = reader.load([paths.escape_glob(root) for root in self._roots]).select(
             F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("name"),
             F.col("_metadata.file_size").alias("size"),

@@ -52,6 +52,10 @@ class Inputs:
         """The search table of service requests."""
         return spread(self["request_corpus"], "emb_id")
 
+    def vote_records(self) -> DataFrame:
+        """The tabulated votes."""
+        return spread(self["vote_records"], *schemas.VOTE_RECORDS)
+
     def files_in(self, subfolder: str) -> DataFrame:
         """The rows of ``raw_files`` at any depth under one of its folders."""
         return self["raw_files"].where(F.col("file_path").startswith(f"{subfolder}/"))

@@ -2,7 +2,7 @@
 
 Every write goes to a new subfolder, and counts once Spark has put ``_SUCCESS`` there. A failed
 write is never seen, nothing is overwritten, and a DataFrame keeps reading the folders that were
-complete when it was made. A table takes one writer at a time.
+complete when it was made. A job that reads a table and then writes it must be its only writer.
 """
 
 from __future__ import annotations
@@ -60,16 +60,16 @@ class Table:
         """The current rows."""
         settled, pending = self._live_commits()
         if not pending:
-            return self._scan(settled).select(*self.schema)
+            return self._scan(settled).selectExpr(*self.schema)
         changes = self._scan(pending)
         untouched = self._scan(settled).join(changes, self.key, "left_anti")
         latest = last_per_key(changes, self.key, ["commit"]) if len(pending) > 1 else changes
-        return untouched.unionByName(latest).select(*self.schema)
+        return untouched.unionByName(latest).selectExpr(*self.schema)
 
     def read_tag(self, tag: str) -> DataFrame:
         """The rows of the write with this tag."""
         tagged = [commit for commit in self._commits() if commit.tag == tag]
-        return self._scan(tagged).select(*self.schema)
+        return self._scan(tagged).selectExpr(*self.schema)
 
     def read_stream(self) -> DataFrame:
         """The appends completed so far as a file stream, for a job that catches up and stops."""
@@ -102,9 +102,13 @@ class Table:
             raise ValueError(f"{self.path} has no key to upsert by")
         written = self._write("upsert", rows, tag, metrics)
         if len(self._live_commits()[1]) >= _MAX_PENDING_CHANGES:
-            self.replace(self.read())
+            self.compact()
         return written
 
+    def compact(self) -> None:
+        """Rewrite the current rows as one folder of evenly sized files, for faster reading."""
+        self.replace(self.read().hint("rebalance", *self.partition_by))
+
     def accumulate(
         self, increments: DataFrame, totals: Mapping[str, Callable[[str], Column]], tag: str = ""
     ) -> dict:

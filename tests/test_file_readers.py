@@ -150,7 +150,10 @@ def test_header_drift(spark, tmp_path):
 def test_unpacking_restores_files_byte_for_byte(spark, tmp_path):
     schema = {"file_path": "string", "file_text": "string"}
     files = {"a b/c%20#?.csv.gz": "\ufeffé\r\n", "empty": ""}
-    assert unpack_files(frame(spark, schema, files.items()), str(tmp_path / "x y")) == 2
+    for _ in range(2):
+        assert unpack_files(frame(spark, schema, files.items()), str(tmp_path / "x y")) == 2
+    with pytest.raises(Exception, match="exists with other content"):
+        unpack_files(frame(spark, schema, [("empty", "no longer")]), str(tmp_path / "x y"))
     assert {name: (tmp_path / "x y" / name).read_bytes().decode() for name in files} == files
     with pytest.raises(Exception, match="outside the folder"):
         unpack_files(frame(spark, schema, [("../escape", "")]), str(tmp_path / "x y"))

@@ -6,7 +6,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from recordflow.execution import cached
 from recordflow.operators import clustering, encoders, staging
 from recordflow.plans import corpus as corpus_jobs
 from recordflow.plans.indexes import VectorIndex
@@ -45,10 +44,7 @@ def test_lists_are_settled_clusters(spark, data_dir, units):
 def test_centroids_do_not_depend_on_partitioning(spark):
     rows = enumerate(np.random.default_rng(1).normal(size=(3000, 8)).tolist())
     vectors = frame(spark, VECTORS, rows)
-    learned = []
-    for partitions in (1, 5):
-        with cached(vectors.repartition(partitions, "emb_id")) as training:
-            learned.append(clustering.learn_centroids(training, 10))
+    learned = [clustering.learn_centroids(vectors.repartition(tasks, "emb_id"), 10) for tasks in (1, 5)]
     assert np.array_equal(*learned)
 
 
@@ -154,3 +150,11 @@ def test_each_content_is_embedded_once(spark, warehouse):
     stored = tuples(corpus_jobs.search_table(warehouse).read(), "emb_id", "text", "meta")
     meta = '{"source_file":"é","district":null,"opened_date":null,"category":null}'
     assert [row[1:] for row in stored] == [(" |  | A hole |  | ", meta), (" |  | A lamp |  | ", meta)]
+
+
+def test_fitted_vectors_bring_queries_close_to_the_texts_with_their_words(spark, data_dir):
+    hits = rows_of(search.hybrid_search_fitted(spark, data_dir))
+    exact = by_pair(run_sql(data_dir, search_sql.COVER_DENSITY_HITS))
+    keyword_hits = by_pair(hit for hit in hits if hit["bm25"])
+    assert [hit["bm25"] for hit in keyword_hits.values()] == pytest.approx([exact[pair]["score"] for pair in keyword_hits])
+    assert np.mean([hit["cos"] > 0 for hit in keyword_hits.values()]) >= 0.9

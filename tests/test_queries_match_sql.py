@@ -32,6 +32,8 @@ EXPECTED = {
     evictions.layer_reconciliation: evictions_sql.FATES_PER_FILE,
     evictions.evictions_unapplied_corrections: evictions_sql.UNAPPLIED_CORRECTIONS,
     evictions.evictions_stream_core: evictions_sql.NEW_FACTS,
+    evictions.evictions_resume_after_stop: evictions_sql.FACTS_WITH_VERSION_COUNTS,
+    archives.requests_cursor_ingest: archives_sql.ROWS_PER_YEARLY_POLL,
     archives.canonical_json_sql: archives_sql.REPEATED_EVICTION_RECORDS,
     archives.requests_staging_load: archives_sql.STAGED_REQUESTS,
     archives.requests_core_load: archives_sql.REQUEST_FACTS,
@@ -78,6 +80,7 @@ EXPECTED = {
     accountability.crime_spikes: accountability_sql.CRIME_SPIKES,
     accountability.housing_shortfalls: accountability_sql.HOUSING_SHORTFALLS,
     accountability.permit_delay_quantiles: accountability_sql.PERMIT_DELAYS,
+    accountability.housing_backlog: accountability_sql.HOUSING_BACKLOG,
     accountability.address_activity: accountability_sql.ADDRESS_ACTIVITY,
     accountability.district_dashboard: accountability_sql.DISTRICT_MONTHS,
     accountability.flashpoints: accountability_sql.FLASHPOINTS,
