@@ -35,7 +35,16 @@ from recordflow.session import build_session
 from recordflow.streaming.facts import load_new_records
 from recordflow.streaming.landing import land_new_files
 
-_QUERY_MODULES = (files, evictions, archives, dimensions, duplicates, search, accountability, evidence)
+_QUERY_MODULES = (
+    files,
+    evictions,
+    archives,
+    dimensions,
+    duplicates,
+    search,
+    accountability,
+    evidence,
+)
 _SHOWN_ROWS = 100
 
 
@@ -122,7 +131,9 @@ def _publish(options: argparse.Namespace) -> None:
     publication = warehouse.publication(REPORT_VIEW, EVICTION_REPORT)
     view = report_view(warehouse.core(Registry(options.registry)["evictions"]).read())
     rows = publication.publish(view, REPORT_VIEW, enabled=options.write)
-    print("Nothing published." if rows is None else f"{rows} rows in {publication.current_folder()}")
+    print(
+        "Nothing published." if rows is None else f"{rows} rows in {publication.current_folder()}"
+    )
 
 
 def _embed(options: argparse.Namespace) -> None:
@@ -137,7 +148,9 @@ def _search(options: argparse.Namespace) -> None:
     """Search the embedded service requests by keywords and vector together."""
     warehouse = _warehouse(options)
     table = corpus.search_table(warehouse).read()
-    query = literal_rows(warehouse.spark, [{"query_id": 1, "query_text": options.text}], SEARCH_QUERIES)
+    query = literal_rows(
+        warehouse.spark, [{"query_id": 1, "query_text": options.text}], SEARCH_QUERIES
+    )
     query = query.withColumn("embedding", hashing_encoder(options.dimension)(F.col("query_text")))
     hits = hybrid_search(table, query, Blend(k=options.top), dimension=options.dimension)
     shown = hits.join(table, "emb_id").select("hit_rank", "case_id", "bm25", "cos", "score", "text")
@@ -180,10 +193,17 @@ def _parser() -> argparse.ArgumentParser:
         "dataset": {"help": "a dataset of the registry, such as evictions"},
         "drop_folder": {"help": "the folder that holds each dataset's folder of files"},
         "text": {"help": "the words to search for"},
-        "name": {"choices": list(named_queries()), "metavar": "name", "help": "see the list command"},
+        "name": {
+            "choices": list(named_queries()),
+            "metavar": "name",
+            "help": "see the list command",
+        },
         "data_dir": {"help": "the folder of input tables"},
         "--write": {"action": "store_true", "help": "really write"},
-        "--strict": {"action": "store_true", "help": "fail on a bad record instead of quarantining it"},
+        "--strict": {
+            "action": "store_true",
+            "help": "fail on a bad record instead of quarantining it",
+        },
         "--dimension": {"type": int, "default": EMBEDDING_DIMENSION, "help": "numbers per vector"},
         "--top": {"type": int, "default": Blend.k, "help": "number of hits"},
         "--output": {"help": "a new folder for the whole result, as Parquet"},
@@ -204,7 +224,9 @@ def _parser() -> argparse.ArgumentParser:
     }
     parser = argparse.ArgumentParser(prog="recordflow", description=__doc__)
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-    parser.add_argument("--registry", help="a dataset registry file to use instead of the built-in one")
+    parser.add_argument(
+        "--registry", help="a dataset registry file to use instead of the built-in one"
+    )
     subparsers = parser.add_subparsers(required=True, metavar="command")
     for command, names in commands.items():
         name = command.__name__.strip("_").replace("_", "-")

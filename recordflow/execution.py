@@ -72,7 +72,7 @@ def materialize_and_count(rows: DataFrame, where: Column | None = None) -> tuple
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors while several actions read them. Lost blocks are recomputed."""
+    """Keep ``rows`` on the executors for several actions. Lost blocks are recomputed."""
     rows.persist()
     try:
         yield rows

@@ -46,7 +46,9 @@ def _members_in_order(collated: Column) -> Column:
 
     def last_called(name: Column) -> Column:
         namesakes = F.filter(collated, lambda member: member["name"] == name)
-        return F.struct(name.alias("name"), F.element_at(namesakes, -1)["position"].alias("position"))
+        return F.struct(
+            name.alias("name"), F.element_at(namesakes, -1)["position"].alias("position")
+        )
 
     return F.transform(F.array_union(F.array_sort(integers)["name"], names), last_called)
 

@@ -106,7 +106,8 @@ def _shortest(number: str) -> str:
     value = Decimal(number)
     if not value:
         return "0"
-    digits, mark, exponent = format(value, "f" if -7 < value.adjusted() < 21 else "e").partition("e")
+    notation = "f" if -7 < value.adjusted() < 21 else "e"
+    digits, mark, exponent = format(value, notation).partition("e")
     return (digits.rstrip("0").rstrip(".") if "." in digits else digits) + mark + exponent
 
 

@@ -23,7 +23,7 @@ _GRID = 2.0**-12
 def sum_over_batches(
     rows: DataFrame, summand: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
-    """Add up one array of a fixed shape per Arrow batch. Spark adds the tasks' sums cell by cell."""
+    """Add up one array of a fixed shape per Arrow batch. Spark merges the tasks' sums."""
 
     def task_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum(map(summand, batches), np.zeros(shape)).ravel()

@@ -59,7 +59,9 @@ def tier_counts() -> dict[str, Column]:
 def tier_metrics(marked: DataFrame) -> DataFrame:
     """The rows in each tier, per source file (``scope`` file) and overall (``scope`` all)."""
     counts = {"input_rows": F.count("*")} | tier_counts()
-    by_file = with_metadata(marked, "source_file").fillna({"source_file": ""}).groupBy("source_file")
+    by_file = (
+        with_metadata(marked, "source_file").fillna({"source_file": ""}).groupBy("source_file")
+    )
     per_file = materialize(by_file.agg(*(count.alias(name) for name, count in counts.items())))
     overall = per_file.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts))
     return per_file.selectExpr("'file' AS scope", "*").unionByName(
@@ -86,7 +88,9 @@ def clusters(corpus: DataFrame, rule: NearRule) -> DataFrame:
 def chain_roots(corpus: DataFrame, rule: NearRule) -> DataFrame:
     """Follow each near-duplicate mark to the unmarked request at the end of its chain."""
     requests = located(corpus)
-    marks = materialize(near_duplicates.earliest_matches(requests, rule).select("emb_id", "duplicate_of"))
+    marks = materialize(
+        near_duplicates.earliest_matches(requests, rule).select("emb_id", "duplicate_of")
+    )
     dates = requests.select("emb_id", "opened_date")
     return (
         graph.chain_ends(marks)
@@ -94,13 +98,16 @@ def chain_roots(corpus: DataFrame, rule: NearRule) -> DataFrame:
         .join(dates.toDF("root_id", "root_date"), "root_id")
         .join(dates, "emb_id")
         .selectExpr(
-            "emb_id", "root_id", "int(hops) AS hops", "datediff(opened_date, root_date) AS days_after_root"
+            "emb_id",
+            "root_id",
+            "int(hops) AS hops",
+            "datediff(opened_date, root_date) AS days_after_root",
         )
     )
 
 
 def review_fuzzy_pairs(corpus: DataFrame, rule: NearRule) -> DataFrame:
-    """Each pair of ids one edit apart, with the ``cos`` of its vectors and whether that confirms it.
+    """Each pair of ids one edit apart, its ``cos``, and whether that confirms a duplicate.
 
     Two unrelated requests can get consecutive ids at one address on one day. Their vectors differ.
     """

@@ -93,7 +93,9 @@ def word_vector_encoder(word_vectors: DataFrame) -> Encoder:
 
 def _buckets(text: Column | str, count: int) -> Column:
     """The bucket of each distinct word of the text."""
-    return F.transform(F.array_distinct(tokens(text)), lambda word: F.pmod(F.hash(word), F.lit(count)))
+    return F.transform(
+        F.array_distinct(tokens(text)), lambda word: F.pmod(F.hash(word), F.lit(count))
+    )
 
 
 def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -22,7 +22,10 @@ def star_enrich(facts: DataFrame, districts: DataFrame, supervisors: DataFrame)
     """Add district and supervisor attributes. A null or unknown key gives nulls."""
     renters = json_fields("demographics", ["renter_percent"])["renter_percent"].try_cast("double")
     district_attributes = districts.select(
-        "district", F.col("name").alias("district_name"), "population", renters.alias("renter_percent")
+        "district",
+        F.col("name").alias("district_name"),
+        "population",
+        renters.alias("renter_percent"),
     )
     supervisor_attributes = supervisors.selectExpr(
         "supervisor_id", "full_name AS supervisor_name", "party"
@@ -35,7 +38,9 @@ def star_enrich(facts: DataFrame, districts: DataFrame, supervisors: DataFrame)
 def term_coverage(facts: DataFrame, terms: DataFrame) -> DataFrame:
     """Per district and year, the facts that no term, one term and several terms cover."""
     daily = _daily_counts(facts).where("district IS NOT NULL")
-    covered = history.as_of_join(daily, history.district_timeline(terms), ["district"], "filing_date")
+    covered = history.as_of_join(
+        daily, history.district_timeline(terms), ["district"], "filing_date"
+    )
     covering = F.zeroifnull("terms")
     problem_date = F.when(covering != 1, F.col("filing_date"))
     return covered.groupBy("district", F.year("filing_date").alias("filing_year")).agg(
@@ -77,7 +82,10 @@ def term_outcomes(facts: DataFrame, terms: DataFrame, prior_days: int = 365) ->
     return (
         spans.join(days, (F.col("district") == F.col("filed_in")) & (is_prior | is_during), "left")
         .groupBy(*spans.columns)
-        .agg(_filed_where(is_during).alias("evictions"), _filed_where(is_prior).alias("prior_evictions"))
+        .agg(
+            _filed_where(is_during).alias("evictions"),
+            _filed_where(is_prior).alias("prior_evictions"),
+        )
         .selectExpr(
             "supervisor_id",
             "valid_from",
@@ -86,7 +94,7 @@ def term_outcomes(facts: DataFrame, terms: DataFrame, prior_days: int = 365) ->
             "evictions",
             "prior_days",
             "prior_evictions",
-            "try_divide(evictions / term_days, try_divide(prior_evictions, prior_days)) AS rate_ratio",
+            "try_divide(evictions * prior_days, prior_evictions * term_days) AS rate_ratio",
         )
     )
 

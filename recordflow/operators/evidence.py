@@ -31,9 +31,11 @@ def compare_manifests(previous: DataFrame, current: DataFrame) -> DataFrame:
 
 
 def with_receipts(findings: DataFrame, comparison: DataFrame) -> DataFrame:
-    """Add the status and last known hash of each finding's ``source_file``, and if it is ``verifiable``."""
+    """Add each ``source_file``'s status and last known hash, and whether it is ``verifiable``."""
     documents = comparison.selectExpr(
-        "doc_path AS source_file", "status AS doc_status", "coalesce(sha256, previous_sha256) AS sha256"
+        "doc_path AS source_file",
+        "status AS doc_status",
+        "coalesce(sha256, previous_sha256) AS sha256",
     )
     cited = findings.join(documents, "source_file", "left").fillna({"doc_status": "unknown"})
     return cited.withColumn("verifiable", F.col("doc_status").isin("unchanged", "new"))

@@ -44,27 +44,31 @@ def bad_months(
     holders: DataFrame,
     rule: SwingRule = SwingRule(),
 ) -> DataFrame:
-    """Each district-month that went badly, with its subject and who held the district at its start."""
+    """Each district-month that went badly, with its subject and who held office at its start."""
     by_subject = {
         "tenants": lambda: outcomes.eviction_swings(evictions, rule).where("direction = 'surge'"),
         "public safety": lambda: outcomes.crime_spikes(offences, districts, rule),
         "housing": lambda: outcomes.housing_shortfalls(permits, districts, rule),
     }
     flagged = zip(by_subject, concurrently(districts.sparkSession, *by_subject.values()))
-    labelled = (rows.select(*DISTRICT_MONTH, F.lit(name).alias("subject")) for name, rows in flagged)
+    labelled = (
+        rows.select(*DISTRICT_MONTH, F.lit(name).alias("subject")) for name, rows in flagged
+    )
     months = reduce(DataFrame.union, labelled)
     held = history.with_holder(months, holders, "month_start").where("holder_id IS NOT NULL")
     return held.withColumnRenamed("holder_id", "supervisor_id")
 
 
 def measure_pairs(judged_votes: DataFrame, months: DataFrame) -> DataFrame:
-    """The measures of each supervisor and subject, from votes with positions and from bad months."""
+    """The measures of each supervisor and subject, from judged votes and bad months."""
     conduct = (
         judged_votes.where("subject IS NOT NULL")
         .groupBy(*PAIR)
         .agg(
             *behavior_measures(),
-            F.expr("count_if(stance != 'neutral' AND vote IN ('aye', 'no')) AS votes_under_promise"),
+            F.expr(
+                "count_if(stance != 'neutral' AND vote IN ('aye', 'no')) AS votes_under_promise"
+            ),
             F.count_if("contradicts").alias("contradictions"),
         )
     )
@@ -72,7 +76,9 @@ def measure_pairs(judged_votes: DataFrame, months: DataFrame) -> DataFrame:
     return conduct.join(results, PAIR, "full").fillna(0, COUNTED_MEASURES)
 
 
-def raise_flashpoints(measures: DataFrame, absence_share: float = 0.1, min_tiers: int = 2) -> DataFrame:
+def raise_flashpoints(
+    measures: DataFrame, absence_share: float = 0.1, min_tiers: int = 2
+) -> DataFrame:
     """The pairs with receipts in at least ``min_tiers`` tiers.
 
     Absences are receipts only if they are strictly more than ``absence_share`` of the roll calls.
@@ -88,7 +94,9 @@ def raise_flashpoints(measures: DataFrame, absence_share: float = 0.1, min_tiers
     return receipts.withColumn("tiers", F.expr(tiers)).where(F.col("tiers") >= min_tiers)
 
 
-def receipts_behind(flashpoints: DataFrame, judged_votes: DataFrame, months: DataFrame) -> DataFrame:
+def receipts_behind(
+    flashpoints: DataFrame, judged_votes: DataFrame, months: DataFrame
+) -> DataFrame:
     """The votes and district-months that the flashpoints count, each with its ``kind``."""
     kind = F.when(F.col("contradicts"), "contradiction").when(F.col("vote") == "absent", "absence")
     votes = judged_votes.select(*PAIR, kind.alias("kind"), "file_no", "vote_date", "source_file")

@@ -51,18 +51,24 @@ def pair_links(requests: DataFrame) -> DataFrame:
     rows = _rows_with_company(requests)
     neighbours = _neighbours(rows)
     # The ids of an entry are all neighbours, so one link from each is enough.
-    stars = neighbours.groupBy(*_KEY, "entry", "first_id").agg(F.min("other_first_id").alias("other_first_id"))
+    stars = neighbours.groupBy(*_KEY, "entry", "first_id").agg(
+        F.min("other_first_id").alias("other_first_id")
+    )
     stars = materialize(stars.drop("entry"))
     return _lowest_partners(rows, stars).union(stars.select("first_id", "other_first_id"))
 
 
 def repair_candidates(requests: DataFrame, template: str = REQUEST_ID_TEMPLATE) -> DataFrame:
-    """For each ``case_id`` that breaks the template, the sound ids on record that are one edit away.
+    """For each ``case_id`` that breaks the template, the sound ids on record one edit away.
 
     The few sound spellings that one edit can make of a garbled id are generated and looked up.
     """
     sound = "^" + "".join(r"\d" if mark == "#" else re.escape(mark) for mark in template) + r"\z"
-    ids = requests.where("case_id IS NOT NULL").groupBy("case_id").agg(F.count("*").alias("row_count"))
+    ids = (
+        requests.where("case_id IS NOT NULL")
+        .groupBy("case_id")
+        .agg(F.count("*").alias("row_count"))
+    )
     garbled = ids.where(~F.col("case_id").rlike(sound)).withColumnRenamed("case_id", "garbled_id")
     known = ids.where(F.col("case_id").rlike(sound)).selectExpr("case_id AS spelling", "case_id")
 
@@ -82,7 +88,9 @@ def repair_candidates(requests: DataFrame, template: str = REQUEST_ID_TEMPLATE)
     edits = F.flatten(F.transform(F.lit(list(range(len(template) + 1))), edits_at))
     spellings = F.array_distinct(F.filter(edits, lambda spelling: spelling.rlike(sound)))
     return (
-        garbled.withColumn("spelling", F.explode(F.array_append(F.coalesce(spellings, F.array()), text)))
+        garbled.withColumn(
+            "spelling", F.explode(F.array_append(F.coalesce(spellings, F.array()), text))
+        )
         .join(known, "spelling", "left")
         .groupBy("garbled_id", "row_count")
         .agg(
@@ -109,7 +117,8 @@ def _neighbours(rows: DataFrame) -> DataFrame:
     entries = ids.selectExpr(
         "*",
         """explode(concat(
-            transform(sequence(1, length(case_id)), at -> xxhash64(at, overlay(case_id, '', at, 1))),
+            transform(sequence(1, length(case_id)),
+                      at -> xxhash64(at, overlay(case_id, '', at, 1))),
             transform(sequence(1, length(case_id) + 1), at -> xxhash64(at, case_id))
         )) AS entry""",
     )

@@ -65,7 +65,9 @@ def chain_ends(pointers: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     reach = materialize(
         pointers.toDF("node", "root")
         .repartitionByRange("node")
-        .mapInArrow(lambda batches: _follow(batches, chunk_rows), "node bigint, root bigint, hops bigint")
+        .mapInArrow(
+            lambda batches: _follow(batches, chunk_rows), "node bigint, root bigint, hops bigint"
+        )
     )
     while True:
         onward = reach.toDF("root", "next_root", "next_hops")
@@ -93,7 +95,9 @@ def _chunks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[np.ndarray
 def _contract(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
     for chunk in _chunks(batches, rows):
         nodes, (left, right) = np.unique(chunk, return_inverse=True)
-        yield pa.record_batch({"node": nodes, "centre": nodes[lowest_connected(len(nodes), left, right)]})
+        yield pa.record_batch(
+            {"node": nodes, "centre": nodes[lowest_connected(len(nodes), left, right)]}
+        )
 
 
 def _follow(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
@@ -103,4 +107,6 @@ def _follow(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordB
         end[source], hops[source] = target, 1
         for _ in range(len(nodes).bit_length()):
             end, hops = end[end], hops + hops[end]
-        yield pa.record_batch({"node": nodes[source], "root": nodes[end[source]], "hops": hops[source]})
+        yield pa.record_batch(
+            {"node": nodes[source], "root": nodes[end[source]], "hops": hops[source]}
+        )

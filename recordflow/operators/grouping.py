@@ -124,7 +124,9 @@ def rank_by_count(rows: DataFrame, key: str, count: str, name: str) -> DataFrame
 
     The window runs over a key's distinct counts, of which there are few, not over its rows.
     """
-    higher = Window.partitionBy(key).orderBy(F.desc(count)).rowsBetween(Window.unboundedPreceding, -1)
+    higher = (
+        Window.partitionBy(key).orderBy(F.desc(count)).rowsBetween(Window.unboundedPreceding, -1)
+    )
     ranks = (
         rows.groupBy(key, count)
         .agg(F.count("*").alias("_rows"))

@@ -61,21 +61,26 @@ def continue_history(stored: DataFrame, observed: DataFrame, key: str, value: st
         "AND (last.valid_to IS NULL OR valid_from >= last.valid_to)"
     )
     is_first = F.col("valid_from") == F.min("valid_from").over(Window.partitionBy(key))
-    same_as_open = F.expr(f"last IS NOT NULL AND last.valid_to IS NULL AND last.{value} <=> {value}")
+    same_as_open = F.expr(
+        f"last IS NOT NULL AND last.valid_to IS NULL AND last.{value} <=> {value}"
+    )
     inserted = later.withColumn("repeats", is_first & same_as_open).where("NOT repeats")
 
     merged = stored.select(*columns, F.lit(False).alias("new")).unionByName(
         inserted.select(*columns, F.lit(True).alias("new"))
     )
     next_new_start = F.lead(F.when(F.col("new"), F.col("valid_from")))
-    merged = merged.withColumn("ends", next_new_start.over(Window.partitionBy(key).orderBy("valid_from")))
+    merged = merged.withColumn(
+        "ends", next_new_start.over(Window.partitionBy(key).orderBy("valid_from"))
+    )
     outcome = (
         F.when(F.col("new"), "inserted")
         .when(F.expr("valid_to IS NULL AND ends IS NOT NULL"), "closed")
         .otherwise("unchanged")
     )
-    return merged.withColumns({"outcome": outcome, "valid_to": F.coalesce("valid_to", "ends")}).select(
-        *columns, "outcome"
+    return (
+        merged.withColumns({"outcome": outcome, "valid_to": F.coalesce("valid_to", "ends")})
+        .select(*columns, "outcome")
     )
 
 
@@ -94,7 +99,8 @@ def district_timeline(terms: DataFrame) -> DataFrame:
     term began last, with ties going to the lowest id. Vacant intervals have no row.
     """
     boundaries = terms.select(
-        "district", F.explode(F.array_compact(F.array("valid_from", "valid_to"))).alias("valid_from")
+        "district",
+        F.explode(F.array_compact(F.array("valid_from", "valid_to"))).alias("valid_from"),
     )
     spans = until_next(boundaries.distinct(), ["district"]).toDF("district", "start", "end")
     precedence = F.struct(-F.unix_date("valid_from"), "supervisor_id")

@@ -30,16 +30,21 @@ def find_replays(landing: DataFrame) -> DataFrame:
     A load is identified by the sum of its rows' SHA-256 digests, taken in four parts. Sums need no
     order and add up task by task, so even the largest load is never gathered in one place.
     """
-    digests = landing.select(*LOAD, F.sha2(F.concat_ws(":", "row_number", "data"), 256).alias("digest"))
+    digests = landing.select(
+        *LOAD, F.sha2(F.concat_ws(":", "row_number", "data"), 256).alias("digest")
+    )
     sums = [
         F.sum(F.conv(F.substring("digest", start, 16), 16, 10).cast("decimal(38, 0)"))
         for start in range(1, 64, 16)
     ]
-    loads = materialize(
-        digests.groupBy(*LOAD).agg(
-            F.count("*").alias("landed_rows"), F.concat_ws(":", *sums).alias("content")
+    loads = (
+        materialize(
+            digests.groupBy(*LOAD).agg(
+                F.count("*").alias("landed_rows"), F.concat_ws(":", *sums).alias("content")
+            )
         )
-    ).withColumn("load", F.struct("ingested_at", "source_file"))
+        .withColumn("load", F.struct("ingested_at", "source_file"))
+    )
     repeated = rows_sharing_key(loads, ["content"], "load").select(*LOAD, "group_first")
     first = F.coalesce("group_first", "load")
     return loads.join(repeated, LOAD, "left").select(

@@ -46,7 +46,7 @@ def item_lines(lines: DataFrame, block_lines: int = _BLOCK_LINES) -> DataFrame:
 
 
 def agenda_items(lines_of_items: DataFrame, files: DataFrame) -> DataFrame:
-    """One row per item: its meeting, last action and roll call, and whether its file is on record."""
+    """One row per item: its meeting, last action and roll call, and whether its file is known."""
     items = lines_of_items.groupBy("doc_path", "line_no", "meeting").agg(
         F.expr("max(value) FILTER (WHERE keyword = 'file') AS file_no"),
         F.expr("max(rest) FILTER (WHERE keyword = 'file') AS title"),
@@ -82,5 +82,7 @@ def trace_roll_calls(votes: DataFrame, items: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("votes"))
         .join(listed.selectExpr("*", "'confirmed' AS on_the_day"), [*cited, "vote_date"], "left")
         .join(listed.selectExpr(*cited, "'other_date' AS elsewhere").distinct(), cited, "left")
-        .selectExpr(*cited, "vote_date", "votes", "coalesce(on_the_day, elsewhere, 'not_found') AS finding")
+        .selectExpr(
+            *cited, "vote_date", "votes", "coalesce(on_the_day, elsewhere, 'not_found') AS finding"
+        )
     )

@@ -74,12 +74,18 @@ def earliest_matches(requests: DataFrame, rule: NearRule) -> DataFrame:
     if copies is not None:
         # A copy has the original of the row that stood for it, or else that row itself.
         earliest = materialize(earliest)
-        inherited = copies.join(earliest.toDF("group_first", "first"), "group_first", "left").selectExpr(
-            "emb_id", "coalesce(first, struct(day, group_first AS duplicate_of, 1D AS cos))"
+        inherited = (
+            copies.join(earliest.toDF("group_first", "first"), "group_first", "left")
+            .selectExpr(
+                "emb_id", "coalesce(first, struct(day, group_first AS duplicate_of, 1D AS cos))"
+            )
         )
         earliest = earliest.union(inherited).groupBy("emb_id").agg(F.min("first").alias("first"))
     return earliest.selectExpr(
-        "emb_id", "first.duplicate_of", "first.cos", "date_from_unix_date(first.day) AS original_date"
+        "emb_id",
+        "first.duplicate_of",
+        "first.cos",
+        "date_from_unix_date(first.day) AS original_date",
     )
 
 
@@ -136,12 +142,16 @@ def _split_crowded(rows: DataFrame, rule: NearRule) -> tuple[DataFrame, DataFram
             placed = batch.take(row).append_column("region", pa.array(region))
             yield placed.append_column("central", pa.array(central[row, region]))
 
-    placed = distinct.mapInArrow(place, f"{distinct.schema.toDDL()}, region bigint, central boolean")
+    placed = distinct.mapInArrow(
+        place, f"{distinct.schema.toDDL()}, region bigint, central boolean"
+    )
     placed = materialize(placed.withColumn("tile", F.concat_ws("/", "region", "tile")))
     return _pair_shards(placed, rule), copies.drop("tile")
 
 
-def _regions(units: np.ndarray, pivots: np.ndarray, rule: NearRule) -> tuple[np.ndarray, np.ndarray]:
+def _regions(
+    units: np.ndarray, pivots: np.ndarray, rule: NearRule
+) -> tuple[np.ndarray, np.ndarray]:
     """Which regions each unit vector must visit, and in which of them it is central.
 
     Of two matching vectors with different nearest pivots, one lies within half the matching
@@ -167,7 +177,9 @@ def _choose_pivots(seeds: np.ndarray, rule: NearRule) -> np.ndarray:
 
     if not len(seeds):
         return np.eye(1, rule.dimension)
-    return min((clustering.seed_centroids(seeds, count) for count in _PIVOT_COUNTS), key=comparisons)
+    return min(
+        (clustering.seed_centroids(seeds, count) for count in _PIVOT_COUNTS), key=comparisons
+    )
 
 
 def _pair_shards(placed: DataFrame, rule: NearRule) -> DataFrame:
@@ -177,7 +189,9 @@ def _pair_shards(placed: DataFrame, rule: NearRule) -> DataFrame:
     The first central row of each day joins the others as well, and stands for that day there.
     """
     firsts = placed.where("central").groupBy("tile", "day")
-    firsts = firsts.agg(F.min("emb_id").alias("emb_id"), F.min_by("embedding", "emb_id").alias("embedding"))
+    firsts = firsts.agg(
+        F.min("emb_id").alias("emb_id"), F.min_by("embedding", "emb_id").alias("embedding")
+    )
     rows = placed.drop("region").unionByName(firsts.withColumn("central", F.lit(False)))
     shard_counts = rows.groupBy("tile").agg(
         F.expr(f"ceil(count_if(NOT central) / {rule.shard_rows}) AS outer_shards"),
@@ -193,7 +207,9 @@ def _pair_shards(placed: DataFrame, rule: NearRule) -> DataFrame:
         .withColumn("shard", shard)
         .withColumn("partner", F.explode(partners))
         .where("partner != shard OR outer_shards + central_shards = 1")
-        .selectExpr("concat_ws('+', least(shard, partner), greatest(shard, partner), tile) AS tile", *_ROW)
+        .selectExpr(
+            "concat_ws('+', least(shard, partner), greatest(shard, partner), tile) AS tile", *_ROW
+        )
     )
 
 
@@ -227,13 +243,16 @@ def _bands(tiles: pa.RecordBatch, rule: NearRule) -> Iterator[tuple[np.ndarray,
         yield rows, candidates, cos, in_window & (cos > rule.min_cos)
 
 
-def _earliest_in_tiles(batches: Iterator[pa.RecordBatch], rule: NearRule) -> Iterator[pa.RecordBatch]:
+def _earliest_in_tiles(
+    batches: Iterator[pa.RecordBatch], rule: NearRule
+) -> Iterator[pa.RecordBatch]:
     for tiles in _whole_tiles(batches):
         original, similarity = np.full(len(tiles), -1), np.zeros(len(tiles))
         for rows, candidates, cos, matches in _bands(tiles, rule):
             matched = matches.any(axis=1)
             first = matches[matched].argmax(axis=1)
-            original[rows[matched]], similarity[rows[matched]] = candidates[first], cos[matched, first]
+            original[rows[matched]] = candidates[first]
+            similarity[rows[matched]] = cos[matched, first]
         marked = np.flatnonzero(original >= 0)
         yield pa.record_batch(
             {
@@ -250,7 +269,8 @@ def _links_in_tiles(batches: Iterator[pa.RecordBatch], rule: NearRule) -> Iterat
         group = np.arange(len(tiles))
         for rows, candidates, _, matches in _bands(tiles, rule):
             row, candidate = np.nonzero(matches)
-            group = lowest_connected(len(tiles), group[rows[row]], group[candidates[candidate]])[group]
+            merged = lowest_connected(len(tiles), group[rows[row]], group[candidates[candidate]])
+            group = merged[group]
         linked = np.flatnonzero(group != np.arange(len(tiles)))
         ids = tiles["emb_id"]
         yield pa.record_batch({"emb_id": ids.take(linked), "linked_id": ids.take(group[linked])})

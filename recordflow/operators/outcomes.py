@@ -20,7 +20,7 @@ DISTRICT_MONTH = ["district", "month_start"]
 
 @dataclass(frozen=True)
 class SwingRule:
-    """A month swings if it is beyond the mean of the ``months`` before it by the factor ``ratio``."""
+    """A month swings if it passes the mean of the ``months`` before it by the factor ``ratio``."""
 
     months: int = 6
     ratio: float = 1.5
@@ -38,7 +38,9 @@ def monthly_requests(facts: DataFrame) -> DataFrame:
 
 def monthly_incidents(offences: DataFrame) -> DataFrame:
     """The crime ``incidents`` per district and month. One incident can list several offences."""
-    return _by_month(offences, "incident_date").agg(F.count_distinct("incident_number").alias("incidents"))
+    return _by_month(offences, "incident_date").agg(
+        F.count_distinct("incident_number").alias("incidents")
+    )
 
 
 def monthly_completions(permits: DataFrame) -> DataFrame:
@@ -55,7 +57,7 @@ def swings(monthly: DataFrame, measure: str, rule: SwingRule = SwingRule()) -> D
     Comparisons are made in whole numbers: a count right on a threshold is not a swing.
     """
     monthly = materialize(monthly)
-    span = monthly.selectExpr("struct(min(month_start) AS first, max(month_start) AS last)").scalar()
+    span = monthly.selectExpr("struct(min(month_start) AS first, max(month_start) AS last)")
     totals = (
         monthly.selectExpr("*", f"explode(sequence(0, {rule.months})) AS age")
         .groupBy("district", F.add_months("month_start", "age").alias("month_start"))
@@ -63,15 +65,23 @@ def swings(monthly: DataFrame, measure: str, rule: SwingRule = SwingRule()) -> D
             F.expr(f"sum(if(age = 0, {measure}, 0)) AS {measure}"),
             F.expr(f"sum(if(age > 0, {measure}, 0)) AS before"),
         )
-        .withColumn("span", span)
-        .where(f"before > 0 AND month_start BETWEEN add_months(span.first, {rule.months}) AND span.last")
+        .withColumn("span", span.scalar())
+        .where(f"month_start BETWEEN add_months(span.first, {rule.months}) AND span.last")
+        .where("before > 0")
     )
     above, below = Fraction(str(rule.ratio)).as_integer_ratio()
     now, before = F.col(measure) * rule.months, F.col("before")
-    direction = F.when(now * below > before * above, "surge").when(now * above < before * below, "drop")
-    return totals.select(
-        *DISTRICT_MONTH, measure, (before / rule.months).alias("baseline"), direction.alias("direction")
-    ).where("direction IS NOT NULL")
+    is_surge, is_drop = now * below > before * above, now * above < before * below
+    direction = F.when(is_surge, "surge").when(is_drop, "drop")
+    return (
+        totals.select(
+            *DISTRICT_MONTH,
+            measure,
+            (before / rule.months).alias("baseline"),
+            direction.alias("direction"),
+        )
+        .where("direction IS NOT NULL")
+    )
 
 
 def eviction_swings(facts: DataFrame, rule: SwingRule = SwingRule()) -> DataFrame:
@@ -79,7 +89,9 @@ def eviction_swings(facts: DataFrame, rule: SwingRule = SwingRule()) -> DataFram
     return swings(monthly_evictions(facts), "evictions", rule)
 
 
-def crime_spikes(offences: DataFrame, districts: DataFrame, rule: SwingRule = SwingRule()) -> DataFrame:
+def crime_spikes(
+    offences: DataFrame, districts: DataFrame, rule: SwingRule = SwingRule()
+) -> DataFrame:
     """The months in which a known district's incidents surge."""
     monthly = monthly_incidents(offences).join(districts, "district", "left_semi")
     return swings(monthly, "incidents", rule).where("direction = 'surge'").drop("direction")
@@ -92,7 +104,9 @@ def leading_categories(offences: DataFrame) -> DataFrame:
     return counts.groupBy(*DISTRICT_MONTH).agg(leading.alias("top_category"))
 
 
-def housing_shortfalls(permits: DataFrame, districts: DataFrame, rule: SwingRule = SwingRule()) -> DataFrame:
+def housing_shortfalls(
+    permits: DataFrame, districts: DataFrame, rule: SwingRule = SwingRule()
+) -> DataFrame:
     """The months in which a known district's completed homes drop."""
     monthly = monthly_completions(permits).join(districts, "district", "left_semi")
     return swings(monthly, "completed_units", rule).where("direction = 'drop'").drop("direction")
@@ -103,6 +117,10 @@ def permit_delays(permits: DataFrame, districts: DataFrame) -> DataFrame:
 
     Delays are whole days, so the exact quantiles need only one counter per distinct delay.
     """
+
+    def quantile(percent: int) -> Column:
+        return F.expr(f"percentile_disc({percent / 100}) WITHIN GROUP (ORDER BY delay)").cast("int")
+
     days = F.datediff("issued_date", "filed_date")
     return (
         permits.where("filed_date IS NOT NULL")
@@ -112,10 +130,7 @@ def permit_delays(permits: DataFrame, districts: DataFrame) -> DataFrame:
         .agg(
             F.count_if(F.isnull("issued_date")).alias("waiting"),
             F.count("delay").alias("issued"),
-            *(
-                F.expr(f"int(percentile_disc({percent / 100}) WITHIN GROUP (ORDER BY delay)) AS p{percent}_days")
-                for percent in (50, 90, 99)
-            ),
+            *(quantile(percent).alias(f"p{percent}_days") for percent in (50, 90, 99)),
         )
     )
 
@@ -165,9 +180,8 @@ def dashboard(
         monthly_incidents(offences).withColumnRenamed("incidents", "crime_incidents"),
         monthly_completions(permits),
     )
-    counts = materialize(
-        counts.groupBy(*DISTRICT_MONTH).agg(*map(_total, measures)).join(districts, "district", "left_semi")
-    )
+    counts = counts.groupBy(*DISTRICT_MONTH).agg(*map(_total, measures))
+    counts = materialize(counts.join(districts, "district", "left_semi"))
     filled = _every_month(districts, counts).fillna(0, measures)
     return history.with_holder(filled, holders, "month_start").select(
         *DISTRICT_MONTH,
@@ -185,7 +199,10 @@ def address_activity(evictions: DataFrame, requests: DataFrame, offences: DataFr
         return rows.groupBy(*place).agg(count)
 
     counts = _stack(
-        per_place(evictions.withColumn("address", normalize_address("address")), F.expr("count(*) AS evictions")),
+        per_place(
+            evictions.withColumn("address", normalize_address("address")),
+            F.expr("count(*) AS evictions"),
+        ),
         per_place(requests, F.expr("count(*) AS requests")),
         per_place(offences, F.expr("count(DISTINCT incident_number) AS crime_incidents")),
     )
@@ -198,7 +215,9 @@ def address_activity(evictions: DataFrame, requests: DataFrame, offences: DataFr
 def _every_month(districts: DataFrame, monthly: DataFrame) -> DataFrame:
     """Each district in each month from the first to the last of ``monthly``, joined with it."""
     months = monthly.selectExpr("sequence(min(month_start), max(month_start), INTERVAL 1 MONTH)")
-    grid = districts.withColumn("months", months.scalar()).withColumn("month_start", F.explode("months"))
+    grid = districts.withColumn("months", months.scalar()).withColumn(
+        "month_start", F.explode("months")
+    )
     return grid.drop("months").join(monthly, DISTRICT_MONTH, "left")
 
 
@@ -208,7 +227,9 @@ def _by_month(rows: DataFrame, day: str, *also: str) -> GroupedData:
 
 
 def _stack(*parts: DataFrame) -> DataFrame:
-    return reduce(lambda all_parts, part: all_parts.unionByName(part, allowMissingColumns=True), parts)
+    return reduce(
+        lambda all_parts, part: all_parts.unionByName(part, allowMissingColumns=True), parts
+    )
 
 
 def _total(measure: str) -> Column:

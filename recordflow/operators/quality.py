@@ -29,9 +29,10 @@ def any_null(columns: Sequence[str]) -> Column:
 
 
 def with_orphans(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """Add ``orphans``: ``orphan_<column>`` for each non-null value that its parent lacks, or ``''``.
+    """Add ``orphans``: ``orphan_<column>`` for each value that its parent lacks, or ``''``.
 
     ``parents`` maps a column to the table that must hold its values under the same name.
+    Nulls are never orphans.
     """
     reasons = []
     for column, parent in sorted(parents.items()):
@@ -86,7 +87,9 @@ def vector_length(rows: DataFrame, column: str, dimension: int) -> DataFrame:
 
 def constraint_report(checks: Mapping[str, DataFrame]) -> DataFrame:
     """The results of named checks as ``(constraint_name, checked_rows, violations)``."""
-    named = (check.select(F.lit(name).alias("constraint_name"), "*") for name, check in checks.items())
+    named = (
+        check.select(F.lit(name).alias("constraint_name"), "*") for name, check in checks.items()
+    )
     return reduce(DataFrame.union, named)
 
 

@@ -33,7 +33,9 @@ def fates_per_file(
     versions = first_per_key(records.where(ACCEPTED), ["row_hash"], LANDING_ORDER)
     versions = materialize(beside_stored(with_orphans(versions, parents), stored.select(*key), key))
     is_candidate = F.expr("orphans = '' AND stored IS NULL")
-    facts = first_per_key(versions.where(is_candidate).select(*key, *LANDING_ORDER), key, LANDING_ORDER)
+    facts = first_per_key(
+        versions.where(is_candidate).select(*key, *LANDING_ORDER), key, LANDING_ORDER
+    )
 
     landed = records.groupBy("source_file").agg(
         F.count("*").alias("landed"),

@@ -81,14 +81,20 @@ class Rulebook:
         return cls(rules=rules, golden_cases=cases, **settings)
 
     def findings(self, measures: DataFrame) -> DataFrame:
-        """One row per supervisor, subject and rule that fires, saying if the pair is a flashpoint."""
+        """One row per supervisor, subject and rule that fires, and whether it is a flashpoint."""
         return self._evaluate(measures).select(*PAIR, F.inline("fired"), "tiers", "is_flashpoint")
 
     def validate(self, measures: DataFrame) -> DataFrame:
-        """One row per golden case, with what was expected, what fired, and whether it ``passed``."""
+        """Per golden case: what was expected, what fired, and whether it ``passed``."""
         rows = [
-            dict(zip(_EXPECTATIONS, (case.name, case.supervisor_id, case.subject, sorted(case.fires), case.flashpoint)))
-            | dict(case.measures or {})
+            {
+                "golden_case": case.name,
+                "supervisor_id": case.supervisor_id,
+                "subject": case.subject,
+                "expected_rules": sorted(case.fires),
+                "expected_flashpoint": case.flashpoint,
+                **(case.measures or {}),
+            }
             for case in self.golden_cases
         ]
         cases = literal_rows(measures.sparkSession, rows, _EXPECTATIONS | MEASURES)

@@ -29,7 +29,7 @@ _ARROW_COMPARISONS = {"=": "equal", ">=": "greater_equal", "<=": "less_equal"}
 def search_sides(
     corpus: DataFrame, content: str, queries: DataFrame, wanted: str, filtered: bool
 ) -> tuple[DataFrame, DataFrame]:
-    """Cut both sides to their ids and the named columns. If filtered, add ``facets`` and ``filters``."""
+    """Both sides' ids and named columns, with ``facets`` and ``filters`` if filtered."""
     if not filtered:
         return corpus.select("emb_id", content), queries.select("query_id", wanted)
     facets = list(dict.fromkeys(facet for facet, _ in FILTERS.values()))
@@ -40,7 +40,7 @@ def search_sides(
 
 
 def passes_filters() -> Column:
-    """True where ``facets`` pass ``filters``. A null filter passes all; a null facet passes none."""
+    """True where ``facets`` pass ``filters``. A null filter passes all; a null facet fails."""
     return F.expr(
         " AND ".join(
             f"(filters.{name} IS NULL OR facets.{facet} {comparison} filters.{name})"
@@ -54,6 +54,8 @@ def passing_rows(facets: pa.StructArray, filters: Mapping) -> np.ndarray:
     passing = np.ones(len(facets), bool)
     for name, (facet, comparison) in FILTERS.items():
         if filters[name] is not None:
-            passes = pc.call_function(_ARROW_COMPARISONS[comparison], [facets.field(facet), filters[name]])
+            passes = pc.call_function(
+                _ARROW_COMPARISONS[comparison], [facets.field(facet), filters[name]]
+            )
             passing &= passes.fill_null(False).to_numpy(zero_copy_only=False)
     return passing

@@ -32,7 +32,9 @@ def typed_records(landing: DataFrame, spec: DatasetSpec) -> DataFrame:
     faults alphabetically, joined by commas.
     """
     landed = landing.selectExpr("ingested_at AS landed_at", "source_file", "row_number", "data")
-    parsed = evaluate_once(landed, {"_raw": json_fields("data", map(spec.source_name, spec.fields))})
+    parsed = evaluate_once(
+        landed, {"_raw": json_fields("data", map(spec.source_name, spec.fields))}
+    )
     texts = {name: F.col(f"_raw.`{spec.source_name(name)}`") for name in spec.fields}
     if spec.blank_is_null:
         texts = {name: trim_to_null(text) for name, text in texts.items()}
@@ -43,7 +45,9 @@ def typed_records(landing: DataFrame, spec: DatasetSpec) -> DataFrame:
         "date": partial(parse_date, formats=spec.date_formats),
         "integer": parse_integer,
     }
-    typed = evaluate_once(parsed, {name: readers[kind](texts[name]) for name, kind in spec.fields.items()})
+    typed = evaluate_once(
+        parsed, {name: readers[kind](texts[name]) for name, kind in spec.fields.items()}
+    )
 
     faults = _faults(spec, texts)
     reasons = F.concat_ws(",", *(F.when(faults[reason], reason) for reason in sorted(faults)))

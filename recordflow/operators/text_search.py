@@ -32,7 +32,8 @@ def postings(corpus: DataFrame) -> DataFrame:
     )
     words = evaluate_once(corpus, {"words": F.sort_array(numbered)}).where("size(words) > 0")
     # The indexes at which a run of one term starts, and the end of the last run.
-    starts = "filter(sequence(0, size(words)), at -> NOT get(words, at).term <=> get(words, at - 1).term)"
+    starts = """filter(sequence(0, size(words)),
+        at -> NOT get(words, at).term <=> get(words, at - 1).term)"""
     runs = evaluate_once(words, {"starts": F.expr(starts), "length": F.size("words")})
     # A generator copies the columns beside it into every row that it makes, so those stay narrow.
     return runs.selectExpr(
@@ -74,8 +75,9 @@ def find_matches(
         .selectExpr(
             "* EXCEPT (anchor, words)",
             "size(words) AS length",
-            """transform(terms, term -> filter(sequence(1, size(words)), at -> words[at - 1] = term))
-               AS positions""",
+            """transform(terms,
+                term -> filter(sequence(1, size(words)), at -> words[at - 1] = term)
+            ) AS positions""",
         )
     )
 
@@ -106,8 +108,8 @@ def with_cover_density(matches: DataFrame) -> DataFrame:
         (found, at) -> struct(found.place, found.place - at AS words_before, found.slot))"""
     walk = f"""aggregate(
         {with_gaps},
-        struct(array_repeat(struct(0 AS place, 0 AS words_before, 0 AS slot), size(positions)) AS last,
-               0 AS start, 0D AS score),
+        struct(array_repeat(struct(0 AS place, 0 AS words_before, 0 AS slot), size(positions))
+               AS last, 0 AS start, 0D AS score),
         (state, found) -> transform(
             array(transform(state.last, (seen, slot) -> if(slot = found.slot, found, seen))),
             last -> struct(
@@ -175,7 +177,8 @@ def cover_density_topk(
     """Each query's best matches by cover density."""
     corpus, queries = search_sides(corpus, "text", queries, "query_text", filtered)
     matches = find_matches(corpus, with_terms(queries))
-    return best_hits(with_cover_density(matches.where(passes_filters()) if filtered else matches), k)
+    matches = matches.where(passes_filters()) if filtered else matches
+    return best_hits(with_cover_density(matches), k)
 
 
 def bm25_topk(

@@ -37,7 +37,7 @@ def vector_topk(
 def nearest_in_lists(
     vectors: DataFrame, probes: DataFrame, k: int, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
-    """Each query's ``k`` nearest vectors in the lists that it probes, with ``cos`` and ``hit_rank``.
+    """Each query's ``k`` nearest vectors in the lists that it probes, ranked by ``cos``.
 
     Both sides have a ``list_id`` and a usable ``embedding``. A small batch of probes is broadcast,
     so only the probed lists are read and no vector is shuffled. A large one is cut into tiles.
@@ -56,13 +56,17 @@ def _tiled_hits(vectors: DataFrame, probes: DataFrame, k: int) -> DataFrame:
     def parts(side: DataFrame, rows: int, name: str) -> DataFrame:
         return side.groupBy("list_id").agg(F.ceil(F.count("*") / rows).alias(name))
 
-    grid = parts(vectors, _TILE_VECTORS, "shards").join(parts(probes, _TILE_QUERIES, "blocks"), "list_id")
+    grid = parts(vectors, _TILE_VECTORS, "shards").join(
+        parts(probes, _TILE_QUERIES, "blocks"), "list_id"
+    )
     grid = materialize(grid)
     vector_tiles = vectors.join(grid, "list_id").selectExpr(
         "*", "pmod(xxhash64(emb_id), shards) AS shard", "explode(sequence(0, blocks - 1)) AS block"
     )
     probe_tiles = probes.join(grid, "list_id").selectExpr(
-        "*", "pmod(xxhash64(query_id), blocks) AS block", "explode(sequence(0, shards - 1)) AS shard"
+        "*",
+        "pmod(xxhash64(query_id), blocks) AS block",
+        "explode(sequence(0, shards - 1)) AS shard",
     )
 
     def score_tile(tile_vectors: pa.Table, tile_probes: pa.Table) -> pa.Table:
@@ -75,7 +79,9 @@ def _tiled_hits(vectors: DataFrame, probes: DataFrame, k: int) -> DataFrame:
     return vector_groups.cogroup(probe_groups).applyInArrow(score_tile, _HITS)
 
 
-def _best_hits(blocks: Iterable[pa.RecordBatch], probes: pa.Table, k: int) -> Iterator[pa.RecordBatch]:
+def _best_hits(
+    blocks: Iterable[pa.RecordBatch], probes: pa.Table, k: int
+) -> Iterator[pa.RecordBatch]:
     nothing = np.empty(0, np.int64), np.empty(0)
     best: dict[int, tuple[np.ndarray, np.ndarray]] = {}
     for block in blocks:
@@ -84,11 +90,15 @@ def _best_hits(blocks: Iterable[pa.RecordBatch], probes: pa.Table, k: int) -> It
             best[query_id] = _keep_best(np.append(held_ids, ids), np.append(held_cos, cos), k)
     ids, cos = zip(nothing, *best.values())
     query_ids = np.repeat(np.array([0, *best], np.int64), [len(part) for part in ids])
-    yield pa.record_batch({"query_id": query_ids, "emb_id": np.concatenate(ids), "cos": np.concatenate(cos)})
+    yield pa.record_batch(
+        {"query_id": query_ids, "emb_id": np.concatenate(ids), "cos": np.concatenate(cos)}
+    )
 
 
-def _scores(block: pa.RecordBatch, probes: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each probe of a list in the block: its query, the ids that pass its filters, their cosines."""
+def _scores(
+    block: pa.RecordBatch, probes: pa.Table
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Per probe of the block: its query, the ids that pass its filters, and their cosines."""
     block_lists, probed_lists = block["list_id"].to_numpy(), probes["list_id"].to_numpy()
     for list_id in np.unique(block_lists):
         members = block.filter(block_lists == list_id)
@@ -98,7 +108,9 @@ def _scores(block: pa.RecordBatch, probes: pa.Table) -> Iterator[tuple[int, np.n
                 continue
             scores = cosines(to_matrix(asking["embedding"]), matrix)
             for query, cos in zip(asking.drop_columns("embedding").to_pylist(), scores):
-                rows = passing_rows(members["facets"], query["filters"]) if "filters" in query else ...
+                rows = slice(None)
+                if "filters" in query:
+                    rows = passing_rows(members["facets"], query["filters"])
                 yield query["query_id"], ids[rows], cos[rows]
 
 

@@ -31,7 +31,7 @@ STANCES = ("support", "oppose", "neutral")
 
 
 def read_vote_records(records: DataFrame, supervisors: DataFrame) -> DataFrame:
-    """Add to each tabulated record its ``read`` values, and the ``reasons`` to refuse it, or ``''``.
+    """Add each record's ``read`` values, and the ``reasons`` to refuse it, or ``''``.
 
     A voter is known if the name or id, in any case, belongs to exactly one supervisor.
     """
@@ -48,7 +48,9 @@ def read_vote_records(records: DataFrame, supervisors: DataFrame) -> DataFrame:
         parse_date("vote_date", VOTE_DATE_FORMATS, allow_time=False).alias("vote_date"),
         F.try_element_at(meanings, F.lower(F.trim("vote"))).alias("vote"),
     )
-    identified = records.withColumn("spelling", F.lower(F.trim("voter"))).join(voters, "spelling", "left")
+    identified = records.withColumn("spelling", F.lower(F.trim("voter"))).join(
+        voters, "spelling", "left"
+    )
     return evaluate_once(identified, {"read": values}).selectExpr(
         *records.columns,
         "read",
@@ -79,7 +81,9 @@ def normalize_votes(records: DataFrame, supervisors: DataFrame, files: DataFrame
 
 def seat_history(records: DataFrame, supervisors: DataFrame) -> DataFrame:
     """Who sat for which district when, going by the seats printed in the voting records."""
-    seats = read_vote_records(records, supervisors).select("read.supervisor_id", "read.vote_date", "district")
+    seats = read_vote_records(records, supervisors).select(
+        "read.supervisor_id", "read.vote_date", "district"
+    )
     return history.build_intervals(seats.dropna(), "supervisor_id", "district", "vote_date")
 
 
@@ -94,13 +98,18 @@ def behavior_measures() -> list[Column]:
         F.count_if(vote == "absent").alias("absences"),
         F.count_if(vote == "excused").alias("excused"),
         (F.count_if(vote == "absent") / F.count("*")).alias("absence_rate"),
-        F.avg(F.when(is_timed, F.datediff("vote_date", "introduced_date"))).alias("mean_days_to_vote"),
+        F.avg(
+            F.when(is_timed, F.datediff("vote_date", "introduced_date"))
+        ).alias("mean_days_to_vote"),
     ]
 
 
 def yearly_behavior(votes: DataFrame) -> DataFrame:
     """The behaviour measures per supervisor and year."""
-    return votes.groupBy("supervisor_id", F.year("vote_date").alias("vote_year")).agg(*behavior_measures())
+    return (
+        votes.groupBy("supervisor_id", F.year("vote_date").alias("vote_year"))
+        .agg(*behavior_measures())
+    )
 
 
 def committee_waits(votes: DataFrame, files: DataFrame) -> DataFrame:
@@ -126,7 +135,7 @@ def committee_waits(votes: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def with_standing_position(votes: DataFrame, positions: DataFrame) -> DataFrame:
-    """Add the supervisor's last earlier ``stance`` on the subject, and whether the vote ``contradicts`` it.
+    """Add the last earlier ``stance`` on the subject, and whether the vote ``contradicts`` it.
 
     A position holds from the day after it was stated. Opposite ones on one day leave no stance.
     """
@@ -138,12 +147,14 @@ def with_standing_position(votes: DataFrame, positions: DataFrame) -> DataFrame:
         .groupBy(*key, "stated_date")
         .agg(F.when(F.min("stance") == F.max("stance"), F.min("stance")).alias("stance"))
     )
-    intervals = history.until_next(stated.withColumn("valid_from", F.date_add("stated_date", 1)), key)
+    intervals = history.until_next(
+        stated.withColumn("valid_from", F.date_add("stated_date", 1)), key
+    )
     return history.as_of_join(votes, intervals, key, "vote_date").selectExpr(
         *votes.columns,
         "stance",
         "stated_date",
-        "stance <=> 'support' AND vote = 'no' OR stance <=> 'oppose' AND vote = 'aye' AS contradicts",
+        "vote <=> CASE stance WHEN 'support' THEN 'no' WHEN 'oppose' THEN 'aye' END AS contradicts",
     )
 
 

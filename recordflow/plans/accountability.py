@@ -12,7 +12,7 @@ from recordflow.plans.warehouse import Run
 
 
 def load_votes(run: Run, records: DataFrame, supervisors: DataFrame, files: DataFrame) -> DataFrame:
-    """Rewrite the votes table from the tabulated records, and keep the refused ones with reasons."""
+    """Rewrite the votes table from the tabulated records, and quarantine the refused ones."""
     with cached(votes.read_vote_records(records, supervisors)) as read:
         run.rewrite("votes", "quarantine/votes", read.where("reasons != ''").drop("read"))
         return run.rewrite("votes", "core/votes", votes.settle_votes(read, files))
@@ -38,7 +38,9 @@ def store_flashpoints(
     return stored
 
 
-def apply_rulebook(run: Run, rulebook: Rulebook, judged_votes: DataFrame, bad_months: DataFrame) -> DataFrame:
+def apply_rulebook(
+    run: Run, rulebook: Rulebook, judged_votes: DataFrame, bad_months: DataFrame
+) -> DataFrame:
     """Store and return a rulebook's findings. It must first pass all of its golden cases."""
     measures = materialize(flashpoints.measure_pairs(judged_votes, bad_months))
     validation = run.rewrite("flashpoints", "audit/golden_cases", rulebook.validate(measures))

@@ -32,7 +32,9 @@ def file_outcomes(warehouse: Warehouse, spec: DatasetSpec) -> DataFrame:
         "facts": warehouse.core(spec).read(),
         "hash_keyed": warehouse.core(spec).read().where(is_hash_keyed),
     }
-    labelled = (rows.select("source_file", F.lit(name).alias("layer")) for name, rows in layers.items())
+    labelled = (
+        rows.select("source_file", F.lit(name).alias("layer")) for name, rows in layers.items()
+    )
     return (
         reduce(DataFrame.union, labelled)
         .groupBy("source_file")

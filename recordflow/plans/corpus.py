@@ -49,12 +49,15 @@ def embed_requests(
     encoder = encoder or encoders.hashing_encoder(dimension)
     table = search_table(run.warehouse)
     stored = table.read()
-    texts = facts.select(
-        *LANDING_ORDER,
-        F.col("service_request_id").alias("case_id"),
-        search_text().alias("text"),
-        pack_metadata().alias("meta"),
-    ).withColumn("content_hash", content_hash("text"))
+    texts = (
+        facts.select(
+            *LANDING_ORDER,
+            F.col("service_request_id").alias("case_id"),
+            search_text().alias("text"),
+            pack_metadata().alias("meta"),
+        )
+        .withColumn("content_hash", content_hash("text"))
+    )
     new = absent_from(first_per_key(texts, table.key, LANDING_ORDER), stored, table.key)
     new = with_surrogate_keys(new, stored, "emb_id", table.key)
     checked = F.when(F.size("vector") == dimension, F.col("vector")).otherwise(
@@ -84,7 +87,9 @@ def record_duplicate_metrics(run: Run, marked: DataFrame) -> DataFrame:
 
 def fit_encoder(run: Run, corpus: DataFrame, dimension: int, name: str = "default") -> None:
     """Learn an encoder from the corpus's texts and store it under ``name``."""
-    written = _word_vectors(run.warehouse, name).replace(encoders.fit_word_vectors(corpus, dimension))
+    written = _word_vectors(run.warehouse, name).replace(
+        encoders.fit_word_vectors(corpus, dimension)
+    )
     run.log(REQUESTS.name, "encoder", detail=name, rows_inserted=written["rows"])
 
 

@@ -33,8 +33,12 @@ def seed_dimensions(run: Run) -> None:
 def merge_supervisor_history(run: Run, observed: DataFrame) -> DataFrame:
     """Continue the stored terms with observed ones. Return the history with each ``outcome``."""
     table = run.warehouse.dimension("supervisor_terms")
-    merged = materialize(history.continue_history(table.read(), observed, "supervisor_id", "district"))
-    quality.enforce(quality.primary_key(merged, *table.key), "one term per supervisor and first day")
+    merged = materialize(
+        history.continue_history(table.read(), observed, "supervisor_id", "district")
+    )
+    quality.enforce(
+        quality.primary_key(merged, *table.key), "one term per supervisor and first day"
+    )
     written = table.upsert(
         merged.where("outcome != 'unchanged'"), closed=F.expr("count_if(outcome = 'closed')")
     )
@@ -48,10 +52,14 @@ def merge_supervisor_history(run: Run, observed: DataFrame) -> DataFrame:
 
 
 def backfill_supervisors(run: Run, holders: DataFrame) -> int:
-    """Give stored evictions without a supervisor the holder of their district on the filing date."""
+    """Give evictions without a supervisor the holder of their district on the filing date."""
     facts = run.warehouse.core(EVICTIONS)
-    unassigned = history.with_holder(facts.read().where("supervisor_id IS NULL"), holders, "filing_date")
-    filled = unassigned.where("holder_id IS NOT NULL").withColumn("supervisor_id", F.col("holder_id"))
+    unassigned = history.with_holder(
+        facts.read().where("supervisor_id IS NULL"), holders, "filing_date"
+    )
+    filled = unassigned.where("holder_id IS NOT NULL").withColumn(
+        "supervisor_id", F.col("holder_id")
+    )
     updated = facts.upsert(filled)["rows"]
     run.log(EVICTIONS.name, "supervisor_backfill", rows_updated=updated)
     return updated

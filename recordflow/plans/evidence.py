@@ -30,7 +30,7 @@ SIGHTINGS: Schema = {"snapshot": "string", "doc_path": "string", "sha256": "stri
 
 
 def record_manifest(run: Run, snapshot: str, documents: DataFrame) -> DataFrame:
-    """Store the hashes of a snapshot's documents and return them. A stored manifest never changes."""
+    """Store and return the hashes of a snapshot's documents. A stored manifest never changes."""
     manifests = run.warehouse.table("evidence/manifests", MANIFEST)
     written = manifests.append(hash_documents(documents).drop("content"), tag=snapshot)
     run.log("evidence", "manifest", detail=snapshot, rows_inserted=written["rows"])
@@ -56,8 +56,10 @@ class EvidenceStore:
         return stored
 
     def verified_index(self) -> DataFrame:
-        """Each content with its number of ``sightings``, ``verified`` by hashing the stored bytes."""
-        checked = self.contents.read().withColumn("verified", F.sha2("content", 256) == F.col("sha256"))
+        """Each content with its ``sightings``, ``verified`` by hashing the stored bytes."""
+        checked = self.contents.read().withColumn(
+            "verified", F.sha2("content", 256) == F.col("sha256")
+        )
         counts = self.sightings.read().groupBy("sha256").agg(F.count("*").alias("sightings"))
         return checked.drop("content").join(counts, "sha256", "left").fillna({"sightings": 0})
 

@@ -83,7 +83,9 @@ class WordIndex:
 
     def _finish(self, run: Run, tag: str) -> None:
         added = self.postings.read_tag(tag)
-        increments = added.selectExpr("term", "1L AS doc_count", "tf AS occurrences", "emb_id AS first_emb_id")
+        increments = added.selectExpr(
+            "term", "1L AS doc_count", "tf AS occurrences", "emb_id AS first_emb_id"
+        )
         totals = {"doc_count": F.sum, "occurrences": F.sum, "first_emb_id": F.min}
         self.statistics.accumulate(increments, totals, tag)
         rows = self._indexed.append(added.where("positions[0] = 1"), tag)["rows"]
@@ -143,12 +145,16 @@ class VectorIndex:
                 cos = cosines(to_matrix(batch["embedding"]), centroids)
                 closest = np.argsort(-cos, axis=1, kind="stable")
                 held_before = sizes[closest].cumsum(axis=1) - sizes[closest]
-                row, rank = np.nonzero((np.arange(len(sizes)) < probes) | (held_before < min_vectors))
+                row, rank = np.nonzero(
+                    (np.arange(len(sizes)) < probes) | (held_before < min_vectors)
+                )
                 probed = closest[row, rank]
                 added = [probed.astype(np.int32), rank.astype(np.int32) + 1, sizes[probed]]
                 yield pa.record_batch([*batch.take(row).columns, *added], names=list(PROBE_ORDER))
 
-        usable = queries.select("query_id", "embedding").where(is_usable("embedding", self.dimension))
+        usable = queries.select("query_id", "embedding").where(
+            is_usable("embedding", self.dimension)
+        )
         return usable.mapInArrow(order, ddl(PROBE_ORDER))
 
     def recall(self, queries: DataFrame, exact_hits: DataFrame, depths: Sequence[int]) -> DataFrame:
@@ -192,7 +198,11 @@ class VectorIndex:
 
 
 def indexed_hybrid_search(
-    words: WordIndex, vectors: VectorIndex, queries: DataFrame, blend: Blend = Blend(), probes: int = 10
+    words: WordIndex,
+    vectors: VectorIndex,
+    queries: DataFrame,
+    blend: Blend = Blend(),
+    probes: int = 10,
 ) -> DataFrame:
     """Hybrid search from the indexes: exact keyword hits and approximate nearest vectors."""
     text_hits = words.search(queries, blend.pool)

@@ -82,7 +82,9 @@ def land_files(
         if parsed.rejects is not None:
             set_aside(run, spec, "landing", run.stamp(parsed.rejects, "landed_at"), tag)
         landed = landing.append(run.stamp(parsed.records), tag)["rows"]
-        run.log(spec.name, "landing", rows_read=landed, rows_inserted=landed, rows_total=stored + landed)
+        run.log(
+            spec.name, "landing", rows_read=landed, rows_inserted=landed, rows_total=stored + landed
+        )
     status = F.when(F.isnotnull("problem"), "failed").otherwise("prepared" if dry_run else "loaded")
     report = run.stamp(parsed.report.withColumn("status", status), "run_at", dataset=spec.name)
     run.warehouse.file_log().append(report, tag)
@@ -105,7 +107,8 @@ def load_in_steps(run: Run, spec: DatasetSpec, landing: DataFrame, steps: int) -
     """
     for part in ordered_slices(landing, F.unix_micros("ingested_at"), steps):
         yield load_staging(run, spec, part)
-    for part in ordered_slices(run.warehouse.staging(spec).read(), F.unix_micros("landed_at"), steps):
+    staged = run.warehouse.staging(spec).read()
+    for part in ordered_slices(staged, F.unix_micros("landed_at"), steps):
         yield load_core(run, spec, part)
 
 

@@ -50,7 +50,9 @@ def apply_corrections(run: Run, spec: DatasetSpec, landing: DataFrame) -> None:
 
 def clean_archive(run: Run, spec: DatasetSpec, landing: DataFrame) -> DataFrame:
     """Rewrite an archive as the latest state of each key, with its number of ``deliveries``."""
-    table = run.warehouse.table(f"archives/{spec.name}", spec.field_schema | {"deliveries": "bigint"})
+    table = run.warehouse.table(
+        f"archives/{spec.name}", spec.field_schema | {"deliveries": "bigint"}
+    )
     rows = staging.accepted(staging.typed_records(landing, spec))
     latest = staging.latest_versions(rows, spec, deliveries=F.count("*"))
     written = table.replace(latest, usable=F.zeroifnull(F.sum("deliveries")))

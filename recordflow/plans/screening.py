@@ -114,14 +114,16 @@ def recover_miscased_records(run: Run, spec: DatasetSpec, landing: DataFrame) ->
     typed = staging.typed_records(staging.recase_miscased_records(landing, spec), spec)
     versions = staging.distinct_versions(staging.accepted(typed), spec, landed_rows=F.count("*"))
     compared = beside_stored(versions, table.read().select(*table.key), table.key)
-    recovered = materialize(compared.withColumn("already_staged", F.isnotnull("stored")).drop("stored"))
+    recovered = materialize(
+        compared.withColumn("already_staged", F.isnotnull("stored")).drop("stored")
+    )
     inserted = table.append(run.stamp(recovered.where("NOT already_staged")))["rows"]
     run.log(spec.name, "header_recovery", rows_inserted=inserted)
     return recovered
 
 
 def compact_landing(run: Run, spec: DatasetSpec, landing: DataFrame) -> DataFrame:
-    """Write a copy of ``landing`` without the loads that repeat an earlier one. Return all loads."""
+    """Write a copy of ``landing`` without the replayed loads, and return all loads."""
     loads = materialize(find_replays(landing))
     originals = landing.join(loads.where("is_replay"), LOAD, "left_anti")
     kept = compacted_landing(run.warehouse, spec).replace(originals)["rows"]

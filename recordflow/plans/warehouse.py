@@ -40,7 +40,12 @@ class Warehouse:
         return cls(spark, paths.new_shared_folder(spark, label))
 
     def table(
-        self, name: str, schema: Schema, *, key: Sequence[str] = (), partition_by: Sequence[str] = ()
+        self,
+        name: str,
+        schema: Schema,
+        *,
+        key: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
     ) -> Table:
         """Any table, by its path below the root."""
         return Table(self.spark, f"{self.root}/{name}", schema, key=key, partition_by=partition_by)

@@ -104,11 +104,15 @@ def flashpoints(spark: SparkSession, data_dir: str) -> DataFrame:
         return accountability.store_flashpoints(run, judged_votes(inputs), _bad_months(inputs))
 
 
-def flashpoint_rule_engine(spark: SparkSession, data_dir: str, rules_file: str | None = None) -> DataFrame:
+def flashpoint_rule_engine(
+    spark: SparkSession, data_dir: str, rules_file: str | None = None
+) -> DataFrame:
     """Validate a rules file against its golden cases, and list each rule that fires for whom."""
     inputs, rulebook = Inputs(spark, data_dir), Rulebook.load(rules_file)
     with new_warehouse(inputs, "rules").run() as run:
-        return accountability.apply_rulebook(run, rulebook, judged_votes(inputs), _bad_months(inputs))
+        return accountability.apply_rulebook(
+            run, rulebook, judged_votes(inputs), _bad_months(inputs)
+        )
 
 
 def settled_votes(inputs: Inputs) -> DataFrame:
@@ -139,5 +143,9 @@ def _holders(inputs: Inputs) -> DataFrame:
 
 def _bad_months(inputs: Inputs) -> DataFrame:
     return bad_months(
-        inputs["eviction_facts"], _offences(inputs), _permits(inputs), inputs["districts"], _holders(inputs)
+        inputs["eviction_facts"],
+        _offences(inputs),
+        _permits(inputs),
+        inputs["districts"],
+        _holders(inputs),
     )

@@ -81,11 +81,17 @@ def registry_dataset_load(spark: SparkSession, data_dir: str) -> DataFrame:
         for spec in (crime, permits):
             layers.load_landed(run, spec, inputs.archive(spec.name))
             layers.check_staging(run, spec)
-    offences = warehouse.core(crime).read().selectExpr(
-        "'crime'", "incident_number", "incident_code", "incident_date", "address", "district"
+    offences = (
+        warehouse.core(crime)
+        .read()
+        .selectExpr(
+            "'crime'", "incident_number", "incident_code", "incident_date", "address", "district"
+        )
     )
-    filings = warehouse.core(permits).read().selectExpr(
-        "'permits'", "permit_number", "''", "filed_date", "address", "district"
+    filings = (
+        warehouse.core(permits)
+        .read()
+        .selectExpr("'permits'", "permit_number", "''", "filed_date", "address", "district")
     )
     return offences.union(filings).toDF(
         "dataset", "record_key", "sub_key", "event_date", "address", "district"
@@ -111,7 +117,7 @@ def permits_latest_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def requests_stream_district_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the landed requests in order of arrival into counts per district, month and category."""
+    """Stream the landed requests into counts per district, month and category."""
     inputs = Inputs(spark, data_dir)
     warehouse = new_warehouse(inputs, "request-counts")
     arrival = F.unix_micros("ingested_at")

@@ -42,13 +42,17 @@ def seed_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
             "stored IS NULL AS inserted",
         )
 
-    return members("districts", "district", "name").union(members("supervisors", "supervisor", "full_name"))
+    return members("districts", "district", "name").union(
+        members("supervisors", "supervisor", "full_name")
+    )
 
 
 def evictions_star_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every eviction with the attributes of its district and its supervisor."""
     inputs = Inputs(spark, data_dir)
-    enriched = evictions.star_enrich(inputs["eviction_facts"], inputs["districts"], inputs["supervisors"])
+    enriched = evictions.star_enrich(
+        inputs["eviction_facts"], inputs["districts"], inputs["supervisors"]
+    )
     return enriched.select(
         "eviction_id",
         "case_number",

@@ -24,10 +24,12 @@ def content_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Point each request at the first one with a like vector at its address in the last three days."""
+    """Point each request at the first one with a like vector at its address within three days."""
     inputs = Inputs(spark, data_dir)
     marks = earliest_matches(duplicates.located(inputs.corpus()), NEAR_RULE)
-    return inputs["request_corpus"].join(marks, "emb_id", "left").select("emb_id", "duplicate_of", "cos")
+    return inputs["request_corpus"].join(marks, "emb_id", "left").select(
+        "emb_id", "duplicate_of", "cos"
+    )
 
 
 def fuzzy_key_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,7 +53,7 @@ def evictions_core_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evictions_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check staging for null keys and unknown districts, and say how many records never got there."""
+    """Check staging for null keys and unknown districts, and count the records dropped."""
     inputs = Inputs(spark, data_dir)
     warehouse = new_warehouse(inputs, "checks", "districts")
     with warehouse.run() as run:
@@ -83,7 +83,9 @@ def evictions_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     with warehouse.run() as run:
         screening.screen_landing(run, EVICTIONS, inputs.eviction_landing())
     rejected = warehouse.quarantine(EVICTIONS).read()
-    return rejected.selectExpr("source_file", "row_number", "landed_at AS ingested_at", "reasons", "data")
+    return rejected.selectExpr(
+        "source_file", "row_number", "landed_at AS ingested_at", "reasons", "data"
+    )
 
 
 def evictions_header_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,4 +143,6 @@ def evictions_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame
             list(islice(layers.load_in_steps(run, EVICTIONS, landing, steps=2), steps_before_stop))
     versions = warehouse.staging(EVICTIONS).read().groupBy("case_number").count()
     facts = warehouse.core(EVICTIONS).read().join(versions, "case_number", "left")
-    return facts.select(*EVICTIONS.fields, "eviction_id", F.zeroifnull("count").alias("staged_versions"))
+    return facts.select(
+        *EVICTIONS.fields, "eviction_id", F.zeroifnull("count").alias("staged_versions")
+    )

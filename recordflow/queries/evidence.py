@@ -19,7 +19,9 @@ def evidence_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hash every document, and compare the hashes with the stored manifest of the last snapshot."""
     inputs = Inputs(spark, data_dir)
     with new_warehouse(inputs, "manifests").run() as run:
-        previous, current = (record_manifest(run, *snapshot) for snapshot in _snapshots(inputs).items())
+        previous, current = (
+            record_manifest(run, *snapshot) for snapshot in _snapshots(inputs).items()
+        )
     return evidence.compare_manifests(previous, current)
 
 
@@ -38,7 +40,7 @@ def evidence_store_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contradiction_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Back each contradicting vote with the hash of its minutes, and say if they are still intact."""
+    """Back each contradicting vote with the hash of its minutes, and say if they are intact."""
     contradictions = judged_votes(Inputs(spark, data_dir)).where("contradicts")
     cited = evidence.with_receipts(contradictions, evidence_manifest(spark, data_dir))
     return cited.select(
@@ -55,7 +57,7 @@ def minutes_tabulation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roll_call_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that each tabulated roll call stands in the current text of the minutes that it cites."""
+    """Check that each tabulated roll call stands in the current minutes that it cites."""
     inputs = Inputs(spark, data_dir)
     items = minutes.agenda_items(minutes.item_lines(_current_lines(inputs)), inputs["vote_files"])
     return minutes.trace_roll_calls(settled_votes(inputs), items)
@@ -63,7 +65,10 @@ def roll_call_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _snapshots(inputs: Inputs) -> dict[str, DataFrame]:
     drop_folder = inputs.drop_folder("evidence")
-    return {name: FileSet(inputs.spark, f"{drop_folder}/evidence/{name}").contents() for name in SNAPSHOTS}
+    return {
+        name: FileSet(inputs.spark, f"{drop_folder}/evidence/{name}").contents()
+        for name in SNAPSHOTS
+    }
 
 
 def _current_lines(inputs: Inputs) -> DataFrame:

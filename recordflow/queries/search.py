@@ -118,14 +118,16 @@ def hybrid_search_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hybrid_search_fitted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run hybrid search without an outside model: one fitted encoder embeds requests and queries."""
+    """Run hybrid search with no outside model: a fitted encoder embeds requests and queries."""
     inputs = Inputs(spark, data_dir)
     corpus, warehouse = inputs.corpus(), new_warehouse(inputs, "fitted-search")
     with warehouse.run() as run:
         corpus_jobs.fit_encoder(run, corpus, EMBEDDING_DIMENSION)
         vectors = corpus_jobs.reembed(run, corpus)
     encode = corpus_jobs.load_encoder(warehouse)
-    queries = materialize(inputs["search_queries"].withColumn("embedding", encode(F.col("query_text"))))
+    queries = materialize(
+        inputs["search_queries"].withColumn("embedding", encode(F.col("query_text")))
+    )
     return hybrid.merge_hits(
         text_search.cover_density_topk(corpus, queries),
         vector_search.vector_topk(vectors, queries, dimension=EMBEDDING_DIMENSION),
@@ -136,7 +138,9 @@ def hits_to_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each hybrid hit with its service-request fact, keeping hits that have none."""
     inputs = Inputs(spark, data_dir)
     details = ("opened_date", "category", "address", "district")
-    facts = staging.first_state(inputs.archive("requests"), REQUESTS).select("service_request_id", *details)
+    facts = staging.first_state(inputs.archive("requests"), REQUESTS).select(
+        "service_request_id", *details
+    )
     linked = hybrid.hits_to_cases(hybrid_search(spark, data_dir), inputs["request_corpus"], facts)
     return linked.select("query_id", "emb_id", "hit_rank", "score", "case_id", "linked", *details)
 

@@ -95,7 +95,9 @@ class DatasetSpec:
         if undeclared := mentioned - set(self.fields):
             raise ValueError(f"{self.name}: undeclared fields {sorted(undeclared)}")
         if not self.business_key or (self.fallback_key and len(self.business_key) > 1):
-            raise ValueError(f"{self.name}: needs a business key, of one field if it has a fallback")
+            raise ValueError(
+                f"{self.name}: needs a business key, of one field if it has a fallback"
+            )
 
     def source_name(self, name: str) -> str:
         """What the files call a field."""

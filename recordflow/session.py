@@ -24,5 +24,7 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Get or create a session. Without ``master``, the one given to ``spark-submit`` is used."""
-    builder = SparkSession.builder.appName("recordflow").config(map=_SETTINGS | dict(settings or {}))
+    builder = SparkSession.builder.appName("recordflow").config(
+        map=_SETTINGS | dict(settings or {})
+    )
     return (builder.master(master) if master else builder).getOrCreate()

@@ -73,7 +73,9 @@ def csv_row_counts(files: FileSet, scan: DataFrame) -> DataFrame:
 def read_csv_files(files: FileSet) -> ParsedFiles:
     """Judge every file, and wrap the records of the sound ones as JSON with a fingerprint."""
     scan = csv_scan(files)
-    report = materialize(csv_row_counts(files, scan).withColumn("layout", fingerprint_layout("header")))
+    report = materialize(
+        csv_row_counts(files, scan).withColumn("layout", fingerprint_layout("header"))
+    )
     headers = report.where("problem IS NULL").select("source_file", "header", "layout")
     padded = F.expr("concat(values, array_repeat('', size(header) - size(values)))")
     records = scan.where("row_number > 0").join(headers, "source_file").withColumn("values", padded)
@@ -118,7 +120,9 @@ def _values(record: Column) -> Column:
         return F.when(field.startswith('"'), unquoted).otherwise(field)
 
     fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.when(record.contains('"'), F.transform(fields, unquote)).otherwise(F.split(record, ","))
+    return (
+        F.when(record.contains('"'), F.transform(fields, unquote)).otherwise(F.split(record, ","))
+    )
 
 
 def _large_file_records(files: FileSet) -> DataFrame:

@@ -89,7 +89,9 @@ class Publication:
         reader = self.spark.read.schema(ddl(self.schema)).options(**self._options)
         if self.file_format == "csv":
             # By default Spark reads a pair of quotes as null too, and takes NUL for an escape.
-            reader.options(multiLine=True, nullValue=uuid.uuid4().hex, charToEscapeQuoteEscaping='"')
+            reader.options(
+                multiLine=True, nullValue=uuid.uuid4().hex, charToEscapeQuoteEscaping='"'
+            )
         return reader.load(paths.escape_glob(folder), self.file_format)
 
     def versions(self) -> DataFrame:

@@ -27,7 +27,7 @@ def is_hidden(name: str) -> bool:
 
 
 def _needs_fetching(name: str) -> bool:
-    """Whether Spark's readers cannot open the file. Hadoop takes a colon for the end of a scheme."""
+    """Whether Spark's readers cannot open the file. Hadoop trips over colons in names."""
     return is_hidden(name) or ":" in name
 
 

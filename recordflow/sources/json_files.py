@@ -66,7 +66,9 @@ def read_json_files(files: FileSet, *, arrays: bool = True) -> ParsedFiles:
     sound = records.join(report.where("problem IS NOT NULL"), "source_file", "left_anti")
     return ParsedFiles(
         report=report,
-        records=sound.where("reasons IS NULL").select("source_file", "row_number", "data", "row_hash"),
+        records=sound.where("reasons IS NULL").select(
+            "source_file", "row_number", "data", "row_hash"
+        ),
         rejects=sound.where("reasons IS NOT NULL").drop("row_hash", "spoils_file"),
     )
 
@@ -110,7 +112,9 @@ def _large_array_elements(files: FileSet) -> DataFrame:
     reopened = F.expr("""if(starts_quoted, '"' || piece, piece)""")
     unquoted = F.regexp_replace(reopened, f'"{STRING_BODY}"?', "")
     opened = F.regexp_count(unquoted, F.lit(r"[\[{]")) - F.regexp_count(unquoted, F.lit(r"[\]}]"))
-    pieces = running_totals(pieces.withColumn("depth", opened), "name", "split", "seq", sums=["depth"])
+    pieces = running_totals(
+        pieces.withColumn("depth", opened), "name", "split", "seq", sums=["depth"]
+    )
     pieces = materialize(
         pieces.selectExpr(
             "* EXCEPT (starts_quoted, ends_quoted, depth)",

@@ -30,7 +30,15 @@ _TOKEN = re.compile(
     re.DOTALL,
 )
 _ESCAPE = re.compile(rb"\\(?:([0-3]?[0-7]{1,2})|(\r?\n|.))", re.DOTALL)
-_ESCAPED = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f", b"\n": b"", b"\r\n": b""}
+_ESCAPED = {
+    b"n": b"\n",
+    b"r": b"\r",
+    b"t": b"\t",
+    b"b": b"\b",
+    b"f": b"\f",
+    b"\n": b"",
+    b"\r\n": b"",
+}
 # A gap between two strings of this many thousandths of the font size is a space.
 _WORD_GAP = 200
 
@@ -45,7 +53,9 @@ def simple_pages(content: bytes) -> list[str]:
 
 def pdf_pages(documents: DataFrame, read_pages: PageReader = simple_pages) -> DataFrame:
     """For each ``(name, content)``, the text of its ``pages`` or the ``problem`` with it."""
-    schema = pa.schema({"name": pa.string(), "pages": pa.list_(pa.string()), "problem": pa.string()})
+    schema = pa.schema(
+        {"name": pa.string(), "pages": pa.list_(pa.string()), "problem": pa.string()}
+    )
 
     def extract(document: dict) -> dict:
         try:
@@ -97,7 +107,10 @@ def _shown_text(stream: bytes) -> str:
             if operator in (b"Tj", b"TJ", b"'", b'"'):
                 if shown_at != height:
                     lines.append(b"")
-                parts = (part if isinstance(part, bytes) else b" " * (part < -_WORD_GAP) for part in operands)
+                parts = (
+                    part if isinstance(part, bytes) else b" " * (part < -_WORD_GAP)
+                    for part in operands
+                )
                 lines[-1], shown_at = lines[-1] + b"".join(parts), height
             operands = []
     return b"\n".join(lines).decode("cp1252", "replace")

@@ -57,10 +57,14 @@ def mark_new_near_duplicates(warehouse: Warehouse, rule: NearRule) -> None:
     def mark(run: Run, batch: DataFrame, tag: str) -> None:
         placed = duplicates.located(batch).where(is_filled("address") & F.isnotnull("opened_date"))
         seen.append(placed, tag)
-        days_around = F.sequence(F.date_sub("opened_date", rule.days), F.date_add("opened_date", rule.days))
+        days_around = F.sequence(
+            F.date_sub("opened_date", rule.days), F.date_add("opened_date", rule.days)
+        )
         place = ["address", "opened_date"]
         touched = seen.read_tag(tag).select(*place).distinct()
-        nearby = seen.read().join(touched.withColumn("opened_date", F.explode(days_around)), place, "left_semi")
+        nearby = seen.read().join(
+            touched.withColumn("opened_date", F.explode(days_around)), place, "left_semi"
+        )
         found = near_duplicates.earliest_matches(materialize(nearby), rule)
         compared = beside_stored(found, marks.read(), marks.key)
         better = compared.where(F.isnull("stored") | (F.struct(*order) < stored_values(order)))

@@ -106,13 +106,16 @@ class CursorPoller:
         if fresh.isEmpty():
             return {"rows": 0}
         newest = F.max(F.unix_micros("ingested_at"))
-        return self.landing.append(with_fingerprints(fresh.distinct()), self._tag(), last_seen=newest)
+        return self.landing.append(
+            with_fingerprints(fresh.distinct()), self._tag(), last_seen=newest
+        )
 
     def _tag(self) -> str:
         return f"poll-after-{self.last_seen()}"
 
     def _save(self, last_seen: int) -> None:
         cursor = self.cursors.spark.range(1, numPartitions=1).select(
-            F.lit(self._dataset).alias("dataset"), F.timestamp_micros(F.lit(last_seen)).alias("last_seen")
+            F.lit(self._dataset).alias("dataset"),
+            F.timestamp_micros(F.lit(last_seen)).alias("last_seen"),
         )
         self.cursors.append(cursor, tag=str(last_seen))

@@ -66,7 +66,9 @@ def normalized(value):
     if isinstance(value, dict):
         collated = sorted(value, key=lambda name: (name.lower().replace("_", " "), name.swapcase()))
         members = {name.lower(): normalized(value[name]) for name in collated}
-        integers = sorted((name for name in members if re.fullmatch("0|[1-9][0-9]*", name)), key=int)
+        integers = sorted(
+            (name for name in members if re.fullmatch("0|[1-9][0-9]*", name)), key=int
+        )
         return {name: members[name] for name in [*integers, *members]}
     if isinstance(value, list):
         return [normalized(item) for item in value]

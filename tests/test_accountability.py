@@ -41,12 +41,18 @@ def test_the_holder_on_handovers_overlaps_and_vacancies(spark, warehouse):
         assert [dimensions.backfill_supervisors(run, holders) for _ in range(2)] == [7, 0]
     assigned = [row[1] for row in tuples(table.read(), "eviction_id", "supervisor_id")]
     assert assigned == [None, "a", "a", "b", "c", "a", "c", "c", None, None, "c"]
-    assert tuples(evictions.term_coverage(table.read(), terms)) == [(1, 2024, 1, 6, 3, day(1), day(8))]
+    assert tuples(evictions.term_coverage(table.read(), terms)) == [
+        (1, 2024, 1, 6, 3, day(1), day(8))
+    ]
 
 
 def test_intervals_follow_each_days_majority(spark):
     seen = [(1, 5), (2, 5), (2, 9), (4, 7), (4, 7), (4, 5), (20, 7), (21, 5)]
-    observations = frame(spark, {"who": "string", "day": "date", "seat": "int"}, [("a", day(n), seat) for n, seat in seen])
+    observations = frame(
+        spark,
+        {"who": "string", "day": "date", "seat": "int"},
+        [("a", day(n), seat) for n, seat in seen],
+    )
     assert tuples(history.build_intervals(observations, "who", "seat", "day")) == [
         ("a", day(1), day(4), 5, 2),
         ("a", day(4), day(21), 7, 2),
@@ -109,17 +115,36 @@ def test_votes_are_settled_or_refused_with_reasons(spark, warehouse):
 
 @pytest.fixture
 def judged(spark):
-    stances = [(2, " Support"), (2, "support"), (4, "neutral"), (6, "support"), (6, "oppose"), (8, "support"), (9, "maybe")]
-    positions = frame(spark, schemas.CAMPAIGN_POSITIONS, [("a", "HOUSING", stance, day(n)) for n, stance in stances])
+    stances = [
+        (2, " Support"),
+        (2, "support"),
+        (4, "neutral"),
+        (6, "support"),
+        (6, "oppose"),
+        (8, "support"),
+        (9, "maybe"),
+    ]
+    positions = frame(
+        spark,
+        schemas.CAMPAIGN_POSITIONS,
+        [("a", "HOUSING", stance, day(n)) for n, stance in stances],
+    )
     schema = dict.fromkeys(["supervisor_id", "subject", "file_no", "source_file", "vote"], "string")
-    cast = [("a", "housing", str(n), "m", "no" if n < 11 else "absent", day(n)) for n in range(2, 12)]
+    cast = [
+        ("a", "housing", str(n), "m", "no" if n < 11 else "absent", day(n)) for n in range(2, 12)
+    ]
     schema |= {"vote_date": "date", "introduced_date": "date"}
     return votes.with_standing_position(frame(spark, schema, cast), positions)
 
 
 @pytest.fixture
 def bad_months(spark):
-    schema = {"district": "bigint", "month_start": "date", "subject": "string", "supervisor_id": "string"}
+    schema = {
+        "district": "bigint",
+        "month_start": "date",
+        "subject": "string",
+        "supervisor_id": "string",
+    }
     return frame(spark, schema, [(1, day(1), "housing", "a"), (1, day(1), "tenants", "a")])
 
 
@@ -134,9 +159,13 @@ def test_only_the_last_earlier_position_can_be_contradicted(judged):
 
 
 @pytest.mark.parametrize(("absence_share", "absences"), [(0.1, 0), (0.09, 1)])
-def test_flashpoints_are_stored_with_their_receipts(warehouse, judged, bad_months, absence_share, absences):
+def test_flashpoints_are_stored_with_their_receipts(
+    warehouse, judged, bad_months, absence_share, absences
+):
     with warehouse.run() as run:
-        raised = accountability.store_flashpoints(run, judged, bad_months, absence_share=absence_share)
+        raised = accountability.store_flashpoints(
+            run, judged, bad_months, absence_share=absence_share
+        )
     assert tuples(raised) == [("a", "housing", absences, 4, 1, 2 + absences)]
     kinds = tuples(warehouse.table("marts/flashpoint_receipts", {"kind": "string"}).read())
     assert kinds == [("absence",)] * absences + [("contradiction",)] * 4 + [("outcome",)]
@@ -144,10 +173,21 @@ def test_flashpoints_are_stored_with_their_receipts(warehouse, judged, bad_month
 
 def test_a_users_rules_must_pass_their_golden_cases(warehouse, judged, bad_months, tmp_path):
     rules = [
-        {"name": "turncoat", "tier": 2, "when": "contradictions = votes_under_promise AND noes > 0", "receipts": "contradictions"},
+        {
+            "name": "turncoat",
+            "tier": 2,
+            "when": "contradictions = votes_under_promise AND noes > 0",
+            "receipts": "contradictions",
+        },
         {"name": "bad_run", "tier": 3, "when": "bad_months > 0", "receipts": "bad_months"},
     ]
-    known = {"name": "a", "supervisor_id": "a", "subject": "housing", "fires": ["turncoat", "bad_run"], "flashpoint": True}
+    known = {
+        "name": "a",
+        "supervisor_id": "a",
+        "subject": "housing",
+        "fires": ["turncoat", "bad_run"],
+        "flashpoint": True,
+    }
     (tmp_path / "rules.json").write_text(json.dumps({"rules": rules, "golden_cases": [known]}))
     rulebook = Rulebook.load(tmp_path / "rules.json")
     with warehouse.run() as run:
@@ -158,7 +198,9 @@ def test_a_users_rules_must_pass_their_golden_cases(warehouse, judged, bad_month
         ]
     unmet = GoldenCase("never sat", "housing", ["bad_run"], False, supervisor_id="nobody")
     with pytest.raises(DataQualityError, match="never sat"), warehouse.run() as run:
-        accountability.apply_rulebook(run, replace(rulebook, golden_cases=[unmet]), judged, bad_months)
+        accountability.apply_rulebook(
+            run, replace(rulebook, golden_cases=[unmet]), judged, bad_months
+        )
 
 
 def test_the_built_in_golden_cases_notice_a_changed_rule(judged, bad_months):

@@ -10,7 +10,10 @@ from tests.support import write_files
 
 @pytest.fixture
 def folders(spark, tmp_path):
-    requests = [{"service_request_id": f"SR-{text}", "description": f"Broken {text}"} for text in ("lamp", "pipe")]
+    requests = [
+        {"service_request_id": f"SR-{text}", "description": f"Broken {text}"}
+        for text in ("lamp", "pipe")
+    ]
     files = {
         "evictions/a.csv": "case_number,district\nM1,3\nM2,99\n",
         "requests/a.json": json.dumps(requests),

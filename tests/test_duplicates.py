@@ -33,9 +33,17 @@ def crowd():
         vector = topics[chance.choice([0, 0, 0, 1, 2, 3, 4])]
         vector = vector + noise.normal(size=DIMENSION) * chance.choice([0, 0.02, 0.3, 0.5, 3])
         vector = (vector * chance.choice([1, 1, 4])).astype(np.float32).tolist()
-        odd = [None, [0.0] * DIMENSION, vector[:3], [*vector[1:], float("nan")], [*vector[1:], None]]
+        odd = [
+            None,
+            [0.0] * DIMENSION,
+            vector[:3],
+            [*vector[1:], float("nan")],
+            [*vector[1:], None],
+        ]
         address = chance.choice(["1 BUSY ST"] * 12 + ["2 QUIET ST", "1 BUSY ST ", " ", None])
-        rows.append((emb_id, address, chance.choice([*DAYS, None]), chance.choice([vector] * 60 + odd)))
+        rows.append(
+            (emb_id, address, chance.choice([*DAYS, None]), chance.choice([vector] * 60 + odd))
+        )
     return rows
 
 
@@ -64,7 +72,8 @@ def expected_marks(matching_pairs):
 def as_corpus(spark, rows):
     """Search-table rows from ``(emb_id, case_id, text, embedding, address, day)``."""
     packed = [
-        (*row[:4], json.dumps({"address": row[4], "opened_date": row[5] and str(row[5])})) for row in rows
+        (*row[:4], json.dumps({"address": row[4], "opened_date": row[5] and str(row[5])}))
+        for row in rows
     ]
     return frame(spark, schemas.REQUEST_CORPUS, packed)
 
@@ -82,7 +91,9 @@ def test_near_matches_equal_brute_force_however_cells_are_cut(
 
 
 def test_streamed_marks_are_revised_by_late_rows(spark, warehouse, crowd, expected_marks):
-    rows = sorted((emb_id, None, "", vector, address, day) for emb_id, address, day, vector in crowd)
+    rows = sorted(
+        (emb_id, None, "", vector, address, day) for emb_id, address, day, vector in crowd
+    )
     for delivery in (rows[:200], rows[200:210], rows[210:], []):
         search_table(warehouse).append(as_corpus(spark, delivery))
         mark_new_near_duplicates(warehouse, NearRule(DIMENSION))
@@ -106,7 +117,12 @@ def test_tiers_apply_in_turn_and_clusters_follow_every_link(spark):
         ],
     )
     rule = NearRule(DIMENSION)
-    assert tuples(duplicates.mark_tiers(corpus, rule).where("tier != 'kept'"), "emb_id", "tier", "duplicate_of") == [
+    assert tuples(
+        duplicates.mark_tiers(corpus, rule).where("tier != 'kept'"),
+        "emb_id",
+        "tier",
+        "duplicate_of",
+    ) == [
         (2, "exact", 1),
         (3, "near", 1),
         (4, "near", 3),
@@ -115,7 +131,11 @@ def test_tiers_apply_in_turn_and_clusters_follow_every_link(spark):
     assert tuples(duplicates.clusters(corpus, rule)) == [
         (5, 5, 1) if emb_id == 5 else (emb_id, 1, 7) for emb_id in range(1, 9)
     ]
-    assert tuples(duplicates.chain_roots(corpus, rule)) == [(3, 1, 1, 3), (4, 1, 2, 6), (7, 2, 1, 1)]
+    assert tuples(duplicates.chain_roots(corpus, rule)) == [
+        (3, 1, 1, 3),
+        (4, 1, 2, 6),
+        (7, 2, 1, 1),
+    ]
 
 
 def test_one_edit_pairs_equal_brute_force(spark):
@@ -139,16 +159,27 @@ def test_one_edit_pairs_equal_brute_force(spark):
     assert tuples(fuzzy_keys.one_edit_pairs(requests)) == pairs
 
     both_ways = [pair[:2] for pair in pairs] + [pair[1::-1] for pair in pairs]
-    assert dict(tuples(fuzzy_keys.lowest_partners(requests))) == dict(sorted(both_ways, reverse=True))
+    assert dict(tuples(fuzzy_keys.lowest_partners(requests))) == dict(
+        sorted(both_ways, reverse=True)
+    )
     assert components(tuples(fuzzy_keys.pair_links(requests))) == components(both_ways)
 
 
 def test_id_repairs_equal_brute_force(spark):
     chance = random.Random(6)
-    ids = [f"R-{chance.randrange(300):03d}" for _ in range(120)] + ["", "R-001\n", "R-00١", "x" * 50]
+    ids = [f"R-{chance.randrange(300):03d}" for _ in range(120)] + [
+        "",
+        "R-001\n",
+        "R-00١",
+        "x" * 50,
+    ]
     for sound_id in ids[:100]:
         position, removed = chance.randrange(6), chance.randrange(3)
-        ids.append(sound_id[:position] + chance.choice(["", "O", "r", "7", "🚧"]) + sound_id[position + removed :])
+        ids.append(
+            sound_id[:position] + chance.choice(
+                ["", "O", "r", "7", "🚧"]
+            ) + sound_id[position + removed :]
+        )
     sound = {text for text in ids if re.fullmatch("R-[0-9]{3}", text)}
     expected = []
     for text in sorted(set(ids) - sound):

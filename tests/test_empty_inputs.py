@@ -6,7 +6,13 @@ import pytest
 from recordflow.cli import named_queries
 from recordflow.sources.inputs import INPUT_SCHEMAS
 
-FIXED_TABLES = ("districts", "supervisors", "supervisor_terms", "campaign_positions", "search_queries")
+FIXED_TABLES = (
+    "districts",
+    "supervisors",
+    "supervisor_terms",
+    "campaign_positions",
+    "search_queries",
+)
 
 # These report totals, or rows of the fixed tables.
 NEVER_EMPTY = {
@@ -26,7 +32,9 @@ def empty_dir(data_root, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
     for name in INPUT_SCHEMAS:
         table = pq.read_table(data_root / "sf0.001" / f"{name}.parquet")
-        pq.write_table(table if name in FIXED_TABLES else table.slice(0, 0), folder / f"{name}.parquet")
+        pq.write_table(
+            table if name in FIXED_TABLES else table.slice(0, 0), folder / f"{name}.parquet"
+        )
     return str(folder)
 
 

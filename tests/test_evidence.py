@@ -44,7 +44,9 @@ PAGES = [
 
 
 def pdf(*streams):
-    return b"%PDF-1.4\n" + b"".join(b"stream\n%b\nendstream\n" % part for part in streams) + b"%%EOF\n"
+    return b"%PDF-1.4\n" + b"".join(
+        b"stream\n%b\nendstream\n" % part for part in streams
+    ) + b"%%EOF\n"
 
 
 @pytest.fixture
@@ -77,11 +79,16 @@ def test_the_store_keeps_each_content_once_and_notices_damage(spark, warehouse):
     first = frame(spark, DOCUMENTS, [("z", b"\xff"), ("y", b"\xff"), ("e", b"")])
     second = frame(spark, DOCUMENTS, [("a", b"\xff"), ("e", b"new")])
     with warehouse.run() as run:
-        stored = [store.archive(run, *snapshot) for snapshot in [("1", first), ("2", second), ("2", second)]]
+        stored = [
+            store.archive(run, *snapshot)
+            for snapshot in [("1", first), ("2", second), ("2", second)]
+        ]
     assert stored == [2, 1, 0]
     damaged = (hashlib.sha256(b"true").hexdigest(), 4, "3", "d", b"fake")
     store.contents.append(frame(spark, store.contents.schema, [damaged]))
-    assert tuples(store.verified_index(), "first_snapshot", "first_path", "sightings", "verified") == [
+    assert tuples(
+        store.verified_index(), "first_snapshot", "first_path", "sightings", "verified"
+    ) == [
         ("1", "e", 1, True),
         ("1", "y", 3, True),
         ("2", "e", 1, True),
@@ -117,10 +124,17 @@ def test_page_text_follows_the_baseline():
 
 
 def test_pdf_items_span_pages_and_unreadable_files_are_reported(spark, warehouse, vote_files):
-    documents = [("good", pdf(*PAGES)), ("scan", pdf(b"/Im1 Do")), ("cut", pdf(*PAGES)[:99]), ("empty", b"")]
+    documents = [
+        ("good", pdf(*PAGES)),
+        ("scan", pdf(b"/Im1 Do")),
+        ("cut", pdf(*PAGES)[:99]),
+        ("empty", b""),
+    ]
     with warehouse.run() as run:
         items = tabulate_pdf_minutes(run, frame(spark, DOCUMENTS, documents), vote_files)
-    assert tuples(items, "doc_path", "file_no", "action_taken", "absent") == [("good", "2", "passed", ["Bo Birch"])]
+    assert tuples(items, "doc_path", "file_no", "action_taken", "absent") == [
+        ("good", "2", "passed", ["Bo Birch"])
+    ]
     assert dict(tuples(warehouse.file_log().read(), "source_file", "problem")) == {
         "good": None,
         "scan": "no text",

@@ -15,7 +15,9 @@ EVICTION_FIELDS = ["case_number", "address", "filing_date", "reason", "district"
 
 
 def texts_in(data_dir, pattern):
-    found = ((re.fullmatch(pattern, row["file_path"]), row) for row in input_rows(data_dir, "raw_files"))
+    found = (
+        (re.fullmatch(pattern, row["file_path"]), row) for row in input_rows(data_dir, "raw_files")
+    )
     return dict(sorted((match[1], row["file_text"]) for match, row in found if match))
 
 
@@ -42,7 +44,9 @@ def staged_evictions(eviction_files):
     for _, _, record in numbered_records(eviction_files):
         key, address, day, reason, district = map(record.get, EVICTION_FIELDS)
         try:
-            versions[key, trimmed(address), read_date(day), trimmed(reason), read_integer(district)] = 1
+            versions[
+                key, trimmed(address), read_date(day), trimmed(reason), read_integer(district)
+            ] = 1
         except ValueError:
             continue
     return [version for version in versions if version[0] is not None]
@@ -80,7 +84,9 @@ def test_header_drift(spark, data_dir, eviction_files):
             (
                 name,
                 ",".join(field for field in EVICTION_FIELDS if field not in lowered),
-                ",".join(field for field in EVICTION_FIELDS if field in lowered and field not in header),
+                ",".join(
+                    field for field in EVICTION_FIELDS if field in lowered and field not in header
+                ),
                 ",".join(field for field in header if field.lower() not in EVICTION_FIELDS),
                 exact != sorted(exact, key=EVICTION_FIELDS.index),
                 len(set(header)) < len(header),
@@ -94,7 +100,9 @@ def test_first_run_reports_each_case_once(spark, data_dir, eviction_facts):
     assert spark.sql("SELECT * FROM v_evictions_report").count() == len(eviction_facts)
 
 
-def test_a_rerun_doubles_only_landing(spark, data_dir, eviction_files, staged_evictions, eviction_facts):
+def test_a_rerun_doubles_only_landing(
+    spark, data_dir, eviction_files, staged_evictions, eviction_facts
+):
     landed = len(numbered_records(eviction_files))
     staged, facts = len(staged_evictions), len(eviction_facts)
     assert tuples(files.evictions_rerun_audit(spark, data_dir)) == [
@@ -134,7 +142,9 @@ def dumped_requests(data_dir):
 
 def test_json_landing(spark, data_dir, dumped_requests):
     landed = tuples(files.requests_json_landing(spark, data_dir))
-    assert [(name, number, json.loads(data), row_hash) for name, number, data, row_hash in landed] == [
+    assert [
+        (name, number, json.loads(data), row_hash) for name, number, data, row_hash in landed
+    ] == [
         (name, number, record, plain_python.fingerprint(record))
         for name, number, record in dumped_requests
     ]
@@ -144,7 +154,11 @@ def test_request_files_to_core(spark, data_dir, dumped_requests):
     short = {"STREET": "ST", "AVENUE": "AVE", "BOULEVARD": "BLVD", "ROAD": "RD", "DRIVE": "DR"}
     counts, versions, keys = Counter(), set(), set()
     for name, _, record in dumped_requests:
-        text = {field: trimmed(str(value)) or None for field, value in record.items() if value is not None}.get
+        text = {
+            field: trimmed(str(value)) or None
+            for field, value in record.items()
+            if value is not None
+        }.get
         counts[name, "landed"] += 1
         try:
             day, district = read_date(text("opened_date")), read_integer(text("district"))
@@ -152,7 +166,12 @@ def test_request_files_to_core(spark, data_dir, dumped_requests):
             counts[name, "rejected"] += 1
             continue
         words = re.sub(r"[^\w\s]|_", "", (text("address") or "").upper()).split()
-        described = (*(short.get(word, word) for word in words), day, text("category"), text("description"))
+        described = (
+            *(short.get(word, word) for word in words),
+            day,
+            text("category"),
+            text("description"),
+        )
         key = text("service_request_id") or described
         version = (key, described, text("subcategory"), text("agency_notes"), district)
         fate = "repeats" if version in versions else "later_versions" if key in keys else "facts"
@@ -169,7 +188,9 @@ def test_request_files_to_core(spark, data_dir, dumped_requests):
 
 def test_archive_fingerprints_and_canonical_texts(spark, data_dir):
     identity = ("dataset", "source_file", "row_number", "ingested_at")
-    distinct = {tuple(map(row.get, identity)): row for row in input_rows(data_dir, "archive_landing")}
+    distinct = {
+        tuple(map(row.get, identity)): row for row in input_rows(data_dir, "archive_landing")
+    }
     fingerprints, spellings = [], []
     for key, row in distinct.items():
         value = plain_python.parse_json(row["data"])

@@ -127,7 +127,14 @@ def test_lines_keep_their_numbers(file_set):
 
 
 def test_contents_include_empty_and_hidden_files(spark, tmp_path):
-    files = {"a": b"\xff\x00", "empty": b"", ".dot": b"d", "_in/b": b"b", "k=v/c": b"c", "9:30": b"t"}
+    files = {
+        "a": b"\xff\x00",
+        "empty": b"",
+        ".dot": b"d",
+        "_in/b": b"b",
+        "k=v/c": b"c",
+        "9:30": b"t",
+    }
     assert dict(tuples(FileSet(spark, write_files(tmp_path, files)).contents())) == files
 
 

@@ -15,7 +15,9 @@ from tests.support import frame, settings, tuples
 MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 _chance = random.Random(5)
-ROWS = [(_chance.choice([0, _chance.randrange(200)]), row, _chance.randrange(9)) for row in range(600)]
+ROWS = [
+    (_chance.choice([0, _chance.randrange(200)]), row, _chance.randrange(9)) for row in range(600)
+]
 BY_KEY = {key: [row for row in ROWS if row[0] == key] for key in sorted({row[0] for row in ROWS})}
 
 
@@ -37,13 +39,18 @@ def test_first_and_last_per_key(rows):
 def test_rows_sharing_key(rows):
     shared = grouping.rows_sharing_key(rows, ["key"], "id")
     assert tuples(shared, "key", "id", "group_first", "group_size") == [
-        (*row[:2], group[0][1], len(group)) for group in BY_KEY.values() for row in group if len(group) > 1
+        (*row[:2], group[0][1], len(group))
+        for group in BY_KEY.values()
+        for row in group
+        if len(group) > 1
     ]
 
 
 def test_running_totals_carry_over_blocks(rows):
     blocked = rows.selectExpr("*", "id DIV 50 AS block", "nullif(value, 0) AS peak")
-    running = grouping.running_totals(blocked, "key", "block", "id", sums=["value"], maxima=["peak"])
+    running = grouping.running_totals(
+        blocked, "key", "block", "id", sums=["value"], maxima=["peak"]
+    )
     expected = []
     for group in BY_KEY.values():
         values = [row[2] for row in group]
@@ -68,14 +75,18 @@ def test_rank_by_count_lets_ties_share_a_rank(rows):
     ]
 
 
-@pytest.mark.parametrize("values", [[], [7], [4, 4, 9, 1], [-(2**63), 2**63 - 1, *range(-9, 50_000, 7)]])
+@pytest.mark.parametrize(
+    "values", [[], [7], [4, 4, 9, 1], [-(2**63), 2**63 - 1, *range(-9, 50_000, 7)]]
+)
 def test_lower_median(spark, values):
     median = grouping.lower_median(frame(spark, {"x": "bigint"}, zip(values)), "x")
     assert median == (median_low(values) if values else None)
 
 
 def test_ordered_slices_keep_equal_positions_together(rows):
-    slices = [tuples(part, "value", "id") for part in grouping.ordered_slices(rows, F.col("value"), 3)]
+    slices = [
+        tuples(part, "value", "id") for part in grouping.ordered_slices(rows, F.col("value"), 3)
+    ]
     assert [row for part in slices for row in part] == tuples(rows, "value", "id")
     assert slices[0][-1][0] < slices[1][0][0] <= slices[1][-1][0] < slices[2][0][0]
 
@@ -84,7 +95,9 @@ def test_surrogate_keys_are_unique_higher_and_repeatable(spark):
     def numbered(partitions, stored):
         new = spark.range(200_000, numPartitions=partitions).toDF("key")
         ids = with_surrogate_keys(new, stored, "id", ["key"])
-        return ids.agg(F.count_distinct("id"), F.min("id"), F.bit_xor(F.xxhash64("key", "id"))).first()
+        return (
+            ids.agg(F.count_distinct("id"), F.min("id"), F.bit_xor(F.xxhash64("key", "id"))).first()
+        )
 
     distinct, lowest, checksum = numbered(3, spark.range(1000))
     assert distinct == 200_000 and lowest > 999
@@ -103,7 +116,9 @@ def test_components_of_paths_hubs_and_random_links(spark, chunk_rows):
         *((chance.randrange(-200, 200), chance.randrange(-200, 200)) for _ in range(220)),
     ]
     with settings(spark, MANY_TASKS):
-        found = graph.connected_components(frame(spark, {"a": "bigint", "b": "bigint"}, links), chunk_rows)
+        found = graph.connected_components(
+            frame(spark, {"a": "bigint", "b": "bigint"}, links), chunk_rows
+        )
         assert tuples(found) == sorted(plain_python.components(links).items())
 
 

@@ -44,7 +44,9 @@ def test_lists_are_settled_clusters(spark, data_dir, units):
 def test_centroids_do_not_depend_on_partitioning(spark):
     rows = enumerate(np.random.default_rng(1).normal(size=(3000, 8)).tolist())
     vectors = frame(spark, VECTORS, rows)
-    learned = [clustering.learn_centroids(vectors.repartition(tasks, "emb_id"), 10) for tasks in (1, 5)]
+    learned = [
+        clustering.learn_centroids(vectors.repartition(tasks, "emb_id"), 10) for tasks in (1, 5)
+    ]
     assert np.array_equal(*learned)
 
 
@@ -90,7 +92,9 @@ def test_indexed_search_finds_most_exact_hits(spark, data_dir, query, exact_sql,
     assert sorted(query_id for query_id, _ in found) == sorted(query_id for query_id, _ in exact)
     shared = found.keys() & exact.keys()
     assert len(shared) >= 0.9 * len(exact)
-    assert [found[pair][column] for pair in shared] == pytest.approx([exact[pair][column] for pair in shared])
+    assert [found[pair][column] for pair in shared] == pytest.approx(
+        [exact[pair][column] for pair in shared]
+    )
 
 
 def test_recall_grows_with_depth_to_one(spark, data_dir):
@@ -129,7 +133,9 @@ def test_every_request_is_reembedded_at_unit_length(spark, data_dir):
 def test_hashed_texts_are_closer_the_more_words_they_share(spark):
     texts = [" ".join(f"w{n}" for n in range(start, start + 20)) for start in (0, 2, 10, 50)]
     rows = frame(spark, {"at": "int", "text": "string"}, enumerate([*texts, " | "]))
-    vectors = np.array([row[1] for row in tuples(rows, "at", encoders.hashing_encoder(256)(F.col("text")))])
+    vectors = np.array(
+        [row[1] for row in tuples(rows, "at", encoders.hashing_encoder(256)(F.col("text")))]
+    )
     assert list(np.argsort(-vectors[:4] @ vectors[0])) == [0, 1, 2, 3] and not vectors[4].any()
 
 
@@ -141,7 +147,10 @@ def test_each_content_is_embedded_once(spark, warehouse):
             return corpus_jobs.embed_requests(run, facts, dimension=2, encoder=encoder)
 
     def refuses_holes(text):
-        return F.when(F.lower(text).contains("hole"), F.raise_error("again")).otherwise(F.lit([1.0, 0.0]))
+        return (
+            F.when(F.lower(text).contains("hole"), F.raise_error("again"))
+            .otherwise(F.lit([1.0, 0.0]))
+        )
 
     assert embed(["A hole", "a  HOLE"], None) == 1
     assert embed(["A HOLE", "A lamp"], refuses_holes) == 1
@@ -149,12 +158,17 @@ def test_each_content_is_embedded_once(spark, warehouse):
         embed(["A tree"], encoders.hashing_encoder(3))
     stored = tuples(corpus_jobs.search_table(warehouse).read(), "emb_id", "text", "meta")
     meta = '{"source_file":"é","district":null,"opened_date":null,"category":null}'
-    assert [row[1:] for row in stored] == [(" |  | A hole |  | ", meta), (" |  | A lamp |  | ", meta)]
+    assert [row[1:] for row in stored] == [
+        (" |  | A hole |  | ", meta),
+        (" |  | A lamp |  | ", meta),
+    ]
 
 
 def test_fitted_vectors_bring_queries_close_to_the_texts_with_their_words(spark, data_dir):
     hits = rows_of(search.hybrid_search_fitted(spark, data_dir))
     exact = by_pair(run_sql(data_dir, search_sql.COVER_DENSITY_HITS))
     keyword_hits = by_pair(hit for hit in hits if hit["bm25"])
-    assert [hit["bm25"] for hit in keyword_hits.values()] == pytest.approx([exact[pair]["score"] for pair in keyword_hits])
+    assert [hit["bm25"] for hit in keyword_hits.values()] == pytest.approx(
+        [exact[pair]["score"] for pair in keyword_hits]
+    )
     assert np.mean([hit["cos"] > 0 for hit in keyword_hits.values()]) >= 0.9

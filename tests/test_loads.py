@@ -133,7 +133,11 @@ def test_seeding_leaves_stored_members_alone(spark, warehouse):
 
 
 def test_strict_staging_fails_on_an_unreadable_value(spark, seeded):
-    records = [{"district": "keyless records do not count"}, notice("A"), notice("B", district="3.0")]
+    records = [
+        {"district": "keyless records do not count"},
+        notice("A"),
+        notice("B", district="3.0"),
+    ]
     with pytest.raises(DataQualityError, match="record 3 of a: bad_district"), seeded.run() as run:
         layers.load_landed(run, EVICTIONS, landed(spark, ("a", at(1), records)), strict=True)
     assert layer_sizes(seeded) == [0, 0, 0, 0]
@@ -144,7 +148,9 @@ def test_strict_core_fails_only_on_an_orphan_that_would_become_a_fact(spark, see
     with seeded.run() as run:
         records = [notice("A"), notice("A", district="99")]
         layers.load_landed(run, EVICTIONS, landed(spark, ("a", at(1), records)), strict=True)
-    with pytest.raises(DataQualityError, match="record 2 of b: orphan_district"), seeded.run() as run:
+    with pytest.raises(
+        DataQualityError, match="record 2 of b: orphan_district"
+    ), seeded.run() as run:
         records = [notice("B"), notice("C", district="99")]
         layers.load_landed(run, EVICTIONS, landed(spark, ("b", at(2), records)), strict=True)
     assert tuples(seeded.core(EVICTIONS).read(), "case_number") == [("A",)]
@@ -161,7 +167,9 @@ def test_a_load_in_steps_can_stop_anywhere(spark, seeded):
         with seeded.run() as run:
             list(islice(layers.load_in_steps(run, EVICTIONS, landing, steps=2), steps_done))
         assert layer_sizes(seeded)[1:3] == sizes
-        before, stored = stored, tuples(seeded.core(EVICTIONS).read(), "case_number", "reason", "eviction_id")
+        before, stored = stored, tuples(
+            seeded.core(EVICTIONS).read(), "case_number", "reason", "eviction_id"
+        )
         assert set(before) <= set(stored)
     assert [row[:2] for row in stored] == [("A", "first"), ("B", "only"), ("C", "only")]
     assert len({row[2] for row in stored}) == 3
@@ -184,7 +192,9 @@ def test_requests_without_an_id_are_keyed_by_their_content(spark, warehouse):
         (3, "id", "SR-1", None),
         (4, "hash", None, None),
     ]
-    assert tuples(warehouse.quarantine(REQUESTS).read(), "reasons", "data") == [("not_an_object", "[]")]
+    assert tuples(warehouse.quarantine(REQUESTS).read(), "reasons", "data") == [
+        ("not_an_object", "[]")
+    ]
 
 
 def test_corrections_replace_older_facts_and_keep_their_ids(spark, seeded):
@@ -197,7 +207,10 @@ def test_corrections_replace_older_facts_and_keep_their_ids(spark, seeded):
         counts = run.entries[0]["rows_inserted"], run.entries[0]["rows_updated"]
         return counts, tuples(seeded.core(EVICTIONS).read(), *columns)
 
-    assert merged(("a", at(5), [notice("A", reason="stale")])) == ((0, 0), [("A", "stored", "sup-01", False)])
+    assert merged(("a", at(5), [notice("A", reason="stale")])) == (
+        (0, 0),
+        [("A", "stored", "sup-01", False)],
+    )
     later = ("b", at(6), [notice("A"), notice("A", district="99"), notice("B", reason="new")])
     after = [("A", None, "sup-01", False), ("B", "new", None, True)]
     assert merged(later) == ((1, 1), after)
@@ -209,13 +222,19 @@ def test_corrections_replace_older_facts_and_keep_their_ids(spark, seeded):
 def test_the_latest_permit_wins_in_any_order(spark, warehouse, order):
     spec = DATASETS["permits_current"]
     loads = [
-        ("a", at(1), [{"permit_number": "P", "status": "filed", "units": 4}, {"status": "keyless"}]),
+        (
+            "a",
+            at(1),
+            [{"permit_number": "P", "status": "filed", "units": 4}, {"status": "keyless"}],
+        ),
         ("b", at(2), [{"permit_number": " P ", "status": "issued", "units": "many"}]),
     ]
     with warehouse.run() as run:
         for number in (*order, order[0]):
             merges.merge_latest(run, spec, landed(spark, loads[number]))
-    assert tuples(warehouse.core(spec).read(), "permit_number", "status", "units") == [("P", "issued", None)]
+    assert tuples(
+        warehouse.core(spec).read(), "permit_number", "status", "units"
+    ) == [("P", "issued", None)]
 
 
 def test_screening_lists_every_fault_and_loses_no_record(spark, seeded):
@@ -267,7 +286,10 @@ def test_miscased_records_are_recovered_once(spark, warehouse):
         layers.load_staging(run, EVICTIONS, landing)
         recovered = screening.recover_miscased_records(run, EVICTIONS, landing)
         screening.recover_miscased_records(run, EVICTIONS, landing)
-    assert tuples(recovered, "case_number", "landed_rows", "already_staged") == [("A", 2, True), ("B", 2, False)]
+    assert tuples(recovered, "case_number", "landed_rows", "already_staged") == [
+        ("A", 2, True),
+        ("B", 2, False),
+    ]
     assert warehouse.staging(EVICTIONS).count() == 2
 
 
@@ -299,7 +321,15 @@ def test_every_record_has_one_fate(spark, seeded):
 
 
 def test_profile_tells_strings_from_structures(spark):
-    records = ['{"a":3}', '{"a":"3"}', '{"a":"[]"}', '{"a":[]}', '{"a":1,"a":null}', '{"a":"","A":"\\""}', "7"]
+    records = [
+        '{"a":3}',
+        '{"a":"3"}',
+        '{"a":"[]"}',
+        '{"a":[]}',
+        '{"a":1,"a":null}',
+        '{"a":"","A":"\\""}',
+        "7",
+    ]
     assert tuples(profile_fields(landed(spark, ("f", at(1), records)), "source_file")) == [
         ("f", "A", 1, 0, 0, 0, 1),
         ("f", "a", 6, 1, 1, 1, 3),
@@ -307,7 +337,11 @@ def test_profile_tells_strings_from_structures(spark):
 
 
 def test_constraints_count_rows(spark):
-    rows = frame(spark, {"a": "string", "b": "int"}, [("x", 1), ("x", 1), ("x", None), (None, 2), (None, 2), ("", 3)])
+    rows = frame(
+        spark,
+        {"a": "string", "b": "int"},
+        [("x", 1), ("x", 1), ("x", None), (None, 2), (None, 2), ("", 3)],
+    )
     checks = {
         "key": quality.primary_key(rows, "a", "b"),
         "unique": quality.unique(rows, "a"),

@@ -41,7 +41,9 @@ def cover_density(terms, words):
 
 @pytest.fixture
 def texts_and_queries(spark):
-    return frame(spark, TEXTS, enumerate(map(" ".join, DOCUMENTS))), frame(spark, QUERIES, enumerate(WANTED))
+    return frame(spark, TEXTS, enumerate(map(" ".join, DOCUMENTS))), frame(
+        spark, QUERIES, enumerate(WANTED)
+    )
 
 
 @pytest.mark.parametrize("broadcast_bytes", [MAX_BROADCAST_BYTES, 0])
@@ -57,10 +59,13 @@ def test_bm25(texts_and_queries):
         holders = sum(term in document for document in DOCUMENTS)
         idf = math.log(1 + (len(DOCUMENTS) - holders + 0.5) / (holders + 0.5))
         relative_length = len(words) / np.mean([len(document) for document in DOCUMENTS])
-        return idf * 2.2 * words.count(term) / (words.count(term) + 1.2 * (0.25 + 0.75 * relative_length))
+        return idf * 2.2 * words.count(term) / (
+            words.count(term) + 1.2 * (0.25 + 0.75 * relative_length)
+        )
 
     expected = [
-        ids | {"score": sum(weight(term, words) for term in terms)} for ids, terms, words in matches()
+        ids | {"score": sum(weight(term, words) for term in terms)}
+        for ids, terms, words in matches()
     ]
     assert_same_rows(rows_of(text_search.bm25_topk(*texts_and_queries)), expected)
 
@@ -68,7 +73,9 @@ def test_bm25(texts_and_queries):
 def test_a_long_text_is_indexed_and_searched_to_its_end(spark):
     words = [f"w{number % 40_000}" for number in range(120_000)] + ["last"]
     texts = frame(spark, TEXTS, [(1, " ".join(words)), (2, " - ")])
-    postings = {term: rest for term, *rest in tuples(text_search.postings(texts), "term", "tf", "positions")}
+    postings = {
+        term: rest for term, *rest in tuples(text_search.postings(texts), "term", "tf", "positions")
+    }
     assert len(postings) == 40_001
     assert postings["w1"] == [3, [2, 40_002, 80_002]] and postings["last"] == [1, [120_001]]
     hits = text_search.cover_density_topk(texts, frame(spark, QUERIES, [(1, "last w39998")]))
@@ -84,14 +91,20 @@ def test_nearest_vectors_with_and_without_a_broadcast(spark, monkeypatch, broadc
     queries = noise.integers(1, 9, (9, 4)).astype(float)
     schema = {"list_id": "int", "embedding": "array<float>"}
     stored = [(emb_id, emb_id % 3, vector.tolist()) for emb_id, vector in enumerate(vectors)]
-    probes = [(number, (number + step) % 3, query.tolist()) for number, query in enumerate(queries) for step in (0, 1)]
+    probes = [
+        (number, (number + step) % 3, query.tolist())
+        for number, query in enumerate(queries)
+        for step in (0, 1)
+    ]
 
     expected = []
     for number, query in enumerate(queries):
         cos = vectors @ query / np.linalg.norm(vectors, axis=1) / np.linalg.norm(query)
         probed = [emb_id for emb_id in range(len(vectors)) if emb_id % 3 != (number + 2) % 3]
         for rank, emb_id in enumerate(sorted(probed, key=lambda at: -round(cos[at], 9))[:7], 1):
-            expected.append({"query_id": number, "emb_id": emb_id, "cos": cos[emb_id], "hit_rank": rank})
+            expected.append(
+                {"query_id": number, "emb_id": emb_id, "cos": cos[emb_id], "hit_rank": rank}
+            )
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "11"}):
         hits = vector_search.nearest_in_lists(
             frame(spark, {"emb_id": "bigint"} | schema, stored),
@@ -127,7 +140,14 @@ def test_filters_apply_before_the_lists_are_cut(spark, ranker):
         (3, None, "lamp is out", [0.0, 1.0], meta(4, "2024-01-05")),
     ]
     day = date(2024, 1, 5)
-    filters = [(), (3,), (None, "Lights"), (None, "lights"), (None, None, day, day), (3, None, None, day)]
+    filters = [
+        (),
+        (3,),
+        (None, "Lights"),
+        (None, "lights"),
+        (None, None, day, day),
+        (3, None, None, day),
+    ]
     queries = [(number, "lamp", [1.0, 0.0], *values) for number, values in enumerate(filters)]
     hits = hybrid_search(
         frame(spark, schemas.REQUEST_CORPUS, corpus),

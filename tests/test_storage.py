@@ -51,7 +51,9 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table, write):
 
 def test_a_tag_is_written_once(spark, table):
     for tag in ("one", "two", "one"):
-        table.accumulate(frame(spark, SCHEMA, [("a", 1), ("a", 2), (tag, 5)]), {"amount": F.sum}, tag)
+        table.accumulate(
+            frame(spark, SCHEMA, [("a", 1), ("a", 2), (tag, 5)]), {"amount": F.sum}, tag
+        )
     assert tuples(table.read()) == [("a", 6), ("one", 5), ("two", 5)]
     assert tuples(table.read_tag("two")) == [("a", 6), ("two", 5)]
     with pytest.raises(ValueError, match="tag"):
@@ -69,7 +71,22 @@ def test_many_upserts_are_folded_into_one_copy(spark, table, monkeypatch):
 @pytest.mark.parametrize("file_format", ["csv", "parquet"])
 def test_a_published_copy_reads_back_exactly(spark, warehouse, file_format):
     chance = random.Random(3)
-    parts = ['"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "é🚧", "\ufeff", "\x00", "null", "\\N"]
+    parts = [
+        '"',
+        ",",
+        "\\",
+        "\n",
+        "\r",
+        "\r\n",
+        " ",
+        "\t",
+        "#",
+        "é🚧",
+        "\ufeff",
+        "\x00",
+        "null",
+        "\\N",
+    ]
     texts = [None, "", *parts, *("".join(chance.choices(parts, k=k % 4 + 1)) for k in range(600))]
     rows = [(text, text, date(1200, 2, 3), text, number) for number, text in enumerate(texts)]
     rows += [(None,) * 5, ("case_number", "address", None, "x" * 100_000, None)]

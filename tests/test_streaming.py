@@ -65,7 +65,9 @@ def test_a_batch_that_stopped_after_staging_still_reaches_core(spark, warehouse)
     landing.append(landed(spark, ("a", at(1), [{"case_number": "A", "reason": "first"}])))
     with crash_before_writing("core/evictions"):
         load_new_records(warehouse, EVICTIONS)
-    landing.append(landed(spark, ("b", at(2), [{"case_number": key, "reason": "second"} for key in "AB"])))
+    landing.append(
+        landed(spark, ("b", at(2), [{"case_number": key, "reason": "second"} for key in "AB"]))
+    )
     load_new_records(warehouse, EVICTIONS)
     facts = warehouse.core(EVICTIONS).read()
     assert tuples(facts, "case_number", "reason") == [("A", "first"), ("B", "second")]
@@ -86,20 +88,28 @@ def test_a_stream_never_takes_the_files_of_an_unfinished_write(spark, warehouse,
 @pytest.mark.parametrize("crashes_at", ["marts/request_counts", "audit/stages"])
 def test_requests_count_once(spark, warehouse, crashes_at):
     def request(number, district=3):
-        return {"service_request_id": f"SR-{number}", "opened_date": "2024-01-01", "district": district}
+        return {
+            "service_request_id": f"SR-{number}",
+            "opened_date": "2024-01-01",
+            "district": district,
+        }
 
     landing = warehouse.landing(REQUESTS)
     landing.append(landed(spark, ("a", at(31), [request(1), request(2, district=None)])))
     with crash_before_writing(crashes_at):
         count_new_requests(warehouse)
-    landing.append(landed(spark, ("b", at(1, month=2), [request(1, district=4), request(2), request(3)])))
+    landing.append(
+        landed(spark, ("b", at(1, month=2), [request(1, district=4), request(2), request(3)]))
+    )
     count_new_requests(warehouse)
     assert tuples(request_counts(warehouse).read()) == [(3, date(2024, 1, 1), "", 2, 1)]
 
 
 @pytest.mark.parametrize("crashes_at", ["words/terms", "audit/stages"])
 def test_texts_are_indexed_once(spark, warehouse, crashes_at):
-    search_table(warehouse).append(frame(spark, schemas.REQUEST_CORPUS, [(5, None, "a b a"), (6, None, "")]))
+    search_table(warehouse).append(
+        frame(spark, schemas.REQUEST_CORPUS, [(5, None, "a b a"), (6, None, "")])
+    )
     with crash_before_writing(crashes_at):
         index_new_texts(warehouse)
     search_table(warehouse).append(frame(spark, schemas.REQUEST_CORPUS, [(2, None, "A c")]))
@@ -117,5 +127,7 @@ def test_a_poll_that_stopped_before_saving_its_cursor_is_finished(spark, warehou
     poller = CursorPoller(warehouse, REQUESTS)
     assert poller.last_seen() is None
     assert [poller.poll(landed(spark, first, second)) for _ in range(2)] == [1, 0]
-    assert tuples(poller.landing.read(), *schemas.LANDED_RECORDS) == tuples(landed(spark, first, second))
+    assert tuples(poller.landing.read(), *schemas.LANDED_RECORDS) == tuples(
+        landed(spark, first, second)
+    )
     assert tuples(poller.cursors.read(), "last_seen") == [(at(1),), (at(2),)]
