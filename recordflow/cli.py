@@ -119,8 +119,9 @@ def _load(options: argparse.Namespace) -> int:
 
 
 def _catch_up(options: argparse.Namespace) -> None:
-    """Take only the files that arrived since the last catch-up through to core."""
+    """Seed, and take the files that arrived since the last catch-up through to core."""
     warehouse, spec = _warehouse(options), _spec(options)
+    _seed(options)
     land_new_files(warehouse, spec, options.drop_folder)
     load_new_records(warehouse, spec)
 

@@ -110,6 +110,11 @@ def spread(scan: DataFrame, *by: str) -> DataFrame:
     return scan.repartition(cores, *by) if scan.rdd.getNumPartitions() * 2 <= cores else scan
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimiser's guess at the size of ``rows``. It runs no job, and proves nothing."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
     """Measure whether ``rows``, written as JSON, stay within ``max_bytes``."""
     size = rows.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0]

@@ -7,13 +7,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from recordflow.execution import MAX_BROADCAST_BYTES, estimated_bytes
+
 # New rows are numbered in this many independent lanes.
 _ID_LANES = 1 << 16
 
 
+def relevant_to(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """At least those rows of ``stored`` whose key occurs in ``batch``.
+
+    An anti or outer join cannot broadcast the side that it keeps, so a small batch would have all
+    of a large table shuffled. A semi join can, and filters the table while it is scanned.
+    """
+    stored_bytes, keys = estimated_bytes(stored), batch.select(*key)
+    if stored_bytes > MAX_BROADCAST_BYTES and stored_bytes > 10 * estimated_bytes(keys):
+        return stored.join(keys, list(key), "left_semi")
+    return stored
+
+
 def absent_from(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of ``batch`` whose key is not stored. Only the key is read from ``stored``."""
-    return batch.join(stored.select(*key), list(key), "left_anti")
+    return batch.join(relevant_to(stored.select(*key), batch, key), list(key), "left_anti")
 
 
 def with_surrogate_keys(
@@ -34,7 +48,8 @@ def with_surrogate_keys(
 
 def beside_stored(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add the stored row with the same key as the struct ``stored``, null for a new key."""
-    return batch.join(stored.select(*key, F.struct("*").alias("stored")), list(key), "left")
+    packed = relevant_to(stored, batch, key).select(*key, F.struct("*").alias("stored"))
+    return batch.join(packed, list(key), "left")
 
 
 def stored_values(columns: Sequence[str]) -> Column:

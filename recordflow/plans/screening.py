@@ -11,7 +11,7 @@ from recordflow import schemas
 from recordflow.execution import cached, materialize
 from recordflow.functions.text import empty_to_null
 from recordflow.operators import quality, staging
-from recordflow.operators.keys import beside_stored
+from recordflow.operators.keys import absent_from, beside_stored
 from recordflow.operators.landing import LOAD, find_replays
 from recordflow.plans import layers
 from recordflow.plans.warehouse import Run, Warehouse
@@ -60,7 +60,7 @@ def screen_landing(run: Run, spec: DatasetSpec, landing: DataFrame) -> None:
         rejected = layers.set_aside(run, spec, "screening", judged.where("reasons != ''"))
         table = screened_landing(run.warehouse, spec)
         good = judged.where("reasons = ''").withColumnRenamed("landed_at", "ingested_at")
-        passed = table.append(good.join(table.read(), table.key, "left_anti"))["rows"]
+        passed = table.append(absent_from(good, table.read(), table.key))["rows"]
     run.log(spec.name, "screening", rows_set_aside=rejected, rows_inserted=passed)
 
 

@@ -33,7 +33,7 @@ def csv_scan(files: FileSet) -> DataFrame:
     """Every record as ``(source_file, row_number, values, unclosed)``. The header is row 0."""
     in_text = F.array_remove(F.regexp_extract_all("text", F.lit(_RECORD), 1), "")
     records = files.small_texts().select("name", F.posexplode(in_text).alias("position", "record"))
-    if files.has_large_files:
+    if files.has_large_files():
         records = records.unionByName(_large_file_records(files))
     record = F.col("record")
     return records.select(

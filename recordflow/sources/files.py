@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+import copy
 import re
 from collections.abc import Sequence
-from functools import cached_property
 from urllib.parse import quote, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow import paths
@@ -56,16 +56,23 @@ class FileSet:
         depth = urlsplit(quote(self.folder, safe=":/@")).path.rstrip("/").count("/")
         self._prefix = rf"^[^:]*:(?://[^/]*)?(?:/[^/]*){{{depth}}}/"
         if only is not None:
-            self._roots = [f"{self.folder}/{name}" for name in only if not _needs_fetching(name)]
+            self._open([f"{self.folder}/{name}" for name in only if not _needs_fetching(name)])
         elif paths.exists(spark, self.folder):
             file_count, total_bytes = paths.folder_size(spark, self.folder)
             share = 2 * total_bytes // spark.sparkContext.defaultParallelism
             self._whole_file_bytes = min(whole_file_bytes, max(share, _MIN_SPLIT_FILE_BYTES))
-            self._roots = [self.folder]
+            self._open([self.folder])
             only = self._list(file_count)
         else:
-            self._roots, only = [], []
-        self.names = sorted(name for name in only if re.fullmatch(pattern, name))
+            self._open([])
+        self.names = sorted(name for name in only or () if re.fullmatch(pattern, name))
+
+    def ending_in(self, suffix: str) -> FileSet:
+        """The files whose names end in ``suffix``. Reading them never opens the others."""
+        subset = copy.copy(self)
+        subset.names = [name for name in self.names if name.endswith(suffix)]
+        subset._pattern = f"(?:{self._pattern})(?<={re.escape(suffix)})"
+        return subset
 
     def listing(self) -> DataFrame:
         """The ``name`` of every file."""
@@ -87,7 +94,6 @@ class FileSet:
         text = F.regexp_replace(F.col("content").cast("string"), r"^\x{FEFF}", "")
         return small.select("name", text.alias("text"))
 
-    @cached_property
     def has_large_files(self) -> bool:
         """Whether any file is too large for :meth:`small_texts`."""
         return not self._binary_files.where(F.col("size") > self._whole_file_bytes).isEmpty()
@@ -98,7 +104,7 @@ class FileSet:
         ``(split, seq)`` orders the pieces of a file, and a split holds a bounded number of bytes.
         """
         pieces = self._load("text", "value", lineSep=separator).withColumnRenamed("value", "piece")
-        large = pieces.where(F.col("size") > self._whole_file_bytes)
+        large = pieces.where(self._is_member() & (F.col("size") > self._whole_file_bytes))
         return large.withColumn("seq", F.monotonically_increasing_id())
 
     def lines(self, *, skip_blank: bool = False) -> DataFrame:
@@ -110,7 +116,7 @@ class FileSet:
         kept = F.filter(F.split(F.regexp_replace("text", r"\n\z", ""), "\n"), is_kept)
         lines = self.small_texts().select("name", F.posexplode(kept))
         lines = lines.selectExpr("name", "pos + 1L AS line_no", "col AS line")
-        if not self.has_large_files:
+        if not self.has_large_files():
             return lines
         pieces = self.large_pieces("\n").where(is_kept(F.col("piece")))
         numbered = running_totals(
@@ -120,7 +126,7 @@ class FileSet:
 
     def _list(self, file_count: int) -> list[str]:
         """The names that Spark lists, completed by a walk if it has skipped some."""
-        names = [re.sub(self._prefix, "", path) for path in paths.input_files(self._binary_files)]
+        names = [re.sub(self._prefix, "", path) for path in paths.input_files(self._scan)]
         if len(names) == file_count:
             return names
         found = paths.walk(self.spark, self.folder, {f"{self.folder}/{name}" for name in names})
@@ -134,19 +140,26 @@ class FileSet:
         others = list(filter(_needs_fetching, self.names))
         return contents.union(fetch_files(self._named(others), self.folder)) if others else contents
 
-    @cached_property
+    def _open(self, roots: list[str]) -> None:
+        """Have Spark list the given folder or files, once."""
+        self._roots = roots
+        columns = {"name": "string", "size": "bigint", "content": "binary"}
+        self._scan = self._load("binaryFile", "content") if roots else no_rows(self.spark, columns)
+
+    @property
     def _binary_files(self) -> DataFrame:
-        if not self._roots:
-            return no_rows(self.spark, {"name": "string", "size": "bigint", "content": "binary"})
-        return self._load("binaryFile", "content")
+        return self._scan.where(self._is_member())
+
+    def _is_member(self) -> Column:
+        """True for the set's files that Spark can open. It is tested before a file is opened."""
+        return F.col("name").rlike(rf"^(?!(?:.*/)?[_.]|.*:)(?:{self._pattern})\z")
 
     def _load(self, file_format: str, column: str, **options: str) -> DataFrame:
         reader = self.spark.read.format(file_format).options(recursiveFileLookup=True, **options)
         encoded = F.regexp_replace("_metadata.file_path", self._prefix, "")
-        files = reader.load([paths.escape_glob(root) for root in self._roots]).select(
+        return reader.load([paths.escape_glob(root) for root in self._roots]).select(
             F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("name"),
             F.col("_metadata.file_size").alias("size"),
             F.col("_metadata.file_block_start").alias("split"),
             column,
         )
-        return files.where(F.col("name").rlike(rf"^(?!(?:.*/)?[_.]|.*:)(?:{self._pattern})\z"))

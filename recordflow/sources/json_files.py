@@ -22,7 +22,6 @@ ship_to_executors(__name__)
 
 JSON_NAMES = r"[^/]*\.jsonl?"
 
-_IS_ARRAY_FILE = "endswith(name, '.json')"
 _JSON_WHITE_SPACE = " \t\r\n"
 _PUNCTUATION = re.compile(rf"[{_JSON_WHITE_SPACE}]*([\[,\]]?)[{_JSON_WHITE_SPACE}]*")
 
@@ -33,10 +32,10 @@ def read_json_files(files: FileSet, *, arrays: bool = True) -> ParsedFiles:
     Other records are rejected but keep their positions. A ``.json`` file that is not one valid
     array gives nothing. Without ``arrays``, every file is read line by line.
     """
-    records = files.lines(skip_blank=True)
-    in_array_file = F.expr(_IS_ARRAY_FILE) if arrays else F.lit(False)
+    records = (files.ending_in(".jsonl") if arrays else files).lines(skip_blank=True)
     if arrays:
-        records = records.where(~in_array_file).union(_array_elements(files))
+        records = records.union(_array_elements(files.ending_in(".json")))
+    in_array_file = F.col("name").endswith(".json") & arrays
     records = records.toDF("name", "row_number", "data")
     records = records.withColumn("data", F.btrim("data", F.lit(_JSON_WHITE_SPACE)))
     normalized = F.col("normalized")
@@ -96,17 +95,15 @@ def _split_arrays(texts: pa.Array) -> pa.Array:
 
 def _array_elements(files: FileSet) -> DataFrame:
     """The ``(name, position, element)`` of the array files. A null element marks a broken file."""
-    small = files.small_texts().where(_IS_ARRAY_FILE)
-    elements = small.select("name", F.posexplode(_split_arrays("text")))
-    empty = files.empty_files().where(_IS_ARRAY_FILE)
-    elements = elements.selectExpr("name", "pos + 1L", "col").union(_broken(empty))
-    return elements.union(_large_array_elements(files)) if files.has_large_files else elements
+    elements = files.small_texts().select("name", F.posexplode(_split_arrays("text")))
+    elements = elements.selectExpr("name", "pos + 1L", "col").union(_broken(files.empty_files()))
+    return elements.union(_large_array_elements(files)) if files.has_large_files() else elements
 
 
 def _large_array_elements(files: FileSet) -> DataFrame:
     """Cut large arrays at every comma, then rejoin the pieces between top-level commas."""
     quotes = F.regexp_count(F.regexp_replace("piece", r"\\.", ""), F.lit('"'))
-    pieces = files.large_pieces(",").where(_IS_ARRAY_FILE)
+    pieces = files.large_pieces(",")
     pieces = with_quote_state(pieces, quotes % 2 == 1, quotes % 2 == 0)
 
     reopened = F.expr("""if(starts_quoted, '"' || piece, piece)""")

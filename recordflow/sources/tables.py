@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from recordflow import paths
 from recordflow.execution import no_rows, observed
 from recordflow.operators.grouping import last_per_key
+from recordflow.operators.keys import relevant_to
 from recordflow.schemas import Schema, conform, ddl
 
 # After this many writes on top of an upsert, the table is rewritten as one plain copy.
@@ -114,7 +115,10 @@ class Table:
     ) -> dict:
         """Fold increments into the stored totals of their keys. ``totals`` names the aggregates."""
         combined = [total(name).alias(name) for name, total in totals.items()]
-        both = increments.withColumn("_new", F.lit(True)).unionByName(self.read(), True)
+        stored = relevant_to(self.read(), increments.select(*self.key).distinct(), self.key)
+        both = increments.withColumn("_new", F.lit(True)).unionByName(
+            stored, allowMissingColumns=True
+        )
         changed = both.groupBy(*self.key).agg(*combined, F.bool_or("_new").alias("_new"))
         return self.upsert(changed.where("_new"), tag)
 

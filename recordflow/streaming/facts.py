@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.values import utc_date
 from recordflow.operators import staging
+from recordflow.operators.keys import absent_from
 from recordflow.plans import layers
 from recordflow.plans.warehouse import Run, Warehouse
 from recordflow.registry import REQUESTS, DatasetSpec
@@ -66,7 +67,7 @@ def count_new_requests(warehouse: Warehouse, late_after_days: int = 30) -> None:
             F.lit(1).alias("requests"),
             is_late.cast("int").alias("late_requests"),
         )
-        new = counted.append(requests.join(counted.read(), counted.key, "left_anti"), tag)["rows"]
+        new = counted.append(absent_from(requests, counted.read(), counted.key), tag)["rows"]
         increments = counted.read_tag(tag).select(*counts.schema).dropna(subset=counts.key)
         updated = counts.accumulate(increments, {"requests": F.sum, "late_requests": F.sum}, tag)
         run.log(REQUESTS.name, "counts", rows_inserted=new, rows_updated=updated["rows"])
