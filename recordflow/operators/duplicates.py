@@ -36,8 +36,8 @@ def exact_copies(corpus: DataFrame) -> DataFrame:
     return repeated.selectExpr("emb_id", "group_first AS duplicate_of")
 
 
-def mark_tiers(corpus: DataFrame, rule: NearRule) -> DataFrame:
-    """Add ``tier`` and ``duplicate_of``. Each tier sees only the rows that earlier ones left."""
+def tier_marks(corpus: DataFrame, rule: NearRule) -> DataFrame:
+    """``(emb_id, duplicate_of, tier)`` per duplicate. A tier sees what earlier ones left."""
     exact = materialize(exact_copies(corpus).withColumn("tier", F.lit("exact")))
     unmarked = located(corpus).join(exact, "emb_id", "left_anti")
 
@@ -47,8 +47,12 @@ def mark_tiers(corpus: DataFrame, rule: NearRule) -> DataFrame:
 
     fuzzy = fuzzy_keys.lowest_partners(unmarked).where("partner_id < emb_id")
     fuzzy = fuzzy.selectExpr("emb_id", "partner_id AS duplicate_of", "'fuzzy' AS tier")
-    marks = exact.unionByName(near).unionByName(fuzzy)
-    return corpus.join(marks, "emb_id", "left").fillna({"tier": "kept"})
+    return exact.unionByName(near).unionByName(fuzzy)
+
+
+def with_tier(rows: DataFrame, marks: DataFrame) -> DataFrame:
+    """Add ``tier`` and ``duplicate_of`` to rows with an ``emb_id``. Unmarked ones are ``kept``."""
+    return rows.join(marks, "emb_id", "left").fillna({"tier": "kept"})
 
 
 def tier_counts() -> dict[str, Column]:
@@ -56,12 +60,11 @@ def tier_counts() -> dict[str, Column]:
     return {f"{tier}_rows": F.count_if(F.col("tier") == tier) for tier in TIERS}
 
 
-def tier_metrics(marked: DataFrame) -> DataFrame:
+def tier_metrics(corpus: DataFrame, marks: DataFrame) -> DataFrame:
     """The rows in each tier, per source file (``scope`` file) and overall (``scope`` all)."""
     counts = {"input_rows": F.count("*")} | tier_counts()
-    by_file = (
-        with_metadata(marked, "source_file").fillna({"source_file": ""}).groupBy("source_file")
-    )
+    files = with_metadata(corpus, "source_file").fillna({"source_file": ""})
+    by_file = with_tier(files, marks).groupBy("source_file")
     per_file = materialize(by_file.agg(*(count.alias(name) for name, count in counts.items())))
     overall = per_file.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts))
     return per_file.selectExpr("'file' AS scope", "*").unionByName(
@@ -106,7 +109,7 @@ def chain_roots(corpus: DataFrame, rule: NearRule) -> DataFrame:
     )
 
 
-def review_fuzzy_pairs(corpus: DataFrame, rule: NearRule) -> DataFrame:
+def confirm_fuzzy_pairs(corpus: DataFrame, rule: NearRule) -> DataFrame:
     """Each pair of ids one edit apart, its ``cos``, and whether that confirms a duplicate.
 
     Two unrelated requests can get consecutive ids at one address on one day. Their vectors differ.

@@ -59,10 +59,10 @@ def bad_months(
     return held.withColumnRenamed("holder_id", "supervisor_id")
 
 
-def measure_pairs(judged_votes: DataFrame, months: DataFrame) -> DataFrame:
-    """The measures of each supervisor and subject, from judged votes and bad months."""
+def measure_pairs(votes_with_stance: DataFrame, months: DataFrame) -> DataFrame:
+    """The measures of each supervisor and subject, from votes and bad months."""
     conduct = (
-        judged_votes.where("subject IS NOT NULL")
+        votes_with_stance.where("subject IS NOT NULL")
         .groupBy(*PAIR)
         .agg(
             *behavior_measures(),
@@ -95,11 +95,13 @@ def raise_flashpoints(
 
 
 def receipts_behind(
-    flashpoints: DataFrame, judged_votes: DataFrame, months: DataFrame
+    flashpoints: DataFrame, votes_with_stance: DataFrame, months: DataFrame
 ) -> DataFrame:
     """The votes and district-months that the flashpoints count, each with its ``kind``."""
     kind = F.when(F.col("contradicts"), "contradiction").when(F.col("vote") == "absent", "absence")
-    votes = judged_votes.select(*PAIR, kind.alias("kind"), "file_no", "vote_date", "source_file")
+    votes = votes_with_stance.select(
+        *PAIR, kind.alias("kind"), "file_no", "vote_date", "source_file"
+    )
     receipts = votes.where("kind IS NOT NULL").unionByName(
         months.withColumn("kind", F.lit("outcome")), allowMissingColumns=True
     )

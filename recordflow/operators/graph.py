@@ -31,7 +31,7 @@ def lowest_connected(count: int, left: np.ndarray, right: np.ndarray) -> np.ndar
 def connected_components(links: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """For two columns of linked ids, ``(node, root)`` with the lowest id of each node's component.
 
-    Each task contracts its own share of the links to stars. Where a node ends up in the stars of
+    Each task reduces its own share of the links to stars. Where a node ends up in the stars of
     several tasks, their centres are linked, and that smaller graph is solved in the same way. The
     links are cut into ranges, so a node with a great many of them is shared between tasks.
     """
@@ -41,7 +41,7 @@ def connected_components(links: DataFrame, chunk_rows: int = CHUNK_ROWS) -> Data
         .selectExpr("stack(2, a, b, b, a) AS (node, other)")
         .repartitionByRange("node", "other")
         .sortWithinPartitions("node", "other")
-        .mapInArrow(lambda batches: _contract(batches, chunk_rows), "node bigint, centre bigint")
+        .mapInArrow(lambda batches: _to_stars(batches, chunk_rows), "node bigint, centre bigint")
     )
     stars, disputes = materialize_and_count(
         stars.withColumn("root", F.min("centre").over(Window.partitionBy("node"))).distinct(),
@@ -92,7 +92,7 @@ def _chunks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[np.ndarray
         yield held
 
 
-def _contract(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+def _to_stars(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
     for chunk in _chunks(batches, rows):
         nodes, (left, right) = np.unique(chunk, return_inverse=True)
         yield pa.record_batch(

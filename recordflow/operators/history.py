@@ -85,7 +85,10 @@ def continue_history(stored: DataFrame, observed: DataFrame, key: str, value: st
 
 
 def as_of_join(rows: DataFrame, intervals: DataFrame, key: Sequence[str], day: str) -> DataFrame:
-    """Add to each row the interval of its key that covers ``day``. Intervals must not overlap."""
+    """Add to each row the interval of its key that covers ``day``. Intervals must not overlap.
+
+    A row is tested against each interval of its key, which suits the short histories of dimensions.
+    """
     renamed = {name: f"_interval_{name}" for name in key}
     same_key = [F.col(name) == F.col(alias) for name, alias in renamed.items()]
     joined = rows.join(intervals.withColumnsRenamed(renamed), [*same_key, covers(day)], "left")

@@ -64,10 +64,5 @@ def hits_to_cases(hits: DataFrame, corpus: DataFrame, facts: DataFrame) -> DataF
     The facts are cut down to the hits' cases before the outer join, which could not do so itself.
     """
     hits = materialize(materialize(hits).join(corpus.select("emb_id", "case_id"), "emb_id"))
-    cases = facts.withColumnRenamed("service_request_id", "case_id").join(
-        hits, "case_id", "left_semi"
-    )
-    return (
-        hits.join(cases.withColumn("linked", F.lit(True)), "case_id", "left")
-        .fillna({"linked": False})
-    )
+    cases = facts.join(hits, "case_id", "left_semi").withColumn("linked", F.lit(True))
+    return hits.join(cases, "case_id", "left").fillna({"linked": False})

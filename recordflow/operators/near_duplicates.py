@@ -1,4 +1,4 @@
-"""Find requests that repeat another at the same address within days, judged by their vectors.
+"""Find requests that repeat another at the same address within days, going by their vectors.
 
 The result is exact, and no pair of rows is ever formed in Spark. Rows are sent to bounded tiles,
 such that any two that can match share one, and a tile is compared with matrix products.
@@ -35,8 +35,11 @@ ship_to_executors(__name__)
 
 # Rows per matrix product, which bounds the memory of a task.
 _BAND_ROWS = 256
+# Pivots are chosen from this many vectors. The choice affects the work, never the result.
 _PIVOT_SEEDS = 4096
 _PIVOT_COUNTS = (1, 4, 16, 64, 256)
+# Pruning errs on the safe side by this much, which is far above any floating-point error.
+_SLACK = 1e-6
 
 _ROW = ["emb_id", "day", "embedding"]
 
@@ -51,7 +54,7 @@ class NearRule:
     dimension: int
     min_cos: float = 0.98
     days: int = 3
-    shard_rows: int = 2048
+    shard_rows: int = 4096
 
     def __post_init__(self) -> None:
         if not 0 <= self.min_cos < 1 or self.days < 0:
@@ -69,6 +72,7 @@ def earliest_matches(requests: DataFrame, rule: NearRule) -> DataFrame:
         lambda batches: _earliest_in_tiles(batches, rule),
         "emb_id bigint, day int, duplicate_of bigint, cos double",
     )
+    # The first central row of a day can be in a tile twice, and then matches itself.
     found = found.where("emb_id != duplicate_of")
     earliest = found.groupBy("emb_id").agg(F.expr("min(struct(day, duplicate_of, cos)) AS first"))
     if copies is not None:
@@ -158,14 +162,13 @@ def _regions(
     distance of the plane between those pivots. Two vectors within half the matching angle of one
     pivot, the central ones, always match.
     """
-    slack = 1e-9
     half_distance = math.sqrt(2 - 2 * rule.min_cos) / 2
     closeness = units @ pivots.T
     nearest = closeness.argmax(axis=1)
     pivot_distances = np.sqrt(np.maximum(2 - 2 * pivots @ pivots.T, 0))
     lead = closeness.max(axis=1, keepdims=True) - closeness
-    member = lead <= half_distance * pivot_distances[nearest] + math.sqrt(slack)
-    return member, closeness > math.cos(math.acos(rule.min_cos) / 2) + slack
+    member = lead <= half_distance * pivot_distances[nearest] + _SLACK
+    return member, closeness > math.cos(math.acos(rule.min_cos) / 2) + _SLACK
 
 
 def _choose_pivots(seeds: np.ndarray, rule: NearRule) -> np.ndarray:
@@ -268,9 +271,15 @@ def _links_in_tiles(batches: Iterator[pa.RecordBatch], rule: NearRule) -> Iterat
     for tiles in _whole_tiles(batches):
         group = np.arange(len(tiles))
         for rows, candidates, _, matches in _bands(tiles, rule):
-            row, candidate = np.nonzero(matches)
-            merged = lowest_connected(len(tiles), group[rows[row]], group[candidates[candidate]])
-            group = merged[group]
+            # Among many copies, each row's first match leaves almost no other pair to follow.
+            matched = matches.any(axis=1)
+            group = _merge(group, rows[matched], candidates[matches[matched].argmax(axis=1)])
+            row, candidate = np.nonzero(matches & (group[rows, None] != group[candidates]))
+            group = _merge(group, rows[row], candidates[candidate])
         linked = np.flatnonzero(group != np.arange(len(tiles)))
         ids = tiles["emb_id"]
         yield pa.record_batch({"emb_id": ids.take(linked), "linked_id": ids.take(group[linked])})
+
+
+def _merge(group: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return lowest_connected(len(group), group[left], group[right])[group]

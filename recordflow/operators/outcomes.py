@@ -52,7 +52,7 @@ def monthly_completions(permits: DataFrame) -> DataFrame:
 def swings(monthly: DataFrame, measure: str, rule: SwingRule = SwingRule()) -> DataFrame:
     """The district-months that ``surge`` above or ``drop`` below their positive ``baseline``.
 
-    Months without a row count 0, and the first months on record are not judged. Each month is
+    Months without a row count 0, and the first months on record are never flagged. Each month is
     handed to the months whose baseline it is part of, so no calendar of empty months is needed.
     Comparisons are made in whole numbers: a count right on a threshold is not a swing.
     """

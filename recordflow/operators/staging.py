@@ -110,9 +110,14 @@ def latest_versions(rows: DataFrame, spec: DatasetSpec, **aggregates: Column) ->
     return last_per_key(with_core_key(rows, spec), spec.core_key, LANDING_ORDER, **aggregates)
 
 
-def first_state(landing: DataFrame, spec: DatasetSpec) -> DataFrame:
-    """Each business key as it was first delivered, straight from landed records."""
-    return first_versions(accepted(typed_records(landing, spec)), spec)
+def first_state(landing: DataFrame, spec: DatasetSpec, *fields: str) -> DataFrame:
+    """Each business key as it was first delivered, straight from landed records.
+
+    Naming the ``fields`` that are needed keeps the others out of the shuffle.
+    """
+    rows = with_core_key(accepted(typed_records(landing, spec)), spec)
+    kept = dict.fromkeys([*spec.core_key, *(fields or spec.fields), *LANDING_ORDER])
+    return first_per_key(rows.select(*kept), spec.core_key, LANDING_ORDER)
 
 
 def current_state(landing: DataFrame, spec: DatasetSpec) -> DataFrame:

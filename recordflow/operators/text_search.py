@@ -71,7 +71,7 @@ def find_matches(
         .withColumn("anchors", F.array_intersect(anchors, "words"))
         .selectExpr("* EXCEPT (text, anchors)", "explode_outer(anchors) AS anchor")
         .join(F.broadcast(queries), "anchor")
-        .where("size(array_except(terms, words)) = 0")
+        .where("size(array_intersect(words, terms)) = size(terms)")
         .selectExpr(
             "* EXCEPT (anchor, words)",
             "size(words) AS length",

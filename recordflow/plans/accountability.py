@@ -20,29 +20,29 @@ def load_votes(run: Run, records: DataFrame, supervisors: DataFrame, files: Data
 
 def store_flashpoints(
     run: Run,
-    judged_votes: DataFrame,
+    votes_with_stance: DataFrame,
     bad_months: DataFrame,
     *,
     absence_share: float = 0.1,
     min_tiers: int = 2,
 ) -> DataFrame:
     """Rewrite the flashpoints table and the table of their receipts. Return the flashpoints."""
-    judged_votes, bad_months = concurrently(
-        run.warehouse.spark, lambda: materialize(judged_votes), lambda: materialize(bad_months)
+    votes_with_stance, bad_months = concurrently(
+        run.warehouse.spark, lambda: materialize(votes_with_stance), lambda: materialize(bad_months)
     )
-    measures = flashpoints.measure_pairs(judged_votes, bad_months)
+    measures = flashpoints.measure_pairs(votes_with_stance, bad_months)
     raised = flashpoints.raise_flashpoints(measures, absence_share, min_tiers)
     stored = run.rewrite("flashpoints", "marts/flashpoints", raised)
-    receipts = flashpoints.receipts_behind(stored, judged_votes, bad_months)
+    receipts = flashpoints.receipts_behind(stored, votes_with_stance, bad_months)
     run.rewrite("flashpoints", "marts/flashpoint_receipts", receipts)
     return stored
 
 
 def apply_rulebook(
-    run: Run, rulebook: Rulebook, judged_votes: DataFrame, bad_months: DataFrame
+    run: Run, rulebook: Rulebook, votes_with_stance: DataFrame, bad_months: DataFrame
 ) -> DataFrame:
     """Store and return a rulebook's findings. It must first pass all of its golden cases."""
-    measures = materialize(flashpoints.measure_pairs(judged_votes, bad_months))
+    measures = materialize(flashpoints.measure_pairs(votes_with_stance, bad_months))
     validation = run.rewrite("flashpoints", "audit/golden_cases", rulebook.validate(measures))
     if failed := validation.where("NOT passed").orderBy("golden_case").first():
         raise DataQualityError(f"The rules fail a golden case: {failed.asDict()}")

@@ -72,16 +72,17 @@ def embed_requests(
 def mark_duplicates(run: Run, corpus: DataFrame, rule: NearRule) -> DataFrame:
     """Store and return the duplicate tier of every row."""
     table = run.warehouse.table("search/duplicate_marks", DUPLICATE_MARKS)
-    written = table.replace(duplicates.mark_tiers(corpus, rule), **duplicates.tier_counts())
+    marked = duplicates.with_tier(corpus, duplicates.tier_marks(corpus, rule))
+    written = table.replace(marked, **duplicates.tier_counts())
     for tier in duplicates.TIERS:
         run.log(REQUESTS.name, "duplicates", detail=tier, rows_inserted=written[f"{tier}_rows"])
     return table.read()
 
 
-def record_duplicate_metrics(run: Run, marked: DataFrame) -> DataFrame:
+def record_duplicate_metrics(run: Run, corpus: DataFrame, marks: DataFrame) -> DataFrame:
     """Append this run's rows per duplicate tier to their history, and return them."""
     table = run.warehouse.table("audit/duplicate_metrics", DUPLICATE_METRICS)
-    table.append(run.stamp(duplicates.tier_metrics(marked), "run_at"))
+    table.append(run.stamp(duplicates.tier_metrics(corpus, marks), "run_at"))
     return table.read().where(F.col("run_at") == run.at).drop("run_at")
 
 

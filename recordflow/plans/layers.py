@@ -24,6 +24,7 @@ from recordflow.registry import DATASETS, DatasetSpec, Registry
 from recordflow.sources.csv_files import CSV_NAMES, read_csv_files
 from recordflow.sources.files import FileSet
 from recordflow.sources.json_files import JSON_NAMES, read_json_files
+from recordflow.sources.parsed import ParsedFiles
 
 _FILE_NAMES = {"csv": CSV_NAMES, "json": JSON_NAMES, "json_lines": JSON_NAMES}
 _FILE_READERS = {
@@ -77,14 +78,7 @@ def land_files(
     """
     parsed = _FILE_READERS[spec.file_format](files)
     if not dry_run:
-        landing = run.warehouse.landing(spec)
-        stored = landing.count()
-        if parsed.rejects is not None:
-            set_aside(run, spec, "landing", run.stamp(parsed.rejects, "landed_at"), tag)
-        landed = landing.append(run.stamp(parsed.records), tag)["rows"]
-        run.log(
-            spec.name, "landing", rows_read=landed, rows_inserted=landed, rows_total=stored + landed
-        )
+        _append_to_landing(run, spec, parsed, tag)
     status = F.when(F.isnotnull("problem"), "failed").otherwise("prepared" if dry_run else "loaded")
     report = run.stamp(parsed.report.withColumn("status", status), "run_at", dataset=spec.name)
     run.warehouse.file_log().append(report, tag)
@@ -127,17 +121,17 @@ def load_staging(
     if landing is None:
         landing = run.warehouse.landing(spec).read()
     stored = run.warehouse.staging(spec).count()
-    typed = staging.typed_records(landing, spec)
-    with cached(typed.withColumn("data", F.expr(f"if({staging.SET_ASIDE}, data, NULL)"))) as typed:
-        counts = count_verdicts(typed)
-        faulty = typed.where(staging.SET_ASIDE)
-        if strict and counts["rows_set_aside"]:
-            raise _refusal(spec, faulty)
-        inserted, _ = concurrently(
-            typed.sparkSession,
-            lambda: insert_versions(run, spec, staging.accepted(typed), tag),
-            lambda: counts["rows_set_aside"] and set_aside(run, spec, "staging", faulty),
-        )
+    # Only quarantine needs the original text, so it is left out of the cache for all other rows.
+    original = F.when(F.expr(staging.SET_ASIDE), F.col("data"))
+    with cached(staging.typed_records(landing, spec).withColumn("data", original)) as typed:
+        counts = _count_verdicts(typed)
+        writes = [partial(insert_versions, run, spec, staging.accepted(typed), tag)]
+        if counts["rows_set_aside"]:
+            faulty = typed.where(staging.SET_ASIDE)
+            if strict:
+                raise _refusal(spec, faulty)
+            writes.append(partial(set_aside, run, spec, "staging", faulty))
+        inserted, *_ = concurrently(typed.sparkSession, *writes)
     run.log(spec.name, "staging", **counts, rows_inserted=inserted, rows_total=stored + inserted)
     return inserted
 
@@ -209,16 +203,6 @@ def check_staging(run: Run, spec: DatasetSpec) -> bool:
     return passed
 
 
-def count_verdicts(typed: DataFrame) -> dict[str, int]:
-    """The audit counts of typed records."""
-    counts = typed.selectExpr(
-        "count(*) AS rows_read",
-        f"count_if({staging.DROPPED}) AS rows_dropped",
-        f"count_if({staging.SET_ASIDE}) AS rows_set_aside",
-    )
-    return counts.first().asDict()
-
-
 def insert_versions(run: Run, spec: DatasetSpec, rows: DataFrame, tag: str = "") -> int:
     """Insert the contents that staging lacks, each from its earliest delivery."""
     table = run.warehouse.staging(spec)
@@ -244,6 +228,34 @@ def set_aside(run: Run, spec: DatasetSpec, stage: str, rows: DataFrame, tag: str
     return table.append(new, tag)["rows"]
 
 
+def _append_to_landing(run: Run, spec: DatasetSpec, parsed: ParsedFiles, tag: str) -> None:
+    landing = run.warehouse.landing(spec)
+    stored = landing.count()
+    writes = [partial(landing.append, run.stamp(parsed.records), tag)]
+    if parsed.rejects is not None:
+        rejects = run.stamp(parsed.rejects, "landed_at")
+        writes.append(partial(set_aside, run, spec, "landing", rejects, tag))
+    written, *rejected = concurrently(landing.spark, *writes)
+    run.log(
+        spec.name,
+        "landing",
+        rows_read=written["rows"] + sum(rejected),
+        rows_set_aside=sum(rejected),
+        rows_inserted=written["rows"],
+        rows_total=stored + written["rows"],
+    )
+
+
+def _count_verdicts(typed: DataFrame) -> dict[str, int]:
+    """The audit counts of typed records."""
+    counts = typed.selectExpr(
+        "count(*) AS rows_read",
+        f"count_if({staging.DROPPED}) AS rows_dropped",
+        f"count_if({staging.SET_ASIDE}) AS rows_set_aside",
+    )
+    return counts.first().asDict()
+
+
 def _refusal(spec: DatasetSpec, faulty: DataFrame) -> DataQualityError:
     first = faulty.orderBy(*staging.LANDING_ORDER).first()
     return DataQualityError(

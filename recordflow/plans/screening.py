@@ -48,18 +48,18 @@ def screen_landing(run: Run, spec: DatasetSpec, landing: DataFrame) -> None:
     Every test is made on every record, and missing and blank keys count as faults.
     """
     typed = staging.typed_records(landing, replace(spec, on_missing_key="set_aside"))
-    judged = quality.with_orphans(typed, run.warehouse.parents(spec)).select(
+    tested = quality.with_orphans(typed, run.warehouse.parents(spec)).select(
         *schemas.LINEAGE,
         "data",
         F.concat_ws(",", empty_to_null("reasons"), empty_to_null("orphans")).alias("reasons"),
     )
-    with cached(judged) as judged:
-        tally = judged.select(F.explode(F.split("reasons", ",")).alias("reason")).groupBy("reason")
+    with cached(tested) as tested:
+        tally = tested.select(F.explode(F.split("reasons", ",")).alias("reason")).groupBy("reason")
         for reason, rows in tally.count().where("reason != ''").collect():
             run.log(spec.name, "screening", detail=reason, rows_set_aside=rows)
-        rejected = layers.set_aside(run, spec, "screening", judged.where("reasons != ''"))
+        rejected = layers.set_aside(run, spec, "screening", tested.where("reasons != ''"))
         table = screened_landing(run.warehouse, spec)
-        good = judged.where("reasons = ''").withColumnRenamed("landed_at", "ingested_at")
+        good = tested.where("reasons = ''").withColumnRenamed("landed_at", "ingested_at")
         passed = table.append(absent_from(good, table.read(), table.key))["rows"]
     run.log(spec.name, "screening", rows_set_aside=rejected, rows_inserted=passed)
 
@@ -68,7 +68,7 @@ def load_whole_deliveries(run: Run, spec: DatasetSpec, landing: DataFrame) -> Da
     """Load each delivery all or nothing, and return the stored verdicts.
 
     One unreadable value keeps a delivery out of staging, and one unknown dimension member keeps it
-    out of core. All deliveries are judged in one pass before anything is written.
+    out of core. All deliveries are tested in one pass before anything is written.
     """
     delivery = ["source_file", "landed_at"]
     typed = quality.with_orphans(staging.typed_records(landing, spec), run.warehouse.parents(spec))

@@ -76,6 +76,10 @@ class Warehouse:
         """For each of a dataset's foreign keys, the dimension that must hold its values."""
         return {column: self.dimension(name).read() for column, name in spec.foreign_keys.items()}
 
+    def derived(self, name: str) -> DataFrame:
+        """The latest copy of a table that :meth:`Run.rewrite` writes, such as ``core/votes``."""
+        return self.spark.read.parquet(paths.escape_glob(self.table(name, {}).latest_folder()))
+
     def audit_log(self) -> Table:
         """What each stage of each run read and wrote."""
         return self.table("audit/stages", schemas.AUDIT)

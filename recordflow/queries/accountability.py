@@ -36,7 +36,7 @@ def committee_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def platform_contradictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the votes cast against the supervisor's standing campaign position."""
-    contradictions = judged_votes(Inputs(spark, data_dir)).where("contradicts")
+    contradictions = votes_with_stance(Inputs(spark, data_dir)).where("contradicts")
     return contradictions.select(
         "supervisor_id", "file_no", "vote_date", "subject", "vote", "stance", "stated_date"
     )
@@ -101,7 +101,7 @@ def flashpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise a flashpoint where at least two independent kinds of evidence point at a supervisor."""
     inputs = Inputs(spark, data_dir)
     with new_warehouse(inputs, "flashpoints").run() as run:
-        return accountability.store_flashpoints(run, judged_votes(inputs), _bad_months(inputs))
+        return accountability.store_flashpoints(run, votes_with_stance(inputs), _bad_months(inputs))
 
 
 def flashpoint_rule_engine(
@@ -111,7 +111,7 @@ def flashpoint_rule_engine(
     inputs, rulebook = Inputs(spark, data_dir), Rulebook.load(rules_file)
     with new_warehouse(inputs, "rules").run() as run:
         return accountability.apply_rulebook(
-            run, rulebook, judged_votes(inputs), _bad_months(inputs)
+            run, rulebook, votes_with_stance(inputs), _bad_months(inputs)
         )
 
 
@@ -120,13 +120,14 @@ def settled_votes(inputs: Inputs) -> DataFrame:
     return votes.normalize_votes(inputs.vote_records(), inputs["supervisors"], inputs["vote_files"])
 
 
-def judged_votes(inputs: Inputs) -> DataFrame:
+def votes_with_stance(inputs: Inputs) -> DataFrame:
     """The settled votes, each with the campaign position that stood at the time."""
     return votes.with_standing_position(settled_votes(inputs), inputs["campaign_positions"])
 
 
 def _requests(inputs: Inputs) -> DataFrame:
-    return staging.first_state(inputs.archive("requests"), REQUESTS)
+    landing = inputs.archive("requests")
+    return staging.first_state(landing, REQUESTS, "opened_date", "district", "address")
 
 
 def _offences(inputs: Inputs) -> DataFrame:

@@ -1,6 +1,7 @@
 """The results of ``queries.archives`` in DuckDB SQL. Hashes of an open form are left out."""
 
 from recordflow.queries.common_sql import (
+    IS_OBJECT,
     LANDING_ORDER,
     LATEST_FIRST,
     NO_ORPHAN,
@@ -35,7 +36,7 @@ typed_requests AS (
            {_clean("agency_notes")} AS agency_notes,
            {as_integer(_clean("district"))} AS district
     FROM archive_landing
-    WHERE dataset = 'requests' AND json_type(if(json_valid(data), data, NULL)) = 'OBJECT'
+    WHERE dataset = 'requests' AND {IS_OBJECT}
       AND ({_clean("opened_date")} IS NULL OR opened_date IS NOT NULL)
       AND ({_clean("district")} IS NULL OR district IS NOT NULL)),
 request_facts AS (
@@ -118,23 +119,23 @@ QUALIFY row_number() OVER (PARTITION BY dataset, record_key, sub_key ORDER BY {L
 """
 
 # Eviction records are flat, so sorting their top-level names makes them canonical.
-REPEATED_EVICTION_RECORDS = """
+REPEATED_EVICTION_RECORDS = f"""
 SELECT md5(canonical) AS content_md5, canonical, count(*) AS landed_rows,
        count(DISTINCT source_file) AS source_files
-FROM (SELECT source_file,
-             (SELECT '{' || coalesce(string_agg(to_json(key) || ':' || value, ',' ORDER BY key), '')
-                     || '}' FROM json_each(data)) AS canonical
-      FROM eviction_landing WHERE json_valid(data))
+FROM (SELECT source_file, if({IS_OBJECT}, concat('{{', members, '}}'), json(data)::TEXT) canonical
+      FROM (SELECT *, (SELECT string_agg(to_json(key) || ':' || value, ',' ORDER BY key)
+                       FROM json_each(data)) AS members
+            FROM eviction_landing WHERE json_valid(data)))
 GROUP BY canonical HAVING count(*) > 1
 """
 
-FIELD_PROFILE_WITH_EXACT_COUNTS = """
+FIELD_PROFILE_WITH_EXACT_COUNTS = f"""
 SELECT dataset, key AS field_name, count(*) AS present_rows,
        count(*) FILTER (type = 'NULL') AS null_rows,
        count(*) FILTER (type = 'VARCHAR' AND trim(value ->> '$', ' ') = '') AS blank_rows,
        count(*) FILTER (type IN ('OBJECT', 'ARRAY')) AS nested_rows,
        count(DISTINCT value ->> '$') FILTER (type NOT IN ('OBJECT', 'ARRAY')) AS distinct_values
-FROM (FROM archive_landing WHERE json_type(if(json_valid(data), data, NULL)) = 'OBJECT'),
+FROM (FROM archive_landing WHERE {IS_OBJECT}),
      json_each(data)
 GROUP BY ALL
 """

@@ -4,6 +4,7 @@ LANDING_ORDER = "ingested_at, source_file, row_number"
 LATEST_FIRST = "ingested_at DESC, source_file DESC, row_number DESC"
 KNOWN_DISTRICT = "district IN (SELECT district FROM districts)"
 NO_ORPHAN = f"(district IS NULL OR {KNOWN_DISTRICT})"
+IS_OBJECT = "json_type(if(json_valid(data), data, NULL)) = 'OBJECT'"
 
 _WHITE_SPACE = r"\s\x0b\x{85}\p{Z}"
 

@@ -39,7 +39,7 @@ def fuzzy_key_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fuzzy_pair_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell garbled ids from neighbouring sound ones, by the cosine of the two requests' vectors."""
-    return duplicates.review_fuzzy_pairs(Inputs(spark, data_dir).corpus(), NEAR_RULE)
+    return duplicates.confirm_fuzzy_pairs(Inputs(spark, data_dir).corpus(), NEAR_RULE)
 
 
 def garbled_id_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +57,9 @@ def requests_dedup_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count what each duplicate tier catches, per source file and overall."""
     inputs = Inputs(spark, data_dir)
+    corpus = inputs.corpus()
     with new_warehouse(inputs, "tier-metrics").run() as run:
-        return record_duplicate_metrics(run, duplicates.mark_tiers(inputs.corpus(), NEAR_RULE))
+        return record_duplicate_metrics(run, corpus, duplicates.tier_marks(corpus, NEAR_RULE))
 
 
 def duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The results of ``queries.evictions`` in DuckDB SQL. Generated ids are left out."""
 
 from recordflow.queries.common_sql import (
+    IS_OBJECT,
     KNOWN_DISTRICT,
     LANDING_ORDER,
     LATEST_FIRST,
@@ -111,7 +112,7 @@ WITH {_LAYERS},
 lowered AS (
     SELECT {LANDING_ORDER}, json_group_object(name, value)::VARCHAR AS data
     FROM (SELECT {LANDING_ORDER}, lower(key) AS name, arg_max_null(value, id) AS value
-          FROM (FROM eviction_landing WHERE json_valid(data)), json_each(data)
+          FROM (FROM eviction_landing WHERE {IS_OBJECT}), json_each(data)
           WHERE NOT list_contains(json_keys(data), 'case_number') GROUP BY ALL)
     GROUP BY ALL)
 SELECT row_hash, {_FIELDS}, count(*) AS landed_rows,

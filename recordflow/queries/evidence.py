@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from recordflow.operators import evidence, minutes
 from recordflow.plans.evidence import EvidenceStore, record_manifest, tabulate_minutes
-from recordflow.queries.accountability import judged_votes, settled_votes
+from recordflow.queries.accountability import votes_with_stance, settled_votes
 from recordflow.queries.workspace import new_warehouse
 from recordflow.sources.files import FileSet
 from recordflow.sources.inputs import Inputs
@@ -41,7 +41,7 @@ def evidence_store_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contradiction_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back each contradicting vote with the hash of its minutes, and say if they are intact."""
-    contradictions = judged_votes(Inputs(spark, data_dir)).where("contradicts")
+    contradictions = votes_with_stance(Inputs(spark, data_dir)).where("contradicts")
     cited = evidence.with_receipts(contradictions, evidence_manifest(spark, data_dir))
     return cited.select(
         "supervisor_id", "file_no", "vote_date", "source_file", "doc_status", "sha256", "verifiable"

@@ -138,9 +138,8 @@ def hits_to_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each hybrid hit with its service-request fact, keeping hits that have none."""
     inputs = Inputs(spark, data_dir)
     details = ("opened_date", "category", "address", "district")
-    facts = staging.first_state(inputs.archive("requests"), REQUESTS).select(
-        "service_request_id", *details
-    )
+    facts = staging.first_state(inputs.archive("requests"), REQUESTS, *details)
+    facts = facts.where("key_kind = 'id'").select("case_id", *details)
     linked = hybrid.hits_to_cases(hybrid_search(spark, data_dir), inputs["request_corpus"], facts)
     return linked.select("query_id", "emb_id", "hit_rank", "score", "case_id", "linked", *details)
 
@@ -148,10 +147,12 @@ def hits_to_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_district_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each query's matches per district, with and without duplicates, and per resident."""
     inputs = Inputs(spark, data_dir)
-    marked = with_metadata(duplicates.mark_tiers(inputs.corpus(), NEAR_RULE), "district")
+    corpus = inputs.corpus()
+    texts = with_metadata(corpus, "district").select("emb_id", "text", "district")
     wanted = text_search.with_terms(inputs["search_queries"].select("query_id", "query_text"))
+    matches = text_search.find_matches(texts, wanted)
     counts = (
-        text_search.find_matches(marked.select("emb_id", "text", "district", "tier"), wanted)
+        duplicates.with_tier(matches, duplicates.tier_marks(corpus, NEAR_RULE))
         .groupBy("query_id", "district")
         .agg(F.count("*").alias("matches"), F.expr("count_if(tier = 'kept') AS kept_matches"))
     )

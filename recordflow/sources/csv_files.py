@@ -71,7 +71,7 @@ def csv_row_counts(files: FileSet, scan: DataFrame) -> DataFrame:
 
 
 def read_csv_files(files: FileSet) -> ParsedFiles:
-    """Judge every file, and wrap the records of the sound ones as JSON with a fingerprint."""
+    """Check every file, and wrap the records of the sound ones as JSON with a fingerprint."""
     scan = csv_scan(files)
     report = materialize(
         csv_row_counts(files, scan).withColumn("layout", fingerprint_layout("header"))

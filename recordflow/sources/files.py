@@ -1,4 +1,4 @@
-"""Folders of files, read so that no task ever holds more than a bounded part of one."""
+"""Folders of files, with large files split across tasks."""
 
 from __future__ import annotations
 
@@ -35,8 +35,8 @@ class FileSet:
     """The files under a folder whose relative path, their ``name``, matches a regular expression.
 
     Spark's readers silently skip empty files and names that begin with ``_`` or ``.``. A file set
-    accounts for them too. A missing folder has no files. ``only`` restricts the set to known
-    names, which saves listing the folder.
+    has them too, though it can read such names, and those with a colon, only in one piece. A
+    missing folder has no files. ``only`` restricts the set to known names, which saves listing.
     """
 
     def __init__(

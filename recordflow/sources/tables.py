@@ -30,8 +30,8 @@ class _Commit(NamedTuple):
 
     number: str
     kind: str
-    attempt: str
     tag: str
+    attempt: str
 
 
 class Table:
@@ -82,6 +82,12 @@ class Table:
         """The current number of rows."""
         return self.read().count() if self._commits() else 0
 
+    def latest_folder(self) -> str:
+        """Where the last completed write is."""
+        if not (commits := self._commits()):
+            raise FileNotFoundError(f"{self.path} has not been written yet")
+        return self._folder(commits[-1])
+
     def tags(self) -> list[str]:
         """The tags of the completed writes, oldest first."""
         return [commit.tag for commit in self._commits() if commit.tag]
@@ -128,8 +134,9 @@ class Table:
         commits = self._commits()
         if tag and any(commit.tag == tag for commit in commits):
             return dict.fromkeys(["rows", *metrics], 0)
-        number = int(commits[-1].number) + 1 if commits else 1
-        commit = _Commit(f"{number:09d}", kind if commits else "append", uuid.uuid4().hex[:8], tag)
+        # Whatever its kind, the first write has nothing to replace.
+        number, kind = (int(commits[-1].number) + 1, kind) if commits else (1, "append")
+        commit = _Commit(f"{number:09d}", kind, tag, uuid.uuid4().hex[:8])
         rows, observation = observed(rows, **metrics)
         writer = conform(rows, self.schema).write.partitionBy(self.partition_by)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

@@ -59,7 +59,8 @@ def count_new_requests(warehouse: Warehouse, late_after_days: int = 30) -> None:
 
     def count(run: Run, batch: DataFrame, tag: str) -> None:
         is_late = F.datediff(utc_date("landed_at"), "opened_date") > late_after_days
-        requests = staging.first_state(batch, REQUESTS).select(
+        firsts = staging.first_state(batch, REQUESTS, "district", "opened_date", "category")
+        requests = firsts.select(
             *counted.key,
             "district",
             F.trunc("opened_date", "month").alias("month_start"),

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from recordflow.plans.warehouse import Warehouse
 from recordflow.session import build_session
+from tests.odd_rows import copy_with_odd_rows
+from tests.support import rows_of
 
 
 @pytest.fixture(scope="session")
@@ -29,10 +33,23 @@ def data_root() -> Path:
 
 
 @pytest.fixture(scope="session")
-def data_dir(data_root) -> str:
-    """The copy of the tables with extra nulls and repeats if there is one, else the plain copy."""
-    odd = data_root / "odd"
-    return str(odd if odd.is_dir() else data_root / "sf0.01")
+def data_dir(data_root, tmp_path_factory) -> str:
+    """The sample tables, from the copy with extra nulls if there is one, plus odd rows."""
+    source = data_root / "odd" if (data_root / "odd").is_dir() else data_root / "sf0.01"
+    return copy_with_odd_rows(source, tmp_path_factory.mktemp("tables"))
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir) -> Iterator[dict[Callable, Future]]:
+    """The rows of each ``query`` that the module's selected tests take, computed side by side."""
+    selected = [item for item in request.session.items if item.module is request.module]
+    queries = [item.callspec.params["query"] for item in selected]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            query: pool.submit(lambda run: rows_of(run(spark, data_dir)), query)
+            for query in queries
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture

@@ -107,14 +107,14 @@ def test_votes_are_settled_or_refused_with_reasons(spark, warehouse):
         ("1", "a", day(5), "excused", "Land", "housing", day(1), "m3"),
         ("2", "b", day(5), "no", None, None, None, "m1"),
     ]
-    assert tuples(warehouse.table("quarantine/votes", {"reasons": "string"}).read()) == [
+    assert tuples(warehouse.derived("quarantine/votes"), "reasons") == [
         ("bad_date,bad_vote,missing_file",),
         ("unknown_voter",),
     ]
 
 
 @pytest.fixture
-def judged(spark):
+def cast_votes(spark):
     stances = [
         (2, " Support"),
         (2, "support"),
@@ -148,30 +148,30 @@ def bad_months(spark):
     return frame(spark, schema, [(1, day(1), "housing", "a"), (1, day(1), "tenants", "a")])
 
 
-def test_only_the_last_earlier_position_can_be_contradicted(judged):
-    assert tuples(judged.where("contradicts"), "vote_date", "stated_date") == [
+def test_only_the_last_earlier_position_can_be_contradicted(cast_votes):
+    assert tuples(cast_votes.where("contradicts"), "vote_date", "stated_date") == [
         (day(3), day(2)),
         (day(4), day(2)),
         (day(9), day(8)),
         (day(10), day(8)),
     ]
-    assert judged.count() == 10
+    assert cast_votes.count() == 10
 
 
 @pytest.mark.parametrize(("absence_share", "absences"), [(0.1, 0), (0.09, 1)])
 def test_flashpoints_are_stored_with_their_receipts(
-    warehouse, judged, bad_months, absence_share, absences
+    warehouse, cast_votes, bad_months, absence_share, absences
 ):
     with warehouse.run() as run:
         raised = accountability.store_flashpoints(
-            run, judged, bad_months, absence_share=absence_share
+            run, cast_votes, bad_months, absence_share=absence_share
         )
     assert tuples(raised) == [("a", "housing", absences, 4, 1, 2 + absences)]
-    kinds = tuples(warehouse.table("marts/flashpoint_receipts", {"kind": "string"}).read())
+    kinds = tuples(warehouse.derived("marts/flashpoint_receipts"), "kind")
     assert kinds == [("absence",)] * absences + [("contradiction",)] * 4 + [("outcome",)]
 
 
-def test_a_users_rules_must_pass_their_golden_cases(warehouse, judged, bad_months, tmp_path):
+def test_a_users_rules_must_pass_their_golden_cases(warehouse, cast_votes, bad_months, tmp_path):
     rules = [
         {
             "name": "turncoat",
@@ -191,7 +191,7 @@ def test_a_users_rules_must_pass_their_golden_cases(warehouse, judged, bad_month
     (tmp_path / "rules.json").write_text(json.dumps({"rules": rules, "golden_cases": [known]}))
     rulebook = Rulebook.load(tmp_path / "rules.json")
     with warehouse.run() as run:
-        assert tuples(accountability.apply_rulebook(run, rulebook, judged, bad_months)) == [
+        assert tuples(accountability.apply_rulebook(run, rulebook, cast_votes, bad_months)) == [
             ("a", "housing", "bad_run", 3, 1, 2, True),
             ("a", "housing", "turncoat", 2, 4, 2, True),
             ("a", "tenants", "bad_run", 3, 1, 1, False),
@@ -199,12 +199,12 @@ def test_a_users_rules_must_pass_their_golden_cases(warehouse, judged, bad_month
     unmet = GoldenCase("never sat", "housing", ["bad_run"], False, supervisor_id="nobody")
     with pytest.raises(DataQualityError, match="never sat"), warehouse.run() as run:
         accountability.apply_rulebook(
-            run, replace(rulebook, golden_cases=[unmet]), judged, bad_months
+            run, replace(rulebook, golden_cases=[unmet]), cast_votes, bad_months
         )
 
 
-def test_the_built_in_golden_cases_notice_a_changed_rule(judged, bad_months):
-    measures, rulebook = flashpoints.measure_pairs(judged, bad_months), Rulebook.load()
+def test_the_built_in_golden_cases_notice_a_changed_rule(cast_votes, bad_months):
+    measures, rulebook = flashpoints.measure_pairs(cast_votes, bad_months), Rulebook.load()
     assert set(tuples(rulebook.validate(measures), "passed")) == {(True,)}
     assert (False,) in tuples(replace(rulebook, min_tiers=1).validate(measures), "passed")
 

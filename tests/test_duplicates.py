@@ -117,12 +117,7 @@ def test_tiers_apply_in_turn_and_clusters_follow_every_link(spark):
         ],
     )
     rule = NearRule(DIMENSION)
-    assert tuples(
-        duplicates.mark_tiers(corpus, rule).where("tier != 'kept'"),
-        "emb_id",
-        "tier",
-        "duplicate_of",
-    ) == [
+    assert tuples(duplicates.tier_marks(corpus, rule), "emb_id", "tier", "duplicate_of") == [
         (2, "exact", 1),
         (3, "near", 1),
         (4, "near", 3),

@@ -28,7 +28,7 @@ NEVER_EMPTY = {
 
 
 @pytest.fixture(scope="module")
-def empty_dir(data_root, tmp_path_factory):
+def data_dir(data_root, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
     for name in INPUT_SCHEMAS:
         table = pq.read_table(data_root / "sf0.001" / f"{name}.parquet")
@@ -38,6 +38,6 @@ def empty_dir(data_root, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("name", named_queries())
-def test_query_runs_on_empty_tables(spark, empty_dir, name):
-    assert bool(named_queries()[name](spark, empty_dir).collect()) == (name in NEVER_EMPTY)
+@pytest.mark.parametrize("query", named_queries().values(), ids=list(named_queries()))
+def test_query_runs_on_empty_tables(results, query):
+    assert bool(results[query].result()) == (query.__name__ in NEVER_EMPTY)

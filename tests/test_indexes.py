@@ -1,12 +1,11 @@
 """Indexes and encoders: their guarantees, and their accuracy against exact search."""
 
-import json
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from recordflow.operators import clustering, encoders, staging
+from recordflow.operators.requests import with_metadata
 from recordflow.plans import corpus as corpus_jobs
 from recordflow.plans.indexes import VectorIndex
 from recordflow.queries import search, search_sql
@@ -27,6 +26,7 @@ def units(data_dir):
         row["emb_id"]: np.array(vector) / np.linalg.norm(vector)
         for row in input_rows(data_dir, "request_corpus")
         if (vector := row["embedding"]) and len(vector) == 64 and any(vector)
+        if None not in vector and np.isfinite(vector).all()
     }
 
 
@@ -110,11 +110,8 @@ def test_a_fitted_encoder_places_held_out_texts_by_their_category(spark, data_di
     with warehouse.run() as run:
         corpus_jobs.fit_encoder(run, corpus.where("emb_id % 4 != 0"), 64)
     encode = corpus_jobs.load_encoder(warehouse)
-    rows = [
-        (emb_id % 4 == 0, category, vector)
-        for emb_id, meta, vector in tuples(corpus, "emb_id", "meta", encode(F.col("text")))
-        if (category := meta and json.loads(meta)["category"])
-    ]
+    labelled = with_metadata(corpus, "category").where("category IS NOT NULL")
+    rows = tuples(labelled, F.expr("emb_id % 4 = 0"), "category", encode(F.col("text")))
     held_out, categories, vectors = map(np.array, zip(*rows))
     nearest = (vectors[held_out] @ vectors[~held_out].T).argmax(axis=1)
     assert (categories[~held_out][nearest] == categories[held_out]).mean() >= 0.9
@@ -124,10 +121,14 @@ def test_a_fitted_encoder_places_held_out_texts_by_their_category(spark, data_di
     assert padded == plain and wordless is None
 
 
-def test_every_request_is_reembedded_at_unit_length(spark, data_dir):
-    ids, vectors = zip(*tuples(search.text_encoder_fit(spark, data_dir)))
-    assert list(ids) == sorted(row["emb_id"] for row in input_rows(data_dir, "request_corpus"))
-    assert np.shape(vectors)[1] == 64 and np.allclose(np.linalg.norm(vectors, axis=1), 1)
+def test_every_request_with_words_is_reembedded_at_unit_length(spark, data_dir):
+    vectors = dict(tuples(search.text_encoder_fit(spark, data_dir)))
+    assert {emb_id: vector is not None for emb_id, vector in vectors.items()} == {
+        row["emb_id"]: any(map(str.isalnum, row["text"]))
+        for row in input_rows(data_dir, "request_corpus")
+    }
+    matrix = np.array(list(filter(None, vectors.values())))
+    assert matrix.shape[1] == 64 and np.allclose(np.linalg.norm(matrix, axis=1), 1)
 
 
 def test_hashed_texts_are_closer_the_more_words_they_share(spark):

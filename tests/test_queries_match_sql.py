@@ -18,7 +18,7 @@ from recordflow.queries import (
     search,
     search_sql,
 )
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, run_sql
 
 EXPECTED = {
     evictions.evictions_staging_load: evictions_sql.STAGED_VERSIONS,
@@ -94,7 +94,7 @@ EXPECTED = {
 
 
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
-def test_query_agrees_with_sql(spark, data_dir, query):
+def test_query_agrees_with_sql(data_dir, results, query):
     expected = run_sql(data_dir, EXPECTED[query])
     assert expected, "An empty result would prove nothing"
-    assert_same_rows(rows_of(query(spark, data_dir)), expected)
+    assert_same_rows(results[query].result(), expected)
