@@ -90,22 +90,10 @@ def clusters(corpus: DataFrame, rule: NearRule) -> DataFrame:
 
 def chain_roots(corpus: DataFrame, rule: NearRule) -> DataFrame:
     """Follow each near-duplicate mark to the unmarked request at the end of its chain."""
-    requests = located(corpus)
-    marks = materialize(
-        near_duplicates.earliest_matches(requests, rule).select("emb_id", "duplicate_of")
-    )
-    dates = requests.select("emb_id", "opened_date")
-    return (
-        graph.chain_ends(marks)
-        .toDF("emb_id", "root_id", "hops")
-        .join(dates.toDF("root_id", "root_date"), "root_id")
-        .join(dates, "emb_id")
-        .selectExpr(
-            "emb_id",
-            "root_id",
-            "int(hops) AS hops",
-            "datediff(opened_date, root_date) AS days_after_root",
-        )
+    marks = near_duplicates.earliest_matches(located(corpus), rule)
+    ends = graph.chain_ends(materialize(marks.select("emb_id", "duplicate_of", "days_apart")))
+    return ends.selectExpr(
+        "node AS emb_id", "root AS root_id", "int(hops) AS hops", "int(distance) AS days_after_root"
     )
 
 

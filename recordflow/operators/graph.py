@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordflow.execution import materialize, materialize_and_count, ship_to_executors
+from recordflow.operators.grouping import look_up
 
 ship_to_executors(__name__)
 
@@ -52,44 +53,48 @@ def connected_components(links: DataFrame, chunk_rows: int = CHUNK_ROWS) -> Data
         return roots
     between_centres = stars.where("centre != root").select("centre", "root").distinct()
     merged = connected_components(between_centres, chunk_rows).toDF("root", "final")
-    resolved = roots.join(merged, "root", "left")
+    resolved = look_up(roots, merged, "root", "node")
     return materialize(resolved.select("node", F.coalesce("final", "root").alias("root")))
 
 
 def chain_ends(pointers: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """For two columns in which each id points to one other, without cycles: ``(node, root, hops)``.
+    """Follow pointers ``(id, target, distance)`` without cycles: ``(node, root, distance, hops)``.
 
     Tasks first follow the pointers within their own range of ids. Then every step joins the
-    pointers with themselves, which doubles their reach.
+    pointers with themselves, which doubles their reach. Distances add up along the way.
     """
     reach = materialize(
-        pointers.toDF("node", "root")
+        pointers.toDF("node", "root", "distance")
         .repartitionByRange("node")
         .mapInArrow(
-            lambda batches: _follow(batches, chunk_rows), "node bigint, root bigint, hops bigint"
+            lambda batches: _follow(batches, chunk_rows),
+            "node bigint, root bigint, distance bigint, hops bigint",
         )
     )
     while True:
-        onward = reach.toDF("root", "next_root", "next_hops")
-        if reach.join(onward, "root", "left_semi").isEmpty():
+        onward = reach.toDF("root", "next_root", "next_distance", "next_hops")
+        if reach.select("root").distinct().join(onward, "root").isEmpty():
             return reach
         reach = materialize(
-            reach.join(onward, "root", "left").selectExpr(
-                "node", "coalesce(next_root, root) AS root", "hops + coalesce(next_hops, 0) AS hops"
+            look_up(reach, onward, "root", "node").selectExpr(
+                "node",
+                "coalesce(next_root, root) AS root",
+                "distance + coalesce(next_distance, 0) AS distance",
+                "hops + coalesce(next_hops, 0) AS hops",
             )
         )
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[np.ndarray]:
-    """Two id columns, in arrays of shape ``(2, n)`` with ``n`` at most ``rows``."""
-    held = np.empty((2, 0), np.int64)
+    """Integer columns, in arrays of shape ``(columns, n)`` with ``n`` at most ``rows``."""
+    held = []
     for batch in batches:
-        held = np.hstack([held, np.stack([column.to_numpy() for column in batch.columns])])
-        while held.shape[1] >= rows:
-            yield held[:, :rows]
-            held = held[:, rows:]
-    if held.size:
-        yield held
+        held.append(np.stack([column.to_numpy() for column in batch.columns]))
+        while sum(part.shape[1] for part in held) >= rows:
+            chunk, *held = np.hsplit(np.hstack(held), [rows])
+            yield chunk
+    if any(part.size for part in held):
+        yield np.hstack(held)
 
 
 def _to_stars(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
@@ -102,11 +107,10 @@ def _to_stars(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Recor
 
 def _follow(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
     for chunk in _chunks(batches, rows):
-        nodes, (source, target) = np.unique(chunk, return_inverse=True)
-        end, hops = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
-        end[source], hops[source] = target, 1
+        nodes, (source, target) = np.unique(chunk[:2], return_inverse=True)
+        end, (distance, hops) = np.arange(len(nodes)), np.zeros((2, len(nodes)), np.int64)
+        end[source], distance[source], hops[source] = target, chunk[2], 1
         for _ in range(len(nodes).bit_length()):
-            end, hops = end[end], hops + hops[end]
-        yield pa.record_batch(
-            {"node": nodes[source], "root": nodes[end[source]], "hops": hops[source]}
-        )
+            end, distance, hops = end[end], distance + distance[end], hops + hops[end]
+        followed = {"node": nodes, "root": nodes[end], "distance": distance, "hops": hops}
+        yield pa.record_batch(followed).take(source)

@@ -51,7 +51,7 @@ def rows_sharing_key(rows: DataFrame, key: Sequence[str], row_id: str) -> DataFr
     one task. Instead each key is sliced by ``row_id``, only the slices' totals meet in one task,
     and they are joined back slice by slice.
     """
-    sliced = rows.withColumn("_slice", F.pmod(F.xxhash64(row_id), F.lit(_SLICES)))
+    sliced = _sliced(rows, row_id)
     whole_key = Window.partitionBy(*key)
     totals = (
         sliced.groupBy(*key, "_slice")
@@ -67,6 +67,21 @@ def rows_sharing_key(rows: DataFrame, key: Sequence[str], row_id: str) -> DataFr
     return sliced.join(totals, [*key, "_slice"]).drop("_slice")
 
 
+def look_up(rows: DataFrame, table: DataFrame, key: str, row_id: str) -> DataFrame:
+    """Left-join a table that is unique by ``key`` and may be too large to broadcast.
+
+    The rows of each key are sliced by ``row_id``, and the table's row is copied to just the slices
+    that exist.
+    """
+    sliced = _sliced(rows, row_id)
+    copies = sliced.select(key, "_slice").distinct().join(table, key)
+    return sliced.join(copies, [key, "_slice"], "left").drop("_slice")
+
+
+def _sliced(rows: DataFrame, row_id: str) -> DataFrame:
+    return rows.withColumn("_slice", F.pmod(F.xxhash64(row_id), F.lit(_SLICES)))
+
+
 def running_totals(
     rows: DataFrame,
     key: str,

@@ -29,7 +29,7 @@ from recordflow.functions.text import is_filled
 from recordflow.functions.vectors import cosines, is_usable, to_matrix, unit_rows
 from recordflow.operators import clustering
 from recordflow.operators.graph import lowest_connected
-from recordflow.operators.grouping import rows_sharing_key
+from recordflow.operators.grouping import look_up, rows_sharing_key
 
 ship_to_executors(__name__)
 
@@ -65,31 +65,25 @@ def earliest_matches(requests: DataFrame, rule: NearRule) -> DataFrame:
     """For each row with a match before it by ``(opened_date, emb_id)``, the first such match.
 
     Takes ``emb_id``, ``address``, ``opened_date`` and ``embedding``. Returns ``emb_id``,
-    ``duplicate_of``, their ``cos`` and the original's date as ``original_date``.
+    ``duplicate_of``, their ``cos`` and the ``days_apart``.
     """
     tiles, copies = _tiles(requests, rule)
     found = tiles.mapInArrow(
         lambda batches: _earliest_in_tiles(batches, rule),
-        "emb_id bigint, day int, duplicate_of bigint, cos double",
+        "emb_id bigint, day_offset int, duplicate_of bigint, cos double",
     )
     # The first central row of a day can be in a tile twice, and then matches itself.
-    found = found.where("emb_id != duplicate_of")
-    earliest = found.groupBy("emb_id").agg(F.expr("min(struct(day, duplicate_of, cos)) AS first"))
+    found = found.where("emb_id != duplicate_of").groupBy("emb_id")
+    earliest = found.agg(F.expr("min(struct(day_offset, duplicate_of, cos)) AS first"))
     if copies is not None:
         # A copy has the original of the row that stood for it, or else that row itself.
         earliest = materialize(earliest)
-        inherited = (
-            copies.join(earliest.toDF("group_first", "first"), "group_first", "left")
-            .selectExpr(
-                "emb_id", "coalesce(first, struct(day, group_first AS duplicate_of, 1D AS cos))"
-            )
-        )
+        inherited = look_up(copies, earliest.toDF("group_first", "first"), "group_first", "emb_id")
+        stand_in = "struct(0 AS day_offset, group_first AS duplicate_of, 1D AS cos)"
+        inherited = inherited.selectExpr("emb_id", f"coalesce(first, {stand_in})")
         earliest = earliest.union(inherited).groupBy("emb_id").agg(F.min("first").alias("first"))
     return earliest.selectExpr(
-        "emb_id",
-        "first.duplicate_of",
-        "first.cos",
-        "date_from_unix_date(first.day) AS original_date",
+        "emb_id", "first.duplicate_of", "first.cos", "-first.day_offset AS days_apart"
     )
 
 
@@ -256,11 +250,11 @@ def _earliest_in_tiles(
             first = matches[matched].argmax(axis=1)
             original[rows[matched]] = candidates[first]
             similarity[rows[matched]] = cos[matched, first]
-        marked = np.flatnonzero(original >= 0)
+        marked, day = np.flatnonzero(original >= 0), tiles["day"].to_numpy()
         yield pa.record_batch(
             {
                 "emb_id": tiles["emb_id"].take(marked),
-                "day": tiles["day"].take(original[marked]),
+                "day_offset": day[original[marked]] - day[marked],
                 "duplicate_of": tiles["emb_id"].take(original[marked]),
                 "cos": similarity[marked],
             }

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from recordflow.execution import materialize
 from recordflow.functions.text import is_filled
 from recordflow.operators import duplicates, near_duplicates
-from recordflow.operators.keys import beside_stored, stored_values
+from recordflow.operators.keys import beside_stored
 from recordflow.operators.near_duplicates import NearRule
 from recordflow.plans.corpus import search_table
 from recordflow.plans.indexes import WordIndex
@@ -28,7 +28,7 @@ NEAR_MARKS: Schema = {
     "emb_id": "bigint",
     "duplicate_of": "bigint",
     "cos": "double",
-    "original_date": "date",
+    "days_apart": "int",
 }
 
 
@@ -52,7 +52,10 @@ def mark_new_near_duplicates(warehouse: Warehouse, rule: NearRule) -> None:
     """
     seen = warehouse.table("progress/compared_requests", COMPARED_REQUESTS)
     marks = near_marks(warehouse)
-    order = ["original_date", "duplicate_of"]
+    is_earlier = F.expr(
+        "days_apart > stored.days_apart "
+        "OR days_apart = stored.days_apart AND duplicate_of < stored.duplicate_of"
+    )
 
     def mark(run: Run, batch: DataFrame, tag: str) -> None:
         placed = duplicates.located(batch).where(is_filled("address") & F.isnotnull("opened_date"))
@@ -67,7 +70,7 @@ def mark_new_near_duplicates(warehouse: Warehouse, rule: NearRule) -> None:
         )
         found = near_duplicates.earliest_matches(materialize(nearby), rule)
         compared = beside_stored(found, marks.read(), marks.key)
-        better = compared.where(F.isnull("stored") | (F.struct(*order) < stored_values(order)))
+        better = compared.where(F.isnull("stored") | is_earlier)
         written = marks.upsert(better, tag, revised=F.count("stored"))
         run.log(
             REQUESTS.name,

@@ -46,6 +46,12 @@ def test_rows_sharing_key(rows):
     ]
 
 
+def test_look_up_is_a_left_join(spark, rows):
+    table = spark.range(0, 200, 3).selectExpr("id AS key", "-id AS found")
+    joined = rows.join(table, "key", "left")
+    assert tuples(grouping.look_up(rows, table, "key", "id")) == tuples(joined)
+
+
 def test_running_totals_carry_over_blocks(rows):
     blocked = rows.selectExpr("*", "id DIV 50 AS block", "nullif(value, 0) AS peak")
     running = grouping.running_totals(
@@ -124,8 +130,9 @@ def test_components_of_paths_hubs_and_random_links(spark, chunk_rows):
 
 def test_chains_are_followed_to_their_end(spark):
     chain = random.Random(4).sample(range(300), 300)
-    pointers = [*zip(chain[1:], chain), (900, chain[5]), (901, 902)]
+    pointers = [(*pair, 2) for pair in zip(chain[1:], chain)] + [(900, chain[5], 3), (901, 902, 0)]
+    pointers = frame(spark, {"id": "bigint", "target": "bigint", "distance": "int"}, pointers)
     with settings(spark, MANY_TASKS):
-        ends = tuples(graph.chain_ends(frame(spark, {"a": "bigint", "b": "bigint"}, pointers), 16))
-    expected = [(node, chain[0], hops) for hops, node in enumerate(chain) if hops]
-    assert ends == sorted([*expected, (900, chain[0], 6), (901, 902, 1)])
+        ends = tuples(graph.chain_ends(pointers, 16))
+    expected = [(node, chain[0], 2 * hops, hops) for hops, node in enumerate(chain) if hops]
+    assert ends == sorted([*expected, (900, chain[0], 13, 6), (901, 902, 0, 1)])
