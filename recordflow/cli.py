@@ -18,6 +18,7 @@ from recordflow.operators.hybrid_search import Blend, hybrid_search
 from recordflow.operators.quality import DataQualityError
 from recordflow.plans import corpus, layers
 from recordflow.plans.dimensions import seed_dimensions
+from recordflow.plans.sql_views import register_views
 from recordflow.plans.warehouse import Warehouse
 from recordflow.queries import (
     accountability,
@@ -68,7 +69,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         return options.command(options) or 0
     except (DataQualityError, UnknownDataset) as error:
-        print(f"error: {error}", file=sys.stderr)
+        print(f"error: {error.args[0]}", file=sys.stderr)
         return 1
 
 
@@ -93,9 +94,9 @@ def _stage(options: argparse.Namespace) -> None:
 
 
 def _core(options: argparse.Namespace) -> None:
-    """Insert the staged cases that are not on record."""
+    """Bring the dataset's fact table up to date."""
     with _warehouse(options).run() as run:
-        layers.load_core(run, _spec(options), strict=options.strict)
+        layers.update_core(run, _spec(options), strict=options.strict)
 
 
 def _check(options: argparse.Namespace) -> int:
@@ -158,13 +159,17 @@ def _search(options: argparse.Namespace) -> None:
     shown.orderBy("hit_rank").show(options.top, truncate=80)
 
 
+def _sql(options: argparse.Namespace) -> None:
+    """Run a SQL statement over the warehouse. SHOW VIEWS lists its tables."""
+    warehouse = _warehouse(options)
+    register_views(warehouse, Registry(options.registry))
+    _deliver(warehouse.spark.sql(options.statement), options.output)
+
+
 def _query(options: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of input tables."""
-    result = named_queries()[options.name](build_session(options.master), options.data_dir)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(_SHOWN_ROWS)
+    query = named_queries()[options.name]
+    _deliver(query(build_session(options.master), options.data_dir), options.output)
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -181,6 +186,13 @@ def _spec(options: argparse.Namespace) -> DatasetSpec:
     return Registry(options.registry)[options.dataset]
 
 
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(_SHOWN_ROWS, truncate=80)
+
+
 def _show_files(report: DataFrame) -> int:
     """Show the file report, failures first, and return 1 if there are any."""
     shown = report.select("source_file", "record_count", "status", "problem")
@@ -193,6 +205,7 @@ def _parser() -> argparse.ArgumentParser:
         "warehouse": {"help": "the warehouse's root folder"},
         "dataset": {"help": "a dataset of the registry, such as evictions"},
         "drop_folder": {"help": "the folder that holds each dataset's folder of files"},
+        "statement": {"help": "a Spark SQL statement"},
         "text": {"help": "the words to search for"},
         "name": {
             "choices": list(named_queries()),
@@ -220,6 +233,7 @@ def _parser() -> argparse.ArgumentParser:
         _publish: ["warehouse", "--write"],
         _embed: ["warehouse", "--dimension"],
         _search: ["warehouse", "text", "--dimension", "--top"],
+        _sql: ["warehouse", "statement", "--output"],
         _query: ["name", "data_dir", "--output"],
         _list: [],
     }

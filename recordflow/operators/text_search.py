@@ -99,33 +99,43 @@ def with_cover_density(matches: DataFrame) -> DataFrame:
     """Add the ``score`` of Clarke, Cormack and Tudhope (2000): the closer the words, the higher.
 
     A cover is a shortest span that holds every term, and adds ``0.1 / (1 + other words in it)``.
-    One walk over the terms' occurrences keeps the last one of each term. The oldest of those is
-    where a span ending here must start, and a new cover ends wherever that start moves on.
     """
-    occurrences = """sort_array(flatten(transform(positions,
-        (places, slot) -> transform(places, place -> struct(place, slot)))))"""
-    with_gaps = f"""transform({occurrences},
-        (found, at) -> struct(found.place, found.place - at AS words_before, found.slot))"""
-    walk = f"""aggregate(
-        {with_gaps},
-        struct(array_repeat(struct(0 AS place, 0 AS words_before, 0 AS slot), size(positions))
-               AS last, 0 AS start, 0D AS score),
-        (state, found) -> transform(
-            array(transform(state.last, (seen, slot) -> if(slot = found.slot, found, seen))),
-            last -> struct(
-                last,
-                array_min(last).place AS start,
-                state.score + if(array_min(last).place > state.start,
-                    {_COVER_WEIGHT}D / (1 + found.words_before - array_min(last).words_before), 0
-                ) AS score))[0],
-        state -> state.score)"""
+    numbered = F.expr(
+        "transform(positions, (places, term) -> transform(places, place -> struct(place, term)))"
+    )
+    # Passing the occurrences through a one-element array has Spark sort them only once.
+    walked = F.transform(F.array(F.sort_array(F.flatten(numbered))), _sum_over_covers)[0]
+
     # Most matches have one term, or each term once, and need no walk.
-    score = f"""CASE
-        WHEN size(positions) = 1 THEN {_COVER_WEIGHT}D * size(positions[0])
-        WHEN size(positions) = size(flatten(positions)) THEN {_COVER_WEIGHT}D /
-            (2 + array_max(positions)[0] - array_min(positions)[0] - size(positions))
-        ELSE {walk} END"""
-    return matches.withColumn("score", F.expr(score))
+    terms, found = F.size("positions"), F.size(F.flatten("positions"))
+    other_words = F.expr("array_max(positions)[0] - array_min(positions)[0] + 1") - terms
+    score = (
+        F.when(terms == 1, _COVER_WEIGHT * found)
+        .when(terms == found, _COVER_WEIGHT / (1 + other_words))
+        .otherwise(walked)
+    )
+    return matches.withColumn("score", score)
+
+
+def _sum_over_covers(occurrences: Column) -> Column:
+    """Walk the ``(place, term)`` occurrences in text order, keeping the latest one of each term.
+
+    The oldest of those is where a span that ends here must start. A new cover ends wherever that
+    start moves on.
+    """
+
+    def step(state: Column, end: Column) -> Column:
+        current = occurrences[end]
+        latest = F.transform(
+            state["latest"], lambda at, term: F.when(term == current["term"], end).otherwise(at)
+        )
+        start = F.array_min(latest)
+        other_words = current["place"] - F.get(occurrences, start)["place"] - (end - start)
+        gain = F.when(start > F.array_min(state["latest"]), _COVER_WEIGHT / (1 + other_words))
+        return F.struct(latest.alias("latest"), (state["sum"] + gain.otherwise(0.0)).alias("sum"))
+
+    nothing_yet = F.expr("struct(array_repeat(-1, size(positions)) AS latest, 0D AS sum)")
+    return F.aggregate(F.sequence(F.lit(0), F.size(occurrences) - 1), nothing_yet, step)["sum"]
 
 
 def with_bm25_weights(queries: DataFrame, corpus: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from recordflow.operators.grouping import ordered_slices
 from recordflow.operators.keys import absent_from, with_surrogate_keys
 from recordflow.operators.quality import DataQualityError
 from recordflow.plans.dimensions import seed_dimensions
+from recordflow.plans.merges import merge_latest
 from recordflow.plans.warehouse import Run, Warehouse
 from recordflow.registry import DATASETS, DatasetSpec, Registry
 from recordflow.sources.csv_files import CSV_NAMES, read_csv_files
@@ -88,13 +89,31 @@ def land_files(
 def load_landed(
     run: Run, spec: DatasetSpec, landing: DataFrame | None = None, *, strict: bool = False
 ) -> None:
-    """Stage landed records and load the staged cases. This also finishes an interrupted load."""
+    """Stage landed records and bring core up to date. This also finishes an interrupted load."""
     load_staging(run, spec, landing, strict=strict)
-    load_core(run, spec, strict=strict)
+    update_core(run, spec, landing=landing, strict=strict)
+
+
+def update_core(
+    run: Run,
+    spec: DatasetSpec,
+    *,
+    landing: DataFrame | None = None,
+    staged: DataFrame | None = None,
+    strict: bool = False,
+) -> None:
+    """Insert the staged cases or, if the latest delivery wins, merge the landed ones.
+
+    Staging cannot tell the latest state: a version that returns keeps its first landing time there.
+    """
+    if spec.winner == "first":
+        load_core(run, spec, staged, strict=strict)
+    else:
+        merge_latest(run, spec, run.warehouse.landing(spec).read() if landing is None else landing)
 
 
 def load_in_steps(run: Run, spec: DatasetSpec, landing: DataFrame, steps: int) -> Iterator[int]:
-    """Do what :func:`load_landed` does in several writes per stage, oldest records first.
+    """Load a dataset whose first deliveries win in several writes per stage, oldest first.
 
     A backlog that is loaded this way loses at most one step to a failure. Yields the rows inserted
     after each step; the caller may stop there and start again later.
@@ -137,12 +156,7 @@ def load_staging(
 
 
 def load_core(
-    run: Run,
-    spec: DatasetSpec,
-    staged: DataFrame | None = None,
-    *,
-    strict: bool = False,
-    tag: str = "",
+    run: Run, spec: DatasetSpec, staged: DataFrame | None = None, *, strict: bool = False
 ) -> int:
     """Insert the first version of each staged case, by default of all, that is not on record.
 
@@ -170,7 +184,7 @@ def load_core(
     (rows_read, orphaned), inserted = concurrently(
         core.spark,
         set_orphans_aside,
-        lambda: insert_facts(run, spec, checked.where("reasons = ''"), tag),
+        lambda: insert_facts(run, spec, checked.where("reasons = ''")),
     )
     run.log(
         spec.name,
@@ -210,7 +224,7 @@ def insert_versions(run: Run, spec: DatasetSpec, rows: DataFrame, tag: str = "")
     return table.append(run.stamp(new), tag)["rows"]
 
 
-def insert_facts(run: Run, spec: DatasetSpec, rows: DataFrame, tag: str = "") -> int:
+def insert_facts(run: Run, spec: DatasetSpec, rows: DataFrame) -> int:
     """Insert the business keys that core lacks, each from its earliest version."""
     table = run.warehouse.core(spec)
     stored = table.read()
@@ -218,7 +232,7 @@ def insert_facts(run: Run, spec: DatasetSpec, rows: DataFrame, tag: str = "") ->
     new = absent_from(staging.first_versions(versions, spec), stored, table.key)
     if spec.surrogate_key:
         new = with_surrogate_keys(new, stored, spec.surrogate_key, table.key)
-    return table.append(run.stamp(new, source="staging"), tag)["rows"]
+    return table.append(run.stamp(new, source="staging"))["rows"]
 
 
 def set_aside(run: Run, spec: DatasetSpec, stage: str, rows: DataFrame, tag: str = "") -> int:

@@ -17,35 +17,21 @@ def merge_latest(run: Run, spec: DatasetSpec, landing: DataFrame) -> None:
 
     A row replaces only rows that landed before it, so batches may come in any order, or twice.
     """
-    table = run.warehouse.core(spec)
-    compared = beside_stored(staging.current_state(landing, spec), table.read(), table.key)
+    compared = _latest_beside_stored(run, spec, landing)
     is_later = F.struct(*staging.LANDING_ORDER) > stored_values(staging.LANDING_ORDER)
-    _upsert(run, spec, run.stamp(compared.where(F.isnull("stored") | is_later), source="landing"))
+    _upsert(run, spec, run.stamp(compared.where(F.isnull("stored") | is_later)))
 
 
 def apply_corrections(run: Run, spec: DatasetSpec, landing: DataFrame) -> None:
     """Insert new cases, and correct stored facts from later deliveries that differ from them.
 
-    A corrected fact keeps its id and the columns that deliveries do not carry. Its ``ingested_at``
-    becomes the time of the correction's delivery, which a further correction must exceed.
+    A fact's ``ingested_at`` becomes the time of its delivery, which a further one must exceed.
     """
-    table = run.warehouse.core(spec)
-    stored = table.read()
-    rows = staging.accepted(staging.typed_records(landing, spec))
-    rows = quality.with_orphans(rows, run.warehouse.parents(spec)).where("orphans = ''")
-    compared = beside_stored(staging.latest_versions(rows, spec), stored, table.key)
     differs = ~F.struct(*spec.fields).eqNullSafe(stored_values(list(spec.fields)))
     is_later = F.col("landed_at") > F.col("stored.ingested_at")
-    changes = compared.where(F.isnull("stored") | (is_later & differs)).withColumns(
-        {name: F.col(f"stored.{name}") for name in spec.core_columns}
-        | {"ingested_at": F.col("landed_at"), "source": F.lit("landing")}
-    )
-    if id_column := spec.surrogate_key:
-        changes = materialize(changes)
-        new = with_surrogate_keys(changes.where("stored IS NULL"), stored, id_column, table.key)
-        corrected = changes.where("stored IS NOT NULL").select("*", f"stored.{id_column}")
-        changes = new.unionByName(corrected)
-    _upsert(run, spec, changes)
+    compared = _latest_beside_stored(run, spec, landing)
+    changes = compared.where(F.isnull("stored") | (is_later & differs))
+    _upsert(run, spec, changes.withColumn("ingested_at", F.col("landed_at")))
 
 
 def clean_archive(run: Run, spec: DatasetSpec, landing: DataFrame) -> DataFrame:
@@ -68,7 +54,25 @@ def clean_archive(run: Run, spec: DatasetSpec, landing: DataFrame) -> DataFrame:
     return table.read()
 
 
+def _latest_beside_stored(run: Run, spec: DatasetSpec, landing: DataFrame) -> DataFrame:
+    """Each key's latest sound record, with its ``stored`` fact."""
+    rows = staging.accepted(staging.typed_records(landing, spec))
+    rows = quality.with_orphans(rows, run.warehouse.parents(spec)).where("orphans = ''")
+    stored = run.warehouse.core(spec).read()
+    return beside_stored(staging.latest_versions(rows, spec), stored, spec.core_key)
+
+
 def _upsert(run: Run, spec: DatasetSpec, changes: DataFrame) -> None:
-    written = run.warehouse.core(spec).upsert(changes, updated=F.count("stored"))
+    """Write changed and new facts. Changed ones keep their id and what deliveries do not carry."""
+    table = run.warehouse.core(spec)
+    kept = (f"stored.{name}" for name in spec.core_columns)
+    changes = changes.select("*", *kept, F.lit("landing").alias("source"))
+    if id_column := spec.surrogate_key:
+        changes = materialize(changes)
+        new, known = changes.where("stored IS NULL"), changes.where("stored IS NOT NULL")
+        changes = with_surrogate_keys(new, table.read(), id_column, table.key).unionByName(
+            known.select("*", f"stored.{id_column}")
+        )
+    written = table.upsert(changes, updated=F.count("stored"))
     inserted = written["rows"] - written["updated"]
     run.log(spec.name, "merge", rows_inserted=inserted, rows_updated=written["updated"])

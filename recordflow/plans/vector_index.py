@@ -1,4 +1,4 @@
-"""Stored word and vector indexes, which let a search read a small part of the corpus."""
+"""The stored vector index, which lets a search read only the vectors near its query."""
 
 from __future__ import annotations
 
@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from recordflow.execution import materialize, no_rows, ship_to_executors
 from recordflow.functions.vectors import cosines, is_usable, to_matrix
-from recordflow.operators import clustering, text_search
-from recordflow.operators.hybrid_search import Blend, merge_hits
+from recordflow.operators import clustering
 from recordflow.operators.keys import absent_from
 from recordflow.operators.vector_search import nearest_in_lists
 from recordflow.plans.warehouse import Run, Warehouse
@@ -21,19 +20,6 @@ from recordflow.schemas import Schema, ddl
 
 ship_to_executors(__name__)
 
-POSTINGS: Schema = {
-    "term": "string",
-    "emb_id": "bigint",
-    "tf": "int",
-    "positions": "array<int>",
-    "length": "int",
-}
-TERM_STATISTICS: Schema = {
-    "term": "string",
-    "doc_count": "bigint",
-    "occurrences": "bigint",
-    "first_emb_id": "bigint",
-}
 CENTROIDS: Schema = {"list_id": "int", "centroid": "array<double>"}
 LIST_MEMBERS: Schema = {
     "emb_id": "bigint",
@@ -50,47 +36,6 @@ PROBE_ORDER: Schema = {
     "list_size": "bigint",
 }
 
-# Up to this many terms are handed to the Parquet reader, which then skips pages without them.
-_MAX_PUSHED_TERMS = 1000
-
-
-class WordIndex:
-    """Positional postings sorted by term, and statistics per term."""
-
-    def __init__(self, warehouse: Warehouse, name: str = "words"):
-        self.postings = warehouse.table(f"search/{name}/postings", POSTINGS)
-        self.statistics = warehouse.table(f"search/{name}/terms", TERM_STATISTICS, key=["term"])
-        self._indexed = warehouse.table(f"search/{name}/indexed", {"emb_id": "bigint"})
-
-    def add(self, run: Run, corpus: DataFrame) -> None:
-        """Index the rows that are not indexed yet. An addition that was cut short is finished."""
-        for tag in sorted(set(self.postings.tags()) - set(self._indexed.tags())):
-            self._finish(run, tag)
-        tag = f"addition-{len(self.postings.tags())}"
-        new = absent_from(corpus.select("emb_id", "text"), self._indexed.read(), ["emb_id"])
-        self.postings.append(text_search.postings(new).sortWithinPartitions("term", "emb_id"), tag)
-        self._finish(run, tag)
-
-    def search(self, queries: DataFrame, k: int = 200) -> DataFrame:
-        """Each query's best matches by cover density."""
-        queries = text_search.with_terms(queries.select("query_id", "query_text"))
-        terms = queries.select(F.explode("terms")).distinct().take(_MAX_PUSHED_TERMS + 1)
-        postings = self.postings.read()
-        if len(terms) <= _MAX_PUSHED_TERMS:
-            postings = postings.where(F.col("term").isin([term for (term,) in terms]))
-        matches = text_search.find_matches_in_postings(postings, queries)
-        return text_search.best_hits(text_search.with_cover_density(matches), k)
-
-    def _finish(self, run: Run, tag: str) -> None:
-        added = self.postings.read_tag(tag)
-        increments = added.selectExpr(
-            "term", "1L AS doc_count", "tf AS occurrences", "emb_id AS first_emb_id"
-        )
-        totals = {"doc_count": F.sum, "occurrences": F.sum, "first_emb_id": F.min}
-        self.statistics.accumulate(increments, totals, tag)
-        rows = self._indexed.append(added.where("positions[0] = 1"), tag)["rows"]
-        run.log(REQUESTS.name, "word_index", rows_inserted=rows)
-
 
 class VectorIndex:
     """An inverted-file index: every vector is stored in the folder of its nearest centroid."""
@@ -124,45 +69,17 @@ class VectorIndex:
     def search(
         self, queries: DataFrame, k: int = 200, *, probes: int = 10, min_vectors: int = 1000
     ) -> DataFrame:
-        """Each query's nearest vectors within the lists of :meth:`probe_order`."""
+        """Search each query's closest ``probes`` lists, or as many more as hold ``min_vectors``."""
         lists = self.lists.read().select("list_id", "emb_id", "embedding")
-        order = self.probe_order(lists, queries, probes, min_vectors)
+        order = self._probe_order(lists, queries, probes, min_vectors)
         return nearest_in_lists(lists, order.select("query_id", "embedding", "list_id"), k)
 
-    def probe_order(
-        self, lists: DataFrame, queries: DataFrame, probes: int, min_vectors: int = 0
-    ) -> DataFrame:
-        """Each query's closest ``probes`` lists, or as many more as hold ``min_vectors``."""
-        centroids = self._stored_centroids()
-        if not len(centroids):
-            return no_rows(queries.sparkSession, PROBE_ORDER)
-        sizes = np.zeros(len(centroids), np.int64)
-        for list_id, size in lists.groupBy("list_id").count().collect():
-            sizes[list_id] = size
-
-        def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                cos = cosines(to_matrix(batch["embedding"]), centroids)
-                closest = np.argsort(-cos, axis=1, kind="stable")
-                held_before = sizes[closest].cumsum(axis=1) - sizes[closest]
-                row, rank = np.nonzero(
-                    (np.arange(len(sizes)) < probes) | (held_before < min_vectors)
-                )
-                probed = closest[row, rank]
-                added = [probed.astype(np.int32), rank.astype(np.int32) + 1, sizes[probed]]
-                yield pa.record_batch([*batch.take(row).columns, *added], names=list(PROBE_ORDER))
-
-        usable = queries.select("query_id", "embedding").where(
-            is_usable("embedding", self.dimension)
-        )
-        return usable.mapInArrow(order, ddl(PROBE_ORDER))
-
     def recall(self, queries: DataFrame, exact_hits: DataFrame, depths: Sequence[int]) -> DataFrame:
         """For each number of ``probes``: the share of the exact hits found, and of vectors read."""
         lists = self.lists.read()
         hits = materialize(exact_hits.select("query_id", "emb_id")).join(lists, "emb_id")
         hits = hits.groupBy("query_id", "list_id").agg(F.count("*").alias("hits"))
-        probed = self.probe_order(lists, queries, probes=self.centroids.count())
+        probed = self._probe_order(lists, queries, probes=self.centroids.count())
         every_depth = F.explode(F.lit(list(depths))).alias("probes")
         per_query = (
             probed.join(hits, ["query_id", "list_id"], "left")
@@ -185,6 +102,34 @@ class VectorIndex:
             )
         )
 
+    def _probe_order(
+        self, lists: DataFrame, queries: DataFrame, probes: int, min_vectors: int = 0
+    ) -> DataFrame:
+        """One row per query and list to search, numbered from the closest centroid."""
+        centroids = self._stored_centroids()
+        if not len(centroids):
+            return no_rows(queries.sparkSession, PROBE_ORDER)
+        sizes = np.zeros(len(centroids), np.int64)
+        for list_id, size in lists.groupBy("list_id").count().collect():
+            sizes[list_id] = size
+
+        def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                cos = cosines(to_matrix(batch["embedding"]), centroids)
+                closest = np.argsort(-cos, axis=1, kind="stable")
+                held_before = sizes[closest].cumsum(axis=1) - sizes[closest]
+                row, rank = np.nonzero(
+                    (np.arange(len(sizes)) < probes) | (held_before < min_vectors)
+                )
+                probed = closest[row, rank]
+                added = [probed.astype(np.int32), rank.astype(np.int32) + 1, sizes[probed]]
+                yield pa.record_batch([*batch.take(row).columns, *added], names=list(PROBE_ORDER))
+
+        usable = queries.select("query_id", "embedding").where(
+            is_usable("embedding", self.dimension)
+        )
+        return usable.mapInArrow(order, ddl(PROBE_ORDER))
+
     def _stored_centroids(self) -> np.ndarray:
         stored = self.centroids.read().toArrow().sort_by("list_id")
         return to_matrix(stored["centroid"]) if len(stored) else np.empty((0, self.dimension))
@@ -195,15 +140,3 @@ class VectorIndex:
             rows = pa.table({"list_id": range(len(centroids)), "centroid": list(centroids)})
             self.centroids.replace(vectors.sparkSession.createDataFrame(rows).coalesce(1))
         return centroids
-
-
-def indexed_hybrid_search(
-    words: WordIndex,
-    vectors: VectorIndex,
-    queries: DataFrame,
-    blend: Blend = Blend(),
-    probes: int = 10,
-) -> DataFrame:
-    """Hybrid search from the indexes: exact keyword hits and approximate nearest vectors."""
-    text_hits = words.search(queries, blend.pool)
-    return merge_hits(text_hits, vectors.search(queries, blend.pool, probes=probes), blend)

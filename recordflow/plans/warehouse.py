@@ -20,7 +20,7 @@ from recordflow.sources.tables import Table
 logger = logging.getLogger(__name__)
 
 # Each dimension's schema and key.
-_DIMENSIONS = {
+DIMENSIONS = {
     "districts": (schemas.DISTRICTS, ["district"]),
     "supervisors": (schemas.SUPERVISORS, ["supervisor_id"]),
     "supervisor_terms": (schemas.SUPERVISOR_TERMS, ["supervisor_id", "valid_from"]),
@@ -69,7 +69,7 @@ class Warehouse:
 
     def dimension(self, name: str) -> Table:
         """The ``districts``, ``supervisors`` or ``supervisor_terms`` table."""
-        schema, key = _DIMENSIONS[name]
+        schema, key = DIMENSIONS[name]
         return self.table(f"dimensions/{name}", schema, key=key)
 
     def parents(self, spec: DatasetSpec) -> dict[str, DataFrame]:

@@ -7,13 +7,14 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from recordflow.execution import concurrently
 from recordflow.functions import json_canonical
 from recordflow.functions.values import utc_date
 from recordflow.operators import landing
 from recordflow.operators.grouping import ordered_slices
 from recordflow.plans import layers, merges
 from recordflow.queries.workspace import REPLAY_BATCHES, new_warehouse
-from recordflow.registry import DATASETS, REQUESTS
+from recordflow.registry import DATASETS, REQUESTS, DatasetSpec
 from recordflow.sources.inputs import Inputs
 from recordflow.streaming.facts import count_new_requests, request_counts
 from recordflow.streaming.landing import CursorPoller
@@ -77,10 +78,13 @@ def registry_dataset_load(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     warehouse = new_warehouse(inputs, "registry", "districts")
     crime, permits = DATASETS["crime"], DATASETS["permits"]
-    with warehouse.run() as run:
-        for spec in (crime, permits):
+
+    def load(spec: DatasetSpec) -> None:
+        with warehouse.run() as run:
             layers.load_landed(run, spec, inputs.archive(spec.name))
             layers.check_staging(run, spec)
+
+    concurrently(spark, lambda: load(crime), lambda: load(permits))
     offences = (
         warehouse.core(crime)
         .read()

@@ -12,8 +12,9 @@ from recordflow.operators import hybrid_search as hybrid
 from recordflow.operators.grouping import lower_median, ordered_slices
 from recordflow.operators.requests import with_metadata
 from recordflow.plans import corpus as corpus_jobs
-from recordflow.plans.indexes import VectorIndex, WordIndex, indexed_hybrid_search
+from recordflow.plans.vector_index import VectorIndex
 from recordflow.plans.warehouse import Warehouse
+from recordflow.plans.word_index import WordIndex
 from recordflow.queries.duplicates import NEAR_RULE
 from recordflow.queries.workspace import REPLAY_BATCHES, new_warehouse
 from recordflow.registry import REQUESTS
@@ -114,7 +115,8 @@ def hybrid_search_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: _word_index(warehouse, inputs),
         lambda: _vector_index(warehouse, inputs["request_corpus"]),
     )
-    return indexed_hybrid_search(words, vectors, inputs["search_queries"])
+    queries = inputs["search_queries"]
+    return hybrid.merge_hits(words.search(queries), vectors.search(queries))
 
 
 def hybrid_search_fitted(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from importlib import resources
 from pathlib import Path
@@ -30,12 +30,13 @@ _RESERVED_NAMES = {
 
 _CHOICES = {
     "file_format": ("csv", "json", "json_lines"),
+    "winner": ("first", "latest"),
     "on_missing_key": ("drop", "set_aside"),
     "on_unreadable": ("set_aside", "null"),
 }
 
 
-class UnknownDataset(LookupError):
+class UnknownDataset(KeyError):
     """The registry has no dataset of the given name."""
 
 
@@ -50,6 +51,7 @@ class DatasetSpec:
         fields: Column names, and how each is read: ``text`` as it is, ``trimmed`` of spaces,
             ``address`` normalised, ``date`` or ``integer``.
         business_key: The fields that identify a fact.
+        winner: Whether a case's ``first`` or ``latest`` delivery is its fact.
         source_names: For fields that the files call something else, the name used there.
         fallback_key: The fields that identify a fact whose single key field is null. With them,
             facts are keyed by ``(key_kind, case_id)`` and no record lacks a key.
@@ -72,6 +74,7 @@ class DatasetSpec:
     core_table: str
     fields: Mapping[str, str]
     business_key: tuple[str, ...]
+    winner: str = "first"
     source_names: Mapping[str, str] = field(default_factory=dict)
     fallback_key: tuple[str, ...] = ()
     foreign_keys: Mapping[str, str] = field(default_factory=dict)
@@ -128,7 +131,7 @@ class DatasetSpec:
         return keys | self.field_schema | dict(self.core_columns) | provenance
 
 
-class Registry:
+class Registry(Mapping[str, DatasetSpec]):
     """The datasets of a JSON registry file, by default the one that comes with the library."""
 
     def __init__(self, path: str | Path | None = None):
@@ -141,6 +144,12 @@ class Registry:
             raise UnknownDataset(f"{name!r} is not registered; known: {', '.join(self._specs)}")
         return self._specs[name]
 
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._specs)
+
+    def __len__(self) -> int:
+        return len(self._specs)
+
 
 def _spec(name: str, entry: Mapping) -> DatasetSpec:
     settings = {

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ INPUT_SCHEMAS = {
 }
 
 
-class Inputs:
+class Inputs(Mapping[str, DataFrame]):
     """The input tables, by name: ``inputs["districts"]``.
 
     The methods return the tables whose rows are costly to parse, spread over all cores.
@@ -39,6 +41,12 @@ class Inputs:
         reader = self.spark.read.schema(schemas.ddl(INPUT_SCHEMAS[name]))
         return reader.parquet(f"{paths.escape_glob(self.folder)}/{name}.parquet")
 
+    def __iter__(self) -> Iterator[str]:
+        return iter(INPUT_SCHEMAS)
+
+    def __len__(self) -> int:
+        return len(INPUT_SCHEMAS)
+
     def eviction_landing(self) -> DataFrame:
         """The landed eviction records."""
         return spread(self["eviction_landing"], "source_file", "row_number")

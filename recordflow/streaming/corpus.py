@@ -11,8 +11,8 @@ from recordflow.operators import duplicates, near_duplicates
 from recordflow.operators.keys import beside_stored
 from recordflow.operators.near_duplicates import NearRule
 from recordflow.plans.corpus import search_table
-from recordflow.plans.indexes import WordIndex
 from recordflow.plans.warehouse import Run, Warehouse
+from recordflow.plans.word_index import WordIndex
 from recordflow.registry import REQUESTS
 from recordflow.schemas import Schema
 from recordflow.sources.tables import Table

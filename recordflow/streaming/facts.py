@@ -33,7 +33,7 @@ def load_new_records(warehouse: Warehouse, spec: DatasetSpec) -> None:
 
     def load(run: Run, batch: DataFrame, tag: str) -> None:
         layers.load_staging(run, spec, batch, tag=tag)
-        layers.load_core(run, spec, warehouse.staging(spec).read_tag(tag), tag=tag)
+        layers.update_core(run, spec, landing=batch, staged=warehouse.staging(spec).read_tag(tag))
 
     process_available(warehouse, f"load-{spec.name}", warehouse.landing(spec).read_stream(), load)
 

@@ -40,6 +40,10 @@ def test_step_by_step_to_a_published_report(folders, tmp_path, capsys):
     [published] = (tmp_path / "warehouse" / "published").rglob("*.csv")
     assert published.read_text() == "case_number,address,filing_date,reason,district\nM1,,,,3\n"
 
+    unreported = "FROM staging_evictions ANTI JOIN v_evictions_report USING (case_number)"
+    assert main(["sql", warehouse, unreported]) == 0
+    assert "M2|" in capsys.readouterr().out
+
 
 def test_from_dumps_to_search_results(folders, capsys):
     warehouse, drop = folders

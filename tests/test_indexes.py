@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from recordflow.operators import clustering, encoders, staging
 from recordflow.operators.requests import with_metadata
 from recordflow.plans import corpus as corpus_jobs
-from recordflow.plans.indexes import VectorIndex
+from recordflow.plans.vector_index import VectorIndex
 from recordflow.queries import search, search_sql
 from recordflow.registry import REQUESTS
 from recordflow.sources.inputs import Inputs

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from recordflow.operators.keys import absent_from, beside_stored
-from recordflow.plans.indexes import VectorIndex, WordIndex
+from recordflow.plans.vector_index import VectorIndex
+from recordflow.plans.word_index import WordIndex
 from recordflow.queries import accountability, dimensions, duplicates, search
 from recordflow.sources.csv_files import read_csv_files
 from recordflow.sources.files import FileSet

@@ -7,8 +7,8 @@ import pytest
 
 from recordflow import schemas
 from recordflow.plans.corpus import search_table
-from recordflow.plans.indexes import WordIndex
-from recordflow.registry import EVICTIONS, REQUESTS
+from recordflow.plans.word_index import WordIndex
+from recordflow.registry import DATASETS, EVICTIONS, REQUESTS
 from recordflow.sources.tables import Table
 from recordflow.streaming.corpus import index_new_texts
 from recordflow.streaming.facts import count_new_requests, load_new_records, request_counts
@@ -73,6 +73,16 @@ def test_a_batch_that_stopped_after_staging_still_reaches_core(spark, warehouse)
     assert tuples(facts, "case_number", "reason") == [("A", "first"), ("B", "second")]
 
 
+def test_the_latest_delivery_wins_even_if_it_repeats_an_old_version(spark, warehouse):
+    spec = DATASETS["permits_current"]
+    for day, status in enumerate(["issued", "suspended", "issued"], 1):
+        permit = {"permit_number": "P", "status": status}
+        warehouse.landing(spec).append(landed(spark, ("a", at(day), [permit])))
+        load_new_records(warehouse, spec)
+        assert tuples(warehouse.core(spec).read(), "status") == [(status,)]
+    assert warehouse.staging(spec).count() == 2
+
+
 def test_a_stream_never_takes_the_files_of_an_unfinished_write(spark, warehouse, tmp_path):
     landing = warehouse.landing(EVICTIONS)
     landing.append(landed(spark, ("a", at(1), [{"case_number": "A"}])))
