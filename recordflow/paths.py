@@ -45,6 +45,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file. It must not exist yet."""
+    file_system, hadoop_path = _resolve(spark, path)
+    file_system.create(hadoop_path, False).close()
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a Hadoop glob pattern."""
     file_system, hadoop_path = _resolve(spark, pattern)

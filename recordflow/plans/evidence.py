@@ -32,7 +32,8 @@ SIGHTINGS: Schema = {"snapshot": "string", "doc_path": "string", "sha256": "stri
 def record_manifest(run: Run, snapshot: str, documents: DataFrame) -> DataFrame:
     """Store and return the hashes of a snapshot's documents. A stored manifest never changes."""
     manifests = run.warehouse.table("evidence/manifests", MANIFEST)
-    written = manifests.append(hash_documents(documents).drop("content"), tag=snapshot)
+    hashes = hash_documents(documents).drop("content").hint("rebalance", "doc_path")
+    written = manifests.append(hashes, tag=snapshot)
     run.log("evidence", "manifest", detail=snapshot, rows_inserted=written["rows"])
     return manifests.read_tag(snapshot)
 
@@ -51,7 +52,8 @@ class EvidenceStore:
             new = absent_from(distinct, self.contents.read(), self.contents.key)
             new = new.withColumnsRenamed({"snapshot": "first_snapshot", "doc_path": "first_path"})
             stored = self.contents.append(new)["rows"]
-            self.sightings.append(absent_from(seen, self.sightings.read(), self.sightings.key))
+            sighted = absent_from(seen, self.sightings.read(), self.sightings.key)
+            self.sightings.append(sighted.drop("content").hint("rebalance", "doc_path"))
         run.log("evidence", "archive", detail=snapshot, rows_inserted=stored)
         return stored
 

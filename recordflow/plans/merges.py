@@ -1,4 +1,8 @@
-"""Loads in which a later delivery replaces what is stored. Each is one all-or-nothing write."""
+"""Loads in which a later delivery replaces what is stored.
+
+Each is one all-or-nothing write. Records that staging would drop or set aside, and those that name
+an unknown dimension member, take no part.
+"""
 
 from __future__ import annotations
 

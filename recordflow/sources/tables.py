@@ -1,8 +1,9 @@
 """Parquet tables whose writes are all or nothing.
 
-Every write goes to a new subfolder, and counts once Spark has put ``_SUCCESS`` there. A failed
-write is never seen, nothing is overwritten, and a DataFrame keeps reading the folders that were
-complete when it was made. A job that reads a table and then writes it must be its only writer.
+Every write goes to a new subfolder, and counts once an empty marker file with its number of rows is
+there. A failed write is never seen, nothing is renamed or overwritten, and a DataFrame keeps
+reading the folders that were complete when it was made. A job that reads a table and then writes it
+must be its only writer.
 """
 
 from __future__ import annotations
@@ -24,14 +25,16 @@ from recordflow.schemas import Schema, conform, ddl
 # After this many writes on top of an upsert, the table is rewritten as one plain copy.
 _MAX_PENDING_CHANGES = 16
 
+_MARKER = "_COMMITTED_ROWS_"
+
 
 class _Commit(NamedTuple):
-    """The parts of a subfolder's name."""
+    """A completed write. Its name is ``number.kind.tag.attempt``, and sorts in order of writing."""
 
-    number: str
+    name: str
     kind: str
     tag: str
-    attempt: str
+    rows: int
 
 
 class Table:
@@ -74,19 +77,20 @@ class Table:
 
     def read_stream(self) -> DataFrame:
         """The appends completed so far as a file stream, for a job that catches up and stops."""
-        appends = [".".join(commit) for commit in self._commits() if commit.kind == "append"]
+        appends = [commit.name for commit in self._commits() if commit.kind == "append"]
         reader = self.spark.readStream.schema(ddl(self.schema)).option("recursiveFileLookup", True)
         return reader.parquet(f"{paths.escape_glob(self.path)}/commit={{{','.join(appends)}}}")
 
     def count(self) -> int:
-        """The current number of rows."""
-        return self.read().count() if self._commits() else 0
+        """The current number of rows. It takes a Spark job only while upserts are pending."""
+        settled, pending = self._live_commits()
+        return self.read().count() if pending else sum(commit.rows for commit in settled)
 
     def latest_folder(self) -> str:
         """Where the last completed write is."""
         if not (commits := self._commits()):
             raise FileNotFoundError(f"{self.path} has not been written yet")
-        return self._folder(commits[-1])
+        return self._folder(commits[-1].name)
 
     def tags(self) -> list[str]:
         """The tags of the completed writes, oldest first."""
@@ -135,21 +139,25 @@ class Table:
         if tag and any(commit.tag == tag for commit in commits):
             return dict.fromkeys(["rows", *metrics], 0)
         # Whatever its kind, the first write has nothing to replace.
-        number, kind = (int(commits[-1].number) + 1, kind) if commits else (1, "append")
-        commit = _Commit(f"{number:09d}", kind, tag, uuid.uuid4().hex[:8])
+        kind = kind if commits else "append"
+        number = int(commits[-1].name.split(".")[0]) + 1 if commits else 1
+        folder = self._folder(f"{number:09d}.{kind}.{tag}.{uuid.uuid4().hex[:8]}")
         rows, observation = observed(rows, **metrics)
-        writer = conform(rows, self.schema).write.partitionBy(self.partition_by)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._folder(commit))
-        return observation.get
+        conform(rows, self.schema).write.parquet(folder, partitionBy=self.partition_by)
+        written = observation.get
+        paths.touch(self.spark, f"{folder}/{_MARKER}{written['rows']}")
+        return written
 
-    def _folder(self, commit: _Commit) -> str:
-        return f"{self.path}/commit={'.'.join(commit)}"
+    def _folder(self, commit_name: str) -> str:
+        return f"{self.path}/commit={commit_name}"
 
     def _commits(self) -> list[_Commit]:
-        markers = paths.glob(self.spark, f"{paths.escape_glob(self.path)}/commit=*/_SUCCESS")
-        names = (marker.split("/")[-2].removeprefix("commit=") for marker in markers)
-        return sorted(_Commit(*name.split(".")) for name in names)
+        commits = []
+        for path in paths.glob(self.spark, f"{paths.escape_glob(self.path)}/commit=*/{_MARKER}*"):
+            name, rows = path.rsplit("/commit=", 1)[1].split(f"/{_MARKER}")
+            _, kind, tag, _ = name.split(".")
+            commits.append(_Commit(name, kind, tag, int(rows)))
+        return sorted(commits)
 
     def _live_commits(self) -> tuple[list[_Commit], list[_Commit]]:
         """The writes since the last replacement: those before the first upsert, and the others."""
@@ -157,10 +165,8 @@ class Table:
         for commit in self._commits():
             if commit.kind == "replace":
                 settled, pending = [commit], []
-            elif pending or commit.kind == "upsert":
-                pending.append(commit)
-            else:
-                settled.append(commit)
+            elif commit.rows:
+                (pending if pending or commit.kind == "upsert" else settled).append(commit)
         return settled, pending
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
@@ -168,4 +174,4 @@ class Table:
         if not commits:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(ddl(schema)).option("basePath", self.path)
-        return reader.parquet(*(paths.escape_glob(self._folder(commit)) for commit in commits))
+        return reader.parquet(*(paths.escape_glob(self._folder(commit.name)) for commit in commits))

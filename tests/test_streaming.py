@@ -86,7 +86,7 @@ def test_the_latest_delivery_wins_even_if_it_repeats_an_old_version(spark, wareh
 def test_a_stream_never_takes_the_files_of_an_unfinished_write(spark, warehouse, tmp_path):
     landing = warehouse.landing(EVICTIONS)
     landing.append(landed(spark, ("a", at(1), [{"case_number": "A"}])))
-    [marker] = (tmp_path / "warehouse" / "landing").rglob("_SUCCESS")
+    [marker] = (tmp_path / "warehouse" / "landing").rglob("_COMMITTED*")
     marker.unlink()
     load_new_records(warehouse, EVICTIONS)
     assert warehouse.core(EVICTIONS).count() == 0
