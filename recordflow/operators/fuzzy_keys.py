@@ -5,12 +5,12 @@ from __future__ import annotations
 import re
 import string
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.execution import materialize
 from recordflow.functions.text import is_filled
-from recordflow.operators.grouping import rows_sharing_key
+from recordflow.operators.grouping import look_up, rows_sharing_key
 
 # The form of a sound request id; each # is a digit.
 REQUEST_ID_TEMPLATE = "SR-#########"
@@ -78,8 +78,8 @@ def repair_candidates(requests: DataFrame, template: str = REQUEST_ID_TEMPLATE)
     alphabet = sorted(set(template.replace("#", string.digits)))
     fillers = F.when(excess == 1, F.lit([""])).when(excess.isin(0, -1), F.lit(alphabet))
 
-    def edits_at(position):
-        def edit(filler):
+    def edits_at(position: Column) -> Column:
+        def edit(filler: Column) -> Column:
             rest = F.substr(text, position + 1 + F.length(filler) + excess)
             return F.concat(F.left(text, position), filler, rest)
 
@@ -87,10 +87,10 @@ def repair_candidates(requests: DataFrame, template: str = REQUEST_ID_TEMPLATE)
 
     edits = F.flatten(F.transform(F.lit(list(range(len(template) + 1))), edits_at))
     spellings = F.array_distinct(F.filter(edits, lambda spelling: spelling.rlike(sound)))
+    # The garbled id is tried too. It never matches, and so keeps a row if no edit does.
+    tried = F.array_append(F.coalesce(spellings, F.array()), text)
     return (
-        garbled.withColumn(
-            "spelling", F.explode(F.array_append(F.coalesce(spellings, F.array()), text))
-        )
+        garbled.withColumn("spelling", F.explode(tried))
         .join(known, "spelling", "left")
         .groupBy("garbled_id", "row_count")
         .agg(
@@ -130,5 +130,5 @@ def _neighbours(rows: DataFrame) -> DataFrame:
 
 
 def _lowest_partners(rows: DataFrame, neighbours: DataFrame) -> DataFrame:
-    lowest = neighbours.groupBy("first_id", *_KEY).agg(F.min("other_first_id").alias("partner_id"))
-    return rows.join(lowest, _KEY).select("emb_id", "partner_id")
+    lowest = neighbours.groupBy(*_KEY).agg(F.min("other_first_id").alias("partner_id"))
+    return look_up(rows, lowest, _KEY, "emb_id").select("emb_id", "partner_id").dropna()

@@ -53,7 +53,7 @@ def connected_components(links: DataFrame, chunk_rows: int = CHUNK_ROWS) -> Data
         return roots
     between_centres = stars.where("centre != root").select("centre", "root").distinct()
     merged = connected_components(between_centres, chunk_rows).toDF("root", "final")
-    resolved = look_up(roots, merged, "root", "node")
+    resolved = look_up(roots, merged, ["root"], "node")
     return materialize(resolved.select("node", F.coalesce("final", "root").alias("root")))
 
 
@@ -76,7 +76,7 @@ def chain_ends(pointers: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
         if reach.select("root").distinct().join(onward, "root").isEmpty():
             return reach
         reach = materialize(
-            look_up(reach, onward, "root", "node").selectExpr(
+            look_up(reach, onward, ["root"], "node").selectExpr(
                 "node",
                 "coalesce(next_root, root) AS root",
                 "distance + coalesce(next_distance, 0) AS distance",

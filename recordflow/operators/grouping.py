@@ -67,15 +67,15 @@ def rows_sharing_key(rows: DataFrame, key: Sequence[str], row_id: str) -> DataFr
     return sliced.join(totals, [*key, "_slice"]).drop("_slice")
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str, row_id: str) -> DataFrame:
+def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], row_id: str) -> DataFrame:
     """Left-join a table that is unique by ``key`` and may be too large to broadcast.
 
     The rows of each key are sliced by ``row_id``, and the table's row is copied to just the slices
     that exist.
     """
     sliced = _sliced(rows, row_id)
-    copies = sliced.select(key, "_slice").distinct().join(table, key)
-    return sliced.join(copies, [key, "_slice"], "left").drop("_slice")
+    copies = sliced.select(*key, "_slice").distinct().join(table, list(key))
+    return sliced.join(copies, [*key, "_slice"], "left").drop("_slice")
 
 
 def _sliced(rows: DataFrame, row_id: str) -> DataFrame:

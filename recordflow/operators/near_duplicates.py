@@ -78,7 +78,8 @@ def earliest_matches(requests: DataFrame, rule: NearRule) -> DataFrame:
     if copies is not None:
         # A copy has the original of the row that stood for it, or else that row itself.
         earliest = materialize(earliest)
-        inherited = look_up(copies, earliest.toDF("group_first", "first"), "group_first", "emb_id")
+        of_stand_ins = earliest.withColumnRenamed("emb_id", "group_first")
+        inherited = look_up(copies, of_stand_ins, ["group_first"], "emb_id")
         stand_in = "struct(0 AS day_offset, group_first AS duplicate_of, 1D AS cos)"
         inherited = inherited.selectExpr("emb_id", f"coalesce(first, {stand_in})")
         earliest = earliest.union(inherited).groupBy("emb_id").agg(F.min("first").alias("first"))

@@ -73,15 +73,9 @@ def swings(monthly: DataFrame, measure: str, rule: SwingRule = SwingRule()) -> D
     now, before = F.col(measure) * rule.months, F.col("before")
     is_surge, is_drop = now * below > before * above, now * above < before * below
     direction = F.when(is_surge, "surge").when(is_drop, "drop")
-    return (
-        totals.select(
-            *DISTRICT_MONTH,
-            measure,
-            (before / rule.months).alias("baseline"),
-            direction.alias("direction"),
-        )
-        .where("direction IS NOT NULL")
-    )
+    baseline = (before / rule.months).alias("baseline")
+    flagged = totals.where(is_surge | is_drop)
+    return flagged.select(*DISTRICT_MONTH, measure, baseline, direction.alias("direction"))
 
 
 def eviction_swings(facts: DataFrame, rule: SwingRule = SwingRule()) -> DataFrame:

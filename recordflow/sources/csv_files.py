@@ -29,12 +29,16 @@ _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)\r?(?:\n|\z)"
 _ENDS_QUOTED = rf'^(?:(?:"{_QUOTED_BODY}"|(?!"))[^,]*+,)*+"{_QUOTED_BODY}\z'
 
 
-def csv_scan(files: FileSet) -> DataFrame:
+def csv_scan(files: FileSet, *, headers_only: bool = False) -> DataFrame:
     """Every record as ``(source_file, row_number, values, unclosed)``. The header is row 0."""
     in_text = F.array_remove(F.regexp_extract_all("text", F.lit(_RECORD), 1), "")
     records = files.small_texts().select("name", F.posexplode(in_text).alias("position", "record"))
     if files.has_large_files():
-        records = records.unionByName(_large_file_records(files))
+        lines = files.large_pieces("\n")
+        lines = lines.where("split = 0") if headers_only else lines
+        records = records.unionByName(_records_from_lines(lines))
+    if headers_only:
+        records = records.where("position = 0")
     record = F.col("record")
     return records.select(
         F.col("name").alias("source_file"),
@@ -98,7 +102,7 @@ def header_drift(files: FileSet, expected: Sequence[str]) -> DataFrame:
     lowered_names = F.lit([name.lower() for name in expected])
     missing = F.filter(names, lambda name: ~F.array_contains(lowered_header, F.lower(name)))
     extra = F.filter(header, lambda name: ~F.array_contains(lowered_names, F.lower(name)))
-    return csv_row_counts(files, csv_scan(files).where("row_number = 0")).select(
+    return csv_row_counts(files, csv_scan(files, headers_only=True)).select(
         "source_file",
         F.array_join(missing, ",").alias("missing_names"),
         F.array_join(F.array_except(names, F.concat(header, missing)), ",").alias("miscased_names"),
@@ -119,18 +123,15 @@ def _values(record: Column) -> Column:
         unquoted = F.concat(inside, F.regexp_extract(field, parts, 2))
         return F.when(field.startswith('"'), unquoted).otherwise(field)
 
-    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return (
-        F.when(record.contains('"'), F.transform(fields, unquote)).otherwise(F.split(record, ","))
-    )
+    after_comma = F.lit(rf',((?:"{_QUOTED_BODY}"?)?+[^,]*+)')
+    fields = F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), after_comma), unquote)
+    return F.when(record.contains('"'), fields).otherwise(F.split(record, ","))
 
 
-def _large_file_records(files: FileSet) -> DataFrame:
-    """The records of the files that are read line by line, as ``(name, position, record)``."""
+def _records_from_lines(lines: DataFrame) -> DataFrame:
+    """The ``(name, position, record)`` of large files, from their lines."""
     line = F.col("piece")
-    lines = with_quote_state(
-        files.large_pieces("\n"), _ends_quoted(line), _ends_quoted(F.concat(F.lit('"'), line))
-    )
+    lines = with_quote_state(lines, _ends_quoted(line), _ends_quoted(F.concat(F.lit('"'), line)))
     lines = lines.where(F.col("starts_quoted") | ~line.isin("", "\r"))
     lines = lines.withColumn("position", F.expr("int(NOT starts_quoted)"))
     lines = materialize(running_totals(lines, "name", "split", "seq", sums=["position"]))

@@ -110,7 +110,7 @@ class FileSet:
     def lines(self, *, skip_blank: bool = False) -> DataFrame:
         """Every line as ``(name, line_no, line)``, numbered from 1. Skipped lines get no number."""
 
-        def is_kept(line):
+        def is_kept(line: Column) -> Column:
             return line.rlike(r"\P{IsWhite_Space}") if skip_blank else F.lit(True)
 
         kept = F.filter(F.split(F.regexp_replace("text", r"\n\z", ""), "\n"), is_kept)

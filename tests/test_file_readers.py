@@ -82,7 +82,7 @@ def test_odd_csv_files(file_set):
 
 def test_random_csv_files(file_set):
     chance = random.Random(7)
-    parts = ['"', '"', '""', ",", ",", "\n", "\n", "\r\n", "x", " y", "é"]
+    parts = ['"', '"', '""', ",", ",", "\n", "\n", "\r\n", "\r", "x", " y", "é"]
     header = ",".join("abcdefghijkl") + "\n"
     files = {f"{n}.csv": header + "".join(chance.choices(parts, k=90)) for n in range(60)}
     assert_csv_read_right(file_set, files)
@@ -145,9 +145,9 @@ def test_an_empty_or_missing_folder_has_no_files(spark, tmp_path, read, subfolde
     assert tuples(parsed.report) == tuples(parsed.records) == []
 
 
-def test_header_drift(spark, tmp_path):
+def test_header_drift(file_set):
     files = {"a.csv": '\ufeff"y",x, z,w,w,Z\n1', "b.csv": "", "c.csv": "x,y,z,x,X\n"}
-    assert tuples(header_drift(FileSet(spark, write_files(tmp_path, files)), ["x", "y", "z"])) == [
+    assert tuples(header_drift(file_set(files), ["x", "y", "z"])) == [
         ("a.csv", "", "z", " z,w,w", True, True),
         ("b.csv", "x,y,z", "", "", False, False),
         ("c.csv", "", "", "", False, True),

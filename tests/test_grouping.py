@@ -49,7 +49,7 @@ def test_rows_sharing_key(rows):
 def test_look_up_is_a_left_join(spark, rows):
     table = spark.range(0, 200, 3).selectExpr("id AS key", "-id AS found")
     joined = rows.join(table, "key", "left")
-    assert tuples(grouping.look_up(rows, table, "key", "id")) == tuples(joined)
+    assert tuples(grouping.look_up(rows, table, ["key"], "id")) == tuples(joined)
 
 
 def test_running_totals_carry_over_blocks(rows):
