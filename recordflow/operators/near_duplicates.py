@@ -8,8 +8,10 @@ such that any two that can match share one, and a tile is compared with matrix p
 2. In a crowded cell, rows with the same day and vector are represented by their first.
 3. The rest are parted by the nearest of a few pivot vectors. A row near the border of another
    pivot's region is sent there too.
-4. A region that is still too large is cut into shards, and two shards make a tile. Rows right
-   around a pivot all match each other, so their shards need not meet.
+4. Near a pivot, each day's first row is a leader. Rows that match every leader in their time
+   window are followers. A follower never needs another, because a leader is the earlier match.
+5. A region that is still too large is cut into shards, and two shards make a tile, unless both
+   hold followers. So a crowd of near copies costs linear time.
 """
 
 from __future__ import annotations
@@ -21,12 +23,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.execution import materialize, materialize_and_count, ship_to_executors
 from recordflow.functions.text import is_filled
-from recordflow.functions.vectors import cosines, is_usable, to_matrix, unit_rows
+from recordflow.functions.vectors import cosine_similarity, cosines, is_usable, to_matrix, unit_rows
 from recordflow.operators import clustering
 from recordflow.operators.graph import lowest_connected
 from recordflow.operators.grouping import look_up, rows_sharing_key
@@ -72,9 +74,8 @@ def earliest_matches(requests: DataFrame, rule: NearRule) -> DataFrame:
         lambda batches: _earliest_in_tiles(batches, rule),
         "emb_id bigint, day_offset int, duplicate_of bigint, cos double",
     )
-    # The first central row of a day can be in a tile twice, and then matches itself.
-    found = found.where("emb_id != duplicate_of").groupBy("emb_id")
-    earliest = found.agg(F.expr("min(struct(day_offset, duplicate_of, cos)) AS first"))
+    first = F.min(F.struct("day_offset", "duplicate_of", "cos"))
+    earliest = found.groupBy("emb_id").agg(first.alias("first"))
     if copies is not None:
         # A copy has the original of the row that stood for it, or else that row itself.
         earliest = materialize(earliest)
@@ -123,7 +124,7 @@ def _in_cells(requests: DataFrame, rule: NearRule) -> DataFrame:
 
 
 def _split_crowded(rows: DataFrame, rule: NearRule) -> tuple[DataFrame, DataFrame]:
-    """Steps 2 to 4 of the module's plan, for the rows of crowded cells."""
+    """Steps 2 to 5 of the module's plan, for the rows of crowded cells."""
     # A 128-bit digest stands for the vector, which saves shuffling and sorting the vectors.
     digests = rows.selectExpr(
         "tile", "day", "emb_id", "xxhash64(embedding) AS high", "xxhash64(1, embedding) AS low"
@@ -145,7 +146,7 @@ def _split_crowded(rows: DataFrame, rule: NearRule) -> tuple[DataFrame, DataFram
         place, f"{distinct.schema.toDDL()}, region bigint, central boolean"
     )
     placed = materialize(placed.withColumn("tile", F.concat_ws("/", "region", "tile")))
-    return _pair_shards(placed, rule), copies.drop("tile")
+    return _pair_shards(materialize(_mark_followers(placed, rule)), rule), copies.drop("tile")
 
 
 def _regions(
@@ -154,8 +155,8 @@ def _regions(
     """Which regions each unit vector must visit, and in which of them it is central.
 
     Of two matching vectors with different nearest pivots, one lies within half the matching
-    distance of the plane between those pivots. Two vectors within half the matching angle of one
-    pivot, the central ones, always match.
+    distance of the plane between those pivots. Central vectors are so close to the pivot that
+    they are likely to match each other.
     """
     half_distance = math.sqrt(2 - 2 * rule.min_cos) / 2
     closeness = units @ pivots.T
@@ -163,7 +164,7 @@ def _regions(
     pivot_distances = np.sqrt(np.maximum(2 - 2 * pivots @ pivots.T, 0))
     lead = closeness.max(axis=1, keepdims=True) - closeness
     member = lead <= half_distance * pivot_distances[nearest] + _SLACK
-    return member, closeness > math.cos(math.acos(rule.min_cos) / 2) + _SLACK
+    return member, closeness > math.sqrt(rule.min_cos)
 
 
 def _choose_pivots(seeds: np.ndarray, rule: NearRule) -> np.ndarray:
@@ -180,31 +181,45 @@ def _choose_pivots(seeds: np.ndarray, rule: NearRule) -> np.ndarray:
     )
 
 
-def _pair_shards(placed: DataFrame, rule: NearRule) -> DataFrame:
+def _mark_followers(placed: DataFrame, rule: NearRule) -> DataFrame:
+    """Say of each row whether it ``follows``. A region spans a few days, so has few leaders."""
+    leaders = (
+        placed.where("central")
+        .groupBy("tile", "day")
+        .agg(F.min_by(F.struct(*_ROW), "emb_id").alias("leader"))
+        .groupBy("tile")
+        .agg(F.collect_list("leader").alias("leaders"))
+    )
+
+    def is_followed(leader: Column) -> Column:
+        in_window = (F.col("day") - leader["day"]).between(0, rule.days)
+        matches = cosine_similarity("embedding", leader["embedding"]) > rule.min_cos + _SLACK
+        return ~in_window | ((F.col("emb_id") != leader["emb_id"]) & matches)
+
+    follows = (F.col("central") & F.forall("leaders", is_followed)).alias("follows")
+    return placed.join(materialize(leaders), "tile", "left").select("tile", *_ROW, follows)
+
+
+def _pair_shards(rows: DataFrame, rule: NearRule) -> DataFrame:
     """Cut each region into shards, and send every row to the tiles of its shard.
 
-    Central rows get shards of their own, numbered after the others, and meet only those others.
-    The first central row of each day joins the others as well, and stands for that day there.
+    Followers get shards of their own, which are numbered after the free ones and meet only those.
     """
-    firsts = placed.where("central").groupBy("tile", "day")
-    firsts = firsts.agg(
-        F.min("emb_id").alias("emb_id"), F.min_by("embedding", "emb_id").alias("embedding")
-    )
-    rows = placed.drop("region").unionByName(firsts.withColumn("central", F.lit(False)))
     shard_counts = rows.groupBy("tile").agg(
-        F.expr(f"ceil(count_if(NOT central) / {rule.shard_rows}) AS outer_shards"),
-        F.expr(f"ceil(count_if(central) / {rule.shard_rows}) AS central_shards"),
+        F.expr(f"ceil(count_if(NOT follows) / {rule.shard_rows}) AS free_shards"),
+        F.expr(f"ceil(count_if(follows) / {rule.shard_rows}) AS follower_shards"),
     )
     shard = F.expr(
-        "if(central, outer_shards + pmod(xxhash64(emb_id), central_shards),"
-        " pmod(xxhash64(emb_id), outer_shards))"
+        "if(follows, free_shards + pmod(xxhash64(emb_id), follower_shards),"
+        " pmod(xxhash64(emb_id), free_shards))"
     )
-    partners = F.expr("sequence(0, outer_shards + if(central, 0, central_shards) - 1)")
+    partners = F.expr("sequence(0, free_shards + if(follows, 0, follower_shards) - 1)")
+    # The rows of one shard also meet in each of its tiles, so only a lone shard needs its own.
     return (
         rows.join(materialize(shard_counts), "tile")
         .withColumn("shard", shard)
         .withColumn("partner", F.explode(partners))
-        .where("partner != shard OR outer_shards + central_shards = 1")
+        .where("partner != shard OR free_shards + follower_shards = 1")
         .selectExpr(
             "concat_ws('+', least(shard, partner), greatest(shard, partner), tile) AS tile", *_ROW
         )

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from recordflow import schemas
-from recordflow.operators import duplicates, fuzzy_keys
+from recordflow.operators import duplicates, fuzzy_keys, near_duplicates
 from recordflow.operators.near_duplicates import NearRule, earliest_matches, match_links
 from recordflow.plans.corpus import search_table
 from recordflow.streaming.corpus import mark_new_near_duplicates, near_marks
@@ -31,7 +31,7 @@ def crowd():
     rows = []
     for emb_id in chance.sample(range(5000), 900):
         vector = topics[chance.choice([0, 0, 0, 1, 2, 3, 4])]
-        vector = vector + noise.normal(size=DIMENSION) * chance.choice([0, 0.02, 0.3, 0.5, 3])
+        vector = vector + noise.normal(size=DIMENSION) * chance.choice([0, 0.02, 0.12, 0.3, 0.5, 3])
         vector = (vector * chance.choice([1, 1, 4])).astype(np.float32).tolist()
         odd = [
             None,
@@ -90,6 +90,19 @@ def test_near_matches_equal_brute_force_however_cells_are_cut(
     assert components(links) == components(pair[:2] for pair in matching_pairs)
 
 
+def test_rows_around_one_pivot_that_miss_their_leader_are_still_compared(spark):
+    """Three arms around one direction, each close to it but too far from the others to match."""
+    arms = [[1.0, *(0.14 * np.array([np.cos(turn), np.sin(turn)])), 0, 0] for turn in (0, 2.1, 4.2)]
+    rows = [(n, "A", DAYS[n % 2], [*arms[n % 3], n * 1e-6]) for n in range(90)]
+    requests = frame(spark, PLACED | {"embedding": "array<float>"}, rows)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(near_duplicates, "_PIVOT_COUNTS", (1,))
+        marks = earliest_matches(requests, NearRule(DIMENSION, shard_rows=5))
+    originals = {0: 0, 1: 4, 2: 2}
+    expected = [(n, originals[n % 3]) for n in range(90) if n not in originals.values()]
+    assert tuples(marks, "emb_id", "duplicate_of") == expected
+
+
 def test_streamed_marks_are_revised_by_late_rows(spark, warehouse, crowd, expected_marks):
     rows = sorted(
         (emb_id, None, "", vector, address, day) for emb_id, address, day, vector in crowd
