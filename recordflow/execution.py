@@ -50,8 +50,8 @@ def observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation
 def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared checkpoint folder and return them as read from there.
 
-    This cuts the lineage in a way that survives lost executors. It also tells the planner the true
-    size of the result, so Spark broadcasts it in a join only if it really is small.
+    This cuts the lineage in a way that survives lost executors. It also tells the planner the
+    result's size on disk, so Spark broadcasts it in a join only if it is small.
     """
     spark = rows.sparkSession
     application = spark.sparkContext.applicationId

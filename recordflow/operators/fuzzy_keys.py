@@ -123,10 +123,10 @@ def _neighbours(rows: DataFrame) -> DataFrame:
         )) AS entry""",
     )
     others = entries.withColumnsRenamed({"case_id": "other_case_id", "first_id": "other_first_id"})
-    return (
-        entries.join(others, [*_BLOCK, "entry"])
-        .where("first_id != other_first_id AND levenshtein(case_id, other_case_id, 1) = 1")
-    )
+    # Spark's size estimate ignores the explosion, and could lead it to broadcast the entries.
+    sharing = entries.join(others.hint("merge"), [*_BLOCK, "entry"])
+    different = sharing.where("first_id != other_first_id")
+    return different.where("levenshtein(case_id, other_case_id, 1) = 1")
 
 
 def _lowest_partners(rows: DataFrame, neighbours: DataFrame) -> DataFrame:

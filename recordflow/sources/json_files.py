@@ -102,31 +102,18 @@ def _array_elements(files: FileSet) -> DataFrame:
 
 def _large_array_elements(files: FileSet) -> DataFrame:
     """Cut large arrays at every comma, then rejoin the pieces between top-level commas."""
-    quotes = F.regexp_count(F.regexp_replace("piece", r"\\.", ""), F.lit('"'))
-    pieces = files.large_pieces(",")
-    pieces = with_quote_state(pieces, quotes % 2 == 1, quotes % 2 == 0)
-
-    reopened = F.expr("""if(starts_quoted, '"' || piece, piece)""")
-    unquoted = F.regexp_replace(reopened, f'"{STRING_BODY}"?', "")
-    opened = F.regexp_count(unquoted, F.lit(r"[\[{]")) - F.regexp_count(unquoted, F.lit(r"[\]}]"))
-    pieces = running_totals(
-        pieces.withColumn("depth", opened), "name", "split", "seq", sums=["depth"]
-    )
-    pieces = materialize(
-        pieces.selectExpr(
-            "* EXCEPT (starts_quoted, ends_quoted, depth)",
-            "int(NOT ends_quoted AND depth <= 1) AS ends_element",
-            "NOT ends_quoted AND depth <= 0 AS ends_array",
-        )
+    pieces = materialize(_with_element_ends(files.large_pieces(",")))
+
+    # Anything but an array could make one element of all its pieces, so it is never rejoined. The
+    # size gives away a final comma, which leaves no piece; a byte-order mark takes three bytes.
+    is_one_array = F.expr(
+        r"""min_by(piece RLIKE r'^\s*\[', struct(split, seq))
+        AND max_by(ends_array AND piece RLIKE r'\]\s*\z', struct(split, seq))
+        AND count_if(ends_array) = 1
+        AND max(size) + 1 - sum(octet_length(piece) + 1) IN (0, 3)"""
     )
+    broken = materialize(pieces.groupBy("name").agg(is_one_array.alias("ok")).where("NOT ok"))
 
-    # An unbalanced file could make one element of all its pieces, so it is never rejoined. The size
-    # gives away a final comma, which leaves no piece; a byte-order mark accounts for three bytes.
-    balanced = F.expr(
-        "count_if(ends_array) = 1 AND max_by(ends_array, struct(split, seq)) "
-        "AND max(size) + 1 - sum(octet_length(piece) + 1) IN (0, 3)"
-    )
-    broken = materialize(pieces.groupBy("name").agg(balanced.alias("ok")).where("NOT ok"))
     pieces = pieces.join(broken, "name", "left_anti").withColumn("ended", F.col("ends_element"))
     pieces = running_totals(pieces, "name", "split", "seq", sums=["ended"])
     pieces = pieces.withColumn("position", F.expr("ended - ends_element + 1"))
@@ -134,13 +121,28 @@ def _large_array_elements(files: FileSet) -> DataFrame:
 
     text = F.btrim("record", F.lit(_JSON_WHITE_SPACE))
     is_first, is_last = F.col("position") == 1, F.col("is_last")
-    bracketed = (~is_first | text.startswith("[")) & (~is_last | text.endswith("]"))
-    leading, trailing = is_first.cast("int"), is_last.cast("int")
-    element = F.when(bracketed, F.substr(text, leading + 1, F.length(text) - leading - trailing))
+    opening, closing = is_first.cast("int"), is_last.cast("int")
+    unbracketed = F.substr(text, opening + 1, F.length(text) - opening - closing)
     is_empty_array = is_first & is_last & text.rlike(rf"^\[[{_JSON_WHITE_SPACE}]*\]\z")
-    elements = elements.where(~is_empty_array).select("name", "position", element)
+    elements = elements.where(~is_empty_array).select("name", "position", unbracketed)
     return elements.union(_broken(broken))
 
 
+def _with_element_ends(pieces: DataFrame) -> DataFrame:
+    """Track quotes and nesting, to mark the pieces that end a top-level element or the array."""
+    quotes = F.regexp_count(F.regexp_replace("piece", r"\\.", ""), F.lit('"'))
+    pieces = with_quote_state(pieces, quotes % 2 == 1, quotes % 2 == 0)
+
+    reopened = F.expr("""if(starts_quoted, '"' || piece, piece)""")
+    unquoted = F.regexp_replace(reopened, f'"{STRING_BODY}"?', "")
+    opened = F.regexp_count(unquoted, F.lit(r"[\[{]")) - F.regexp_count(unquoted, F.lit(r"[\]}]"))
+    pieces = pieces.withColumn("depth", opened)
+    return running_totals(pieces, "name", "split", "seq", sums=["depth"]).selectExpr(
+        "* EXCEPT (starts_quoted, ends_quoted, depth)",
+        "int(NOT ends_quoted AND depth <= 1) AS ends_element",
+        "NOT ends_quoted AND depth <= 0 AS ends_array",
+    )
+
+
 def _broken(names: DataFrame) -> DataFrame:
     return names.selectExpr("name", "1L", "string(NULL)")

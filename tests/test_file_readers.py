@@ -36,6 +36,7 @@ ODD_JSON = {
     "cut.json": '[{"a": 1}, {"a": 2',
     "open_string.json": '[{"a": 1}, {"a": "2}, {"a": 3}]',
     "object.json": '{"a": [1, 2], "b": 3}',
+    "wrong_end.json": '[{"a": 1}, {"a": 2}}',
     "trailing.json": '[{"a": 1},]',
     "comma_after.json": '[{"a": 1}],',
     "two.json": '[{"a": 1}], [{"a": 2}]',
