@@ -50,11 +50,10 @@ def pair_links(requests: DataFrame) -> DataFrame:
     """Few ``(emb_id, partner_id)`` rows that connect exactly what all pairs connect."""
     rows = _rows_with_company(requests)
     neighbours = _neighbours(rows)
-    # The ids of an entry are all neighbours, so one link from each is enough.
-    stars = neighbours.groupBy(*_KEY, "entry", "first_id").agg(
-        F.min("other_first_id").alias("other_first_id")
-    )
-    stars = materialize(stars.drop("entry"))
+    # The ids with one entry and gap are all neighbours, so a link to the lowest of them is enough.
+    stars = neighbours.groupBy(*_KEY, "first_id", "entry", "other_gap")
+    stars = stars.agg(F.min("other_first_id").alias("other_first_id"))
+    stars = materialize(stars.drop("entry", "other_gap"))
     return _lowest_partners(rows, stars).union(stars.select("first_id", "other_first_id"))
 
 
@@ -109,24 +108,22 @@ def _rows_with_company(requests: DataFrame) -> DataFrame:
 def _neighbours(rows: DataFrame) -> DataFrame:
     """Each distinct id of a block with each that is one edit away, and both ids' lowest rows.
 
-    An id is filed under ``(position, rest)`` for each character that could be taken out, and under
-    ``(position, id)`` for each gap that could take one. Two different ids share an entry exactly if
-    they are one edit apart, so an entry holds at most one id per letter of the alphabet, plus one.
+    An id is filed under itself, as ``gap`` 0, and under what is left without each of its
+    characters. Ids are one edit apart if they share an entry with the same gap, or one has no gap
+    there. So an entry holds at most one id per gap and letter of the alphabet.
     """
     ids = rows.groupBy(*_KEY).agg(F.min("emb_id").alias("first_id"))
-    entries = ids.selectExpr(
-        "*",
-        """explode(concat(
-            transform(sequence(1, length(case_id)),
-                      at -> xxhash64(at, overlay(case_id, '', at, 1))),
-            transform(sequence(1, length(case_id) + 1), at -> xxhash64(at, case_id))
-        )) AS entry""",
+    gaps = ids.withColumn("gap", F.explode(F.sequence(F.lit(0), F.length("case_id"))))
+    rest = F.expr("if(gap = 0, case_id, overlay(case_id, '', gap, 1))")
+    entries = gaps.withColumn("entry", F.xxhash64(rest))
+    others = entries.withColumnsRenamed(
+        {name: f"other_{name}" for name in ("case_id", "first_id", "gap")}
     )
-    others = entries.withColumnsRenamed({"case_id": "other_case_id", "first_id": "other_first_id"})
     # Spark's size estimate ignores the explosion, and could lead it to broadcast the entries.
-    sharing = entries.join(others.hint("merge"), [*_BLOCK, "entry"])
-    different = sharing.where("first_id != other_first_id")
-    return different.where("levenshtein(case_id, other_case_id, 1) = 1")
+    return entries.join(others.hint("merge"), [*_BLOCK, "entry"]).where(
+        "first_id != other_first_id AND (gap = other_gap OR gap = 0 OR other_gap = 0) "
+        "AND levenshtein(case_id, other_case_id, 1) = 1"
+    )
 
 
 def _lowest_partners(rows: DataFrame, neighbours: DataFrame) -> DataFrame:
