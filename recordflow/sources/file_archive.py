@@ -23,21 +23,24 @@ from recordflow.execution import ship_to_executors
 ship_to_executors(__name__)
 
 
-def _open_folder(folder: str) -> tuple[fs.FileSystem, str]:
+def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system of a qualified Hadoop path, and the path within it."""
     return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", folder), safe=":/@"))
 
 
-def _read(file_system: fs.FileSystem, path: str) -> bytes:
+def read_file(file_system: fs.FileSystem, path: str) -> bytes:
+    """A file's bytes as stored, whatever its name ends in."""
     with file_system.open_input_stream(path, compression=None) as stream:
         return stream.read()
 
 
-def _write_once(file_system: fs.FileSystem, root: str, name: str, content: pa.Buffer) -> None:
+def write_once(file_system: fs.FileSystem, root: str, name: str, content: pa.Buffer) -> None:
+    """Write a file that takes its name only when complete. It may exist with the same content."""
     if name.startswith("/") or ".." in name.split("/"):
         raise ValueError(f"{name!r} lies outside the folder")
     target, partial = f"{root}/{name}", f"{root}/.partial-{uuid.uuid4().hex}"
     if file_system.get_file_info(target).is_file:
-        if _read(file_system, target) != content.to_pybytes():
+        if read_file(file_system, target) != content.to_pybytes():
             raise FileExistsError(f"{target} exists with other content")
         return
     file_system.create_dir(posixpath.dirname(target))
@@ -55,10 +58,10 @@ def unpack_files(files: DataFrame, folder: str) -> int:
     folder = paths.qualify(files.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = _open_folder(folder)
+        file_system, root = open_folder(folder)
         for batch in batches:
             for name, text in zip(batch["file_path"].to_pylist(), batch["file_text"]):
-                _write_once(file_system, root, name, text.as_buffer())
+                write_once(file_system, root, name, text.as_buffer())
             yield pa.record_batch({"files": [batch.num_rows]})
 
     written = files.select("file_path", "file_text").mapInArrow(write, "files bigint")
@@ -70,10 +73,10 @@ def fetch_files(names: DataFrame, folder: str) -> DataFrame:
     folder = paths.qualify(names.sparkSession, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = _open_folder(folder)
+        file_system, root = open_folder(folder)
         for batch in batches:
             for name in batch["name"].to_pylist():
-                content = _read(file_system, f"{root}/{name}")
+                content = read_file(file_system, f"{root}/{name}")
                 yield pa.record_batch({"name": [name], "content": [content]})
 
     return names.select("name").mapInArrow(read, "name string, content binary")
