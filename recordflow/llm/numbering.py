@@ -1,0 +1,61 @@
+"""Number the rows of a table in a given order, without a step that sees all of them."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from recordflow.execution import literal_rows, materialize
+from recordflow.llm.documents import row_hash
+
+
+def quotient(value: Column, divisor: Column | int) -> Column:
+    """Integer division. Unlike ``/``, it is exact for all bigints."""
+    return F.call_function("div", value, F.lit(divisor))
+
+
+def number_rows(
+    rows: DataFrame, order: Sequence[Column], size: Column | None = None
+) -> tuple[DataFrame, int]:
+    """Each ``row`` as a struct with its ``number``, and the total size of all rows.
+
+    The number is the summed ``size`` of the rows before it in ascending ``order``. By default every
+    row has size 1, so the numbers run from 0 without gaps. A row's other values break ties, which
+    makes the result independent of the partitioning.
+
+    Only the sort keys are cut into ranges and summed; the rows themselves are shuffled once, to meet
+    their numbers. ``rows`` is read twice, so materialise it first if it is costly.
+    """
+    size = (F.lit(1) if size is None else size).cast("bigint")
+    key = F.struct(
+        *(column.alias(f"order_{place}") for place, column in enumerate(order)),
+        row_hash(F.struct("*")).alias("tie"),
+        size.alias("size"),
+    )
+    keyed = rows.select(key.alias("key"), F.struct("*").alias("row"))
+    ranges = materialize(
+        keyed.groupBy("key")
+        .agg(F.sum("key.size").alias("size"))
+        .repartitionByRange("key")
+        .withColumn("range", F.spark_partition_id())
+    )
+
+    # One row per shuffle partition comes to the driver and is broadcast.
+    totals = sorted(ranges.groupBy("range").agg(F.sum("size")).collect())
+    starts = list(accumulate((total for _, total in totals), initial=0))
+    range_starts = literal_rows(
+        rows.sparkSession,
+        [{"range": name, "start": start} for (name, _), start in zip(totals, starts)],
+        {"range": "int", "start": "bigint"},
+    )
+
+    so_far = Window.partitionBy("range").orderBy("key").rowsBetween(Window.unboundedPreceding, 0)
+    firsts = ranges.join(F.broadcast(range_starts), "range").select(
+        "key", (F.col("start") + F.sum("size").over(so_far) - F.col("size")).alias("first")
+    )
+    repeat = F.row_number().over(Window.partitionBy("key").orderBy("key")) - 1
+    number = F.col("first") + repeat * F.col("key.size")
+    return keyed.join(firsts, "key").select("row", number.alias("number")), starts[-1]
