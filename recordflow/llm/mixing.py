@@ -52,13 +52,13 @@ def tempered_mixture(
     """Targets that keep large sources from dominating, without repeating any document.
 
     A source of ``r`` times the mean size counts ``r ** exponent`` times the mean if that is less,
-    and otherwise in full. The weights are rounded to whole ``parts``, and to one at least.
+    and otherwise in full. The weights are rounded up to whole ``parts``.
     """
     blocks = {name: -(-total // block_size) for name, total in _source_sizes(docs, size).items()}
     mean = sum(blocks.values()) / max(len(blocks), 1)
     quotas = {name: min(count, mean * (count / mean) ** exponent) for name, count in blocks.items()}
     length = math.fsum(quotas.values())
-    weights = {name: max(round(parts * quota / length), 1) for name, quota in quotas.items()}
+    weights = {name: math.ceil(parts * quota / length) for name, quota in quotas.items()}
     return Mixture(weights, round(length))
 
 
