@@ -17,6 +17,7 @@ import io
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate, pairwise
+from os.path import abspath
 
 import numpy as np
 import pyarrow as pa
@@ -107,7 +108,7 @@ def write_token_matrices(
 
 def load_shard(folder: str, shard: int) -> dict[str, np.ndarray]:
     """One shard's ``input_ids``, ``position_ids``, ``cu_seqlens`` and ``row_bounds``."""
-    file_system, root = open_folder(folder)
+    file_system, root = open_folder(folder if ":/" in folder else f"file:{abspath(folder)}")
     ids, layout = (
         np.load(io.BytesIO(read_file(file_system, f"{root}/{_file_name(shard, suffix)}")))
         for suffix in ("npy", "npz")
