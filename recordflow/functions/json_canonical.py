@@ -12,12 +12,14 @@ import string
 from collections.abc import Callable, Iterable
 from decimal import Decimal
 from functools import lru_cache, partial
+from itertools import chain, repeat
 from json.encoder import encode_basestring
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from recordflow.execution import ship_to_executors
 from recordflow.functions.json_fields import STRING_BODY
@@ -26,6 +28,9 @@ from recordflow.functions.text import WHITE_SPACE_CHARACTERS
 ship_to_executors(__name__)
 
 INTEGER_NAME = "0|[1-9][0-9]*"
+JSON_WHITE_SPACE = " \t\r\n"
+
+_MARK = re.compile(rf"[{JSON_WHITE_SPACE}]*([\[\]{{}}:,]?)[{JSON_WHITE_SPACE}]*")
 
 # ASCII in Unicode collation order, which ignores the other control characters.
 _COLLATED_ASCII = (
@@ -42,44 +47,124 @@ def _refuse(constant: str):
     raise ValueError(f"{constant} is not JSON")
 
 
-def strict_decoder() -> json.JSONDecoder:
+def _strict_decoder() -> json.JSONDecoder:
     """A decoder of standard JSON that leaves numbers as text."""
     return json.JSONDecoder(parse_int=_Number, parse_float=_Number, parse_constant=_refuse)
 
 
-def _write(value, members: Callable, text: Callable, number: Callable) -> str:
-    kind = type(value)
-    if kind is str:
-        return encode_basestring(text(value))
-    if kind is _Number:
-        return number(value)
-    if kind is dict:
-        pairs = [
-            label + _write(value[name], members, text, number)
-            for label, name in members(tuple(value))
-        ]
-        return "{" + ",".join(pairs) + "}"
-    if kind is list:
-        return "[" + ",".join([_write(item, members, text, number) for item in value]) + "]"
-    return _LITERALS[value]
+def _decode(decoder: json.JSONDecoder, text: str, at: int) -> tuple[Any, int]:
+    """The value that starts at ``at``, of any depth, and where it ends."""
+    try:
+        return decoder.raw_decode(text, at)
+    except RecursionError:
+        return _decode_with_stack(decoder, text, at)
+
+
+def _decode_with_stack(decoder: json.JSONDecoder, text: str, at: int) -> tuple[Any, int]:
+    """Open and close the containers here, and leave only names and scalars to the decoder."""
+    containers = [[]]
+    while True:
+        container = containers[-1]
+        if type(container) is dict:
+            if not text.startswith('"', at):
+                raise ValueError("expected a name")
+            name, at = decoder.raw_decode(text, at)
+            at = _after(":", text, at)
+        is_container = text.startswith(("[", "{"), at)
+        if is_container:
+            value, at = [] if text[at] == "[" else {}, _after(text[at], text, at)
+        else:
+            value, at = decoder.raw_decode(text, at)
+        if type(container) is dict:
+            container[name] = value
+        else:
+            container.append(value)
+
+        if is_container:
+            containers.append(value)
+            if not text.startswith(("]", "}"), at):
+                continue
+        while len(containers) > 1 and _MARK.match(text, at)[1] != ",":
+            at = _MARK.match(text, at).start(1)
+            if not text.startswith("]" if type(containers.pop()) is list else "}", at):
+                raise ValueError("expected the end of a container")
+            at += 1
+        if len(containers) == 1:
+            return containers[0][0], at
+        at = _after(",", text, at)
+
+
+def _after(expected: str, text: str, at: int) -> int:
+    """The position after an expected punctuation mark and the white space around it."""
+    mark = _MARK.match(text, at)
+    if mark[1] != expected:
+        raise ValueError(f"expected {expected}")
+    return mark.end()
+
+
+def _write(value, members: Callable, text: Callable, number: Callable) -> bytes:
+    """Spell a value of any depth. Each open container waits on a stack with its remaining items."""
+    parts, waiting, items, closing = [], [], iter([("", value)]), ""
+    while True:
+        for label, item in items:
+            kind = type(item)
+            if kind is str:
+                parts.append(label + encode_basestring(text(item)))
+            elif kind is _Number:
+                parts.append(label + number(item))
+            elif kind is dict:
+                waiting.append((items, closing))
+                parts.append(label + "{")
+                labels, names = members(tuple(item))
+                items, closing = zip(labels, map(item.__getitem__, names)), "}"
+                break
+            elif kind is list:
+                waiting.append((items, closing))
+                parts.append(label + "[")
+                items, closing = zip(chain([""], repeat(",")), item), "]"
+                break
+            else:
+                parts.append(label + _LITERALS[item])
+        else:
+            parts.append(closing)
+            if not waiting:
+                # Half a surrogate pair has no UTF-8 form and stays escaped.
+                return "".join(parts).encode("utf-8", "backslashreplace")
+            items, closing = waiting.pop()
 
 
 def _respell(decoder: json.JSONDecoder, document: str | None, *style: Callable) -> bytes | None:
     if document is None:
         return None
+    document = document.strip(JSON_WHITE_SPACE)
     try:
-        # Half a surrogate pair has no UTF-8 form and stays escaped.
-        return _write(decoder.decode(document), *style).encode("utf-8", "backslashreplace")
-    except (ValueError, ArithmeticError, RecursionError):
+        value, end = _decode(decoder, document, 0)
+        return _write(value, *style) if end == len(document) else None
+    except (ValueError, ArithmeticError):
         return None
 
 
-def _label(name: str) -> str:
-    return encode_basestring(name) + ":"
+def _respell_elements(decoder: json.JSONDecoder, array: str, *style: Callable) -> list | None:
+    """Each element of an array as delivered and as respelt, or ``None`` if it is no valid array."""
+    elements = []
+    try:
+        at = _after("[", array, 0)
+        while (mark := _MARK.match(array, at))[1] != "]":
+            start = _after(",", array, at) if elements else at
+            value, at = _decode(decoder, array, start)
+            elements.append((array[start:at], _write(value, *style)))
+    except (ValueError, ArithmeticError):
+        return None
+    return elements if mark.end() == len(array) else None
+
 
+def _labels(names: Iterable[str]) -> list[str]:
+    """What is written before each member's value."""
+    return ["," * bool(at) + encode_basestring(name) + ":" for at, name in enumerate(names)]
 
-def _by_code_point(names: Iterable[str]) -> list[tuple[str, str]]:
-    return [(_label(name), name) for name in sorted(names)]
+
+def _by_code_point(names: Iterable[str]) -> tuple[list[str], list[str]]:
+    return _labels(sorted(names)), sorted(names)
 
 
 def _ascii_collation_key(name: str) -> tuple[list[int], list[bool]]:
@@ -90,11 +175,11 @@ def _ascii_collation_key(name: str) -> tuple[list[int], list[bool]]:
     )
 
 
-def _collated_and_lowered(names: Iterable[str], key: Callable) -> list[tuple[str, str]]:
+def _collated_and_lowered(names: Iterable[str], key: Callable) -> tuple[list[str], list[str]]:
     winners = {name.lower(): name for name in sorted(names, key=key)}
     integers = [name for name in winners if re.fullmatch(INTEGER_NAME, name)]
     order = dict.fromkeys([*sorted(integers, key=lambda name: (len(name), name)), *winners])
-    return [(_label(name), winners[name]) for name in order]
+    return _labels(order), [winners[name] for name in order]
 
 
 def _strip(text: str) -> str:
@@ -113,31 +198,41 @@ def _shortest(number: str) -> str:
 
 @F.arrow_udf(StringType())
 def _canonical(documents: pa.Array) -> pa.Array:
-    decoder, members = strict_decoder(), lru_cache(4096)(_by_code_point)
+    decoder, members = _strict_decoder(), lru_cache(4096)(_by_code_point)
     written = [_respell(decoder, text, members, str, str) for text in documents.to_pylist()]
     return pa.array(written, pa.string())
 
 
-@F.arrow_udf(StringType())
-def _normalized(documents: pa.Array, collated_names: pa.Array) -> pa.Array:
-    decoder = strict_decoder()
+def _normalize_each(respell: Callable, documents: pa.Array, collated_names: pa.Array) -> list:
+    decoder = _strict_decoder()
     ascii_members = lru_cache(4096)(partial(_collated_and_lowered, key=_ascii_collation_key))
 
-    def normalize(document: str | None, names: list[str] | None) -> bytes | None:
+    def normalize(document: str | None, names: list[str] | None):
         members = ascii_members
         if names and not "".join(names).isascii():
             rank = {name: position for position, name in enumerate(names)}
             members = partial(_collated_and_lowered, key=lambda name: rank.get(name, len(names)))
-        return _respell(decoder, document, members, _strip, _shortest)
+        return respell(decoder, document, members, _strip, _shortest)
+
+    return list(map(normalize, documents.to_pylist(), collated_names.to_pylist()))
 
-    written = map(normalize, documents.to_pylist(), collated_names.to_pylist())
-    return pa.array(list(written), pa.string())
+
+@F.arrow_udf(StringType())
+def _normalized(documents: pa.Array, collated_names: pa.Array) -> pa.Array:
+    return pa.array(_normalize_each(_respell, documents, collated_names), pa.string())
+
+
+@F.arrow_udf(ArrayType(StructType().add("data", StringType()).add("normalized", StringType())))
+def _normalized_elements(arrays: pa.Array, collated_names: pa.Array) -> pa.Array:
+    element = pa.struct({"data": pa.string(), "normalized": pa.string()})
+    return pa.array(_normalize_each(_respell_elements, arrays, collated_names), pa.list_(element))
 
 
 def _collated_names(text: Column | str) -> Column:
     """The names at every depth in Spark's Unicode collation. Null if all of the text is ASCII."""
     strings = F.regexp_extract_all(text, F.lit(rf'("{STRING_BODY}")\s*:|"{STRING_BODY}"?'), 1)
-    listed = F.concat(F.lit("["), F.array_join(F.array_remove(strings, ""), ","), F.lit("]"))
+    distinct = F.array_except(strings, F.lit([""]))
+    listed = F.concat(F.lit("["), F.array_join(distinct, ","), F.lit("]"))
     names = F.from_json(listed, "array<string>").cast("array<string collate UNICODE>")
     beyond_ascii = (F.octet_length(text) > F.length(text)) | F.contains(text, F.lit("\\u"))
     return F.when(beyond_ascii, F.sort_array(names).cast("array<string>"))
@@ -161,6 +256,14 @@ def normalized_json(text: Column | str) -> Column:
     return _normalized(text, _collated_names(text))
 
 
+def normalized_elements(text: Column | str) -> Column:
+    """Each element of a JSON array as its delivered ``data`` and its ``normalized`` form.
+
+    The array is decoded once. Anything but one valid array gives null.
+    """
+    return _normalized_elements(text, _collated_names(text))
+
+
 def register_sql_functions(spark: SparkSession) -> None:
     """Make ``canonical_json(text)`` callable from the session's SQL."""
     spark.udf.register("canonical_json", _canonical)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import json
+import secrets
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,30 +14,71 @@ from recordflow.schemas import ddl
 # What stands between the quotes of a JSON string.
 STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"} | dict.fromkeys(
+    ("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1)
+)
+
+# Drawn anew by every process, so no data can hold it.
+_MARK = secrets.token_hex(8)
+
+# Spark's parser respells these numbers: those with a fraction or an exponent, and minus zero.
+_RESPELT_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][-+]?\d++)?|[eE][-+]?\d++)|-0"
+_MAY_HAVE_ONE = r"[:,\[]\s*+(?:-?\d++[.eE]|-0)"
+_OTHER_TOKENS = rf'(?:[^"\d-]++|"{STRING_BODY}"|(?!-0)-?\d++(?![.eE]))*+'
+_UP_TO_THE_NEXT = rf"\G({_OTHER_TOKENS})({_RESPELT_NUMBER})(?=\s*+[,\]}}])"
 
 # The control characters that have no short escape and whose code holds a hex letter.
 _LETTERED_CONTROL_CODES = (0x0B, 0x0E, 0x0F, *range(0x1A, 0x20))
 
 
-def _parse_object(text: Column | str, sql_type: str) -> Column:
-    # Spark stops after the first value. Inside an array, whatever follows it must parse as well.
-    wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
-    values = F.from_json(wrapped, f"array<{sql_type}>", _STANDARD_JSON)
-    return F.when((F.size(values) == 2) & F.isnull(F.get(values, 1)), F.get(values, 0))
+def _parse_object(
+    text: Column | str, sql_type: str, any_name: str, read: Callable[[Column], Column]
+) -> Column:
+    """What ``read`` makes of the parsed object, or null unless ``text`` is exactly one object.
+
+    Spark stops after the first value, so the text is put into an array that must end with a mark.
+    Numbers that Spark would respell pass through as marked strings; :func:`_as_written` frees them.
+    """
+    marked = F.regexp_replace(text, _UP_TO_THE_NEXT, f'$1"<{_MARK}:$2:{_MARK}>"')
+    protected = F.when(F.regexp_like(text, F.lit(_MAY_HAVE_ONE)), marked)
+    end = F.lit(f",{json.dumps({any_name: _MARK})}]")
+    wrapped = F.concat(F.lit("["), F.coalesce(protected, text), end)
+
+    def checked(values: Column) -> Column:
+        is_whole = (F.get(values, 1)[any_name] == _MARK) & F.isnotnull(F.get(values, 0))
+        return F.when(is_whole, read(F.get(values, 0)))
+
+    # Passing the values through a one-element array has Spark parse the text only once.
+    parsed = F.array(F.from_json(wrapped, f"array<{sql_type}>", _STANDARD_JSON))
+    return F.transform(parsed, checked)[0]
+
+
+def _as_written(value: Column) -> Column:
+    freed = F.regexp_replace(value, f'"?<{_MARK}:|:{_MARK}>"?', "")
+    return F.when(value.contains(_MARK), freed).otherwise(value)
 
 
 def json_fields(text: Column | str, names: Iterable[str]) -> Column:
     """A struct of the named top-level fields as text, or null unless ``text`` is one JSON object.
 
-    Names are case-sensitive. A missing field and a JSON null both give null.
+    Names are case-sensitive, and numbers keep their digits. A missing field and a JSON null both
+    give null.
     """
-    return _parse_object(text, f"struct<{ddl(dict.fromkeys(names, 'string'))}>")
+    schema = dict.fromkeys(names, "string")
+
+    def read(fields: Column) -> Column:
+        return F.struct(*(_as_written(fields[name]).alias(name) for name in schema))
+
+    return _parse_object(text, f"struct<{ddl(schema)}>", next(iter(schema)), read)
 
 
 def json_entries(text: Column | str) -> Column:
     """All top-level ``(key, value)`` pairs as text in written order, or null for a non-object."""
-    return F.map_entries(_parse_object(text, "map<string, string>"))
+
+    def read(fields: Column) -> Column:
+        return F.map_entries(F.transform_values(fields, lambda _, value: _as_written(value)))
+
+    return _parse_object(text, "map<string, string>", "end", read)
 
 
 def compact_json(value: Column) -> Column:
