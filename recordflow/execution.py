@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 import pyarrow as pa
@@ -20,6 +21,7 @@ from recordflow.schemas import Schema, conform, ddl
 MAX_BROADCAST_BYTES = 8 << 20
 
 _intermediate_folders: dict[str, str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def ship_to_executors(module_name: str) -> None:
@@ -47,6 +49,20 @@ def observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation
     return rows.observe(observation, F.expr("count(*) AS rows"), *named), observation
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what is materialised within the block at its end, not when the application ends.
+
+    DataFrames that were made in the block must not be used after it.
+    """
+    with paths.temporary_folder(spark, "intermediate") as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared checkpoint folder and return them as read from there.
 
@@ -57,7 +73,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     application = spark.sparkContext.applicationId
     if application not in _intermediate_folders:
         _intermediate_folders[application] = paths.new_scratch_folder(spark, "intermediate")
-    path = f"{_intermediate_folders[application]}/{uuid.uuid4().hex}"
+    path = f"{_scope_folder.get() or _intermediate_folders[application]}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(paths.escape_glob(path))
 
@@ -86,7 +102,8 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     Returns their results in order. If one fails, the others finish before its error is raised.
     """
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = map(inheritable_thread_target(spark), actions)
+        futures = [pool.submit(copy_context().run, target) for target in targets]
     return [future.result() for future in futures]
 
 
@@ -115,6 +132,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def will_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark, by its own check of their size, would broadcast ``rows`` in a join."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
     """Measure whether ``rows``, written as JSON, stay within ``max_bytes``."""
     size = rows.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0]

@@ -7,6 +7,8 @@ from collections.abc import Iterator, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from recordflow.execution import materialize, will_broadcast
+
 # A key's rows are spread over up to this many slices, which are then combined.
 _SLICES = 1024
 
@@ -67,15 +69,32 @@ def rows_sharing_key(rows: DataFrame, key: Sequence[str], row_id: str) -> DataFr
     return sliced.join(totals, [*key, "_slice"]).drop("_slice")
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], row_id: str) -> DataFrame:
-    """Left-join a table that is unique by ``key`` and may be too large to broadcast.
+def look_up(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], row_id: str, how: str = "left"
+) -> DataFrame:
+    """Join ``rows``, of which one key may hold a large share, with a table of any size.
 
-    The rows of each key are sliced by ``row_id``, and the table's row is copied to just the slices
-    that exist.
+    Unless the table is small enough to broadcast, the rows of each key are sliced by ``row_id``,
+    and the table's rows are copied to just the slices that exist.
     """
+    if will_broadcast(table):
+        return rows.join(table, list(key), how)
     sliced = _sliced(rows, row_id)
     copies = sliced.select(*key, "_slice").distinct().join(table, list(key))
-    return sliced.join(copies, [*key, "_slice"], "left").drop("_slice")
+    return sliced.join(copies, [*key, "_slice"], how).drop("_slice")
+
+
+def distinct_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``rows.distinct()`` for wide rows whose narrow ``key`` seldom repeats.
+
+    The repeated keys are found on the key alone, and only their rows are compared.
+    """
+    hashed = rows.withColumn("_key", F.xxhash64(*key))
+    repeated = materialize(hashed.groupBy("_key").count().where("count > 1").select("_key"))
+    if not will_broadcast(repeated):
+        return rows.distinct()
+    contested = hashed.join(repeated, "_key", "left_semi").distinct()
+    return hashed.join(repeated, "_key", "left_anti").union(contested).drop("_key")
 
 
 def _sliced(rows: DataFrame, row_id: str) -> DataFrame:

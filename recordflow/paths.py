@@ -5,8 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Container, Iterator
-from urllib.parse import unquote
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,9 +57,17 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return _paths_of(spark, file_system.globStatus(hadoop_path))
 
 
-def input_files(scan: DataFrame) -> list[str]:
-    """The paths of the files that a scan lists, the empty ones included."""
-    return [unquote(url) for url in _strings(scan.sparkSession, scan._jdf.inputFiles())]
+def input_files(scan: DataFrame) -> tuple[DataFrame, int]:
+    """The ``url`` of each file that a scan lists, the empty ones included, and their number.
+
+    The list stays where Spark keeps it anyway; it never comes to Python.
+    """
+    spark, urls = scan.sparkSession, scan._jdf.inputFiles()
+    listed = spark._jsparkSession.createDataset(
+        _java(spark, "scala.Predef").genericWrapArray(urls).toList(),
+        _java(spark, "org.apache.spark.sql.Encoders").STRING(),
+    )
+    return DataFrame(listed.toDF(), spark).toDF("url"), len(urls)
 
 
 def folder_size(spark: SparkSession, folder: str) -> tuple[int, int]:
@@ -69,16 +77,6 @@ def folder_size(spark: SparkSession, folder: str) -> tuple[int, int]:
     return summary.getFileCount(), summary.getLength()
 
 
-def walk(spark: SparkSession, folder: str, known_files: Container[str] = ()) -> Iterator[str]:
-    """The paths of the files at any depth under ``folder``. Known files cost no look-up."""
-    file_system, hadoop_path = _resolve(spark, folder)
-    if not file_system.getFileStatus(hadoop_path).isDirectory():
-        yield folder
-        return
-    for path in _paths_of(spark, file_system.listStatus(hadoop_path)):
-        yield from [path] if path in known_files else walk(spark, path, known_files)
-
-
 def escape_glob(path: str) -> str:
     """A pattern that matches just ``path``. Spark's readers treat every path as a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
@@ -107,3 +105,15 @@ def new_scratch_folder(spark: SparkSession, label: str) -> str:
     file_system.mkdirs(hadoop_path)
     file_system.deleteOnExit(hadoop_path)
     return folder
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """Make a new shared folder, and remove it again at the end of the block."""
+    folder = new_shared_folder(spark, label)
+    file_system, hadoop_path = _resolve(spark, folder)
+    file_system.mkdirs(hadoop_path)
+    try:
+        yield folder
+    finally:
+        file_system.delete(hadoop_path, True)

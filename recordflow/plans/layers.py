@@ -6,7 +6,7 @@ again after a failure, or over the same records, without doubling a row.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from datetime import datetime
 from functools import partial
 
@@ -63,11 +63,9 @@ def load_dataset(
     return report
 
 
-def dataset_files(
-    spark: SparkSession, spec: DatasetSpec, drop_folder: str, only: Sequence[str] | None = None
-) -> FileSet:
-    """The files of the dataset's format that lie directly in its part of the drop folder."""
-    return FileSet(spark, f"{drop_folder}/{spec.raw_dir}", _FILE_NAMES[spec.file_format], only=only)
+def dataset_files(spark: SparkSession, spec: DatasetSpec, drop_folder: str, **subset) -> FileSet:
+    """The files of the dataset's format in its part of the drop folder, or a ``FileSet`` subset."""
+    return FileSet(spark, f"{drop_folder}/{spec.raw_dir}", _FILE_NAMES[spec.file_format], **subset)
 
 
 def land_files(
@@ -77,7 +75,7 @@ def land_files(
 
     A file's ``status`` is ``failed``, or else ``prepared`` in a dry run and ``loaded`` otherwise.
     """
-    parsed = _FILE_READERS[spec.file_format](files)
+    parsed = _FILE_READERS[spec.file_format](files, counts_only=dry_run)
     if not dry_run:
         _append_to_landing(run, spec, parsed, tag)
     status = F.when(F.isnotnull("problem"), "failed").otherwise("prepared" if dry_run else "loaded")

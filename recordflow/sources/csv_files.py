@@ -12,13 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.execution import materialize
+from recordflow.execution import evaluate_once, materialize
 from recordflow.functions.hashes import fingerprint_layout, flat_fingerprint
 from recordflow.functions.json_fields import compact_json
-from recordflow.operators.grouping import running_totals
-from recordflow.sources.files import FileSet
+from recordflow.operators.grouping import look_up, running_totals
+from recordflow.sources.files import MAX_WHOLE_FILE_BYTES, FileSet
 from recordflow.sources.parsed import ParsedFiles
-from recordflow.sources.pieces import join_pieces, with_quote_state
+from recordflow.sources.pieces import OVERLONG_RECORD, join_pieces, with_quote_state
 
 CSV_NAMES = r"(?i)[^/]*\.csv"
 
@@ -29,81 +29,53 @@ _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)\r?(?:\n|\z)"
 _ENDS_QUOTED = rf'^(?:(?:"{_QUOTED_BODY}"|(?!"))[^,]*+,)*+"{_QUOTED_BODY}\z'
 
 
-def csv_scan(files: FileSet, *, headers_only: bool = False) -> DataFrame:
-    """Every record as ``(source_file, row_number, values, unclosed)``. The header is row 0."""
-    in_text = F.array_remove(F.regexp_extract_all("text", F.lit(_RECORD), 1), "")
-    records = files.small_texts().select("name", F.posexplode(in_text).alias("position", "record"))
-    if files.has_large_files():
-        lines = files.large_pieces("\n")
-        lines = lines.where("split = 0") if headers_only else lines
-        records = records.unionByName(_records_from_lines(lines))
-    if headers_only:
-        records = records.where("position = 0")
-    record = F.col("record")
-    return records.select(
-        F.col("name").alias("source_file"),
-        F.col("position").cast("bigint").alias("row_number"),
-        _values(record).alias("values"),
-        _ends_quoted(record).alias("unclosed"),
-    )
+def csv_scan(files: FileSet) -> DataFrame:
+    """Every record as ``(source_file, row_number, values)``. The header is row 0.
 
+    Each also carries its file's ``header``, that header's fingerprint ``layout``, and the file's
+    number of ``records`` and its ``problem``, if any.
+    """
+    scan = _scan_small_files(files.small_texts())
+    return scan.unionByName(_scan_large_files(files)) if files.has_large_files() else scan
 
-def csv_row_counts(files: FileSet, scan: DataFrame) -> DataFrame:
-    """One ``(source_file, header, record_count, problem)`` per file, the empty ones included."""
-    summaries = scan.groupBy("source_file").agg(
-        F.expr("flatten(collect_list(values) FILTER (WHERE row_number = 0)) AS header"),
-        F.max("row_number").alias("records"),
-        F.max(F.size("values")).alias("widest"),
-        F.bool_or("unclosed").alias("unclosed"),
-    )
-    problem = (
-        F.when(F.col("unclosed"), "unclosed quote")
-        .when(F.size(F.array_distinct("header")) < F.size("header"), "repeated header name")
-        .when(F.col("widest") > F.size("header"), "record longer than the header")
-    )
-    return (
-        files.listing()
-        .toDF("source_file")
-        .join(summaries, "source_file", "left")
-        .select(
-            "source_file",
-            F.coalesce("header", F.array()).alias("header"),
-            F.when(problem.isNull(), F.zeroifnull("records")).alias("record_count"),
-            problem.alias("problem"),
-        )
-    )
 
-
-def read_csv_files(files: FileSet) -> ParsedFiles:
+def read_csv_files(files: FileSet, *, counts_only: bool = False) -> ParsedFiles:
     """Check every file, and wrap the records of the sound ones as JSON with a fingerprint."""
-    scan = csv_scan(files)
-    report = materialize(
-        csv_row_counts(files, scan).withColumn("layout", fingerprint_layout("header"))
-    )
-    headers = report.where("problem IS NULL").select("source_file", "header", "layout")
+    is_header = F.col("row_number") == 0
+    wanted = is_header if counts_only else is_header | F.isnull("problem")
     padded = F.expr("concat(values, array_repeat('', size(header) - size(values)))")
-    records = scan.where("row_number > 0").join(headers, "source_file").withColumn("values", padded)
+    wrapped = {
+        "data": compact_json(F.map_from_arrays("header", "values")),
+        "row_hash": flat_fingerprint(F.col("layout"), F.col("values")),
+    }
+    parsed = materialize(
+        csv_scan(files)
+        .where(wanted)
+        .withColumn("values", padded)
+        .withColumns({name: F.when(~is_header, column) for name, column in wrapped.items()})
+        .drop("header", "layout", "values")
+    )
+    report = files.listing().toDF("source_file").join(parsed.where(is_header), "source_file", "left")
+    count = F.when(F.isnull("problem"), F.zeroifnull("records")).alias("record_count")
     return ParsedFiles(
-        report=report.select("source_file", "record_count", "problem"),
-        records=records.select(
-            "source_file",
-            "row_number",
-            compact_json(F.map_from_arrays("header", "values")).alias("data"),
-            flat_fingerprint(F.col("layout"), F.col("values")).alias("row_hash"),
-        ),
+        report=report.select("source_file", count, "problem"),
+        records=parsed.where(~is_header).select("source_file", "row_number", *wrapped),
     )
 
 
 def header_drift(files: FileSet, expected: Sequence[str]) -> DataFrame:
-    """Per file, how its header differs from the expected names. Lists are joined by commas."""
-    header = F.col("header")
+    """Per file, how its header differs from the expected names. Lists are joined by commas.
+
+    A field whose quote never closes is no name.
+    """
+    header = F.coalesce("header", F.array())
     names = F.lit(list(expected))
     lowered_header = F.transform(header, lambda name: F.lower(name))
     lowered_names = F.lit([name.lower() for name in expected])
     missing = F.filter(names, lambda name: ~F.array_contains(lowered_header, F.lower(name)))
     extra = F.filter(header, lambda name: ~F.array_contains(lowered_names, F.lower(name)))
-    return csv_row_counts(files, csv_scan(files, headers_only=True)).select(
-        "source_file",
+    return files.listing().join(_headers(files), "name", "left").select(
+        F.col("name").alias("source_file"),
         F.array_join(missing, ",").alias("missing_names"),
         F.array_join(F.array_except(names, F.concat(header, missing)), ",").alias("miscased_names"),
         F.array_join(extra, ",").alias("extra_names"),
@@ -112,6 +84,90 @@ def header_drift(files: FileSet, expected: Sequence[str]) -> DataFrame:
     )
 
 
+def _scan_small_files(texts: DataFrame) -> DataFrame:
+    """A small file lies in one row, so its header and verdict are taken there, without a join."""
+    in_text = F.array_remove(F.regexp_extract_all("text", F.lit(_RECORD), 1), "")
+    parsed = evaluate_once(
+        evaluate_once(texts, {"text": in_text}).where("size(text) > 0"),
+        {
+            "text": F.transform("text", _values),
+            "unclosed": _ends_quoted(F.element_at("text", -1)),
+            "overlong": F.lit(False),
+        },
+    )
+    widest = F.array_max(F.transform("text", lambda values: F.size(values)))
+    summarised = parsed.withColumns(
+        {"header": F.col("text")[0], "records": F.size("text") - 1, "widest": widest}
+    )
+    return (
+        summarised.select(*_file_columns(), "text")
+        .selectExpr("* EXCEPT (text)", "posexplode(text) AS (row_number, values)")
+        .withColumn("row_number", F.col("row_number").cast("bigint"))
+    )
+
+
+def _scan_large_files(files: FileSet) -> DataFrame:
+    record = F.col("record")
+    records = materialize(
+        _records_from_lines(files.large_pieces("\n")).select(
+            "name",
+            F.col("position").alias("row_number"),
+            _values(record).alias("values"),
+            _ends_quoted(record).alias("unclosed"),
+        )
+    )
+    summaries = records.groupBy("name").agg(
+        F.expr("flatten(collect_list(values) FILTER (WHERE row_number = 0)) AS header"),
+        F.max("row_number").alias("records"),
+        F.max(F.array_size("values")).alias("widest"),
+        F.bool_or("unclosed").alias("unclosed"),
+        F.bool_or(F.isnull("values")).alias("overlong"),
+    )
+    rows = records.selectExpr("name AS source_file", "row_number", "values")
+    per_file = materialize(summaries.select(*_file_columns()))
+    return look_up(rows, per_file, ["source_file"], "row_number")
+
+
+def _file_columns() -> list[Column]:
+    problem = (
+        F.when(F.col("overlong"), OVERLONG_RECORD)
+        .when(F.col("unclosed"), "unclosed quote")
+        .when(F.size(F.array_distinct("header")) < F.size("header"), "repeated header name")
+        .when(F.col("widest") > F.size("header"), "record longer than the header")
+    )
+    return [
+        F.col("name").alias("source_file"),
+        F.col("header"),
+        fingerprint_layout("header").alias("layout"),
+        F.col("records").cast("bigint"),
+        problem.alias("problem"),
+    ]
+
+
+def _headers(files: FileSet) -> DataFrame:
+    """The ``(name, header)`` of the files that have one."""
+    first_record = F.regexp_extract("text", rf"^(?:\r?\n)*+{_RECORD}", 1).alias("record")
+    headers = files.small_texts().select("name", first_record).where("record != ''")
+    if files.has_large_files():
+        headers = headers.union(_large_headers(files))
+    record = F.col("record")
+    closed = F.size(_values(record)) - _ends_quoted(record).cast("int")
+    return headers.select("name", F.slice(_values(record), 1, closed).alias("header"))
+
+
+def _large_headers(files: FileSet) -> DataFrame:
+    """Read the first split of each file, and then ever more, until every header has ended."""
+    before = 1
+    while True:
+        records = _records_from_lines(files.large_pieces("\n", before))
+        headers = materialize(records.where("position = 0").select("name", "record"))
+        ended = headers.where(~_ends_quoted(F.col("record")))
+        unread = files.large_files().where(F.col("size") > before)
+        if unread.join(ended, "name", "left_anti").isEmpty():
+            return headers
+        before = max(16 * before, MAX_WHOLE_FILE_BYTES)
+
+
 def _ends_quoted(text: Column) -> Column:
     return text.contains('"') & text.rlike(_ENDS_QUOTED)
 
@@ -136,11 +192,12 @@ def _records_from_lines(lines: DataFrame) -> DataFrame:
     lines = lines.withColumn("position", F.expr("int(NOT starts_quoted)"))
     lines = materialize(running_totals(lines, "name", "split", "seq", sums=["position"]))
 
-    # A quote that never closes swallows the rest of its file. Its first line shows that already.
-    closed = lines.where("starts_quoted AND NOT ends_quoted")
-    continued = lines.where("starts_quoted").join(closed, ["name", "position"], "left_semi")
-    opening = lines.where("NOT starts_quoted AND ends_quoted")
-    multi_line = join_pieces(opening.unionByName(continued), "\n")
+    # A quote that never closes swallows the rest of its file. The lines after its own are left out.
+    key, at = ["name", "position"], F.struct("split", "seq")
+    spanning = lines.where("starts_quoted OR ends_quoted")
+    is_swallowed = F.col("starts_quoted") & line.rlike(rf"^{_QUOTED_BODY}\z")
+    ends = materialize(spanning.where(~is_swallowed).groupBy(*key).agg(F.max(at).alias("end")))
+    multi_line = join_pieces(look_up(spanning, ends, key, "split").where(at <= F.col("end")), "\n")
     one_line = lines.where("NOT starts_quoted AND NOT ends_quoted")
     return multi_line.union(one_line.select("name", "position", "piece")).select(
         "name",

@@ -1,6 +1,6 @@
 """Single files, written and read by executors under their exact names.
 
-Spark's writers choose file names themselves and its readers skip some, so these two jobs go
+Spark's writers choose file names themselves and its readers skip some, so these jobs go
 through Arrow's file systems instead.
 """
 
@@ -10,18 +10,23 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator
+from functools import reduce
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow import paths
-from recordflow.execution import ship_to_executors
+from recordflow.execution import literal_rows, materialize_and_count, ship_to_executors
 
 ship_to_executors(__name__)
 
+_BYTE_ORDER_MARK = "\ufeff".encode()
+_MAX_SPLIT_BYTES = 16 << 20
+_READ_AHEAD_BYTES = 1 << 16
+
 
 def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system of a qualified Hadoop path, and the path within it."""
@@ -80,3 +85,77 @@ def fetch_files(names: DataFrame, folder: str) -> DataFrame:
                 yield pa.record_batch({"name": [name], "content": [content]})
 
     return names.select("name").mapInArrow(read, "name string, content binary")
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``(name, size)`` of every file at any depth under ``folder``.
+
+    Tasks list the folders of one level at a time, so no name passes through the driver.
+    """
+    folder = paths.qualify(spark, folder)
+
+    def entries_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = open_folder(folder)
+        for name in (name for batch in batches for name in batch["name"].to_pylist()):
+            if found := file_system.get_file_info(fs.FileSelector(posixpath.join(root, name))):
+                yield pa.record_batch(
+                    {
+                        "name": [posixpath.join(name, entry.base_name) for entry in found],
+                        "size": pa.array([entry.size for entry in found], pa.int64()),
+                    }
+                )
+
+    is_folder, levels = F.isnull("size"), []
+    folders, count = literal_rows(spark, [{"name": ""}], {"name": "string"}), 1
+    while count:
+        tasks = min(count, spark.sparkContext.defaultParallelism)
+        entries = folders.repartition(tasks).mapInArrow(entries_of, "name string, size bigint")
+        entries, count = materialize_and_count(entries, is_folder)
+        levels.append(entries.where(~is_folder))
+        folders = entries.where(is_folder)
+    return reduce(DataFrame.union, levels)
+
+
+def fetch_pieces(files: DataFrame, folder: str, separator: str, before: int) -> DataFrame:
+    """``(name, size)`` files cut at a one-byte separator, as ``(name, size, split, piece)`` in order.
+
+    As in Spark's text reader, a split gives the pieces that start in it, a byte-order mark is left
+    out, and nothing follows a final separator. Only splits that begin ``before`` that byte are read.
+    """
+    folder, mark = paths.qualify(files.sparkSession, folder), separator.encode()
+    split_bytes = files.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    split_bytes = min(split_bytes, _MAX_SPLIT_BYTES)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = open_folder(folder)
+        for split in (row for batch in batches for row in batch.to_pylist()):
+            with file_system.open_input_file(f"{root}/{split['name']}") as file:
+                pieces = _pieces_starting_in(file, split["split"], split_bytes, mark)
+            repeated = {name: pa.repeat(value, len(pieces)) for name, value in split.items()}
+            yield pa.record_batch(repeated | {"piece": pa.array(pieces, pa.binary())})
+
+    starts = F.sequence(F.lit(0), F.least("size", F.lit(before)) - 1, F.lit(split_bytes))
+    splits = files.select("name", "size", F.explode(starts).alias("split"))
+    pieces = splits.repartition(max(splits.count(), 1)).mapInArrow(
+        read, "name string, size bigint, split bigint, piece binary"
+    )
+    return pieces.withColumn("piece", F.col("piece").cast("string"))
+
+
+def _pieces_starting_in(file: pa.NativeFile, start: int, length: int, mark: bytes) -> list[bytes]:
+    """A piece starts after a separator, so the range is read from one byte earlier."""
+    if start:
+        file.seek(start - 1)
+        held = file.read(length)
+    else:
+        held = mark + file.read(length - 1)
+    if mark not in held:
+        return []
+    parts, ended = [held], False
+    while not ended and (ahead := file.read(_READ_AHEAD_BYTES)):
+        rest, ended, _ = ahead.partition(mark)
+        parts.append(rest)
+    _, *pieces = b"".join(parts).split(mark)
+    if not start:
+        pieces[0] = pieces[0].removeprefix(_BYTE_ORDER_MARK)
+    return pieces if ended or pieces[-1] else pieces[:-1]

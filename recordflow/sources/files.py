@@ -5,38 +5,40 @@ from __future__ import annotations
 import copy
 import re
 from collections.abc import Sequence
+from functools import cached_property
 from urllib.parse import quote, urlsplit
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow import paths
-from recordflow.execution import literal_rows, no_rows
+from recordflow.execution import no_rows
 from recordflow.operators.grouping import running_totals
-from recordflow.sources.file_archive import fetch_files
+from recordflow.schemas import Schema
+from recordflow.sources.file_archive import fetch_files, fetch_pieces, list_files
+
+FILE_SIZES: Schema = {"name": "string", "size": "bigint"}
 
 # A file is parsed whole by one task unless it exceeds two cores' share of the folder. That limit
 # is kept between these sizes: splitting has a fixed cost, and a task has limited memory.
 _MIN_SPLIT_FILE_BYTES = 4 << 20
-_MAX_WHOLE_FILE_BYTES = 32 << 20
-
-
-def is_hidden(name: str) -> bool:
-    """Whether Spark's readers and file streams skip this relative path."""
-    return any(part.startswith(("_", ".")) for part in name.split("/"))
-
+MAX_WHOLE_FILE_BYTES = 32 << 20
 
-def _needs_fetching(name: str) -> bool:
-    """Whether Spark's readers cannot open the file. Hadoop trips over colons in names."""
-    return is_hidden(name) or ":" in name
+# Spark's readers and file streams skip these names.
+_HIDDEN = r"(?:^|/)[_.]"
+# Hadoop cannot open a name with a colon, and would decompress a file with one of these endings.
+_MISREAD = r":|(?i)\.(?:bz2|deflate|gz|gzip|lz4|lzo|snappy|zst|zstd)\z"
 
 
 class FileSet:
     """The files under a folder whose relative path, their ``name``, matches a regular expression.
 
-    Spark's readers silently skip empty files and names that begin with ``_`` or ``.``. A file set
-    has them too, though it can read such names, and those with a colon, only in one piece. A
-    missing folder has no files. ``only`` restricts the set to known names, which saves listing.
+    Spark's readers skip empty files and names that begin with ``_`` or ``.``, and misread some other
+    names. A file set has those files too; executors list, read and split them through Arrow. A file's
+    name and size never change what is read from it. A missing folder has no files.
+
+    ``only`` restricts the set to names that Spark has listed before, and ``hidden`` to a table of
+    :meth:`hidden_files`. Either saves listing the folder.
     """
 
     def __init__(
@@ -46,66 +48,79 @@ class FileSet:
         pattern: str = "(?s).*",
         *,
         only: Sequence[str] | None = None,
-        whole_file_bytes: int = _MAX_WHOLE_FILE_BYTES,
+        hidden: DataFrame | None = None,
+        whole_file_bytes: int = MAX_WHOLE_FILE_BYTES,
     ):
         self.spark = spark
         self.folder = paths.qualify(spark, folder)
         self._pattern = pattern
+        self._hidden = hidden
         self._whole_file_bytes = whole_file_bytes
         # Spark and Hadoop spell one folder in several ways, but always with as many levels.
         depth = urlsplit(quote(self.folder, safe=":/@")).path.rstrip("/").count("/")
         self._prefix = rf"^[^:]*:(?://[^/]*)?(?:/[^/]*){{{depth}}}/"
-        if only is not None:
-            self._open([f"{self.folder}/{name}" for name in only if not _needs_fetching(name)])
-        elif paths.exists(spark, self.folder):
-            file_count, total_bytes = paths.folder_size(spark, self.folder)
-            share = 2 * total_bytes // spark.sparkContext.defaultParallelism
-            self._whole_file_bytes = min(whole_file_bytes, max(share, _MIN_SPLIT_FILE_BYTES))
-            self._open([self.folder])
-            only = self._list(file_count)
-        else:
-            self._open([])
-        self.names = sorted(name for name in only or () if re.fullmatch(pattern, name))
+        if only is not None or hidden is not None or not paths.exists(spark, self.folder):
+            self._open([f"{self.folder}/{name}" for name in only or ()])
+            return
+        file_count, total_bytes = paths.folder_size(spark, self.folder)
+        share = 2 * total_bytes // spark.sparkContext.defaultParallelism
+        self._whole_file_bytes = min(whole_file_bytes, max(share, _MIN_SPLIT_FILE_BYTES))
+        if self._open([self.folder]) < file_count:
+            self._hidden = list_files(spark, self.folder).where(F.col("name").rlike(_HIDDEN))
 
     def ending_in(self, suffix: str) -> FileSet:
         """The files whose names end in ``suffix``. Reading them never opens the others."""
         subset = copy.copy(self)
-        subset.names = [name for name in self.names if name.endswith(suffix)]
         subset._pattern = f"(?:{self._pattern})(?<={re.escape(suffix)})"
+        subset._survey = subset._take_survey() if any(self._survey) else self._survey
         return subset
 
     def listing(self) -> DataFrame:
         """The ``name`` of every file."""
-        return self._named(self.names)
+        return self._listed.where(self._is_member()).union(self.hidden_files().select("name"))
+
+    def hidden_files(self) -> DataFrame:
+        """The ``(name, size)`` of the files that Spark skips because of their names."""
+        hidden = no_rows(self.spark, FILE_SIZES) if self._hidden is None else self._hidden
+        return hidden.where(self._is_member())
 
     def empty_files(self) -> DataFrame:
-        """The ``name`` of the files that Spark's readers skip because they are empty."""
-        readable = self._named([name for name in self.names if not _needs_fetching(name)])
-        return readable.join(self._binary_files.select("name"), "name", "left_anti")
+        """The ``name`` of the files that Spark skips only because they are empty."""
+        listed = self._listed.where(self._is_member())
+        return listed.join(self._scanned.select("name"), "name", "left_anti")
 
     def contents(self) -> DataFrame:
         """The ``(name, content)`` of every file, for work that needs a document in one piece."""
-        empty = self.empty_files().withColumn("content", F.lit(b""))
-        return self._contents(self._binary_files).union(empty)
+        return self._contents(F.lit(True)).union(self.empty_files().withColumn("content", F.lit(b"")))
 
     def small_texts(self) -> DataFrame:
         """The ``(name, text)`` of the files that one task may hold, without a byte-order mark."""
-        small = self._contents(self._binary_files.where(F.col("size") <= self._whole_file_bytes))
         text = F.regexp_replace(F.col("content").cast("string"), r"^\x{FEFF}", "")
-        return small.select("name", text.alias("text"))
+        return self._contents(~self._is_large()).select("name", text.alias("text"))
 
     def has_large_files(self) -> bool:
         """Whether any file is too large for :meth:`small_texts`."""
-        return not self._binary_files.where(F.col("size") > self._whole_file_bytes).isEmpty()
+        return bool(self._survey["large"])
+
+    def large_files(self) -> DataFrame:
+        """The ``(name, size)`` of those files."""
+        sizes = self._scanned.select(*FILE_SIZES).union(self.hidden_files())
+        return sizes.where(self._is_large())
 
-    def large_pieces(self, separator: str) -> DataFrame:
-        """The other files cut at ``separator``, as ``(name, size, split, piece, seq)``.
+    def large_pieces(self, separator: str, before: int = 2**63 - 1) -> DataFrame:
+        """The large files cut at ``separator``, as ``(name, size, split, piece, seq)``.
 
-        ``(split, seq)`` orders the pieces of a file, and a split holds a bounded number of bytes.
+        ``(split, seq)`` orders the pieces of a file. A split holds a bounded number of bytes, and is
+        named by its first. Only the splits that begin ``before`` the given byte are read.
         """
-        pieces = self._load("text", "value", lineSep=separator).withColumnRenamed("value", "piece")
-        large = pieces.where(self._is_member() & (F.col("size") > self._whole_file_bytes))
-        return large.withColumn("seq", F.monotonically_increasing_id())
+        pieces = no_rows(self.spark, FILE_SIZES | {"split": "bigint", "piece": "string"})
+        if self._roots:
+            scanned = self._load("text", "value", lineSep=separator).where(F.col("split") < before)
+            pieces = pieces.union(scanned.where(self._is_member() & self._is_large() & ~_misread()))
+        if self._survey["fetched"]:
+            large = self._fetched().where(self._is_large())
+            pieces = pieces.union(fetch_pieces(large, self.folder, separator, before))
+        return pieces.withColumn("seq", F.monotonically_increasing_id())
 
     def lines(self, *, skip_blank: bool = False) -> DataFrame:
         """Every line as ``(name, line_no, line)``, numbered from 1. Skipped lines get no number."""
@@ -124,42 +139,61 @@ class FileSet:
         )
         return lines.unionByName(numbered.selectExpr("name", "line_no", "piece AS line"))
 
-    def _list(self, file_count: int) -> list[str]:
-        """The names that Spark lists, completed by a walk if it has skipped some."""
-        names = [re.sub(self._prefix, "", path) for path in paths.input_files(self._scan)]
-        if len(names) == file_count:
-            return names
-        found = paths.walk(self.spark, self.folder, {f"{self.folder}/{name}" for name in names})
-        return [path[len(self.folder) + 1 :] for path in found]
-
-    def _named(self, names: Sequence[str]) -> DataFrame:
-        return literal_rows(self.spark, [{"name": name} for name in names], {"name": "string"})
-
-    def _contents(self, files: DataFrame) -> DataFrame:
-        contents = files.select("name", "content")
-        others = list(filter(_needs_fetching, self.names))
-        return contents.union(fetch_files(self._named(others), self.folder)) if others else contents
-
-    def _open(self, roots: list[str]) -> None:
-        """Have Spark list the given folder or files, once."""
+    @cached_property
+    def _survey(self) -> Row:
+        return self._take_survey()
+
+    def _take_survey(self) -> Row:
+        """How many files are ``large``, and how many must be ``fetched`` through Arrow."""
+        files = self._scanned.select(*FILE_SIZES).union(self.hidden_files())
+        fetched = _misread() | F.col("name").rlike(_HIDDEN)
+        counts = F.count_if(self._is_large()).alias("large"), F.count_if(fetched).alias("fetched")
+        return files.agg(*counts).first()
+
+    def _fetched(self) -> DataFrame:
+        return self._scanned.where(_misread()).select(*FILE_SIZES).union(self.hidden_files())
+
+    def _contents(self, is_wanted: Column) -> DataFrame:
+        contents = self._scanned.where(is_wanted & ~_misread()).select("name", "content")
+        if not self._survey["fetched"]:
+            return contents
+        tasks = min(self._survey["fetched"], self.spark.sparkContext.defaultParallelism)
+        others = self._fetched().where(is_wanted).repartition(tasks)
+        return contents.union(fetch_files(others, self.folder))
+
+    def _open(self, roots: list[str]) -> int:
+        """Have Spark list the given folder or files, once. Returns how many files it found."""
         self._roots = roots
-        columns = {"name": "string", "size": "bigint", "content": "binary"}
+        columns = FILE_SIZES | {"content": "binary"}
         self._scan = self._load("binaryFile", "content") if roots else no_rows(self.spark, columns)
+        urls, count = paths.input_files(self._scan)
+        self._listed = urls.select(self._name_in("url"))
+        return count
 
     @property
-    def _binary_files(self) -> DataFrame:
+    def _scanned(self) -> DataFrame:
         return self._scan.where(self._is_member())
 
     def _is_member(self) -> Column:
-        """True for the set's files that Spark can open. It is tested before a file is opened."""
-        return F.col("name").rlike(rf"^(?!(?:.*/)?[_.]|.*:)(?:{self._pattern})\z")
+        """Like the tests of name and size, this is made before a file is opened."""
+        return F.col("name").rlike(rf"^(?:{self._pattern})\z")
+
+    def _is_large(self) -> Column:
+        return F.col("size") > self._whole_file_bytes
+
+    def _name_in(self, url: str) -> Column:
+        encoded = F.regexp_replace(url, self._prefix, "")
+        return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("name")
 
     def _load(self, file_format: str, column: str, **options: str) -> DataFrame:
         reader = self.spark.read.format(file_format).options(recursiveFileLookup=True, **options)
-        encoded = F.regexp_replace("_metadata.file_path", self._prefix, "")
         return reader.load([paths.escape_glob(root) for root in self._roots]).select(
-            F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("name"),
+            self._name_in("_metadata.file_path"),
             F.col("_metadata.file_size").alias("size"),
             F.col("_metadata.file_block_start").alias("split"),
             column,
         )
+
+
+def _misread() -> Column:
+    return F.col("name").rlike(_MISREAD)

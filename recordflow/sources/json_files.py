@@ -2,102 +2,95 @@
 
 from __future__ import annotations
 
-import re
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
 
-from recordflow.execution import materialize, ship_to_executors
+from recordflow.execution import materialize
 from recordflow.functions.hashes import fingerprint
-from recordflow.functions.json_canonical import normalized_json, strict_decoder
+from recordflow.functions.json_canonical import (
+    JSON_WHITE_SPACE,
+    normalized_elements,
+    normalized_json,
+)
 from recordflow.functions.json_fields import STRING_BODY
-from recordflow.operators.grouping import running_totals
+from recordflow.operators.grouping import look_up, running_totals
 from recordflow.sources.files import FileSet
 from recordflow.sources.parsed import ParsedFiles
-from recordflow.sources.pieces import join_pieces, with_quote_state
-
-ship_to_executors(__name__)
+from recordflow.sources.pieces import OVERLONG_RECORD, join_pieces, with_quote_state
 
 JSON_NAMES = r"[^/]*\.jsonl?"
 
-_JSON_WHITE_SPACE = " \t\r\n"
-_PUNCTUATION = re.compile(rf"[{_JSON_WHITE_SPACE}]*([\[,\]]?)[{_JSON_WHITE_SPACE}]*")
+_NO_ARRAY = "not a valid JSON array"
 
 
-def read_json_files(files: FileSet, *, arrays: bool = True) -> ParsedFiles:
+def read_json_files(
+    files: FileSet, *, counts_only: bool = False, arrays: bool = True
+) -> ParsedFiles:
     """Fingerprint the objects in the files and keep their text as it was delivered.
 
     Other records are rejected but keep their positions. A ``.json`` file that is not one valid
     array gives nothing. Without ``arrays``, every file is read line by line.
     """
-    records = (files.ending_in(".jsonl") if arrays else files).lines(skip_blank=True)
+    lines = (files.ending_in(".jsonl") if arrays else files).lines(skip_blank=True)
+    records = _normalized(lines).withColumn("problem", F.lit(None).cast("string"))
     if arrays:
         records = records.union(_array_elements(files.ending_in(".json")))
-    in_array_file = F.col("name").endswith(".json") & arrays
-    records = records.toDF("name", "row_number", "data")
-    records = records.withColumn("data", F.btrim("data", F.lit(_JSON_WHITE_SPACE)))
     normalized = F.col("normalized")
     records = materialize(
-        records.withColumn("normalized", normalized_json("data")).select(
+        records.select(
             F.col("name").alias("source_file"),
             "row_number",
-            "data",
-            fingerprint(normalized).alias("row_hash"),
+            F.when(F.lit(not counts_only), F.col("data")).alias("data"),
+            F.when(F.lit(not counts_only), fingerprint(normalized)).alias("row_hash"),
             F.when(normalized.isNull(), "invalid_json")
             .when(~normalized.startswith("{"), "not_an_object")
             .alias("reasons"),
-            (normalized.isNull() & in_array_file).alias("spoils_file"),
+            "problem",
         )
     )
     summaries = records.groupBy("source_file").agg(
-        F.count_if(F.isnull("reasons")).alias("objects"), F.bool_or("spoils_file").alias("spoiled")
+        F.count_if(F.isnull("reasons")).alias("objects"), F.max("problem").alias("problem")
     )
+    is_empty_file = F.isnull("objects") & F.col("source_file").endswith(".json") & arrays
+    problem = F.when(is_empty_file, _NO_ARRAY).otherwise(F.col("problem"))
     report = files.listing().toDF("source_file").join(summaries, "source_file", "left")
-    report = materialize(
-        report.selectExpr(
-            "source_file",
-            "if(spoiled, NULL, coalesce(objects, 0)) AS record_count",
-            "if(spoiled, 'not a valid JSON array', NULL) AS problem",
-        )
-    )
-    sound = records.join(report.where("problem IS NOT NULL"), "source_file", "left_anti")
+    sound = records.where("row_number IS NOT NULL").drop("problem")
     return ParsedFiles(
-        report=report,
-        records=sound.where("reasons IS NULL").select(
-            "source_file", "row_number", "data", "row_hash"
+        report=report.select(
+            "source_file",
+            F.when(problem.isNull(), F.zeroifnull("objects")).alias("record_count"),
+            problem.alias("problem"),
         ),
-        rejects=sound.where("reasons IS NOT NULL").drop("row_hash", "spoils_file"),
+        records=sound.where("reasons IS NULL").drop("reasons"),
+        rejects=sound.where("reasons IS NOT NULL").drop("row_hash"),
     )
 
 
-def _split_array(text: str) -> list[str | None]:
-    """The text of each element of a JSON array, or a single ``None`` if it is no valid array."""
-    decoder, elements = strict_decoder(), []
-    mark = _PUNCTUATION.match(text)
-    if mark[1] == "[" and text[mark.end() :].rstrip(_JSON_WHITE_SPACE) == "]":
-        return []
-    while mark[1] == ("," if elements else "["):
-        try:
-            _, end = decoder.raw_decode(text, mark.end())
-        except (ValueError, RecursionError):
-            return [None]
-        elements.append(text[mark.end() : end])
-        mark = _PUNCTUATION.match(text, end)
-    return elements if elements and mark[1] == "]" and mark.end() == len(text) else [None]
-
-
-@F.arrow_udf(ArrayType(StringType()))
-def _split_arrays(texts: pa.Array) -> pa.Array:
-    return pa.array([_split_array(text.as_py()) for text in texts], pa.list_(pa.string()))
+def _normalized(records: DataFrame) -> DataFrame:
+    """``(name, row_number, data, normalized)`` for each name, position and text."""
+    return (
+        records.toDF("name", "row_number", "data")
+        .withColumn("data", F.btrim("data", F.lit(JSON_WHITE_SPACE)))
+        .withColumn("normalized", normalized_json("data"))
+    )
 
 
 def _array_elements(files: FileSet) -> DataFrame:
-    """The ``(name, position, element)`` of the array files. A null element marks a broken file."""
-    elements = files.small_texts().select("name", F.posexplode(_split_arrays("text")))
-    elements = elements.selectExpr("name", "pos + 1L", "col").union(_broken(files.empty_files()))
-    return elements.union(_large_array_elements(files)) if files.has_large_files() else elements
+    """The elements of the array files like :func:`_normalized`, and a column ``problem``.
+
+    A broken file gives one row with its problem and no number. So does an empty array, without a
+    problem. A small file lies in one row, where it is decoded once and judged.
+    """
+    elements = (
+        files.small_texts()
+        .select("name", normalized_elements("text").alias("elements"))
+        .withColumn("problem", F.when(F.isnull("elements"), _NO_ARRAY))
+        .selectExpr("name", "problem", "posexplode_outer(elements)")
+        .selectExpr("name", "pos + 1L AS row_number", "col.*", "problem")
+    )
+    if not files.has_large_files():
+        return elements
+    return elements.unionByName(_large_array_elements(files), allowMissingColumns=True)
 
 
 def _large_array_elements(files: FileSet) -> DataFrame:
@@ -114,18 +107,29 @@ def _large_array_elements(files: FileSet) -> DataFrame:
     )
     broken = materialize(pieces.groupBy("name").agg(is_one_array.alias("ok")).where("NOT ok"))
 
-    pieces = pieces.join(broken, "name", "left_anti").withColumn("ended", F.col("ends_element"))
+    pieces = look_up(pieces, broken, ["name"], "split", "left_anti")
+    pieces = pieces.withColumn("ended", F.col("ends_element"))
     pieces = running_totals(pieces, "name", "split", "seq", sums=["ended"])
     pieces = pieces.withColumn("position", F.expr("ended - ends_element + 1"))
     elements = join_pieces(pieces, ",", is_last=F.bool_or("ends_array"))
 
-    text = F.btrim("record", F.lit(_JSON_WHITE_SPACE))
+    text = F.btrim("record", F.lit(JSON_WHITE_SPACE))
     is_first, is_last = F.col("position") == 1, F.col("is_last")
     opening, closing = is_first.cast("int"), is_last.cast("int")
     unbracketed = F.substr(text, opening + 1, F.length(text) - opening - closing)
-    is_empty_array = is_first & is_last & text.rlike(rf"^\[[{_JSON_WHITE_SPACE}]*\]\z")
-    elements = elements.where(~is_empty_array).select("name", "position", unbracketed)
-    return elements.union(_broken(broken))
+    is_empty_array = is_first & is_last & text.rlike(rf"^\[[{JSON_WHITE_SPACE}]*\]\z")
+    elements = elements.where(~is_empty_array.eqNullSafe(True))
+    elements = materialize(_normalized(elements.select("name", "position", unbracketed)))
+
+    problem = F.when(F.isnull("data"), OVERLONG_RECORD).otherwise(_NO_ARRAY).alias("problem")
+    spoiled = materialize(elements.where("normalized IS NULL").select("name", problem).distinct())
+    verdicts = (
+        files.large_files()
+        .select("name")
+        .join(spoiled.union(broken.select("name", F.lit(_NO_ARRAY))), "name", "left")
+    )
+    sound = look_up(elements, spoiled, ["name"], "row_number", "left_anti")
+    return sound.unionByName(verdicts, allowMissingColumns=True)
 
 
 def _with_element_ends(pieces: DataFrame) -> DataFrame:
@@ -142,7 +146,3 @@ def _with_element_ends(pieces: DataFrame) -> DataFrame:
         "int(NOT ends_quoted AND depth <= 1) AS ends_element",
         "NOT ends_quoted AND depth <= 0 AS ends_array",
     )
-
-
-def _broken(names: DataFrame) -> DataFrame:
-    return names.selectExpr("name", "1L", "string(NULL)")

@@ -13,7 +13,8 @@ class ParsedFiles(NamedTuple):
     Attributes:
         report: ``(source_file, record_count, problem)`` per file. A file with a problem gives no
             records and has no count.
-        records: ``(source_file, row_number, data, row_hash)`` per record.
+        records: ``(source_file, row_number, data, row_hash)`` per record. A reader that is asked
+            for ``counts_only`` leaves them incomplete.
         rejects: ``(source_file, row_number, data, reasons)`` for single bad records of sound
             files, in formats that allow them.
     """

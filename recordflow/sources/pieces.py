@@ -11,6 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from recordflow.execution import materialize
+from recordflow.operators.grouping import look_up
+from recordflow.sources.files import MAX_WHOLE_FILE_BYTES
+
+# A longer record, as two stray quotes far apart make, fails its file. No file read whole has one.
+MAX_RECORD_BYTES = 2 * MAX_WHOLE_FILE_BYTES
+OVERLONG_RECORD = "record too large for one row"
+
 
 def with_quote_state(pieces: DataFrame, from_outside: Column, from_inside: Column) -> DataFrame:
     """Add ``starts_quoted`` and ``ends_quoted`` to ``(name, split, seq, piece)`` rows.
@@ -34,12 +42,25 @@ def with_quote_state(pieces: DataFrame, from_outside: Column, from_inside: Colum
 
 
 def join_pieces(pieces: DataFrame, separator: str, **aggregates: Column) -> DataFrame:
-    """One ``record`` for the pieces of each ``(name, position)``."""
+    """One ``record`` for the pieces of each ``(name, position)``. The pieces are read twice.
+
+    A record of over ``MAX_RECORD_BYTES`` is never gathered. It is null, as are its aggregates.
+    """
+    key = ["name", "position"]
+    size = F.sum(F.octet_length("piece") + len(separator)) - len(separator)
+    overlong = materialize(
+        pieces.groupBy(*key).agg(size.alias("size")).where(F.col("size") > MAX_RECORD_BYTES)
+    ).select(*key)
     in_order = F.sort_array(F.collect_list(F.struct("split", "seq", "piece")))
-    return pieces.groupBy("name", "position").agg(
-        F.array_join(in_order["piece"], separator).alias("record"),
-        *(aggregate.alias(name) for name, aggregate in aggregates.items()),
+    records = (
+        look_up(pieces, overlong, key, "split", "left_anti")
+        .groupBy(*key)
+        .agg(
+            F.array_join(in_order["piece"], separator).alias("record"),
+            *(aggregate.alias(name) for name, aggregate in aggregates.items()),
+        )
     )
+    return records.unionByName(overlong, allowMissingColumns=True)
 
 
 def _with_start_states(steps: DataFrame, window: WindowSpec) -> DataFrame:

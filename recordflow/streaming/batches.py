@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from recordflow.execution import scratch_scope
 from recordflow.plans.warehouse import Run, Warehouse
 
 
@@ -19,7 +20,7 @@ def process_available(
     """
 
     def apply_batch(batch: DataFrame, number: int) -> None:
-        with warehouse.run() as run:
+        with scratch_scope(warehouse.spark), warehouse.run() as run:
             apply(run, batch, f"{job}-{number}")
 
     query = (

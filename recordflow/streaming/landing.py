@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +11,7 @@ from recordflow.operators.landing import with_fingerprints
 from recordflow.plans import layers
 from recordflow.plans.warehouse import Run, Warehouse
 from recordflow.registry import DatasetSpec
-from recordflow.sources.files import is_hidden
+from recordflow.sources.files import FILE_SIZES
 from recordflow.streaming.batches import process_available
 
 # The names of one batch are collected, so their number is bounded. Other files wait their turn.
@@ -34,7 +32,7 @@ def land_new_files(warehouse: Warehouse, spec: DatasetSpec, drop_folder: str) ->
     def land(run: Run, batch: DataFrame, tag: str) -> None:
         names = [row["path"][len(folder) + 1 :] for row in batch.collect()]
         files = layers.dataset_files(spark, spec, drop_folder, only=names)
-        if files.names:
+        if not files.listing().isEmpty():
             layers.land_files(run, spec, files, dry_run=False, tag=tag)
 
     stream = (
@@ -49,9 +47,9 @@ def land_new_files(warehouse: Warehouse, spec: DatasetSpec, drop_folder: str) ->
 
 
 def _take_unreported_files(warehouse: Warehouse, spec: DatasetSpec, drop_folder: str) -> None:
-    """Land the hidden files, each under a tag of its own, and log the empty ones.
+    """Land the new hidden files in one load, and log the empty ones. A stream reports neither.
 
-    A file stream reports neither.
+    The hidden files are noted down first, so a load that was cut short is repeated with just those.
     """
     log = warehouse.file_log()
     present = layers.dataset_files(warehouse.spark, spec, drop_folder)
@@ -61,13 +59,13 @@ def _take_unreported_files(warehouse: Warehouse, spec: DatasetSpec, drop_folder:
         if not (new := absent_from(empty, log.read(), ["dataset", "source_file"])).isEmpty():
             log.append(new)
 
-    done = set(log.tags())
-    for name in filter(is_hidden, present.names):
-        tag = f"land-{spec.name}-{hashlib.sha256(name.encode()).hexdigest()}"
-        if tag not in done:
-            with warehouse.run() as run:
-                files = layers.dataset_files(warehouse.spark, spec, drop_folder, only=[name])
-                layers.land_files(run, spec, files, dry_run=False, tag=tag)
+    taken = warehouse.table(f"progress/hidden-{spec.name}", FILE_SIZES, key=["name"])
+    if not (new := absent_from(present.hidden_files(), taken.read(), taken.key)).isEmpty():
+        taken.append(new, f"land-{spec.name}-hidden-{len(taken.tags())}")
+    for tag in sorted(set(taken.tags()) - set(log.tags())):
+        files = layers.dataset_files(warehouse.spark, spec, drop_folder, hidden=taken.read_tag(tag))
+        with warehouse.run() as run:
+            layers.land_files(run, spec, files, dry_run=False, tag=tag)
 
 
 class CursorPoller:

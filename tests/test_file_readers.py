@@ -1,10 +1,12 @@
 """The CSV and JSON readers, with files read whole and with the same files split across tasks."""
 
+import hashlib
 import json
 import random
 
 import pytest
 
+from recordflow.sources import pieces
 from recordflow.sources.csv_files import CSV_NAMES, header_drift, read_csv_files
 from recordflow.sources.file_archive import unpack_files
 from recordflow.sources.files import FileSet
@@ -20,6 +22,8 @@ ODD_CSV = {
     "stray.csv": 'a,b\n5" pipe,"x"y"\n""\n \n,\nlone\rreturn,end',
     "100%+[x]*.csv": "\n\na\né\n",
     "_hidden.csv": "a\nh\n",
+    "export 09:30.csv": '\ufeffa,b\n' + '1,"two\nlines"\n\n' * 9 + "x" * 70,
+    "reopened.csv": 'a,b\n"one\ntwo","open\n4,5\n',
     "empty.csv": "",
     "header.csv": "a,b",
     "repeated.csv": "a,A,a\n1,2,3\n",
@@ -29,6 +33,8 @@ ODD_CSV = {
 ODD_JSON = {
     "lines.jsonl": '{"a": 1}\r\n\n \t\n[1]\n{"a":\nnull\n {"A": " x ", "b": {"c": [1.50]}} ',
     "array.json": ' [\n {"a": "],\\"{", "b": [1, {"c": "\\\\"}]},\n "{}", 7 , {"a":1,"a":2}\n]\n',
+    "at 9:30.json": '[{"a": "' + "x," * 40 + '"}, {"é": 1, "d": 2}]',
+    "_cut.json": '[{"a": 1},',
     "single.json": '[{"a": 1, "b": 2}]',
     "none.json": " [ ] ",
     "empty.jsonl": "",
@@ -78,6 +84,7 @@ def test_odd_csv_files(file_set):
         "repeated.csv": "repeated header name",
         "overlong.csv": "record longer than the header",
         "unclosed.csv": "unclosed quote",
+        "reopened.csv": "unclosed quote",
     }
 
 
@@ -120,11 +127,35 @@ def test_odd_json_files(file_set):
 
 def test_lines_keep_their_numbers(file_set):
     lines = [f"line {number}" if number % 3 else "" for number in range(1, 41)]
-    files = file_set({"deep/er/a.txt": "\n".join(lines) + "\n", "b.txt": "only"})
+    names = ["c/.hidden", "deep/er/a.txt", "e 9:30", "m.gz"]
+    files = file_set(dict.fromkeys(names, "\n".join(lines) + "\n") | {"b.txt": "only"})
     assert tuples(files.lines()) == [
         ("b.txt", 1, "only"),
-        *(("deep/er/a.txt", number, line) for number, line in enumerate(lines, 1)),
+        *((name, number, line) for name in names for number, line in enumerate(lines, 1)),
     ]
+    if files.has_large_files():
+        splits = tuples(files.large_pieces("\n").select("name", "split").distinct())
+        assert all((name, 29 * 4) in splits for name in names)
+
+
+def test_deep_json_lands(spark, tmp_path):
+    deep = '{"a":' * 5000 + "[]" + "}" * 5000
+    folder = write_files(tmp_path, {"a.json": f"[{{}}, {deep}]", "b.jsonl": deep})
+    for whole_file_bytes in (0, 1 << 20):
+        parsed = read_json_files(FileSet(spark, folder, whole_file_bytes=whole_file_bytes))
+        assert tuples(parsed.records)[1:] == [
+            (*place, deep, hashlib.sha256(deep.encode()).hexdigest())
+            for place in [("a.json", 2), ("b.jsonl", 1)]
+        ]
+
+
+def test_a_record_too_large_for_a_row_fails_its_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(pieces, "MAX_RECORD_BYTES", 100)
+    texts = {"a.csv": 'a\n"' + "stray\n" * 50 + '"\n', "b.json": "[[" + "1," * 99 + "1]]"}
+    files = FileSet(spark, write_files(tmp_path, texts), whole_file_bytes=50)
+    for parsed in (read_csv_files(files.ending_in("v")), read_json_files(files.ending_in("n"))):
+        assert tuples(parsed.report, "record_count", "problem") == [(None, pieces.OVERLONG_RECORD)]
+        assert parsed.records.isEmpty()
 
 
 def test_contents_include_empty_and_hidden_files(spark, tmp_path):
@@ -147,11 +178,21 @@ def test_an_empty_or_missing_folder_has_no_files(spark, tmp_path, read, subfolde
 
 
 def test_header_drift(file_set):
-    files = {"a.csv": '\ufeff"y",x, z,w,w,Z\n1', "b.csv": "", "c.csv": "x,y,z,x,X\n"}
+    files = {
+        "a.csv": '\ufeff"y",x, z,w,w,Z\n1',
+        "b.csv": "",
+        "c.csv": "x,y,z,x,X\n",
+        "late.csv": "\r\n" * 50 + "x,y,z\n1,2,3\n",
+        "long.csv": 'x,"' + "\n" * 70 + '",y,z\n1\n',
+        "unclosed.csv": 'x,y,"z\n' + "1,2,3\n" * 20,
+    }
     assert tuples(header_drift(file_set(files), ["x", "y", "z"])) == [
         ("a.csv", "", "z", " z,w,w", True, True),
         ("b.csv", "x,y,z", "", "", False, False),
         ("c.csv", "", "", "", False, True),
+        ("late.csv", "", "", "", False, False),
+        ("long.csv", "", "", "\n" * 70, False, False),
+        ("unclosed.csv", "z", "", "", False, False),
     ]
 
 
