@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from recordflow.execution import materialize, ship_to_executors
-from recordflow.llm.batches import bounded_slices, rows_of, to_batch
+from recordflow.llm.batches import bounded_slices, to_batch
 from recordflow.llm.documents import ids_and_texts, unpack
 from recordflow.llm.numbering import number_rows, quotient
 from recordflow.llm.tokenizers import Tokenizer
@@ -54,15 +54,16 @@ def split_documents(
     if max_length < 1 or max_length & (max_length - 1):
         raise ValueError(f"max_length must be a power of two, not {max_length}")
 
-    def pieces_of(doc_id: int | None, text: str) -> Iterator[tuple]:
-        ids, start = np.append(tokenizer.encode(text), np.uint32(end_id)).astype("<u4"), 0
-        for length in piece_lengths(len(ids), max_length):
-            yield doc_id, start, length, len(ids), ids[start : start + length].tobytes()
-            start += length
+    def pieces_of(batch: pa.RecordBatch) -> Iterator[tuple]:
+        for doc_id, ids in zip(batch["doc_id"].to_pylist(), tokenizer.encode(batch["text"])):
+            ids, start = np.append(ids, np.uint32(end_id)).astype("<u4"), 0
+            for length in piece_lengths(len(ids), max_length):
+                yield doc_id, start, length, len(ids), ids[start : start + length].tobytes()
+                start += length
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_slices(batches):
-            yield to_batch([piece for row in rows_of(batch) for piece in pieces_of(*row)], _PIECES)
+            yield to_batch(list(pieces_of(batch)), _PIECES)
 
     return ids_and_texts(docs).mapInArrow(split, from_arrow_schema(_PIECES))
 

@@ -27,7 +27,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from recordflow import paths
 from recordflow.execution import ship_to_executors
-from recordflow.llm.batches import rows_of, to_batch
+from recordflow.llm.batches import bounded_slices, rows_of, to_batch
 from recordflow.llm.best_fit import best_fit_decreasing
 from recordflow.llm.documents import ids_and_texts
 from recordflow.llm.tokenizers import Tokenizer
@@ -78,10 +78,11 @@ def write_token_matrices(
 
     def pack(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         shard, segments = key[0].as_py(), []
-        for doc_id, text in rows_of(table.sort_by("draw").select(["doc_id", "text"])):
-            ids = np.append(tokenizer.encode(text), np.uint32(end_id)).astype(id_type)
-            starts = range(0, len(ids), row_length)
-            segments += [(doc_id, start, ids[start : start + row_length]) for start in starts]
+        for batch in bounded_slices(table.sort_by("draw").to_batches()):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), tokenizer.encode(batch["text"])):
+                ids = np.append(ids, np.uint32(end_id)).astype(id_type)
+                starts = range(0, len(ids), row_length)
+                segments += [(doc_id, start, ids[start : start + row_length]) for start in starts]
         rows = best_fit_decreasing([len(ids) for *_, ids in segments], row_length)
 
         input_ids = np.full((len(rows), row_length), end_id, id_type)

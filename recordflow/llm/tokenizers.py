@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from abc import ABC, abstractmethod
 from array import array
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 import tokenizers
 from pyspark.sql import SparkSession
@@ -24,9 +28,14 @@ BYTE_LEVEL_PATTERN = (
     r"|(?:\s{1000}(?=\s\s))*\s+(?!\S)|\s+"
 )
 
-# A worker remembers the ids of so many words, each of at most so many bytes.
+# A worker remembers the ids of so many words, each of at most so many characters.
 _REMEMBERED_WORDS = 1 << 20
-_REMEMBERED_WORD_BYTES = 64
+_REMEMBERED_WORD_LENGTH = 64
+
+# Plain words are made of the letters of Latin-1, and may end in one of these marks.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_MARKS = ".,;:!?"
+_PLAIN_WORD = re.compile(f"[{_LETTERS}]+[{_MARKS}]?")
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -54,8 +63,8 @@ class Tokenizer(ABC):
     def _open(self, file: bytes): ...
 
     @abstractmethod
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of a whole text as ``uint32``. No start or end token is added."""
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ``uint32`` ids of each whole, non-null text. No start or end token is added."""
 
     @abstractmethod
     def spans(self, text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -65,8 +74,8 @@ class Tokenizer(ABC):
 class WordTokenizer(Tokenizer):
     """A ``tokenizers`` JSON vocabulary that drops white space.
 
-    Such a vocabulary gives a text the ids of its words in a row, so each word is encoded only the
-    first time that a worker meets it.
+    Such a vocabulary gives a text the ids of its words in a row. So the distinct words of a batch
+    are looked up once, and each is encoded only the first time that a worker meets it.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -74,7 +83,8 @@ class WordTokenizer(Tokenizer):
         library = self._engine.library
         self.size = library.get_vocab_size()
         sample = "Two  words,\nand more "
-        if self.encode(sample).tolist() != library.encode(sample, add_special_tokens=False).ids:
+        [by_word] = self.encode(pa.array([sample]))
+        if by_word.tolist() != library.encode(sample, add_special_tokens=False).ids:
             raise ValueError(f"The vocabulary in {path} does not drop white space.")
 
     def _open(self, file: bytes) -> _WordIds:
@@ -83,9 +93,14 @@ class WordTokenizer(Tokenizer):
         library.no_padding()
         return _WordIds(library)
 
-    def encode(self, text: str) -> np.ndarray:
-        words = text.encode().split()
-        return np.frombuffer(b"".join(map(self._engine.__getitem__, words)), np.uint32)
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        words = pc.ascii_split_whitespace(texts)
+        spellings = words.values.dictionary_encode()
+        distinct = map(self._engine.__getitem__, spellings.dictionary.to_numpy(False))
+        by_word = pa.array(list(distinct), pa.large_binary()).take(spellings.indices)
+        _, offsets, ids = by_word.buffers()
+        bounds = np.frombuffer(offsets, np.int64)[words.offsets.to_numpy()].tolist()
+        return [np.frombuffer(ids[start:stop], np.uint32) for start, stop in pairwise(bounds)]
 
     def spans(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         offsets = self._engine.library.encode(text, add_special_tokens=False).offsets
@@ -94,17 +109,40 @@ class WordTokenizer(Tokenizer):
 
 
 class _WordIds(dict):
-    """The ids of any UTF-8 word as ``uint32`` bytes."""
+    """The ids of any word as ``uint32`` bytes.
+
+    Most of the library's time goes into normalising and cutting a text. If that merely respells the
+    letters of a plain word one by one, such words are respelt here and go straight to its model.
+    """
 
     def __init__(self, library: tokenizers.Tokenizer):
         super().__init__()
         self.library = library
+        self._merge = library.model.tokenize
+        self._respelling = {ord(letter): "".join(self._cut(letter)) for letter in _LETTERS}
+        added = (token.content for token in library.get_added_tokens_decoder().values())
+        self._respells = all(token.strip(_LETTERS + _MARKS) for token in added) and all(
+            self._cut(_LETTERS + mark) == [_LETTERS.translate(self._respelling), *self._cut(mark)]
+            for mark in _MARKS
+        )
 
-    def __missing__(self, word: bytes) -> bytes:
-        ids = array("I", self.library.encode(word.decode(), add_special_tokens=False).ids).tobytes()
-        if len(self) < _REMEMBERED_WORDS and len(word) <= _REMEMBERED_WORD_BYTES:
-            self[word] = ids
-        return ids
+    def __missing__(self, word: str) -> bytes:
+        if not (self._respells and _PLAIN_WORD.fullmatch(word)):
+            ids = self.library.encode(word, add_special_tokens=False).ids
+        elif word[-1] in _MARKS:
+            return self[word[:-1]] + self[word[-1]]
+        else:
+            ids = [token.id for token in self._merge(word.translate(self._respelling))]
+        packed = array("I", ids).tobytes()
+        if len(self) < _REMEMBERED_WORDS and len(word) <= _REMEMBERED_WORD_LENGTH:
+            self[word] = packed
+        return packed
+
+    def _cut(self, text: str) -> list[str]:
+        """The pieces that the library hands to its model."""
+        normalizer, cutter = self.library.normalizer, self.library.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return [piece for piece, _ in cutter.pre_tokenize_str(text)] if cutter else [text]
 
 
 class ByteTokenizer(Tokenizer):
@@ -125,15 +163,18 @@ class ByteTokenizer(Tokenizer):
         token_bytes[list(ranks.values())] = list(map(len, ranks))
         return encoding, token_bytes
 
-    def encode(self, text: str) -> np.ndarray:
-        return self._engine[0].encode_to_numpy(text, disallowed_special=())
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        return list(map(self._ids, texts.to_pylist()))
 
     def spans(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """A token that holds only some of a character's bytes spans that whole character."""
-        lengths = self._engine[1][self.encode(text)]
+        lengths = self._engine[1][self._ids(text)]
         ends = np.cumsum(lengths)
         if text.isascii():
             return ends - lengths, ends
         begins_character = (np.frombuffer(text.encode(), np.uint8) & 0xC0) != 0x80
         characters_so_far = np.cumsum(begins_character)
         return characters_so_far[ends - lengths] - 1, characters_so_far[ends - 1]
+
+    def _ids(self, text: str) -> np.ndarray:
+        return self._engine[0].encode_to_numpy(text, disallowed_special=())

@@ -1,5 +1,6 @@
 """The tokenizers against their libraries' own results for whole texts."""
 
+import pyarrow as pa
 import pytest
 import tokenizers
 from hypothesis import given, settings
@@ -9,6 +10,7 @@ from recordflow.llm.tokenizers import WordTokenizer, vocabulary_path
 
 _PARTS = [*"aZ9.,' \t\n\r\x0b\x1c\x85\xa0é́Σİ日🙂", "'s", "  ", "<|endoftext|>"]
 texts = st.lists(st.sampled_from(_PARTS) | st.text(max_size=3), max_size=20).map("".join)
+plain_texts = st.text(st.characters(max_codepoint=255, categories=["L"]) | st.sampled_from(" .,?:"))
 
 
 @pytest.fixture(scope="module")
@@ -19,23 +21,24 @@ def byte_level():
 
 
 @settings(deadline=None, max_examples=500)
-@given(texts)
-def test_encoding_word_by_word_equals_encoding_the_whole(word_tokenizer, plain_ids, text):
-    assert word_tokenizer.encode(text).tolist() == plain_ids(text)[:-1]
+@given(st.lists(texts | plain_texts, max_size=4))
+def test_encoding_word_by_word_equals_encoding_the_whole(word_tokenizer, plain_ids, batch):
+    encoded = word_tokenizer.encode(pa.array(["left out", *batch])[1:])
+    assert [ids.tolist() for ids in encoded] == [plain_ids(text)[:-1] for text in batch]
 
 
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.sampled_from(_PARTS), max_size=20).map("".join))
 def test_byte_level_ids_and_spans_equal_the_offset_mapping(byte_tokenizer, byte_level, text):
     encoded = byte_level.encode(text, add_special_tokens=False)
-    assert byte_tokenizer.encode(text).tolist() == encoded.ids
+    assert byte_tokenizer.encode(pa.array([text]))[0].tolist() == encoded.ids
     assert list(zip(*byte_tokenizer.spans(text))) == encoded.offsets
 
 
 @pytest.mark.parametrize("blanks", [999, 1000, 1001, 1002, 1003, 2002, 2003])
 def test_long_runs_of_white_space_are_cut_as_usual(byte_tokenizer, byte_level, blanks):
     for text in ("a" + "\n" * blanks, "\n" * blanks + " a", "\n" * blanks + "a"):
-        assert byte_tokenizer.encode(text).tolist() == byte_level.encode(text).ids
+        assert byte_tokenizer.encode(pa.array([text]))[0].tolist() == byte_level.encode(text).ids
 
 
 def test_millions_of_blanks_do_not_overflow_the_matcher(byte_tokenizer):
