@@ -26,7 +26,8 @@ from recordflow.operators.grouping import look_up
 ship_to_executors(__name__)
 
 HASH_SEED = 42
-# The fingerprints under one variant are cut into cells of about this many.
+# A variant with more fingerprints than this is crowded. Those are cut into cells of the second size.
+CROWD_SIZE = 16
 CELL_SIZE = 4096
 
 _BITS = 64
@@ -59,11 +60,15 @@ def _simhash(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(2 * votes > len(hashes)).tobytes(), "little", signed=True)
 
 
+def _segment_bounds(max_distance: int) -> list[int]:
+    segments = max_distance // 2 + 1
+    return [_BITS * cut // segments for cut in range(segments + 1)]
+
+
 def wildcard_variants(fingerprints: Column, max_distance: int) -> Column:
     """An array with one key per bit: the bit's position, and the other bits of its segment."""
-    segments = max_distance // 2 + 1
     keys = []
-    for low, high in pairwise(_BITS * cut // segments for cut in range(segments + 1)):
+    for low, high in pairwise(_segment_bounds(max_distance)):
         # The position takes six bits. A segment too wide for the rest only gets more candidates.
         width = min(high - low, _BITS - 7)
         segment = F.shiftrightunsigned(fingerprints, low)
@@ -74,28 +79,52 @@ def wildcard_variants(fingerprints: Column, max_distance: int) -> Column:
 
 
 def close_links(
-    fingerprints: DataFrame, max_distance: int = 4, cell_size: int = CELL_SIZE
+    fingerprints: DataFrame,
+    max_distance: int = 4,
+    crowd_size: int = CROWD_SIZE,
+    cell_size: int = CELL_SIZE,
 ) -> DataFrame:
     """Links ``(a, b)`` that connect distinct fingerprints just as all pairs within the distance do.
 
-    The join meets cells of fingerprints instead of single ones, so it never emits their pairs. A
-    crowded variant has several cells, and each pair of its cells may go to another task.
+    The two sizes decide how a variant's fingerprints meet, never which of them are connected.
     """
     if not 0 <= max_distance < _BITS:
         raise ValueError(f"max_distance must be from 0 to {_BITS - 1}, not {max_distance}")
     index = fingerprints.toDF("fingerprint").withColumn(
         "variant", F.explode(wildcard_variants(F.col("fingerprint"), max_distance))
     )
-    shared = (
+    crowded = materialize(
         index.groupBy("variant")
         .count()
-        .where("count > 1")
+        .where(F.col("count") > crowd_size)
         .select("variant", F.ceil(F.col("count") / cell_size).alias("cells"))
     )
-    number = F.pmod(F.xxhash64("fingerprint"), "cells").alias("number")
+    few, many = (
+        look_up(index, crowded, ["variant"], "fingerprint", how) for how in ("left_anti", "inner")
+    )
+    return _join_fingerprints(few, max_distance).union(_join_cells(many, max_distance))
+
+
+def _join_fingerprints(index: DataFrame, max_distance: int) -> DataFrame:
+    """Equal segments share all their variants, so only the first of those reports the pair."""
+    differing, wildcard = F.col("a").bitwiseXOR(F.col("b")), (F.col("variant") % _BITS).cast("int")
+    reports = (F.getbit(differing, wildcard) == 1) | wildcard.isin(_segment_bounds(max_distance))
+    one, other = (index.withColumnRenamed("fingerprint", name) for name in "ab")
+    # Spark's size estimate ignores the explosion, and could lead it to broadcast the index.
+    return (
+        one.join(other.hint("merge"), "variant")
+        .where((F.col("a") < F.col("b")) & (F.bit_count(differing) <= max_distance) & reports)
+        .select("a", "b")
+    )
+
+
+def _join_cells(index: DataFrame, max_distance: int) -> DataFrame:
+    """Join cells of fingerprints instead of single ones, so that a crowd's pairs are never emitted.
+
+    Each pair of a variant's cells may go to another task.
+    """
     cells = materialize(
-        index.join(shared, "variant")
-        .select("variant", "cells", number, "fingerprint")
+        index.withColumn("number", F.pmod(F.xxhash64("fingerprint"), "cells"))
         .repartition("variant", "number")
         .groupBy("variant", "cells", "number")
         .agg(F.collect_list("fingerprint").alias("members"))

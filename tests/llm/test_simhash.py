@@ -48,8 +48,11 @@ def components_by_hand(rows):
     )
 
 
-@pytest.mark.parametrize("distance, cell_size", [(4, 4096), (4, 5), (1, 5), (7, 20)])
-def test_links_connect_exactly_the_close_fingerprints(spark, distance, cell_size):
+@pytest.mark.parametrize(
+    "distance, sizes",
+    [(4, ()), (4, (1000, 5)), (4, (1, 4096)), (4, (1, 5)), (1, (2, 5)), (7, (16, 20))],
+)
+def test_links_connect_exactly_the_close_fingerprints(spark, distance, sizes):
     chooser, values = random.Random(distance), {0, 2**64 - 1, 2**63}
 
     def flipped(value, bits):
@@ -62,7 +65,7 @@ def test_links_connect_exactly_the_close_fingerprints(spark, distance, cell_size
     values = [value - (value >> 63 << 64) for value in values]
 
     table = frame(spark, {"fingerprint": "bigint"}, [(value,) for value in values])
-    links = tuples(close_links(table, distance, cell_size))
+    links = tuples(close_links(table, distance, *sizes))
     assert groups_of(values, links) == groups_of(values, close_pairs(values, distance))
 
 
