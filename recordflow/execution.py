@@ -86,6 +86,13 @@ def materialize_and_count(rows: DataFrame, where: Column | None = None) -> tuple
     return stored, observation.get["matching" if metrics else "rows"]
 
 
+def materialize_and_measure(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Materialise ``rows`` and, in the same pass, measure their bytes when written as JSON."""
+    rows, observation = observed(rows, size=_json_bytes(rows))
+    stored = materialize(rows)
+    return stored, observation.get["size"]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for several actions. Lost blocks are recomputed."""
@@ -140,5 +147,8 @@ def will_broadcast(rows: DataFrame) -> bool:
 
 def fits_broadcast(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
     """Measure whether ``rows``, written as JSON, stay within ``max_bytes``."""
-    size = rows.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0]
-    return (size or 0) <= max_bytes
+    return rows.select(_json_bytes(rows)).first()[0] <= max_bytes
+
+
+def _json_bytes(rows: DataFrame) -> Column:
+    return F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct(*rows.columns)))))

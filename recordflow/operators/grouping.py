@@ -84,6 +84,38 @@ def look_up(
     return sliced.join(copies, [*key, "_slice"], how).drop("_slice")
 
 
+def join_in_tiles(
+    left: DataFrame,
+    right: DataFrame,
+    key: Sequence[str],
+    left_id: str,
+    right_id: str,
+    tile_rows: int = 1024,
+) -> DataFrame:
+    """An inner join in which a key may have a great many rows on either side, or on both.
+
+    Each side of a key is cut by its id into parts of about ``tile_rows``, and every pair of parts
+    is a join key of its own. Both sides are read several times.
+    """
+
+    def parts(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy(*key).agg(F.ceil(F.count("*") / tile_rows).alias(name))
+
+    def tiled(side: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
+        return (
+            look_up(side, grid, key, row_id, "inner")
+            .withColumn(own, F.pmod(F.xxhash64(row_id), own))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        )
+
+    grid = materialize(parts(left, "_left").join(parts(right, "_right"), list(key)))
+    tile = [*key, "_left", "_right"]
+    joined = tiled(left, left_id, "_left", "_right").join(
+        tiled(right, right_id, "_right", "_left").hint("merge"), tile
+    )
+    return joined.drop("_left", "_right")
+
+
 def distinct_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """``rows.distinct()`` for wide rows whose narrow ``key`` seldom repeats.
 

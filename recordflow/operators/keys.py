@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordflow.execution import MAX_BROADCAST_BYTES, estimated_bytes
+from recordflow.operators.grouping import first_per_key
 
 # New rows are numbered in this many independent lanes.
 _ID_LANES = 1 << 16
@@ -30,6 +31,40 @@ def absent_from(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> Data
     return batch.join(relevant_to(stored.select(*key), batch, key), list(key), "left_anti")
 
 
+def first_of_absent_keys(
+    batch: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """Each key of ``batch`` that is not stored, with its lowest ``order``, and no other column.
+
+    Rows are thus chosen without moving their payload. :func:`fetch_chosen` then gets it.
+    """
+    return absent_from(first_per_key(batch.select(*key, *order), key, order), stored, key)
+
+
+def fetch_chosen(batch: DataFrame, chosen: DataFrame) -> DataFrame:
+    """For each chosen row, the row of ``batch`` that equals it on the columns that they share.
+
+    Nulls count as equal, and of several such rows the lowest is taken. Further columns of ``chosen``
+    are added.
+    """
+    shared = [name for name in chosen.columns if name in batch.columns]
+    others = [name for name in batch.columns if name not in shared]
+    found = batch.withColumn("_place", F.struct(*shared)).join(
+        chosen.withColumn("_place", F.struct(*shared)).drop(*shared), "_place"
+    )
+    number = F.row_number().over(Window.partitionBy("_place").orderBy(*others))
+    return found.withColumn("_number", number).where("_number = 1").drop("_place", "_number")
+
+
+def with_ordered_keys(
+    new: DataFrame, stored: DataFrame, id_column: str, order: Sequence[str]
+) -> DataFrame:
+    """Give rows ids above all stored ones that rise with their unique ``order``. There are gaps."""
+    highest = stored.agg(F.greatest(F.max(id_column), F.lit(0))).scalar()
+    ranged = new.repartitionByRange(*order).sortWithinPartitions(*order)
+    return ranged.withColumn(id_column, F.monotonically_increasing_id() + highest + 1)
+
+
 def with_surrogate_keys(
     new: DataFrame, stored: DataFrame, id_column: str, key: Sequence[str]
 ) -> DataFrame:

@@ -17,6 +17,8 @@ from recordflow import schemas
 from recordflow.execution import literal_rows
 from recordflow.sources.inputs import INPUT_SCHEMAS
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def at(day: int, month: int = 1, year: int = 2024) -> datetime:
     return datetime(year, month, day, tzinfo=timezone.utc)
@@ -93,6 +95,12 @@ def settings(spark: SparkSession, values: Mapping[str, str]):
             spark.conf.set(name, value)
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text, with nothing cut short."""
+    with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):
+        return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(timezone.utc).replace(tzinfo=None)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from recordflow.operators import graph, grouping
 from recordflow.operators.keys import with_surrogate_keys
 from tests import plain_python
-from tests.support import frame, settings, tuples
+from tests.support import NO_BROADCASTS, frame, plan_of, settings, tuples
 
 MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -52,6 +52,28 @@ def test_look_up_is_a_left_join(spark, rows):
     assert tuples(grouping.look_up(rows, table, ["key"], "id")) == tuples(joined)
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
+def test_a_sliced_look_up_equals_the_plain_join(spark, how):
+    many = spark.range(300).selectExpr("id", "if(id % 3 = 0, 0, nullif(id % 7, 6)) AS k")
+    table = spark.range(6).selectExpr("id % 4 AS k", "id AS value")
+    with settings(spark, NO_BROADCASTS):
+        joined = grouping.look_up(many, table, ["k"], "id", how)
+        assert tuples(joined) == tuples(many.join(table, "k", how)) and "_slice" in plan_of(joined)
+
+
+def test_a_join_in_tiles_equals_the_plain_join(spark):
+    left = spark.range(60).selectExpr("id AS a", "if(id % 2 = 0, 0, id) AS k")
+    right = spark.range(40).selectExpr("id AS b", "if(id % 3 = 0, 0, id % 20) AS k")
+    tiled = grouping.join_in_tiles(left, right, ["k"], "a", "b", tile_rows=4)
+    assert tuples(tiled) == tuples(left.join(right, "k"))
+
+
+def test_distinct_rows_compares_whole_rows_within_a_key(spark):
+    values = [(1, "a"), (1, "a"), (1, "b"), (None, "c"), (None, "c"), (2, "a")]
+    table = frame(spark, {"k": "int", "data": "string"}, values)
+    assert tuples(grouping.distinct_rows(table, ["k"])) == tuples(table.distinct())
+
+
 def test_running_totals_carry_over_blocks(rows):
     blocked = rows.selectExpr("*", "id DIV 50 AS block", "nullif(value, 0) AS peak")
     running = grouping.running_totals(

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from recordflow import paths
-from recordflow.execution import materialize
+from recordflow.execution import concurrently, materialize, scratch_scope
 from recordflow.schemas import EVICTION_REPORT
 from recordflow.sources import tables
 from tests.support import at, frame, tuples
@@ -115,3 +115,12 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     [stored] = materialize(spark.range(1, numPartitions=1)).inputFiles()
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert paths.qualify(spark, stored).startswith(paths.qualify(spark, root))
+
+
+def test_a_scope_releases_only_its_own_intermediate_results(spark):
+    kept = materialize(spark.range(3))
+    with scratch_scope(spark):
+        inner = concurrently(spark, lambda: materialize(kept))[0]
+        assert inner.count() == 3
+    assert not any(paths.exists(spark, file) for file in inner.inputFiles())
+    assert kept.count() == materialize(kept).count() == 3
