@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.execution import ship_to_executors
+from recordflow.execution import cached, ship_to_executors
 from recordflow.functions.vectors import to_matrix, unit_rows
 
 ship_to_executors(__name__)
@@ -18,6 +18,10 @@ _SEEDS_PER_CENTROID = 32
 _SAME_DIRECTION = 1e-12
 # Coordinates are summed as whole multiples of this step. Such sums are exact in any order.
 _GRID = 2.0**-12
+# A vector that would gain less than this by changing its list counts as settled.
+_NO_GAIN = 1e-6
+# A task's sum is cut into this many blocks, which are merged by different tasks.
+_SUM_BLOCKS = 256
 
 
 def sum_over_batches(
@@ -25,16 +29,30 @@ def sum_over_batches(
 ) -> np.ndarray:
     """Add up one array of a fixed shape per Arrow batch. Spark merges the tasks' sums."""
 
-    def task_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(map(summand, batches), np.zeros(shape)).ravel()
-        cells = np.flatnonzero(total)
-        yield pa.record_batch({"cell": cells, "value": total[cells]})
+    def add_up(parts: Iterator[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        totals = {}
+        for block, values in parts:
+            totals[block] = totals.get(block, 0) + values
+        if totals:
+            values = [total.tobytes() for total in totals.values()]
+            yield pa.record_batch({"block": list(totals), "values": values})
 
-    partial = rows.mapInArrow(task_sum, "cell bigint, value double")
-    cells = partial.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-    result = np.zeros(shape)
-    result.flat[cells["cell"].to_numpy()] = cells["value"].to_numpy()
-    return result
+    def own_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+        for batch in batches:
+            yield from enumerate(np.array_split(summand(batch).ravel(), _SUM_BLOCKS))
+
+    def received_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+        for batch in batches:
+            yield from zip(batch[0].to_pylist(), map(np.frombuffer, batch[1].to_pylist()))
+
+    schema = "block bigint, values binary"
+    merged = (
+        rows.mapInArrow(lambda batches: add_up(own_blocks(batches)), schema)
+        .repartition("block")
+        .mapInArrow(lambda batches: add_up(received_blocks(batches)), schema)
+    )
+    values = b"".join(merged.toArrow().sort_by("block")["values"].to_pylist())
+    return np.frombuffer(values).reshape(shape) if values else np.zeros(shape)
 
 
 def seed_vectors(vectors: DataFrame, count: int) -> np.ndarray:
@@ -47,13 +65,7 @@ def seed_vectors(vectors: DataFrame, count: int) -> np.ndarray:
 
 def seed_centroids(seeds: np.ndarray, count: int, steps: int = 8) -> np.ndarray:
     """Cluster a few unit rows: k-means++, then Lloyd steps. Few directions give fewer centroids."""
-    random = np.random.default_rng(0)
-    chosen, distance = [0], 1 - seeds @ seeds[0]
-    while len(chosen) < count and distance.max() > _SAME_DIRECTION:
-        weights = np.where(distance > _SAME_DIRECTION, distance, 0)
-        chosen.append(random.choice(len(seeds), p=weights / weights.sum()))
-        distance = np.minimum(distance, 1 - seeds @ seeds[chosen[-1]])
-    centroids = seeds[chosen]
+    centroids = _spread_out(seeds[:1], seeds, count)
     for _ in range(steps):
         nearest = np.argmax(seeds @ centroids.T, axis=1)
         centroids = _recentre(centroids, _sum_by(nearest, seeds, len(centroids)))
@@ -61,43 +73,88 @@ def seed_centroids(seeds: np.ndarray, count: int, steps: int = 8) -> np.ndarray:
 
 
 def learn_centroids(
-    vectors: DataFrame, count: int, *, unsettled_share: float = 0.05, max_passes: int = 50
+    vectors: DataFrame, count: int, *, unsettled_share: float = 0.05, max_passes: int = 200
 ) -> np.ndarray:
-    """Learn up to ``count`` unit centroids from all rows of ``vectors``.
+    """Learn ``count`` unit centroids from all rows, or as many as there are distinct directions.
 
-    Passes over the table go on until moving each centroid to the mean of its vectors would
-    reassign at most ``unsettled_share`` of them.
+    Each is the nearest one of some vector. Passes over the table go on until moving each centroid to
+    the mean of its vectors would reassign at most ``unsettled_share`` of them. If that takes more
+    than ``max_passes``, an error is raised.
     """
-    vectors = vectors.select("embedding")
-    seeds = seed_vectors(vectors, count * _SEEDS_PER_CENTROID)
-    if not len(seeds):
-        return seeds
-    centroids = seed_centroids(seeds, count)
-    means, _ = _lloyd_pass(vectors, centroids, centroids)
-    for _ in range(max_passes):
-        next_means, moved_share = _lloyd_pass(vectors, means, centroids)
-        if moved_share <= unsettled_share:
+    with cached(vectors.select("embedding")) as vectors:
+        seeds = seed_vectors(vectors, count * _SEEDS_PER_CENTROID)
+        if not len(seeds):
+            return seeds
+        previous, centroids = None, _refill(vectors, seed_centroids(seeds, count), count)
+        for _ in range(max_passes):
+            means, sizes, moved_share = _lloyd_pass(vectors, centroids, previous)
+            if moved_share <= unsettled_share:
+                return previous
+            if sizes.all():
+                previous, centroids = centroids, means
+            else:
+                previous, centroids = None, _refill(vectors, centroids[sizes > 0], count)
+    raise RuntimeError(f"The centroids have not settled in {max_passes} passes.")
+
+
+def _refill(vectors: DataFrame, centroids: np.ndarray, count: int) -> np.ndarray:
+    """Add centroids from all rows until there are ``count``, or every direction has one."""
+    while len(centroids) < count:
+        drawn = _draw_by_distance(vectors, centroids, count * _SEEDS_PER_CENTROID)
+        if not len(drawn):
             break
-        centroids, means = means, next_means
+        centroids = _spread_out(centroids, unit_rows(to_matrix(drawn)), count)
     return centroids
 
 
+def _draw_by_distance(vectors: DataFrame, centroids: np.ndarray, count: int) -> pa.ChunkedArray:
+    """Up to ``count`` different vectors, each as likely as it is far from the centroids.
+
+    A vector's hash stands in for a random number, so the draw is repeatable.
+    """
+
+    @F.arrow_udf("double")
+    def distance(embeddings: pa.Array) -> pa.Array:
+        return pa.array(1 - (unit_rows(to_matrix(embeddings)) @ centroids.T).max(axis=1))
+
+    uniform = (F.shiftrightunsigned(F.xxhash64("embedding"), 11) + 1) / 2**53
+    distant = vectors.withColumn("distance", distance("embedding"))
+    distant = distant.where(F.col("distance") > 2 * _SAME_DIRECTION)
+    slots = distant.groupBy(F.pmod(F.hash("embedding"), F.lit(count)).alias("slot"))
+    drawn = slots.agg(F.min_by("embedding", -F.ln(uniform) / F.col("distance")).alias("embedding"))
+    return drawn.toArrow().sort_by("slot")["embedding"]
+
+
+def _spread_out(centroids: np.ndarray, seeds: np.ndarray, count: int) -> np.ndarray:
+    """Add seeds to the centroids by k-means++."""
+    random = np.random.default_rng(0)
+    chosen, distance = list(centroids), 1 - (seeds @ centroids.T).max(axis=1)
+    while len(chosen) < count and distance.max() > _SAME_DIRECTION:
+        weights = np.where(distance > _SAME_DIRECTION, distance, 0)
+        chosen.append(seeds[random.choice(len(seeds), p=weights / weights.sum())])
+        distance = np.minimum(distance, 1 - seeds @ chosen[-1])
+    return np.array(chosen)
+
+
 def _lloyd_pass(
-    vectors: DataFrame, centroids: np.ndarray, previous: np.ndarray
-) -> tuple[np.ndarray, float]:
-    """The mean of each centroid's vectors, and the share that ``previous`` assigned elsewhere."""
+    vectors: DataFrame, centroids: np.ndarray, previous: np.ndarray | None
+) -> tuple[np.ndarray, np.ndarray, float]:
+    """Each list's mean and size, and the share of vectors that were worse off under ``previous``."""
     count, dimension = centroids.shape
 
     def summand(batch: pa.RecordBatch) -> np.ndarray:
         units = unit_rows(to_matrix(batch["embedding"]))
-        nearest = np.argmax(units @ centroids.T, axis=1)
-        moved = nearest != np.argmax(units @ previous.T, axis=1)
+        closeness, moved = units @ centroids.T, np.ones(len(units))
+        if previous is not None:
+            if_staying = closeness[np.arange(len(units)), np.argmax(units @ previous.T, axis=1)]
+            moved = closeness.max(axis=1) > if_staying + _NO_GAIN
         columns = np.column_stack([np.rint(units / _GRID), moved, np.ones(len(units))])
-        return _sum_by(nearest, columns, count)
+        return _sum_by(closeness.argmax(axis=1), columns, count)
 
     totals = sum_over_batches(vectors, summand, (count, dimension + 2))
-    moved, rows = totals[:, dimension:].sum(axis=0)
-    return _recentre(centroids, totals[:, :dimension]), moved / rows
+    moved, sizes = totals[:, dimension:].T
+    share = np.inf if previous is None else moved.sum() / sizes.sum()
+    return _recentre(centroids, totals[:, :dimension]), sizes, share
 
 
 def _sum_by(groups: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
