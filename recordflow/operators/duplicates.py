@@ -11,7 +11,7 @@ from recordflow.execution import concurrently, materialize
 from recordflow.functions.hashes import content_hash
 from recordflow.functions.vectors import cosine_similarity, is_usable
 from recordflow.operators import fuzzy_keys, graph, near_duplicates
-from recordflow.operators.grouping import first_per_key, rows_sharing_key
+from recordflow.operators.grouping import first_per_key, look_up, rows_sharing_key
 from recordflow.operators.near_duplicates import NearRule
 from recordflow.operators.requests import with_metadata
 
@@ -19,8 +19,13 @@ TIERS = ("exact", "near", "fuzzy", "kept")
 
 
 def located(corpus: DataFrame) -> DataFrame:
-    """The search table with the ``address`` and ``opened_date`` by which requests are compared."""
-    return with_metadata(corpus, "address", "opened_date")
+    """The search table with the ``address`` and ``opened_date`` by which requests are compared.
+
+    Rows that were embedded elsewhere have no address column, and carry it in ``meta``.
+    """
+    own = F.col("address") if "address" in corpus.columns else F.lit(None)
+    parsed = with_metadata(corpus.withColumn("_own", own), "address", "opened_date")
+    return parsed.withColumn("address", F.coalesce("_own", "address")).drop("_own")
 
 
 def distinct_contents(corpus: DataFrame) -> DataFrame:
@@ -39,7 +44,7 @@ def exact_copies(corpus: DataFrame) -> DataFrame:
 def tier_marks(corpus: DataFrame, rule: NearRule) -> DataFrame:
     """``(emb_id, duplicate_of, tier)`` per duplicate. A tier sees what earlier ones left."""
     exact = materialize(exact_copies(corpus).withColumn("tier", F.lit("exact")))
-    unmarked = located(corpus).join(exact, "emb_id", "left_anti")
+    unmarked = materialize(_compared(corpus).join(exact, "emb_id", "left_anti"))
 
     near = near_duplicates.earliest_matches(unmarked, rule)
     near = materialize(near.selectExpr("emb_id", "duplicate_of", "'near' AS tier"))
@@ -74,7 +79,7 @@ def tier_metrics(corpus: DataFrame, marks: DataFrame) -> DataFrame:
 
 def clusters(corpus: DataFrame, rule: NearRule) -> DataFrame:
     """For every row, the lowest id and the size of the cluster that links of any tier put it in."""
-    requests = located(corpus)
+    requests = _compared(corpus)
     links = concurrently(
         corpus.sparkSession,
         lambda: materialize(exact_copies(corpus)),
@@ -105,10 +110,17 @@ def confirm_fuzzy_pairs(corpus: DataFrame, rule: NearRule) -> DataFrame:
     pairs = materialize(fuzzy_keys.one_edit_pairs(located(corpus)))
     paired_ids = pairs.select(F.explode(F.array("emb_id_a", "emb_id_b")).alias("emb_id"))
     usable = corpus.where(is_usable("embedding", rule.dimension)).select("emb_id", "embedding")
-    vectors = usable.join(paired_ids, "emb_id", "left_semi")
+    vectors = materialize(usable.join(paired_ids.distinct(), "emb_id", "left_semi"))
+    with_first = look_up(pairs, vectors.toDF("emb_id_a", "a"), ["emb_id_a"], "emb_id_b")
     return (
-        pairs.join(vectors.toDF("emb_id_a", "a"), "emb_id_a", "left")
-        .join(vectors.toDF("emb_id_b", "b"), "emb_id_b", "left")
+        look_up(with_first, vectors.toDF("emb_id_b", "b"), ["emb_id_b"], "emb_id_a")
         .select(*pairs.columns, cosine_similarity("a", "b").alias("cos"))
         .withColumn("confirmed", F.col("cos") > rule.min_cos)
     )
+
+
+def _compared(corpus: DataFrame) -> DataFrame:
+    """Just the columns that the near and fuzzy tiers read."""
+    rows = located(corpus)
+    wanted = ("emb_id", "case_id", "address", "opened_date", "embedding", "encoder")
+    return rows.select(*(name for name in wanted if name in rows.columns))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from recordflow.execution import materialize
 from recordflow.functions.text import is_filled
-from recordflow.operators.grouping import look_up, rows_sharing_key
+from recordflow.operators.grouping import join_in_tiles, look_up, rows_sharing_key
 
 # The form of a sound request id; each # is a digit.
 REQUEST_ID_TEMPLATE = "SR-#########"
@@ -24,12 +24,12 @@ def one_edit_pairs(requests: DataFrame) -> DataFrame:
     """Each pair of rows at one address and day whose ``case_id`` differ by exactly one edit."""
     rows = _rows_with_company(requests)
     neighbours = _neighbours(rows).where("first_id < other_first_id")
-    neighbours = neighbours.select(*_KEY, "other_case_id").distinct()
+    neighbours = materialize(neighbours.select(*_KEY, "other_case_id").distinct())
+    ones = materialize(look_up(rows, neighbours, _KEY, "emb_id", "inner"))
     others = rows.withColumnsRenamed({"case_id": "other_case_id", "emb_id": "other_id"})
     ends = "struct(emb_id, case_id), struct(other_id AS emb_id, other_case_id AS case_id)"
     return (
-        rows.join(neighbours, _KEY)
-        .join(others, [*_BLOCK, "other_case_id"])
+        join_in_tiles(ones, others, [*_BLOCK, "other_case_id"], "emb_id", "other_id")
         .selectExpr(f"least({ends}) AS a", f"greatest({ends}) AS b")
         .selectExpr(
             "a.emb_id AS emb_id_a",

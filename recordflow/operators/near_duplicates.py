@@ -6,12 +6,14 @@ such that any two that can match share one, and a tile is compared with matrix p
 1. A cell holds an address's rows of a few days, and those of the days just before. Nearly every
    cell is one tile.
 2. In a crowded cell, rows with the same day and vector are represented by their first.
-3. The rest are parted by the nearest of a few pivot vectors. A row near the border of another
-   pivot's region is sent there too.
+3. The rest are parted by the nearest of a few pivots, chosen from that cell's own vectors. A row
+   near the border of another pivot's region is sent there too. A crowded region is parted again
+   by pivots of its own, for as long as that at least halves its comparisons.
 4. Near a pivot, each day's first row is a leader. Rows that match every leader in their time
    window are followers. A follower never needs another, because a leader is the earlier match.
 5. A region that is still too large is cut into shards, and two shards make a tile, unless both
-   hold followers. So a crowd of near copies costs linear time.
+   hold followers. So a crowd of near copies costs linear time. Rows that no pivot can part must
+   all be compared, but their shards grow with the region, so that each row is sent to few tiles.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,15 +38,20 @@ from recordflow.operators.grouping import look_up, rows_sharing_key
 
 ship_to_executors(__name__)
 
-# Rows per matrix product, which bounds the memory of a task.
+# Rows and cosines per matrix product, which bound the memory of a task.
 _BAND_ROWS = 256
+_BAND_COSINES = 1 << 23
 # Pivots are chosen from this many vectors. The choice affects the work, never the result.
 _PIVOT_SEEDS = 4096
 _PIVOT_COUNTS = (1, 4, 16, 64, 256)
+_MAX_PARTINGS = 8
+# A shard grows to at most this many times ``shard_rows``.
+_MAX_SHARD_GROWTH = 16
 # Pruning errs on the safe side by this much, which is far above any floating-point error.
 _SLACK = 1e-6
 
 _ROW = ["emb_id", "day", "embedding"]
+_PLACED = ["tile", *_ROW, "central"]
 
 
 @dataclass(frozen=True)
@@ -66,8 +74,9 @@ class NearRule:
 def earliest_matches(requests: DataFrame, rule: NearRule) -> DataFrame:
     """For each row with a match before it by ``(opened_date, emb_id)``, the first such match.
 
-    Takes ``emb_id``, ``address``, ``opened_date`` and ``embedding``. Returns ``emb_id``,
-    ``duplicate_of``, their ``cos`` and the ``days_apart``.
+    Takes ``emb_id``, ``address``, ``opened_date`` and ``embedding``. If there is a column
+    ``encoder``, only vectors of one encoder match. Returns ``emb_id``, ``duplicate_of``, their
+    ``cos`` and the ``days_apart``.
     """
     tiles, copies = _tiles(requests, rule)
     found = tiles.mapInArrow(
@@ -116,10 +125,11 @@ def _tiles(requests: DataFrame, rule: NearRule) -> tuple[DataFrame, DataFrame |
 def _in_cells(requests: DataFrame, rule: NearRule) -> DataFrame:
     width = rule.days + 1
     periods = f"sequence(floor(day / {width}), floor((day + {rule.days}) / {width}))"
+    space = [F.xxhash64("encoder")] if "encoder" in requests.columns else []
     return (
         requests.withColumn("day", F.unix_date("opened_date"))
-        .selectExpr("address", *_ROW, f"explode({periods}) AS period")
-        .select(F.concat_ws("|", "period", "address").alias("tile"), *_ROW)
+        .withColumn("period", F.expr(f"explode({periods})"))
+        .select(F.concat_ws("|", "period", *space, "address").alias("tile"), *_ROW)
     )
 
 
@@ -132,23 +142,72 @@ def _split_crowded(rows: DataFrame, rule: NearRule) -> tuple[DataFrame, DataFram
     repeated = rows_sharing_key(digests, ["tile", "day", "high", "low"], "emb_id")
     copies = repeated.where("emb_id != group_first").select("tile", "emb_id", "day", "group_first")
     copies = materialize(copies)
-    distinct = rows.join(copies, ["tile", "emb_id"], "left_anti")
-    pivots = _choose_pivots(clustering.seed_vectors(rows, _PIVOT_SEEDS), rule)
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            member, central = _regions(unit_rows(to_matrix(batch["embedding"])), pivots, rule)
-            row, region = np.nonzero(member)
-            placed = batch.take(row).append_column("region", pa.array(region))
-            yield placed.append_column("central", pa.array(central[row, region]))
-
-    placed = distinct.mapInArrow(
-        place, f"{distinct.schema.toDDL()}, region bigint, central boolean"
-    )
-    placed = materialize(placed.withColumn("tile", F.concat_ws("/", "region", "tile")))
+    regions = rows.join(copies, ["tile", "emb_id"], "left_anti").withColumn("central", F.lit(False))
+    regions, settled = materialize(regions.select(*_PLACED)), []
+    for _ in range(_MAX_PARTINGS):
+        pivots, any_parted = materialize_and_count(_choose_pivots(regions, rule))
+        if not any_parted:
+            break
+        settled.append(look_up(regions, pivots.select("tile"), ["tile"], "emb_id", "left_anti"))
+        regions = materialize(_part_by_pivots(regions, pivots, rule))
+    placed = reduce(DataFrame.unionByName, settled, regions)
     return _pair_shards(materialize(_mark_followers(placed, rule)), rule), copies.drop("tile")
 
 
+def _choose_pivots(regions: DataFrame, rule: NearRule) -> DataFrame:
+    """``(tile, slices, pivots)`` for each crowded region that its own pivots would part well."""
+
+    def choose(sample: pa.Table) -> pa.Table:
+        sample = sample.sort_by("slot")
+        seeds, central = unit_rows(to_matrix(sample["embedding"])), sample["central"].to_numpy()
+        options = [clustering.seed_centroids(seeds, count) for count in _PIVOT_COUNTS]
+        costs = [_comparisons(*_regions(seeds, pivots, rule)) for pivots in options]
+        is_worth_it = 2 * min(costs) <= _comparisons(np.ones_like(central), central)
+        chosen = pa.array([options[np.argmin(costs)].tobytes()])
+        plan = sample.select(["tile", "slices"]).slice(0, 1).append_column("pivots", chosen)
+        return plan.slice(0, int(is_worth_it))
+
+    sizes = regions.groupBy("tile").agg(
+        F.expr("count_if(NOT central) AS outlying"),
+        F.ceil(F.count("*") / rule.shard_rows).alias("slices"),
+    )
+    crowded = materialize(sizes.where(F.col("outlying") > 2 * rule.shard_rows))
+    draw = F.xxhash64("tile", "emb_id")
+    return (
+        look_up(regions, crowded, ["tile"], "emb_id", "inner")
+        .groupBy("tile", "slices", F.pmod(draw, F.lit(_PIVOT_SEEDS)).alias("slot"))
+        .agg(F.min_by(F.struct("embedding", "central"), draw).alias("seed"))
+        .select("tile", "slices", "slot", "seed.*")
+        .groupBy("tile")
+        .applyInArrow(choose, "tile string, slices bigint, pivots binary")
+    )
+
+
+def _comparisons(member: np.ndarray, central: np.ndarray) -> int:
+    """The work within regions, one per column. Two central rows need not be compared."""
+    return (member.sum(axis=0) ** 2 - (member & central).sum(axis=0) ** 2).sum() + member.sum()
+
+
+def _part_by_pivots(regions: DataFrame, pivots: DataFrame, rule: NearRule) -> DataFrame:
+    """Move the rows of the regions that have pivots into smaller regions, a slice at a time."""
+
+    def place(rows: pa.Table, own: pa.Table) -> pa.Table:
+        if not len(rows):
+            return rows.select(_PLACED)
+        directions = np.frombuffer(own["pivots"][0].as_py()).reshape(-1, rule.dimension)
+        member, central = _regions(unit_rows(to_matrix(rows["embedding"])), directions, rule)
+        row, region = np.nonzero(member)
+        names = pa.array([f"{number}/{own['tile'][0]}" for number in range(len(directions))])
+        placed = [names.take(region), *rows.select(_ROW).take(row).columns, central[row, region]]
+        return pa.table(placed, _PLACED)
+
+    sliced = look_up(regions, pivots.drop("pivots"), ["tile"], "emb_id", "inner")
+    sliced = sliced.withColumn("slice", F.pmod(F.xxhash64("emb_id"), "slices"))
+    copies = pivots.selectExpr("tile", "explode(sequence(0, slices - 1)) AS slice", "pivots")
+    groups = sliced.groupBy("tile", "slice").cogroup(copies.groupBy("tile", "slice"))
+    return groups.applyInArrow(place, regions.schema)
+
+
 def _regions(
     units: np.ndarray, pivots: np.ndarray, rule: NearRule
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -167,20 +226,6 @@ def _regions(
     return member, closeness > math.sqrt(rule.min_cos)
 
 
-def _choose_pivots(seeds: np.ndarray, rule: NearRule) -> np.ndarray:
-    """Of several clusterings of the seeds, the one that leaves the fewest comparisons."""
-
-    def comparisons(pivots: np.ndarray) -> int:
-        member, central = _regions(seeds, pivots, rule)
-        return (member.sum(axis=0) ** 2 - (member & central).sum(axis=0) ** 2).sum() + member.sum()
-
-    if not len(seeds):
-        return np.eye(1, rule.dimension)
-    return min(
-        (clustering.seed_centroids(seeds, count) for count in _PIVOT_COUNTS), key=comparisons
-    )
-
-
 def _mark_followers(placed: DataFrame, rule: NearRule) -> DataFrame:
     """Say of each row whether it ``follows``. A region spans a few days, so has few leaders."""
     leaders = (
@@ -197,7 +242,7 @@ def _mark_followers(placed: DataFrame, rule: NearRule) -> DataFrame:
         return ~in_window | ((F.col("emb_id") != leader["emb_id"]) & matches)
 
     follows = (F.col("central") & F.forall("leaders", is_followed)).alias("follows")
-    return placed.join(materialize(leaders), "tile", "left").select("tile", *_ROW, follows)
+    return look_up(placed, materialize(leaders), ["tile"], "emb_id").select("tile", *_ROW, follows)
 
 
 def _pair_shards(rows: DataFrame, rule: NearRule) -> DataFrame:
@@ -205,8 +250,12 @@ def _pair_shards(rows: DataFrame, rule: NearRule) -> DataFrame:
 
     Followers get shards of their own, which are numbered after the free ones and meet only those.
     """
+    # This many shards make four tiles for every core. More are cut only to bound a tile's memory.
+    enough = math.isqrt(8 * rows.sparkSession.sparkContext.defaultParallelism)
+    smallest = F.expr(f"count_if(NOT follows) / {rule.shard_rows}")
+    free_shards = F.greatest(F.least(smallest, F.lit(enough)), smallest / _MAX_SHARD_GROWTH)
     shard_counts = rows.groupBy("tile").agg(
-        F.expr(f"ceil(count_if(NOT follows) / {rule.shard_rows}) AS free_shards"),
+        F.ceil(free_shards).alias("free_shards"),
         F.expr(f"ceil(count_if(follows) / {rule.shard_rows}) AS follower_shards"),
     )
     shard = F.expr(
@@ -216,7 +265,7 @@ def _pair_shards(rows: DataFrame, rule: NearRule) -> DataFrame:
     partners = F.expr("sequence(0, free_shards + if(follows, 0, follower_shards) - 1)")
     # The rows of one shard also meet in each of its tiles, so only a lone shard needs its own.
     return (
-        rows.join(materialize(shard_counts), "tile")
+        look_up(rows, materialize(shard_counts), ["tile"], "emb_id")
         .withColumn("shard", shard)
         .withColumn("partner", F.explode(partners))
         .where("partner != shard OR free_shards + follower_shards = 1")
@@ -245,13 +294,18 @@ def _bands(tiles: pa.RecordBatch, rule: NearRule) -> Iterator[tuple[np.ndarray,
     Yields the numbers of some rows, those of their candidates, their cosines and which match.
     """
     vectors = to_matrix(tiles["embedding"])
+    units = unit_rows(vectors).astype(np.float32)
     tile = tiles["tile"].dictionary_encode().indices.to_numpy().astype(np.int64)
     moment = (tile << 32) + tiles["day"].to_numpy()
     window_start = np.searchsorted(moment, moment - rule.days)
-    for first in range(0, len(tiles), _BAND_ROWS):
-        end = min(first + _BAND_ROWS, len(tiles))
+    band_rows = max(min(_BAND_ROWS, _BAND_COSINES // len(tiles)), 1)
+    for first in range(0, len(tiles), band_rows):
+        end = min(first + band_rows, len(tiles))
         rows, candidates = np.arange(first, end), np.arange(window_start[first], end)
-        cos = cosines(vectors[first:end], vectors[window_start[first] : end])
+        # Single precision picks out the few candidates that come close to any of the rows.
+        rough = units[first:end] @ units[window_start[first] : end].T
+        candidates = candidates[rough.max(axis=0) > rule.min_cos - _SLACK * rule.dimension]
+        cos = cosines(vectors[first:end], vectors[candidates])
         in_window = (candidates >= window_start[first:end, None]) & (candidates < rows[:, None])
         yield rows, candidates, cos, in_window & (cos > rule.min_cos)
 

@@ -103,6 +103,29 @@ def test_rows_around_one_pivot_that_miss_their_leader_are_still_compared(spark):
     assert tuples(marks, "emb_id", "duplicate_of") == expected
 
 
+def test_crowded_regions_are_parted_again_by_their_own_pivots(spark, monkeypatch):
+    noise = np.random.default_rng(3)
+    topics = np.vstack([np.eye(DIMENSION), -np.eye(DIMENSION)])
+    points = np.repeat(topics, 60, axis=0) + 0.12 * noise.normal(size=(720, DIMENSION))
+    rows = [(n, "A", DAYS[0], point) for n, point in enumerate(points.tolist())]
+    requests = frame(spark, PLACED | {"embedding": "array<float>"}, rows)
+    rule = NearRule(DIMENSION, days=0, shard_rows=40)
+    monkeypatch.setattr(near_duplicates, "_PIVOT_COUNTS", (4,))
+
+    tiles, _ = near_duplicates._tiles(requests, rule)
+    assert any(tile.count("/") > 1 for (tile,) in tuples(tiles, "tile"))
+    units = points / np.linalg.norm(points, axis=1, keepdims=True)
+    matches = np.tril(units @ units.T > 0.98, -1)
+    expected = [(n, row.argmax()) for n, row in enumerate(matches) if row.any()]
+    assert tuples(earliest_matches(requests, rule), "emb_id", "duplicate_of") == expected
+
+
+def test_vectors_of_different_encoders_never_match(spark):
+    rows = [(n, "A", DAYS[0], [1.0] * DIMENSION, name) for n, name in enumerate("aba")]
+    requests = frame(spark, PLACED | {"embedding": "array<float>", "encoder": "string"}, rows)
+    assert tuples(earliest_matches(requests, NearRule(DIMENSION)), "emb_id") == [(2,)]
+
+
 def test_streamed_marks_are_revised_by_late_rows(spark, warehouse, crowd, expected_marks):
     rows = sorted(
         (emb_id, None, "", vector, address, day) for emb_id, address, day, vector in crowd
