@@ -32,12 +32,12 @@ def with_orphans(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame
     """Add ``orphans``: ``orphan_<column>`` for each value that its parent lacks, or ``''``.
 
     ``parents`` maps a column to the table that must hold its values under the same name.
-    Nulls are never orphans.
+    A final ``_id`` is left out of a reason. Nulls are never orphans.
     """
     reasons = []
     for column, parent in sorted(parents.items()):
         is_sound = F.isnull(column) | F.col(column).isin(parent.select(column))
-        reasons.append(F.when(is_sound, None).otherwise(f"orphan_{column}"))
+        reasons.append(F.when(is_sound, None).otherwise(f"orphan_{column.removesuffix('_id')}"))
     return rows.withColumn("orphans", F.concat_ws(",", *reasons))
 
 

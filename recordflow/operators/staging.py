@@ -81,10 +81,16 @@ def accepted(typed: DataFrame) -> DataFrame:
     return typed.where(ACCEPTED).drop("data", "reasons", "verdict")
 
 
+def with_row_hash(rows: DataFrame, spec: DatasetSpec) -> DataFrame:
+    """Add the ``row_hash`` of the typed fields, unless the rows have it already."""
+    if "row_hash" in rows.columns:
+        return rows
+    return rows.withColumn("row_hash", typed_row_hash(spec.fields))
+
+
 def distinct_versions(rows: DataFrame, spec: DatasetSpec, **aggregates: Column) -> DataFrame:
     """One row per ``row_hash`` of the typed fields, with the lineage of its earliest delivery."""
-    hashed = rows.withColumn("row_hash", typed_row_hash(spec.fields))
-    return first_per_key(hashed, ["row_hash"], LANDING_ORDER, **aggregates)
+    return first_per_key(with_row_hash(rows, spec), ["row_hash"], LANDING_ORDER, **aggregates)
 
 
 def with_core_key(rows: DataFrame, spec: DatasetSpec) -> DataFrame:
@@ -115,14 +121,17 @@ def first_state(landing: DataFrame, spec: DatasetSpec, *fields: str) -> DataFram
 
     Naming the ``fields`` that are needed keeps the others out of the shuffle.
     """
-    rows = with_core_key(accepted(typed_records(landing, spec)), spec)
-    kept = dict.fromkeys([*spec.core_key, *(fields or spec.fields), *LANDING_ORDER])
-    return first_per_key(rows.select(*kept), spec.core_key, LANDING_ORDER)
+    return first_per_key(_versions(landing, spec, fields), spec.core_key, LANDING_ORDER)
 
 
-def current_state(landing: DataFrame, spec: DatasetSpec) -> DataFrame:
-    """Each business key as it was last delivered, straight from landed records."""
-    return latest_versions(accepted(typed_records(landing, spec)), spec)
+def current_state(landing: DataFrame, spec: DatasetSpec, *fields: str) -> DataFrame:
+    """Like :func:`first_state`, for each business key as it was last delivered."""
+    return last_per_key(_versions(landing, spec, fields), spec.core_key, LANDING_ORDER)
+
+
+def _versions(landing: DataFrame, spec: DatasetSpec, fields: tuple[str, ...]) -> DataFrame:
+    rows = with_core_key(accepted(typed_records(landing, spec)), spec)
+    return rows.select(*dict.fromkeys([*spec.core_key, *(fields or spec.fields), *LANDING_ORDER]))
 
 
 def recase_miscased_records(landing: DataFrame, spec: DatasetSpec) -> DataFrame:

@@ -24,10 +24,15 @@ SEEDS = {
 def seed_dimensions(run: Run) -> None:
     """Insert the seed rows whose keys are absent. Stored rows never change."""
     for name, rows in SEEDS.items():
-        table = run.warehouse.dimension(name)
-        seeds = literal_rows(table.spark, rows, table.schema).coalesce(1)
-        written = table.append(absent_from(seeds, table.read(), table.key))
-        run.log(name, "seed", rows_read=len(rows), rows_inserted=written["rows"])
+        schema = run.warehouse.dimension(name).schema
+        added = add_members(run, name, literal_rows(run.warehouse.spark, rows, schema).coalesce(1))
+        run.log(name, "seed", rows_read=len(rows), rows_inserted=added)
+
+
+def add_members(run: Run, name: str, members: DataFrame) -> int:
+    """Insert those of some members, each with a key of its own, that a dimension lacks."""
+    table = run.warehouse.dimension(name)
+    return table.append(absent_from(members, table.read(), table.key))["rows"]
 
 
 def merge_supervisor_history(run: Run, observed: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ again after a failure, or over the same records, without doubling a row.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from datetime import datetime
 from functools import partial
 
@@ -16,23 +16,24 @@ from pyspark.sql import functions as F
 from recordflow.execution import cached, concurrently
 from recordflow.operators import quality, staging
 from recordflow.operators.grouping import ordered_slices
-from recordflow.operators.keys import absent_from, with_surrogate_keys
-from recordflow.operators.quality import DataQualityError
+from recordflow.operators.keys import (
+    absent_from,
+    fetch_chosen,
+    first_of_absent_keys,
+    with_surrogate_keys,
+)
 from recordflow.plans.dimensions import seed_dimensions
 from recordflow.plans.merges import merge_latest
+from recordflow.plans.quarantine import refuse_any, set_aside, set_orphans_aside
 from recordflow.plans.warehouse import Run, Warehouse
-from recordflow.registry import DATASETS, DatasetSpec, Registry
+from recordflow.registry import DATASETS, DatasetSpec
 from recordflow.sources.csv_files import CSV_NAMES, read_csv_files
 from recordflow.sources.files import FileSet
 from recordflow.sources.json_files import JSON_NAMES, read_json_files
+from recordflow.sources.minutes_files import read_minutes_files
 from recordflow.sources.parsed import ParsedFiles
 
-_FILE_NAMES = {"csv": CSV_NAMES, "json": JSON_NAMES, "json_lines": JSON_NAMES}
-_FILE_READERS = {
-    "csv": read_csv_files,
-    "json": read_json_files,
-    "json_lines": partial(read_json_files, arrays=False),
-}
+_FILE_NAMES = {"csv": CSV_NAMES, "json": JSON_NAMES, "json_lines": JSON_NAMES, "minutes": "(?s).*"}
 
 
 def load_dataset(
@@ -43,7 +44,7 @@ def load_dataset(
     dry_run: bool = True,
     seed: bool = False,
     strict: bool = False,
-    registry: Registry = DATASETS,
+    registry: Mapping[str, DatasetSpec] = DATASETS,
     at: datetime | None = None,
 ) -> DataFrame:
     """Take a dataset's files through all layers and check the result. Return the file report.
@@ -75,7 +76,7 @@ def land_files(
 
     A file's ``status`` is ``failed``, or else ``prepared`` in a dry run and ``loaded`` otherwise.
     """
-    parsed = _FILE_READERS[spec.file_format](files, counts_only=dry_run)
+    parsed = _read_files(spec, files, counts_only=dry_run)
     if not dry_run:
         _append_to_landing(run, spec, parsed, tag)
     status = F.when(F.isnotnull("problem"), "failed").otherwise("prepared" if dry_run else "loaded")
@@ -107,7 +108,8 @@ def update_core(
     if spec.winner == "first":
         load_core(run, spec, staged, strict=strict)
     else:
-        merge_latest(run, spec, run.warehouse.landing(spec).read() if landing is None else landing)
+        landing = run.warehouse.landing(spec).read() if landing is None else landing
+        merge_latest(run, spec, landing, strict=strict)
 
 
 def load_in_steps(run: Run, spec: DatasetSpec, landing: DataFrame, steps: int) -> Iterator[int]:
@@ -140,13 +142,14 @@ def load_staging(
     stored = run.warehouse.staging(spec).count()
     # Only quarantine needs the original text, so it is left out of the cache for all other rows.
     original = F.when(F.expr(staging.SET_ASIDE), F.col("data"))
-    with cached(staging.typed_records(landing, spec).withColumn("data", original)) as typed:
+    typed = staging.with_row_hash(staging.typed_records(landing, spec), spec)
+    with cached(typed.withColumn("data", original)) as typed:
         counts = _count_verdicts(typed)
         writes = [partial(insert_versions, run, spec, staging.accepted(typed), tag)]
         if counts["rows_set_aside"]:
             faulty = typed.where(staging.SET_ASIDE)
             if strict:
-                raise _refusal(spec, faulty)
+                refuse_any(spec, faulty)
             writes.append(partial(set_aside, run, spec, "staging", faulty))
         inserted, *_ = concurrently(typed.sparkSession, *writes)
     run.log(spec.name, "staging", **counts, rows_inserted=inserted, rows_total=stored + inserted)
@@ -169,29 +172,13 @@ def load_core(
     checked = checked.withColumnRenamed("orphans", "reasons")
     if strict:
         new = absent_from(staging.first_versions(checked, spec), core.read(), core.key)
-        if not (offending := new.where("reasons != ''")).isEmpty():
-            raise _refusal(spec, offending)
-
-    def set_orphans_aside() -> tuple[int, int]:
-        rows, orphans = checked.selectExpr("count(*)", "count_if(reasons != '')").first()
-        if orphans:
-            as_json = F.to_json(F.struct(*spec.fields))
-            set_aside(run, spec, "core", checked.where("reasons != ''").withColumn("data", as_json))
-        return rows, orphans
-
-    (rows_read, orphaned), inserted = concurrently(
+        refuse_any(spec, new.where("reasons != ''"))
+    counts, inserted = concurrently(
         core.spark,
-        set_orphans_aside,
+        lambda: set_orphans_aside(run, spec, checked),
         lambda: insert_facts(run, spec, checked.where("reasons = ''")),
     )
-    run.log(
-        spec.name,
-        "core",
-        rows_read=rows_read,
-        rows_set_aside=orphaned,
-        rows_inserted=inserted,
-        rows_total=stored + inserted,
-    )
+    run.log(spec.name, "core", **counts, rows_inserted=inserted, rows_total=stored + inserted)
     return inserted
 
 
@@ -218,26 +205,28 @@ def check_staging(run: Run, spec: DatasetSpec) -> bool:
 def insert_versions(run: Run, spec: DatasetSpec, rows: DataFrame, tag: str = "") -> int:
     """Insert the contents that staging lacks, each from its earliest delivery."""
     table = run.warehouse.staging(spec)
-    new = absent_from(staging.distinct_versions(rows, spec), table.read(), table.key)
-    return table.append(run.stamp(new), tag)["rows"]
+    rows = staging.with_row_hash(rows, spec)
+    chosen = first_of_absent_keys(rows, table.read(), table.key, staging.LANDING_ORDER)
+    return table.append(run.stamp(fetch_chosen(rows, chosen)), tag)["rows"]
 
 
 def insert_facts(run: Run, spec: DatasetSpec, rows: DataFrame) -> int:
     """Insert the business keys that core lacks, each from its earliest version."""
     table = run.warehouse.core(spec)
     stored = table.read()
-    versions = rows.select(*spec.fields, *staging.LANDING_ORDER)
-    new = absent_from(staging.first_versions(versions, spec), stored, table.key)
+    versions = staging.with_core_key(rows.select(*spec.fields, *staging.LANDING_ORDER), spec)
+    chosen = first_of_absent_keys(versions, stored, table.key, staging.LANDING_ORDER)
     if spec.surrogate_key:
-        new = with_surrogate_keys(new, stored, spec.surrogate_key, table.key)
-    return table.append(run.stamp(new, source="staging"))["rows"]
+        chosen = with_surrogate_keys(chosen, stored, spec.surrogate_key, table.key)
+    return table.append(run.stamp(fetch_chosen(versions, chosen), source="staging"))["rows"]
 
 
-def set_aside(run: Run, spec: DatasetSpec, stage: str, rows: DataFrame, tag: str = "") -> int:
-    """Quarantine rows that carry lineage, ``data`` and ``reasons``, unless they already are."""
-    table = run.warehouse.quarantine(spec)
-    new = absent_from(run.stamp(rows, stage=stage), table.read(), table.key)
-    return table.append(new, tag)["rows"]
+def _read_files(spec: DatasetSpec, files: FileSet, counts_only: bool) -> ParsedFiles:
+    if spec.file_format == "csv":
+        return read_csv_files(files, counts_only=counts_only)
+    if spec.file_format == "minutes":
+        return read_minutes_files(files, spec.raw_dir)
+    return read_json_files(files, counts_only=counts_only, arrays=spec.file_format == "json")
 
 
 def _append_to_landing(run: Run, spec: DatasetSpec, parsed: ParsedFiles, tag: str) -> None:
@@ -266,10 +255,3 @@ def _count_verdicts(typed: DataFrame) -> dict[str, int]:
         f"count_if({staging.SET_ASIDE}) AS rows_set_aside",
     )
     return counts.first().asDict()
-
-
-def _refusal(spec: DatasetSpec, faulty: DataFrame) -> DataQualityError:
-    first = faulty.orderBy(*staging.LANDING_ORDER).first()
-    return DataQualityError(
-        f"{spec.name}: record {first['row_number']} of {first['source_file']}: {first['reasons']}"
-    )

@@ -1,29 +1,40 @@
 """Loads in which a later delivery replaces what is stored.
 
-Each is one all-or-nothing write. Records that staging would drop or set aside, and those that name
-an unknown dimension member, take no part.
+Each is one all-or-nothing write. Records that staging would drop or set aside take no part. Those
+that name an unknown dimension member go to quarantine.
 """
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.execution import materialize
+from recordflow.execution import cached, materialize
 from recordflow.operators import quality, staging
 from recordflow.operators.keys import beside_stored, stored_values, with_surrogate_keys
+from recordflow.plans.quarantine import refuse_any, set_orphans_aside
 from recordflow.plans.warehouse import Run
 from recordflow.registry import DatasetSpec
 
 
-def merge_latest(run: Run, spec: DatasetSpec, landing: DataFrame) -> None:
+def merge_latest(run: Run, spec: DatasetSpec, landing: DataFrame, *, strict: bool = False) -> None:
     """Keep the last landed row of each business key in core.
 
-    A row replaces only rows that landed before it, so batches may come in any order, or twice.
+    A row replaces only rows that landed before it, so batches may come in any order, or twice. In
+    ``strict`` mode, an unknown dimension member in a row that would become a fact fails the load.
     """
-    compared = _latest_beside_stored(run, spec, landing)
     is_later = F.struct(*staging.LANDING_ORDER) > stored_values(staging.LANDING_ORDER)
-    _upsert(run, spec, run.stamp(compared.where(F.isnull("stored") | is_later)))
+
+    def changes_by(rows: DataFrame) -> DataFrame:
+        return _latest_beside_stored(run, spec, rows).where(F.isnull("stored") | is_later)
+
+    with _checked(run, spec, landing) as checked:
+        if strict:
+            refuse_any(spec, changes_by(checked).where("reasons != ''"))
+        counts = set_orphans_aside(run, spec, checked)
+        _upsert(run, spec, run.stamp(changes_by(checked.where("reasons = ''"))), counts)
 
 
 def apply_corrections(run: Run, spec: DatasetSpec, landing: DataFrame) -> None:
@@ -33,9 +44,11 @@ def apply_corrections(run: Run, spec: DatasetSpec, landing: DataFrame) -> None:
     """
     differs = ~F.struct(*spec.fields).eqNullSafe(stored_values(list(spec.fields)))
     is_later = F.col("landed_at") > F.col("stored.ingested_at")
-    compared = _latest_beside_stored(run, spec, landing)
-    changes = compared.where(F.isnull("stored") | (is_later & differs))
-    _upsert(run, spec, changes.withColumn("ingested_at", F.col("landed_at")))
+    with _checked(run, spec, landing) as checked:
+        counts = set_orphans_aside(run, spec, checked)
+        compared = _latest_beside_stored(run, spec, checked.where("reasons = ''"))
+        changes = compared.where(F.isnull("stored") | (is_later & differs))
+        _upsert(run, spec, changes.withColumn("ingested_at", F.col("landed_at")), counts)
 
 
 def clean_archive(run: Run, spec: DatasetSpec, landing: DataFrame) -> DataFrame:
@@ -58,15 +71,20 @@ def clean_archive(run: Run, spec: DatasetSpec, landing: DataFrame) -> DataFrame:
     return table.read()
 
 
-def _latest_beside_stored(run: Run, spec: DatasetSpec, landing: DataFrame) -> DataFrame:
-    """Each key's latest sound record, with its ``stored`` fact."""
+def _checked(run: Run, spec: DatasetSpec, landing: DataFrame) -> AbstractContextManager[DataFrame]:
+    """The sound records, cached, with the unknown dimension members that they name as ``reasons``."""
     rows = staging.accepted(staging.typed_records(landing, spec))
-    rows = quality.with_orphans(rows, run.warehouse.parents(spec)).where("orphans = ''")
+    checked = quality.with_orphans(rows, run.warehouse.parents(spec))
+    return cached(checked.withColumnRenamed("orphans", "reasons"))
+
+
+def _latest_beside_stored(run: Run, spec: DatasetSpec, rows: DataFrame) -> DataFrame:
+    """Each key's latest row, with its ``stored`` fact."""
     stored = run.warehouse.core(spec).read()
     return beside_stored(staging.latest_versions(rows, spec), stored, spec.core_key)
 
 
-def _upsert(run: Run, spec: DatasetSpec, changes: DataFrame) -> None:
+def _upsert(run: Run, spec: DatasetSpec, changes: DataFrame, counts: dict[str, int]) -> None:
     """Write changed and new facts. Changed ones keep their id and what deliveries do not carry."""
     table = run.warehouse.core(spec)
     kept = (f"stored.{name}" for name in spec.core_columns)
@@ -79,4 +97,4 @@ def _upsert(run: Run, spec: DatasetSpec, changes: DataFrame) -> None:
         )
     written = table.upsert(changes, updated=F.count("stored"))
     inserted = written["rows"] - written["updated"]
-    run.log(spec.name, "merge", rows_inserted=inserted, rows_updated=written["updated"])
+    run.log(spec.name, "merge", **counts, rows_inserted=inserted, rows_updated=written["updated"])

@@ -11,9 +11,11 @@ from recordflow import schemas
 from recordflow.execution import cached, materialize
 from recordflow.functions.text import empty_to_null
 from recordflow.operators import quality, staging
+from recordflow.operators.grouping import look_up
 from recordflow.operators.keys import absent_from, beside_stored
 from recordflow.operators.landing import LOAD, find_replays
 from recordflow.plans import layers
+from recordflow.plans.quarantine import set_aside
 from recordflow.plans.warehouse import Run, Warehouse
 from recordflow.registry import DatasetSpec
 from recordflow.sources.tables import Table
@@ -57,7 +59,7 @@ def screen_landing(run: Run, spec: DatasetSpec, landing: DataFrame) -> None:
         tally = tested.select(F.explode(F.split("reasons", ",")).alias("reason")).groupBy("reason")
         for reason, rows in tally.count().where("reason != ''").collect():
             run.log(spec.name, "screening", detail=reason, rows_set_aside=rows)
-        rejected = layers.set_aside(run, spec, "screening", tested.where("reasons != ''"))
+        rejected = set_aside(run, spec, "screening", tested.where("reasons != ''"))
         table = screened_landing(run.warehouse, spec)
         good = tested.where("reasons = ''").withColumnRenamed("landed_at", "ingested_at")
         passed = table.append(absent_from(good, table.read(), table.key))["rows"]
@@ -91,7 +93,8 @@ def load_whole_deliveries(run: Run, spec: DatasetSpec, landing: DataFrame) -> Da
         verdicts = materialize(verdicts.withColumn("status", status))
 
         def rows_unless(refused: str) -> DataFrame:
-            return staging.accepted(typed).join(verdicts.where(refused), delivery, "left_anti")
+            rows = staging.accepted(typed)
+            return look_up(rows, verdicts.where(refused), delivery, "row_number", "left_anti")
 
         staged = layers.insert_versions(run, spec, rows_unless("status = 'staging_failed'"))
         run.log(spec.name, "staging", rows_inserted=staged)
@@ -125,7 +128,7 @@ def recover_miscased_records(run: Run, spec: DatasetSpec, landing: DataFrame) ->
 def compact_landing(run: Run, spec: DatasetSpec, landing: DataFrame) -> DataFrame:
     """Write a copy of ``landing`` without the replayed loads, and return all loads."""
     loads = materialize(find_replays(landing))
-    originals = landing.join(loads.where("is_replay"), LOAD, "left_anti")
+    originals = look_up(landing, loads.where("is_replay"), LOAD, "row_number", "left_anti")
     kept = compacted_landing(run.warehouse, spec).replace(originals)["rows"]
     run.log(spec.name, "compaction", rows_inserted=kept, rows_total=kept)
     return loads

@@ -24,6 +24,7 @@ DIMENSIONS = {
     "districts": (schemas.DISTRICTS, ["district"]),
     "supervisors": (schemas.SUPERVISORS, ["supervisor_id"]),
     "supervisor_terms": (schemas.SUPERVISOR_TERMS, ["supervisor_id", "valid_from"]),
+    "vote_files": (schemas.VOTE_FILES, ["file_no"]),
 }
 
 
@@ -68,13 +69,17 @@ class Warehouse:
         return self.table(f"quarantine/{spec.name}", schemas.QUARANTINE, key=key)
 
     def dimension(self, name: str) -> Table:
-        """The ``districts``, ``supervisors`` or ``supervisor_terms`` table."""
+        """One of the ``DIMENSIONS``."""
         schema, key = DIMENSIONS[name]
         return self.table(f"dimensions/{name}", schema, key=key)
 
-    def parents(self, spec: DatasetSpec) -> dict[str, DataFrame]:
-        """For each of a dataset's foreign keys, the dimension that must hold its values."""
-        return {column: self.dimension(name).read() for column, name in spec.foreign_keys.items()}
+    def parents(self, spec: DatasetSpec, columns: Sequence[str] = ()) -> dict[str, DataFrame]:
+        """The dimension behind each foreign key among ``columns``, by default the delivered ones."""
+        return {
+            column: self.dimension(name).read()
+            for column, name in spec.foreign_keys.items()
+            if column in (columns or spec.fields)
+        }
 
     def derived(self, name: str) -> DataFrame:
         """The latest copy of a table that :meth:`Run.rewrite` writes, such as ``core/votes``."""

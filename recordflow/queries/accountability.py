@@ -50,8 +50,7 @@ def eviction_surges(spark: SparkSession, data_dir: str) -> DataFrame:
 def crime_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the district-months in which incidents spike, and name the leading category."""
     inputs = Inputs(spark, data_dir)
-    offences = _offences(inputs).select("incident_number", "incident_date", "category", "district")
-    offences = materialize(offences)
+    offences = materialize(_offences(inputs, "incident_date", "category"))
     spikes = outcomes.crime_spikes(offences, inputs["districts"])
     return spikes.join(outcomes.leading_categories(offences), outcomes.DISTRICT_MONTH, "left")
 
@@ -59,25 +58,30 @@ def crime_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 def housing_shortfalls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the district-months in which far fewer homes are completed than in the six before."""
     inputs = Inputs(spark, data_dir)
-    return outcomes.housing_shortfalls(_permits(inputs), inputs["districts"])
+    permits = _permits(inputs, "completed_date", "units")
+    return outcomes.housing_shortfalls(permits, inputs["districts"])
 
 
 def permit_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the typical and the long waits for a building permit per district and year."""
     inputs = Inputs(spark, data_dir)
-    return outcomes.permit_delays(_permits(inputs), inputs["districts"])
+    permits = _permits(inputs, "filed_date", "issued_date")
+    return outcomes.permit_delays(permits, inputs["districts"])
 
 
 def housing_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow, month by month, how many homes await a permit, are under way and are completed."""
     inputs = Inputs(spark, data_dir)
-    return outcomes.housing_backlog(_permits(inputs), inputs["districts"])
+    permits = _permits(inputs, "filed_date", "issued_date", "completed_date", "units")
+    return outcomes.housing_backlog(permits, inputs["districts"])
 
 
 def address_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each district's eviction addresses, with their service requests and crime incidents."""
     inputs = Inputs(spark, data_dir)
-    return outcomes.address_activity(inputs["eviction_facts"], _requests(inputs), _offences(inputs))
+    return outcomes.address_activity(
+        inputs["eviction_facts"], _requests(inputs, "address"), _offences(inputs, "address")
+    )
 
 
 def district_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,9 +89,9 @@ def district_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     table = outcomes.dashboard(
         inputs["eviction_facts"],
-        _requests(inputs),
-        _offences(inputs),
-        _permits(inputs),
+        _requests(inputs, "opened_date"),
+        _offences(inputs, "incident_date"),
+        _permits(inputs, "completed_date", "units"),
         inputs["districts"],
         _holders(inputs),
     )
@@ -125,17 +129,18 @@ def votes_with_stance(inputs: Inputs) -> DataFrame:
     return votes.with_standing_position(settled_votes(inputs), inputs["campaign_positions"])
 
 
-def _requests(inputs: Inputs) -> DataFrame:
-    landing = inputs.archive("requests")
-    return staging.first_state(landing, REQUESTS, "opened_date", "district", "address")
+def _requests(inputs: Inputs, *fields: str) -> DataFrame:
+    return staging.first_state(inputs.archive("requests"), REQUESTS, "district", *fields)
 
 
-def _offences(inputs: Inputs) -> DataFrame:
-    return staging.current_state(inputs.archive("crime"), DATASETS["crime_current"])
+def _offences(inputs: Inputs, *fields: str) -> DataFrame:
+    spec = DATASETS["crime_current"]
+    return staging.current_state(inputs.archive("crime"), spec, "district", *fields)
 
 
-def _permits(inputs: Inputs) -> DataFrame:
-    return staging.current_state(inputs.archive("permits"), DATASETS["permits_current"])
+def _permits(inputs: Inputs, *fields: str) -> DataFrame:
+    spec = DATASETS["permits_current"]
+    return staging.current_state(inputs.archive("permits"), spec, "district", *fields)
 
 
 def _holders(inputs: Inputs) -> DataFrame:
@@ -145,8 +150,8 @@ def _holders(inputs: Inputs) -> DataFrame:
 def _bad_months(inputs: Inputs) -> DataFrame:
     return bad_months(
         inputs["eviction_facts"],
-        _offences(inputs),
-        _permits(inputs),
+        _offences(inputs, "incident_date"),
+        _permits(inputs, "completed_date", "units"),
         inputs["districts"],
         _holders(inputs),
     )

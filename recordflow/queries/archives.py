@@ -11,7 +11,7 @@ from recordflow.execution import concurrently
 from recordflow.functions import json_canonical
 from recordflow.functions.values import utc_date
 from recordflow.operators import landing
-from recordflow.operators.grouping import ordered_slices
+from recordflow.operators.grouping import distinct_rows, ordered_slices
 from recordflow.plans import layers, merges
 from recordflow.queries.workspace import REPLAY_BATCHES, new_warehouse
 from recordflow.registry import DATASETS, REQUESTS, DatasetSpec
@@ -32,13 +32,13 @@ _REPEATED_RECORDS = """
 
 def record_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every archived record a hash that ignores name order, name case and padding."""
-    records = landing.with_fingerprints(Inputs(spark, data_dir).archive().distinct())
+    records = landing.with_fingerprints(_distinct_archive(spark, data_dir))
     return records.select(*_ARCHIVE_ROW, "normalized", "row_hash")
 
 
 def canonical_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite every archived record in one spelling without changing any name or value."""
-    records = Inputs(spark, data_dir).archive().distinct()
+    records = _distinct_archive(spark, data_dir)
     return records.select(*_ARCHIVE_ROW, json_canonical.canonical_json("data").alias("canonical"))
 
 
@@ -154,3 +154,7 @@ def requests_cursor_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed.join(cursors, "poll_year", "full").select(
         "poll_year", "landed_rows", total.alias("total_rows"), "last_seen"
     )
+
+
+def _distinct_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    return distinct_rows(Inputs(spark, data_dir).archive(), _ARCHIVE_ROW)

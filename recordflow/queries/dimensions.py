@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from recordflow.operators import evictions, history, quality, votes
 from recordflow.operators.keys import beside_stored
 from recordflow.operators.quality import ForeignKey
-from recordflow.plans import dimensions
+from recordflow.plans import dimensions, imports
 from recordflow.queries.workspace import new_warehouse
 from recordflow.registry import EVICTIONS
 from recordflow.schemas import EMBEDDING_DIMENSION
@@ -47,6 +47,21 @@ def seed_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def evictions_fact_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the facts into a freshly seeded warehouse, and retry the held ones with all members."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = new_warehouse(inputs, "fact-import")
+    with warehouse.run() as run:
+        dimensions.seed_dimensions(run)
+        imports.import_facts(run, EVICTIONS, inputs["eviction_facts"])
+        for name in EVICTIONS.foreign_keys.values():
+            run.log(name, "members", rows_inserted=dimensions.add_members(run, name, inputs[name]))
+        imports.retry_held_facts(run, EVICTIONS)
+    return imports.import_outcomes(warehouse, EVICTIONS).select(
+        "eviction_id", *EVICTIONS.fields, "supervisor_id", "outcome", "first_reasons", "open_reasons"
+    )
+
+
 def evictions_star_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every eviction with the attributes of its district and its supervisor."""
     inputs = Inputs(spark, data_dir)

@@ -165,3 +165,31 @@ UNION ALL SELECT 'corpus_text_filled', count(*), count(*) - count(text) FROM req
 UNION ALL SELECT 'corpus_vector_length', count(*), count(*) FILTER (len(embedding) <> 64)
     FROM request_corpus
 """
+
+IMPORT_OUTCOMES = """
+WITH judged AS (
+    SELECT *,
+           district NOT BETWEEN 1 AND 11 AS unseeded_district,
+           supervisor_id NOT IN ('sup-01', 'sup-02') AS unseeded_supervisor,
+           if(case_number IS NOT NULL
+              AND eviction_id > min(eviction_id) OVER (PARTITION BY case_number),
+              'repeated_case', NULL) AS repeated
+    FROM eviction_facts),
+reasons AS (
+    SELECT *,
+           concat_ws(',', if(unseeded_district, 'orphan_district', NULL),
+                     if(unseeded_supervisor, 'orphan_supervisor', NULL), repeated) AS first_reasons,
+           concat_ws(',',
+               if(unseeded_district AND district NOT IN (SELECT district FROM districts),
+                  'orphan_district', NULL),
+               if(unseeded_supervisor
+                  AND supervisor_id NOT IN (SELECT supervisor_id FROM supervisors),
+                  'orphan_supervisor', NULL),
+               repeated) AS open_reasons
+    FROM judged)
+SELECT eviction_id, case_number, address, filing_date, reason, district, supervisor_id,
+       CASE WHEN open_reasons != '' THEN 'held' WHEN first_reasons != '' THEN 'released'
+            ELSE 'imported' END AS outcome,
+       first_reasons, open_reasons
+FROM reasons
+"""

@@ -29,9 +29,9 @@ _RESERVED_NAMES = {
 }
 
 _CHOICES = {
-    "file_format": ("csv", "json", "json_lines"),
+    "file_format": ("csv", "json", "json_lines", "minutes"),
     "winner": ("first", "latest"),
-    "on_missing_key": ("drop", "set_aside"),
+    "on_missing_key": ("drop", "set_aside", "set_aside_null"),
     "on_unreadable": ("set_aside", "null"),
 }
 
@@ -46,8 +46,9 @@ class DatasetSpec:
 
     Attributes:
         raw_dir: The dataset's folder inside the drop folder.
-        file_format: ``csv``; ``json`` for arrays in ``.json`` and lines in ``.jsonl`` files; or
-            ``json_lines`` for lines under either ending, as Spark writes them.
+        file_format: ``csv``; ``json`` for arrays in ``.json`` and lines in ``.jsonl`` files;
+            ``json_lines`` for lines under either ending, as Spark writes them; or ``minutes`` for
+            text documents at any depth, each agenda item of which is a record.
         fields: Column names, and how each is read: ``text`` as it is, ``trimmed`` of spaces,
             ``address`` normalised, ``date`` or ``integer``.
         business_key: The fields that identify a fact.
@@ -55,13 +56,13 @@ class DatasetSpec:
         source_names: For fields that the files call something else, the name used there.
         fallback_key: The fields that identify a fact whose single key field is null. With them,
             facts are keyed by ``(key_kind, case_id)`` and no record lacks a key.
-        foreign_keys: Fields, and the dimension that must hold their values.
+        foreign_keys: Fields or core columns, and the dimension that must hold their values.
         surrogate_key: A generated id column of the fact table.
         core_columns: Further fact columns, which the load leaves null.
         date_formats: The accepted spellings of dates, made of ``yyyy``, ``M`` and ``d``.
         blank_is_null: Trim spaces from every field first, and read ``''`` as null.
-        on_missing_key: ``drop`` records with a null key part, or ``set_aside`` those with a null
-            or blank one.
+        on_missing_key: ``drop`` records with a null key part, ``set_aside_null`` to quarantine
+            them, or ``set_aside`` to quarantine those with a blank one too.
         on_unreadable: ``set_aside`` records with an unreadable date or integer, or keep them
             with ``null`` in its place.
     """
@@ -94,7 +95,8 @@ class DatasetSpec:
         for name in self.fields:
             if name in _RESERVED_NAMES or not re.fullmatch("[a-z][a-z0-9_]*", name):
                 raise ValueError(f"{self.name}: map {name!r} to another name with source_names")
-        mentioned = {*self.business_key, *self.source_names, *self.fallback_key, *self.foreign_keys}
+        mentioned = {*self.business_key, *self.source_names, *self.fallback_key}
+        mentioned |= set(self.foreign_keys) - set(self.core_columns)
         if undeclared := mentioned - set(self.fields):
             raise ValueError(f"{self.name}: undeclared fields {sorted(undeclared)}")
         if not self.business_key or (self.fallback_key and len(self.business_key) > 1):

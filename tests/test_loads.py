@@ -12,8 +12,8 @@ from recordflow import schemas
 from recordflow.operators import quality, reconciliation, staging
 from recordflow.operators.landing import profile_fields
 from recordflow.operators.quality import DataQualityError, ForeignKey
-from recordflow.plans import layers, merges, screening
-from recordflow.plans.dimensions import seed_dimensions
+from recordflow.plans import imports, layers, merges, screening
+from recordflow.plans.dimensions import add_members, seed_dimensions
 from recordflow.registry import DATASETS, EVICTIONS, REQUESTS, Registry, UnknownDataset
 from tests.support import at, frame, landed, tuples, write_files
 
@@ -237,6 +237,47 @@ def test_the_latest_permit_wins_in_any_order(spark, warehouse, order):
     ) == [("P", "issued", None)]
 
 
+def test_orphans_are_not_lost_when_the_latest_delivery_wins(spark, seeded):
+    spec = replace(EVICTIONS, winner="latest")
+    landing = landed(spark, ("a", at(1), [notice("A"), notice("B", district="99")]))
+    with pytest.raises(DataQualityError, match="record 2 of a: orphan_district"), seeded.run() as run:
+        layers.load_landed(run, spec, landing, strict=True)
+    assert seeded.core(spec).count() == 0
+    with seeded.run() as run:
+        layers.load_landed(run, spec, landing)
+    assert tuples(seeded.core(spec).read(), "case_number") == [("A",)]
+    assert tuples(seeded.quarantine(spec).read(), "row_number", "reasons") == [(2, "orphan_district")]
+
+
+def test_imported_facts_are_held_until_their_supervisor_is_known(spark, seeded):
+    def facts(*rows):
+        return frame(spark, schemas.EVICTION_FACTS, [(n, c, None, None, None, 3, s) for n, c, s in rows])
+
+    first = facts((5, "A", "sup-01"), (6, "B", "new"), (7, None, None), (8, None, ""))
+    with pytest.raises(DataQualityError, match="eviction_id 6: orphan_supervisor"):
+        with seeded.run() as run:
+            imports.import_facts(run, EVICTIONS, first, strict=True)
+    assert imports.import_outcomes(seeded, EVICTIONS).isEmpty()
+
+    with seeded.run() as run:
+        imports.import_facts(run, EVICTIONS, first)
+        imports.import_facts(run, EVICTIONS, first.union(facts((1, "A", None), (9, "B", None))))
+        add_members(run, "supervisors", frame(spark, schemas.SUPERVISORS, [("new",)]))
+        for _ in range(2):
+            imports.retry_held_facts(run, EVICTIONS)
+    counts = [(entry["rows_inserted"], entry["rows_set_aside"]) for entry in run.entries]
+    assert counts == [(2, 2), (0, 2), (1, 3), (0, 3)]
+    outcomes = imports.import_outcomes(seeded, EVICTIONS)
+    assert tuples(outcomes, "eviction_id", "outcome", "open_reasons") == [
+        (1, "held", "repeated_case"),
+        (5, "imported", ""),
+        (6, "released", ""),
+        (7, "imported", ""),
+        (8, "held", "orphan_supervisor"),
+        (9, "held", "repeated_case"),
+    ]
+
+
 def test_screening_lists_every_fault_and_loses_no_record(spark, seeded):
     records = [notice("A"), notice(" ", filing_date="x", district="0"), {"district": " "}, "{cut"]
     landing = landed(spark, ("a", at(1), records))
