@@ -9,14 +9,15 @@ import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from recordflow.execution import literal_rows
 from recordflow.operators.encoders import hashing_encoder
 from recordflow.operators.evictions import REPORT_VIEW, report_view
-from recordflow.operators.hybrid_search import Blend, hybrid_search
+from recordflow.operators.hybrid_search import Blend
+from recordflow.operators.near_duplicates import NearRule
 from recordflow.operators.quality import DataQualityError
 from recordflow.plans import corpus, layers
+from recordflow.plans import search as indexed_search
 from recordflow.plans.dimensions import seed_dimensions
 from recordflow.plans.sql_views import register_views
 from recordflow.plans.warehouse import Warehouse
@@ -28,6 +29,7 @@ from recordflow.queries import (
     evictions,
     evidence,
     files,
+    request_files,
     search,
 )
 from recordflow.registry import DatasetSpec, Registry, UnknownDataset
@@ -43,6 +45,7 @@ _QUERY_MODULES = (
     dimensions,
     duplicates,
     search,
+    request_files,
     accountability,
     evidence,
 )
@@ -143,19 +146,32 @@ def _embed(options: argparse.Namespace) -> None:
     warehouse = _warehouse(options)
     with warehouse.run() as run:
         facts = warehouse.core(Registry(options.registry)["requests"]).read()
-        corpus.embed_requests(run, facts, dimension=options.dimension)
+        corpus.embed_requests(run, facts, hashing_encoder(options.dimension))
+
+
+def _dedup(options: argparse.Namespace) -> None:
+    """Mark the near copies and garbled ids in the search table. Nothing is deleted."""
+    warehouse = _warehouse(options)
+    with warehouse.run() as run:
+        table = corpus.search_table(warehouse).read()
+        corpus.mark_duplicates(run, table, NearRule(options.dimension))
+
+
+def _index(options: argparse.Namespace) -> None:
+    """Add the search table's new rows to the word and vector indexes."""
+    with _warehouse(options).run() as run:
+        indexed_search.update_indexes(run, hashing_encoder(options.dimension))
 
 
 def _search(options: argparse.Namespace) -> None:
-    """Search the embedded service requests by keywords and vector together."""
+    """Search the indexed service requests by keywords and vector together."""
     warehouse = _warehouse(options)
-    table = corpus.search_table(warehouse).read()
     query = literal_rows(
         warehouse.spark, [{"query_id": 1, "query_text": options.text}], SEARCH_QUERIES
     )
-    query = query.withColumn("embedding", hashing_encoder(options.dimension)(F.col("query_text")))
-    hits = hybrid_search(table, query, Blend(k=options.top), dimension=options.dimension)
-    shown = hits.join(table, "emb_id").select("hit_rank", "case_id", "bm25", "cos", "score", "text")
+    encoder, blend = hashing_encoder(options.dimension), Blend(k=options.top)
+    hits = indexed_search.search(warehouse, query, encoder, blend, options.probes)
+    shown = hits.select("hit_rank", "case_id", "bm25", "cos", "score", "text")
     shown.orderBy("hit_rank").show(options.top, truncate=80)
 
 
@@ -220,6 +236,11 @@ def _parser() -> argparse.ArgumentParser:
         },
         "--dimension": {"type": int, "default": EMBEDDING_DIMENSION, "help": "numbers per vector"},
         "--top": {"type": int, "default": Blend.k, "help": "number of hits"},
+        "--probes": {
+            "type": int,
+            "default": indexed_search.DEFAULT_PROBES,
+            "help": "number of vector lists to search",
+        },
         "--output": {"help": "a new folder for the whole result, as Parquet"},
     }
     commands = {
@@ -232,7 +253,9 @@ def _parser() -> argparse.ArgumentParser:
         _catch_up: ["warehouse", "dataset", "drop_folder"],
         _publish: ["warehouse", "--write"],
         _embed: ["warehouse", "--dimension"],
-        _search: ["warehouse", "text", "--dimension", "--top"],
+        _dedup: ["warehouse", "--dimension"],
+        _index: ["warehouse", "--dimension"],
+        _search: ["warehouse", "text", "--dimension", "--top", "--probes"],
         _sql: ["warehouse", "statement", "--output"],
         _query: ["name", "data_dir", "--output"],
         _list: [],

@@ -1,65 +1,94 @@
-"""Turn texts into vectors without an outside model.
-
-An encoder is any function from a text column to an ``array<float>`` column, so a pandas UDF around
-a neural model fits in as well.
-"""
+"""Turn texts into vectors, with or without an outside model."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.execution import cached, no_rows, ship_to_executors
+from recordflow.execution import cached, materialize_and_count, no_rows, ship_to_executors
 from recordflow.functions.text import tokens
 from recordflow.functions.vectors import from_matrix, to_matrix, unit_rows
 from recordflow.operators.clustering import sum_over_batches
+from recordflow.operators.grouping import look_up
 from recordflow.schemas import Schema, ddl
 
 ship_to_executors(__name__)
 
-Encoder = Callable[[Column], Column]
+# A word is known by its 64-bit hash.
+WORD_VECTORS: Schema = {"word": "bigint", "common": "boolean", "vector": "array<float>"}
 
-WORD_VECTORS: Schema = {"bucket": "int", "vector": "array<float>"}
+# The vectors of this many words are broadcast. Those of all others are joined.
+COMMON_WORDS = 1 << 16
 
-# Words are hashed into this many buckets, which bounds a fitted model whatever the vocabulary.
-_BUCKETS = 1 << 16
 _SPARE_DIRECTIONS = 16
+# How much of a rarer word's vector is a direction of its own.
+_OWN_SHARE = 0.3
+# Spark adds coordinates as whole multiples of this step, so that the order does not matter.
+_GRID = 2.0**-24
+
+
+@dataclass(frozen=True)
+class Encoder:
+    """A named way to embed texts. Only vectors under the same name can be compared.
+
+    ``embed(rows, text, row_id)`` sets the column ``embedding`` of rows that are unique by an id.
+    """
+
+    name: str
+    dimension: int
+    embed: Callable[[DataFrame, str, str], DataFrame]
+
+
+def column_encoder(name: str, dimension: int, encode: Callable[[Column], Column]) -> Encoder:
+    """An encoder from a function of a text column, such as a pandas UDF around a neural model."""
+    return Encoder(
+        name, dimension, lambda rows, text, _: rows.withColumn("embedding", encode(F.col(text)))
+    )
 
 
 def hashing_encoder(dimension: int) -> Encoder:
     """An encoder that needs no training: each word adds 1 or -1 to one coordinate.
 
-    Texts that share words come out close. A text without words is all zeros.
+    Texts that share words come out close. Only a text without words is all zeros: words that would
+    cancel out completely each add 1.
     """
 
     @F.arrow_udf("array<float>")
     def encode(texts: pa.Array) -> pa.Array:
-        row, bucket = _occurrences(texts)
-        matrix = np.zeros((len(texts), dimension))
-        np.add.at(matrix, (row, bucket // 2), bucket % 2 * 2 - 1)
-        return from_matrix(unit_rows(matrix))
+        row, word = _occurrences(texts)
+        signed, counts = np.zeros((2, len(texts), dimension))
+        np.add.at(signed, (row, word // 2 % dimension), word % 2 * 2 - 1)
+        np.add.at(counts, (row, word // 2 % dimension), 1)
+        return from_matrix(unit_rows(np.where(signed.any(axis=1, keepdims=True), signed, counts)))
 
-    return lambda text: encode(_buckets(text, 2 * dimension))
+    return column_encoder(f"hashing-{dimension}", dimension, lambda text: encode(_words(text)))
 
 
-def fit_word_vectors(corpus: DataFrame, dimension: int, passes: int = 3) -> DataFrame:
-    """Learn a vector per word bucket from ``text`` by latent semantic analysis.
+def fit_word_vectors(
+    corpus: DataFrame, dimension: int, passes: int = 3, common_words: int = COMMON_WORDS
+) -> DataFrame:
+    """Learn a vector for every word of ``text`` by latent semantic analysis.
 
-    The leading singular directions of the idf-weighted text-by-word matrix are found by randomised
-    subspace iteration (Halko, Martinsson and Tropp, 2011). Each pass reads every text once.
+    The leading singular directions of the idf-weighted matrix of texts by ``common_words`` are found
+    by randomised subspace iteration (Halko, Martinsson and Tropp, 2011). Each pass reads every text
+    once. All other words are then folded in: each lies near the mean of the texts that hold it.
     """
     spark = corpus.sparkSession
-    with cached(corpus.select(_buckets("text", _BUCKETS).alias("buckets"))) as texts:
-        counts = texts.select(F.explode("buckets").alias("bucket")).groupBy("bucket").count()
-        counts = counts.toArrow().sort_by("bucket")
-        if not len(counts):
+    with cached(corpus.select(_words("text").alias("words"))) as texts:
+        counts, vocabulary = materialize_and_count(
+            texts.select(F.explode("words").alias("word")).groupBy("word").count()
+        )
+        if not vocabulary:
             return no_rows(spark, WORD_VECTORS)
-        known = counts["bucket"].to_numpy()
-        idf = np.log1p(texts.count() / counts["count"].to_numpy())
+        common = counts.orderBy(F.desc("count"), "word").limit(common_words).toArrow().sort_by("word")
+        known, text_count = common["word"].to_numpy(), texts.count()
+        idf = np.log1p(text_count / common["count"].to_numpy())
         basis = np.random.default_rng(0).normal(size=(len(known), dimension + _SPARE_DIRECTIONS))
         for _ in range(passes):
             image = _covariance_times(texts, known, idf, basis)
@@ -67,42 +96,93 @@ def fit_word_vectors(corpus: DataFrame, dimension: int, passes: int = 3) -> Data
     vectors = np.zeros((len(known), dimension))
     leading = (basis * np.sqrt(strengths / strengths[0]))[:, :dimension]
     vectors[:, : leading.shape[1]] = idf[:, None] * leading
-    model = pa.table({"bucket": known, "vector": from_matrix(vectors)})
-    return spark.createDataFrame(model, ddl(WORD_VECTORS))
+    model = {"word": known, "common": np.ones(len(known), bool), "vector": from_matrix(vectors)}
+    model = spark.createDataFrame(pa.table(model), ddl(WORD_VECTORS))
+    return model if vocabulary == len(known) else model.union(_fold_in(texts, known, vectors))
 
 
-def word_vector_encoder(word_vectors: DataFrame) -> Encoder:
+def word_vector_encoder(name: str, word_vectors: DataFrame) -> Encoder:
     """An encoder that sums a text's word vectors to unit length. Null if it knows no word."""
-    model = word_vectors.toArrow().sort_by("bucket")
+    common, others = word_vectors.where("common"), word_vectors.where("NOT common")
+    model = common.toArrow().sort_by("word")
     if not len(model):
-        return lambda text: F.lit(None).cast("array<float>")
-    context = word_vectors.sparkSession.sparkContext
-    shared = context.broadcast((model["bucket"].to_numpy(), to_matrix(model["vector"])))
+        return column_encoder(name, 0, lambda text: F.lit(None).cast("array<float>"))
+    context, dimension = word_vectors.sparkSession.sparkContext, len(model["vector"][0])
+    shared = context.broadcast((model["word"].to_numpy(), to_matrix(model["vector"])))
 
     @F.arrow_udf("array<float>")
-    def encode(texts: pa.Array) -> pa.Array:
-        known, vectors = shared.value
-        row, bucket = _occurrences(texts)
-        is_known = np.isin(bucket, known)
-        word = np.searchsorted(known, bucket[is_known])
-        sums = _sparse_product(row[is_known], word, np.ones(len(word)), vectors, len(texts))
+    def encode(texts: pa.Array, joined: pa.Array) -> pa.Array:
+        sums = _sum_of_known(texts, shared)
+        sums[joined.is_valid().to_numpy(False)] += joined.flatten().to_numpy().reshape(-1, dimension)
         return from_matrix(unit_rows(sums), null=~sums.any(axis=1))
 
-    return lambda text: encode(_buckets(text, _BUCKETS))
+    def embed(rows: DataFrame, text: str, row_id: str) -> DataFrame:
+        rarer = rows.select(row_id, F.explode(_words(text)).alias("word")).join(
+            F.broadcast(common.select("word")), "word", "left_anti"
+        )
+        found = look_up(rarer, others, ["word"], row_id, "inner")
+        sums = found.groupBy(row_id).agg(_vector_sum("vector", dimension).alias("_joined"))
+        vector = encode(_words(text), "_joined")
+        return rows.join(sums, row_id, "left").withColumn("embedding", vector).drop("_joined")
+
+    if others.isEmpty():
+        nothing = F.lit(None).cast("array<double>")
+        return column_encoder(name, dimension, lambda text: encode(_words(text), nothing))
+    return Encoder(name, dimension, embed)
+
+
+def _fold_in(texts: DataFrame, known: np.ndarray, vectors: np.ndarray) -> DataFrame:
+    """Vectors of typical length for the other words. A hashed part keeps any two apart."""
+    shared, dimension = texts.sparkSession.sparkContext.broadcast((known, vectors)), vectors.shape[1]
+
+    def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row, word = _occurrences(batch["words"])
+            is_other = ~np.isin(word, shared.value[0])
+            units = unit_rows(_sum_of_known(batch["words"], shared))[row[is_other]]
+            yield pa.record_batch({"word": word[is_other], "context": from_matrix(units)})
+
+    def coordinate(total: Column, at: Column) -> Column:
+        own = F.xxhash64("word", at) / 2.0**63 * (3 / dimension) ** 0.5
+        length = float(np.linalg.norm(vectors, axis=1).mean())
+        return (length * (total / F.col("texts") + _OWN_SHARE * own)).cast("float")
+
+    return (
+        texts.mapInArrow(contexts, "word bigint, context array<float>")
+        .groupBy("word")
+        .agg(F.count("*").alias("texts"), _vector_sum("context", dimension).alias("context"))
+        .select("word", F.lit(False), F.transform("context", coordinate))
+    )
 
 
-def _buckets(text: Column | str, count: int) -> Column:
-    """The bucket of each distinct word of the text."""
-    return F.transform(
-        F.array_distinct(tokens(text)), lambda word: F.pmod(F.hash(word), F.lit(count))
-    )
+def _vector_sum(vector: str, dimension: int) -> Column:
+    return F.array(*(F.sum(F.rint(F.col(vector)[at] / _GRID)) * _GRID for at in range(dimension)))
+
+
+def _words(text: Column | str) -> Column:
+    """The hash of each distinct word of the text."""
+    return F.transform(F.array_distinct(tokens(text)), lambda word: F.xxhash64(word))
 
 
 def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Arrays of buckets as the row and the bucket of each element."""
+    """Arrays of words as the row and the word of each element."""
     return texts.value_parent_indices().to_numpy(), texts.flatten().to_numpy()
 
 
+def _known_occurrences(texts: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Those of the sorted ``known`` words, each word given by its place among them."""
+    row, word = _occurrences(texts)
+    place = np.searchsorted(known, word).clip(max=len(known) - 1)
+    is_known = known[place] == word
+    return row[is_known], place[is_known]
+
+
+def _sum_of_known(texts: pa.Array, shared: Broadcast) -> np.ndarray:
+    known, vectors = shared.value
+    row, place = _known_occurrences(texts, known)
+    return _sparse_product(row, place, np.ones(len(row)), vectors, len(texts))
+
+
 def _sparse_product(
     row: np.ndarray, column: np.ndarray, weight: np.ndarray, dense: np.ndarray, height: int
 ) -> np.ndarray:
@@ -116,12 +196,11 @@ def _covariance_times(texts: DataFrame, known: np.ndarray, idf: np.ndarray, basi
     shared = texts.sparkSession.sparkContext.broadcast((known, idf, basis))
 
     def summand(batch: pa.RecordBatch) -> np.ndarray:
-        buckets, weights, directions = shared.value
-        row, bucket = _occurrences(batch["buckets"])
-        word = np.searchsorted(buckets, bucket)
+        words, weights, directions = shared.value
+        row, word = _known_occurrences(batch["words"], words)
         weight = weights[word] / np.sqrt(np.bincount(row, weights[word] ** 2))[row]
         projected = _sparse_product(row, word, weight, directions, len(batch))
-        return _sparse_product(word, row, weight, projected, len(buckets))
+        return _sparse_product(word, row, weight, projected, len(words))
 
     image = sum_over_batches(texts, summand, basis.shape)
     shared.unpersist()

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.execution import evaluate_once, fits_broadcast, materialize
+from recordflow.execution import evaluate_once, fits_broadcast, materialize, will_broadcast
 from recordflow.functions.text import tokens
-from recordflow.operators.grouping import ranking_order, top_k
+from recordflow.operators.grouping import look_up, ranking_order, top_k
 from recordflow.operators.search_filters import passes_filters, search_sides
 
 # What one cover without other words in it adds to a score.
@@ -88,7 +88,7 @@ def find_matches_in_postings(index: DataFrame, queries: DataFrame) -> DataFrame:
     per_row = [name for name in index.columns if name not in ("term", "tf", "positions")]
     in_query_order = F.sort_array(F.collect_list(F.struct("slot", "positions")))["positions"]
     return (
-        index.join(wanted, "term")
+        look_up(index, wanted, ["term"], "emb_id", "inner")
         .groupBy(*per_row, *queries.columns)
         .agg(in_query_order.alias("positions"))
         .where("size(positions) = size(terms)")
@@ -144,14 +144,18 @@ def with_bm25_weights(queries: DataFrame, corpus: DataFrame) -> DataFrame:
     One pass counts the rows that hold each wanted term. The empty term stands for all rows.
     """
     wanted = queries.select(F.explode(F.array_append("terms", "")).alias("term"))
-    counts = materialize(
+    held = (
         evaluate_once(corpus, {"words": tokens("text")})
         .withColumn("length", F.size("words"))
         .selectExpr("length", "explode(array_append(array_distinct(words), '')) AS term")
-        .join(wanted, "term", "left_semi")
-        .groupBy("term")
-        .agg(F.count("*").alias("holders"), F.avg("length").alias("mean_length"))
     )
+    # Too many wanted terms to broadcast are picked after counting, when no term is common any more.
+    if will_broadcast(wanted):
+        held = held.join(wanted, "term", "left_semi")
+    counts = held.groupBy("term").agg(
+        F.count("*").alias("holders"), F.avg("length").alias("mean_length")
+    )
+    counts = materialize(counts)
     whole = counts.where("term = ''").selectExpr("struct(holders AS size, mean_length)").scalar()
     idf = F.expr("ln(1 + (corpus.size - holders + 0.5D) / (holders + 0.5D)) AS idf")
     return (

@@ -9,7 +9,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.execution import MAX_BROADCAST_BYTES, fits_broadcast, materialize, ship_to_executors
+from recordflow.execution import (
+    MAX_BROADCAST_BYTES,
+    materialize,
+    materialize_and_measure,
+    ship_to_executors,
+)
 from recordflow.functions.vectors import cosines, is_usable, to_matrix
 from recordflow.operators.grouping import ranking_order, top_k
 from recordflow.operators.search_filters import passing_rows, search_sides
@@ -42,7 +47,8 @@ def nearest_in_lists(
     Both sides have a ``list_id`` and a usable ``embedding``. A small batch of probes is broadcast,
     so only the probed lists are read and no vector is shuffled. A large one is cut into tiles.
     """
-    if fits_broadcast(probes, max_broadcast_bytes):
+    probes, size = materialize_and_measure(probes)
+    if size <= max_broadcast_bytes:
         batch = probes.toArrow()
         shared = vectors.sparkSession.sparkContext.broadcast(batch)
         probed = vectors.where(F.col("list_id").isin(batch["list_id"].unique().to_pylist()))

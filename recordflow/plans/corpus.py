@@ -5,19 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recordflow.execution import materialize
 from recordflow.functions.hashes import content_hash
 from recordflow.operators import duplicates, encoders
-from recordflow.operators.grouping import first_per_key
-from recordflow.operators.keys import absent_from, with_surrogate_keys
+from recordflow.operators.grouping import look_up
+from recordflow.operators.keys import fetch_chosen, first_of_absent_keys, with_ordered_keys
 from recordflow.operators.near_duplicates import NearRule
 from recordflow.operators.requests import pack_metadata, search_text
 from recordflow.operators.staging import LANDING_ORDER
 from recordflow.plans.warehouse import Run, Warehouse
 from recordflow.registry import REQUESTS
-from recordflow.schemas import REQUEST_CORPUS, Schema
+from recordflow.schemas import LINEAGE, REQUEST_CORPUS, Schema
 from recordflow.sources.tables import Table
 
-SEARCH_TABLE: Schema = REQUEST_CORPUS | {"content_hash": "string", "ingested_at": "timestamp"}
+SEARCH_TABLE: Schema = (
+    REQUEST_CORPUS
+    | {"address": "string", "encoder": "string", "content_hash": "string"}
+    | LINEAGE
+    | {"ingested_at": "timestamp"}
+)
 
 DUPLICATE_MARKS: Schema = {"emb_id": "bigint", "tier": "string", "duplicate_of": "bigint"}
 
@@ -30,48 +36,49 @@ DUPLICATE_METRICS: Schema = {
 
 
 def search_table(warehouse: Warehouse) -> Table:
-    """One row per distinct request text, with its vector and metadata."""
+    """One row per distinct request text, with its vector, that vector's encoder, and metadata."""
     return warehouse.table("search/requests", SEARCH_TABLE, key=["content_hash"])
 
 
-def import_corpus(warehouse: Warehouse, corpus: DataFrame) -> None:
+def duplicate_marks(warehouse: Warehouse) -> Table:
+    """The tier of each row of the search table, as of the last :func:`mark_duplicates`."""
+    return warehouse.table("search/duplicate_marks", DUPLICATE_MARKS)
+
+
+def import_corpus(warehouse: Warehouse, corpus: DataFrame, encoder_name: str = "imported") -> None:
     """Take over rows that were embedded elsewhere, so that their contents count as stored."""
-    search_table(warehouse).append(corpus.withColumn("content_hash", content_hash("text")))
+    added = {"content_hash": content_hash("text"), "encoder": F.lit(encoder_name)}
+    search_table(warehouse).append(corpus.withColumns(added))
 
 
-def embed_requests(
-    run: Run, facts: DataFrame, *, dimension: int, encoder: encoders.Encoder | None = None
-) -> int:
+def embed_requests(run: Run, facts: DataFrame, encoder: encoders.Encoder) -> int:
     """Add each content that the search table lacks, from its earliest fact. Only those are encoded.
 
-    The default encoder hashes words. A vector of another dimension fails the whole load.
+    Their ids rise in the order of landing. A vector of the wrong dimension fails the whole load.
     """
-    encoder = encoder or encoders.hashing_encoder(dimension)
     table = search_table(run.warehouse)
     stored = table.read()
-    texts = (
-        facts.select(
-            *LANDING_ORDER,
-            F.col("service_request_id").alias("case_id"),
-            search_text().alias("text"),
-            pack_metadata().alias("meta"),
-        )
-        .withColumn("content_hash", content_hash("text"))
-    )
-    new = absent_from(first_per_key(texts, table.key, LANDING_ORDER), stored, table.key)
-    new = with_surrogate_keys(new, stored, "emb_id", table.key)
-    checked = F.when(F.size("vector") == dimension, F.col("vector")).otherwise(
-        F.raise_error(f"The encoder must return {dimension} numbers for every text")
+    texts = facts.select(
+        *LANDING_ORDER,
+        F.col("service_request_id").alias("case_id"),
+        search_text().alias("text"),
+        pack_metadata().alias("meta"),
+        "address",
+    ).withColumn("content_hash", content_hash("text"))
+    chosen = first_of_absent_keys(texts, stored, table.key, LANDING_ORDER)
+    chosen = with_ordered_keys(chosen, stored, "emb_id", [*LANDING_ORDER, *table.key])
+    new = encoder.embed(fetch_chosen(texts, materialize(chosen)), "text", "emb_id")
+    checked = F.when(F.size("embedding") == encoder.dimension, F.col("embedding")).otherwise(
+        F.raise_error(f"The encoder must return {encoder.dimension} numbers for every text")
     )
-    new = new.withColumn("vector", encoder(F.col("text"))).withColumn("embedding", checked)
-    created = table.append(run.stamp(new))["rows"]
-    run.log(REQUESTS.name, "embedding", rows_inserted=created)
-    return created
+    written = table.append(run.stamp(new.withColumn("embedding", checked), encoder=encoder.name))
+    run.log(REQUESTS.name, "embedding", detail=encoder.name, rows_inserted=written["rows"])
+    return written["rows"]
 
 
 def mark_duplicates(run: Run, corpus: DataFrame, rule: NearRule) -> DataFrame:
     """Store and return the duplicate tier of every row."""
-    table = run.warehouse.table("search/duplicate_marks", DUPLICATE_MARKS)
+    table = duplicate_marks(run.warehouse)
     marked = duplicates.with_tier(corpus, duplicates.tier_marks(corpus, rule))
     written = table.replace(marked, **duplicates.tier_counts())
     for tier in duplicates.TIERS:
@@ -79,6 +86,28 @@ def mark_duplicates(run: Run, corpus: DataFrame, rule: NearRule) -> DataFrame:
     return table.read()
 
 
+def marked_requests(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
+    """Add to each request fact its ``text``, ``tier``, and the ``original`` that it repeats.
+
+    A fact whose content was embedded from another is an ``exact`` duplicate of that one. The others
+    have their ``emb_id``, ``encoder`` and ``embedding``. An original is given by its ``emb_id``.
+    """
+    stored = search_table(warehouse).read().join(duplicate_marks(warehouse).read(), "emb_id")
+    own = ["emb_id", "encoder", "embedding"]
+    stored = stored.select(
+        "content_hash", F.struct(*LANDING_ORDER).alias("origin"), *own, "tier", "duplicate_of"
+    )
+    texts = facts.withColumn("text", search_text()).withColumn("content_hash", content_hash("text"))
+    is_origin = F.col("origin") == F.struct(*LANDING_ORDER)
+    return look_up(texts, stored, ["content_hash"], "row_number", "inner").select(
+        *facts.columns,
+        "text",
+        *(F.when(is_origin, F.col(name)).alias(name) for name in own),
+        F.when(is_origin, F.col("tier")).otherwise("exact").alias("tier"),
+        F.when(is_origin, F.col("duplicate_of")).otherwise(F.col("emb_id")).alias("original"),
+    )
+
+
 def record_duplicate_metrics(run: Run, corpus: DataFrame, marks: DataFrame) -> DataFrame:
     """Append this run's rows per duplicate tier to their history, and return them."""
     table = run.warehouse.table("audit/duplicate_metrics", DUPLICATE_METRICS)
@@ -96,15 +125,15 @@ def fit_encoder(run: Run, corpus: DataFrame, dimension: int, name: str = "defaul
 
 def load_encoder(warehouse: Warehouse, name: str = "default") -> encoders.Encoder:
     """A stored encoder, to give later texts and queries comparable vectors."""
-    return encoders.word_vector_encoder(_word_vectors(warehouse, name).read())
+    return encoders.word_vector_encoder(f"fitted-{name}", _word_vectors(warehouse, name).read())
 
 
 def reembed(run: Run, corpus: DataFrame, name: str = "default") -> DataFrame:
     """Encode every row with a stored encoder, into a table of its own. The old vectors stay."""
     schema = {"emb_id": "bigint", "embedding": "array<float>"}
     table = run.warehouse.table(f"search/encoders/{name}/vectors", schema)
-    encode = load_encoder(run.warehouse, name)
-    written = table.replace(corpus.select("emb_id", encode(F.col("text")).alias("embedding")))
+    encoder = load_encoder(run.warehouse, name)
+    written = table.replace(encoder.embed(corpus.select("emb_id", "text"), "text", "emb_id"))
     run.log(REQUESTS.name, "reembedding", detail=name, rows_inserted=written["rows"])
     return table.read()
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from recordflow.functions.json_canonical import register_sql_functions
 from recordflow.operators.evictions import REPORT_VIEW, report_view
-from recordflow.plans.corpus import search_table
+from recordflow.plans.corpus import duplicate_marks, search_table
 from recordflow.plans.warehouse import DIMENSIONS, Warehouse
 from recordflow.registry import DATASETS, Registry
 
@@ -18,6 +18,7 @@ def register_views(warehouse: Warehouse, registry: Registry = DATASETS) -> list[
         "audit_log": warehouse.audit_log(),
         "file_log": warehouse.file_log(),
         "search_table": search_table(warehouse),
+        "duplicate_marks": duplicate_marks(warehouse),
     }
     for spec in registry.values():
         for layer in (warehouse.landing, warehouse.staging, warehouse.core, warehouse.quarantine):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -9,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.execution import materialize, no_rows, ship_to_executors
+from recordflow.execution import cached, materialize, no_rows, ship_to_executors
 from recordflow.functions.vectors import cosines, is_usable, to_matrix
 from recordflow.operators import clustering
 from recordflow.operators.keys import absent_from
@@ -28,6 +29,7 @@ LIST_MEMBERS: Schema = {
     "list_id": "int",
     "ingested_at": "timestamp",
 }
+LIST_SIZES: Schema = {"list_id": "int", "size": "bigint"}
 PROBE_ORDER: Schema = {
     "query_id": "bigint",
     "embedding": "array<float>",
@@ -44,6 +46,7 @@ class VectorIndex:
         self.dimension = dimension
         self.centroids = warehouse.table(f"search/{name}/centroids", CENTROIDS)
         self.lists = warehouse.table(f"search/{name}/lists", LIST_MEMBERS, partition_by=["list_id"])
+        self._sizes = warehouse.table(f"search/{name}/sizes", LIST_SIZES)
 
     def add(self, run: Run, corpus: DataFrame, lists: int = 100) -> None:
         """Index the usable vectors that are not indexed yet.
@@ -63,15 +66,19 @@ class VectorIndex:
 
         new = absent_from(vectors, self.lists.read(), ["emb_id"])
         assigned = new.mapInArrow(assign, f"{new.schema.toDDL()}, centroid_cos double, list_id int")
-        added = self.lists.append(run.stamp(assigned.hint("rebalance", "list_id")))["rows"]
-        run.log(REQUESTS.name, "vector_index", rows_inserted=added)
+        tag = f"addition-{uuid.uuid4().hex}"
+        with cached(assigned) as assigned:
+            sizes = assigned.selectExpr("list_id", "1L AS size").union(self._stored_sizes())
+            self._sizes.append(sizes.groupBy("list_id").agg(F.sum("size").alias("size")), tag)
+            written = self.lists.append(run.stamp(assigned.hint("rebalance", "list_id")), tag)
+        run.log(REQUESTS.name, "vector_index", rows_inserted=written["rows"])
 
     def search(
         self, queries: DataFrame, k: int = 200, *, probes: int = 10, min_vectors: int = 1000
     ) -> DataFrame:
         """Search each query's closest ``probes`` lists, or as many more as hold ``min_vectors``."""
         lists = self.lists.read().select("list_id", "emb_id", "embedding")
-        order = self._probe_order(lists, queries, probes, min_vectors)
+        order = self._probe_order(queries, probes, min_vectors)
         return nearest_in_lists(lists, order.select("query_id", "embedding", "list_id"), k)
 
     def recall(self, queries: DataFrame, exact_hits: DataFrame, depths: Sequence[int]) -> DataFrame:
@@ -79,7 +86,7 @@ class VectorIndex:
         lists = self.lists.read()
         hits = materialize(exact_hits.select("query_id", "emb_id")).join(lists, "emb_id")
         hits = hits.groupBy("query_id", "list_id").agg(F.count("*").alias("hits"))
-        probed = self._probe_order(lists, queries, probes=self.centroids.count())
+        probed = self._probe_order(queries, probes=self.centroids.count())
         every_depth = F.explode(F.lit(list(depths))).alias("probes")
         per_query = (
             probed.join(hits, ["query_id", "list_id"], "left")
@@ -102,15 +109,13 @@ class VectorIndex:
             )
         )
 
-    def _probe_order(
-        self, lists: DataFrame, queries: DataFrame, probes: int, min_vectors: int = 0
-    ) -> DataFrame:
+    def _probe_order(self, queries: DataFrame, probes: int, min_vectors: int = 0) -> DataFrame:
         """One row per query and list to search, numbered from the closest centroid."""
         centroids = self._stored_centroids()
         if not len(centroids):
             return no_rows(queries.sparkSession, PROBE_ORDER)
         sizes = np.zeros(len(centroids), np.int64)
-        for list_id, size in lists.groupBy("list_id").count().collect():
+        for list_id, size in self._stored_sizes().collect():
             sizes[list_id] = size
 
         def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,6 +135,11 @@ class VectorIndex:
         )
         return usable.mapInArrow(order, ddl(PROBE_ORDER))
 
+    def _stored_sizes(self) -> DataFrame:
+        """The list sizes that were written just before the last completed addition."""
+        tags = self.lists.tags()
+        return self._sizes.read_tag(tags[-1]) if tags else no_rows(self.lists.spark, LIST_SIZES)
+
     def _stored_centroids(self) -> np.ndarray:
         stored = self.centroids.read().toArrow().sort_by("list_id")
         return to_matrix(stored["centroid"]) if len(stored) else np.empty((0, self.dimension))

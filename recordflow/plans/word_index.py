@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recordflow.execution import materialize
 from recordflow.operators import text_search
 from recordflow.operators.keys import absent_from
 from recordflow.plans.warehouse import Run, Warehouse
@@ -30,7 +31,11 @@ _MAX_PUSHED_TERMS = 1000
 
 
 class WordIndex:
-    """Positional postings sorted by term, and statistics per term."""
+    """Positional postings, and statistics per term.
+
+    Each file of an addition holds its own range of terms, so a search skips the data of the others.
+    A common term spans several files.
+    """
 
     def __init__(self, warehouse: Warehouse, name: str = "words"):
         self.postings = warehouse.table(f"search/{name}/postings", POSTINGS)
@@ -43,7 +48,9 @@ class WordIndex:
             self._finish(run, tag)
         tag = f"addition-{len(self.postings.tags())}"
         new = absent_from(corpus.select("emb_id", "text"), self._indexed.read(), ["emb_id"])
-        self.postings.append(text_search.postings(new).sortWithinPartitions("term", "emb_id"), tag)
+        # Choosing the ranges reads the postings once more, so they are computed only once.
+        postings, order = materialize(text_search.postings(new)), ["term", "emb_id"]
+        self.postings.append(postings.repartitionByRange(*order).sortWithinPartitions(*order), tag)
         self._finish(run, tag)
 
     def search(self, queries: DataFrame, k: int = 200) -> DataFrame:

@@ -9,6 +9,7 @@ from recordflow.execution import concurrently, materialize
 from recordflow.functions.values import per_10k
 from recordflow.operators import duplicates, staging, text_search, vector_search
 from recordflow.operators import hybrid_search as hybrid
+from recordflow.operators.encoders import hashing_encoder
 from recordflow.operators.grouping import lower_median, ordered_slices
 from recordflow.operators.requests import with_metadata
 from recordflow.plans import corpus as corpus_jobs
@@ -32,7 +33,7 @@ def requests_embedding_load(spark: SparkSession, data_dir: str) -> DataFrame:
     corpus_jobs.import_corpus(warehouse, inputs.corpus())
     with warehouse.run() as run:
         facts = staging.first_state(inputs.archive("requests"), REQUESTS)
-        corpus_jobs.embed_requests(run, facts, dimension=EMBEDDING_DIMENSION)
+        corpus_jobs.embed_requests(run, facts, hashing_encoder(EMBEDDING_DIMENSION))
     added = corpus_jobs.search_table(warehouse).read().where(F.col("ingested_at") == run.at)
     return added.select("text", "case_id", "meta", "emb_id", "content_hash", "embedding")
 
@@ -126,10 +127,8 @@ def hybrid_search_fitted(spark: SparkSession, data_dir: str) -> DataFrame:
     with warehouse.run() as run:
         corpus_jobs.fit_encoder(run, corpus, EMBEDDING_DIMENSION)
         vectors = corpus_jobs.reembed(run, corpus)
-    encode = corpus_jobs.load_encoder(warehouse)
-    queries = materialize(
-        inputs["search_queries"].withColumn("embedding", encode(F.col("query_text")))
-    )
+    encoder = corpus_jobs.load_encoder(warehouse)
+    queries = materialize(encoder.embed(inputs["search_queries"], "query_text", "query_id"))
     return hybrid.merge_hits(
         text_search.cover_density_topk(corpus, queries),
         vector_search.vector_topk(vectors, queries, dimension=EMBEDDING_DIMENSION),

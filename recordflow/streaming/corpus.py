@@ -23,6 +23,7 @@ COMPARED_REQUESTS: Schema = {
     "address": "string",
     "opened_date": "date",
     "embedding": "array<float>",
+    "encoder": "string",
 }
 NEAR_MARKS: Schema = {
     "emb_id": "bigint",
@@ -79,5 +80,6 @@ def mark_new_near_duplicates(warehouse: Warehouse, rule: NearRule) -> None:
             rows_updated=written["revised"],
         )
 
-    stream = search_table(warehouse).read_stream().select("emb_id", "embedding", "meta")
+    stream = search_table(warehouse).read_stream()
+    stream = stream.select("emb_id", "embedding", "encoder", "address", "meta")
     process_available(warehouse, "mark-near-duplicates", stream, mark)

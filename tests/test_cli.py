@@ -5,7 +5,9 @@ import json
 import pytest
 
 from recordflow.cli import main
-from tests.support import write_files
+from recordflow.plans.corpus import duplicate_marks
+from recordflow.plans.warehouse import Warehouse
+from tests.support import tuples, write_files
 
 
 @pytest.fixture
@@ -48,11 +50,36 @@ def test_step_by_step_to_a_published_report(folders, tmp_path, capsys):
 def test_from_dumps_to_search_results(folders, capsys):
     warehouse, drop = folders
     assert main(["catch-up", warehouse, "requests", drop]) == main(["embed", warehouse]) == 0
+    assert main(["search", warehouse, "lamp"]) == main(["index", warehouse, "--dimension", "8"]) == 1
+    assert main(["index", warehouse]) == 0
+    assert main(["search", warehouse, "lamp", "--dimension", "8"]) == 1
+    assert capsys.readouterr().err.count("not hashing-8") == 2
     assert main(["search", warehouse, "broken LAMP", "--top", "1"]) == 0
     shown = capsys.readouterr().out
     assert "SR-lamp" in shown and "SR-pipe" not in shown
 
 
+def test_from_dumps_to_near_and_fuzzy_marks(spark, tmp_path):
+    names = ("service_request_id", "opened_date", "address", "description")
+    rows = [
+        ("SR-1001", "2024-03-01", "1 Main Street", "The lamp is broken"),
+        ("SR-5678", "2024-03-03", "1 main st.", "Broken is the lamp!"),
+        ("SR-1O01", "2024-03-01", "1 MAIN ST", "No light at night"),
+        ("SR-1002", "2024-03-01", "2 Oak Avenue", "The lamp is broken"),
+    ]
+    dump = json.dumps([dict(zip(names, row)) for row in rows])
+    warehouse, drop = str(tmp_path / "w"), write_files(tmp_path / "drop", {"requests/a.json": dump})
+    assert main(["load", warehouse, "requests", drop, "--write"]) == 0
+    for _ in range(2):
+        assert main(["embed", warehouse]) == main(["dedup", warehouse]) == 0
+        assert tuples(duplicate_marks(Warehouse(spark, warehouse)).read()) == [
+            (1, "kept", None),
+            (2, "near", 1),
+            (3, "fuzzy", 1),
+            (4, "kept", None),
+        ]
+
+
 def test_queries_are_listed_and_run(spark, data_dir, tmp_path, capsys):
     assert main(["list"]) == 0
     assert "constraint_report: Count the rows" in capsys.readouterr().out

@@ -1,9 +1,12 @@
 """Indexes and encoders: their guarantees, and their accuracy against exact search."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from recordflow.execution import materialize
 from recordflow.operators import clustering, encoders, staging
 from recordflow.operators.requests import with_metadata
 from recordflow.plans import corpus as corpus_jobs
@@ -34,7 +37,7 @@ def test_lists_are_settled_clusters(spark, data_dir, units):
     ids, lists = zip(*tuples(search.vector_index_build(spark, data_dir), "emb_id", "list_id"))
     assert list(ids) == sorted(units)
     used, lists = np.unique(lists, return_inverse=True)
-    assert len(used) >= 50 and 0 <= used[0] and used[-1] < 100
+    assert list(used) == list(range(100))
     matrix = np.array([units[emb_id] for emb_id in ids])
     means = np.array([matrix[lists == number].mean(axis=0) for number in range(len(used))])
     nearest = (matrix @ means.T / np.linalg.norm(means, axis=1)).argmax(axis=1)
@@ -50,6 +53,22 @@ def test_centroids_do_not_depend_on_partitioning(spark):
     assert np.array_equal(*learned)
 
 
+@pytest.mark.parametrize("directions, scalings", [(100, 1), (301, 60_000)])
+def test_rare_directions_get_lists_too(spark, directions, scalings):
+    points = np.random.default_rng(2).normal(size=(directions, 8))
+    points = np.vstack([points[1:], points[0] * np.linspace(1, 9, scalings)[:, None]])
+    vectors = frame(spark, VECTORS, enumerate(points.tolist()))
+    learned = [clustering.learn_centroids(vectors.repartition(n, "emb_id"), 100) for n in (1, 5)]
+    assert np.array_equal(*learned)
+    assert len(np.unique((points @ learned[0].T).argmax(axis=1))) == len(learned[0]) == 100
+
+
+def test_an_unsettled_fit_is_an_error(spark):
+    rows = enumerate(np.random.default_rng(1).normal(size=(3000, 8)).tolist())
+    with pytest.raises(RuntimeError, match="not settled"):
+        clustering.learn_centroids(frame(spark, VECTORS, rows), 10, unsettled_share=0, max_passes=2)
+
+
 def test_few_directions_give_few_lists_and_additions_keep_them(spark, warehouse):
     index = VectorIndex(warehouse, 2)
     old = [(1, [1.0, 0.0]), (2, [3.0, 0.0]), (3, [0.0, 1.0]), (4, None), (5, [0.0, 0.0])]
@@ -105,22 +124,32 @@ def test_recall_grows_with_depth_to_one(spark, data_dir):
     assert shares[0][3] > 2 * shares[2][3]
 
 
-def test_a_fitted_encoder_places_held_out_texts_by_their_category(spark, data_dir, warehouse):
+@pytest.mark.parametrize("common_words", [encoders.COMMON_WORDS, 100])
+def test_a_fitted_encoder_places_held_out_texts_by_their_category(spark, data_dir, common_words):
     corpus = Inputs(spark, data_dir).corpus()
-    with warehouse.run() as run:
-        corpus_jobs.fit_encoder(run, corpus.where("emb_id % 4 != 0"), 64)
-    encode = corpus_jobs.load_encoder(warehouse)
+    model = encoders.fit_word_vectors(corpus.where("emb_id % 4 != 0"), 64, 3, common_words)
+    embed = encoders.word_vector_encoder("fitted", materialize(model)).embed
     labelled = with_metadata(corpus, "category").where("category IS NOT NULL")
-    rows = tuples(labelled, F.expr("emb_id % 4 = 0"), "category", encode(F.col("text")))
+    embedded = embed(labelled, "text", "emb_id")
+    rows = tuples(embedded, F.expr("emb_id % 4 = 0"), "category", "embedding")
     held_out, categories, vectors = map(np.array, zip(*rows))
     nearest = (vectors[held_out] @ vectors[~held_out].T).argmax(axis=1)
     assert (categories[~held_out][nearest] == categories[held_out]).mean() >= 0.9
 
     texts = frame(spark, {"text": "string"}, [(" BROKEN\tlight",), ("broken light",), ("?",)])
-    padded, wordless, plain = (row[1] for row in tuples(texts, "text", encode(F.col("text"))))
+    padded, wordless, plain = (row[1] for row in tuples(embed(texts, "text", "text")))
     assert padded == plain and wordless is None
 
 
+def test_a_fitted_encoder_keeps_apart_more_words_than_it_broadcasts(spark, warehouse):
+    size = encoders.COMMON_WORDS + 5000
+    words = spark.range(size).selectExpr("id AS emb_id", "'w' || id AS text")
+    with warehouse.run() as run:
+        corpus_jobs.fit_encoder(run, words, 8)
+        vectors = corpus_jobs.reembed(run, words)
+    assert vectors.agg(F.count_distinct("embedding")).first()[0] == size
+
+
 def test_every_request_with_words_is_reembedded_at_unit_length(spark, data_dir):
     vectors = dict(tuples(search.text_encoder_fit(spark, data_dir)))
     assert {emb_id: vector is not None for emb_id, vector in vectors.items()} == {
@@ -134,18 +163,23 @@ def test_every_request_with_words_is_reembedded_at_unit_length(spark, data_dir):
 def test_hashed_texts_are_closer_the_more_words_they_share(spark):
     texts = [" ".join(f"w{n}" for n in range(start, start + 20)) for start in (0, 2, 10, 50)]
     rows = frame(spark, {"at": "int", "text": "string"}, enumerate([*texts, " | "]))
-    vectors = np.array(
-        [row[1] for row in tuples(rows, "at", encoders.hashing_encoder(256)(F.col("text")))]
-    )
+    embedded = encoders.hashing_encoder(256).embed(rows, "text", "at")
+    vectors = np.array([row[1] for row in tuples(embedded, "at", "embedding")])
     assert list(np.argsort(-vectors[:4] @ vectors[0])) == [0, 1, 2, 3] and not vectors[4].any()
 
 
+def test_hashed_words_never_cancel_out_completely(spark):
+    pairs = spark.range(50).selectExpr("id", "'lamp w' || id AS text")
+    embedded = encoders.hashing_encoder(1).embed(pairs, "text", "id")
+    assert set(tuples(embedded, F.abs(F.col("embedding")[0]))) == {(1,)}
+
+
 def test_each_content_is_embedded_once(spark, warehouse):
     def embed(descriptions, encoder):
         records = [{"service_request_id": text, "description": text} for text in descriptions]
         facts = staging.first_state(landed(spark, ("é", at(1), records)), REQUESTS)
         with warehouse.run() as run:
-            return corpus_jobs.embed_requests(run, facts, dimension=2, encoder=encoder)
+            return corpus_jobs.embed_requests(run, facts, encoder)
 
     def refuses_holes(text):
         return (
@@ -153,15 +187,15 @@ def test_each_content_is_embedded_once(spark, warehouse):
             .otherwise(F.lit([1.0, 0.0]))
         )
 
-    assert embed(["A hole", "a  HOLE"], None) == 1
-    assert embed(["A HOLE", "A lamp"], refuses_holes) == 1
+    assert embed(["A hole", "a  HOLE"], encoders.hashing_encoder(2)) == 1
+    assert embed(["A HOLE", "A lamp"], encoders.column_encoder("own", 2, refuses_holes)) == 1
     with pytest.raises(Exception, match="must return 2 numbers"):
-        embed(["A tree"], encoders.hashing_encoder(3))
-    stored = tuples(corpus_jobs.search_table(warehouse).read(), "emb_id", "text", "meta")
+        embed(["A tree"], replace(encoders.hashing_encoder(3), dimension=2))
+    stored = tuples(corpus_jobs.search_table(warehouse).read(), "emb_id", "text", "meta", "encoder")
     meta = '{"source_file":"é","district":null,"opened_date":null,"category":null}'
     assert [row[1:] for row in stored] == [
-        (" |  | A hole |  | ", meta),
-        (" |  | A lamp |  | ", meta),
+        (" |  | A hole |  | ", meta, "hashing-2"),
+        (" |  | A lamp |  | ", meta, "own"),
     ]
 
 

@@ -1,22 +1,45 @@
 """Properties of the physical plans on which behaviour at scale depends."""
 
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from recordflow.operators.encoders import hashing_encoder
+from recordflow.operators.grouping import distinct_rows
 from recordflow.operators.keys import absent_from, beside_stored
+from recordflow.plans import layers
+from recordflow.plans.corpus import embed_requests
+from recordflow.plans.evidence import EvidenceStore
 from recordflow.plans.vector_index import VectorIndex
 from recordflow.plans.word_index import WordIndex
 from recordflow.queries import accountability, dimensions, duplicates, search
-from recordflow.sources.csv_files import read_csv_files
+from recordflow.registry import REQUESTS
+from recordflow.sources.csv_files import csv_scan, read_csv_files
 from recordflow.sources.files import FileSet
-from tests.support import frame, settings, tuples, write_files
+from recordflow.sources.inputs import Inputs
+from recordflow.sources.json_files import read_json_files
+from tests.support import NO_BROADCASTS, at, frame, landed, plan_of, settings, tuples, write_files
 
 
-def plan_of(rows):
-    with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):
-        return rows._jdf.queryExecution().executedPlan().toString()
+@pytest.fixture
+def exchanges(spark, monkeypatch):
+    """With broadcasts off, the keys and the columns of each hash exchange of every Parquet write."""
+    found, write = [], DataFrameWriter.parquet
+
+    def recording_write(writer, *arguments, **options):
+        plan = spark._jvm.PythonSQLUtils.explainString(writer._df._jdf.queryExecution(), "formatted")
+        pattern = r"Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\((.*), \d+\)"
+        for columns, keys in re.findall(pattern, plan):
+            found.append(tuple(set(re.findall(r"(\w+)#", names)) for names in (keys, columns)))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+    with settings(spark, NO_BROADCASTS):
+        yield found
 
 
 @pytest.mark.parametrize(
@@ -50,11 +73,38 @@ def test_the_dataset_filter_reaches_the_archive_scan(spark, data_dir):
     )
 
 
-def test_csv_records_are_neither_shuffled_nor_sent_to_python(spark, tmp_path):
-    files = FileSet(spark, write_files(tmp_path, {"a.csv": "x\n1\n"}))
-    assert not re.search(
-        "hashpartitioning|Python|MapInArrow", plan_of(read_csv_files(files).records)
-    )
+def test_small_csv_files_are_neither_shuffled_nor_sent_to_python(spark, tmp_path):
+    plan = plan_of(csv_scan(FileSet(spark, write_files(tmp_path, {"a.csv": "x\n1\n"}))))
+    assert not re.search("Exchange|Join|Python|MapInArrow", plan)
+    assert plan.count("FileScan") == 1
+
+
+@pytest.mark.parametrize("read", [read_csv_files, read_json_files])
+def test_no_records_are_exchanged_by_their_file_alone(spark, tmp_path, exchanges, read):
+    folder = write_files(tmp_path, {"large.json": "[{},\n" * 50 + "{}]", "small.json": "[{}]"})
+    read(FileSet(spark, folder, whole_file_bytes=100))
+    keys = [keys for keys, columns in exchanges if columns & {"piece", "values", "data"}]
+    assert keys and all(own - {"name", "source_file"} for own in keys)
+
+
+def test_rows_are_chosen_without_their_payload(spark, warehouse, exchanges):
+    landing = landed(spark, ("a", at(1), [{"service_request_id": "1", "description": "lamp"}]))
+    documents = frame(spark, {"name": "string", "content": "binary"}, [("a", b"minutes")])
+    with warehouse.run() as run:
+        for _ in range(2):
+            layers.load_landed(run, REQUESTS, landing)
+            embed_requests(run, warehouse.core(REQUESTS).read(), hashing_encoder(2))
+            EvidenceStore(warehouse).archive(run, "now", documents)
+    payload = {"data", "description", "text", "content"}
+    assert {frozenset(keys) for keys, columns in exchanges if columns & payload} == {
+        frozenset(["_place"])
+    }
+
+
+def test_only_archive_rows_with_a_repeated_key_are_compared(spark, data_dir):
+    plan = plan_of(distinct_rows(Inputs(spark, data_dir)["archive_landing"], ["source_file"]))
+    unique, repeated = plan.split("HashAggregate", 1)
+    assert "LeftAnti" in unique and "hashpartitioning" not in unique and "LeftSemi" in repeated
 
 
 def test_a_large_file_is_never_opened_whole(spark, tmp_path):
@@ -84,3 +134,21 @@ def test_index_searches_read_only_their_terms_and_lists(spark, warehouse):
     assert "In(term, [dark,lamp])" in plan_of(words.search(query))
     nearest = vectors.search(query, probes=1, min_vectors=1)
     assert re.search(r"PartitionFilters: \[[^\]]*list_id", plan_of(nearest))
+
+    # Made unreadable on purpose: a search that opened the other list's file would fail.
+    [(other,)] = tuples(vectors.lists.read().where("emb_id = 2"), "list_id")
+    for file in Path(vectors.lists.path).glob(f"*/list_id={other}/*.parquet"):
+        file.write_bytes(b"damaged")
+    assert tuples(vectors.search(query, probes=1, min_vectors=1), "emb_id") == [(1,)]
+
+
+def test_each_file_of_the_word_index_has_its_own_range_of_terms(spark, warehouse):
+    corpus = spark.range(0, 2000, 1, 4).selectExpr("id AS emb_id", "'common w' || id % 500 AS text")
+    words = WordIndex(warehouse)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        with warehouse.run() as run:
+            words.add(run, corpus)
+    files = Path(words.postings.path).glob("*/*.parquet")
+    ranges = [pq.read_metadata(file).row_group(0).column(0).statistics for file in files]
+    holding = {term: sum(r.min <= term <= r.max for r in ranges) for term in ("common", "w250")}
+    assert len(ranges) == 8 and holding["common"] >= 3 and 1 <= holding["w250"] <= 2
