@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recordflow.operators.grouping import look_up
+
 
 def hash_documents(documents: DataFrame) -> DataFrame:
     """``(doc_path, byte_length, sha256, content)`` for each ``(name, content)``."""
@@ -30,12 +32,12 @@ def compare_manifests(previous: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
-def with_receipts(findings: DataFrame, comparison: DataFrame) -> DataFrame:
+def with_receipts(findings: DataFrame, comparison: DataFrame, row_id: str) -> DataFrame:
     """Add each ``source_file``'s status and last known hash, and whether it is ``verifiable``."""
     documents = comparison.selectExpr(
         "doc_path AS source_file",
         "status AS doc_status",
         "coalesce(sha256, previous_sha256) AS sha256",
     )
-    cited = findings.join(documents, "source_file", "left").fillna({"doc_status": "unknown"})
+    cited = look_up(findings, documents, ["source_file"], row_id).fillna({"doc_status": "unknown"})
     return cited.withColumn("verifiable", F.col("doc_status").isin("unchanged", "new"))

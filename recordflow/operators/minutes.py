@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from recordflow.execution import evaluate_once, materialize
 from recordflow.functions.text import strip_white_space
 from recordflow.functions.values import parse_iso_date
-from recordflow.operators.grouping import running_totals
+from recordflow.operators.grouping import look_up, running_totals
 
 ROLL_CALL = ("ayes", "noes", "absent", "excused")
 
@@ -19,6 +19,8 @@ _KEYWORD_LINE = rf"(?is)^(?:(meeting|file) ([^ :]+)|(action|{'|'.join(ROLL_CALL)
 # A window sees this many lines of a document at most.
 _BLOCK_LINES = 100_000
 
+_ITEM = ["doc_path", "line_no"]
+
 
 def item_lines(lines: DataFrame, block_lines: int = _BLOCK_LINES) -> DataFrame:
     """The keyword lines among ``(name, line_no, line)`` that belong to an agenda item.
@@ -45,9 +47,9 @@ def item_lines(lines: DataFrame, block_lines: int = _BLOCK_LINES) -> DataFrame:
     return carried.where("line_no > coalesce(meeting.at, 0)").drop("block")
 
 
-def agenda_items(lines_of_items: DataFrame, files: DataFrame) -> DataFrame:
-    """One row per item: its meeting, last action and roll call, and whether its file is known."""
-    items = lines_of_items.groupBy("doc_path", "line_no", "meeting").agg(
+def agenda_items(lines_of_items: DataFrame) -> DataFrame:
+    """One row per item, with its meeting, last action and roll call."""
+    items = lines_of_items.groupBy(*_ITEM, "meeting").agg(
         F.expr("max(value) FILTER (WHERE keyword = 'file') AS file_no"),
         F.expr("max(rest) FILTER (WHERE keyword = 'file') AS title"),
         *(
@@ -55,7 +57,7 @@ def agenda_items(lines_of_items: DataFrame, files: DataFrame) -> DataFrame:
             for keyword in ("action", *ROLL_CALL)
         ),
     )
-    return items.join(files.selectExpr("file_no", "true AS known"), "file_no", "left").select(
+    return items.select(
         "doc_path",
         F.col("line_no").cast("int"),
         parse_iso_date("meeting.value").alias("meeting_date"),
@@ -63,26 +65,40 @@ def agenda_items(lines_of_items: DataFrame, files: DataFrame) -> DataFrame:
         "file_no",
         "title",
         F.lower("action").alias("action_taken"),
-        F.isnotnull("known").alias("known_file"),
         *(F.array_remove(F.split(part, r"\s*,\s*"), "").alias(part) for part in ROLL_CALL),
     )
 
 
-def trace_roll_calls(votes: DataFrame, items: DataFrame) -> DataFrame:
-    """Look up each roll call of the settled votes among the items of the minutes that it cites.
+def with_known_file(items: DataFrame, files: DataFrame) -> DataFrame:
+    """Add ``known_file``: whether an item's number is that of a legislative file."""
+    known = files.selectExpr("file_no", "true AS known_file")
+    found = look_up(items.withColumn("_place", F.struct(*_ITEM)), known, ["file_no"], "_place")
+    return found.fillna({"known_file": False}).select(*items.columns, "known_file")
+
+
+def trace_roll_calls(votes: DataFrame, items: DataFrame, documents: DataFrame) -> DataFrame:
+    """Look up each roll call of the settled votes in the minutes that it cites, by their ``name``.
 
-    ``finding`` is ``confirmed`` if the file is on the agenda of that day's meeting, ``other_date``
-    if it is only elsewhere in the document, and ``not_found`` otherwise.
+    ``finding`` is the first that holds of:
+
+    - ``confirmed``: the file is on the agenda of that day's meeting;
+    - ``undated``: it is on an agenda without a readable date, which may be that day's;
+    - ``other_date``: it is only on the agendas of other days;
+    - ``not_found``: the document does not list it;
+    - ``document_missing``: there is no such document to look in.
     """
     cited = ["source_file", "file_no"]
     listed = items.selectExpr("doc_path AS source_file", "file_no", "meeting_date AS vote_date")
     listed = materialize(listed.distinct())
+    elsewhere = listed.groupBy(*cited).agg(
+        F.expr("if(bool_or(vote_date IS NULL), 'undated', 'other_date') AS elsewhere")
+    )
+    present = documents.selectExpr("name AS source_file", "'not_found' AS unlisted")
+    roll_calls = votes.groupBy(*cited, "vote_date").agg(F.count("*").alias("votes"))
+    finding = "coalesce(on_the_day, elsewhere, unlisted, 'document_missing') AS finding"
     return (
-        votes.groupBy(*cited, "vote_date")
-        .agg(F.count("*").alias("votes"))
+        look_up(roll_calls, present, ["source_file"], "file_no")
         .join(listed.selectExpr("*", "'confirmed' AS on_the_day"), [*cited, "vote_date"], "left")
-        .join(listed.selectExpr(*cited, "'other_date' AS elsewhere").distinct(), cited, "left")
-        .selectExpr(
-            *cited, "vote_date", "votes", "coalesce(on_the_day, elsewhere, 'not_found') AS finding"
-        )
+        .join(elsewhere, cited, "left")
+        .selectExpr(*cited, "vote_date", "votes", finding)
     )

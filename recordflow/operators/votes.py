@@ -11,7 +11,7 @@ from recordflow.execution import evaluate_once
 from recordflow.functions.text import trim_to_null
 from recordflow.functions.values import parse_date
 from recordflow.operators import history
-from recordflow.operators.grouping import first_per_key
+from recordflow.operators.grouping import first_per_key, look_up
 
 # The words that minutes use for a vote, and what each means.
 VOTE_WORDS = {
@@ -69,7 +69,7 @@ def settle_votes(read: DataFrame, files: DataFrame) -> DataFrame:
     )
     votes = first_per_key(sound, VOTE_KEY, ["staleness", "vote", "source_file"])
     about = files.select("file_no", "committee", _label("subject"), "introduced_date")
-    return votes.join(about, "file_no", "left").select(
+    return look_up(votes, about, ["file_no"], "vote_date").select(
         *VOTE_KEY, "vote", "committee", "subject", "introduced_date", "source_file"
     )
 
@@ -134,6 +134,51 @@ def committee_waits(votes: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def legislation_trail(files: DataFrame, items: DataFrame, votes: DataFrame) -> DataFrame:
+    """Each file with its hearings among the dated agenda items, and its latest roll call's tally.
+
+    Items are first reduced to hearings and votes to days, so a busy file costs no more.
+    """
+    last_item = F.struct("meeting_date", "doc_path", "line_no", "committee", "action_taken")
+    is_deferral = F.col("action_taken").isin("continued", "tabled")
+    heard = (
+        items.where("meeting_date IS NOT NULL")
+        .groupBy("file_no", "meeting_date", "committee")
+        .agg(F.bool_or(is_deferral).alias("deferred"), F.max(last_item).alias("item"))
+        .groupBy("file_no")
+        .agg(
+            F.count("*").alias("hearings"),
+            F.count_if("deferred").alias("deferrals"),
+            F.max("item").alias("item"),
+        )
+    )
+    tally = ("ayes", "noes", "absences", "excused")
+    voted = (
+        votes.groupBy("file_no", "vote_date")
+        .agg(*behavior_measures())
+        .groupBy("file_no")
+        .agg(F.count("*").alias("roll_calls"), F.max(F.struct("vote_date", *tally)).alias("call"))
+    )
+    days = F.datediff(F.greatest("item.meeting_date", "call.vote_date"), "introduced_date")
+    return (
+        files.join(heard, "file_no", "left")
+        .join(voted, "file_no", "left")
+        .select(
+            "file_no",
+            "hearings",
+            "deferrals",
+            F.col("item.meeting_date").alias("last_heard"),
+            F.col("item.committee").alias("last_committee"),
+            F.col("item.action_taken").alias("last_action"),
+            "roll_calls",
+            F.col("call.vote_date").alias("last_vote_date"),
+            *(f"call.{name}" for name in tally),
+            F.when(days >= 0, days).alias("days_in_process"),
+        )
+        .fillna(0, ["hearings", "deferrals", "roll_calls", *tally])
+    )
+
+
 def with_standing_position(votes: DataFrame, positions: DataFrame) -> DataFrame:
     """Add the last earlier ``stance`` on the subject, and whether the vote ``contradicts`` it.
 

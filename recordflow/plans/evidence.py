@@ -8,15 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordflow import paths
-from recordflow.execution import cached, materialize, observed
+from recordflow.execution import cached, observed
 from recordflow.operators import minutes
-from recordflow.operators.evidence import hash_documents
-from recordflow.operators.grouping import first_per_key
-from recordflow.operators.keys import absent_from
+from recordflow.operators.evidence import compare_manifests, hash_documents
+from recordflow.operators.keys import absent_from, fetch_chosen, first_of_absent_keys
+from recordflow.operators.quality import DataQualityError
 from recordflow.plans.warehouse import Run, Warehouse
 from recordflow.registry import DATASETS
 from recordflow.schemas import Schema
-from recordflow.sources.pdf_files import PageReader, page_lines, pdf_pages, simple_pages
 
 MANIFEST: Schema = {"doc_path": "string", "byte_length": "bigint", "sha256": "string"}
 STORED_CONTENTS: Schema = {
@@ -30,9 +29,17 @@ SIGHTINGS: Schema = {"snapshot": "string", "doc_path": "string", "sha256": "stri
 
 
 def record_manifest(run: Run, snapshot: str, documents: DataFrame) -> DataFrame:
-    """Store and return the hashes of a snapshot's documents. A stored manifest never changes."""
+    """Store and return the hashes of a snapshot's documents.
+
+    A stored manifest never changes. Recording other documents under its name is an error.
+    """
     manifests = run.warehouse.table("evidence/manifests", MANIFEST)
     hashes = hash_documents(documents).drop("content").hint("rebalance", "doc_path")
+    if snapshot in manifests.tags():
+        compared = compare_manifests(manifests.read_tag(snapshot), hashes)
+        if first := compared.where("status != 'unchanged'").orderBy("doc_path").first():
+            change = f"{first['doc_path']} is {first['status']}"
+            raise DataQualityError(f"The manifest {snapshot!r} is already recorded, and {change}")
     written = manifests.append(hashes, tag=snapshot)
     run.log("evidence", "manifest", detail=snapshot, rows_inserted=written["rows"])
     return manifests.read_tag(snapshot)
@@ -48,14 +55,14 @@ class EvidenceStore:
     def archive(self, run: Run, snapshot: str, documents: DataFrame) -> int:
         """Store the new contents among a snapshot's documents, and note where each was seen."""
         with cached(hash_documents(documents).withColumn("snapshot", F.lit(snapshot))) as seen:
-            distinct = first_per_key(seen, self.contents.key, ["doc_path"])
-            new = absent_from(distinct, self.contents.read(), self.contents.key)
+            stored = self.contents.read()
+            new = fetch_chosen(seen, first_of_absent_keys(seen, stored, ["sha256"], ["doc_path"]))
             new = new.withColumnsRenamed({"snapshot": "first_snapshot", "doc_path": "first_path"})
-            stored = self.contents.append(new)["rows"]
+            added = self.contents.append(new)["rows"]
             sighted = absent_from(seen, self.sightings.read(), self.sightings.key)
             self.sightings.append(sighted.drop("content").hint("rebalance", "doc_path"))
-        run.log("evidence", "archive", detail=snapshot, rows_inserted=stored)
-        return stored
+        run.log("evidence", "archive", detail=snapshot, rows_inserted=added)
+        return added
 
     def verified_index(self) -> DataFrame:
         """Each content with its ``sightings``, ``verified`` by hashing the stored bytes."""
@@ -73,20 +80,9 @@ def tabulate_minutes(run: Run, lines: DataFrame, vote_files: DataFrame) -> DataF
     """
     spec = DATASETS["minutes"]
     drop_folder = f"{run.warehouse.root}/outbox/{run.at:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    items, observation = observed(minutes.agenda_items(minutes.item_lines(lines), vote_files))
+    items = minutes.with_known_file(minutes.agenda_items(minutes.item_lines(lines)), vote_files)
+    items, observation = observed(items)
     items.write.json(f"{drop_folder}/{spec.raw_dir}", ignoreNullFields=False)
     run.log(spec.name, "outbox", detail=drop_folder, rows_inserted=observation.get["rows"])
     reader = run.warehouse.spark.read.schema(items.schema)
     return reader.json(paths.escape_glob(f"{drop_folder}/{spec.raw_dir}"))
-
-
-def tabulate_pdf_minutes(
-    run: Run, documents: DataFrame, vote_files: DataFrame, read_pages: PageReader = simple_pages
-) -> DataFrame:
-    """Tabulate minutes that are PDF files. Those without readable text are logged as failed."""
-    pages = materialize(pdf_pages(documents, read_pages))
-    report = pages.selectExpr(
-        "name AS source_file", "problem", "if(problem IS NULL, 'extracted', 'failed') AS status"
-    )
-    run.warehouse.file_log().append(run.stamp(report, "run_at", dataset="minutes"))
-    return tabulate_minutes(run, page_lines(pages), vote_files)

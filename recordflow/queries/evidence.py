@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.operators import evidence, minutes
+from recordflow.operators import evidence, minutes, staging, votes
+from recordflow.plans import layers
 from recordflow.plans.evidence import EvidenceStore, record_manifest, tabulate_minutes
-from recordflow.queries.accountability import votes_with_stance, settled_votes
+from recordflow.queries.accountability import settled_votes, votes_with_stance
 from recordflow.queries.workspace import new_warehouse
+from recordflow.registry import DATASETS
 from recordflow.sources.files import FileSet
 from recordflow.sources.inputs import Inputs
 
@@ -42,7 +46,7 @@ def evidence_store_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def contradiction_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back each contradicting vote with the hash of its minutes, and say if they are intact."""
     contradictions = votes_with_stance(Inputs(spark, data_dir)).where("contradicts")
-    cited = evidence.with_receipts(contradictions, evidence_manifest(spark, data_dir))
+    cited = evidence.with_receipts(contradictions, evidence_manifest(spark, data_dir), "file_no")
     return cited.select(
         "supervisor_id", "file_no", "vote_date", "source_file", "doc_status", "sha256", "verifiable"
     )
@@ -52,15 +56,41 @@ def minutes_tabulation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the current minutes into one JSON record per agenda item, ready for landing."""
     inputs = Inputs(spark, data_dir)
     with new_warehouse(inputs, "minutes").run() as run:
-        items = tabulate_minutes(run, _current_lines(inputs), inputs["vote_files"])
+        items = tabulate_minutes(run, _current_minutes(inputs).lines(), inputs["vote_files"])
     return items.drop("title", *minutes.ROLL_CALL)
 
 
 def roll_call_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that each tabulated roll call stands in the current minutes that it cites."""
     inputs = Inputs(spark, data_dir)
-    items = minutes.agenda_items(minutes.item_lines(_current_lines(inputs)), inputs["vote_files"])
-    return minutes.trace_roll_calls(settled_votes(inputs), items)
+    documents = _current_minutes(inputs)
+    items = minutes.agenda_items(minutes.item_lines(documents.lines()))
+    return minutes.trace_roll_calls(settled_votes(inputs), items, documents.listing())
+
+
+def legislation_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each legislative file through its hearings to the tally of its latest roll call."""
+    inputs = Inputs(spark, data_dir)
+    items = minutes.agenda_items(minutes.item_lines(_current_minutes(inputs).lines()))
+    return votes.legislation_trail(inputs["vote_files"], items, settled_votes(inputs))
+
+
+def minutes_files_to_core(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load both snapshots of the minutes to one fact per hearing, tied to its document's hash."""
+    inputs, spec = Inputs(spark, data_dir), DATASETS["hearings"]
+    warehouse = new_warehouse(inputs, spec.name, "vote_files")
+    drop_folder = inputs.drop_folder("evidence")
+    for snapshot in SNAPSHOTS:
+        registry = {spec.name: replace(spec, raw_dir=f"evidence/{snapshot}")}
+        layers.load_dataset(warehouse, spec.name, drop_folder, dry_run=False, registry=registry)
+    landed = staging.typed_records(warehouse.landing(spec).read(), spec)
+    mentions = landed.groupBy(*spec.business_key).agg(
+        F.count("*").alias("landed_rows"),
+        F.bool_or(F.col("file_path").startswith("evidence/current/")).alias("still_listed"),
+    )
+    facts = warehouse.core(spec).read().select(*spec.fields)
+    facts = facts.withColumn("line_no", F.col("line_no").cast("int"))
+    return facts.join(mentions, list(spec.business_key))
 
 
 def _snapshots(inputs: Inputs) -> dict[str, DataFrame]:
@@ -71,6 +101,6 @@ def _snapshots(inputs: Inputs) -> dict[str, DataFrame]:
     }
 
 
-def _current_lines(inputs: Inputs) -> DataFrame:
+def _current_minutes(inputs: Inputs) -> FileSet:
     folder = "evidence/current"
-    return FileSet(inputs.spark, f"{inputs.drop_folder(folder)}/{folder}").lines()
+    return FileSet(inputs.spark, f"{inputs.drop_folder(folder)}/{folder}")

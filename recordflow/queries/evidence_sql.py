@@ -27,22 +27,25 @@ lines AS (
            split_part(split_part(line, ':', 1), ' ', 2) AS value,
            {stripped("line[strpos(line, ':') + 1:]")} AS rest
     FROM (SELECT doc_path, unnest(parts) AS raw_line, generate_subscripts(parts, 1)::INT AS line_no
-          FROM (SELECT doc_path, string_split(file_text, chr(10)) AS parts
-                FROM papers WHERE snapshot = 'current'))),
+          FROM (SELECT file_path AS doc_path, string_split(file_text, chr(10)) AS parts
+                FROM papers))),
 sections AS (
     SELECT *, count(*) FILTER (keyword IN ('meeting', 'file'))
               OVER (PARTITION BY doc_path ORDER BY line_no) AS section
     FROM lines),
-items AS (
-    SELECT i.doc_path, i.line_no, {as_iso_date("m.value")} AS meeting_date, m.rest AS committee,
-           i.value AS file_no,
+all_items AS (
+    SELECT i.doc_path AS file_path, i.line_no, {as_iso_date("m.value")} AS meeting_date,
+           m.rest AS committee, i.value AS file_no,
            (SELECT lower(arg_max(a.rest, a.line_no)) FROM sections a
             WHERE a.doc_path = i.doc_path AND a.section = i.section AND a.keyword = 'action'
            ) AS action_taken,
            i.value IN (SELECT file_no FROM vote_files) AS known_file
     FROM (FROM sections WHERE keyword = 'file') i
     ASOF LEFT JOIN (FROM lines WHERE keyword = 'meeting') m
-      ON m.doc_path = i.doc_path AND i.line_no > m.line_no)"""
+      ON m.doc_path = i.doc_path AND i.line_no > m.line_no),
+items AS (
+    SELECT doc_path, all_items.* EXCLUDE (file_path)
+    FROM all_items JOIN papers USING (file_path) WHERE snapshot = 'current')"""
 
 MANIFEST_CHANGES = f"WITH {_DOCUMENT_TABLES} SELECT * FROM manifest"
 
@@ -65,8 +68,49 @@ AGENDA_ITEMS = f"WITH {_ITEM_TABLES} SELECT * FROM items"
 
 TRACED_ROLL_CALLS = f"""
 WITH {VOTE_TABLES}, {_ITEM_TABLES}
-SELECT *, (SELECT CASE WHEN bool_or(meeting_date = vote_date) THEN 'confirmed'
-                       WHEN count(*) > 0 THEN 'other_date' ELSE 'not_found' END
-           FROM items WHERE doc_path = source_file AND items.file_no = r.file_no) AS finding
+SELECT *, coalesce((SELECT CASE WHEN bool_or(meeting_date = vote_date) THEN 'confirmed'
+                                WHEN bool_or(meeting_date IS NULL) THEN 'undated'
+                                WHEN count(*) > 0 THEN 'other_date' END
+                    FROM items WHERE doc_path = source_file AND items.file_no = r.file_no),
+                   if(source_file IN (SELECT doc_path FROM papers WHERE snapshot = 'current'),
+                      'not_found', 'document_missing')) AS finding
 FROM (SELECT source_file, file_no, vote_date, count(*) AS votes FROM votes GROUP BY ALL) r
 """
+
+FILE_TRAILS = f"""
+WITH {VOTE_TABLES}, {_ITEM_TABLES},
+heard AS (
+    SELECT file_no, count(DISTINCT (meeting_date, committee)) AS hearings,
+           count(DISTINCT (meeting_date, committee))
+               FILTER (action_taken IN ('continued', 'tabled')) AS deferrals,
+           max(meeting_date) AS last_heard,
+           last(committee ORDER BY meeting_date, doc_path, line_no) AS last_committee,
+           last(action_taken ORDER BY meeting_date, doc_path, line_no) AS last_action
+    FROM items WHERE meeting_date IS NOT NULL GROUP BY file_no),
+voted AS (
+    SELECT file_no, count(DISTINCT vote_date) AS roll_calls, max(vote_date) AS last_vote_date,
+           count(*) FILTER (is_last AND vote = 'aye') AS ayes,
+           count(*) FILTER (is_last AND vote = 'no') AS noes,
+           count(*) FILTER (is_last AND vote = 'absent') AS absences,
+           count(*) FILTER (is_last AND vote = 'excused') AS excused
+    FROM (SELECT *, vote_date = max(vote_date) OVER (PARTITION BY file_no) AS is_last FROM votes)
+    GROUP BY file_no)
+SELECT file_no, coalesce(hearings, 0) AS hearings, coalesce(deferrals, 0) AS deferrals,
+       last_heard, last_committee, last_action, coalesce(roll_calls, 0) AS roll_calls,
+       last_vote_date, coalesce(ayes, 0) AS ayes, coalesce(noes, 0) AS noes,
+       coalesce(absences, 0) AS absences, coalesce(excused, 0) AS excused,
+       if(greatest(last_heard, last_vote_date) >= introduced_date,
+          greatest(last_heard, last_vote_date) - introduced_date, NULL)::INT AS days_in_process
+FROM vote_files LEFT JOIN heard USING (file_no) LEFT JOIN voted USING (file_no)
+"""
+
+HEARING_FACTS = f"""
+WITH {_ITEM_TABLES}
+SELECT file_no, meeting_date, committee, action_taken, file_path, line_no, sha256,
+       count(*) OVER hearing AS landed_rows,
+       bool_or(snapshot = 'current') OVER hearing AS still_listed
+FROM all_items JOIN papers USING (file_path)
+WHERE meeting_date IS NOT NULL AND known_file
+WINDOW hearing AS (PARTITION BY file_no, meeting_date, committee)
+QUALIFY row_number() OVER (hearing ORDER BY snapshot DESC, file_path, line_no) = 1
+"""

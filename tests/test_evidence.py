@@ -1,22 +1,16 @@
 """Manifests, the evidence store and minutes, on documents that are made up for the tests."""
 
 import hashlib
-import zlib
 from datetime import date
 
 import pytest
 
 from recordflow import schemas
 from recordflow.operators import evidence, minutes
+from recordflow.operators.quality import DataQualityError
 from recordflow.plans import layers
-from recordflow.plans.evidence import (
-    EvidenceStore,
-    record_manifest,
-    tabulate_minutes,
-    tabulate_pdf_minutes,
-)
+from recordflow.plans.evidence import EvidenceStore, record_manifest, tabulate_minutes
 from recordflow.registry import DATASETS
-from recordflow.sources.pdf_files import simple_pages
 from tests.support import frame, tuples
 
 DOCUMENTS = {"name": "string", "content": "binary"}
@@ -36,18 +30,6 @@ Meeting 2024-02-30: Undated
 Action: after the meeting line
 File 9A: Last"""
 
-PAGES = [
-    rb"BT /F1 9 Tf 1 0 0 1 36 700 Tm (Meeting 2024-03-05: Caf\351) Tj 90 0 Td ( \(A\) (B)) Tj "
-    rb"0 -12 Td [(Fi) 15 (le) -250 <323A>] TJ ET",
-    b"BT (- page 2 -) Tj (Action: Passed) ' T* (Absent: Bo Birch) Tj ET",
-]
-
-
-def pdf(*streams):
-    return b"%PDF-1.4\n" + b"".join(
-        b"stream\n%b\nendstream\n" % part for part in streams
-    ) + b"%%EOF\n"
-
 
 @pytest.fixture
 def vote_files(spark):
@@ -65,7 +47,9 @@ def test_manifests_compare_by_content_and_never_change(spark, warehouse):
     after = frame(spark, DOCUMENTS, [("same", b""), ("edited", b"ba"), ("to/moved", b"m")])
     with warehouse.run() as run:
         record_manifest(run, "before", before)
-        manifests = [record_manifest(run, name, after) for name in ("before", "after")]
+        with pytest.raises(DataQualityError, match="edited is changed"):
+            record_manifest(run, "before", after)
+        manifests = record_manifest(run, "before", before), record_manifest(run, "after", after)
     assert tuples(evidence.compare_manifests(*manifests), "doc_path", "status", "byte_length") == [
         ("edited", "changed", 2),
         ("moved", "missing", None),
@@ -98,13 +82,14 @@ def test_the_store_keeps_each_content_once_and_notices_damage(spark, warehouse):
 
 @pytest.mark.parametrize("block_lines", [2, 1000])
 def test_items_get_their_meeting_and_last_action(lines, vote_files, block_lines):
-    items = minutes.agenda_items(minutes.item_lines(lines, block_lines), vote_files)
+    items = minutes.agenda_items(minutes.item_lines(lines, block_lines))
+    items = minutes.with_known_file(items, vote_files)
     meeting = (date(2024, 3, 5), "Land: and Homes")
     assert tuples(items.drop("doc_path", "title", "absent", "excused")) == [
-        (2, None, None, "1", None, False, None, None),
-        (5, *meeting, "2", "put to a vote", True, ["Ana Alder", "Bo Birch"], []),
-        (11, *meeting, "2", None, True, None, None),
-        (14, None, "Undated", "9A", None, False, None, None),
+        (2, None, None, "1", None, None, None, False),
+        (5, *meeting, "2", "put to a vote", ["Ana Alder", "Bo Birch"], [], True),
+        (11, *meeting, "2", None, None, None, True),
+        (14, None, "Undated", "9A", None, None, None, False),
     ]
 
 
@@ -114,30 +99,3 @@ def test_tabulated_items_can_be_loaded_as_a_dataset(warehouse, lines, vote_files
     layers.load_dataset(warehouse, "minutes", run.entries[0]["detail"], dry_run=False)
     spec = DATASETS["minutes"]
     assert tuples(warehouse.core(spec).read(), *spec.fields) == tuples(items, *spec.fields)
-
-
-def test_page_text_follows_the_baseline():
-    assert simple_pages(pdf(PAGES[0], b"0 0 m 9 9 l S", zlib.compress(PAGES[1]))) == [
-        "Meeting 2024-03-05: Café (A) (B)\nFile 2:",
-        "- page 2 -\nAction: Passed\nAbsent: Bo Birch",
-    ]
-
-
-def test_pdf_items_span_pages_and_unreadable_files_are_reported(spark, warehouse, vote_files):
-    documents = [
-        ("good", pdf(*PAGES)),
-        ("scan", pdf(b"/Im1 Do")),
-        ("cut", pdf(*PAGES)[:99]),
-        ("empty", b""),
-    ]
-    with warehouse.run() as run:
-        items = tabulate_pdf_minutes(run, frame(spark, DOCUMENTS, documents), vote_files)
-    assert tuples(items, "doc_path", "file_no", "action_taken", "absent") == [
-        ("good", "2", "passed", ["Bo Birch"])
-    ]
-    assert dict(tuples(warehouse.file_log().read(), "source_file", "problem")) == {
-        "good": None,
-        "scan": "no text",
-        "cut": "not a complete PDF file",
-        "empty": "not a complete PDF file",
-    }

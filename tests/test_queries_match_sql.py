@@ -42,6 +42,7 @@ EXPECTED = {
     archives.permits_latest_merge: archives_sql.CURRENT_PERMITS,
     archives.requests_stream_district_counts: archives_sql.REQUEST_COUNTS,
     dimensions.seed_dimensions: dimensions_sql.SEEDED_MEMBERS,
+    dimensions.evictions_fact_import: dimensions_sql.IMPORT_OUTCOMES,
     dimensions.evictions_star_enrich: dimensions_sql.ENRICHED_EVICTIONS,
     dimensions.evictions_supervisor_backfill: dimensions_sql.BACKFILLED_SUPERVISORS,
     dimensions.supervisor_history_build: dimensions_sql.OBSERVED_TERMS,
@@ -90,6 +91,8 @@ EXPECTED = {
     evidence.contradiction_receipts: evidence_sql.CONTRADICTIONS_WITH_RECEIPTS,
     evidence.minutes_tabulation: evidence_sql.AGENDA_ITEMS,
     evidence.roll_call_provenance: evidence_sql.TRACED_ROLL_CALLS,
+    evidence.legislation_trail: evidence_sql.FILE_TRAILS,
+    evidence.minutes_files_to_core: evidence_sql.HEARING_FACTS,
 }
 
 
