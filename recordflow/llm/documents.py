@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordflow import paths
+from recordflow.operators.numbering import row_hash
 from recordflow.schemas import Schema, ddl
 
 DOCUMENTS: Schema = {
@@ -45,11 +46,6 @@ def ids_and_texts(docs: DataFrame, *others: Column) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), or_empty().alias("text"), *others)
 
 
-def row_hash(row: Column) -> Column:
-    """A hash of a struct of any types. It is the last tie-break between otherwise equal rows."""
-    return F.xxhash64(row.cast("string"))
-
-
 def unpack(packed: DataFrame, added: Mapping[str, Column]) -> DataFrame:
     """The fields of the struct ``row``, and the added columns in place of any of the same name.
 

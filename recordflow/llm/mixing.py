@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from recordflow.execution import literal_rows
 from recordflow.llm.documents import unpack
-from recordflow.llm.numbering import number_rows, quotient
+from recordflow.operators.numbering import number_rows, quotient
 
 # One period is broadcast, and so is one row per source. These bound both.
 MAX_PERIOD = 1_000_000

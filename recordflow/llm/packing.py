@@ -18,8 +18,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from recordflow.execution import materialize, ship_to_executors
 from recordflow.llm.batches import bounded_slices, to_batch
 from recordflow.llm.documents import ids_and_texts, unpack
-from recordflow.llm.numbering import number_rows, quotient
 from recordflow.llm.tokenizers import Tokenizer
+from recordflow.operators.numbering import number_rows, quotient
 
 ship_to_executors(__name__)
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.llm.documents import unpack
-from recordflow.llm.numbering import number_rows, quotient
+from recordflow.operators.numbering import number_rows, quotient
 
 
 class FeistelPermutation:

@@ -62,9 +62,5 @@ def assert_columns_kept(result: DataFrame, given: DataFrame, *replaced: str) ->
     assert bag(result, *kept) <= bag(given, *kept)
 
 
-def plan_of(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def _hashable(value):
     return tuple(value) if isinstance(value, list) else value

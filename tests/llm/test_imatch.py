@@ -6,12 +6,11 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
-from pyspark.sql import functions as F
 
 from recordflow.llm.documents import read_documents
 from recordflow.llm.imatch import HALVINGS, build_lexicon, likeness, with_fingerprint
-from tests.llm.samples import ODD_ROWS, assert_columns_kept, bag, documents, plan_of
-from tests.support import frame, tuples
+from tests.llm.samples import ODD_ROWS, assert_columns_kept, bag, documents
+from tests.support import frame, plan_of, tuples
 
 TERMS = [f"t{number}" for number in range(600)]
 

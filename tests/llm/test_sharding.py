@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from recordflow.llm import queries
 from recordflow.llm.sharding import FeistelPermutation, row_number_at, shard_documents, write_shards
-from tests.llm.samples import ODD_ROWS, assert_columns_kept, bag, plan_of
-from tests.support import rows_of, tuples
+from tests.llm.samples import ODD_ROWS, assert_columns_kept, bag
+from tests.support import plan_of, rows_of, tuples
 
 
 def assert_even_and_gapless(places, shards):

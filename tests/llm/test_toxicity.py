@@ -5,7 +5,6 @@ import random
 import zlib
 from collections import Counter
 
-import numpy as np
 import pytest
 
 from recordflow.llm import queries
