@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordflow.execution import literal_rows, materialize
+from recordflow.execution import materialize
 
 
 def quotient(value: Column, divisor: Column | int) -> Column:
@@ -47,13 +48,12 @@ def number_rows(
         .withColumn("range", F.spark_partition_id())
     )
 
-    # One row per shuffle partition comes to the driver and is broadcast.
+    # One row per shuffle partition is collected and broadcast.
     totals = sorted(ranges.groupBy("range").agg(F.sum("size")).collect())
     starts = list(accumulate((total for _, total in totals), initial=0))
-    range_starts = literal_rows(
-        rows.sparkSession,
-        [{"range": name, "start": start} for (name, _), start in zip(totals, starts)],
-        {"range": "int", "start": "bigint"},
+    listed = json.dumps([{"range": name, "start": at} for (name, _), at in zip(totals, starts)])
+    range_starts = rows.sparkSession.range(1, numPartitions=1).select(
+        F.inline(F.from_json(F.lit(listed), "array<struct<range: int, start: bigint>>"))
     )
 
     so_far = Window.partitionBy("range").orderBy("key").rowsBetween(Window.unboundedPreceding, 0)
