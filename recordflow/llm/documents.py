@@ -46,6 +46,15 @@ def ids_and_texts(docs: DataFrame, *others: Column) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), or_empty().alias("text"), *others)
 
 
+def stored_order() -> Column:
+    """Sorts the rows of a table that Spark has written as they were when it wrote them.
+
+    Select it straight from the table. Readers take the files in an order of their own.
+    """
+    part = F.regexp_extract(F.input_file_name(), r"/part-(\d+)[^/]*$", 1).try_cast("bigint")
+    return F.struct(part, F.input_file_block_start(), F.monotonically_increasing_id())
+
+
 def unpack(packed: DataFrame, added: Mapping[str, Column]) -> DataFrame:
     """The fields of the struct ``row``, and the added columns in place of any of the same name.
 

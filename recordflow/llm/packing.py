@@ -7,13 +7,15 @@ Decomposition", 2024).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from recordflow.execution import materialize, ship_to_executors
 from recordflow.llm.batches import bounded_slices, to_batch
@@ -23,14 +25,8 @@ from recordflow.operators.numbering import number_rows, quotient
 
 ship_to_executors(__name__)
 
-_PIECES = pa.schema(
-    {
-        "doc_id": pa.int64(),
-        "start": pa.int64(),
-        "length": pa.int64(),
-        "doc_tokens": pa.int64(),
-        "token_ids": pa.binary(),
-    }
+_PIECE = pa.schema(
+    {"start": pa.int64(), "length": pa.int64(), "doc_tokens": pa.int64(), "token_ids": pa.binary()}
 )
 
 
@@ -42,48 +38,57 @@ def piece_lengths(tokens: int, max_length: int) -> list[int]:
 
 
 def split_documents(
-    docs: DataFrame, tokenizer: Tokenizer, end_id: int, max_length: int = 4096
+    docs: DataFrame,
+    tokenizer: Tokenizer,
+    end_id: int,
+    max_length: int = 4096,
+    carried: Sequence[Column] = (),
 ) -> DataFrame:
     """Encode each document, append ``end_id``, and cut the ids into power-of-two pieces.
 
-    Returns ``doc_id``, ``start`` (the document's ids before the piece), ``length``, ``doc_tokens``
-    and ``token_ids`` (little-endian ``uint32``). Every id lies in exactly one piece. A null or empty
-    text gives one piece with just ``end_id``, and a repeated row gives its pieces again. Other
-    columns are ignored. Nothing is shuffled.
+    Returns ``doc_id``, the ``carried`` columns, ``start`` (the document's ids before the piece),
+    ``length``, ``doc_tokens`` and ``token_ids`` (little-endian ``uint32``). Nothing is shuffled.
     """
     if max_length < 1 or max_length & (max_length - 1):
         raise ValueError(f"max_length must be a power of two, not {max_length}")
 
-    def pieces_of(batch: pa.RecordBatch) -> Iterator[tuple]:
-        for doc_id, ids in zip(batch["doc_id"].to_pylist(), tokenizer.encode(batch["text"])):
-            ids, start = np.append(ids, np.uint32(end_id)).astype("<u4"), 0
-            for length in piece_lengths(len(ids), max_length):
-                yield doc_id, start, length, len(ids), ids[start : start + length].tobytes()
-                start += length
+    def pieces_of(ids: np.ndarray) -> list[tuple]:
+        ids = np.append(ids, np.uint32(end_id)).astype("<u4")
+        bounds = pairwise(accumulate(piece_lengths(len(ids), max_length), initial=0))
+        return [(at, stop - at, len(ids), ids[at:stop].tobytes()) for at, stop in bounds]
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_slices(batches):
-            yield to_batch(list(pieces_of(batch)), _PIECES)
+            cut = list(map(pieces_of, tokenizer.encode(batch["text"])))
+            owners = batch.drop_columns("text").take(np.repeat(range(len(cut)), [*map(len, cut)]))
+            pieces = to_batch(list(chain.from_iterable(cut)), _PIECE)
+            names = owners.column_names + pieces.column_names
+            yield pa.record_batch(owners.columns + pieces.columns, names)
 
-    return ids_and_texts(docs).mapInArrow(split, from_arrow_schema(_PIECES))
+    texts = ids_and_texts(docs, *carried)
+    schema = StructType([*texts.drop("text").schema, *from_arrow_schema(_PIECE)])
+    return texts.mapInArrow(split, schema)
 
 
-def bucket_pieces(pieces: DataFrame, batch_tokens: int = 1 << 19, seed: int = 0) -> DataFrame:
+def bucket_pieces(
+    pieces: DataFrame, batch_tokens: int = 1 << 19, seed: int = 0, order: str | None = None
+) -> DataFrame:
     """Make each piece a sequence in the bucket of its length. The pieces keep their columns.
 
     Adds ``sequence_id`` (from 0 without gaps, longest bucket first), ``offset`` (0, as a piece fills
-    its sequence), ``slot`` (its place in the bucket, in an order shuffled by ``seed``) and ``batch``
-    (within the bucket, so that all batches but its last hold ``batch_tokens``). A large bucket is
-    numbered by many tasks, and the numbers do not depend on the partitioning.
+    its sequence), ``slot`` (its place in the bucket) and ``batch`` (within the bucket, so that all
+    batches but its last hold ``batch_tokens``). A bucket follows the column ``order``, or else is
+    shuffled by ``seed``. A large one is numbered by many tasks.
     """
     pieces = materialize(pieces)
-    order = [-F.col("length"), F.xxhash64(F.lit(seed), "doc_id", "start")]
-    numbered, _ = number_rows(pieces, order)
+    shuffled = F.xxhash64(F.lit(seed), "doc_id", "start")
+    within_bucket = [F.col(order), F.col("start")] if order else [shuffled]
+    numbered, _ = number_rows(pieces, [-F.col("length"), *within_bucket])
 
     # There is one bucket for each binary digit.
     longer = F.lit(0)
     for length, count in pieces.groupBy("length").count().collect():
-        longer += F.when(F.col("row.length") < length, count).otherwise(0)
+        longer += F.when(F.col("row.length") < length, F.lit(count).cast("bigint")).otherwise(0)
     slot = F.col("number") - longer
     added = {
         "sequence_id": F.col("number"),
@@ -95,10 +100,24 @@ def bucket_pieces(pieces: DataFrame, batch_tokens: int = 1 << 19, seed: int = 0)
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer: Tokenizer, end_id: int, max_length: int = 4096, seed: int = 0
+    docs: DataFrame,
+    tokenizer: Tokenizer,
+    end_id: int,
+    max_length: int = 4096,
+    order: Column | None = None,
 ) -> DataFrame:
-    """All documents as bucketed sequences: :func:`split_documents`, then :func:`bucket_pieces`."""
-    return bucket_pieces(split_documents(docs, tokenizer, end_id, max_length), seed=seed)
+    """All documents as bucketed sequences: :func:`split_documents`, then :func:`bucket_pieces`.
+
+    Each bucket keeps the documents' ``order`` if one is given. Every id lies in exactly one piece,
+    however long the text. A null or empty text gives one piece with just ``end_id``, a null id stays
+    null, and a repeated row gives its pieces again. Ties in the order go by the pieces' content, so
+    the result does not depend on the partitioning. Other columns are ignored, whatever they are
+    called, and an empty table gives no rows.
+    """
+    if order is None:
+        return bucket_pieces(split_documents(docs, tokenizer, end_id, max_length))
+    pieces = split_documents(docs, tokenizer, end_id, max_length, [order.alias("place")])
+    return bucket_pieces(pieces, order="place").drop("place")
 
 
 def write_buckets(sequences: DataFrame, folder: str) -> None:

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from recordflow.llm import queries
+from recordflow.llm.documents import stored_order
 from recordflow.llm.packing import (
     bucket_pieces,
     pack_documents,
@@ -16,7 +17,7 @@ from recordflow.llm.packing import (
     write_buckets,
 )
 from tests.llm.samples import ODD_ROWS, bag
-from tests.support import rows_of
+from tests.support import rows_of, tuples
 
 
 def cut_by_hand(doc_id, ids, longest):
@@ -60,6 +61,15 @@ def test_sequences_do_not_depend_on_the_partitioning(odd_docs, word_tokenizer):
     assert bag(one) == bag(other)
 
 
+def test_buckets_can_keep_the_order_in_which_a_table_was_written(spark, word_tokenizer, tmp_path):
+    docs = spark.range(0, 60, 1, 12).selectExpr("-id AS doc_id", "repeat('a b ', int(id)) AS text")
+    docs.write.parquet(str(tmp_path / "sorted"))
+    stored = spark.read.parquet(str(tmp_path / "sorted"))
+    packed = pack_documents(stored, word_tokenizer, 2, max_length=16, order=stored_order())
+    rows = tuples(packed, "sequence_id", "length", "doc_id", "start")
+    assert rows == sorted(rows, key=lambda row: (-row[1], -row[2], row[3]))
+
+
 def test_no_documents_give_no_sequences(no_docs, word_tokenizer):
     assert pack_documents(no_docs, word_tokenizer, 2).count() == 0
 
