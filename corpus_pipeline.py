@@ -5,7 +5,7 @@
 ``TABLES`` holds ``documents.parquet`` and ``labels.parquet``, and ``TOKENIZER_DIR`` names the folder
 of vocabularies. Every stage works on all that the one before has kept. All but the last return rows
 of their input with every column unchanged, so further columns pass through whatever they are called.
-An empty input gives an empty result.
+Texts of any length are read to their end, and an empty input gives an empty result.
 """
 
 from __future__ import annotations
@@ -13,9 +13,10 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from recordflow.execution import materialize, spread
-from recordflow.llm.documents import read_documents, read_labels
+from recordflow.llm.documents import read_documents, read_labels, stored_order
 from recordflow.llm.exact_dedup import drop_exact_duplicates
 from recordflow.llm.mixing import mix_sources, tempered_mixture
 from recordflow.llm.packing import pack_documents, write_buckets
@@ -27,31 +28,47 @@ from recordflow.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the folder's labelled documents rejects. Null and empty texts stay."""
+    """Drop what a model of the folder's labelled documents rejects.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     model = fit_toxicity_model(read_documents(spark, sf_dir), read_labels(spark, sf_dir))
     return drop_toxic(spread(docs), model)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each text, with its smallest id. Null and empty texts are the same text."""
+    """Keep exactly one row of each text, with its smallest id, even if that row is repeated.
+
+    Null and empty texts are the same text. A null id stays only if its text has no other.
+    """
     return drop_exact_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each SimHash group, with its smallest id. Wordless texts are one group."""
+    """Keep exactly one row of each SimHash group, with its smallest id, even if it is repeated.
+
+    Null and wordless texts are one group. A null id stays only if its group has no other.
+    """
     return drop_near_duplicates(spread(docs), shingle_words=4, max_distance=4)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources, and leave out the surplus of large ones. Null is a source too."""
+    """Interleave the sources, and leave out the surplus of those that are larger than the mean.
+
+    Null is a source like any other, and a repeated row counts each time.
+    """
     mixture = tempered_mixture(docs, block_size=MIX_BLOCK_DOCUMENTS)
     return mix_sources(docs, mixture, MIX_BLOCK_DOCUMENTS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every row into power-of-two sequences of ids. A null or empty text is the end id alone."""
+    """Cut every row into power-of-two sequences of ids. Each bucket keeps the mixture's order.
+
+    A null or empty text is the end id alone, and a repeated row is packed again.
+    """
     tokenizer = WordTokenizer(spark, vocabulary_path(WORD_VOCABULARY))
-    return pack_documents(spread(docs), tokenizer, END_ID, SEQUENCE_LENGTH)
+    placed = spread(docs.select("doc_id", "text", stored_order().alias("place")))
+    return pack_documents(placed, tokenizer, END_ID, SEQUENCE_LENGTH, order=F.col("place"))
 
 
 STAGES = [
