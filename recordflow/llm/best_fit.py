@@ -1,4 +1,7 @@
-"""Best-fit-decreasing bin packing (Ding et al., "Fewer Truncations Improve Language Modeling", 2024)."""
+"""Best-fit-decreasing bin packing.
+
+See Ding et al., "Fewer Truncations Improve Language Modeling", 2024.
+"""
 
 from __future__ import annotations
 

@@ -27,7 +27,7 @@ class CuckooFilter:
 
     @classmethod
     def holding(cls, digests: Collection[bytes], rows: int = 1) -> CuckooFilter:
-        """A filter of all ``digests``, with ``rows`` (a power of two) doubled as often as needed."""
+        """A filter of all ``digests``, with ``rows`` (a power of two) doubled until they fit."""
         while True:
             cuckoo = cls(bytes(2 * _SLOTS_PER_ROW * rows))
             if len(digests) <= _SLOTS_PER_ROW * rows and all(map(cuckoo.insert, digests)):

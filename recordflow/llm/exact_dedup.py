@@ -118,7 +118,7 @@ class DigestIndex:
         self._change({_DELETE: docs.select(digest_of(normalized()).alias("digest")).distinct()})
 
     def look_up(self, docs: DataFrame) -> DataFrame:
-        """Per document: ``doc_id``, ``digest``, and ``keep_id`` and ``copies`` if its text is live."""
+        """Each ``doc_id`` and ``digest``, with ``keep_id`` and ``copies`` if the text is live."""
         digests = materialize(docs.select("doc_id", digest_of(normalized()).alias("digest")))
         live = self.keys().join(self._hits(digests), "digest", "left_semi")
         return look_up(digests, live, ["digest"], "doc_id")
@@ -153,10 +153,12 @@ def mark_exact_duplicates(docs: DataFrame) -> DataFrame:
 
     Of equal texts, exactly one row is kept: one with the smallest id. A null id is kept only if its
     group has no other, and then ``keep_id`` is null. Null and empty texts form one group, and
-    repeated rows count each time. Other columns are ignored; an empty table gives no rows.
+    repeated rows count each time. Long texts are compared to their end. Other columns are ignored,
+    whatever they are called, and an empty table gives no rows.
     """
     repeat = F.row_number().over(Window.partitionBy("digest", "doc_id").orderBy("doc_id"))
-    return DigestIndex.of(docs).look_up(docs).select(
+    found = DigestIndex.of(docs).look_up(docs)
+    return found.select(
         "doc_id",
         "keep_id",
         F.col("copies").alias("group_size"),
@@ -202,7 +204,7 @@ def _send(
             yield to_batch([(number, *reply) for reply in replies], _REPLY)
 
     return (
-        reduce(lambda first, second: first.union(second), addressed)
+        reduce(DataFrame.union, addressed)
         .repartition("bucket")
         .sortWithinPartitions("bucket", "kind", F.asc_nulls_last("keep_id"), "digest")
         .mapInArrow(receive, from_arrow_schema(_REPLY))

@@ -62,13 +62,14 @@ def with_fingerprint(
 ) -> DataFrame:
     """Add the fingerprint of the whole column ``text``, in place of any column called ``name``.
 
-    It is one signature of 16 hex digits per subset, joined by ``-``; zeros mean that the text has no
-    term in the subset. A text with fewer than ``min_terms`` lexicon terms is signed with all of its
-    terms, lest all such texts look alike. Null, empty and termless texts get only zeros. Equal texts
-    get equal fingerprints, whatever else their rows hold, and every row is returned.
-
-    A lexicon of up to ``max_broadcast_terms`` is looked up within each row, with no shuffle. A larger
-    one is joined. Both give the same fingerprints.
+    It is one signature of 16 hex digits per subset, joined by ``-``; zeros mean that the text has
+    no term in the subset. A text with fewer than ``min_terms`` lexicon terms is signed with all of
+    its terms, lest all such texts look alike. Null, empty and termless texts get only zeros. Equal
+    texts get equal fingerprints, whatever else their rows hold, and every row is returned, repeated
+    ones and those with null ids too. An empty table gives no rows.
+
+    A lexicon of up to ``max_broadcast_terms`` is looked up within each row, with no shuffle. A
+    larger one is joined. Both give the same fingerprints.
     """
     rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
     rows = evaluate_once(rows, {"terms": _distinct_terms("text")}).drop("text")
@@ -137,7 +138,7 @@ def _keep_by_join(rows: DataFrame, hashes: DataFrame) -> DataFrame:
 
 
 def _subset_masks(halvings: Sequence[int], seed: int) -> list[int]:
-    """A term is in a subset if its hash has none of the mask's bits. Each bit halves the lexicon."""
+    """A term is in a subset if its hash has none of the mask's bits. Each bit halves it."""
     chooser = random.Random(seed)
     shuffled = (sorted(range(63), key=lambda _: chooser.random()) for _ in halvings)
     return [sum(1 << bit for bit in bits[:count]) for bits, count in zip(shuffled, halvings)]

@@ -45,7 +45,7 @@ def descend(
     rate: np.ndarray | float,
     lowest: np.ndarray | float = -np.inf,
 ) -> np.ndarray:
-    """Minimise by Adam with a rate that falls to zero, keeping the weights at ``lowest`` or above."""
+    """Minimise by Adam with a rate that falls to zero. No weight goes below ``lowest``."""
     weights, mean, square = start.copy(), np.zeros_like(start), np.zeros_like(start)
     for step in range(1, steps + 1):
         slope = gradient(weights)

@@ -75,10 +75,10 @@ def bucket_pieces(
 ) -> DataFrame:
     """Make each piece a sequence in the bucket of its length. The pieces keep their columns.
 
-    Adds ``sequence_id`` (from 0 without gaps, longest bucket first), ``offset`` (0, as a piece fills
-    its sequence), ``slot`` (its place in the bucket) and ``batch`` (within the bucket, so that all
-    batches but its last hold ``batch_tokens``). A bucket follows the column ``order``, or else is
-    shuffled by ``seed``. A large one is numbered by many tasks.
+    Adds ``sequence_id`` (from 0 without gaps, longest bucket first), ``offset`` (0, as a piece
+    fills its sequence), ``slot`` (its place in the bucket) and ``batch`` (within the bucket, so
+    that all batches but its last hold ``batch_tokens``). A bucket follows the column ``order``, or
+    else is shuffled by ``seed``. A large one is numbered by many tasks.
     """
     pieces = materialize(pieces)
     shuffled = F.xxhash64(F.lit(seed), "doc_id", "start")
@@ -109,10 +109,10 @@ def pack_documents(
     """All documents as bucketed sequences: :func:`split_documents`, then :func:`bucket_pieces`.
 
     Each bucket keeps the documents' ``order`` if one is given. Every id lies in exactly one piece,
-    however long the text. A null or empty text gives one piece with just ``end_id``, a null id stays
-    null, and a repeated row gives its pieces again. Ties in the order go by the pieces' content, so
-    the result does not depend on the partitioning. Other columns are ignored, whatever they are
-    called, and an empty table gives no rows.
+    however long the text. A null or empty text gives one piece with just ``end_id``, a null id
+    stays null, and a repeated row gives its pieces again. Ties in the order go by the pieces'
+    content, so the result does not depend on the partitioning. Other columns are ignored, whatever
+    they are called, and an empty table gives no rows.
     """
     if order is None:
         return bucket_pieces(split_documents(docs, tokenizer, end_id, max_length))

@@ -46,7 +46,7 @@ WINDOW same_text AS (PARTITION BY content)
 
 
 def held_out(folds: int, fold: int) -> Column:
-    """Whether the CRC-32 of ``doc_id`` as text leaves the remainder ``fold``. A null id does not."""
+    """Whether the CRC-32 of ``doc_id`` as text leaves the remainder ``fold``. Null does not."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold).alias("held_out")
 
 
@@ -91,7 +91,8 @@ def packed_token_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as packed id matrices to a scratch folder, and read the rows back."""
     tokenizer = WordTokenizer(spark, vocabulary_path(WORD_VOCABULARY))
     folder = paths.new_scratch_folder(spark, "matrices")
-    write_token_matrices(read_documents(spark, data_dir), tokenizer, folder, END_ID, SEQUENCE_LENGTH)
+    docs = read_documents(spark, data_dir)
+    write_token_matrices(docs, tokenizer, folder, END_ID, SEQUENCE_LENGTH)
     return read_sequences(spark, folder)
 
 

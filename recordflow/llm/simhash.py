@@ -1,9 +1,9 @@
 """Near-duplicate groups by 64-bit SimHash and deletion-variant signatures.
 
 Cut into ``d // 2 + 1`` segments, two fingerprints within ``d`` bits have a segment that differs in
-one bit at most. With that bit made a wildcard the segments are equal. So every fingerprint is indexed
-under its 64 one-wildcard variants, equal variants are joined, and the true distance is verified. No
-link is missed.
+one bit at most. With that bit made a wildcard the segments are equal. So every fingerprint is
+indexed under its 64 one-wildcard variants, equal variants are joined, and the true distance is
+verified. No link is missed.
 """
 
 from __future__ import annotations
@@ -26,8 +26,9 @@ from recordflow.operators.grouping import look_up
 ship_to_executors(__name__)
 
 HASH_SEED = 42
-# A variant with more fingerprints than this is crowded. Those are cut into cells of the second size.
+# A variant with more fingerprints than this is crowded.
 CROWD_SIZE = 16
+# The fingerprints of a crowded variant are cut into cells of about this many.
 CELL_SIZE = 4096
 
 _BITS = 64
@@ -174,10 +175,10 @@ def mark_near_duplicates(
 ) -> DataFrame:
     """Per document: ``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id``.
 
-    That is the smallest id reachable through fingerprints at most ``max_distance`` bits apart; it is
-    null only if all ids there are. Texts without words have fingerprint 0 and link like any other.
-    Every row is judged by its own text, also where ids or whole rows repeat. Other columns are
-    ignored; an empty table gives no rows.
+    That is the smallest id reachable through fingerprints at most ``max_distance`` bits apart; it
+    is null only if all ids there are. Texts without words have fingerprint 0 and link like any
+    other. Every row is judged by its own whole text, however long, also where ids or whole rows
+    repeat. Other columns are ignored, whatever they are called, and an empty table gives no rows.
     """
     prints, classes = _components(docs, shingle_words, max_distance)
     labelled = look_up(classes.drop("first"), _firsts(classes), ["root"], "fingerprint")

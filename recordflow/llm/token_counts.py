@@ -44,7 +44,7 @@ def title_and_paragraphs(text: Column | str = "text") -> Column:
 
 
 def join_fields(fields: Mapping[str, Column], separator: str = "\n") -> tuple[Column, Column]:
-    """The text of a record and its sections: the fields in order, null as empty, with separators."""
+    """A record's text and sections: the fields in order, null as empty, with separators."""
     parts = []
     for name, field in fields.items():
         parts += [(name, or_empty(field)), ("separator", F.lit(separator))]
@@ -61,10 +61,11 @@ def count_section_tokens(
 ) -> DataFrame:
     """One row for each section of each document. A document's ``tokens`` add up to ``doc_tokens``.
 
-    ``sections`` is an array of ``(name, length)``: consecutive stretches of the text, in code points.
-    Lengths are cut to fit the text, and null or negative ones are 0. Text after the last section is
-    one more section with a null name, and so is a document without sections, even a null or empty
-    one. Repeated rows are counted again, and other columns are ignored. Nothing is shuffled.
+    ``sections`` is an array of ``(name, length)``: consecutive stretches of the text, in code
+    points. Lengths are cut to fit the text, and null or negative ones are 0. Text after the last
+    section is one more section with a null name, and so is a document without sections, even a null
+    or empty one. A long text is encoded whole. Null ids stay null, repeated rows are counted again,
+    other columns are ignored, and an empty table gives no rows. Nothing is shuffled.
 
     Returns ``doc_id``, ``position`` from 0, the ``section``'s name, its span ``start`` to ``end``,
     its ``tokens`` under ``rule``, the ``crossing_tokens`` that it shares with a neighbour, and

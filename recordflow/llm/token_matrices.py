@@ -4,7 +4,7 @@ Documents are dealt by hash into shards of bounded size, and each shard is packe
 decreasing. Only a document longer than a row is split, and no id is lost. A folder holds:
 
 - ``shard-N.npy``: the ids, one padded row per sequence, as ``uint16`` if the vocabulary allows.
-- ``shard-N.npz``: ``position_ids`` of the same shape, which restart at 0 with each segment and are 0
+- ``shard-N.npz``: ``position_ids`` of that shape, which restart at 0 with each segment and are 0
   in the padding, and the cumulative segment lengths of all rows. Those of row ``r`` are
   ``cu_seqlens[row_bounds[r]:row_bounds[r + 1]]``; they begin with 0 and end at the padding.
 - ``index``: a Parquet table with the documents in each row. It is committed last, so a folder whose
@@ -64,9 +64,10 @@ def write_token_matrices(
     """Pack all documents into ``folder``, which executors must be able to reach through PyArrow.
 
     Each document's ids end with ``end_id``, which also fills the padding. A null or empty text is
-    that id alone, a repeated row is packed again, and other columns are ignored. An empty table
-    gives an empty index. A shard has about ``shard_bytes`` of text. Its files depend only on the
-    documents and the settings, so a repeated task finds or writes the same ones.
+    that id alone, a null id stays null, a repeated row is packed again, and other columns are
+    ignored. Segments of equal length are placed in an order hashed from their documents. An empty
+    table gives an empty index. A shard has about ``shard_bytes`` of text. Its files depend only on
+    the documents and the settings, so a repeated task finds or writes the same ones.
     """
     if row_length < 1:
         raise ValueError(f"row_length must be positive, not {row_length}")

@@ -39,12 +39,12 @@ _PLAIN_WORD = re.compile(f"[{_LETTERS}]+[{_MARKS}]?")
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
-    """The path of a vocabulary file in ``folder``, by default the one named by ``TOKENIZER_DIR``."""
+    """The path of a vocabulary file in ``folder``, by default in ``TOKENIZER_DIR``."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 class Tokenizer(ABC):
-    """A vocabulary that tasks can use. Only the driver needs its file."""
+    """A vocabulary that tasks can use. Executors do not need its file."""
 
     size: int
 

@@ -44,7 +44,7 @@ CLASHING_NAMES = (
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple], clashing: bool = False) -> DataFrame:
-    """Documents from tuples of their leading columns, and optionally columns with clashing names."""
+    """Documents from tuples of their leading columns, and if asked some with clashing names."""
     docs = frame(spark, DOCUMENTS, rows)
     extra = [F.create_map(F.lit("own"), F.lit(name)).alias(name) for name in CLASHING_NAMES]
     return docs.select("*", *extra) if clashing else docs

@@ -25,7 +25,8 @@ def groups_by_sql(documents):
 
 
 def numbered_texts(spark, start, stop, first_id=0):
-    return spark.range(start, stop).selectExpr(f"id + {first_id} AS doc_id", "'text ' || id AS text")
+    numbers = spark.range(start, stop)
+    return numbers.selectExpr(f"id + {first_id} AS doc_id", "'text ' || id AS text")
 
 
 def test_a_filter_never_forgets_and_seldom_errs():
@@ -99,7 +100,8 @@ def test_false_hits_drop_nothing(spark, monkeypatch):
     real = exact_dedup.digest_of
     monkeypatch.setattr(exact_dedup, "digest_of", lambda c: F.concat(F.lit(bytes(18)), real(c)))
     docs = documents(spark, [(1, "a"), (2, "b"), (3, "a"), (4, "c")])
-    assert tuples(mark_exact_duplicates(docs), "doc_id", "keep_id") == [(1, 1), (2, 2), (3, 1), (4, 4)]
+    marked = mark_exact_duplicates(docs)
+    assert tuples(marked, "doc_id", "keep_id") == [(1, 1), (2, 2), (3, 1), (4, 4)]
 
 
 def test_different_content_under_one_digest_is_never_merged(spark, monkeypatch):

@@ -72,7 +72,8 @@ def test_likeness_falls_as_more_terms_change(spark, lexicon):
 
 def test_odd_rows_get_the_same_fingerprints_by_look_up_and_by_join(odd_docs, lexicon):
     looked_up = with_fingerprint(odd_docs, lexicon, min_terms=1)
-    assert bag(looked_up) == bag(with_fingerprint(odd_docs, lexicon, min_terms=1, max_broadcast_terms=0))
+    joined = with_fingerprint(odd_docs, lexicon, min_terms=1, max_broadcast_terms=0)
+    assert bag(looked_up) == bag(joined)
     assert_columns_kept(looked_up, odd_docs, "fingerprint")
 
     rows = tuples(with_fingerprint(odd_docs, build_lexicon(odd_docs)), "doc_id", "fingerprint")

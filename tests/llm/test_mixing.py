@@ -30,7 +30,8 @@ def largest_deviation(order, weights):
     total, served, worst = sum(weights.values()), Counter(), 0
     for time, source in enumerate(order, 1):
         served[source] += 1
-        worst = max(worst, *(abs(served[s] - Fraction(w) * time / total) for s, w in weights.items()))
+        for name, weight in weights.items():
+            worst = max(worst, abs(served[name] - Fraction(weight) * time / total))
     return worst
 
 
@@ -51,7 +52,8 @@ def test_the_mixture_runs_to_its_weights_until_a_source_is_spent(spark):
     assert {(r["slot"], r["selected"]) for r in rows if not r["target_weight"]} == {(None, False)}
 
     # One period is a c a b a c a b a c, so the seventh block of b would be due in slot 33.
-    chosen = sorted((r for r in rows if r["selected"]), key=lambda r: (r["slot"], r["block_offset"]))
+    chosen = [row for row in rows if row["selected"]]
+    chosen.sort(key=lambda row: (row["slot"], row["block_offset"]))
     assert [(r["slot"], r["block_offset"]) for r in chosen] == [divmod(n, 2) for n in range(66)]
     assert "".join(r["source"] for r in chosen[::2]) == "acabacabac" * 3 + "aca"
 
@@ -64,7 +66,8 @@ def test_blocks_can_be_measured_in_tokens(spark):
     docs = sourced(spark, a=30, b=30)
     scheduled = schedule_sources(docs, Mixture({"a": 1, "b": 1}), 10, F.col("n_chars"))
     starts = {"a": 0, "b": 0}
-    for name, block, offset, size in tuples(scheduled, "source", "block", "block_offset", "n_chars"):
+    rows = tuples(scheduled, "source", "block", "block_offset", "n_chars")
+    for name, block, offset, size in rows:
         assert divmod(starts[name], 10) == (block, offset)
         starts[name] += max(size, 1)
 

@@ -38,7 +38,9 @@ def test_lengths_are_the_binary_digits():
 def test_odd_rows_come_back_whole_in_gapless_buckets(odd_docs, word_tokenizer, plain_ids, tmp_path):
     packed = bucket_pieces(split_documents(odd_docs, word_tokenizer, 2, 1024), batch_tokens=1 << 16)
     expected = Counter(
-        piece for doc_id, text, *_ in ODD_ROWS for piece in cut_by_hand(doc_id, plain_ids(text), 1024)
+        piece
+        for doc_id, text, *_ in ODD_ROWS
+        for piece in cut_by_hand(doc_id, plain_ids(text), 1024)
     )
     assert bag(packed, "doc_id", "start", "length", "doc_tokens", "token_ids") == expected
 
@@ -53,7 +55,8 @@ def test_odd_rows_come_back_whole_in_gapless_buckets(odd_docs, word_tokenizer, p
 
     write_buckets(packed, str(tmp_path / "buckets"))
     for length, own in slots.items():
-        assert sorted(pq.read_table(tmp_path / f"buckets/length={length}")["slot"].to_pylist()) == own
+        bucket = pq.read_table(tmp_path / f"buckets/length={length}")
+        assert sorted(bucket["slot"].to_pylist()) == own
 
 
 def test_sequences_do_not_depend_on_the_partitioning(odd_docs, word_tokenizer):

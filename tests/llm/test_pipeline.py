@@ -1,4 +1,4 @@
-"""The five stages in a row, on planted cases. The insult is a nonsense word made up for the test."""
+"""The five stages in a row. The insult is a nonsense word made up for the test."""
 
 import random
 
@@ -6,6 +6,7 @@ import pytest
 
 import corpus_pipeline
 from recordflow.execution import materialize
+from recordflow.llm.documents import LABELS
 from tests.llm.samples import ODD_ROWS, assert_columns_kept, documents
 from tests.support import frame, tuples
 
@@ -27,7 +28,7 @@ def folder(spark, tmp_path_factory) -> str:
     rows = [*ODD_ROWS, *CLEAN, *TOXIC, ORIGINAL, EXACT_COPY, NEAR_COPY]
     documents(spark, rows, clashing=True).write.parquet(f"{path}/documents.parquet")
     labels = [(row[0], 0) for row in CLEAN[::2]] + [(row[0], 1) for row in TOXIC[:8]]
-    frame(spark, {"doc_id": "bigint", "toxic": "int"}, labels).write.parquet(f"{path}/labels.parquet")
+    frame(spark, LABELS, labels).write.parquet(f"{path}/labels.parquet")
     return str(path)
 
 
@@ -37,8 +38,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, folder, plain_
         kept = materialize(stage(spark, docs, folder))
         assert kept.schema == docs.schema
         assert_columns_kept(kept, docs)
-        removed[name] = set(tuples(docs, "doc_id", "source")) - set(tuples(kept, "doc_id", "source"))
-        docs = kept
+        before, after = (set(tuples(rows, "doc_id", "source")) for rows in (docs, kept))
+        docs, removed[name] = kept, before - after
 
     assert {doc_id for doc_id, _ in removed["toxicity"]} == {row[0] for row in TOXIC}
     assert {doc_id for doc_id, _ in removed["exact_dedup"]} == {None, 2, 5, 401}
@@ -47,7 +48,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, folder, plain_
 
     sequences = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     tokens = sum(len(plain_ids(text)) for (text,) in tuples(docs, "text"))
-    assert tuples(sequences.selectExpr("sum(length)", "sum(length(token_ids))")) == [(tokens, 4 * tokens)]
+    totals = sequences.selectExpr("sum(length)", "sum(length(token_ids))")
+    assert tuples(totals) == [(tokens, 4 * tokens)]
 
 
 def test_an_empty_corpus_runs_through_all_stages(spark, no_docs, tmp_path):

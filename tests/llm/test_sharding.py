@@ -41,7 +41,7 @@ def test_row_numbers_beyond_32_bits_are_permuted_exactly(spark):
 
 
 def test_each_seed_gives_an_unrelated_order(spark):
-    orders = [FeistelPermutation(5000, seed).forward(F.col("id")).alias(f"s{seed}") for seed in (0, 1)]
+    orders = [FeistelPermutation(5000, n).forward(F.col("id")).alias(f"seed{n}") for n in (0, 1)]
     correlations = np.corrcoef(np.array(tuples(spark.range(5000).select("id", *orders))).T)
     assert np.abs(correlations - np.eye(3)).max() < 0.05
 

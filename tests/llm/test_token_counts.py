@@ -49,7 +49,8 @@ def lines_by_hand(rows):
         lengths = [len(line) + 1 for line in ended] + ([len(last)] if last or not ended else [])
         sections = list(pairwise(accumulate(lengths, initial=0)))
         spans = library.encode(text or "", add_special_tokens=False).offsets
-        for n, (span, *counts) in enumerate(zip(sections, *allocate_by_hand(spans, sections, RULES[1]))):
+        allocated = allocate_by_hand(spans, sections, "majority")
+        for n, (span, *counts) in enumerate(zip(sections, *allocated)):
             yield doc_id, n, "paragraph" if n else "title", *span, *counts, len(spans)
 
 
@@ -69,7 +70,8 @@ def test_the_interval_join_equals_brute_force(token_lengths, cuts, rule):
 def test_a_crossing_token_goes_by_the_rule(spark, byte_tokenizer, rule, expected):
     # The tokens are "Hello", " world" and "!", and the first boundary falls after " w".
     sections = F.expr("array(('a', 7), ('empty', NULL), ('b', 4))")
-    counts = count_section_tokens(documents(spark, [(1, "Hello world!")]), byte_tokenizer, sections, rule)
+    docs = documents(spark, [(1, "Hello world!")])
+    counts = count_section_tokens(docs, byte_tokenizer, sections, rule)
     rows = tuples(counts, "position", "section", "start", "end", "crossing_tokens", "tokens")
     assert [row[1:5] for row in rows] == [
         ("a", 0, 7, 1),

@@ -19,9 +19,10 @@ from tests.support import rows_of
 def segments_of(rows, row_length):
     """Each segment as ``(doc_id, start, ids)``, after checking its row's positions and padding."""
     for row in rows:
-        ids, positions = (np.frombuffer(row[n], "<u2").tolist() for n in ("input_ids", "position_ids"))
+        ids = np.frombuffer(row["input_ids"], "<u2").tolist()
         spans, padding = list(pairwise(row["cu_seqlens"])), row_length - row["cu_seqlens"][-1]
-        assert positions == [p for start, stop in spans for p in range(stop - start)] + [0] * padding
+        positions = [position for start, stop in spans for position in range(stop - start)]
+        assert np.frombuffer(row["position_ids"], "<u2").tolist() == positions + [0] * padding
         assert ids[row_length - padding :] == [2] * padding
         for doc_id, doc_start, (start, stop) in zip(row["doc_ids"], row["doc_starts"], spans):
             yield doc_id, doc_start, tuple(ids[start:stop])
@@ -82,6 +83,7 @@ def test_no_documents_give_an_empty_index(spark, no_docs, word_tokenizer, tmp_pa
 
 def test_the_query_packs_the_sample_with_little_padding(spark, sample_dir, sample_rows, plain_ids):
     rows = rows_of(queries.packed_token_matrices(spark, sample_dir))
-    chunks = [c for row in sample_rows for c in chunks_of(row["doc_id"], plain_ids(row["text"]), 4096)]
+    encoded = ((row["doc_id"], plain_ids(row["text"])) for row in sample_rows)
+    chunks = [chunk for doc_id, ids in encoded for chunk in chunks_of(doc_id, ids, 4096)]
     assert Counter(segments_of(rows, 4096)) == Counter(chunks)
     assert sum(len(ids) for *_, ids in chunks) > 0.99 * 4096 * len(rows)
