@@ -2,10 +2,11 @@
 
     spark-submit corpus_pipeline.py TABLES OUTPUT
 
-``TABLES`` holds ``documents.parquet`` and ``labels.parquet``, and ``TOKENIZER_DIR`` names the folder
-of vocabularies. Every stage works on all that the one before has kept. All but the last return rows
-of their input with every column unchanged, so further columns pass through whatever they are called.
-Texts of any length are read to their end, and an empty input gives an empty result.
+``TABLES`` holds ``documents.parquet`` and ``labels.parquet``, and ``TOKENIZER_DIR`` names the
+folder of vocabularies. Every stage works on all that the one before has kept. All but the last
+return rows of their input with every column unchanged, so further columns pass through whatever
+they are called. Texts of any length are read to their end, and an empty input gives an empty
+result.
 """
 
 from __future__ import annotations
@@ -81,7 +82,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's documents. Each result is written as Parquet and read again."""
+    """Apply the stages to a folder's documents. Each result is stored as Parquet and reread."""
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
