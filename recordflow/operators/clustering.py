@@ -77,9 +77,9 @@ def learn_centroids(
 ) -> np.ndarray:
     """Learn ``count`` unit centroids from all rows, or as many as there are distinct directions.
 
-    Each is the nearest one of some vector. Passes over the table go on until moving each centroid to
-    the mean of its vectors would reassign at most ``unsettled_share`` of them. If that takes more
-    than ``max_passes``, an error is raised.
+    Each is the nearest one of some vector. Passes over the table go on until moving each centroid
+    to the mean of its vectors would reassign at most ``unsettled_share`` of them. If that takes
+    more than ``max_passes``, an error is raised.
     """
     with cached(vectors.select("embedding")) as vectors:
         seeds = seed_vectors(vectors, count * _SEEDS_PER_CENTROID)
@@ -139,7 +139,7 @@ def _spread_out(centroids: np.ndarray, seeds: np.ndarray, count: int) -> np.ndar
 def _lloyd_pass(
     vectors: DataFrame, centroids: np.ndarray, previous: np.ndarray | None
 ) -> tuple[np.ndarray, np.ndarray, float]:
-    """Each list's mean and size, and the share of vectors that were worse off under ``previous``."""
+    """Each list's mean and size, and the share of vectors that ``previous`` placed worse."""
     count, dimension = centroids.shape
 
     def summand(batch: pa.RecordBatch) -> np.ndarray:

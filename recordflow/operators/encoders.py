@@ -75,9 +75,10 @@ def fit_word_vectors(
 ) -> DataFrame:
     """Learn a vector for every word of ``text`` by latent semantic analysis.
 
-    The leading singular directions of the idf-weighted matrix of texts by ``common_words`` are found
-    by randomised subspace iteration (Halko, Martinsson and Tropp, 2011). Each pass reads every text
-    once. All other words are then folded in: each lies near the mean of the texts that hold it.
+    The leading singular directions of the idf-weighted matrix of texts by ``common_words`` are
+    found by randomised subspace iteration (Halko, Martinsson and Tropp, 2011). Each pass reads
+    every text once. All other words are then folded in: each lies near the mean of the texts that
+    hold it.
     """
     spark = corpus.sparkSession
     with cached(corpus.select(_words("text").alias("words"))) as texts:
@@ -86,7 +87,8 @@ def fit_word_vectors(
         )
         if not vocabulary:
             return no_rows(spark, WORD_VECTORS)
-        common = counts.orderBy(F.desc("count"), "word").limit(common_words).toArrow().sort_by("word")
+        common = counts.orderBy(F.desc("count"), "word").limit(common_words)
+        common = common.toArrow().sort_by("word")
         known, text_count = common["word"].to_numpy(), texts.count()
         idf = np.log1p(text_count / common["count"].to_numpy())
         basis = np.random.default_rng(0).normal(size=(len(known), dimension + _SPARE_DIRECTIONS))
@@ -113,7 +115,8 @@ def word_vector_encoder(name: str, word_vectors: DataFrame) -> Encoder:
     @F.arrow_udf("array<float>")
     def encode(texts: pa.Array, joined: pa.Array) -> pa.Array:
         sums = _sum_of_known(texts, shared)
-        sums[joined.is_valid().to_numpy(False)] += joined.flatten().to_numpy().reshape(-1, dimension)
+        has_others = joined.is_valid().to_numpy(zero_copy_only=False)
+        sums[has_others] += joined.flatten().to_numpy().reshape(-1, dimension)
         return from_matrix(unit_rows(sums), null=~sums.any(axis=1))
 
     def embed(rows: DataFrame, text: str, row_id: str) -> DataFrame:
@@ -133,7 +136,8 @@ def word_vector_encoder(name: str, word_vectors: DataFrame) -> Encoder:
 
 def _fold_in(texts: DataFrame, known: np.ndarray, vectors: np.ndarray) -> DataFrame:
     """Vectors of typical length for the other words. A hashed part keeps any two apart."""
-    shared, dimension = texts.sparkSession.sparkContext.broadcast((known, vectors)), vectors.shape[1]
+    shared = texts.sparkSession.sparkContext.broadcast((known, vectors))
+    dimension = vectors.shape[1]
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

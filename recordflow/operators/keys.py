@@ -44,8 +44,8 @@ def first_of_absent_keys(
 def fetch_chosen(batch: DataFrame, chosen: DataFrame) -> DataFrame:
     """For each chosen row, the row of ``batch`` that equals it on the columns that they share.
 
-    Nulls count as equal, and of several such rows the lowest is taken. Further columns of ``chosen``
-    are added.
+    Nulls count as equal, and of several such rows the lowest is taken. Further columns of
+    ``chosen`` are added.
     """
     shared = [name for name in chosen.columns if name in batch.columns]
     others = [name for name in batch.columns if name not in shared]

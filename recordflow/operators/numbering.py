@@ -31,8 +31,8 @@ def number_rows(
     row has size 1, so the numbers run from 0 without gaps. A row's other values break ties, which
     makes the result independent of the partitioning.
 
-    Only the sort keys are cut into ranges and summed; the rows themselves are shuffled once, to meet
-    their numbers. ``rows`` is read twice, so materialise it first if it is costly.
+    Only the sort keys are cut into ranges and summed; the rows themselves are shuffled once, to
+    meet their numbers. ``rows`` is read twice, so materialise it first if it is costly.
     """
     size = (F.lit(1) if size is None else size).cast("bigint")
     key = F.struct(

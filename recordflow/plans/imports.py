@@ -22,7 +22,7 @@ _IS_HELD = "open_reasons != ''"
 
 
 def held_facts(warehouse: Warehouse, spec: DatasetSpec) -> Table:
-    """Every fact that was ever held back. One whose ``open_reasons`` are empty has been released."""
+    """Every fact that was ever held back. One without ``open_reasons`` has been released."""
     schema = spec.core_schema | {"first_reasons": "string", "open_reasons": "string"}
     return warehouse.table(f"held/{spec.name}", schema, key=[spec.surrogate_key])
 
@@ -57,7 +57,8 @@ def import_outcomes(warehouse: Warehouse, spec: DatasetSpec) -> DataFrame:
     """Every fact as ``imported``, ``released`` or ``held``, with its first and open reasons."""
     table = held_facts(warehouse, spec)
     held = table.read()
-    stored = warehouse.core(spec).read().join(held.select(*table.key, "first_reasons"), table.key, "left")
+    history = held.select(*table.key, "first_reasons")
+    stored = warehouse.core(spec).read().join(history, table.key, "left")
     outcome = (
         F.when(F.expr(_IS_HELD), "held")
         .when(F.col("first_reasons") != "", "released")

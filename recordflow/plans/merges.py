@@ -72,7 +72,7 @@ def clean_archive(run: Run, spec: DatasetSpec, landing: DataFrame) -> DataFrame:
 
 
 def _checked(run: Run, spec: DatasetSpec, landing: DataFrame) -> AbstractContextManager[DataFrame]:
-    """The sound records, cached, with the unknown dimension members that they name as ``reasons``."""
+    """The sound records, cached, with their unknown dimension members as ``reasons``."""
     rows = staging.accepted(staging.typed_records(landing, spec))
     checked = quality.with_orphans(rows, run.warehouse.parents(spec))
     return cached(checked.withColumnRenamed("orphans", "reasons"))

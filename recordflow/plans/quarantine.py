@@ -21,12 +21,11 @@ def set_aside(run: Run, spec: DatasetSpec, stage: str, rows: DataFrame, tag: str
 
 def set_orphans_aside(run: Run, spec: DatasetSpec, checked: DataFrame) -> dict[str, int]:
     """Quarantine the typed rows that have ``reasons``. Return the audit counts of all rows."""
-    counts = checked.selectExpr("count(*) AS rows_read", "count_if(reasons != '') AS rows_set_aside")
-    counts = counts.first().asDict()
-    if counts["rows_set_aside"]:
+    rows, orphans = checked.selectExpr("count(*)", "count_if(reasons != '')").first()
+    if orphans:
         as_json = F.to_json(F.struct(*spec.fields))
         set_aside(run, spec, "core", checked.where("reasons != ''").withColumn("data", as_json))
-    return counts
+    return {"rows_read": rows, "rows_set_aside": orphans}
 
 
 def refuse_any(spec: DatasetSpec, faulty: DataFrame) -> None:

@@ -74,7 +74,7 @@ class Warehouse:
         return self.table(f"dimensions/{name}", schema, key=key)
 
     def parents(self, spec: DatasetSpec, columns: Sequence[str] = ()) -> dict[str, DataFrame]:
-        """The dimension behind each foreign key among ``columns``, by default the delivered ones."""
+        """The dimension behind each foreign key among ``columns``, by default the fields."""
         return {
             column: self.dimension(name).read()
             for column, name in spec.foreign_keys.items()

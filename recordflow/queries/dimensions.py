@@ -48,7 +48,7 @@ def seed_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evictions_fact_import(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Import the facts into a freshly seeded warehouse, and retry the held ones with all members."""
+    """Import the facts into a freshly seeded warehouse, then add all members and retry."""
     inputs = Inputs(spark, data_dir)
     warehouse = new_warehouse(inputs, "fact-import")
     with warehouse.run() as run:
@@ -57,9 +57,9 @@ def evictions_fact_import(spark: SparkSession, data_dir: str) -> DataFrame:
         for name in EVICTIONS.foreign_keys.values():
             run.log(name, "members", rows_inserted=dimensions.add_members(run, name, inputs[name]))
         imports.retry_held_facts(run, EVICTIONS)
-    return imports.import_outcomes(warehouse, EVICTIONS).select(
-        "eviction_id", *EVICTIONS.fields, "supervisor_id", "outcome", "first_reasons", "open_reasons"
-    )
+    fact = ("eviction_id", *EVICTIONS.fields, "supervisor_id")
+    outcomes = imports.import_outcomes(warehouse, EVICTIONS)
+    return outcomes.select(*fact, "outcome", "first_reasons", "open_reasons")
 
 
 def evictions_star_enrich(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,8 @@ def read_csv_files(files: FileSet, *, counts_only: bool = False) -> ParsedFiles:
         .withColumns({name: F.when(~is_header, column) for name, column in wrapped.items()})
         .drop("header", "layout", "values")
     )
-    report = files.listing().toDF("source_file").join(parsed.where(is_header), "source_file", "left")
+    headers = parsed.where(is_header)
+    report = files.listing().toDF("source_file").join(headers, "source_file", "left")
     count = F.when(F.isnull("problem"), F.zeroifnull("records")).alias("record_count")
     return ParsedFiles(
         report=report.select("source_file", count, "problem"),

@@ -120,7 +120,8 @@ def fetch_pieces(files: DataFrame, folder: str, separator: str, before: int) ->
     """``(name, size)`` files cut at a one-byte separator, as ``(name, size, split, piece)`` in order.
 
     As in Spark's text reader, a split gives the pieces that start in it, a byte-order mark is left
-    out, and nothing follows a final separator. Only splits that begin ``before`` that byte are read.
+    out, and nothing follows a final separator. Only splits that begin ``before`` that byte are
+    read.
     """
     folder, mark = paths.qualify(files.sparkSession, folder), separator.encode()
     split_bytes = files.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()

@@ -33,9 +33,9 @@ _MISREAD = r":|(?i)\.(?:bz2|deflate|gz|gzip|lz4|lzo|snappy|zst|zstd)\z"
 class FileSet:
     """The files under a folder whose relative path, their ``name``, matches a regular expression.
 
-    Spark's readers skip empty files and names that begin with ``_`` or ``.``, and misread some other
-    names. A file set has those files too; executors list, read and split them through Arrow. A file's
-    name and size never change what is read from it. A missing folder has no files.
+    Spark's readers skip empty files and names that begin with ``_`` or ``.``, and misread some
+    other names. A file set has those files too; executors list, read and split them through Arrow.
+    A file's name and size never change what is read from it. A missing folder has no files.
 
     ``only`` restricts the set to names that Spark has listed before, and ``hidden`` to a table of
     :meth:`hidden_files`. Either saves listing the folder.
@@ -72,7 +72,7 @@ class FileSet:
         """The files whose names end in ``suffix``. Reading them never opens the others."""
         subset = copy.copy(self)
         subset._pattern = f"(?:{self._pattern})(?<={re.escape(suffix)})"
-        subset._survey = subset._take_survey() if any(self._survey) else self._survey
+        subset._counts = subset._count_files() if any(self._counts) else self._counts
         return subset
 
     def listing(self) -> DataFrame:
@@ -91,7 +91,8 @@ class FileSet:
 
     def contents(self) -> DataFrame:
         """The ``(name, content)`` of every file, for work that needs a document in one piece."""
-        return self._contents(F.lit(True)).union(self.empty_files().withColumn("content", F.lit(b"")))
+        empty = self.empty_files().withColumn("content", F.lit(b""))
+        return self._contents(F.lit(True)).union(empty)
 
     def small_texts(self) -> DataFrame:
         """The ``(name, text)`` of the files that one task may hold, without a byte-order mark."""
@@ -100,7 +101,7 @@ class FileSet:
 
     def has_large_files(self) -> bool:
         """Whether any file is too large for :meth:`small_texts`."""
-        return bool(self._survey["large"])
+        return bool(self._counts["large"])
 
     def large_files(self) -> DataFrame:
         """The ``(name, size)`` of those files."""
@@ -110,14 +111,14 @@ class FileSet:
     def large_pieces(self, separator: str, before: int = 2**63 - 1) -> DataFrame:
         """The large files cut at ``separator``, as ``(name, size, split, piece, seq)``.
 
-        ``(split, seq)`` orders the pieces of a file. A split holds a bounded number of bytes, and is
-        named by its first. Only the splits that begin ``before`` the given byte are read.
+        ``(split, seq)`` orders the pieces of a file. A split holds a bounded number of bytes, and
+        is named by its first. Only the splits that begin ``before`` the given byte are read.
         """
         pieces = no_rows(self.spark, FILE_SIZES | {"split": "bigint", "piece": "string"})
         if self._roots:
             scanned = self._load("text", "value", lineSep=separator).where(F.col("split") < before)
             pieces = pieces.union(scanned.where(self._is_member() & self._is_large() & ~_misread()))
-        if self._survey["fetched"]:
+        if self._counts["fetched"]:
             large = self._fetched().where(self._is_large())
             pieces = pieces.union(fetch_pieces(large, self.folder, separator, before))
         return pieces.withColumn("seq", F.monotonically_increasing_id())
@@ -140,10 +141,10 @@ class FileSet:
         return lines.unionByName(numbered.selectExpr("name", "line_no", "piece AS line"))
 
     @cached_property
-    def _survey(self) -> Row:
-        return self._take_survey()
+    def _counts(self) -> Row:
+        return self._count_files()
 
-    def _take_survey(self) -> Row:
+    def _count_files(self) -> Row:
         """How many files are ``large``, and how many must be ``fetched`` through Arrow."""
         files = self._scanned.select(*FILE_SIZES).union(self.hidden_files())
         fetched = _misread() | F.col("name").rlike(_HIDDEN)
@@ -155,9 +156,9 @@ class FileSet:
 
     def _contents(self, is_wanted: Column) -> DataFrame:
         contents = self._scanned.where(is_wanted & ~_misread()).select("name", "content")
-        if not self._survey["fetched"]:
+        if not self._counts["fetched"]:
             return contents
-        tasks = min(self._survey["fetched"], self.spark.sparkContext.defaultParallelism)
+        tasks = min(self._counts["fetched"], self.spark.sparkContext.defaultParallelism)
         others = self._fetched().where(is_wanted).repartition(tasks)
         return contents.union(fetch_files(others, self.folder))
 

@@ -32,7 +32,5 @@ def read_minutes_files(files: FileSet, folder_name: str) -> ParsedFiles:
     records = materialize(with_fingerprints(records).drop("normalized"))
     counts = records.groupBy("source_file").count()
     report = files.listing().toDF("source_file").join(counts, "source_file", "left")
-    return ParsedFiles(
-        report.selectExpr("source_file", "zeroifnull(count) AS record_count", "string(NULL) AS problem"),
-        records,
-    )
+    columns = ("source_file", "zeroifnull(count) AS record_count", "string(NULL) AS problem")
+    return ParsedFiles(report.selectExpr(*columns), records)

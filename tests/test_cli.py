@@ -50,7 +50,8 @@ def test_step_by_step_to_a_published_report(folders, tmp_path, capsys):
 def test_from_dumps_to_search_results(folders, capsys):
     warehouse, drop = folders
     assert main(["catch-up", warehouse, "requests", drop]) == main(["embed", warehouse]) == 0
-    assert main(["search", warehouse, "lamp"]) == main(["index", warehouse, "--dimension", "8"]) == 1
+    assert main(["search", warehouse, "lamp"]) == 1
+    assert main(["index", warehouse, "--dimension", "8"]) == 1
     assert main(["index", warehouse]) == 0
     assert main(["search", warehouse, "lamp", "--dimension", "8"]) == 1
     assert capsys.readouterr().err.count("not hashing-8") == 2

@@ -240,18 +240,21 @@ def test_the_latest_permit_wins_in_any_order(spark, warehouse, order):
 def test_orphans_are_not_lost_when_the_latest_delivery_wins(spark, seeded):
     spec = replace(EVICTIONS, winner="latest")
     landing = landed(spark, ("a", at(1), [notice("A"), notice("B", district="99")]))
-    with pytest.raises(DataQualityError, match="record 2 of a: orphan_district"), seeded.run() as run:
-        layers.load_landed(run, spec, landing, strict=True)
+    with pytest.raises(DataQualityError, match="record 2 of a: orphan_district"):
+        with seeded.run() as run:
+            layers.load_landed(run, spec, landing, strict=True)
     assert seeded.core(spec).count() == 0
     with seeded.run() as run:
         layers.load_landed(run, spec, landing)
     assert tuples(seeded.core(spec).read(), "case_number") == [("A",)]
-    assert tuples(seeded.quarantine(spec).read(), "row_number", "reasons") == [(2, "orphan_district")]
+    quarantined = seeded.quarantine(spec).read()
+    assert tuples(quarantined, "row_number", "reasons") == [(2, "orphan_district")]
 
 
 def test_imported_facts_are_held_until_their_supervisor_is_known(spark, seeded):
     def facts(*rows):
-        return frame(spark, schemas.EVICTION_FACTS, [(n, c, None, None, None, 3, s) for n, c, s in rows])
+        filled = [(number, case, None, None, None, 3, member) for number, case, member in rows]
+        return frame(spark, schemas.EVICTION_FACTS, filled)
 
     first = facts((5, "A", "sup-01"), (6, "B", "new"), (7, None, None), (8, None, ""))
     with pytest.raises(DataQualityError, match="eviction_id 6: orphan_supervisor"):

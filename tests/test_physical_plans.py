@@ -27,11 +27,12 @@ from tests.support import NO_BROADCASTS, at, frame, landed, plan_of, settings, t
 
 @pytest.fixture
 def exchanges(spark, monkeypatch):
-    """With broadcasts off, the keys and the columns of each hash exchange of every Parquet write."""
+    """With broadcasts off, the keys and columns of each hash exchange of every write."""
     found, write = [], DataFrameWriter.parquet
 
     def recording_write(writer, *arguments, **options):
-        plan = spark._jvm.PythonSQLUtils.explainString(writer._df._jdf.queryExecution(), "formatted")
+        execution = writer._df._jdf.queryExecution()
+        plan = spark._jvm.PythonSQLUtils.explainString(execution, "formatted")
         pattern = r"Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\((.*), \d+\)"
         for columns, keys in re.findall(pattern, plan):
             found.append(tuple(set(re.findall(r"(\w+)#", names)) for names in (keys, columns)))

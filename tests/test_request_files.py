@@ -58,7 +58,8 @@ def test_the_indexes_find_most_hits_of_an_exact_search(spark, data_dir, facts):
         for row in input_rows(data_dir, "search_queries")
         if any(map(str.isalnum, row["query_text"] or ""))
     ]
-    corpus, queries = frame(spark, schemas.REQUEST_CORPUS, embedded), frame(spark, schemas.SEARCH_QUERIES, asked)
+    corpus = frame(spark, schemas.REQUEST_CORPUS, embedded)
+    queries = frame(spark, schemas.SEARCH_QUERIES, asked)
     exact = rows_of(hybrid_search(corpus, queries, dimension=64))
 
     assert sorted(hit["query_id"] for hit in hits) == sorted(hit["query_id"] for hit in exact)

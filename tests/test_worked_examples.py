@@ -42,6 +42,8 @@ REQUEST = "service_request_id opened_date category address district"
 
 STEADY = "Meeting 2024-01-11: Land\nFile F1: Homes\nAction: Continued\nFile F3: Rents\n"
 EDITED = "File F2: More homes\nMeeting 2024-01-20: Land\nFile F2: More homes\nFile F1: Homes\n"
+GONE = "Meeting 2023-05-05:\nFile F4: Parks\nFile F9: Unknown"
+FIRST_PATH = "evidence/previous/a.txt"
 
 CITY = {
     "districts": [
@@ -141,13 +143,12 @@ CITY = {
         for path, text in [
             ("previous/a.txt", STEADY),
             ("previous/b.txt", "old"),
-            ("previous/gone.txt", "Meeting 2023-05-05:\nFile F4: Parks\nFile F9: Unknown"),
+            ("previous/gone.txt", GONE),
             ("current/a.txt", STEADY),
             ("current/b.txt", EDITED),
         ]
     ],
 }
-GONE = CITY["raw_files"][2][2]
 
 NORTH, SOUTH = ("North", 2000, 62.5), ("South", None, None)
 THE_CASE, NO_CASE = (True, day(1, 3), "Lights", "1 MAIN ST", 1), (False, None, None, None, None)
@@ -322,8 +323,8 @@ WORKED_OUT = {
         "file_no meeting_date committee action_taken file_path line_no sha256 landed_rows "
         "still_listed",
         [
-            ("F1", day(1, 11), "Land", "continued", "evidence/previous/a.txt", 2, sha(STEADY), 2, True),
-            ("F3", day(1, 11), "Land", None, "evidence/previous/a.txt", 4, sha(STEADY), 2, True),
+            ("F1", day(1, 11), "Land", "continued", FIRST_PATH, 2, sha(STEADY), 2, True),
+            ("F3", day(1, 11), "Land", None, FIRST_PATH, 4, sha(STEADY), 2, True),
             ("F4", day(5, 5, 2023), "", None, "evidence/previous/gone.txt", 2, sha(GONE), 1, False),
             ("F2", day(1, 20), "Land", None, "evidence/current/b.txt", 3, sha(EDITED), 1, True),
             ("F1", day(1, 20), "Land", None, "evidence/current/b.txt", 4, sha(EDITED), 1, True),
