@@ -117,7 +117,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fetch_pieces(files: DataFrame, folder: str, separator: str, before: int) -> DataFrame:
-    """``(name, size)`` files cut at a one-byte separator, as ``(name, size, split, piece)`` in order.
+    """``(name, size)`` files cut at a one-byte separator, as ``(name, size, split, piece)``.
 
     As in Spark's text reader, a split gives the pieces that start in it, a byte-order mark is left
     out, and nothing follows a final separator. Only splits that begin ``before`` that byte are
