@@ -41,6 +41,15 @@ def first_of_absent_keys(
     return absent_from(first_per_key(batch.select(*key, *order), key, order), stored, key)
 
 
+def with_nullable_fields(rows: DataFrame, key: str) -> DataFrame:
+    """Prepare a struct column as a join key, in which null fields count as equal.
+
+    If the two sides' fields differed in nullability, Spark would cast one side, forget that it is
+    partitioned by the key, and shuffle it again for a following window.
+    """
+    return rows.withColumn(key, F.col(key).cast(rows.schema[key].dataType.toNullable()))
+
+
 def fetch_chosen(batch: DataFrame, chosen: DataFrame) -> DataFrame:
     """For each chosen row, the row of ``batch`` that equals it on the columns that they share.
 
@@ -49,9 +58,11 @@ def fetch_chosen(batch: DataFrame, chosen: DataFrame) -> DataFrame:
     """
     shared = [name for name in chosen.columns if name in batch.columns]
     others = [name for name in batch.columns if name not in shared]
-    found = batch.withColumn("_place", F.struct(*shared)).join(
-        chosen.withColumn("_place", F.struct(*shared)).drop(*shared), "_place"
+    batch, chosen = (
+        with_nullable_fields(side.withColumn("_place", F.struct(*shared)), "_place")
+        for side in (batch, chosen)
     )
+    found = batch.join(chosen.drop(*shared), "_place")
     number = F.row_number().over(Window.partitionBy("_place").orderBy(*others))
     return found.withColumn("_number", number).where("_number = 1").drop("_place", "_number")
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordflow.execution import materialize
+from recordflow.operators.keys import with_nullable_fields
 
 
 def quotient(value: Column, divisor: Column | int) -> Column:
@@ -40,7 +41,7 @@ def number_rows(
         row_hash(F.struct("*")).alias("tie"),
         size.alias("size"),
     )
-    keyed = rows.select(key.alias("key"), F.struct("*").alias("row"))
+    keyed = with_nullable_fields(rows.select(key.alias("key"), F.struct("*").alias("row")), "key")
     ranges = materialize(
         keyed.groupBy("key")
         .agg(F.sum("key.size").alias("size"))

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from recordflow.operators.numbering import number_rows
-from tests.support import plan_of, settings, tuples
+from tests.support import NO_BROADCASTS, plan_of, settings, tuples
 
 
 def test_running_totals_follow_the_order_across_many_ranges(spark):
@@ -18,3 +18,10 @@ def test_running_totals_follow_the_order_across_many_ranges(spark):
         so_far += value % 7 + 1
     assert (found, total) == (expected, so_far)
     assert "SinglePartition" not in plan_of(numbered)
+
+
+def test_the_rows_themselves_are_shuffled_only_for_the_join(spark):
+    with settings(spark, NO_BROADCASTS):
+        numbered, _ = number_rows(spark.range(10), [F.col("id")])
+        above_the_join, _ = plan_of(numbered).split("SortMergeJoin")
+    assert "Window" in above_the_join and "Exchange" not in above_the_join
