@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from recordflow.execution import materialize, materialize_and_count, ship_to_executors
 from recordflow.functions.text import is_filled
 from recordflow.functions.vectors import cosine_similarity, cosines, is_usable, to_matrix, unit_rows
-from recordflow.operators import clustering
+from recordflow.operators.clustering import seed_centroids
 from recordflow.operators.graph import lowest_connected
 from recordflow.operators.grouping import look_up, rows_sharing_key
 
@@ -160,7 +160,7 @@ def _choose_pivots(regions: DataFrame, rule: NearRule) -> DataFrame:
     def choose(sample: pa.Table) -> pa.Table:
         sample = sample.sort_by("slot")
         seeds, central = unit_rows(to_matrix(sample["embedding"])), sample["central"].to_numpy()
-        options = [clustering.seed_centroids(seeds, count) for count in _PIVOT_COUNTS]
+        options = [seed_centroids(seeds, count) for count in _PIVOT_COUNTS]
         costs = [_comparisons(*_regions(seeds, pivots, rule)) for pivots in options]
         is_worth_it = 2 * min(costs) <= _comparisons(np.ones_like(central), central)
         chosen = pa.array([options[np.argmin(costs)].tobytes()])

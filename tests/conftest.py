@@ -19,6 +19,8 @@ from tests.support import rows_of
 def spark():
     settings = {
         "spark.driver.memory": "6g",
+        # Keeps the working folder off the workers' path, so tasks must bring their own code.
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
