@@ -53,19 +53,18 @@ def column_encoder(name: str, dimension: int, encode: Callable[[Column], Column]
 
 
 def hashing_encoder(dimension: int) -> Encoder:
-    """An encoder that needs no training: each word adds 1 or -1 to one coordinate.
+    """An encoder that needs no training: a text is the sum of its words' hashed directions.
 
-    Texts that share words come out close. Only a text without words is all zeros: words that would
-    cancel out completely each add 1.
+    Texts that share words come out close. Only a text without words is all zeros.
     """
 
     @F.arrow_udf("array<float>")
     def encode(texts: pa.Array) -> pa.Array:
         row, word = _occurrences(texts)
-        signed, counts = np.zeros((2, len(texts), dimension))
-        np.add.at(signed, (row, word // 2 % dimension), word % 2 * 2 - 1)
-        np.add.at(counts, (row, word // 2 % dimension), 1)
-        return from_matrix(unit_rows(np.where(signed.any(axis=1, keepdims=True), signed, counts)))
+        words, place = np.unique(word, return_inverse=True)
+        directions = _hashed_directions(words, dimension)
+        sums = _sparse_product(row, place, np.ones(len(row)), directions, len(texts))
+        return from_matrix(unit_rows(sums))
 
     return column_encoder(f"hashing-{dimension}", dimension, lambda text: encode(_words(text)))
 
@@ -134,6 +133,15 @@ def word_vector_encoder(name: str, word_vectors: DataFrame) -> Encoder:
     return Encoder(name, dimension, embed)
 
 
+def _hashed_directions(words: np.ndarray, dimension: int) -> np.ndarray:
+    """For each word, numbers from -1 to 1 that SplitMix64 draws with the word's hash as its seed."""
+    steps = np.arange(1, dimension + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    state = words.view(np.uint64)[:, None] + steps
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+        state = (state ^ state >> np.uint64(shift)) * np.uint64(factor)
+    return state.view(np.int64) / 2**63
+
+
 def _fold_in(texts: DataFrame, known: np.ndarray, vectors: np.ndarray) -> DataFrame:
     """Vectors of typical length for the other words. A hashed part keeps any two apart."""
     shared = texts.sparkSession.sparkContext.broadcast((known, vectors))

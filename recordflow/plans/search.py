@@ -15,8 +15,9 @@ from recordflow.plans.warehouse import Run, Warehouse
 from recordflow.plans.word_index import WordIndex
 from recordflow.sources.tables import Table
 
-# Vectors of hashed words cluster less than a trained model's, so a search looks further.
-DEFAULT_PROBES = 20
+# The hashed vector of a few typed words lies far from every list, so a search must look into many
+# to find 95% of the exact hits. Vectors of a trained model need far fewer.
+DEFAULT_PROBES = 60
 _MIN_VECTORS_PER_HIT = 10
 
 
