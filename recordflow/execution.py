@@ -128,10 +128,14 @@ def evaluate_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     )
 
 
-def spread(scan: DataFrame, *by: str) -> DataFrame:
-    """Give every core a share of a scan that has too few splits. A large scan is left alone."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *by) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+def spread(rows: DataFrame, *by: str, scan: DataFrame | None = None) -> DataFrame:
+    """Give every core a share of a scan that has too few splits. A large scan is left alone.
+
+    Rows that are more than a scan must name the ``scan`` that they come from.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    splits = (rows if scan is None else scan).rdd.getNumPartitions()
+    return rows.repartition(cores, *by) if splits * 2 <= cores else rows
 
 
 def estimated_bytes(rows: DataFrame) -> int:

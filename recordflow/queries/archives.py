@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from recordflow.execution import concurrently
+from recordflow.execution import concurrently, spread
 from recordflow.functions import json_canonical
 from recordflow.functions.values import utc_date
 from recordflow.operators import landing
@@ -157,4 +157,5 @@ def requests_cursor_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _distinct_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_rows(Inputs(spark, data_dir).archive(), _ARCHIVE_ROW)
+    archive = Inputs(spark, data_dir)["archive_landing"]
+    return spread(distinct_rows(archive, _ARCHIVE_ROW), *_ARCHIVE_ROW, scan=archive)

@@ -15,6 +15,12 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # One load compiles more stages than the default cache of generated code holds.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # The jobs add no JARs to a session. Isolation makes compilers look up classes remotely.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Every adaptive step describes its plan for listeners, and the short form is much cheaper.
+    "spark.sql.ui.explainMode": "simple",
+    # The hundred lists of a vector index are listed faster without a job of their own.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
