@@ -63,6 +63,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(token)
 
 
+def new_intermediate_path(spark: SparkSession) -> str:
+    """An unused shared path that lasts as long as the current scope, or else the application."""
+    application = spark.sparkContext.applicationId
+    if application not in _intermediate_folders:
+        _intermediate_folders[application] = paths.new_scratch_folder(spark, "intermediate")
+    return f"{_scope_folder.get() or _intermediate_folders[application]}/{uuid.uuid4().hex}"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared checkpoint folder and return them as read from there.
 
@@ -70,10 +78,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     result's size on disk, so Spark broadcasts it in a join only if it is small.
     """
     spark = rows.sparkSession
-    application = spark.sparkContext.applicationId
-    if application not in _intermediate_folders:
-        _intermediate_folders[application] = paths.new_scratch_folder(spark, "intermediate")
-    path = f"{_scope_folder.get() or _intermediate_folders[application]}/{uuid.uuid4().hex}"
+    path = new_intermediate_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(paths.escape_glob(path))
 

@@ -43,8 +43,12 @@ def exact_copies(corpus: DataFrame) -> DataFrame:
 
 def tier_marks(corpus: DataFrame, rule: NearRule) -> DataFrame:
     """``(emb_id, duplicate_of, tier)`` per duplicate. A tier sees what earlier ones left."""
-    exact = materialize(exact_copies(corpus).withColumn("tier", F.lit("exact")))
-    unmarked = materialize(_compared(corpus).join(exact, "emb_id", "left_anti"))
+    exact, requests = concurrently(
+        corpus.sparkSession,
+        lambda: materialize(exact_copies(corpus).withColumn("tier", F.lit("exact"))),
+        lambda: materialize(_compared(corpus)),
+    )
+    unmarked = requests.join(exact, "emb_id", "left_anti")
 
     near = near_duplicates.earliest_matches(unmarked, rule)
     near = materialize(near.selectExpr("emb_id", "duplicate_of", "'near' AS tier"))

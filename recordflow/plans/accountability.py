@@ -14,8 +14,13 @@ from recordflow.plans.warehouse import Run
 def load_votes(run: Run, records: DataFrame, supervisors: DataFrame, files: DataFrame) -> DataFrame:
     """Rewrite the votes table from the tabulated records, and quarantine the refused ones."""
     with cached(votes.read_vote_records(records, supervisors)) as read:
-        run.rewrite("votes", "quarantine/votes", read.where("reasons != ''").drop("read"))
-        return run.rewrite("votes", "core/votes", votes.settle_votes(read, files))
+        refused = read.where("reasons != ''").drop("read")
+        settled, _ = concurrently(
+            run.warehouse.spark,
+            lambda: run.rewrite("votes", "core/votes", votes.settle_votes(read, files)),
+            lambda: run.rewrite("votes", "quarantine/votes", refused),
+        )
+    return settled
 
 
 def store_flashpoints(

@@ -55,10 +55,10 @@ def load_dataset(
     spec = registry[dataset]
     with warehouse.run(at) as run:
         files = dataset_files(warehouse.spark, spec, drop_folder)
-        report = land_files(run, spec, files, dry_run=dry_run)
+        seeding = [partial(seed_dimensions, run)] if seed and not dry_run else []
+        landing = partial(land_files, run, spec, files, dry_run=dry_run)
+        report, *_ = concurrently(warehouse.spark, landing, *seeding)
         if not dry_run:
-            if seed:
-                seed_dimensions(run)
             load_landed(run, spec, strict=strict)
             check_staging(run, spec)
     return report

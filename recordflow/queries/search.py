@@ -30,9 +30,12 @@ def requests_embedding_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Embed the request texts that the search table lacks, and return the rows added."""
     inputs = Inputs(spark, data_dir)
     warehouse = new_warehouse(inputs, "embedding")
-    corpus_jobs.import_corpus(warehouse, inputs.corpus())
+    facts, _ = concurrently(
+        spark,
+        lambda: materialize(staging.first_state(inputs.archive("requests"), REQUESTS)),
+        lambda: corpus_jobs.import_corpus(warehouse, inputs.corpus()),
+    )
     with warehouse.run() as run:
-        facts = staging.first_state(inputs.archive("requests"), REQUESTS)
         corpus_jobs.embed_requests(run, facts, hashing_encoder(EMBEDDING_DIMENSION))
     added = corpus_jobs.search_table(warehouse).read().where(F.col("ingested_at") == run.at)
     return added.select("text", "case_id", "meta", "emb_id", "content_hash", "embedding")
