@@ -20,8 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from recordflow import paths
-from recordflow.execution import materialize, ship_to_executors
+from recordflow.execution import materialize, new_intermediate_path, ship_to_executors
 from recordflow.llm.batches import rows_of, to_batch
 from recordflow.llm.cuckoo import CuckooFilter
 from recordflow.llm.documents import keep_rows, or_empty
@@ -80,7 +79,7 @@ class DigestIndex:
     def of(cls, docs: DataFrame) -> DigestIndex:
         """An index of ``docs`` in a scratch folder."""
         spark = docs.sparkSession
-        index = cls(spark, paths.new_scratch_folder(spark, "digests"))
+        index = cls(spark, new_intermediate_path(spark))
         index.insert(docs)
         return index
 

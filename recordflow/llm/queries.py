@@ -8,8 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow import paths
-from recordflow.execution import spread
+from recordflow.execution import new_intermediate_path, spread
 from recordflow.llm.documents import or_empty, read_documents, read_labels
 from recordflow.llm.exact_dedup import mark_exact_duplicates
 from recordflow.llm.language_id import fit_language_model, identify_languages
@@ -90,7 +89,7 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_token_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as packed id matrices to a scratch folder, and read the rows back."""
     tokenizer = WordTokenizer(spark, vocabulary_path(WORD_VOCABULARY))
-    folder = paths.new_scratch_folder(spark, "matrices")
+    folder = new_intermediate_path(spark)
     docs = read_documents(spark, data_dir)
     write_token_matrices(docs, tokenizer, folder, END_ID, SEQUENCE_LENGTH)
     return read_sequences(spark, folder)
