@@ -16,7 +16,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.execution import materialize, spread
+from recordflow.execution import new_intermediate_path, scratch_scope, spread
 from recordflow.llm.documents import read_documents, read_labels, stored_order
 from recordflow.llm.exact_dedup import drop_exact_duplicates
 from recordflow.llm.mixing import mix_sources, tempered_mixture
@@ -25,6 +25,7 @@ from recordflow.llm.queries import END_ID, MIX_BLOCK_DOCUMENTS, SEQUENCE_LENGTH,
 from recordflow.llm.simhash import drop_near_duplicates
 from recordflow.llm.tokenizers import WordTokenizer, vocabulary_path
 from recordflow.llm.toxicity import drop_toxic, fit_toxicity_model
+from recordflow.paths import escape_glob
 from recordflow.session import build_session
 
 
@@ -82,10 +83,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's documents. Each result is stored as Parquet and reread."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Apply the stages to a folder's documents. Each result is stored as Parquet and reread.
+
+    A stage's own intermediate files are removed as soon as its result is stored.
+    """
+    docs, folder = read_documents(spark, sf_dir), new_intermediate_path(spark)
+    for name, stage in STAGES:
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(escape_glob(f"{folder}/{name}"))
     return docs
 
 
