@@ -134,7 +134,7 @@ def word_vector_encoder(name: str, word_vectors: DataFrame) -> Encoder:
 
 
 def _hashed_directions(words: np.ndarray, dimension: int) -> np.ndarray:
-    """For each word, numbers from -1 to 1 that SplitMix64 draws with the word's hash as its seed."""
+    """For each word, numbers from -1 to 1 that SplitMix64 draws with the word's hash as seed."""
     steps = np.arange(1, dimension + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     state = words.view(np.uint64)[:, None] + steps
     for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
