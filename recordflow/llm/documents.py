@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordflow import paths
+from recordflow.operators.keys import with_nullable_fields
 from recordflow.operators.numbering import row_hash
 from recordflow.schemas import Schema, ddl
 
@@ -69,9 +70,10 @@ def unpack(packed: DataFrame, added: Mapping[str, Column]) -> DataFrame:
 def keep_rows(docs: DataFrame, key: Column, chosen: DataFrame) -> DataFrame:
     """One row of ``docs``, with all its columns, for each value in the one column of ``chosen``.
 
-    Make ``key`` a struct that includes the id: null fields then match, and copies spread over tasks.
+    Make ``key`` a struct that includes the id: null fields then match, and copies spread over
+    tasks.
     """
-    keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    keyed = with_nullable_fields(docs.select(key.alias("key"), F.struct("*").alias("row")), "key")
     place = F.row_number().over(Window.partitionBy("key").orderBy(row_hash(F.col("row"))))
     return (
         keyed.join(chosen.toDF("key"), "key", "left_semi")
