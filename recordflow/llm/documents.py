@@ -81,3 +81,13 @@ def keep_rows(docs: DataFrame, key: Column, chosen: DataFrame) -> DataFrame:
         .where("place = 1")
         .select("row.*")
     )
+
+
+def balanced_sample(rows: DataFrame, group: str, sizes: Mapping, limit: int) -> DataFrame:
+    """At most ``limit`` rows, about equally many of each group, chosen by the hash in ``draw``.
+
+    ``sizes`` counts the rows of each of a few groups. A group below its share is taken whole.
+    """
+    size_of = F.create_map(*(F.lit(value) for entry in sizes.items() for value in entry))
+    rank = F.shiftrightunsigned("draw", 11) / 2**53 * (size_of[F.col(group)] if sizes else 0)
+    return rows.where(rank < limit / max(len(sizes), 1)).orderBy(rank).limit(limit)

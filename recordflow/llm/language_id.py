@@ -22,12 +22,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.execution import ship_to_executors
+from recordflow.execution import materialize, ship_to_executors
 from recordflow.llm.batches import bounded_slices
 from recordflow.llm.chains import forward_backward
-from recordflow.llm.documents import ids_and_texts
+from recordflow.llm.documents import balanced_sample, ids_and_texts
 from recordflow.llm.learning import Characters, descend
-from recordflow.operators.grouping import top_k
 
 ship_to_executors(__name__)
 
@@ -44,6 +43,7 @@ _RUN_WORDS, _CHAIN_RUNS, _BATCH_CHAINS = 16, 4, 256
 _PENALTY = 1.0
 # Longer strings are not lexicon words, which bounds the lexicon's bytes.
 _MAX_LEXICON_WORD = 64
+_MIN_LEXICON_COUNT = 3
 
 
 class _Words(NamedTuple):
@@ -114,20 +114,21 @@ def fit_language_model(
     docs: DataFrame,
     max_examples: int = 4000,
     excerpt_characters: int = 600,
-    lexicon_size: int = 2000,
+    lexicon_size: int = 20_000,
     steps: int = 80,
     seed: int = 0,
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of the rows that have a language and a letter.
 
-    The lexicon, ``lexicon_size`` words per language, is counted over all those texts. The weights
-    are fitted on the driver to a bounded sample: ``max_examples`` texts, shared equally between the
-    languages and chosen by hash, and of each ``excerpt_characters`` from a hashed position. Without
-    such rows the only language is ``und``.
+    The lexicon is counted over all those texts. It has the words that make up at least one in
+    ``lexicon_size`` of a language's words, and so at most that many for each. The weights are
+    fitted to a bounded sample, which is collected: at most ``max_examples`` texts, shared equally
+    between the languages, and of each ``excerpt_characters`` from a hashed position. Without such
+    rows the only language is ``und``.
     """
     labelled = ids_and_texts(docs, F.col("lang")).where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'")
-    found = labelled.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect()
-    languages = tuple(sorted(row.lang for row in found)) or (UNDETERMINED,)
+    sizes = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
+    languages = tuple(sorted(sizes)) or (UNDETERMINED,)
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"The column lang has over {MAX_LANGUAGES} values.")
 
@@ -135,7 +136,7 @@ def fit_language_model(
     spare = F.greatest(F.length("text") - excerpt_characters, F.lit(0))
     excerpt = F.substring("text", (F.pmod(draw, spare + 1) + 1).cast("int"), excerpt_characters)
     excerpts = labelled.select("lang", draw.alias("draw"), excerpt.alias("text"))
-    sample = top_k(excerpts, "lang", [F.col("draw")], max(max_examples // len(languages), 1))
+    sample = balanced_sample(excerpts, "lang", sizes, max_examples)
     sample = sample.toArrow().sort_by([("draw", "ascending"), ("lang", "ascending")])
 
     lexicon = _count_lexicon(labelled, languages, lexicon_size)
@@ -150,10 +151,10 @@ def fit_language_model(
 
 
 def label_words(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Per word: ``doc_id``, ``position`` from 0, ``word``, its likeliest ``lang`` and ``probability``.
+    """Per word: ``doc_id``, ``position`` from 0, ``word``, ``lang`` and its ``probability``.
 
-    Words lie between white space, are lower-cased and lose what is not a letter at their ends. A text
-    without a letter gives no rows.
+    Words lie between white space, are lower-cased and lose what is not a letter at their ends. A
+    text without a letter gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(_plain(model))
 
@@ -180,9 +181,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Per document: ``doc_id``, ``lang_pred``, ``score``, ``words`` and language ``switches``.
 
     The prediction is the language with the highest mean probability over all the text's words, and
-    the score is that mean. A tie goes to the first by name. A null text, or one without a letter, is
-    ``und`` with score 0. Only the text decides, so repeated rows agree, and other columns are
-    ignored. Nothing is shuffled.
+    the score is that mean. A tie goes to the first by name. A null text, or one without a letter,
+    is ``und`` with score 0. Only the text decides, all of it however long, so repeated rows agree
+    and other columns are ignored. Null ids stay null, and an empty table gives no rows. Nothing is
+    shuffled.
     """
     shared = docs.sparkSession.sparkContext.broadcast(_plain(model))
 
@@ -240,19 +242,21 @@ def _count_lexicon(labelled: DataFrame, languages: tuple[str, ...], size: int) -
                     {"lang": pa.repeat(language, len(times)), "word": words.distinct, "n": times}
                 )
 
-    counts = (
+    counts = materialize(
         labelled.select("lang", "text")
         .mapInArrow(count, "lang string, word string, n bigint")
         .where(F.length("word") <= _MAX_LEXICON_WORD)
         .groupBy("lang", "word")
         .agg(F.sum("n").alias("n"))
+        .where(F.col("n") >= _MIN_LEXICON_COUNT)
     )
-    common = top_k(counts, "lang", [F.desc("n"), F.col("word")], size).toArrow().sort_by("word")
+    totals = F.broadcast(counts.groupBy("lang").agg(F.sum("n").alias("total")))
+    common = counts.join(totals, "lang").selectExpr("lang", "word", "n / total AS frequency")
+    common = common.where(F.col("frequency") >= 1 / size).toArrow().sort_by("word")
     words = common["word"].combine_chunks().dictionary_encode()
     language = pc.index_in(common["lang"], pa.array(languages)).to_numpy()
     shares = np.zeros((len(words.dictionary), len(languages)))
-    shares[words.indices.to_numpy(), language] = common["n"].to_numpy()
-    shares /= np.maximum(shares.sum(axis=0), 1)
+    shares[words.indices.to_numpy(), language] = common["frequency"].to_numpy()
     return Lexicon(words.dictionary, shares / shares.sum(axis=1, keepdims=True))
 
 
