@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 from recordflow.execution import materialize, ship_to_executors
 from recordflow.llm.batches import bounded_slices, rows_of, slice_bounds
-from recordflow.llm.documents import ids_and_texts, or_empty
+from recordflow.llm.documents import balanced_sample, ids_and_texts, or_empty
 from recordflow.llm.learning import Characters, descend
-from recordflow.operators.grouping import top_k
 
 ship_to_executors(__name__)
 
@@ -45,7 +44,7 @@ class ToxicityModel:
     bias: float
 
     def score(self, text: Column | str = "text") -> Column:
-        """How likely a whole text is toxic, from 0 to 1. Null and empty texts get the lowest score."""
+        """How likely a whole text is toxic, from 0 to 1. Null and empty texts score lowest."""
         buckets, scaled, bias = self.buckets, self.ratios * self.weights, self.bias
 
         @F.arrow_udf("double")
@@ -62,15 +61,15 @@ class ToxicityModel:
 def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
-    max_examples: int = 10_000,
+    max_examples: int = 20_000,
     max_features: int = 2048,
     penalty: float = 3.0,
 ) -> ToxicityModel:
     """Learn from the texts of ``docs`` that ``labels`` (``doc_id``, ``toxic`` 1 or 0) covers.
 
-    The sample is bounded: at most ``max_examples`` distinct texts of each class, chosen by hash.
-    Spark counts their n-grams and picks the ``max_features`` with the strongest evidence; only those
-    features' values come to the driver, where the classes are fitted with equal weight.
+    The sample is bounded: at most ``max_examples`` distinct texts, up to half from each class.
+    Spark counts their n-grams and picks the ``max_features`` with the strongest evidence; only
+    those features' values are collected, and the classes are fitted to them with equal weight.
 
     Null labels and ids are ignored. If the labels of an id or of equal texts disagree, toxic wins.
     Without examples of both classes nothing can be learned, and every text scores 0.5.
@@ -105,7 +104,9 @@ def score_toxicity(
 ) -> DataFrame:
     """Per document: ``doc_id``, ``score``, and ``predicted``, which is 1 from ``threshold`` on.
 
-    Only the text decides, so repeated rows agree, and other columns are ignored. Nothing is shuffled.
+    Only the text decides, all of it however long, so repeated rows agree and other columns are
+    ignored. Null and empty texts get the model's lowest score. Null ids stay null, and an empty
+    table gives no rows. Nothing is shuffled.
     """
     scored = docs.select("doc_id", model.score().alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -117,13 +118,15 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 
 def _sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    verdicts = (
+    verdicts = materialize(
         labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
         .groupBy("doc_id")
         .agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
+        .withColumn("draw", F.xxhash64("doc_id"))
     )
-    drawn = top_k(verdicts, "toxic", [F.xxhash64("doc_id")], max_examples).drop("hit_rank")
-    texts = (
+    sizes = dict(verdicts.groupBy("toxic").count().collect())
+    drawn = balanced_sample(verdicts, "toxic", sizes, max_examples)
+    texts = materialize(
         ids_and_texts(docs)
         .join(F.broadcast(drawn), "doc_id")
         .groupBy("text")
@@ -131,9 +134,8 @@ def _sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
         .withColumn("draw", F.xxhash64("text"))
     )
     # An id may stand on many texts, so the bound is applied to the texts as well.
-    texts = materialize(texts)
-    within = top_k(texts.select("toxic", "draw"), "toxic", [F.col("draw")], max_examples)
-    sample = texts.join(F.broadcast(within), ["toxic", "draw"], "left_semi")
+    within = texts.select("draw").orderBy("draw").limit(max_examples)
+    sample = texts.join(F.broadcast(within), "draw", "left_semi")
     return materialize(sample.repartition(_SAMPLE_TASKS)).coalesce(_SAMPLE_TASKS)
 
 
