@@ -71,7 +71,7 @@ class DigestIndex:
     arriving texts come to about ``bucket_bytes``. Run one change at a time.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, bucket_bytes: int = 4 << 20):
+    def __init__(self, spark: SparkSession, folder: str, bucket_bytes: int = 1 << 18):
         self._table = Table(spark, folder, _STORED)
         self._bucket_bytes = bucket_bytes
 
