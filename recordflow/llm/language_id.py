@@ -31,7 +31,7 @@ from recordflow.llm.learning import Characters, descend
 ship_to_executors(__name__)
 
 UNDETERMINED = "und"
-# The model has a row of weights for each language, and is broadcast.
+# The model has a row of weights for each language, and is sent to every task.
 MAX_LANGUAGES = 256
 
 _HASH_BITS = 16
@@ -156,19 +156,17 @@ def label_words(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Words lie between white space, are lower-cased and lose what is not a letter at their ends. A
     text without a letter gives no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(_plain(model))
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        local = _from_plain(*shared.value)
         for batch in bounded_slices(batches):
-            words, probabilities = local.label(batch["text"])
+            words, probabilities = model.label(batch["text"])
             text = np.repeat(np.arange(len(batch)), words.counts)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(text),
                     "position": np.arange(len(text)) - np.searchsorted(text, text),
                     "word": words.distinct.take(words.index),
-                    "lang": pa.array(local.languages).take(probabilities.argmax(axis=1)),
+                    "lang": pa.array(model.languages).take(probabilities.argmax(axis=1)),
                     "probability": probabilities.max(axis=1),
                 }
             )
@@ -186,17 +184,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     and other columns are ignored. Null ids stay null, and an empty table gives no rows. Nothing is
     shuffled.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(_plain(model))
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        local = _from_plain(*shared.value)
-        names = pa.array([*local.languages, UNDETERMINED])
+        names = pa.array([*model.languages, UNDETERMINED])
         for batch in bounded_slices(batches):
-            words, probabilities = local.label(batch["text"])
+            words, probabilities = model.label(batch["text"])
             text = np.repeat(np.arange(len(batch)), words.counts)
             totals = np.stack([np.bincount(text, own, len(batch)) for own in probabilities.T])
             switched = (np.diff(probabilities.argmax(axis=1)) != 0) & (np.diff(text) == 0)
-            best = np.where(words.counts > 0, totals.argmax(axis=0), len(local.languages))
+            best = np.where(words.counts > 0, totals.argmax(axis=0), len(model.languages))
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
@@ -211,15 +207,6 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return ids_and_texts(docs).mapInArrow(identify, schema)
 
 
-def _plain(model: LanguageModel) -> tuple:
-    """The model without this module's classes, which a broadcast could not carry to executors."""
-    return model.languages, model.lexicon.words, model.lexicon.shares, model.weights
-
-
-def _from_plain(languages, words, shares, weights) -> LanguageModel:
-    return LanguageModel(languages, Lexicon(words, shares), weights)
-
-
 def _words(texts: pa.Array) -> _Words:
     """Each distinct spelling is cleaned once, however often it comes."""
     pieces = pc.ascii_split_whitespace(texts)
