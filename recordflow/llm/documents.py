@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -47,13 +48,17 @@ def ids_and_texts(docs: DataFrame, *others: Column) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), or_empty().alias("text"), *others)
 
 
-def stored_order() -> Column:
+def stored_order(docs: DataFrame) -> Column:
     """Sorts the rows of a table that Spark has written as they were when it wrote them.
 
-    Select it straight from the table. Readers take the files in an order of their own.
+    Readers take the files in an order of their own. Rows that come from no files keep their order.
     """
-    part = F.regexp_extract(F.input_file_name(), r"/part-(\d+)[^/]*$", 1).try_cast("bigint")
-    return F.struct(part, F.input_file_block_start(), F.monotonically_increasing_id())
+    try:
+        file = docs.metadataColumn("_metadata")
+    except AnalysisException:
+        return F.monotonically_increasing_id()
+    part = F.regexp_extract(file["file_name"], r"^part-(\d+)", 1).try_cast("bigint")
+    return F.struct(part, file["file_block_start"], F.monotonically_increasing_id())
 
 
 def unpack(packed: DataFrame, added: Mapping[str, Column]) -> DataFrame:

@@ -39,7 +39,8 @@ ODD_ROWS = [
 # Names that the operators use for their own columns.
 CLASHING_NAMES = (
     "row key number place size index share start block slot shard Position digest content keep_id "
-    "fingerprint identity first root score terms kept table draw length toxic sections a.b"
+    "fingerprint identity first root score terms kept table draw length toxic sections "
+    "a.b _metadata"
 ).split()
 
 

@@ -68,7 +68,7 @@ def test_buckets_can_keep_the_order_in_which_a_table_was_written(spark, word_tok
     docs = spark.range(0, 60, 1, 12).selectExpr("-id AS doc_id", "repeat('a b ', int(id)) AS text")
     docs.write.parquet(str(tmp_path / "sorted"))
     stored = spark.read.parquet(str(tmp_path / "sorted"))
-    packed = pack_documents(stored, word_tokenizer, 2, max_length=16, order=stored_order())
+    packed = pack_documents(stored, word_tokenizer, 2, max_length=16, order=stored_order(stored))
     rows = tuples(packed, "sequence_id", "length", "doc_id", "start")
     assert rows == sorted(rows, key=lambda row: (-row[1], -row[2], row[3]))
 

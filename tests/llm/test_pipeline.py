@@ -57,3 +57,10 @@ def test_an_empty_corpus_runs_through_all_stages(spark, no_docs, tmp_path):
     no_docs.selectExpr("doc_id", "0 AS toxic").write.parquet(f"{tmp_path}/labels.parquet")
     sequences = corpus_pipeline.run(spark, str(tmp_path))
     assert sequences.count() == 0 and "token_ids" in sequences.columns
+
+
+def test_the_last_stages_also_take_rows_that_are_not_stored(spark, folder, odd_docs):
+    stored = spark.read.parquet(f"{folder}/documents.parquet").where("doc_id BETWEEN 100 AND 399")
+    for docs in (odd_docs, corpus_pipeline.mix(spark, stored, folder)):
+        first_pieces = corpus_pipeline.pack(spark, docs, folder).where("start = 0")
+        assert tuples(first_pieces, "doc_id") == tuples(docs, "doc_id")
