@@ -69,7 +69,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null or empty text is the end id alone, and a repeated row is packed again.
     """
     tokenizer = WordTokenizer(spark, vocabulary_path(WORD_VOCABULARY))
-    placed = spread(docs.select("doc_id", "text", stored_order().alias("place")))
+    placed = spread(docs.select("doc_id", "text", stored_order(docs).alias("place")))
     return pack_documents(placed, tokenizer, END_ID, SEQUENCE_LENGTH, order=F.col("place"))
 
 
