@@ -90,7 +90,7 @@ def fetch_files(names: DataFrame, folder: str) -> DataFrame:
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``(name, size)`` of every file at any depth under ``folder``.
 
-    Tasks list the folders of one level at a time, so no name passes through the driver.
+    Tasks list the folders of one level at a time, so the names are never collected.
     """
     folder = paths.qualify(spark, folder)
 
