@@ -25,10 +25,14 @@ def slice_bounds(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tupl
 
 
 def bounded_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The batches, cut by :func:`slice_bounds` of their non-null column ``text``."""
+    """The batches, cut by :func:`slice_bounds` of their non-null column ``text``.
+
+    After each slice Arrow hands back the memory that it would otherwise keep for later.
+    """
     for batch in batches:
         for start, stop in slice_bounds(batch["text"]):
             yield batch[start:stop]
+            pa.default_memory_pool().release_unused()
 
 
 def rows_of(batch: pa.RecordBatch | pa.Table) -> Iterator[tuple]:

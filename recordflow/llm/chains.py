@@ -33,7 +33,8 @@ def forward_backward(scores: np.ndarray, transitions: np.ndarray, lengths: np.nd
     ranks = np.argsort(np.argsort(-lengths, kind="stable"))
     places = bounds[steps] + np.repeat(ranks, lengths)
 
-    moves, ones = np.exp(transitions - transitions.max()), np.ones((len(transitions), 1))
+    moves = np.exp(transitions - transitions.max()).astype(scores.dtype)
+    ones = np.ones((len(moves), 1), scores.dtype)
     evidence = np.empty_like(scores)
     evidence[places] = np.exp(scores - scores.max(axis=1, keepdims=True))
     blocks = list(pairwise(bounds.tolist()))

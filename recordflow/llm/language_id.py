@@ -41,6 +41,8 @@ _PREFIX, _SUFFIX = 0x5555, 0x3333
 # Training chains: the mean number of words in a run, runs in a chain, and chains in a batch.
 _RUN_WORDS, _CHAIN_RUNS, _BATCH_CHAINS = 16, 4, 256
 _PENALTY = 1.0
+# A word has dozens of features, so they are held for only this many words at a time.
+_WORDS_AT_ONCE = 1 << 14
 # Longer strings are not lexicon words, which bounds the lexicon's bytes.
 _MAX_LEXICON_WORD = 64
 _MIN_LEXICON_COUNT = 3
@@ -106,7 +108,10 @@ class LanguageModel:
     def label(self, texts: pa.Array) -> tuple[_Words, np.ndarray]:
         """The words of whole texts, and each word's probability of each language."""
         words = _words(texts)
-        scores = _scores(self.lexicon.features(words.distinct), self.weights)
+        scores = np.empty((len(words.distinct), len(self.languages)), np.float32)
+        for start in range(0, len(scores), _WORDS_AT_ONCE):
+            some = slice(start, start + _WORDS_AT_ONCE)
+            scores[some] = _scores(self.lexicon.features(words.distinct[some]), self.weights)
         return words, forward_backward(scores[words.index], self.transitions, words.counts).words
 
 
@@ -167,7 +172,7 @@ def label_words(docs: DataFrame, model: LanguageModel) -> DataFrame:
                     "position": np.arange(len(text)) - np.searchsorted(text, text),
                     "word": words.distinct.take(words.index),
                     "lang": pa.array(model.languages).take(probabilities.argmax(axis=1)),
-                    "probability": probabilities.max(axis=1),
+                    "probability": probabilities.max(axis=1).astype(np.float64),
                 }
             )
 
