@@ -14,10 +14,12 @@ decreasing. Only a document longer than a row is split, and no id is lost. A fol
 from __future__ import annotations
 
 import io
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import accumulate, pairwise
+from itertools import accumulate, chain, pairwise
+from operator import attrgetter
 from os.path import abspath
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +54,15 @@ _MAX_TASKS = 1 << 16
 _ROWS_PER_BATCH = 512
 
 
+class _Segment(NamedTuple):
+    """Up to a row of one document's ids. ``draw`` is the document's place in the shuffle."""
+
+    draw: int
+    doc_id: int | None
+    start: int
+    ids: np.ndarray
+
+
 def write_token_matrices(
     docs: DataFrame,
     tokenizer: Tokenizer,
@@ -77,25 +88,27 @@ def write_token_matrices(
     size = texts.agg(F.sum(F.greatest(F.octet_length("text"), F.lit(_DOCUMENT_BYTES)))).first()[0]
     shards = (size or 0) // shard_bytes + 1
 
+    def segments_of(batch: pa.RecordBatch) -> Iterator[_Segment]:
+        documents = rows_of(batch.select(["draw", "doc_id"]))
+        for (draw, doc_id), ids in zip(documents, tokenizer.encode(batch["text"])):
+            ids = np.append(ids, np.uint32(end_id)).astype(id_type)
+            for start in range(0, len(ids), row_length):
+                yield _Segment(draw, doc_id, start, ids[start : start + row_length])
+
     def pack(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        shard, segments = key[0].as_py(), []
-        for batch in bounded_slices(table.sort_by("draw").to_batches()):
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), tokenizer.encode(batch["text"])):
-                ids = np.append(ids, np.uint32(end_id)).astype(id_type)
-                starts = range(0, len(ids), row_length)
-                segments += [(doc_id, start, ids[start : start + row_length]) for start in starts]
-        rows = best_fit_decreasing([len(ids) for *_, ids in segments], row_length)
-
-        input_ids = np.full((len(rows), row_length), end_id, id_type)
-        position_ids, index = np.zeros_like(input_ids), []
+        shard, slices = key[0].as_py(), bounded_slices(table.to_batches())
+        segments = sorted(chain.from_iterable(map(segments_of, slices)), key=attrgetter("draw"))
+        rows = best_fit_decreasing([len(segment.ids) for segment in segments], row_length)
+
+        input_ids, index = np.full((len(rows), row_length), end_id, id_type), []
         for row, members in enumerate(rows):
-            doc_ids, starts, parts = zip(*(segments[member] for member in members))
+            _, doc_ids, starts, parts = zip(*(segments[member] for member in members))
             bounds = list(accumulate(map(len, parts), initial=0))
-            for (start, stop), ids in zip(pairwise(bounds), parts):
-                input_ids[row, start:stop], position_ids[row, start:stop] = ids, np.arange(len(ids))
+            input_ids[row, : bounds[-1]] = np.concatenate(parts)
             index.append((shard, row, bounds, doc_ids, starts))
+        segments.clear()
         index = to_batch(index, _INDEX)
-        _save_shard(folder, shard, input_ids, position_ids, index["cu_seqlens"])
+        _save_shard(folder, shard, input_ids, index["cu_seqlens"])
         return pa.table(index)
 
     (
@@ -147,21 +160,18 @@ def _file_name(shard: int, suffix: str) -> str:
     return f"shard-{shard:07d}.{suffix}"
 
 
-def _save_shard(
-    folder: str,
-    shard: int,
-    input_ids: np.ndarray,
-    position_ids: np.ndarray,
-    cu_seqlens: pa.ListArray,
-) -> None:
-    ids_file, layout_file = io.BytesIO(), io.BytesIO()
-    np.save(ids_file, input_ids)
-    np.savez_compressed(
-        layout_file,
-        position_ids=position_ids,
-        cu_seqlens=cu_seqlens.values.to_numpy(),
-        row_bounds=cu_seqlens.offsets.to_numpy(),
-    )
+def _save_shard(folder: str, shard: int, input_ids: np.ndarray, cu_seqlens: pa.ListArray) -> None:
     file_system, root = open_folder(folder)
-    for suffix, file in (("npy", ids_file), ("npz", layout_file)):
+
+    def save(suffix: str, write: Callable[[io.BytesIO], None]) -> None:
+        file = io.BytesIO()
+        write(file)
         write_once(file_system, root, _file_name(shard, suffix), pa.py_buffer(file.getbuffer()))
+
+    save("npy", lambda file: np.save(file, input_ids))
+    position_ids = np.zeros_like(input_ids)
+    for positions, bounds in zip(position_ids, cu_seqlens.to_pylist()):
+        for start, stop in pairwise(bounds):
+            positions[start:stop] = np.arange(stop - start)
+    lengths = {"cu_seqlens": cu_seqlens.values, "row_bounds": cu_seqlens.offsets}
+    save("npz", lambda file: np.savez_compressed(file, position_ids=position_ids, **lengths))
