@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recordflow import schemas
 from recordflow.execution import literal_rows
-from recordflow.sources.inputs import INPUT_SCHEMAS
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -61,8 +60,8 @@ def input_rows(data_dir: str, table: str) -> list[dict]:
 
 def run_sql(data_dir: str, sql: str) -> list[dict]:
     with duckdb.connect() as connection:
-        for name in INPUT_SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         return connection.sql(sql).to_arrow_table().to_pylist()
 
 
