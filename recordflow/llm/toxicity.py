@@ -30,6 +30,8 @@ _HASH_BITS = 22
 _HALF_VALUE_CHARACTERS = 500
 # Texts added to each n-gram's counts, shared between the classes by their sizes.
 _SMOOTHING = 2.0
+# Texts are scored this many bytes at a time. Their code points take several times as much.
+_SCORED_BYTES = 1 << 20
 # The bounded sample is counted by this many tasks.
 _SAMPLE_TASKS = 8
 
@@ -50,7 +52,7 @@ class ToxicityModel:
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
             margins = np.full(len(texts), bias)
-            for start, stop in slice_bounds(texts):
+            for start, stop in slice_bounds(texts, _SCORED_BYTES):
                 rows, features, values = _features(texts[start:stop].to_pylist(), buckets)
                 margins[start:stop] += np.bincount(rows, values * scaled[features], stop - start)
             return pa.array(_sigmoid(margins))
