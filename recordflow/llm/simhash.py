@@ -4,6 +4,9 @@ Cut into ``d // 2 + 1`` segments, two fingerprints within ``d`` bits have a segm
 one bit at most. With that bit made a wildcard the segments are equal. So every fingerprint is
 indexed under its 64 one-wildcard variants, equal variants are joined, and the true distance is
 verified. No link is missed.
+
+A variant has only about twenty bits, so in a large corpus unrelated fingerprints crowd it. A crowd
+is joined a second time, on ``d + 1`` interleaved strands of bits, one of which must be equal.
 """
 
 from __future__ import annotations
@@ -29,10 +32,11 @@ HASH_SEED = 42
 # A variant with more fingerprints than this is crowded.
 CROWD_SIZE = 16
 # The fingerprints of a crowded variant are cut into cells of about this many.
-CELL_SIZE = 4096
+CELL_SIZE = 1 << 14
 
 _BITS = 64
 _SHINGLES_AT_ONCE = 1 << 16
+_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def fingerprint(text: Column | str, shingle_words: int = 4) -> Column:
@@ -106,10 +110,19 @@ def close_links(
     return _join_fingerprints(few, max_distance).union(_join_cells(many, max_distance))
 
 
+def _must_differ(max_distance: int) -> Column:
+    """The bit in which a pair must differ for its ``variant`` to report it: the wildcard, or none.
+
+    Equal segments share all their variants, so only the first of those reports such a pair.
+    """
+    wildcard = (F.col("variant") % _BITS).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), wildcard)
+    return F.when(wildcard.isin(_segment_bounds(max_distance)), 0).otherwise(bit)
+
+
 def _join_fingerprints(index: DataFrame, max_distance: int) -> DataFrame:
-    """Equal segments share all their variants, so only the first of those reports the pair."""
-    differing, wildcard = F.col("a").bitwiseXOR(F.col("b")), (F.col("variant") % _BITS).cast("int")
-    reports = (F.getbit(differing, wildcard) == 1) | wildcard.isin(_segment_bounds(max_distance))
+    differing, required = F.col("a").bitwiseXOR(F.col("b")), _must_differ(max_distance)
+    reports = differing.bitwiseAND(required) == required
     one, other = (index.withColumnRenamed("fingerprint", name) for name in "ab")
     # Spark's size estimate ignores the explosion, and could lead it to broadcast the index.
     return (
@@ -138,38 +151,60 @@ def _join_cells(index: DataFrame, max_distance: int) -> DataFrame:
     )
     return (
         left.join(right, ["variant", "a", "b"])
-        .select("left", "right")
+        .select("left", "right", _must_differ(max_distance).alias("must_differ"))
         .mapInArrow(lambda batches: _verify(batches, max_distance), "a bigint, b bigint")
     )
 
 
 def _verify(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
-    """Compare the two cells of each row, and link each fingerprint to the lowest that it reaches.
-
-    Step ``i`` compares all left members with member ``i`` of their right cell, so memory stays
-    linear however many pairs are close.
-    """
+    """Link each fingerprint to the lowest that it reaches through the cell pairs of its batch."""
     for batch in batches:
-        left, right = (column.flatten().to_numpy() for column in batch.columns)
+        left, right = (batch[side].flatten().to_numpy() for side in ("left", "right"))
         values, nodes = np.unique(np.concatenate([left, right]), return_inverse=True)
-        sizes = pc.list_value_length(batch["right"]).to_numpy()
-        row = pc.list_parent_indices(batch["left"]).to_numpy()
-        order = np.argsort(sizes[row], kind="stable")
-        left_nodes, right_nodes = nodes[order], nodes[len(left) :]
-        left, starts, sizes = left[order], (np.cumsum(sizes) - sizes)[row[order]], sizes[row[order]]
-
         lowest = np.arange(len(values))
-        for step, done in enumerate(np.searchsorted(sizes, np.arange(sizes[-1]), "right")):
-            partners = starts[done:] + step
-            differing = np.bitwise_count((left[done:] ^ right[partners]).view(np.uint64))
-            close = np.flatnonzero(differing <= max_distance)
-            a, b = lowest[left_nodes[done:][close]], lowest[right_nodes[partners[close]]]
+        for ones, others in _close_members(batch, max_distance):
+            a, b = lowest[nodes[ones]], lowest[nodes[len(left) + others]]
             if (a != b).any():
                 lowest = lowest_connected(len(values), a, b)[lowest]
         linked = values[lowest] != values
         yield pa.record_batch({"a": values[linked], "b": values[lowest][linked]})
 
 
+def _close_members(
+    cell_pairs: pa.RecordBatch, max_distance: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The close pairs between each row's two cells, as positions in the flattened columns."""
+    (left, left_rows), (right, right_rows) = (
+        (cells.flatten().to_numpy().view(np.uint64), pc.list_parent_indices(cells).to_numpy())
+        for cells in (cell_pairs["left"], cell_pairs["right"])
+    )
+    must_differ = cell_pairs["must_differ"].to_numpy().view(np.uint64)
+    # Keeps the rows' keys apart. A collision only adds a candidate.
+    salt = np.arange(len(cell_pairs), dtype=np.uint64) * _ODD_MULTIPLIER
+    flipped = right ^ must_differ[right_rows]
+    for first in range(max_distance + 1):
+        strand = np.uint64(sum(1 << bit for bit in range(first, _BITS, max_distance + 1)))
+        compared = must_differ | strand
+        for ones, others in _equal_keys(
+            (left & compared[left_rows]) ^ salt[left_rows],
+            (flipped & compared[right_rows]) ^ salt[right_rows],
+        ):
+            close = np.flatnonzero(np.bitwise_count(left[ones] ^ right[others]) <= max_distance)
+            yield ones[close], others[close]
+
+
+def _equal_keys(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions with equal keys, one partner of each left key at a time: memory stays linear."""
+    ones, others = np.argsort(left), np.argsort(right)
+    left, right = left[ones], right[others]
+    starts = np.searchsorted(right, left)
+    partners = np.searchsorted(right, left, "right") - starts
+    order = np.argsort(partners, kind="stable")
+    ones, starts, partners = ones[order], starts[order], partners[order]
+    for step, done in enumerate(np.searchsorted(partners, np.arange(partners[-1]), "right")):
+        yield ones[done:], others[starts[done:] + step]
+
+
 def mark_near_duplicates(
     docs: DataFrame, shingle_words: int = 4, max_distance: int = 4
 ) -> DataFrame:

@@ -74,6 +74,29 @@ def test_a_crowd_gives_few_links(spark):
     assert 2047 <= close_links(crowd).count() < 64 * 2048
 
 
+@pytest.mark.parametrize("sizes", [(1000, 5), (1, 1000), (1, 1)])
+def test_a_pair_that_shares_a_single_variant_is_found_at_every_wildcard(spark, sizes):
+    chooser, segments, pairs = random.Random(0), [range(21), range(21, 42), range(42, 64)], set()
+    for wildcard in range(64):
+        elsewhere = (chooser.sample(bits, 2) for bits in segments if wildcard not in bits)
+        value = chooser.getrandbits(64)
+        other = value ^ sum(1 << bit for bit in sum(elsewhere, [wildcard]))
+        pairs.add(frozenset(one - (one >> 63 << 64) for one in (value, other)))
+    table = frame(spark, {"fingerprint": "bigint"}, [(one,) for pair in pairs for one in pair])
+    assert set(map(frozenset, tuples(close_links(table, 5, *sizes)))) == pairs
+
+
+def test_close_pairs_are_found_among_strangers_with_the_same_segment(spark):
+    chooser, values = random.Random(0), []
+    for _ in range(500):
+        value = chooser.getrandbits(42) << 21
+        bits = chooser.sample(range(21, 42), 2) + chooser.sample(range(42, 63), 2)
+        values += [value, value ^ sum(1 << bit for bit in bits)]
+    table = frame(spark, {"fingerprint": "bigint"}, [(value,) for value in values])
+    links = tuples(close_links(table, cell_size=300))
+    assert groups_of(values, links) == groups_of(values, close_pairs(values, 4))
+
+
 def test_odd_rows_match_brute_force(odd_docs):
     assert bag(mark_near_duplicates(odd_docs)) == components_by_hand(ODD_ROWS)
 
