@@ -49,26 +49,34 @@ def monthly_completions(permits: DataFrame) -> DataFrame:
     return _by_month(built, "completed_date").agg(F.sum("units").alias("completed_units"))
 
 
-def swings(monthly: DataFrame, measure: str, rule: SwingRule = SwingRule()) -> DataFrame:
-    """The district-months that ``surge`` above or ``drop`` below their positive ``baseline``.
+def with_months_before(monthly: DataFrame, measure: str, months: int) -> DataFrame:
+    """Each district-month's measure, and its total over the ``months`` ``before``, if positive.
 
-    Months without a row count 0, and the first months on record are never flagged. Each month is
-    handed to the months whose baseline it is part of, so no calendar of empty months is needed.
-    Comparisons are made in whole numbers: a count right on a threshold is not a swing.
+    Months without a row count 0, and the first months on record are left out. Each month is handed
+    to the months whose total it is part of, so no calendar of empty months is needed.
     """
     monthly = materialize(monthly)
     span = monthly.selectExpr("struct(min(month_start) AS first, max(month_start) AS last)")
-    totals = (
-        monthly.selectExpr("*", f"explode(sequence(0, {rule.months})) AS age")
+    return (
+        monthly.selectExpr("*", f"explode(sequence(0, {months})) AS age")
         .groupBy("district", F.add_months("month_start", "age").alias("month_start"))
         .agg(
             F.expr(f"sum(if(age = 0, {measure}, 0)) AS {measure}"),
             F.expr(f"sum(if(age > 0, {measure}, 0)) AS before"),
         )
         .withColumn("span", span.scalar())
-        .where(f"month_start BETWEEN add_months(span.first, {rule.months}) AND span.last")
+        .where(f"month_start BETWEEN add_months(span.first, {months}) AND span.last")
         .where("before > 0")
+        .drop("span")
     )
+
+
+def swings(monthly: DataFrame, measure: str, rule: SwingRule = SwingRule()) -> DataFrame:
+    """The district-months that ``surge`` above or ``drop`` below their positive ``baseline``.
+
+    Comparisons are made in whole numbers: a count right on a threshold is not a swing.
+    """
+    totals = with_months_before(monthly, measure, rule.months)
     above, below = Fraction(str(rule.ratio)).as_integer_ratio()
     now, before = F.col(measure) * rule.months, F.col("before")
     is_surge, is_drop = now * below > before * above, now * above < before * below

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from recordflow.execution import cached, concurrently, materialize
-from recordflow.operators import flashpoints, votes
+from recordflow.operators import flashpoints, rule_sets, votes
 from recordflow.operators.quality import DataQualityError
 from recordflow.operators.rulebook import Rulebook
 from recordflow.plans.warehouse import Run
@@ -52,3 +52,11 @@ def apply_rulebook(
     if failed := validation.where("NOT passed").orderBy("golden_case").first():
         raise DataQualityError(f"The rules fail a golden case: {failed.asDict()}")
     return run.rewrite("flashpoints", "marts/rule_findings", rulebook.findings(measures))
+
+
+def apply_rule_sets(run: Run, rules: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Store and return the findings of a table of rules, and quarantine the unusable rules."""
+    screened = rule_sets.screen_rules(rules)
+    run.rewrite("flashpoints", "quarantine/flashpoint_rules", screened.where("reasons != ''"))
+    findings = rule_sets.fire_rules(screened, receipts)
+    return run.rewrite("flashpoints", "marts/rule_set_findings", findings)

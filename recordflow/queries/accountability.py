@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from recordflow.execution import materialize
-from recordflow.operators import history, outcomes, staging, votes
+from recordflow.operators import history, outcomes, rule_sets, staging, votes
 from recordflow.operators.flashpoints import bad_months
 from recordflow.operators.rulebook import Rulebook
 from recordflow.plans import accountability
@@ -119,6 +119,23 @@ def flashpoint_rule_engine(
         )
 
 
+def rule_set_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply every rule set of the rules table, and list each rule that fires for whom."""
+    inputs = Inputs(spark, data_dir)
+    conduct = rule_sets.vote_receipts(votes_with_stance(inputs))
+    receipts = conduct.unionByName(rule_sets.outcome_receipts(*_district_records(inputs)))
+    with new_warehouse(inputs, "rule_sets").run() as run:
+        return accountability.apply_rule_sets(run, inputs["flashpoint_rules"], receipts)
+
+
+def golden_case_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold what users claim that each rule set finds against what it does find."""
+    inputs, findings = Inputs(spark, data_dir), rule_set_findings(spark, data_dir)
+    return rule_sets.judge_claims(
+        inputs["golden_cases"], findings, inputs["flashpoint_rules"], inputs["supervisors"]
+    )
+
+
 def settled_votes(inputs: Inputs) -> DataFrame:
     """One normalised vote per file, supervisor and day."""
     return votes.normalize_votes(inputs.vote_records(), inputs["supervisors"], inputs["vote_files"])
@@ -148,7 +165,11 @@ def _holders(inputs: Inputs) -> DataFrame:
 
 
 def _bad_months(inputs: Inputs) -> DataFrame:
-    return bad_months(
+    return bad_months(*_district_records(inputs))
+
+
+def _district_records(inputs: Inputs) -> tuple[DataFrame, ...]:
+    return (
         inputs["eviction_facts"],
         _offences(inputs, "incident_date"),
         _permits(inputs, "completed_date", "units"),

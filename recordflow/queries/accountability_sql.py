@@ -221,3 +221,53 @@ SELECT *, count(DISTINCT tier) OVER (PARTITION BY supervisor_id, subject)::INT A
        tiers >= 2 AS is_flashpoint
 FROM findings
 """
+
+RULE_SET_FINDINGS = f"""
+WITH {VOTE_TABLES}, {_OUTCOME_TABLES},
+rules AS (
+    SELECT * REPLACE (lower(trim(signal, ' ')) AS signal,
+                      nullif(lower(trim(subject, ' ')), '') AS subject)
+    FROM flashpoint_rules WHERE min_receipts > 0),
+months AS (
+    SELECT *, 'eviction_surge' AS signal, 'tenants' AS subject FROM {_swings("eviction_months")}
+    UNION ALL SELECT *, 'crime_spike', 'public safety' FROM {_swings("crime_months")}
+    UNION ALL SELECT *, 'housing_shortfall', 'housing' FROM {_swings("housing_months")}),
+evidence AS (
+    SELECT supervisor_id, subject, vote_date AS dated, vote_date - introduced_date AS waited,
+           if(vote = 'absent', 'absence', 'delay') AS signal
+    FROM votes WHERE vote != 'excused'
+    UNION ALL BY NAME
+    SELECT supervisor_id, subject, vote_date AS dated, 'contradiction' AS signal FROM contradictions
+    UNION ALL BY NAME
+    SELECT {holder("m.district", "m.month_start")} AS supervisor_id, subject, signal,
+           month_start AS dated, amount, total
+    FROM months m),
+fired AS (
+    SELECT rule_set, supervisor_id, e.subject, rule_id, signal, tier, count(*) AS receipts,
+           min(dated) AS first_day, max(dated) AS last_day
+    FROM evidence e JOIN rules r USING (signal)
+    WHERE supervisor_id IS NOT NULL AND e.subject = coalesce(r.subject, e.subject)
+      AND (dated < date_from OR dated > date_to) IS NOT TRUE
+      AND CASE WHEN signal IN ('absence', 'contradiction') THEN true
+               WHEN signal = 'delay' THEN threshold >= 0 AND waited > threshold
+               WHEN threshold <= 0 THEN false
+               WHEN signal = 'housing_shortfall' THEN total > 6 * amount * threshold
+               ELSE 6 * amount > total * threshold END
+    GROUP BY ALL HAVING count(*) >= min(min_receipts))
+SELECT *, count(DISTINCT tier) OVER (PARTITION BY rule_set, supervisor_id, subject)::INT AS tiers,
+       tiers >= 2 AS is_flashpoint
+FROM fired
+"""
+
+CLAIM_VERDICTS = f"""
+WITH findings AS MATERIALIZED ({RULE_SET_FINDINGS}),
+claims AS (
+    SELECT * REPLACE (nullif(lower(trim(subject, ' ')), '') AS subject) FROM golden_cases)
+SELECT *, CASE WHEN rule_set NOT IN (SELECT rule_set FROM flashpoint_rules) THEN 'unknown_rule_set'
+               WHEN supervisor_id NOT IN (SELECT supervisor_id FROM supervisors)
+                   THEN 'unknown_supervisor'
+               WHEN claimed AND tiers < 2 THEN 'missed'
+               WHEN NOT claimed AND tiers >= 2 THEN 'unexpected' ELSE 'confirmed' END AS verdict
+FROM (SELECT c.*, count(DISTINCT tier)::INT AS tiers
+      FROM claims c LEFT JOIN findings USING (rule_set, supervisor_id, subject) GROUP BY ALL)
+"""

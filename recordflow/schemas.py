@@ -112,6 +112,26 @@ CAMPAIGN_POSITIONS: Schema = {
     "remark": "string",
 }
 
+FLASHPOINT_RULES: Schema = {
+    "rule_id": "bigint",
+    "rule_set": "string",
+    "tier": "int",
+    "signal": "string",
+    "subject": "string",
+    "threshold": "double",
+    "min_receipts": "int",
+    "date_from": "date",
+    "date_to": "date",
+}
+
+GOLDEN_CASES: Schema = {
+    "golden_id": "bigint",
+    "rule_set": "string",
+    "supervisor_id": "string",
+    "subject": "string",
+    "claimed": "boolean",
+}
+
 AUDIT: Schema = {
     "run_at": "timestamp",
     "dataset": "string",

@@ -24,6 +24,8 @@ INPUT_SCHEMAS = {
     "vote_files": schemas.VOTE_FILES,
     "vote_records": schemas.VOTE_RECORDS,
     "campaign_positions": schemas.CAMPAIGN_POSITIONS,
+    "flashpoint_rules": schemas.FLASHPOINT_RULES,
+    "golden_cases": schemas.GOLDEN_CASES,
 }
 
 

@@ -94,6 +94,11 @@ ODD_ROWS = {
     "vote_files": [("x", None, "", " ", date(1, 1, 1))],
     "vote_records": [("x", " ", -1, "12/31/2099", "y", "", at(1, 1, 1969))] * 2,
     "campaign_positions": [("", " ", "oppose", date(9999, 12, 31)), (None,) * 5],
+    "flashpoint_rules": [
+        (-1, "", 0, " DELAY", " ", 0.0, 1, date(1900, 1, 1), date(9999, 12, 31)),
+        (-2, "", 9, "housing_shortfall", None, float("nan"), 1),
+    ],
+    "golden_cases": [(-1, "", "", " ", True)],
 }
 
 

@@ -12,6 +12,8 @@ FIXED_TABLES = (
     "supervisor_terms",
     "campaign_positions",
     "search_queries",
+    "flashpoint_rules",
+    "golden_cases",
 )
 
 # These report totals, or rows of the fixed tables.
@@ -21,6 +23,7 @@ NEVER_EMPTY = {
     "evictions_quality_checks",
     "evictions_rerun_audit",
     "foreign_key_check",
+    "golden_case_verdicts",
     "seed_dimensions",
     "supervisor_history_merge",
     "vector_index_recall",

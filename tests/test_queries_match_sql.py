@@ -86,6 +86,8 @@ EXPECTED = {
     accountability.district_dashboard: accountability_sql.DISTRICT_MONTHS,
     accountability.flashpoints: accountability_sql.FLASHPOINTS,
     accountability.flashpoint_rule_engine: accountability_sql.DEFAULT_RULE_FINDINGS,
+    accountability.rule_set_findings: accountability_sql.RULE_SET_FINDINGS,
+    accountability.golden_case_verdicts: accountability_sql.CLAIM_VERDICTS,
     evidence.evidence_manifest: evidence_sql.MANIFEST_CHANGES,
     evidence.evidence_store_load: evidence_sql.STORED_CONTENTS,
     evidence.contradiction_receipts: evidence_sql.CONTRADICTIONS_WITH_RECEIPTS,

@@ -336,8 +336,9 @@ WORKED_OUT = {
 @pytest.fixture(scope="module")
 def data_dir(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("city")
-    for name, schema in INPUT_SCHEMAS.items():
-        pq.write_table(frame(spark, schema, CITY[name]).toArrow(), folder / f"{name}.parquet")
+    for name, rows in CITY.items():
+        table = frame(spark, INPUT_SCHEMAS[name], rows).toArrow()
+        pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
 
