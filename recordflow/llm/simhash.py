@@ -70,19 +70,58 @@ def _segment_bounds(max_distance: int) -> list[int]:
     return [_BITS * cut // segments for cut in range(segments + 1)]
 
 
+def _segment(fingerprints: Column, low: int, high: int) -> Column:
+    # A variant's position takes six bits. A segment too wide for the rest gets more candidates.
+    width = min(high - low, _BITS - 7)
+    return F.shiftrightunsigned(fingerprints, low).bitwiseAND((1 << width) - 1)
+
+
+def _variant(segment: Column, wildcard: Column, position: Column | int) -> Column:
+    return F.shiftleft(segment.bitwiseAND(F.bitwise_not(wildcard)), 6).bitwiseOR(position)
+
+
 def wildcard_variants(fingerprints: Column, max_distance: int) -> Column:
     """An array with one key per bit: the bit's position, and the other bits of its segment."""
     keys = []
     for low, high in pairwise(_segment_bounds(max_distance)):
-        # The position takes six bits. A segment too wide for the rest only gets more candidates.
-        width = min(high - low, _BITS - 7)
-        segment = F.shiftrightunsigned(fingerprints, low)
+        segment = _segment(fingerprints, low, high)
         for position in range(low, high):
-            others = ((1 << width) - 1) & ~(1 << position - low)
-            keys.append(F.shiftleft(segment.bitwiseAND(others), 6).bitwiseOR(position))
+            keys.append(_variant(segment, F.expr(f"shiftleft(1L, {position - low})"), position))
     return F.array(*keys)
 
 
+def crowded_variants(fingerprints: DataFrame, max_distance: int, crowd_size: int) -> DataFrame:
+    """Each ``variant`` with over ``crowd_size`` fingerprints, and their ``count``.
+
+    A variant stands for two values of a segment, and one of them has at least half of its crowd.
+    So a fingerprint's few segments are counted, not its many variants.
+    """
+    segments = [
+        F.struct(
+            F.lit(low).alias("low"),
+            F.lit(high).alias("high"),
+            _segment(fingerprints[0], low, high).alias("value"),
+        )
+        for low, high in pairwise(_segment_bounds(max_distance))
+    ]
+    counts = materialize(
+        fingerprints.select(F.inline(F.array(*segments))).groupBy("low", "high", "value").count()
+    )
+    twins = counts.selectExpr("low", "value AS twin", "count AS twins")
+    return (
+        counts.where(2 * F.col("count") > crowd_size)
+        .selectExpr("*", "explode(sequence(low, high - 1)) AS position")
+        .selectExpr("*", "shiftleft(1L, position - low) AS wildcard", "value ^ wildcard AS twin")
+        .join(twins.hint("merge"), ["low", "twin"], "left")
+        .select(
+            _variant(F.col("value"), F.col("wildcard"), F.col("position")).alias("variant"),
+            (F.col("count") + F.zeroifnull("twins")).alias("count"),
+        )
+        .where(F.col("count") > crowd_size)
+        .distinct()
+    )
+
+
 def close_links(
     fingerprints: DataFrame,
     max_distance: int = 4,
@@ -99,10 +138,9 @@ def close_links(
         "variant", F.explode(wildcard_variants(F.col("fingerprint"), max_distance))
     )
     crowded = materialize(
-        index.groupBy("variant")
-        .count()
-        .where(F.col("count") > crowd_size)
-        .select("variant", F.ceil(F.col("count") / cell_size).alias("cells"))
+        crowded_variants(fingerprints, max_distance, crowd_size).select(
+            "variant", F.ceil(F.col("count") / cell_size).alias("cells")
+        )
     )
     few, many = (
         look_up(index, crowded, ["variant"], "fingerprint", how) for how in ("left_anti", "inner")

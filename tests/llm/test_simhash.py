@@ -6,9 +6,16 @@ from collections import Counter
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from recordflow.llm import queries
-from recordflow.llm.simhash import close_links, drop_near_duplicates, mark_near_duplicates
+from recordflow.llm.simhash import (
+    close_links,
+    crowded_variants,
+    drop_near_duplicates,
+    mark_near_duplicates,
+    wildcard_variants,
+)
 from tests.llm.samples import ODD_ROWS, assert_columns_kept, bag
 from tests.support import frame, tuples
 
@@ -69,6 +76,17 @@ def test_links_connect_exactly_the_close_fingerprints(spark, distance, sizes):
     assert groups_of(values, links) == groups_of(values, close_pairs(values, distance))
 
 
+@pytest.mark.parametrize("distance", [1, 4])
+def test_segment_counts_give_the_same_crowds_as_counting_variants(spark, distance):
+    scattered = F.xxhash64("id").bitwiseAND(-(2**63) + 0x3000_0300_0030_0003)
+    table = spark.range(1000, numPartitions=2).select(scattered.alias("fingerprint"))
+    variants = table.select(F.explode(wildcard_variants(F.col("fingerprint"), distance)))
+    counts = tuples(variants.groupBy("col").count())
+    size = sorted(count for _, count in counts)[len(counts) // 2]
+    expected = [(variant, count) for variant, count in counts if count > size]
+    assert expected and tuples(crowded_variants(table, distance, size)) == expected
+
+
 def test_a_crowd_gives_few_links(spark):
     crowd = spark.range(1 << 11)
     assert 2047 <= close_links(crowd).count() < 64 * 2048
