@@ -9,26 +9,34 @@ they sum to, so one period is worked out, and every block computes its own slot
 
 from __future__ import annotations
 
-import heapq
 import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordflow.execution import literal_rows
+from recordflow.execution import literal_rows, materialize
 from recordflow.llm.documents import unpack
-from recordflow.operators.numbering import number_rows, quotient
+from recordflow.llm.pfair import period_slots, schedule_stretch
+from recordflow.operators.keys import with_nullable_fields
+from recordflow.operators.numbering import number_rows, quotient, row_hash
 
-# One period is broadcast, and so is one row per source. These bound both.
+# A period longer than both this and the mixture is taken for a sign of unrounded weights.
 MAX_PERIOD = 1_000_000
+# One row per source is broadcast.
 MAX_SOURCES = 100_000
 
-_SOURCES = {"source": "string", "index": "int", "share": "bigint", "start": "bigint"}
-_PERIOD = {"index": "int", "turn": "bigint", "phase": "bigint"}
+_SOURCES = {
+    "source": "string",
+    "index": "bigint",
+    "share": "bigint",
+    "start": "bigint",
+    "total": "bigint",
+}
+_TURN = ["index", "turn"]
 
 
 class Mixture(NamedTuple):
@@ -47,34 +55,27 @@ def tempered_mixture(
     exponent: float = 0.5,
     block_size: int = 1,
     size: Column | None = None,
-    parts: int = 10_000,
 ) -> Mixture:
     """Targets that keep large sources from dominating, without repeating any document.
 
     A source of ``r`` times the mean size counts ``r ** exponent`` times the mean if that is less,
-    and otherwise in full. The weights are rounded up to whole ``parts``.
+    and otherwise in full. Its weight is that quota, to the nearest block, and the mixture is as
+    long as all quotas together, so every source gives exactly its quota.
     """
     blocks = {name: -(-total // block_size) for name, total in _source_sizes(docs, size).items()}
     mean = sum(blocks.values()) / max(len(blocks), 1)
-    quotas = {name: min(count, mean * (count / mean) ** exponent) for name, count in blocks.items()}
-    length = math.fsum(quotas.values())
-    weights = {name: math.ceil(parts * quota / length) for name, quota in quotas.items()}
-    return Mixture(weights, round(length))
+    quotas = {
+        name: min(count, max(round(mean * (count / mean) ** exponent), 1))
+        for name, count in blocks.items()
+    }
+    return Mixture(quotas, sum(quotas.values()))
 
 
 def earliest_deadline_first(shares: Sequence[int]) -> list[list[int]]:
     """For each of some positive shares, its slots in one period of ``sum(shares)`` slots."""
-    period = sum(shares)
     slots = [[] for _ in shares]
-    waiting, released = [(0, source) for source in range(len(shares))], []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, source = heapq.heappop(waiting)
-            deadline = -(-(len(slots[source]) + 1) * period // shares[source])
-            heapq.heappush(released, (deadline, source))
-        _, source = heapq.heappop(released)
+    for source, _, slot in schedule_stretch(shares, 0, sum(shares), {}):
         slots[source].append(slot)
-        heapq.heappush(waiting, (len(slots[source]) * period // shares[source], source))
     return slots
 
 
@@ -118,48 +119,59 @@ def _place(
 ) -> DataFrame:
     if block_size < 1:
         raise ValueError(f"block_size must be positive, not {block_size}")
-    shares = _whole_shares(mixture.weights)
-    slots, period = earliest_deadline_first(list(shares.values())), sum(shares.values()) or 1
+    spark = docs.sparkSession
+    shares = _whole_shares(mixture.weights, max(MAX_PERIOD, mixture.blocks or 0))
+    one_period, period = period_slots(spark, list(shares.values())), sum(shares.values()) or 1
 
     measured = _source_sizes(docs, size)
     sizes = [measured.get(name, 0) for name in shares]
+    rows = zip(shares, range(len(shares)), shares.values(), accumulate(sizes, initial=0), sizes)
+    sources = literal_rows(spark, [dict(zip(_SOURCES, row)) for row in rows], _SOURCES)
+    block, share = F.col("block"), F.col("share")
+
+    def with_slots(blocks: DataFrame) -> DataFrame:
+        phased = blocks.withColumn("turn", block % share).join(one_period, _TURN, "left")
+        return phased.withColumn("slot", quotient(block, share) * period + F.col("phase"))
+
     length = mixture.blocks
     if length is None:
-        spent = [divmod(-(-total // block_size), len(own)) for total, own in zip(sizes, slots)]
-        ends = [cycle * period + own[turn] for (cycle, turn), own in zip(spent, slots)]
-        length = min(ends, default=0)
-
-    source_rows = zip(shares, range(len(shares)), shares.values(), accumulate(sizes, initial=0))
-    period_rows = ((index, *turn) for index, own in enumerate(slots) for turn in enumerate(own))
-    sources, one_period = (
-        F.broadcast(literal_rows(docs.sparkSession, [dict(zip(schema, r)) for r in rows], schema))
-        for rows, schema in ((source_rows, _SOURCES), (period_rows, _PERIOD))
-    )
+        spent = sources.withColumn("block", quotient(F.col("total") + block_size - 1, block_size))
+        length = with_slots(spent).agg(F.min("slot")).first()[0] or 0
 
+    # Only narrow keys look up their slots, so the documents themselves are shuffled once.
     packed = docs.select(F.struct("*").alias("row"), _size(size).alias("size"))
-    weighted = packed.join(sources, F.col("row.source").eqNullSafe(F.col("source")), "left")
-    order = [F.coalesce("index", F.lit(len(shares))), F.xxhash64(F.lit(seed), "row.doc_id")]
-    numbered, _ = number_rows(weighted, order, F.col("size"))
-
-    before, block, share = F.col("number") - F.col("row.start"), F.col("block"), F.col("share")
-    slot = quotient(block, share) * period + F.col("phase")
+    draw, tie = F.xxhash64(F.lit(seed), "row.doc_id"), row_hash(F.col("row"))
+    key = F.struct(F.col("row.source").alias("name"), draw.alias("draw"), tie.alias("tie"), "size")
+    keyed = with_nullable_fields(packed.select(key.alias("key"), "row"), "key")
+    weighted = materialize(keyed.select("key")).join(
+        F.broadcast(sources), F.col("key.name").eqNullSafe(F.col("source")), "left"
+    )
+    order = [F.coalesce("index", F.lit(len(shares))), F.col("key.draw")]
+    numbered, _ = number_rows(weighted, order, F.col("key.size"))
+
+    before = F.col("number") - F.col("row.start")
+    blocks = numbered.select(
+        "row.*",
+        quotient(before, block_size).alias("block"),
+        (before % block_size).alias("block_offset"),
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("block", "block_offset", "share", "slot")))
+    places = with_slots(blocks).groupBy("key").agg(in_order.alias("places"))
+    wide_block = block.cast("decimal(19)")
     return (
-        numbered.select(
-            "row.*",
-            quotient(before, block_size).alias("block"),
-            (before % block_size).alias("block_offset"),
-        )
-        .withColumn("turn", block % share)
-        .join(one_period, ["index", "turn"], "left")
+        keyed.withColumn("repeat", F.row_number().over(Window.partitionBy("key").orderBy("key")))
+        .join(places, "key")
+        .select("row", F.element_at("places", F.col("repeat")).alias("place"))
+        .select("row", "place.*")
         .select(
             "row",
             (F.zeroifnull(share) / period).alias("target_weight"),
             "block",
             "block_offset",
-            quotient(block * period, share).alias("release"),
-            quotient((block + 1) * period + share - 1, share).alias("deadline"),
-            slot.alias("slot"),
-            F.coalesce(slot < length, F.lit(False)).alias("selected"),
+            quotient(wide_block * period, share).alias("release"),
+            quotient((wide_block + 1) * period + share - 1, share).alias("deadline"),
+            "slot",
+            F.coalesce(F.col("slot") < length, F.lit(False)).alias("selected"),
         )
     )
 
@@ -175,7 +187,9 @@ def _source_sizes(docs: DataFrame, size: Column | None) -> dict[str | None, int]
     return dict(sizes)
 
 
-def _whole_shares(weights: Mapping[str | None, int | float | Fraction]) -> dict[str | None, int]:
+def _whole_shares(
+    weights: Mapping[str | None, int | float | Fraction], max_period: int
+) -> dict[str | None, int]:
     """The positive weights as the smallest whole numbers in the same ratios, by source name."""
     exact = {name: Fraction(str(weight)) for name, weight in weights.items() if weight}
     if any(weight < 0 for weight in exact.values()):
@@ -184,6 +198,6 @@ def _whole_shares(weights: Mapping[str | None, int | float | Fraction]) -> dict[
     unit = math.gcd(*(int(weight * scale) for weight in exact.values()))
     names = sorted(exact, key=lambda name: (name is not None, name))
     shares = {name: int(exact[name] * scale) // unit for name in names}
-    if sum(shares.values()) > MAX_PERIOD:
-        raise ValueError(f"Round the weights to at most {MAX_PERIOD} parts in all.")
+    if sum(shares.values()) > max_period:
+        raise ValueError(f"Round the weights to at most {max_period} parts in all.")
     return shares

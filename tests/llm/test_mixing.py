@@ -8,7 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from recordflow.llm import queries
+from recordflow.llm import pfair, queries
 from recordflow.llm.mixing import (
     Mixture,
     earliest_deadline_first,
@@ -80,6 +80,42 @@ def test_tempering_shrinks_a_dominant_source_and_keeps_small_ones(spark):
     assert kept == {("huge",): 200, ("b",): 50, ("c",): 30, ("d",): 19, ("tiny",): 1}
 
 
+def test_each_of_thousands_of_sources_gives_exactly_its_quota(spark):
+    counts = {str(rank): 12_000 // rank for rank in range(1, 3001)}
+    copies = spark.range(1, 3001).selectExpr("id", "explode(sequence(1, 12000 div id)) AS copy")
+    docs = copies.selectExpr("id * 100000 + copy AS doc_id", "string(id) AS source")
+    mean = sum(counts.values()) / len(counts)
+    quotas = Counter({name: min(n, round((mean * n) ** 0.5)) for name, n in counts.items()})
+
+    rows = rows_of(schedule_sources(docs, tempered_mixture(docs)).where("selected"))
+    kept = Counter(row["source"] for row in rows)
+    missing, surplus, length = (quotas - kept).total(), (kept - quotas).total(), quotas.total()
+    assert (missing, surplus, len(rows)) == (0, 0, length)
+    assert sorted(row["slot"] for row in rows) == list(range(length))
+    assert all(row["release"] <= row["slot"] < row["deadline"] for row in rows)
+    assert all(row["target_weight"] == quotas[row["source"]] / length for row in rows)
+
+
+@given(st.lists(st.integers(1, 4) | st.integers(1, 60), max_size=20), st.integers(1, 40))
+def test_stretches_scheduled_apart_equal_one_pass(shares, length):
+    slots, lows = [[] for _ in shares], {}
+    for start in range(0, sum(shares), length):
+        stop = min(start + length, sum(shares))
+        for index, _, slot in pfair.schedule_stretch(shares, start, stop, lows):
+            slots[index].append(slot)
+        lows |= pfair.backlog_lows(shares, start, stop)
+    assert slots == earliest_deadline_first(shares)
+
+
+def test_a_period_of_over_a_million_slots_equals_one_pass(spark):
+    weights = {f"{rank:03}": 200_000 // rank**2 + 1 for rank in range(1, 501)} | {"big": 700_001}
+    slots = dict(zip(weights, earliest_deadline_first(list(weights.values()))))
+    docs = sourced(spark, **{name: min(weight, 50) for name, weight in weights.items()})
+    rows = rows_of(schedule_sources(docs, Mixture(weights, sum(weights.values()))))
+    assert len(rows) == docs.count() and max(row["slot"] for row in rows) > 1_000_000
+    assert all(r["selected"] and r["slot"] == slots[r["source"]][r["block"]] for r in rows)
+
+
 def test_odd_rows_each_get_their_own_place(odd_docs):
     mixture = Mixture({"web": 3, "news": 1, "books": 1, None: 1, "absent": 1}, blocks=100)
     scheduled = schedule_sources(odd_docs, mixture)
