@@ -3,10 +3,14 @@
 Each n-gram's feature is multiplied by the log of how much likelier toxic texts are to hold it (Wang
 and Manning, "Baselines and Bigrams", 2012). Only n-grams that speak for toxicity are used, so that
 harmless words cannot outvote abuse. Character n-grams also catch inflected and misspelt forms.
+
+Features are frequencies, so a short passage would fade in a long text. A text is therefore scored
+as a whole and in overlapping windows that cover all of it, and the highest score counts.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,6 +32,9 @@ NGRAM_SIZES = range(3, 8)
 _HASH_BITS = 22
 # An n-gram that comes once in this many characters has half of its full value.
 _HALF_VALUE_CHARACTERS = 500
+# Window lengths in characters, and the log-odds taken off their scores. Windows overlap by half.
+# The short ones are four times as many, and so give harmless look-alike words more chances.
+_WINDOWS = {4000: 0.0, 1000: math.log(4)}
 # Texts added to each n-gram's counts, shared between the classes by their sizes.
 _SMOOTHING = 2.0
 # Texts are scored this many bytes at a time. Their code points take several times as much.
@@ -46,15 +53,14 @@ class ToxicityModel:
     bias: float
 
     def score(self, text: Column | str = "text") -> Column:
-        """How likely a whole text is toxic, from 0 to 1. Null and empty texts score lowest."""
+        """How likely a text or a window of it is toxic, from 0 to 1. Null and empty are lowest."""
         buckets, scaled, bias = self.buckets, self.ratios * self.weights, self.bias
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
             margins = np.full(len(texts), bias)
             for start, stop in slice_bounds(texts, _SCORED_BYTES):
-                rows, features, values = _features(texts[start:stop].to_pylist(), buckets)
-                margins[start:stop] += np.bincount(rows, values * scaled[features], stop - start)
+                margins[start:stop] += _evidence(texts[start:stop].to_pylist(), buckets, scaled)
             return pa.array(_sigmoid(margins))
 
         return toxicity(or_empty(text))
@@ -189,19 +195,55 @@ def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _features(texts: list[str], buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sparse ``(rows, features, values)``, by row. A value rises from 0 to 1 with the frequency."""
-    characters, count = _characters(texts), max(len(buckets), 1)
+    characters = _characters(texts)
+    rows, _, features = _occurrences(characters, buckets)
+    return _frequencies(rows, features, characters.lengths)
+
+
+def _evidence(texts: list[str], buckets: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Each text's highest weighted sum of features: of the whole, or of one of its windows."""
+
+    def sums(spans: np.ndarray, features: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        spans, features, values = _frequencies(spans, features, lengths)
+        return np.bincount(spans, values * weights[features], len(lengths))
+
+    characters = _characters(texts)
+    rows, offsets, features = _occurrences(characters, buckets)
+    highest = sums(rows, features, characters.lengths)
+    for length, discount in _WINDOWS.items():
+        counts = characters.lengths // (length // 2) + 2
+        firsts = np.cumsum(counts) - counts
+        earlier = firsts[rows] + offsets // (length // 2)
+        # A window that reaches beyond its text keeps its full length, so the ends count no more.
+        lengths = np.full(counts.sum(), length)
+        windows = sums(np.append(earlier, earlier + 1), np.tile(features, 2), lengths)
+        highest = np.maximum(highest, np.maximum.reduceat(windows, firsts) - discount)
+    return highest
+
+
+def _occurrences(characters: Characters, buckets: np.ndarray) -> np.ndarray:
+    """The ``(rows, offsets, features)`` of all the places where a chosen n-gram starts."""
     is_chosen, feature_of = np.zeros(1 << _HASH_BITS, bool), np.zeros(1 << _HASH_BITS, np.int32)
     is_chosen[buckets], feature_of[buckets] = True, np.arange(len(buckets))
 
-    cells = [np.zeros(0, np.int64)]
+    parts = [np.zeros((3, 0), np.int64)]
     for size, first, hashed in characters.ngrams(NGRAM_SIZES, _HASH_BITS):
         found = np.flatnonzero(is_chosen[hashed])
         rows = np.searchsorted(characters.ends, first + found, "right")
-        inside = first + found + size <= characters.ends[rows]
-        cells.append((rows * count + feature_of[hashed[found]])[inside])
-    cells, times = np.unique(np.concatenate(cells), return_counts=True)
-    rows, features = np.divmod(cells, count)
-    return rows, features, times / (times + characters.lengths[rows] / _HALF_VALUE_CHARACTERS)
+        offsets = first + found - characters.starts[rows]
+        inside = offsets + size <= characters.lengths[rows]
+        parts.append(np.stack([rows, offsets, feature_of[hashed[found]]])[:, inside])
+    return np.hstack(parts)
+
+
+def _frequencies(
+    spans: np.ndarray, features: np.ndarray, lengths: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sparse ``(spans, features, values)`` of occurrences in spans of text of the given lengths."""
+    count = features.max(initial=0) + 1
+    cells, times = np.unique(spans * count + features, return_counts=True)
+    spans, features = np.divmod(cells, count)
+    return spans, features, times / (times + lengths[spans] / _HALF_VALUE_CHARACTERS)
 
 
 def _fit_weights(examples: pa.RecordBatch, ratios: np.ndarray, penalty: float) -> np.ndarray:

@@ -66,6 +66,14 @@ def test_insults_are_caught_in_other_spellings_and_at_the_end_of_long_texts(spar
     assert tuples(drop_toxic(documents(spark, rows), model), "doc_id") == [(1,), (2,)]
 
 
+def test_a_toxic_passage_does_not_fade_wherever_it_stands_in_a_long_text(spark, model):
+    words = prose(105, 18_000).split()
+    places = [0, *range(9000, 9150, 3), len(words)]
+    rows = [(at, " ".join(words[:at] + ["zorblax"] * 5 + words[at:])) for at in places]
+    docs = documents(spark, [(-1, " ".join(words)), *rows, (-2, prose(106))]).coalesce(1)
+    assert tuples(drop_toxic(docs, model), "doc_id") == [(-2,), (-1,)]
+
+
 def test_odd_rows_are_scored_and_kept_unchanged(odd_docs, no_docs, model):
     scores = tuples(score_toxicity(odd_docs, model), "doc_id", "score")
     lowest = 1 / (1 + math.exp(-model.bias))
