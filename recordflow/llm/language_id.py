@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.execution import materialize, ship_to_executors
+from recordflow.execution import materialize, materialize_and_count, ship_to_executors
 from recordflow.llm.batches import bounded_slices
 from recordflow.llm.chains import forward_backward
 from recordflow.llm.documents import balanced_sample, ids_and_texts
@@ -40,6 +40,8 @@ _NGRAM_SIZES = range(1, 5)
 _PREFIX, _SUFFIX = 0x5555, 0x3333
 # Training chains: the mean number of words in a run, runs in a chain, and chains in a batch.
 _RUN_WORDS, _CHAIN_RUNS, _BATCH_CHAINS = 16, 4, 256
+# However long the sampled texts are, only this many batches are collected at a time.
+_BATCHES_AT_ONCE = 64
 _PENALTY = 1.0
 # A word has dozens of features, so they are held for only this many words at a time.
 _WORDS_AT_ONCE = 1 << 14
@@ -118,7 +120,6 @@ class LanguageModel:
 def fit_language_model(
     docs: DataFrame,
     max_examples: int = 4000,
-    excerpt_characters: int = 600,
     lexicon_size: int = 20_000,
     steps: int = 80,
     seed: int = 0,
@@ -127,9 +128,9 @@ def fit_language_model(
 
     The lexicon is counted over all those texts. It has the words that make up at least one in
     ``lexicon_size`` of a language's words, and so at most that many for each. The weights are
-    fitted to a bounded sample, which is collected: at most ``max_examples`` texts, shared equally
-    between the languages, and of each ``excerpt_characters`` from a hashed position. Without such
-    rows the only language is ``und``.
+    fitted to a bounded sample: at most ``max_examples`` texts, shared equally between the
+    languages. Every word of those texts is learned from, a batch at a time, in ``steps`` steps or
+    as many more as one pass over them takes. Without such rows the only language is ``und``.
     """
     labelled = ids_and_texts(docs, F.col("lang")).where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'")
     sizes = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
@@ -137,19 +138,20 @@ def fit_language_model(
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"The column lang has over {MAX_LANGUAGES} values.")
 
-    draw = F.xxhash64(F.lit(seed), "doc_id", "text")
-    spare = F.greatest(F.length("text") - excerpt_characters, F.lit(0))
-    excerpt = F.substring("text", (F.pmod(draw, spare + 1) + 1).cast("int"), excerpt_characters)
-    excerpts = labelled.select("lang", draw.alias("draw"), excerpt.alias("text"))
-    sample = balanced_sample(excerpts, "lang", sizes, max_examples)
-    sample = sample.toArrow().sort_by([("draw", "ascending"), ("lang", "ascending")])
+    drawn = labelled.select("lang", F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"), "text")
+    chosen = materialize(balanced_sample(drawn.drop("text"), "lang", sizes, max_examples))
+    sample = drawn.join(F.broadcast(chosen), ["lang", "draw"], "left_semi").distinct()
+    runs, run_count = materialize_and_count(
+        sample.mapInArrow(_cut_runs, "draw bigint, lang string, words array<string>")
+    )
 
     lexicon = _count_lexicon(labelled, languages, lexicon_size)
-    labels = pc.index_in(sample["lang"], pa.array(languages)).to_numpy()
-    batches = list(_training_batches(sample["text"].combine_chunks(), labels, lexicon, seed))
     weights = np.zeros((len(languages), (1 << _HASH_BITS) + 2 * len(languages)))
-    if batches:
-        turns = cycle(batches)
+    if run_count:
+        batch_count = -(-run_count // (_CHAIN_RUNS * _BATCH_CHAINS))
+        batches = _training_batches(runs, batch_count, languages, lexicon)
+        # Batches are kept in memory only if they are few enough to be needed again.
+        turns, steps = cycle(batches) if batch_count < steps else batches, max(steps, batch_count)
         rates = np.repeat([0.03, 0.15], [1 << _HASH_BITS, 2 * len(languages)])
         weights = descend(lambda current: _gradient(current, *next(turns)), weights, steps, rates)
     return LanguageModel(languages, lexicon, weights)
@@ -252,22 +254,38 @@ def _count_lexicon(labelled: DataFrame, languages: tuple[str, ...], size: int) -
     return Lexicon(words.dictionary, shares / shares.sum(axis=1, keepdims=True))
 
 
+def _cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All words of each text in runs of random lengths, each with a ``draw`` of its own."""
+    for batch in batches:
+        for row, draw in enumerate(batch["draw"].to_pylist()):
+            words, random = _words(batch["text"][row : row + 1]), np.random.default_rng(abs(draw))
+            cuts = np.flatnonzero(random.random(len(words.index)) < 1 / _RUN_WORDS)
+            bounds = np.union1d(cuts, [0, len(words.index)]).astype(np.int32)
+            runs = pa.ListArray.from_arrays(bounds, words.distinct.take(words.index))
+            yield pa.record_batch(
+                {
+                    "draw": random.integers(1 << 63, size=len(runs)),
+                    "lang": pa.repeat(batch["lang"][row], len(runs)),
+                    "words": runs,
+                }
+            )
+
+
 def _training_batches(
-    texts: pa.Array, labels: np.ndarray, lexicon: Lexicon, seed: int
+    runs: DataFrame, count: int, languages: tuple[str, ...], lexicon: Lexicon
 ) -> Iterator[tuple[_Features, np.ndarray, np.ndarray, np.ndarray]]:
     """Code-switched chains as ``(features, each word's row of them, labels, chain lengths)``."""
-    words, random = _words(texts), np.random.default_rng(seed)
-    text = np.repeat(np.arange(len(texts)), words.counts)
-    begins_run = (np.diff(text, prepend=-1) != 0) | (random.random(len(text)) < 1 / _RUN_WORDS)
-    run = random.permutation(begins_run.sum())[np.cumsum(begins_run) - 1]
-    spliced = np.argsort(run, kind="stable")
-    chain = run[spliced] // _CHAIN_RUNS
-    batch = chain % (chain.max(initial=0) // _BATCH_CHAINS + 1)
-    for number in np.unique(batch):
-        own = spliced[batch == number]
-        distinct, rows = np.unique(words.index[own], return_inverse=True)
-        lengths = np.unique(chain[batch == number], return_counts=True)[1]
-        yield lexicon.features(words.distinct.take(distinct)), rows, labels[text[own]], lengths
+    dealt = runs.withColumn("batch", F.col("draw") % count)
+    for first in range(0, count, _BATCHES_AT_ONCE):
+        fetched = dealt.where(F.col("batch").between(first, first + _BATCHES_AT_ONCE - 1)).toArrow()
+        for number in range(first, min(first + _BATCHES_AT_ONCE, count)):
+            own = fetched.filter(pc.equal(fetched["batch"], number))
+            own = own.sort_by([("draw", "ascending"), ("lang", "ascending")])
+            spliced = own["words"].combine_chunks()
+            words, run = spliced.flatten().dictionary_encode(), spliced.value_parent_indices()
+            labels = pc.index_in(own["lang"], pa.array(languages)).take(run).to_numpy()
+            lengths = np.bincount(run.to_numpy() // _CHAIN_RUNS)
+            yield lexicon.features(words.dictionary), words.indices.to_numpy(), labels, lengths
 
 
 def _split(weights: np.ndarray) -> list[np.ndarray]:

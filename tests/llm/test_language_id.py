@@ -3,6 +3,7 @@
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -83,6 +84,18 @@ def test_the_whole_text_decides_and_not_its_beginning(spark, model, unseen_words
     assert row["score"] == pytest.approx(10 / 13, abs=0.03) and row["switches"] >= 1
 
 
+@pytest.mark.parametrize("steps", [1, 5])
+def test_every_word_of_a_sampled_text_is_learned_from(spark, steps):
+    # Made-up texts: each rare word is one letter that comes once, far from the next one.
+    rare = [chr(0x4E00 + number) for number in range(100)]
+    text = " ".join("filler " * 400 + word for word in rare)
+    docs = documents(spark, [(1, text, "en"), (2, "wort " * 400, "de")])
+    fitted = fit_language_model(docs, steps=steps)
+    features = fitted.lexicon.features(pa.array(rare))
+    unlearned = set(features.words[~fitted.weights[:, features.buckets].any(axis=0)])
+    assert len(unlearned) == 0
+
+
 def test_odd_rows_can_be_learned_from_and_are_all_judged(odd_docs):
     fitted = fit_language_model(odd_docs, steps=5)
     assert fitted.languages == ("de", "en")
