@@ -21,6 +21,7 @@ DOCUMENTS: Schema = {
     "n_chars": "bigint",
 }
 LABELS: Schema = {"doc_id": "bigint", "toxic": "bigint"}
+EMBEDDINGS: Schema = {"vec_id": "bigint", "embedding": "array<float>", "label": "bigint"}
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +34,11 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "labels", LABELS)
 
 
+def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table ``embeddings`` of a folder: vectors, each with the ``label`` of its class."""
+    return _read(spark, data_dir, "embeddings", EMBEDDINGS)
+
+
 def _read(spark: SparkSession, data_dir: str, name: str, schema: Schema) -> DataFrame:
     path = f"{paths.escape_glob(str(data_dir))}/{name}.parquet"
     return spark.read.schema(ddl(schema)).parquet(path)

@@ -12,6 +12,8 @@ from recordflow.execution import new_intermediate_path, spread
 from recordflow.llm.documents import or_empty, read_documents, read_labels
 from recordflow.llm.exact_dedup import mark_exact_duplicates
 from recordflow.llm.language_id import fit_language_model, identify_languages
+from recordflow.llm.license_texts import BASE_PHRASES
+from recordflow.llm.licenses import scan_licenses
 from recordflow.llm.mixing import schedule_sources, tempered_mixture
 from recordflow.llm.packing import bucket_pieces, split_documents
 from recordflow.llm.sharding import shard_documents
@@ -43,6 +45,38 @@ FROM normalised
 WINDOW same_text AS (PARTITION BY content)
 """
 
+# DuckDB SQL for the columns of `license_findings` that tell of the base phrases.
+BASE_LICENSE_PLACES = r"""
+WITH split AS (
+    SELECT doc_id, row_number() OVER () AS row_no,
+           regexp_extract_all(
+               translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                                             'abcdefghijklmnopqrstuvwxyz'),
+               '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM documents
+), numbered AS (
+    SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) - 1 AS start FROM split
+), following AS (
+    SELECT row_no, start,
+           concat_ws(' ', word, lead(word) OVER text, lead(word, 2) OVER text) AS three,
+           three || ' ' || lead(word, 3) OVER text AS four
+    FROM numbered
+    WINDOW text AS (PARTITION BY row_no ORDER BY start)
+), places AS (
+    SELECT row_no, start,
+           CASE WHEN four = 'under the mit license' THEN 'mit'
+                WHEN four = 'apache license version 2' THEN 'apache-2'
+                WHEN three = 'cc by nc' THEN 'cc-by-nc' END AS label
+    FROM following
+    WHERE label IS NOT NULL
+)
+SELECT doc_id, len(words) AS n_words, count(start) AS n_base,
+       min(start) AS first_word, max(start) AS last_word,
+       coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM split LEFT JOIN places USING (row_no)
+GROUP BY row_no, doc_id, len(words)
+"""
+
 
 def held_out(folds: int, fold: int) -> Column:
     """Whether the CRC-32 of ``doc_id`` as text leaves the remainder ``fold``. Null does not."""
@@ -124,3 +158,20 @@ def section_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     tokenizer = ByteTokenizer(spark, vocabulary_path(BYTE_VOCABULARY))
     docs = spread(read_documents(spark, data_dir))
     return count_section_tokens(docs, tokenizer, title_and_paragraphs(), rule="majority")
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licenses, and how often and where the base phrases stand in it."""
+    names = [template.name for template in BASE_PHRASES]
+    base = F.filter("spans", lambda span: span["template"].isin(names))
+    scanned = scan_licenses(spread(read_documents(spark, data_dir)))
+    return scanned.withColumn("base", base).select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("bigint").alias("n_base"),
+        F.array_min("base.start").alias("first_word"),
+        F.array_max("base.start").alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct("base.label")), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
