@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -164,9 +164,14 @@ def running_totals(
     return rows.join(inherited, [key, block]).withColumns(running).select(*rows.columns)
 
 
+def ranking_key(score: str) -> Column:
+    """A score as rankings compare it: scores that agree to nine decimals count as equal."""
+    return F.expr(f"floor({score} * 1e9 + 0.5D)")
+
+
 def ranking_order(score: str, row_id: str) -> list[Column]:
-    """Best score first, then lowest id. Scores that agree to nine decimals count as equal."""
-    return [F.expr(f"floor({score} * 1e9 + 0.5D)").desc(), F.col(row_id)]
+    """Best score first, then lowest id."""
+    return [ranking_key(score).desc(), F.col(row_id)]
 
 
 def rank_and_cut(rows: DataFrame, key: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:
@@ -202,14 +207,19 @@ def rank_by_count(rows: DataFrame, key: str, count: str, name: str) -> DataFrame
 
 
 def lower_median(rows: DataFrame, column: str) -> int | None:
-    """The exact lower median of an integer column, or ``None`` if it has no values.
+    """The exact lower median of an integer column, or ``None`` if it has no values."""
+    return nth_lowest(rows, column, lambda count: (count + 1) // 2)
+
+
+def nth_lowest(rows: DataFrame, column: str, place: Callable[[int], int]) -> int | None:
+    """The value of an integer column at the ``place``, from 1, that follows from their number.
 
     Each pass counts the values in a few thousand ranges and narrows down to one, so nothing is
     sorted and no task keeps the distinct values.
     """
     summary = [F.min(column), F.max(column), F.count(column)]
     low, high, count = rows.agg(*summary).first()
-    position = (count + 1) // 2
+    position = place(count)
     while low != high:
         part = F.shiftright(column, max((high - low).bit_length() - 12, 0))
         parts = rows.where(F.col(column).between(low, high)).groupBy(part).agg(*summary)

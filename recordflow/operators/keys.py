@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +15,56 @@ from recordflow.operators.grouping import first_per_key
 # New rows are numbered in this many independent lanes.
 _ID_LANES = 1 << 16
 
+# Up to this many keys are collected and handed to the reader. More are left to a join.
+MAX_PUSHED_KEYS = 1000
+# Parquet skips pages only by the lowest and highest of a long list, so keys go in several lists.
+_PUSHED_LISTS = 16
+
+
+def look_up_layout(*key: str) -> dict[str, str]:
+    """Parquet options for sorted files of which readers want little.
+
+    Pages and row groups are small, and each row group has a Bloom filter of any ``key`` column.
+    """
+    options = {
+        "parquet.block.row.count.limit": "65536",
+        "parquet.page.row.count.limit": "1024",
+        "parquet.bloom.filter.adaptive.enabled": "true",
+    }
+    for column in key:
+        options |= {
+            f"parquet.enable.dictionary#{column}": "false",
+            f"parquet.bloom.filter.enabled#{column}": "true",
+            f"parquet.bloom.filter.fpp#{column}": "0.00001",
+            f"parquet.bloom.filter.candidates.number#{column}": "8",
+        }
+    return options
+
+
+def narrowed_to(stored: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """At least those rows of ``stored`` whose ``column`` occurs in ``wanted``.
+
+    Few values become a filter on the scan, which then skips folders, buckets, row groups and pages.
+    """
+    values = wanted.select(column).dropna().distinct().take(MAX_PUSHED_KEYS + 1)
+    if len(values) > MAX_PUSHED_KEYS:
+        return stored
+    values = sorted(value for (value,) in values)
+    step = max(-(-len(values) // _PUSHED_LISTS), 10)
+    lists = [F.col(column).isin(values[at : at + step]) for at in range(0, len(values), step)]
+    return stored.where(reduce(or_, lists, F.lit(False)))
+
+
+def fetch(stored: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """Exactly those rows of ``stored`` whose ``column`` occurs in ``wanted``, which is read twice."""
+    keys = wanted.select(column).distinct()
+    return narrowed_to(stored, column, keys).join(keys, column, "left_semi")
+
+
+def in_range_of(stored: DataFrame, column: str, batch: DataFrame) -> DataFrame:
+    """The stored rows from the batch's lowest to its highest id. Newer ids skip all old files."""
+    return stored.where(F.col(column).between(*batch.agg(F.min(column), F.max(column)).first()))
+
 
 def relevant_to(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """At least those rows of ``stored`` whose key occurs in ``batch``.

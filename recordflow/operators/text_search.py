@@ -157,6 +157,11 @@ def with_bm25_weights(queries: DataFrame, corpus: DataFrame) -> DataFrame:
     )
     counts = materialize(counts)
     whole = counts.where("term = ''").selectExpr("struct(holders AS size, mean_length)").scalar()
+    return weigh_terms(queries, counts, whole)
+
+
+def weigh_terms(queries: DataFrame, counts: DataFrame, whole: Column) -> DataFrame:
+    """Those weights, from each term's ``holders`` and a struct of ``size`` and ``mean_length``."""
     idf = F.expr("ln(1 + (corpus.size - holders + 0.5D) / (holders + 0.5D)) AS idf")
     return (
         queries.select("*", F.posexplode("terms").alias("slot", "term"))
@@ -170,12 +175,10 @@ def with_bm25_weights(queries: DataFrame, corpus: DataFrame) -> DataFrame:
     )
 
 
-def bm25_score(k1: float, b: float) -> Column:
-    """The BM25 score (Robertson and Zaragoza, 2009) of a match that carries its weights."""
+def bm25_score(k1: float, b: float, counts: Column | str) -> Column:
+    """The BM25 score (Robertson and Zaragoza, 2009) of a match with weights and term ``counts``."""
     damping = k1 * (1 - b + b * F.col("length") / F.col("mean_length"))
-    parts = F.zip_with(
-        "idf", "positions", lambda idf, at: idf * (k1 + 1) * F.size(at) / (F.size(at) + damping)
-    )
+    parts = F.zip_with("idf", counts, lambda idf, tf: idf * (k1 + 1) * tf / (tf + damping))
     return F.aggregate(parts, F.lit(0.0), lambda total, part: total + part)
 
 
@@ -208,4 +211,5 @@ def bm25_topk(
     corpus, queries = search_sides(corpus, "text", queries, "query_text", filtered)
     matches = find_matches(corpus, materialize(with_bm25_weights(with_terms(queries), corpus)))
     matches = matches.where(passes_filters()) if filtered else matches
-    return best_hits(matches.withColumn("score", bm25_score(k1, b)), k)
+    counts = F.transform("positions", lambda places: F.size(places))
+    return best_hits(matches.withColumn("score", bm25_score(k1, b, counts)), k)

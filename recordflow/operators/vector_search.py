@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,10 @@ _QUERIES_PER_PRODUCT = 256
 _TILE_QUERIES = 1 << 13
 _TILE_VECTORS = 1 << 17
 
-_HITS = "query_id bigint, emb_id bigint, cos double"
+_HITS = "query_id bigint, emb_id bigint, cos double, list_id int"
+
+# Gives the score of each of some probes of one list with each of some of its members.
+Scorer = Callable[[pa.RecordBatch, pa.RecordBatch], np.ndarray]
 
 
 def vector_topk(
@@ -47,18 +50,33 @@ def nearest_in_lists(
     Both sides have a ``list_id`` and a usable ``embedding``. A small batch of probes is broadcast,
     so only the probed lists are read and no vector is shuffled. A large one is cut into tiles.
     """
+    return best_in_lists(vectors, probes, k, _exact_cosines, max_broadcast_bytes).drop("list_id")
+
+
+def best_in_lists(
+    vectors: DataFrame,
+    probes: DataFrame,
+    k: int,
+    score: Scorer,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+) -> DataFrame:
+    """Like :func:`nearest_in_lists`, for any estimate of ``cos``, and with each hit's list."""
     probes, size = materialize_and_measure(probes)
     if size <= max_broadcast_bytes:
         batch = probes.toArrow()
         shared = vectors.sparkSession.sparkContext.broadcast(batch)
         probed = vectors.where(F.col("list_id").isin(batch["list_id"].unique().to_pylist()))
-        hits = probed.mapInArrow(lambda blocks: _best_hits(blocks, shared.value, k), _HITS)
+        hits = probed.mapInArrow(lambda blocks: _best_hits(blocks, shared.value, k, score), _HITS)
     else:
-        hits = _tiled_hits(vectors, probes, k)
+        hits = _tiled_hits(vectors, probes, k, score)
     return top_k(hits, "query_id", ranking_order("cos", "emb_id"), k)
 
 
-def _tiled_hits(vectors: DataFrame, probes: DataFrame, k: int) -> DataFrame:
+def _exact_cosines(probes: pa.RecordBatch, members: pa.RecordBatch) -> np.ndarray:
+    return cosines(to_matrix(probes["embedding"]), to_matrix(members["embedding"]))
+
+
+def _tiled_hits(vectors: DataFrame, probes: DataFrame, k: int, score: Scorer) -> DataFrame:
     def parts(side: DataFrame, rows: int, name: str) -> DataFrame:
         return side.groupBy("list_id").agg(F.ceil(F.count("*") / rows).alias(name))
 
@@ -76,7 +94,8 @@ def _tiled_hits(vectors: DataFrame, probes: DataFrame, k: int) -> DataFrame:
     )
 
     def score_tile(tile_vectors: pa.Table, tile_probes: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(_best_hits(tile_vectors.to_batches(10_000), tile_probes, k))
+        blocks = tile_vectors.to_batches(10_000)
+        return pa.Table.from_batches(_best_hits(blocks, tile_probes, k, score))
 
     vector_groups, probe_groups = (
         side.drop("shards", "blocks").groupBy("list_id", "shard", "block")
@@ -86,45 +105,43 @@ def _tiled_hits(vectors: DataFrame, probes: DataFrame, k: int) -> DataFrame:
 
 
 def _best_hits(
-    blocks: Iterable[pa.RecordBatch], probes: pa.Table, k: int
+    blocks: Iterable[pa.RecordBatch], probes: pa.Table, k: int, score: Scorer
 ) -> Iterator[pa.RecordBatch]:
-    nothing = np.empty(0, np.int64), np.empty(0)
-    best: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+    nothing = np.empty(0, np.int64), np.empty(0), np.empty(0, np.int32)
+    best: dict[int, tuple[np.ndarray, ...]] = {}
     for block in blocks:
-        for query_id, ids, cos in _scores(block, probes):
-            held_ids, held_cos = best.get(query_id, nothing)
-            best[query_id] = _keep_best(np.append(held_ids, ids), np.append(held_cos, cos), k)
-    ids, cos = zip(nothing, *best.values())
-    query_ids = np.repeat(np.array([0, *best], np.int64), [len(part) for part in ids])
-    yield pa.record_batch(
-        {"query_id": query_ids, "emb_id": np.concatenate(ids), "cos": np.concatenate(cos)}
-    )
+        for query_id, found in _scores(block, probes, score):
+            ids, cos, lists = map(np.append, best.get(query_id, nothing), found)
+            kept = _first_ranks(ids, cos, k)
+            best[query_id] = ids[kept], cos[kept], lists[kept]
+    query_ids = np.repeat(np.array([0, *best], np.int64), [0, *(len(h[0]) for h in best.values())])
+    columns = map(np.concatenate, zip(nothing, *best.values()))
+    yield pa.record_batch([query_ids, *columns], ["query_id", "emb_id", "cos", "list_id"])
 
 
 def _scores(
-    block: pa.RecordBatch, probes: pa.Table
-) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Per probe of the block: its query, the ids that pass its filters, and their cosines."""
+    block: pa.RecordBatch, probes: pa.Table, score: Scorer
+) -> Iterator[tuple[int, tuple[np.ndarray, ...]]]:
+    """Per probe of the block: its query, and the ids, cosines and list of the rows that pass."""
     block_lists, probed_lists = block["list_id"].to_numpy(), probes["list_id"].to_numpy()
     for list_id in np.unique(block_lists):
         members = block.filter(block_lists == list_id)
-        ids, matrix = members["emb_id"].to_numpy(), to_matrix(members["embedding"])
+        ids, lists = members["emb_id"].to_numpy(), members["list_id"].to_numpy()
         for asking in probes.filter(probed_lists == list_id).to_batches(_QUERIES_PER_PRODUCT):
             if not len(asking):
                 continue
-            scores = cosines(to_matrix(asking["embedding"]), matrix)
-            for query, cos in zip(asking.drop_columns("embedding").to_pylist(), scores):
+            queries = asking.drop_columns("embedding").to_pylist()
+            for query, cos in zip(queries, score(asking, members)):
                 rows = slice(None)
                 if "filters" in query:
                     rows = passing_rows(members["facets"], query["filters"])
-                yield query["query_id"], ids[rows], cos[rows]
+                yield query["query_id"], (ids[rows], cos[rows], lists[rows])
 
 
-def _keep_best(ids: np.ndarray, cos: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``k`` in the order of ``ranking_order``."""
+def _first_ranks(ids: np.ndarray, cos: np.ndarray, k: int) -> np.ndarray:
+    """The places of the first ``k`` in the order of ``ranking_order``."""
     if len(ids) <= k:
-        return ids, cos
+        return np.arange(len(ids))
     rank = -np.floor(cos * 1e9 + 0.5)
     contenders = np.flatnonzero(rank <= np.partition(rank, k - 1)[k - 1])
-    kept = contenders[np.lexsort((ids[contenders], rank[contenders]))[:k]]
-    return ids[kept], cos[kept]
+    return contenders[np.lexsort((ids[contenders], rank[contenders]))[:k]]

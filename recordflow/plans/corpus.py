@@ -9,10 +9,11 @@ from recordflow.execution import materialize
 from recordflow.functions.hashes import content_hash
 from recordflow.operators import duplicates, encoders
 from recordflow.operators.grouping import look_up
-from recordflow.operators.keys import fetch_chosen, first_of_absent_keys, with_ordered_keys
+from recordflow.operators.keys import fetch_chosen, look_up_layout, with_ordered_keys
 from recordflow.operators.near_duplicates import NearRule
 from recordflow.operators.requests import pack_metadata, search_text
 from recordflow.operators.staging import LANDING_ORDER
+from recordflow.plans.key_index import first_of_new_keys
 from recordflow.plans.warehouse import Run, Warehouse
 from recordflow.registry import REQUESTS
 from recordflow.schemas import LINEAGE, REQUEST_CORPUS, Schema
@@ -37,7 +38,8 @@ DUPLICATE_METRICS: Schema = {
 
 def search_table(warehouse: Warehouse) -> Table:
     """One row per distinct request text, with its vector, that vector's encoder, and metadata."""
-    return warehouse.table("search/requests", SEARCH_TABLE, key=["content_hash"])
+    layout = look_up_layout("emb_id")
+    return warehouse.table("search/requests", SEARCH_TABLE, key=["content_hash"], options=layout)
 
 
 def duplicate_marks(warehouse: Warehouse) -> Table:
@@ -48,7 +50,7 @@ def duplicate_marks(warehouse: Warehouse) -> Table:
 def import_corpus(warehouse: Warehouse, corpus: DataFrame, encoder_name: str = "imported") -> None:
     """Take over rows that were embedded elsewhere, so that their contents count as stored."""
     added = {"content_hash": content_hash("text"), "encoder": F.lit(encoder_name)}
-    search_table(warehouse).append(corpus.withColumns(added))
+    search_table(warehouse).append(corpus.withColumns(added).sortWithinPartitions("emb_id"))
 
 
 def embed_requests(run: Run, facts: DataFrame, encoder: encoders.Encoder) -> int:
@@ -65,9 +67,10 @@ def embed_requests(run: Run, facts: DataFrame, encoder: encoders.Encoder) -> int
         pack_metadata().alias("meta"),
         "address",
     ).withColumn("content_hash", content_hash("text"))
-    chosen = first_of_absent_keys(texts, stored, table.key, LANDING_ORDER)
+    chosen = first_of_new_keys(texts, table, LANDING_ORDER)
     chosen = with_ordered_keys(chosen, stored, "emb_id", [*LANDING_ORDER, *table.key])
-    new = encoder.embed(fetch_chosen(texts, materialize(chosen)), "text", "emb_id")
+    new = fetch_chosen(texts, materialize(chosen)).sortWithinPartitions("emb_id")
+    new = encoder.embed(new, "text", "emb_id")
     checked = F.when(F.size("embedding") == encoder.dimension, F.col("embedding")).otherwise(
         F.raise_error(f"The encoder must return {encoder.dimension} numbers for every text")
     )

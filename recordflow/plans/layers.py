@@ -16,13 +16,9 @@ from pyspark.sql import functions as F
 from recordflow.execution import cached, concurrently
 from recordflow.operators import quality, staging
 from recordflow.operators.grouping import ordered_slices
-from recordflow.operators.keys import (
-    absent_from,
-    fetch_chosen,
-    first_of_absent_keys,
-    with_surrogate_keys,
-)
+from recordflow.operators.keys import absent_from, fetch_chosen, with_surrogate_keys
 from recordflow.plans.dimensions import seed_dimensions
+from recordflow.plans.key_index import first_of_new_keys
 from recordflow.plans.merges import merge_latest
 from recordflow.plans.quarantine import refuse_any, set_aside, set_orphans_aside
 from recordflow.plans.warehouse import Run, Warehouse
@@ -206,7 +202,7 @@ def insert_versions(run: Run, spec: DatasetSpec, rows: DataFrame, tag: str = "")
     """Insert the contents that staging lacks, each from its earliest delivery."""
     table = run.warehouse.staging(spec)
     rows = staging.with_row_hash(rows, spec)
-    chosen = first_of_absent_keys(rows, table.read(), table.key, staging.LANDING_ORDER)
+    chosen = first_of_new_keys(rows, table, staging.LANDING_ORDER)
     return table.append(run.stamp(fetch_chosen(rows, chosen)), tag)["rows"]
 
 
@@ -215,7 +211,7 @@ def insert_facts(run: Run, spec: DatasetSpec, rows: DataFrame) -> int:
     table = run.warehouse.core(spec)
     stored = table.read()
     versions = staging.with_core_key(rows.select(*spec.fields, *staging.LANDING_ORDER), spec)
-    chosen = first_of_absent_keys(versions, stored, table.key, staging.LANDING_ORDER)
+    chosen = first_of_new_keys(versions, table, staging.LANDING_ORDER)
     if spec.surrogate_key:
         chosen = with_surrogate_keys(chosen, stored, spec.surrogate_key, table.key)
     return table.append(run.stamp(fetch_chosen(versions, chosen), source="staging"))["rows"]

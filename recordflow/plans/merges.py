@@ -6,17 +6,33 @@ that name an unknown dimension member go to quarantine.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.execution import cached, materialize
 from recordflow.operators import quality, staging
-from recordflow.operators.keys import beside_stored, stored_values, with_surrogate_keys
+from recordflow.operators.keys import beside_stored, relevant_to, stored_values, with_surrogate_keys
 from recordflow.plans.quarantine import refuse_any, set_orphans_aside
 from recordflow.plans.warehouse import Run
 from recordflow.registry import DatasetSpec
+from recordflow.sources.tables import Table
+
+
+def accumulate(
+    table: Table,
+    increments: DataFrame,
+    totals: Mapping[str, Callable[[str], Column]],
+    tag: str = "",
+) -> dict:
+    """Fold increments into the stored totals of their keys. ``totals`` names the aggregates."""
+    combined = [total(name).alias(name) for name, total in totals.items()]
+    stored = relevant_to(table.read(), increments.select(*table.key).distinct(), table.key)
+    both = increments.withColumn("_new", F.lit(True)).unionByName(stored, allowMissingColumns=True)
+    changed = both.groupBy(*table.key).agg(*combined, F.bool_or("_new").alias("_new"))
+    return table.upsert(changed.where("_new"), tag)
 
 
 def merge_latest(run: Run, spec: DatasetSpec, landing: DataFrame, *, strict: bool = False) -> None:

@@ -2,38 +2,48 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.execution import concurrently, literal_rows, materialize
 from recordflow.operators.encoders import Encoder
 from recordflow.operators.hybrid_search import Blend, merge_hits
+from recordflow.operators.keys import narrowed_to
 from recordflow.operators.quality import DataQualityError
+from recordflow.plans.cases import CaseIndex
 from recordflow.plans.corpus import search_table
 from recordflow.plans.vector_index import VectorIndex
 from recordflow.plans.warehouse import Run, Warehouse
 from recordflow.plans.word_index import WordIndex
+from recordflow.registry import REQUESTS, DatasetSpec
 from recordflow.sources.tables import Table
 
 # The hashed vector of a few typed words lies far from every list, so a search must look into many
 # to find 95% of the exact hits. Vectors of a trained model need far fewer.
-DEFAULT_PROBES = 60
+DEFAULT_PROBED_PERCENT = 60
 _MIN_VECTORS_PER_HIT = 10
 
 
-def update_indexes(run: Run, encoder: Encoder) -> None:
-    """Add the search table's new rows to the word index and the vector index.
+def update_indexes(
+    run: Run, encoder: Encoder, spec: DatasetSpec = REQUESTS, corpus: DataFrame | None = None
+) -> None:
+    """Add the search table's new rows to the word, vector and case indexes.
 
-    All of the table's vectors must come from ``encoder``.
+    ``corpus`` names the part of the table that may be new, by default all of it. Its vectors must
+    come from ``encoder``, as must those that are indexed already.
     """
     warehouse = run.warehouse
-    corpus = search_table(warehouse).read()
+    corpus = search_table(warehouse).read() if corpus is None else corpus
+    require_encoder(warehouse, encoder)
     if other := corpus.where(~F.col("encoder").eqNullSafe(encoder.name)).select("encoder").first():
         raise DataQualityError(f"The search table has vectors of {other[0]}, not {encoder.name}")
     concurrently(
         warehouse.spark,
         lambda: WordIndex(warehouse).add(run, corpus),
         lambda: VectorIndex(warehouse, encoder.dimension).add(run, corpus),
+        lambda: CaseIndex(warehouse, spec).update(run),
     )
     indexed = _indexed_encoder(warehouse)
     indexed.replace(literal_rows(warehouse.spark, [{"encoder": encoder.name}], indexed.schema))
@@ -44,28 +54,39 @@ def search(
     queries: DataFrame,
     encoder: Encoder,
     blend: Blend = Blend(),
-    probes: int = DEFAULT_PROBES,
+    probes: int | None = None,
+    bm25: bool = False,
 ) -> DataFrame:
     """The hybrid hits of each ``(query_id, query_text)``, with the stored row of each.
 
     Only the postings of the queries' words and their closest ``probes`` vector lists are searched,
-    or more lists if those are small. An encoder other than the indexed one is refused.
+    or more lists if those are small. Keywords are ranked by cover density, or else by ``bm25``. An
+    encoder other than the indexed one is refused.
     """
-    if not (indexed := _indexed_encoder(warehouse).read().first()):
+    if not _indexed_encoder(warehouse).count():
         raise DataQualityError("The search table has not been indexed yet")
-    if indexed["encoder"] != encoder.name:
-        raise DataQualityError(f"The indexes hold vectors of {indexed[0]}, not {encoder.name}")
+    require_encoder(warehouse, encoder)
+    words, vectors = WordIndex(warehouse), VectorIndex(warehouse, encoder.dimension)
     asked = queries.select("query_id", "query_text")
     asked = materialize(encoder.embed(asked, "query_text", "query_id"))
-    nearest = VectorIndex(warehouse, encoder.dimension).search(
-        asked, blend.pool, probes=probes, min_vectors=_MIN_VECTORS_PER_HIT * blend.pool
-    )
-    hits = merge_hits(WordIndex(warehouse).search(asked, blend.pool), nearest, blend)
-    return (
-        materialize(hits)
-        .join(search_table(warehouse).read(), "emb_id")
-        .join(asked.selectExpr("query_id", "embedding AS query_embedding"), "query_id")
+    probes = probes or math.ceil(vectors.centroids.count() * DEFAULT_PROBED_PERCENT / 100)
+    depth = {"probes": probes, "min_vectors": _MIN_VECTORS_PER_HIT * blend.pool}
+    matching, nearest = concurrently(
+        warehouse.spark,
+        lambda: (words.search_bm25 if bm25 else words.search)(asked, blend.pool),
+        lambda: vectors.search(asked, blend.pool, **depth),
     )
+    hits = materialize(merge_hits(matching, nearest, blend))
+    rows = narrowed_to(search_table(warehouse).read(), "emb_id", hits)
+    asked = asked.selectExpr("query_id", "embedding AS query_embedding")
+    return hits.join(rows, "emb_id").join(asked, "query_id")
+
+
+def require_encoder(warehouse: Warehouse, encoder: Encoder) -> None:
+    """Fail if the indexes hold the vectors of another encoder."""
+    indexed = _indexed_encoder(warehouse).read().first()
+    if indexed and indexed["encoder"] != encoder.name:
+        raise DataQualityError(f"The indexes hold vectors of {indexed[0]}, not {encoder.name}")
 
 
 def _indexed_encoder(warehouse: Warehouse) -> Table:

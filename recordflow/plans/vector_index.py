@@ -2,91 +2,154 @@
 
 from __future__ import annotations
 
+import math
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.execution import cached, materialize, no_rows, ship_to_executors
-from recordflow.functions.vectors import cosines, is_usable, to_matrix
-from recordflow.operators import clustering
-from recordflow.operators.keys import absent_from
-from recordflow.operators.vector_search import nearest_in_lists
+from recordflow.execution import cached, concurrently, literal_rows, materialize, no_rows
+from recordflow.functions.vectors import is_usable, to_matrix
+from recordflow.operators import clustering, product_codes
+from recordflow.operators.centroids import Centroids
+from recordflow.operators.grouping import look_up
+from recordflow.operators.keys import absent_from, in_range_of
+from recordflow.operators.list_splitting import shorten_lists
+from recordflow.operators.vector_search import nearest_in_lists, vector_topk
 from recordflow.plans.warehouse import Run, Warehouse
 from recordflow.registry import REQUESTS
-from recordflow.schemas import Schema, ddl
-
-ship_to_executors(__name__)
+from recordflow.schemas import Schema
+from recordflow.sources.tables import Table
 
 CENTROIDS: Schema = {"list_id": "int", "centroid": "array<double>"}
+CODEBOOK: Schema = {"number": "int", "codewords": "array<double>"}
 LIST_MEMBERS: Schema = {
     "emb_id": "bigint",
+    "code": "binary",
     "embedding": "array<float>",
     "centroid_cos": "double",
     "list_id": "int",
     "ingested_at": "timestamp",
 }
 LIST_SIZES: Schema = {"list_id": "int", "size": "bigint"}
-PROBE_ORDER: Schema = {
-    "query_id": "bigint",
-    "embedding": "array<float>",
-    "list_id": "int",
-    "probe_no": "int",
-    "list_size": "bigint",
+REORGANISATIONS: Schema = {
+    "run_at": "timestamp",
+    "state": "string",
+    "lists": "bigint",
+    "largest_list": "bigint",
+    "recall": "double",
+    "scanned_share": "double",
 }
 
+# Where there are codes, this many rows per wanted hit are ranked by their whole vectors.
+DEFAULT_RERANK = 3
+# Recall is measured with this many of the stored vectors as queries, unless others are given.
+_TRIAL_QUERIES = 100
+
 
 class VectorIndex:
-    """An inverted-file index: every vector is stored in the folder of its nearest centroid."""
+    """An inverted-file index: every vector is stored in the folder of its list.
+
+    A reorganisation writes a new generation of all tables beside the old one. Its rows in
+    ``reorganisations`` are written last, and make it the current one.
+    """
 
     def __init__(self, warehouse: Warehouse, dimension: int, name: str = "vectors"):
         self.dimension = dimension
-        self.centroids = warehouse.table(f"search/{name}/centroids", CENTROIDS)
-        self.lists = warehouse.table(f"search/{name}/lists", LIST_MEMBERS, partition_by=["list_id"])
-        self._sizes = warehouse.table(f"search/{name}/sizes", LIST_SIZES)
+        self._warehouse, self._root = warehouse, f"search/{name}"
+        self.reorganisations = warehouse.table(f"{self._root}/reorganisations", REORGANISATIONS)
+
+    @property
+    def centroids(self) -> Table:
+        """The centre of each list."""
+        return self._current().centroids
+
+    @property
+    def lists(self) -> Table:
+        """The indexed vectors, in one folder per list."""
+        return self._current().lists
 
     def add(self, run: Run, corpus: DataFrame, lists: int = 100) -> None:
-        """Index the usable vectors that are not indexed yet.
+        """Put each usable vector that is not indexed yet into the list of its nearest centroid.
 
-        The first addition learns up to ``lists`` centroids. Later ones leave them as they are.
+        The first addition learns up to ``lists`` centroids. Later ones leave them as they are, so
+        :meth:`reorganise` an index that has grown severalfold.
         """
-        vectors = corpus.select("emb_id", "embedding").where(is_usable("embedding", self.dimension))
-        centroids = self._stored_centroids()
-        if not len(centroids):
-            centroids = self._learn(vectors, lists)
-
-        def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                cos = cosines(to_matrix(batch["embedding"]), centroids)
-                batch = batch.append_column("centroid_cos", pa.array(cos.max(axis=1)))
-                yield batch.append_column("list_id", pa.array(cos.argmax(axis=1), pa.int32()))
-
-        new = absent_from(vectors, self.lists.read(), ["emb_id"])
-        assigned = new.mapInArrow(assign, f"{new.schema.toDDL()}, centroid_cos double, list_id int")
-        tag = f"addition-{uuid.uuid4().hex}"
-        with cached(assigned) as assigned:
-            sizes = assigned.selectExpr("list_id", "1L AS size").union(self._stored_sizes())
-            self._sizes.append(sizes.groupBy("list_id").agg(F.sum("size").alias("size")), tag)
-            written = self.lists.append(run.stamp(assigned.hint("rebalance", "list_id")), tag)
-        run.log(REQUESTS.name, "vector_index", rows_inserted=written["rows"])
+        index = self._current()
+        new = corpus.select("emb_id", "embedding").where(is_usable("embedding", self.dimension))
+        if not index.centroids.count():
+            _store_matrix(index.centroids, clustering.learn_centroids(new, lists))
+        if index.lists.count():
+            new = absent_from(new, in_range_of(index.lists.read(), "emb_id", corpus), ["emb_id"])
+        members = run.stamp(index.closest().assign(new))
+        if index.codebook.count():
+            members = product_codes.with_codes(index.with_centroid(members), index.codewords())
+        run.log(REQUESTS.name, "vector_index", rows_inserted=index.store(members))
+
+    def reorganise(
+        self, run: Run, max_list_size: int | None = None, queries: DataFrame | None = None
+    ) -> None:
+        """Split the lists until none has over ``max_list_size`` directions, and encode all vectors.
+
+        The default limit is twice the square root of the number of vectors. The largest list, the
+        recall of ``queries`` and the share of vectors that they scan are logged before and after,
+        for searches a tenth of the index deep. If this fails, the old lists stay in use.
+        """
+        old, name = self._current(), f"generation-{uuid.uuid4().hex}"
+        if not (count := old.lists.count()):
+            return
+        new = _Generation(self._warehouse, f"{self._root}/{name}", self.dimension)
+        stored = old.lists.read().select("emb_id", "embedding", "list_id", "ingested_at")
+        limit = math.isqrt(4 * count - 1) + 1 if max_list_size is None else max_list_size
+        members, centroids = shorten_lists(stored, limit, self.dimension)
+        new.centroids.append(centroids)
+        members = new.with_centroid(materialize(members))
+        _store_matrix(new.codebook, product_codes.fit_codebook(members))
+        new.store(product_codes.with_codes(members, new.codewords()))
+
+        if queries is None:
+            drawn = stored.orderBy(F.xxhash64("emb_id")).limit(_TRIAL_QUERIES)
+            queries = materialize(drawn.selectExpr("emb_id AS query_id", "embedding"))
+        exact = materialize(vector_topk(stored, queries, dimension=self.dimension))
+        depth = max(1000, math.ceil(count / 10))
+        reports = concurrently(
+            self._warehouse.spark,
+            lambda: {"state": "before"} | old.appraise(queries, exact, depth),
+            lambda: {"state": "after"} | new.appraise(queries, exact, depth),
+        )
+        logged = literal_rows(self._warehouse.spark, reports, REORGANISATIONS)
+        self.reorganisations.append(run.stamp(logged, "run_at").coalesce(1), name)
+        for report in reports:
+            detail = " ".join(f"{figure}={value}" for figure, value in report.items())
+            run.log(REQUESTS.name, "reorganise", detail=detail, rows_total=count)
 
     def search(
-        self, queries: DataFrame, k: int = 200, *, probes: int = 10, min_vectors: int = 1000
+        self,
+        queries: DataFrame,
+        k: int = 200,
+        *,
+        probes: int = 10,
+        min_vectors: int = 1000,
+        rerank: int | None = DEFAULT_RERANK,
     ) -> DataFrame:
-        """Search each query's closest ``probes`` lists, or as many more as hold ``min_vectors``."""
-        lists = self.lists.read().select("list_id", "emb_id", "embedding")
-        order = self._probe_order(queries, probes, min_vectors)
-        return nearest_in_lists(lists, order.select("query_id", "embedding", "list_id"), k)
+        """Search each query's closest ``probes`` lists, or as many more as hold ``min_vectors``.
+
+        A reorganised index scans its codes, and ranks the best ``rerank * k`` by their vectors.
+        With ``rerank=None`` it scans the vectors. Either way ``cos`` is the true cosine.
+        """
+        index = self._current()
+        return index.search(index.probe_order(queries, probes, min_vectors), k, rerank)
 
     def recall(self, queries: DataFrame, exact_hits: DataFrame, depths: Sequence[int]) -> DataFrame:
         """For each number of ``probes``: the share of the exact hits found, and of vectors read."""
-        lists = self.lists.read()
-        hits = materialize(exact_hits.select("query_id", "emb_id")).join(lists, "emb_id")
+        index = self._current()
+        hits = materialize(exact_hits.select("query_id", "emb_id"))
+        hits = hits.join(index.lists.read(), "emb_id")
         hits = hits.groupBy("query_id", "list_id").agg(F.count("*").alias("hits"))
-        probed = self._probe_order(queries, probes=self.centroids.count())
+        probed = index.probe_order(queries, probes=index.centroids.count())
         every_depth = F.explode(F.lit(list(depths))).alias("probes")
         per_query = (
             probed.join(hits, ["query_id", "list_id"], "left")
@@ -109,44 +172,71 @@ class VectorIndex:
             )
         )
 
-    def _probe_order(self, queries: DataFrame, probes: int, min_vectors: int = 0) -> DataFrame:
-        """One row per query and list to search, numbered from the closest centroid."""
-        centroids = self._stored_centroids()
-        if not len(centroids):
-            return no_rows(queries.sparkSession, PROBE_ORDER)
-        sizes = np.zeros(len(centroids), np.int64)
-        for list_id, size in self._stored_sizes().collect():
-            sizes[list_id] = size
-
-        def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                cos = cosines(to_matrix(batch["embedding"]), centroids)
-                closest = np.argsort(-cos, axis=1, kind="stable")
-                held_before = sizes[closest].cumsum(axis=1) - sizes[closest]
-                row, rank = np.nonzero(
-                    (np.arange(len(sizes)) < probes) | (held_before < min_vectors)
-                )
-                probed = closest[row, rank]
-                added = [probed.astype(np.int32), rank.astype(np.int32) + 1, sizes[probed]]
-                yield pa.record_batch([*batch.take(row).columns, *added], names=list(PROBE_ORDER))
-
-        usable = queries.select("query_id", "embedding").where(
-            is_usable("embedding", self.dimension)
-        )
-        return usable.mapInArrow(order, ddl(PROBE_ORDER))
+    def _current(self) -> _Generation:
+        folder = "/".join([self._root, *self.reorganisations.tags()[-1:]])
+        return _Generation(self._warehouse, folder, self.dimension)
+
+
+class _Generation:
+    """One set of centroids with its lists. If it has a codebook, all of its vectors have codes."""
+
+    def __init__(self, warehouse: Warehouse, folder: str, dimension: int):
+        self.dimension = dimension
+        self.centroids = warehouse.table(f"{folder}/centroids", CENTROIDS)
+        self.codebook = warehouse.table(f"{folder}/codebook", CODEBOOK)
+        self.lists = warehouse.table(f"{folder}/lists", LIST_MEMBERS, partition_by=["list_id"])
+        self._sizes = warehouse.table(f"{folder}/sizes", LIST_SIZES)
+
+    def closest(self) -> Centroids:
+        return Centroids(self.centroids.read(), self.centroids.count(), self.dimension)
 
-    def _stored_sizes(self) -> DataFrame:
+    def codewords(self) -> np.ndarray:
+        return to_matrix(self.codebook.read().toArrow().sort_by("number")["codewords"])
+
+    def with_centroid(self, members: DataFrame) -> DataFrame:
+        return look_up(members, self.centroids.read(), ["list_id"], "emb_id", "inner")
+
+    def sizes(self) -> DataFrame:
         """The list sizes that were written just before the last completed addition."""
         tags = self.lists.tags()
         return self._sizes.read_tag(tags[-1]) if tags else no_rows(self.lists.spark, LIST_SIZES)
 
-    def _stored_centroids(self) -> np.ndarray:
-        stored = self.centroids.read().toArrow().sort_by("list_id")
-        return to_matrix(stored["centroid"]) if len(stored) else np.empty((0, self.dimension))
+    def store(self, members: DataFrame) -> int:
+        tag = f"addition-{uuid.uuid4().hex}"
+        with cached(members) as members:
+            sizes = members.selectExpr("list_id", "1L AS size").union(self.sizes())
+            self._sizes.append(sizes.groupBy("list_id").agg(F.sum("size").alias("size")), tag)
+            return self.lists.append(members.hint("rebalance", "list_id"), tag)["rows"]
+
+    def probe_order(self, queries: DataFrame, probes: int, min_vectors: int = 0) -> DataFrame:
+        usable = queries.where(is_usable("embedding", self.dimension))
+        return self.closest().probe_order(usable, self.sizes(), probes, min_vectors)
+
+    def search(self, probed: DataFrame, k: int, rerank: int | None) -> DataFrame:
+        members = self.lists.read()
+        if rerank and self.codebook.count():
+            return product_codes.nearest_by_codes(members, probed, self.codewords(), k, rerank * k)
+        vectors = members.select("list_id", "emb_id", "embedding")
+        return nearest_in_lists(vectors, probed.select("query_id", "embedding", "list_id"), k)
+
+    def appraise(self, queries: DataFrame, exact: DataFrame, min_vectors: int) -> dict:
+        """The lists' sizes, and what real searches of the given depth find and scan."""
+        probed = materialize(self.probe_order(queries, 1, min_vectors))
+        found = self.search(probed, 200, DEFAULT_RERANK).selectExpr("query_id", "emb_id", "1 AS hit")
+        compared = exact.join(found, ["query_id", "emb_id"], "left")
+        scanned = F.try_divide(F.sum("list_size") / self.lists.count(), F.count_distinct("query_id"))
+        figures = self.sizes().agg(F.count("*").alias("lists"), F.max("size").alias("largest_list"))
+        figures = figures.withColumns(
+            {
+                "recall": compared.agg(F.round(F.avg(F.zeroifnull("hit")), 4)).scalar(),
+                "scanned_share": probed.agg(F.round(scanned, 4)).scalar(),
+            }
+        )
+        return figures.first().asDict()
+
 
-    def _learn(self, vectors: DataFrame, lists: int) -> np.ndarray:
-        centroids = clustering.learn_centroids(vectors, lists)
-        if len(centroids):
-            rows = pa.table({"list_id": range(len(centroids)), "centroid": list(centroids)})
-            self.centroids.replace(vectors.sparkSession.createDataFrame(rows).coalesce(1))
-        return centroids
+def _store_matrix(table: Table, matrix: np.ndarray) -> None:
+    """Write a small matrix as numbered rows, unless it is empty."""
+    if len(matrix):
+        rows = pa.table([np.arange(len(matrix)), list(matrix)], list(table.schema))
+        table.replace(table.spark.createDataFrame(rows).coalesce(1))

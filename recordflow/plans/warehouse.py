@@ -40,16 +40,9 @@ class Warehouse:
         """A new, empty warehouse under the session's checkpoint folder."""
         return cls(spark, paths.new_shared_folder(spark, label))
 
-    def table(
-        self,
-        name: str,
-        schema: Schema,
-        *,
-        key: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
-    ) -> Table:
-        """Any table, by its path below the root."""
-        return Table(self.spark, f"{self.root}/{name}", schema, key=key, partition_by=partition_by)
+    def table(self, name: str, schema: Schema, **settings) -> Table:
+        """Any table, by its path below the root and with the settings of a ``Table``."""
+        return Table(self.spark, f"{self.root}/{name}", schema, **settings)
 
     def landing(self, spec: DatasetSpec) -> Table:
         """Every delivered record as JSON, repeats included."""

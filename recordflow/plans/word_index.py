@@ -1,23 +1,36 @@
-"""The stored word index, which lets a keyword search read only its terms' postings."""
+"""The stored word index, which lets a keyword search read only a part of its terms' postings."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from recordflow.execution import materialize
-from recordflow.operators import text_search
-from recordflow.operators.keys import absent_from
+from recordflow.execution import concurrently, materialize, materialize_and_count
+from recordflow.functions.text import tokens
+from recordflow.operators import block_max, text_search
+from recordflow.operators.block_max import BLOCK_TEXTS
+from recordflow.operators.keys import (
+    absent_from,
+    fetch,
+    in_range_of,
+    look_up_layout,
+    narrowed_to,
+    with_ordered_keys,
+)
+from recordflow.plans.merges import accumulate
 from recordflow.plans.warehouse import Run, Warehouse
 from recordflow.registry import REQUESTS
 from recordflow.schemas import Schema
 
-POSTINGS: Schema = {
+INDEXED_TEXTS: Schema = {"emb_id": "bigint", "length": "int", "block": "bigint", "bit": "int"}
+POSTINGS: Schema = {"term": "string", "tf": "int", "positions": "array<int>"} | INDEXED_TEXTS
+BLOCK_SUMMARIES: Schema = {
     "term": "string",
-    "emb_id": "bigint",
-    "tf": "int",
-    "positions": "array<int>",
-    "length": "int",
+    "block": "bigint",
+    "members": "bigint",
+    "max_tf": "int",
+    "min_length": "int",
+    "min_id": "bigint",
 }
 TERM_STATISTICS: Schema = {
     "term": "string",
@@ -25,50 +38,165 @@ TERM_STATISTICS: Schema = {
     "occurrences": "bigint",
     "first_emb_id": "bigint",
 }
+ADDITIONS: Schema = {"texts": "bigint", "tokens": "bigint", "last_block": "bigint"}
 
-# Up to this many terms are handed to the Parquet reader, which then skips pages without them.
-_MAX_PUSHED_TERMS = 1000
+_TOTALS = {"doc_count": F.sum, "occurrences": F.sum, "first_emb_id": F.min}
 
 
 class WordIndex:
-    """Positional postings, and statistics per term.
+    """Positional postings, with a summary for each term and block of 64 texts.
 
-    Each file of an addition holds its own range of terms, so a search skips the data of the others.
-    A common term spans several files.
+    Each file of an addition holds its own range of terms and blocks, so a search skips the data of
+    the others. A common term spans several files. Texts of like length share a block, which keeps
+    the bounds on their scores tight. Searches see an addition once it is finished.
+
+    A withdrawal only notes down the texts' places. Searches clear those from the bitmaps, from
+    which they also count how many texts hold a term. :meth:`compact` removes their postings.
     """
 
     def __init__(self, warehouse: Warehouse, name: str = "words"):
-        self.postings = warehouse.table(f"search/{name}/postings", POSTINGS)
-        self.statistics = warehouse.table(f"search/{name}/terms", TERM_STATISTICS, key=["term"])
-        self._indexed = warehouse.table(f"search/{name}/indexed", {"emb_id": "bigint"})
+        def table(part: str, schema: Schema, **settings):
+            return warehouse.table(f"search/{name}/{part}", schema, **settings)
+
+        self.postings = table("postings", POSTINGS, options=look_up_layout())
+        self.summaries = table("blocks", BLOCK_SUMMARIES, options=look_up_layout())
+        self._statistics = table("terms", TERM_STATISTICS, key=["term"])
+        self._indexed = table("indexed", INDEXED_TEXTS, options=look_up_layout("emb_id"))
+        self._withdrawn = table("withdrawn", INDEXED_TEXTS)
+        self._additions = table("additions", ADDITIONS)
 
     def add(self, run: Run, corpus: DataFrame) -> None:
-        """Index the rows that are not indexed yet. An addition that was cut short is finished."""
-        for tag in sorted(set(self.postings.tags()) - set(self._indexed.tags())):
-            self._finish(run, tag)
-        tag = f"addition-{len(self.postings.tags())}"
-        new = absent_from(corpus.select("emb_id", "text"), self._indexed.read(), ["emb_id"])
+        """Index the rows that the index does not hold. An addition cut short is finished first."""
+        self._finish_pending(run)
+        new = corpus.select("emb_id", "text")
+        if self._indexed.count():
+            held = self._held(in_range_of(self._indexed.read(), "emb_id", new))
+            new = absent_from(new, held, ["emb_id"])
+        taken = self._additions.read().selectExpr(f"(last_block + 1) * {BLOCK_TEXTS} - 1 AS place")
+        new = new.withColumn("length", F.zeroifnull(F.array_size(tokens("text"))))
+        placed, count = materialize_and_count(
+            with_ordered_keys(new, taken, "place", ["length", "emb_id"]).selectExpr(
+                *new.columns, f"place div {BLOCK_TEXTS} AS block", f"place % {BLOCK_TEXTS} AS bit"
+            )
+        )
+        if not count:
+            run.log(REQUESTS.name, "word_index", rows_inserted=0)
+            return
+        tag = f"addition-{self.postings.version()}"
         # Choosing the ranges reads the postings once more, so they are computed only once.
-        postings, order = materialize(text_search.postings(new)), ["term", "emb_id"]
-        self.postings.append(postings.repartitionByRange(*order).sortWithinPartitions(*order), tag)
-        self._finish(run, tag)
+        postings = materialize(text_search.postings(placed.drop("length")))
+        self.postings.append(_by_term(postings), tag)
+        self._finish(run, tag, placed)
+
+    def withdraw(self, run: Run, rows: DataFrame) -> None:
+        """Take out the rows with these ``emb_id``, if held. They may be added again later."""
+        self._finish_pending(run)
+        leaving = fetch(self._indexed.read(), "emb_id", materialize(rows.select("emb_id")))
+        leaving, count = materialize_and_count(self._held(leaving))
+        if count:
+            self._withdrawn.append(leaving)
+        run.log(REQUESTS.name, "word_index", rows_dropped=count)
+
+    def compact(self, run: Run) -> None:
+        """Merge all additions into one range of files, without the withdrawn rows' postings."""
+        self._finish_pending(run)
+        self._statistics.replace(self.term_statistics(), self._withdrawals_tag())
+        self.postings.replace(_by_term(self._held(self.postings.read())))
+        self.summaries.replace(_summaries_of(self.postings.read()))
+        run.log(REQUESTS.name, "word_index", detail="compacted", rows_total=self.postings.count())
+
+    def term_statistics(self) -> DataFrame:
+        """Per term of the rows held: ``doc_count``, ``occurrences`` and ``first_emb_id``.
+
+        They are stored, but after a withdrawal they are counted anew until the next compaction.
+        """
+        if not self._withdrawn.count() or self._withdrawals_tag() in self._statistics.tags():
+            return self._statistics.read()
+        terms = _increments(self._held(self.postings.read())).groupBy("term")
+        return terms.agg(*(total(name).alias(name) for name, total in _TOTALS.items()))
+
+    def matches(self, queries: DataFrame) -> DataFrame:
+        """The rows that hold every word of a ``query_text``, as in ``text_search``.
+
+        The bitmaps are intersected first, and positions are gathered only for the rows that remain.
+        """
+        queries, postings, summaries = self._of_terms(queries, self._size())
+        blocks = materialize(block_max.matching_blocks(summaries, queries))
+        return block_max.fetch_matches(postings, blocks, "positions")
 
     def search(self, queries: DataFrame, k: int = 200) -> DataFrame:
         """Each query's best matches by cover density."""
-        queries = text_search.with_terms(queries.select("query_id", "query_text"))
-        terms = queries.select(F.explode("terms")).distinct().take(_MAX_PUSHED_TERMS + 1)
-        postings = self.postings.read()
-        if len(terms) <= _MAX_PUSHED_TERMS:
-            postings = postings.where(F.col("term").isin([term for (term,) in terms]))
-        matches = text_search.find_matches_in_postings(postings, queries)
-        return text_search.best_hits(text_search.with_cover_density(matches), k)
-
-    def _finish(self, run: Run, tag: str) -> None:
+        return text_search.best_hits(text_search.with_cover_density(self.matches(queries)), k)
+
+    def search_bm25(
+        self, queries: DataFrame, k: int = 200, k1: float = 1.2, b: float = 0.75
+    ) -> DataFrame:
+        """Each query's best matches by BM25, exactly as if the corpus were the rows held now."""
+        if k1 < 0 or not 0 <= b <= 1:
+            raise ValueError("k1 must not be negative, and b must lie between 0 and 1.")
+        size = self._size()
+        queries, postings, summaries = self._of_terms(queries, size)
+        holders = summaries.groupBy("term").agg(F.sum(F.bit_count("members")).alias("holders"))
+        mean_length = F.lit(size["tokens"] / max(size["texts"], 1))
+        whole = F.struct(F.lit(size["texts"]).alias("size"), mean_length.alias("mean_length"))
+        queries = materialize(text_search.weigh_terms(queries, holders, whole))
+        blocks = block_max.matching_blocks(summaries, queries)
+        return block_max.bm25_topk(postings, blocks, k, k1, b)
+
+    def _of_terms(self, queries: DataFrame, size: Row) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The queries with their ``terms``, and at least those terms' postings and summaries."""
+        queries = materialize(text_search.with_terms(queries.select("query_id", "query_text")))
+        terms = queries.select(F.explode("terms").alias("term"))
+        summaries = narrowed_to(self.summaries.read(), "term", terms)
+        summaries = summaries.where(F.col("block") <= size["last_block"])
+        summaries = block_max.without_texts(summaries, self._withdrawn.read())
+        return queries, narrowed_to(self.postings.read(), "term", terms), summaries
+
+    def _size(self) -> Row:
+        """The ``texts`` and ``tokens`` held, and the ``last_block`` of the finished additions."""
+        gone = self._withdrawn.read().selectExpr("-1", "-length", "block")
+        totals = self._additions.read().union(gone)
+        return totals.selectExpr(
+            "zeroifnull(sum(texts)) AS texts",
+            "zeroifnull(sum(tokens)) AS tokens",
+            "coalesce(max(last_block), -1) AS last_block",
+        ).first()
+
+    def _held(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self._withdrawn.read(), ["block", "bit"], "left_anti")
+
+    def _withdrawals_tag(self) -> str:
+        return f"without-{self._withdrawn.count()}"
+
+    def _finish_pending(self, run: Run) -> None:
+        """Texts without words have no postings. They stay out until they are added again."""
+        for tag in sorted(set(self.postings.tags()) - set(self._additions.tags())):
+            self._finish(run, tag, self.postings.read_tag(tag).where("positions[0] = 1"))
+
+    def _finish(self, run: Run, tag: str, texts: DataFrame) -> None:
         added = self.postings.read_tag(tag)
-        increments = added.selectExpr(
-            "term", "1L AS doc_count", "tf AS occurrences", "emb_id AS first_emb_id"
+        concurrently(
+            added.sparkSession,
+            lambda: self.summaries.append(_summaries_of(added), tag),
+            lambda: accumulate(self._statistics, _increments(added), _TOTALS, tag),
+            lambda: self._indexed.append(texts.sortWithinPartitions("emb_id"), tag),
+        )
+        totals = self._indexed.read_tag(tag).selectExpr(
+            "count(*) AS texts", "sum(length) AS tokens", "max(block) AS last_block"
         )
-        totals = {"doc_count": F.sum, "occurrences": F.sum, "first_emb_id": F.min}
-        self.statistics.accumulate(increments, totals, tag)
-        rows = self._indexed.append(added.where("positions[0] = 1"), tag)["rows"]
-        run.log(REQUESTS.name, "word_index", rows_inserted=rows)
+        written = self._additions.append(totals, tag, texts=F.sum("texts"))
+        run.log(REQUESTS.name, "word_index", rows_inserted=written["texts"])
+
+
+def _by_term(rows: DataFrame) -> DataFrame:
+    return rows.repartitionByRange("term", "block").sortWithinPartitions("term", "block")
+
+
+def _summaries_of(postings: DataFrame) -> DataFrame:
+    return _by_term(block_max.summarise_blocks(postings))
+
+
+def _increments(postings: DataFrame) -> DataFrame:
+    return postings.selectExpr(
+        "term", "1L AS doc_count", "tf AS occurrences", "emb_id AS first_emb_id"
+    )

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.execution import concurrently, materialize
 from recordflow.functions.values import per_10k
+from recordflow.functions.vectors import is_usable
 from recordflow.operators import duplicates, staging, text_search, vector_search
 from recordflow.operators import hybrid_search as hybrid
 from recordflow.operators.encoders import hashing_encoder
-from recordflow.operators.grouping import lower_median, ordered_slices
+from recordflow.operators.grouping import look_up, lower_median, nth_lowest, ordered_slices
 from recordflow.operators.requests import with_metadata
 from recordflow.plans import corpus as corpus_jobs
+from recordflow.plans import layers
+from recordflow.plans.cases import CaseIndex
 from recordflow.plans.vector_index import VectorIndex
 from recordflow.plans.warehouse import Warehouse
 from recordflow.plans.word_index import WordIndex
@@ -53,7 +58,8 @@ def text_encoder_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the word index, and return where each word stands in each request."""
     inputs = Inputs(spark, data_dir)
-    return _word_index(new_warehouse(inputs, "words"), inputs).postings.read().drop("length")
+    postings = _word_index(new_warehouse(inputs, "words"), inputs).postings.read()
+    return postings.select("term", "emb_id", "tf", "positions")
 
 
 def text_index_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +69,32 @@ def text_index_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     for delivery in ordered_slices(inputs.corpus(), F.col("emb_id"), REPLAY_BATCHES):
         corpus_jobs.search_table(warehouse).append(delivery)
         index_new_texts(warehouse)
-    return WordIndex(warehouse).statistics.read()
+    return WordIndex(warehouse).term_statistics()
+
+
+def word_index_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank by BM25 from the word index alone, before and after withdrawing repeated contents."""
+    inputs = Inputs(spark, data_dir)
+    warehouse, queries = new_warehouse(inputs, "word-upkeep"), inputs["search_queries"]
+    index, corpus = WordIndex(warehouse), inputs.corpus().select("emb_id", "text")
+    with warehouse.run() as run:
+        for delivery in ordered_slices(corpus, F.col("emb_id"), 2):
+            index.add(run, delivery)
+        loaded = index.search_bm25(queries).selectExpr("'loaded' AS index_state", "*")
+        index.withdraw(run, corpus.join(duplicates.distinct_contents(corpus), "emb_id", "anti"))
+    return loaded.union(index.search_bm25(queries).selectExpr("'pruned'", "*"))
+
+
+def fulltext_match_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find every match from the word index's bitmaps, and the span in which its words stand."""
+    inputs = Inputs(spark, data_dir)
+    matches = _word_index(new_warehouse(inputs, "words"), inputs).matches(inputs["search_queries"])
+    return matches.selectExpr(
+        "query_id",
+        "emb_id",
+        "array_min(flatten(positions)) AS first_position",
+        "array_max(flatten(positions)) AS last_position",
+    )
 
 
 def fulltext_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,14 +171,16 @@ def hybrid_search_fitted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hits_to_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each hybrid hit with its service-request fact, keeping hits that have none."""
-    inputs = Inputs(spark, data_dir)
     details = ("opened_date", "category", "address", "district")
-    facts = staging.first_state(inputs.archive("requests"), REQUESTS, *details)
-    facts = facts.where("key_kind = 'id'").select("case_id", *details)
-    linked = hybrid.hits_to_cases(hybrid_search(spark, data_dir), inputs["request_corpus"], facts)
+    linked = _case_index(Inputs(spark, data_dir)).link(hybrid_search(spark, data_dir))
     return linked.select("query_id", "emb_id", "hit_rank", "score", "case_id", "linked", *details)
 
 
+def case_history_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch by id every version of the cases behind the hybrid hits, and count their rows."""
+    return _case_index(Inputs(spark, data_dir)).history(hybrid_search(spark, data_dir))
+
+
 def search_district_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each query's matches per district, with and without duplicates, and per resident."""
     inputs = Inputs(spark, data_dir)
@@ -183,6 +216,21 @@ def vector_index_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.lists.read().select("emb_id", appended, "list_id", "centroid_cos")
 
 
+def vector_index_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the first hundredth of the vectors, append the rest, and shorten the lists again."""
+    index, first_delivery_at = _regrown_index(Inputs(spark, data_dir))
+    members = look_up(index.lists.read(), index.centroids.read(), ["list_id"], "emb_id")
+    appended = (F.col("ingested_at") > first_delivery_at).alias("appended")
+    return members.select("emb_id", appended, "list_id", "centroid", "centroid_cos")
+
+
+def vector_index_coded_topk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search a reorganised vector index by its short codes, and rank the best by true cosine."""
+    inputs = Inputs(spark, data_dir)
+    index, _ = _regrown_index(inputs)
+    return index.search(inputs["search_queries"], min_vectors=max(1000, index.lists.count() // 10))
+
+
 def vector_index_topk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each query's 200 nearest requests in only the closest lists of the vector index."""
     inputs = Inputs(spark, data_dir)
@@ -214,3 +262,30 @@ def _vector_index(warehouse: Warehouse, corpus: DataFrame) -> VectorIndex:
     with warehouse.run() as run:
         index.add(run, corpus)
     return index
+
+
+def _regrown_index(inputs: Inputs) -> tuple[VectorIndex, datetime]:
+    """An index that has grown a hundredfold and been reorganised, and when it was first filled."""
+    warehouse = new_warehouse(inputs, "vector-rebuild")
+    index = VectorIndex(warehouse, EMBEDDING_DIMENSION)
+    vectors = inputs["request_corpus"].where(is_usable("embedding", EMBEDDING_DIMENSION))
+    last_of_first = nth_lowest(vectors, "emb_id", lambda count: -(-count // 100))
+    with warehouse.run() as first:
+        index.add(first, vectors.where(F.col("emb_id") <= last_of_first))
+    with warehouse.run() as run:
+        index.add(run, vectors.where(F.col("emb_id") > last_of_first))
+        index.reorganise(run, queries=inputs["search_queries"])
+    return index, first.at
+
+
+def _case_index(inputs: Inputs) -> CaseIndex:
+    warehouse = new_warehouse(inputs, "cases")
+    index = CaseIndex(warehouse)
+    with warehouse.run() as run:
+        concurrently(
+            inputs.spark,
+            lambda: layers.load_staging(run, REQUESTS, inputs.archive("requests")),
+            lambda: corpus_jobs.import_corpus(warehouse, inputs.corpus()),
+        )
+        index.update(run)
+    return index

@@ -1,8 +1,8 @@
 """The exact results of ``queries.search`` in DuckDB SQL, by brute force."""
 
-from recordflow.queries.archives_sql import REQUEST_TABLES
+from recordflow.queries.archives_sql import REQUEST_TABLES, STAGED_REQUESTS
 from recordflow.queries.common_sql import LANDING_ORDER, collapsed, cosine, is_usable
-from recordflow.queries.duplicates_sql import CORPUS_TABLE, TIER_TABLES
+from recordflow.queries.duplicates_sql import CORPUS_TABLE, DISTINCT_CONTENTS, TIER_TABLES
 
 _WORD = r"'[\p{L}\p{N}]+'"
 
@@ -95,6 +95,19 @@ COVER_DENSITY_HITS = f"WITH {_SEARCH_TABLES} SELECT * FROM {_best('density_score
 
 BM25_HITS = f"WITH {_SEARCH_TABLES} SELECT * FROM {_best('bm25_scores', 200)}"
 
+BM25_HITS_BEFORE_AND_AFTER_PRUNING = f"""
+WITH kept AS MATERIALIZED (FROM request_corpus SEMI JOIN ({DISTINCT_CONTENTS}) USING (emb_id))
+SELECT 'loaded' AS index_state, * FROM ({BM25_HITS})
+UNION ALL
+SELECT 'pruned', * FROM ({BM25_HITS.replace("request_corpus", "kept")})
+"""
+
+MATCHED_SPANS = f"""
+WITH {_SEARCH_TABLES}
+SELECT query_id, emb_id, min(place) AS first_position, max(place) AS last_position
+FROM found JOIN matches USING (query_id, emb_id) GROUP BY ALL
+"""
+
 NEAREST_VECTORS = f"""
 WITH {_SEARCH_TABLES}
 SELECT query_id, emb_id, score AS cos, hit_rank FROM {_best("vector_scores", 200)}
@@ -117,6 +130,19 @@ FROM {_blend("density_scores", "vector_scores")} JOIN request_corpus USING (emb_
 LEFT JOIN request_facts ON service_request_id = case_id
 """
 
+CASE_HISTORIES = f"""
+WITH cases AS (
+    SELECT case_id, count(*) AS search_rows, max(emb_id) AS latest_emb_id
+    FROM request_corpus WHERE case_id IS NOT NULL GROUP BY case_id
+    HAVING bool_or(emb_id IN (SELECT emb_id FROM ({HYBRID_HITS})))),
+versions AS (
+    SELECT * RENAME (service_request_id AS case_id), row_number() OVER (
+        PARTITION BY service_request_id ORDER BY landed_at, source_file, row_number) AS version_no
+    FROM ({STAGED_REQUESTS}))
+SELECT * REPLACE (coalesce(version_no, 0)::INT AS version_no)
+FROM cases LEFT JOIN versions USING (case_id)
+"""
+
 MATCHES_PER_DISTRICT = f"""
 WITH {_SEARCH_TABLES}, {TIER_TABLES}
 SELECT query_id, district, count(*) AS matches, count(*) FILTER (tier = 'kept') AS kept_matches,

@@ -10,16 +10,14 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from recordflow import paths
 from recordflow.execution import no_rows, observed
 from recordflow.operators.grouping import last_per_key
-from recordflow.operators.keys import relevant_to
 from recordflow.schemas import Schema, conform, ddl
 
 # After this many writes on top of an upsert, the table is rewritten as one plain copy.
@@ -32,6 +30,7 @@ class _Commit(NamedTuple):
     """A completed write. Its name is ``number.kind.tag.attempt``, and sorts in order of writing."""
 
     name: str
+    number: int
     kind: str
     tag: str
     rows: int
@@ -53,12 +52,14 @@ class Table:
         *,
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
+        options: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.key = list(key)
         self.partition_by = list(partition_by)
+        self.options = dict(options or {})
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -75,6 +76,15 @@ class Table:
         tagged = [commit for commit in self._commits() if commit.tag == tag]
         return self._scan(tagged).selectExpr(*self.schema)
 
+    def read_since(self, version: int) -> DataFrame:
+        """The rows written after an earlier :meth:`version`. A compaction writes all rows again."""
+        later = [one for part in self._live_commits() for one in part if one.number > version]
+        return self._scan(later).selectExpr(*self.schema)
+
+    def version(self) -> int:
+        """The number of the last completed write, or 0."""
+        return max((commit.number for commit in self._commits()), default=0)
+
     def read_stream(self) -> DataFrame:
         """The appends completed so far as a file stream, for a job that catches up and stops."""
         appends = [commit.name for commit in self._commits() if commit.kind == "append"]
@@ -120,18 +130,6 @@ class Table:
         """Rewrite the current rows as one folder of evenly sized files, for faster reading."""
         self.replace(self.read().hint("rebalance", *self.partition_by))
 
-    def accumulate(
-        self, increments: DataFrame, totals: Mapping[str, Callable[[str], Column]], tag: str = ""
-    ) -> dict:
-        """Fold increments into the stored totals of their keys. ``totals`` names the aggregates."""
-        combined = [total(name).alias(name) for name, total in totals.items()]
-        stored = relevant_to(self.read(), increments.select(*self.key).distinct(), self.key)
-        both = increments.withColumn("_new", F.lit(True)).unionByName(
-            stored, allowMissingColumns=True
-        )
-        changed = both.groupBy(*self.key).agg(*combined, F.bool_or("_new").alias("_new"))
-        return self.upsert(changed.where("_new"), tag)
-
     def _write(self, kind: str, rows: DataFrame, tag: str, metrics: dict[str, Column]) -> dict:
         if not re.fullmatch(r"[\w-]*", tag):
             raise ValueError(f"A tag may hold only letters, digits, _ and -: {tag!r}")
@@ -140,10 +138,11 @@ class Table:
             return dict.fromkeys(["rows", *metrics], 0)
         # Whatever its kind, the first write has nothing to replace.
         kind = kind if commits else "append"
-        number = int(commits[-1].name.split(".")[0]) + 1 if commits else 1
+        number = commits[-1].number + 1 if commits else 1
         folder = self._folder(f"{number:09d}.{kind}.{tag}.{uuid.uuid4().hex[:8]}")
         rows, observation = observed(rows, **metrics)
-        conform(rows, self.schema).write.parquet(folder, partitionBy=self.partition_by)
+        writer = conform(rows, self.schema).write.options(**self.options)
+        writer.parquet(folder, partitionBy=self.partition_by)
         written = observation.get
         paths.touch(self.spark, f"{folder}/{_MARKER}{written['rows']}")
         return written
@@ -155,8 +154,8 @@ class Table:
         commits = []
         for path in paths.glob(self.spark, f"{paths.escape_glob(self.path)}/commit=*/{_MARKER}*"):
             name, rows = path.rsplit("/commit=", 1)[1].split(f"/{_MARKER}")
-            _, kind, tag, _ = name.split(".")
-            commits.append(_Commit(name, kind, tag, int(rows)))
+            number, kind, tag, _ = name.split(".")
+            commits.append(_Commit(name, int(number), kind, tag, int(rows)))
         return sorted(commits)
 
     def _live_commits(self) -> tuple[list[_Commit], list[_Commit]]:

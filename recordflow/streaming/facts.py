@@ -9,6 +9,7 @@ from recordflow.functions.values import utc_date
 from recordflow.operators import staging
 from recordflow.operators.keys import absent_from
 from recordflow.plans import layers
+from recordflow.plans.merges import accumulate
 from recordflow.plans.warehouse import Run, Warehouse
 from recordflow.registry import REQUESTS, DatasetSpec
 from recordflow.schemas import Schema
@@ -70,7 +71,7 @@ def count_new_requests(warehouse: Warehouse, late_after_days: int = 30) -> None:
         )
         new = counted.append(absent_from(requests, counted.read(), counted.key), tag)["rows"]
         increments = counted.read_tag(tag).select(*counts.schema).dropna(subset=counts.key)
-        updated = counts.accumulate(increments, {"requests": F.sum, "late_requests": F.sum}, tag)
+        updated = accumulate(counts, increments, {"requests": F.sum, "late_requests": F.sum}, tag)
         run.log(REQUESTS.name, "counts", rows_inserted=new, rows_updated=updated["rows"])
 
     process_available(warehouse, "count-requests", warehouse.landing(REQUESTS).read_stream(), count)

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from recordflow import schemas
 from recordflow.execution import literal_rows
+from recordflow.sources.tables import Table
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -94,6 +96,52 @@ def settings(spark: SparkSession, values: Mapping[str, str]):
             spark.conf.set(name, value)
 
 
+@contextmanager
+def crash_before_writing(table_name):
+    """Expect the block to fail when it gets to writing the named table."""
+    write = Table._write
+
+    def failing_write(table, *arguments):
+        if table.path.endswith(table_name):
+            raise RuntimeError("made-up crash")
+        return write(table, *arguments)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="made-up crash"):
+        patch.setattr(Table, "_write", failing_write)
+        yield
+
+
+def bytes_read(spark: SparkSession, job: Callable[[], DataFrame]) -> tuple[list[tuple], int]:
+    """The sorted rows of a job, and how many bytes it read from files of any kind."""
+
+    def so_far() -> int:
+        counters = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(counter.getBytesRead() for counter in counters)
+
+    # Vectored reads pass Hadoop's counters by.
+    spark.conf.set("parquet.hadoop.vectored.io.enabled", "false")
+    try:
+        before = so_far()
+        return tuples(job()), so_far() - before
+    finally:
+        spark.conf.unset("parquet.hadoop.vectored.io.enabled")
+
+
+def rows_scanned(rows: DataFrame, path: str) -> int:
+    """How many rows Spark's scans under ``path`` give out while computing ``rows``."""
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        rows = rows.select("*")
+        rows.collect()
+        leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(number) for number in range(leaves.size())]
+    return sum(
+        scan.metrics().apply("numOutputRows").value()
+        for scan in scans
+        if scan.nodeName().startswith("Scan parquet")
+        and path in scan.relation().location().rootPaths().toString()
+    )
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text, with nothing cut short."""
     with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):

@@ -10,6 +10,7 @@ from recordflow import paths
 from recordflow.execution import concurrently, materialize, scratch_scope
 from recordflow.schemas import EVICTION_REPORT
 from recordflow.sources import tables
+from recordflow.plans.merges import accumulate
 from tests.support import at, frame, tuples
 
 SCHEMA = {"key": "string", "amount": "bigint"}
@@ -51,9 +52,8 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table, write):
 
 def test_a_tag_is_written_once(spark, table):
     for tag in ("one", "two", "one"):
-        table.accumulate(
-            frame(spark, SCHEMA, [("a", 1), ("a", 2), (tag, 5)]), {"amount": F.sum}, tag
-        )
+        increments = frame(spark, SCHEMA, [("a", 1), ("a", 2), (tag, 5)])
+        accumulate(table, increments, {"amount": F.sum}, tag)
     assert tuples(table.read()) == [("a", 6), ("one", 5), ("two", 5)]
     assert tuples(table.read_tag("two")) == [("a", 6), ("two", 5)]
     with pytest.raises(ValueError, match="tag"):

@@ -1,6 +1,5 @@
 """Incremental jobs, made to crash between two writes and then restarted."""
 
-from contextlib import contextmanager
 from datetime import date
 
 import pytest
@@ -9,26 +8,10 @@ from recordflow import schemas
 from recordflow.plans.corpus import search_table
 from recordflow.plans.word_index import WordIndex
 from recordflow.registry import DATASETS, EVICTIONS, REQUESTS
-from recordflow.sources.tables import Table
 from recordflow.streaming.corpus import index_new_texts
 from recordflow.streaming.facts import count_new_requests, load_new_records, request_counts
 from recordflow.streaming.landing import CursorPoller, land_new_files
-from tests.support import at, frame, landed, tuples, write_files
-
-
-@contextmanager
-def crash_before_writing(table_name):
-    """Expect the block to fail when it gets to writing the named table."""
-    write = Table._write
-
-    def failing_write(table, *arguments):
-        if table.path.endswith(table_name):
-            raise RuntimeError("made-up crash")
-        return write(table, *arguments)
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="made-up crash"):
-        patch.setattr(Table, "_write", failing_write)
-        yield
+from tests.support import at, crash_before_writing, frame, landed, tuples, write_files
 
 
 def test_each_file_lands_exactly_once(warehouse, tmp_path):
@@ -125,7 +108,7 @@ def test_texts_are_indexed_once(spark, warehouse, crashes_at):
     search_table(warehouse).append(frame(spark, schemas.REQUEST_CORPUS, [(2, None, "A c")]))
     index_new_texts(warehouse)
     index = WordIndex(warehouse)
-    assert tuples(index.statistics.read()) == [("a", 2, 3, 2), ("b", 1, 1, 5), ("c", 1, 1, 2)]
+    assert tuples(index.term_statistics()) == [("a", 2, 3, 2), ("b", 1, 1, 5), ("c", 1, 1, 2)]
     assert index.postings.count() == 4
 
 
