@@ -1,4 +1,4 @@
-"""Request ids that are one edit apart, found by equi-joins instead of comparing ids in pairs."""
+"""Request ids that are a few edits apart, found by equi-joins instead of comparing all pairs."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from recordflow.execution import materialize
 from recordflow.functions.text import is_filled
+from recordflow.operators.edit_join import similar_pairs
 from recordflow.operators.grouping import join_in_tiles, look_up, rows_sharing_key
 
 # The form of a sound request id; each # is a digit.
@@ -20,26 +21,38 @@ _BLOCK = ["address", "opened_date"]
 _KEY = [*_BLOCK, "case_id"]
 
 
-def one_edit_pairs(requests: DataFrame) -> DataFrame:
-    """Each pair of rows at one address and day whose ``case_id`` differ by exactly one edit."""
+def edit_pairs(requests: DataFrame, max_dist: int = 1) -> DataFrame:
+    """Each pair of rows at one address and day whose ``case_id`` differ by 1 to ``max_dist`` edits.
+
+    The lower ``emb_id`` comes first, and ``distance`` counts the edits.
+    """
     rows = _rows_with_company(requests)
-    neighbours = _neighbours(rows).where("first_id < other_first_id")
-    neighbours = materialize(neighbours.select(*_KEY, "other_case_id").distinct())
-    ones = materialize(look_up(rows, neighbours, _KEY, "emb_id", "inner"))
+    if max_dist == 1:
+        close = _neighbours(rows).where("first_id < other_first_id")
+        close = close.selectExpr(*_KEY, "other_case_id", "1 AS distance").distinct()
+    else:
+        close = similar_pairs(rows, None, "case_id", max_dist, _BLOCK)
+    ones = materialize(look_up(rows, materialize(close), _KEY, "emb_id", "inner"))
     others = rows.withColumnsRenamed({"case_id": "other_case_id", "emb_id": "other_id"})
     ends = "struct(emb_id, case_id), struct(other_id AS emb_id, other_case_id AS case_id)"
     return (
         join_in_tiles(ones, others, [*_BLOCK, "other_case_id"], "emb_id", "other_id")
-        .selectExpr(f"least({ends}) AS a", f"greatest({ends}) AS b")
+        .selectExpr(f"least({ends}) AS a", f"greatest({ends}) AS b", "distance")
         .selectExpr(
             "a.emb_id AS emb_id_a",
             "b.emb_id AS emb_id_b",
             "a.case_id AS case_id_a",
             "b.case_id AS case_id_b",
+            "distance",
         )
     )
 
 
+def one_edit_pairs(requests: DataFrame) -> DataFrame:
+    """The :func:`edit_pairs` at a distance of exactly one."""
+    return edit_pairs(requests).drop("distance")
+
+
 def lowest_partners(requests: DataFrame) -> DataFrame:
     """For each row that is in a pair, ``(emb_id, partner_id)`` with its partner of lowest id."""
     rows = _rows_with_company(requests)
@@ -62,7 +75,7 @@ def repair_candidates(requests: DataFrame, template: str = REQUEST_ID_TEMPLATE)
 
     The few sound spellings that one edit can make of a garbled id are generated and looked up.
     """
-    sound = "^" + "".join(r"\d" if mark == "#" else re.escape(mark) for mark in template) + r"\z"
+    sound = _sound_pattern(template)
     ids = (
         requests.where("case_id IS NOT NULL")
         .groupBy("case_id")
@@ -99,6 +112,36 @@ def repair_candidates(requests: DataFrame, template: str = REQUEST_ID_TEMPLATE)
     )
 
 
+def nearest_sound_ids(
+    requests: DataFrame, max_dist: int = 2, template: str = REQUEST_ID_TEMPLATE
+) -> DataFrame:
+    """For each ``garbled_id`` anywhere in the table, the closest sound ids within ``max_dist``.
+
+    Gives their ``distance``, how many ``candidates`` are that close, and the ``repaired_id`` if
+    there is only one. Two edits also cover a pair of swapped characters.
+    """
+    ids = materialize(requests.select("case_id").dropna().distinct())
+    is_sound = F.col("case_id").rlike(_sound_pattern(template))
+    closest = (
+        similar_pairs(ids.where(is_sound), ids.where(~is_sound), "case_id", max_dist)
+        .groupBy(F.col("other_case_id").alias("garbled_id"), "distance")
+        .agg(F.count("*").alias("candidates"), F.min("case_id").alias("first"))
+        .groupBy("garbled_id")
+        .agg(F.min(F.struct("distance", "candidates", "first")).alias("closest"))
+    )
+    garbled = ids.where(~is_sound).toDF("garbled_id")
+    return garbled.join(closest, "garbled_id", "left").selectExpr(
+        "garbled_id",
+        "closest.distance",
+        "zeroifnull(closest.candidates) AS candidates",
+        "if(closest.candidates = 1, closest.first, NULL) AS repaired_id",
+    )
+
+
+def _sound_pattern(template: str) -> str:
+    return "^" + "".join(r"\d" if mark == "#" else re.escape(mark) for mark in template) + r"\z"
+
+
 def _rows_with_company(requests: DataFrame) -> DataFrame:
     """The rows with an id that are not alone at their address and day, which most rows are."""
     rows = requests.where(is_filled("address") & is_filled("case_id")).select("emb_id", *_KEY)

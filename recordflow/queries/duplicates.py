@@ -37,6 +37,11 @@ def fuzzy_key_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return fuzzy_keys.one_edit_pairs(duplicates.located(Inputs(spark, data_dir).corpus()))
 
 
+def fuzzy_key_pairs_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the requests at one address and day whose ids differ by up to three edits."""
+    return fuzzy_keys.edit_pairs(duplicates.located(Inputs(spark, data_dir).corpus()), max_dist=3)
+
+
 def fuzzy_pair_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell garbled ids from neighbouring sound ones, by the cosine of the two requests' vectors."""
     return duplicates.confirm_fuzzy_pairs(Inputs(spark, data_dir).corpus(), NEAR_RULE)
@@ -47,6 +52,11 @@ def garbled_id_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return fuzzy_keys.repair_candidates(Inputs(spark, data_dir)["request_corpus"])
 
 
+def garbled_id_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the closest sound ids of each malformed one within two edits, in the whole table."""
+    return fuzzy_keys.nearest_sound_ids(Inputs(spark, data_dir)["request_corpus"], max_dist=2)
+
+
 def requests_dedup_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark every request as an exact, near or fuzzy duplicate, or as kept."""
     inputs = Inputs(spark, data_dir)

@@ -38,12 +38,12 @@ def _near_marks(rows: str) -> str:
 
 
 # DuckDB counts edits in bytes, which is the same as in characters for ASCII ids.
-def _fuzzy_pairs(rows: str) -> str:
+def _fuzzy_pairs(rows: str, max_dist: int = 1) -> str:
     return f"""
     SELECT a.emb_id AS emb_id_a, b.emb_id AS emb_id_b,
            a.case_id AS case_id_a, b.case_id AS case_id_b
     FROM {rows} a JOIN {rows} b USING (address, opened_date)
-    WHERE a.emb_id < b.emb_id AND levenshtein(a.case_id, b.case_id) = 1
+    WHERE a.emb_id < b.emb_id AND levenshtein(a.case_id, b.case_id) BETWEEN 1 AND {max_dist}
       AND '' NOT IN (trim(address, ' '), trim(a.case_id, ' '), trim(b.case_id, ' '))"""
 
 
@@ -77,6 +77,11 @@ SELECT emb_id, duplicate_of, cos FROM request_corpus LEFT JOIN ({NEAR_MARKS}) US
 
 ONE_EDIT_PAIRS = f"WITH {CORPUS_TABLE} {_fuzzy_pairs('corpus')}"
 
+THREE_EDIT_PAIRS = f"""
+WITH {CORPUS_TABLE}
+SELECT *, levenshtein(case_id_a, case_id_b)::INT AS distance FROM ({_fuzzy_pairs("corpus", 3)})
+"""
+
 ONE_EDIT_PAIRS_WITH_COSINE = f"""
 WITH {CORPUS_TABLE}
 SELECT p.*, {cosine("a.vector", "b.vector")} AS cos, cos > 0.98 AS confirmed
@@ -95,6 +100,19 @@ LEFT JOIN (FROM ids WHERE sound) s ON levenshtein(g.case_id, s.case_id) = 1
 GROUP BY g.case_id, g.row_count
 """
 
+CLOSEST_SOUND_IDS = r"""
+WITH ids AS (
+    SELECT DISTINCT case_id, case_id SIMILAR TO 'SR-\d{9}' AS sound FROM request_corpus),
+closest AS (
+    SELECT g.case_id AS garbled_id, s.case_id, levenshtein(g.case_id, s.case_id)::INT AS distance
+    FROM (FROM ids WHERE NOT sound) g
+    LEFT JOIN (FROM ids WHERE sound) s ON levenshtein(g.case_id, s.case_id) <= 2
+    QUALIFY rank() OVER (PARTITION BY garbled_id ORDER BY distance) = 1)
+SELECT garbled_id, distance, count(case_id) AS candidates,
+       if(candidates = 1, min(case_id), NULL) AS repaired_id
+FROM closest GROUP BY garbled_id, distance
+"""
+
 DUPLICATE_TIERS = f"WITH {CORPUS_TABLE}, {TIER_TABLES} SELECT * FROM tiers"
 
 ROWS_PER_TIER = f"""
