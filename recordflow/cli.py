@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recordflow.execution import literal_rows
+from recordflow.execution import literal_rows, materialize_and_count
 from recordflow.operators.encoders import hashing_encoder
 from recordflow.operators.evictions import REPORT_VIEW, report_view
 from recordflow.operators.hybrid_search import Blend
@@ -18,9 +18,15 @@ from recordflow.operators.near_duplicates import NearRule
 from recordflow.operators.quality import DataQualityError
 from recordflow.plans import corpus, layers
 from recordflow.plans import search as indexed_search
+from recordflow.plans.cases import CaseIndex
 from recordflow.plans.dimensions import seed_dimensions
+from recordflow.plans.evidence import SealBook
+from recordflow.plans.key_index import DEFAULT_BUCKETS, KeyIndex
+from recordflow.plans.refresh import refresh_requests
 from recordflow.plans.sql_views import register_views
+from recordflow.plans.vector_index import VectorIndex
 from recordflow.plans.warehouse import Warehouse
+from recordflow.plans.word_index import WordIndex
 from recordflow.queries import (
     accountability,
     archives,
@@ -35,6 +41,7 @@ from recordflow.queries import (
 from recordflow.registry import DatasetSpec, Registry, UnknownDataset
 from recordflow.schemas import EMBEDDING_DIMENSION, EVICTION_REPORT, SEARCH_QUERIES
 from recordflow.session import build_session
+from recordflow.sources.files import FileSet
 from recordflow.streaming.facts import load_new_records
 from recordflow.streaming.landing import land_new_files
 
@@ -130,6 +137,20 @@ def _catch_up(options: argparse.Namespace) -> None:
     load_new_records(warehouse, spec)
 
 
+def _refresh(options: argparse.Namespace) -> None:
+    """Take the request dumps that have not landed yet through to the search indexes."""
+    spec, encoder = Registry(options.registry)["requests"], hashing_encoder(options.dimension)
+    with _warehouse(options).run() as run:
+        refresh_requests(run, options.drop_folder, encoder, spec, options.buckets)
+
+
+def _index_keys(options: argparse.Namespace) -> None:
+    """Store a dataset's keys in buckets, so that later loads need not read them all."""
+    warehouse, spec = _warehouse(options), _spec(options)
+    for table in (warehouse.staging(spec), warehouse.core(spec)):
+        KeyIndex(table, options.buckets).catch_up()
+
+
 def _publish(options: argparse.Namespace) -> None:
     """Replace the published CSV copy of the eviction report. Does nothing without --write."""
     warehouse = _warehouse(options)
@@ -158,11 +179,19 @@ def _dedup(options: argparse.Namespace) -> None:
 
 
 def _index(options: argparse.Namespace) -> None:
-    """Add the search table's new rows to the word and vector indexes."""
+    """Add the search table's new rows to the word, vector and case indexes."""
     with _warehouse(options).run() as run:
         indexed_search.update_indexes(run, hashing_encoder(options.dimension))
 
 
+def _reorganise(options: argparse.Namespace) -> None:
+    """Split the overgrown lists of the vector index, and merge the files of the word index."""
+    warehouse = _warehouse(options)
+    with warehouse.run() as run:
+        VectorIndex(warehouse, options.dimension).reorganise(run, options.max_list_size)
+        WordIndex(warehouse).compact(run)
+
+
 def _search(options: argparse.Namespace) -> None:
     """Search the indexed service requests by keywords and vector together."""
     warehouse = _warehouse(options)
@@ -170,11 +199,38 @@ def _search(options: argparse.Namespace) -> None:
         warehouse.spark, [{"query_id": 1, "query_text": options.text}], SEARCH_QUERIES
     )
     encoder, blend = hashing_encoder(options.dimension), Blend(k=options.top)
-    hits = indexed_search.search(warehouse, query, encoder, blend, options.probes)
-    shown = hits.select("hit_rank", "case_id", "bm25", "cos", "score", "text")
+    hits = indexed_search.search(warehouse, query, encoder, blend, options.probes, options.bm25)
+    shown = hits.select("hit_rank", "emb_id", "case_id", "bm25", "cos", "score", "text")
     shown.orderBy("hit_rank").show(options.top, truncate=80)
 
 
+def _cases(options: argparse.Namespace) -> None:
+    """Show every version of the cases with the given ids or, with --hits, behind the given hits."""
+    warehouse = _warehouse(options)
+    wanted = literal_rows(warehouse.spark, [{"id": text} for text in options.ids], {"id": "string"})
+    wanted = wanted.selectExpr("try_cast(id AS bigint) emb_id" if options.hits else "id case_id")
+    index = CaseIndex(warehouse, Registry(options.registry)["requests"])
+    _deliver(index.history(wanted).orderBy("case_id", "version_no"), options.output)
+
+
+def _seal(options: argparse.Namespace) -> None:
+    """Seal a folder of source documents as a named snapshot, and print its root."""
+    warehouse = _warehouse(options)
+    with warehouse.run() as run:
+        documents = FileSet(warehouse.spark, options.folder).contents()
+        print(SealBook(warehouse).seal(run, options.snapshot, documents) or "No documents.")
+
+
+def _verify(options: argparse.Namespace) -> int:
+    """List the documents of a folder that are not part of a sealed snapshot as they are."""
+    warehouse = _warehouse(options)
+    documents = FileSet(warehouse.spark, options.folder).contents()
+    failed = SealBook(warehouse).verify(options.snapshot, documents).where("NOT verified")
+    failed, count = materialize_and_count(failed)
+    _deliver(failed.orderBy("doc_path"), options.output)
+    return 1 if count else 0
+
+
 def _sql(options: argparse.Namespace) -> None:
     """Run a SQL statement over the warehouse. SHOW VIEWS lists its tables."""
     warehouse = _warehouse(options)
@@ -223,6 +279,9 @@ def _parser() -> argparse.ArgumentParser:
         "drop_folder": {"help": "the folder that holds each dataset's folder of files"},
         "statement": {"help": "a Spark SQL statement"},
         "text": {"help": "the words to search for"},
+        "ids": {"nargs": "+", "help": "request ids"},
+        "snapshot": {"help": "the snapshot's name, of letters, digits, _ and -"},
+        "folder": {"help": "a folder of source documents"},
         "name": {
             "choices": list(named_queries()),
             "metavar": "name",
@@ -236,11 +295,11 @@ def _parser() -> argparse.ArgumentParser:
         },
         "--dimension": {"type": int, "default": EMBEDDING_DIMENSION, "help": "numbers per vector"},
         "--top": {"type": int, "default": Blend.k, "help": "number of hits"},
-        "--probes": {
-            "type": int,
-            "default": indexed_search.DEFAULT_PROBES,
-            "help": "number of vector lists to search",
-        },
+        "--probes": {"type": int, "help": "number of vector lists to search"},
+        "--bm25": {"action": "store_true", "help": "rank keywords by BM25, not by closeness"},
+        "--buckets": {"type": int, "default": DEFAULT_BUCKETS, "help": "buckets per key index"},
+        "--max-list-size": {"type": int, "help": "most distinct vectors in one list"},
+        "--hits": {"action": "store_true", "help": "the ids are those of search hits"},
         "--output": {"help": "a new folder for the whole result, as Parquet"},
     }
     commands = {
@@ -251,11 +310,17 @@ def _parser() -> argparse.ArgumentParser:
         _check: ["warehouse", "dataset"],
         _load: ["warehouse", "dataset", "drop_folder", "--write", "--strict"],
         _catch_up: ["warehouse", "dataset", "drop_folder"],
+        _refresh: ["warehouse", "drop_folder", "--dimension", "--buckets"],
+        _index_keys: ["warehouse", "dataset", "--buckets"],
         _publish: ["warehouse", "--write"],
         _embed: ["warehouse", "--dimension"],
         _dedup: ["warehouse", "--dimension"],
         _index: ["warehouse", "--dimension"],
-        _search: ["warehouse", "text", "--dimension", "--top", "--probes"],
+        _reorganise: ["warehouse", "--dimension", "--max-list-size"],
+        _search: ["warehouse", "text", "--dimension", "--top", "--probes", "--bm25"],
+        _cases: ["warehouse", "ids", "--hits", "--output"],
+        _seal: ["warehouse", "snapshot", "folder"],
+        _verify: ["warehouse", "snapshot", "folder", "--output"],
         _sql: ["warehouse", "statement", "--output"],
         _query: ["name", "data_dir", "--output"],
         _list: [],

@@ -1,4 +1,4 @@
-"""Keep source documents verifiable: manifests, an immutable store, and tabulated minutes."""
+"""Keep source documents verifiable: manifests, seals, an immutable store, tabulated minutes."""
 
 from __future__ import annotations
 
@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from recordflow import paths
 from recordflow.execution import cached, observed
-from recordflow.operators import minutes
+from recordflow.operators import minutes, seals
 from recordflow.operators.evidence import compare_manifests, hash_documents
+from recordflow.operators.grouping import look_up
 from recordflow.operators.keys import absent_from, fetch_chosen, first_of_absent_keys
 from recordflow.operators.quality import DataQualityError
 from recordflow.plans.warehouse import Run, Warehouse
@@ -26,6 +27,13 @@ STORED_CONTENTS: Schema = {
     "content": "binary",
 }
 SIGHTINGS: Schema = {"snapshot": "string", "doc_path": "string", "sha256": "string"}
+SEALS: Schema = {
+    "snapshot": "string",
+    "leaf_count": "bigint",
+    "root": "string",
+    "sealed_at": "timestamp",
+}
+PROOFS: Schema = SIGHTINGS | {"leaf_no": "bigint", "proof": "array<string>"}
 
 
 def record_manifest(run: Run, snapshot: str, documents: DataFrame) -> DataFrame:
@@ -45,6 +53,49 @@ def record_manifest(run: Run, snapshot: str, documents: DataFrame) -> DataFrame:
     return manifests.read_tag(snapshot)
 
 
+class SealBook:
+    """One root per sealed snapshot, and a proof for each of its documents. Neither ever changes."""
+
+    def __init__(self, warehouse: Warehouse):
+        self.roots = warehouse.table("evidence/seals", SEALS)
+        self.proofs = warehouse.table("evidence/proofs", PROOFS)
+
+    def seal(self, run: Run, snapshot: str, documents: DataFrame) -> str | None:
+        """Seal a snapshot's ``(name, content)`` documents, and return its root if it has any.
+
+        Sealing the same documents again changes nothing. Others under the same name are an error.
+        """
+        manifest = record_manifest(run, snapshot, documents)
+        if snapshot not in self.roots.tags():
+            with cached(seals.seal(manifest)) as sealed:
+                self.proofs.append(run.stamp(sealed, snapshot=snapshot), snapshot)
+                top = sealed.agg(F.count("*").alias("leaf_count"), F.max("root").alias("root"))
+                self.roots.append(run.stamp(top, "sealed_at", snapshot=snapshot), snapshot)
+        top = self.roots.read_tag(snapshot).first()
+        run.log("evidence", "seal", detail=f"{snapshot} {top.root}", rows_total=top.leaf_count)
+        return top.root
+
+    def certificates(self) -> DataFrame:
+        """Per sealed document, all that anyone needs to check its bytes against the root."""
+        sealed = look_up(self.proofs.read(), self.roots.read(), ["snapshot"], "leaf_no", "inner")
+        return sealed.select(
+            "snapshot", "doc_path", "sha256", "leaf_no", "leaf_count", "root", "proof"
+        )
+
+    def verify(self, snapshot: str, documents: DataFrame) -> DataFrame:
+        """Whether each ``(name, content)`` is ``verified`` as a document of a sealed snapshot.
+
+        Only the stored root is trusted. Any part of a snapshot can be verified without the rest.
+        """
+        if snapshot not in self.roots.tags():
+            raise DataQualityError(f"The snapshot {snapshot!r} has not been sealed")
+        top = self.roots.read_tag(snapshot).first()
+        proofs = self.proofs.read_tag(snapshot).select("doc_path", "leaf_no", "proof")
+        shown = hash_documents(documents).drop("content").join(proofs, "doc_path", "left")
+        shown = shown.withColumns({"root": F.lit(top.root), "leaf_count": F.lit(top.leaf_count)})
+        return shown.select("doc_path", seals.is_proven().alias("verified"))
+
+
 class EvidenceStore:
     """Every content that was ever seen, stored once under its SHA-256. Rows are only ever added."""
 

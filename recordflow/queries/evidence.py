@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.operators import evidence, minutes, staging, votes
+from recordflow.operators.quality import DataQualityError
 from recordflow.plans import layers
-from recordflow.plans.evidence import EvidenceStore, record_manifest, tabulate_minutes
+from recordflow.plans.evidence import EvidenceStore, SealBook, record_manifest, tabulate_minutes
 from recordflow.queries.accountability import settled_votes, votes_with_stance
 from recordflow.queries.workspace import new_warehouse
 from recordflow.registry import DATASETS
@@ -29,6 +30,19 @@ def evidence_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return evidence.compare_manifests(previous, current)
 
 
+def evidence_snapshot_seal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seal each snapshot with one digest, and give every document a proof that leads to it."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = new_warehouse(inputs, "seals")
+    book = SealBook(warehouse)
+    with warehouse.run() as run:
+        for snapshot, documents in _snapshots(inputs).items():
+            book.seal(run, snapshot, documents)
+            if failed := book.verify(snapshot, documents).where("NOT verified").first():
+                raise DataQualityError(f"{failed.doc_path} changed while {snapshot} was sealed")
+    return book.certificates()
+
+
 def evidence_store_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive both snapshots by content hash, and verify every stored content."""
     inputs = Inputs(spark, data_dir)

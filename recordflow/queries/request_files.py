@@ -9,12 +9,19 @@ from recordflow.execution import materialize
 from recordflow.operators.encoders import hashing_encoder
 from recordflow.operators.grouping import look_up
 from recordflow.operators.numbering import number_rows
+from recordflow.operators.requests import search_text
+from recordflow.operators.staging import with_core_key
+from recordflow.paths import new_scratch_folder
 from recordflow.plans import corpus, layers, search
+from recordflow.plans.refresh import refresh_requests
 from recordflow.plans.warehouse import Warehouse
+from recordflow.plans.word_index import WordIndex
 from recordflow.queries.duplicates import NEAR_RULE
 from recordflow.registry import REQUESTS
 from recordflow.schemas import EMBEDDING_DIMENSION
+from recordflow.sources.file_archive import unpack_files
 from recordflow.sources.inputs import Inputs
+from recordflow.sources.json_files import JSON_NAMES
 
 _PLACE = ["source_file", "row_number"]
 
@@ -52,6 +59,51 @@ def requests_files_to_search(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def requests_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh one warehouse with three deliveries of dumps, and say what became of each fact.
+
+    In order of arrival, the last file is the third delivery, and the others alternate.
+    """
+    inputs, encoder = Inputs(spark, data_dir), hashing_encoder(EMBEDDING_DIMENSION)
+    warehouse, drop_folder = Warehouse.fresh(spark, "refresh"), new_scratch_folder(spark, "drop")
+    files, times = inputs.files_in(REQUESTS.raw_dir), []
+    for delivered in _deliveries(files):
+        unpack_files(files.join(delivered, "file_path", "left_semi"), drop_folder)
+        with warehouse.run() as run:
+            refresh_requests(run, drop_folder, encoder)
+        times.append(run.at)
+
+    staged = with_core_key(warehouse.staging(REQUESTS).read(), REQUESTS)
+    versions = staged.groupBy(*REQUESTS.core_key).agg(F.count("*").alias("versions"))
+    tokens = WordIndex(warehouse).postings.read().groupBy("emb_id").agg(F.sum("tf").alias("tokens"))
+    embedded = corpus.search_table(warehouse).read().join(tokens, "emb_id", "left")
+    return (
+        warehouse.core(REQUESTS)
+        .read()
+        .join(versions, list(REQUESTS.core_key))
+        .join(embedded.select(*_PLACE, "emb_id", "tokens"), _PLACE, "left")
+        .select(
+            *_PLACE,
+            F.array_position(F.lit(times), F.col("landed_at")).cast("int").alias("delivery"),
+            "service_request_id",
+            search_text().alias("text"),
+            "versions",
+            F.isnotnull("emb_id").alias("embedded"),
+            F.zeroifnull("tokens").alias("indexed_tokens"),
+            "emb_id",
+        )
+    )
+
+
+def _deliveries(files: DataFrame) -> list[DataFrame]:
+    dumps = files.where(F.col("file_path").rlike(rf"^{REQUESTS.raw_dir}/{JSON_NAMES}\z"))
+    arrival = ["modified_at", "file_path"]
+    numbered, count = number_rows(dumps.select(*arrival), [F.col(name) for name in arrival])
+    delivery = f"if(number = {count - 1}, 2, number % 2) AS delivery"
+    numbered = materialize(numbered.selectExpr("row.file_path", delivery))
+    return [numbered.where(F.col("delivery") == number) for number in range(3)]
+
+
 def _embedded(inputs: Inputs) -> Warehouse:
     warehouse = Warehouse.fresh(inputs.spark, "request-files")
     drop_folder = inputs.drop_folder(REQUESTS.raw_dir)

@@ -55,6 +55,8 @@ EXPECTED = {
     duplicates.near_duplicates: duplicates_sql.REQUESTS_WITH_NEAR_MARKS,
     duplicates.near_duplicates_stream: duplicates_sql.NEAR_MARKS,
     duplicates.fuzzy_key_pairs: duplicates_sql.ONE_EDIT_PAIRS,
+    duplicates.fuzzy_key_pairs_wide: duplicates_sql.THREE_EDIT_PAIRS,
+    duplicates.garbled_id_nearest: duplicates_sql.CLOSEST_SOUND_IDS,
     duplicates.fuzzy_pair_similarity: duplicates_sql.ONE_EDIT_PAIRS_WITH_COSINE,
     duplicates.garbled_id_candidates: duplicates_sql.ID_REPAIRS,
     duplicates.requests_dedup_tiers: duplicates_sql.DUPLICATE_TIERS,
@@ -65,6 +67,8 @@ EXPECTED = {
     search.text_postings: search_sql.POSTINGS,
     search.text_index_stream: search_sql.TERM_STATISTICS,
     search.fulltext_match: search_sql.KEYWORD_MATCHES,
+    search.fulltext_match_indexed: search_sql.MATCHED_SPANS,
+    search.word_index_upkeep: search_sql.BM25_HITS_BEFORE_AND_AFTER_PRUNING,
     search.text_topk: search_sql.COVER_DENSITY_HITS,
     search.bm25_topk: search_sql.BM25_HITS,
     search.vector_topk: search_sql.NEAREST_VECTORS,
@@ -72,6 +76,7 @@ EXPECTED = {
     search.hybrid_search_bm25: search_sql.HYBRID_BM25_HITS,
     search.hybrid_search_filtered: search_sql.FILTERED_HYBRID_HITS,
     search.hits_to_cases: search_sql.HITS_WITH_CASES,
+    search.case_history_lookup: search_sql.CASE_HISTORIES,
     search.search_district_counts: search_sql.MATCHES_PER_DISTRICT,
     accountability.votes_normalize: accountability_sql.SETTLED_VOTES,
     accountability.legislative_behavior: accountability_sql.YEARLY_BEHAVIOR,
