@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,12 +20,13 @@ from pyspark.sql import functions as F
 
 from recordflow.execution import literal_rows, materialize
 from recordflow.llm.documents import unpack
-from recordflow.llm.pfair import period_slots, schedule_stretch
+from recordflow.llm.pfair import STRETCH_SLOTS, period_slots, schedule_stretch
+from recordflow.operators.grouping import look_up
 from recordflow.operators.keys import with_nullable_fields
 from recordflow.operators.numbering import number_rows, quotient, row_hash
 
-# A period longer than both this and the mixture is taken for a sign of unrounded weights.
-MAX_PERIOD = 1_000_000
+# A float stands for the closest fraction with at most this denominator, such as a third.
+_MAX_DENOMINATOR = 10**9
 # One row per source is broadcast.
 MAX_SOURCES = 100_000
 
@@ -43,13 +44,39 @@ class Mixture(NamedTuple):
     """Target weights by source, on any scale, and the length of the mixture in blocks.
 
     The key ``None`` stands for documents without a source. Without a length, the mixture ends at
-    the first slot whose source has no block left. With one, such slots stay empty.
+    the first slot whose source has no block left. With one, such slots stay empty. Weights so fine
+    that their order would not repeat within the corpus are rounded to whole blocks of it.
     """
 
     weights: Mapping[str | None, int | float | Fraction]
     blocks: int | None = None
 
 
+def budgeted_mixture(
+    docs: DataFrame,
+    weights: Mapping[str | None, int | float | Fraction],
+    budget: int,
+    other_weight: int | float | Fraction = 0,
+    block_size: int = 1,
+    size: Column | None = None,
+) -> Mixture:
+    """Share out ``budget``, in the unit of ``size``, by ``weights`` and without any repeat.
+
+    Sources that are not named each have ``other_weight``. One that is too small for its share gives
+    all it has, and the others share the rest in their ratios, to within a block. So the budget is
+    met unless all weighted sources are spent.
+    """
+    blocks = _in_blocks(_source_sizes(docs, size), block_size)
+    exact = _exact({name: weights.get(name, other_weight) for name in blocks})
+    quotas, left, weight_left = {}, budget // block_size, sum(exact.values())
+    for name in sorted(exact, key=lambda name: blocks[name] / exact[name]):
+        quotas[name] = min(blocks[name], left * exact[name] / weight_left)
+        left, weight_left = left - quotas[name], weight_left - exact[name]
+    ends = pairwise(map(math.floor, accumulate(quotas.values(), initial=0)))
+    whole = {name: stop - start for name, (start, stop) in zip(quotas, ends)}
+    return Mixture(whole, sum(whole.values()))
+
+
 def tempered_mixture(
     docs: DataFrame,
     exponent: float = 0.5,
@@ -58,14 +85,16 @@ def tempered_mixture(
 ) -> Mixture:
     """Targets that keep large sources from dominating, without repeating any document.
 
-    A source of ``r`` times the mean size counts ``r ** exponent`` times the mean if that is less,
-    and otherwise in full. Its weight is that quota, to the nearest block, and the mixture is as
-    long as all quotas together, so every source gives exactly its quota.
+    The usual size is that of a document's own source, averaged over the documents, so a tiny source
+    counts for as little as it holds. A source of ``r`` times that size gives ``r ** exponent``
+    times that size if this is less, and otherwise all. Its weight is that quota, to the nearest
+    block, and the mixture is as long as all quotas, so every source gives exactly its quota.
     """
-    blocks = {name: -(-total // block_size) for name, total in _source_sizes(docs, size).items()}
-    mean = sum(blocks.values()) / max(len(blocks), 1)
+    sizes = _source_sizes(docs, size)
+    blocks = _in_blocks(sizes, block_size)
+    usual = sum(blocks[name] * sizes[name] for name in sizes) / max(sum(sizes.values()), 1)
     quotas = {
-        name: min(count, max(round(mean * (count / mean) ** exponent), 1))
+        name: min(count, round(usual * (count / usual) ** exponent))
         for name, count in blocks.items()
     }
     return Mixture(quotas, sum(quotas.values()))
@@ -120,23 +149,24 @@ def _place(
     if block_size < 1:
         raise ValueError(f"block_size must be positive, not {block_size}")
     spark = docs.sparkSession
-    shares = _whole_shares(mixture.weights, max(MAX_PERIOD, mixture.blocks or 0))
+    measured = _source_sizes(docs, size)
+    longest = max(sum(_in_blocks(measured, block_size).values()), mixture.blocks or 0)
+    shares = _whole_shares(mixture.weights, max(longest, STRETCH_SLOTS))
     one_period, period = period_slots(spark, list(shares.values())), sum(shares.values()) or 1
 
-    measured = _source_sizes(docs, size)
     sizes = [measured.get(name, 0) for name in shares]
     rows = zip(shares, range(len(shares)), shares.values(), accumulate(sizes, initial=0), sizes)
     sources = literal_rows(spark, [dict(zip(_SOURCES, row)) for row in rows], _SOURCES)
     block, share = F.col("block"), F.col("share")
 
-    def with_slots(blocks: DataFrame) -> DataFrame:
-        phased = blocks.withColumn("turn", block % share).join(one_period, _TURN, "left")
+    def with_slots(blocks: DataFrame, row_id: str) -> DataFrame:
+        phased = look_up(blocks.withColumn("turn", block % share), one_period, _TURN, row_id)
         return phased.withColumn("slot", quotient(block, share) * period + F.col("phase"))
 
     length = mixture.blocks
     if length is None:
         spent = sources.withColumn("block", quotient(F.col("total") + block_size - 1, block_size))
-        length = with_slots(spent).agg(F.min("slot")).first()[0] or 0
+        length = with_slots(spent, "index").agg(F.min("slot")).first()[0] or 0
 
     # Only narrow keys look up their slots, so the documents themselves are shuffled once.
     packed = docs.select(F.struct("*").alias("row"), _size(size).alias("size"))
@@ -156,7 +186,7 @@ def _place(
         (before % block_size).alias("block_offset"),
     )
     in_order = F.sort_array(F.collect_list(F.struct("block", "block_offset", "share", "slot")))
-    places = with_slots(blocks).groupBy("key").agg(in_order.alias("places"))
+    places = with_slots(blocks, "key").groupBy("key").agg(in_order.alias("places"))
     wide_block = block.cast("decimal(19)")
     return (
         keyed.withColumn("repeat", F.row_number().over(Window.partitionBy("key").orderBy("key")))
@@ -187,17 +217,29 @@ def _source_sizes(docs: DataFrame, size: Column | None) -> dict[str | None, int]
     return dict(sizes)
 
 
+def _in_blocks(sizes: Mapping[str | None, int], block_size: int) -> dict[str | None, int]:
+    return {name: -(-total // block_size) for name, total in sizes.items()}
+
+
+def _exact(weights: Mapping[str | None, int | float | Fraction]) -> dict[str | None, Fraction]:
+    """The positive weights as shares of the largest, by source name."""
+
+    def meant(weight: int | float | Fraction) -> Fraction:
+        return Fraction(weight).limit_denominator(_MAX_DENOMINATOR) or Fraction(weight)
+
+    if any(weight < 0 for weight in weights.values()):
+        raise ValueError("Weights must not be negative.")
+    names = sorted(filter(weights.get, weights), key=lambda name: (name is not None, name))
+    largest = meant(max(weights.values(), default=0))
+    return {name: meant(weights[name]) / largest for name in names}
+
+
 def _whole_shares(
-    weights: Mapping[str | None, int | float | Fraction], max_period: int
+    weights: Mapping[str | None, int | float | Fraction], longest: int
 ) -> dict[str | None, int]:
-    """The positive weights as the smallest whole numbers in the same ratios, by source name."""
-    exact = {name: Fraction(str(weight)) for name, weight in weights.items() if weight}
-    if any(weight < 0 for weight in exact.values()):
-        raise ValueError("Weights must not be negative.")
-    scale = math.lcm(*(weight.denominator for weight in exact.values()))
-    unit = math.gcd(*(int(weight * scale) for weight in exact.values()))
-    names = sorted(exact, key=lambda name: (name is not None, name))
-    shares = {name: int(exact[name] * scale) // unit for name in names}
-    if sum(shares.values()) > max_period:
-        raise ValueError(f"Round the weights to at most {max_period} parts in all.")
-    return shares
+    """The weights as the smallest whole numbers in their ratios, or as parts of ``longest``."""
+    exact = _exact(weights)
+    scale, total = math.lcm(*(own.denominator for own in exact.values())), sum(exact.values())
+    if scale * total > longest:
+        scale = longest / total
+    return {name: max(round(own * scale), 1) for name, own in exact.items()}

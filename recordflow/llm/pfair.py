@@ -36,7 +36,7 @@ def period_slots(spark: SparkSession, shares: Sequence[int]) -> DataFrame:
     period, length = sum(shares), STRETCH_SLOTS
     if period <= length:
         rows = [dict(zip(_PERIOD, row)) for row in schedule_stretch(shares, 0, period, {})]
-        return F.broadcast(literal_rows(spark, rows, _PERIOD))
+        return literal_rows(spark, rows, _PERIOD)
 
     def find_lows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (stretch,) in (row for batch in batches for row in rows_of(batch)):

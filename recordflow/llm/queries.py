@@ -14,7 +14,7 @@ from recordflow.llm.exact_dedup import mark_exact_duplicates
 from recordflow.llm.language_id import fit_language_model, identify_languages
 from recordflow.llm.license_texts import BASE_PHRASES
 from recordflow.llm.licenses import scan_licenses
-from recordflow.llm.mixing import schedule_sources, tempered_mixture
+from recordflow.llm.mixing import budgeted_mixture, schedule_sources
 from recordflow.llm.packing import bucket_pieces, split_documents
 from recordflow.llm.sharding import shard_documents
 from recordflow.llm.simhash import mark_near_duplicates
@@ -29,6 +29,9 @@ END_ID = 2
 SEQUENCE_LENGTH = 4096
 SHARDS = 8
 MIX_BLOCK_DOCUMENTS = 4
+# The sources that the mixture favours over the others, which weigh 1, and its share of all rows.
+MIX_WEIGHTS = {"src0": 3, "src1": 3, "src2": 2, "src3": 2, "src4": 2}
+MIX_BUDGET_SHARE = 0.4
 
 # DuckDB SQL that the tests compare `exact_duplicate_groups` with.
 EXACT_DUPLICATE_GROUPS = r"""
@@ -147,9 +150,10 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with its slot in a mixture in which large sources are tempered."""
+    """Every document with its slot in a mixture of ``MIX_WEIGHTS``, and whether it is in."""
     docs = read_documents(spark, data_dir)
-    mixture = tempered_mixture(docs, block_size=MIX_BLOCK_DOCUMENTS)
+    budget = round(MIX_BUDGET_SHARE * docs.count())
+    mixture = budgeted_mixture(docs, MIX_WEIGHTS, budget, 1, MIX_BLOCK_DOCUMENTS)
     return schedule_sources(docs, mixture, MIX_BLOCK_DOCUMENTS)
 
 

@@ -1,5 +1,7 @@
 """Pfair mixing: windows, deviation from the targets, and what is selected."""
 
+import math
+import re
 from collections import Counter
 from fractions import Fraction
 
@@ -11,13 +13,14 @@ from pyspark.sql import functions as F
 from recordflow.llm import pfair, queries
 from recordflow.llm.mixing import (
     Mixture,
+    budgeted_mixture,
     earliest_deadline_first,
     mix_sources,
     schedule_sources,
     tempered_mixture,
 )
 from tests.llm.samples import ODD_ROWS, assert_columns_kept, bag, documents
-from tests.support import rows_of, tuples
+from tests.support import NO_BROADCASTS, plan_of, rows_of, settings, tuples
 
 
 def sourced(spark, **counts):
@@ -75,16 +78,17 @@ def test_blocks_can_be_measured_in_tokens(spark):
 def test_tempering_shrinks_a_dominant_source_and_keeps_small_ones(spark):
     docs = sourced(spark, huge=400, b=50, c=30, d=19, tiny=1)
     mixture = tempered_mixture(docs)
-    assert mixture.blocks == 300
+    # The mean over the documents of their source's size is 327.5, and sqrt(327.5 * 400) is 362.
+    assert mixture.blocks == 462
     kept = bag(mix_sources(docs, mixture), "source")
-    assert kept == {("huge",): 200, ("b",): 50, ("c",): 30, ("d",): 19, ("tiny",): 1}
+    assert kept == {("huge",): 362, ("b",): 50, ("c",): 30, ("d",): 19, ("tiny",): 1}
 
 
 def test_each_of_thousands_of_sources_gives_exactly_its_quota(spark):
     counts = {str(rank): 12_000 // rank for rank in range(1, 3001)}
     copies = spark.range(1, 3001).selectExpr("id", "explode(sequence(1, 12000 div id)) AS copy")
     docs = copies.selectExpr("id * 100000 + copy AS doc_id", "string(id) AS source")
-    mean = sum(counts.values()) / len(counts)
+    mean = sum(n * n for n in counts.values()) / sum(counts.values())
     quotas = Counter({name: min(n, round((mean * n) ** 0.5)) for name, n in counts.items()})
 
     rows = rows_of(schedule_sources(docs, tempered_mixture(docs)).where("selected"))
@@ -130,10 +134,46 @@ def test_no_documents_give_an_empty_mixture(no_docs):
     assert schedule_sources(no_docs, Mixture({"a": 1})).count() == 0
 
 
-@pytest.mark.parametrize("weights", [{"a": -1}, {"a": 1 / 3, "b": 0.1}])
-def test_negative_and_unrounded_weights_are_refused(odd_docs, weights):
-    with pytest.raises(ValueError, match="[Ww]eights"):
-        schedule_sources(odd_docs, Mixture(weights))
+def test_negative_weights_are_refused(odd_docs):
+    with pytest.raises(ValueError, match="Weights"):
+        schedule_sources(odd_docs, Mixture({"a": -1}))
+
+
+def test_float_weights_give_the_schedule_worked_out_slot_by_slot(spark):
+    weights = {"a": Fraction(1, 3), "b": Fraction(1, 7), "c": Fraction(1, 10)}
+    shares = {name: weight / sum(weights.values()) for name, weight in weights.items()}
+    served, expected = Counter(), []
+    for slot in range(300):
+        released = [name for name in shares if served[name] // shares[name] <= slot]
+        name = min(released, key=lambda name: math.ceil((served[name] + 1) / shares[name]))
+        expected.append((slot, name, served[name]))
+        served[name] += 1
+
+    mixture = Mixture({name: float(weight) for name, weight in weights.items()}, 300)
+    with settings(spark, NO_BROADCASTS):
+        scheduled = schedule_sources(sourced(spark, a=200, b=200, c=200), mixture)
+        assert tuples(scheduled.where("selected"), "slot", "source", "block") == expected
+        assert re.search(r"Join \[index#\w+, turn#\w+, _slice#.*LeftOuter", plan_of(scheduled))
+
+
+def test_weights_without_a_short_period_are_met_too(spark):
+    weights = {"a": math.pi, "b": math.e, "c": 1e-12}
+    order = rows_of(mix_sources(sourced(spark, a=99, b=99, c=1), Mixture(weights, 150)))
+    assert len(order) == 150 and largest_deviation([row["source"] for row in order], weights) < 1
+
+
+@pytest.mark.parametrize("tiny, least", [(0, 200_000), (1, 199_996), (5000, 194_000)])
+def test_tiny_sources_cost_large_ones_next_to_nothing(spark, tiny, least):
+    docs = spark.range(-tiny, 200_000).selectExpr("string(if(id < 0, id, id % 2)) AS source")
+    quotas = tempered_mixture(docs, block_size=4).weights
+    assert 4 * (quotas["0"] + quotas["1"]) >= least
+
+
+def test_a_budget_is_shared_by_weight_and_a_small_source_gives_all_it_has(spark):
+    docs = sourced(spark, a=500, b=500, c=500, small=10, unwanted=50)
+    mixture = budgeted_mixture(docs, {"a": 3, "b": 2, "small": 9, "unwanted": 0}, 610, 1)
+    assert mixture == Mixture({"a": 300, "b": 200, "c": 100, "small": 10}, 610)
+    assert budgeted_mixture(docs, {"a": 1, "small": 1}, 10_000).blocks == 510
 
 
 def test_the_query_schedules_the_whole_sample(spark, sample_dir, sample_rows):
@@ -142,3 +182,7 @@ def test_the_query_schedules_the_whole_sample(spark, sample_dir, sample_rows):
     blocks = sorted({(row["slot"], row["source"]) for row in rows if row["selected"]})
     weights = {row["source"]: Fraction(row["target_weight"]) for row in rows}
     assert largest_deviation([source for _, source in blocks], weights) < 1
+    given = {name: queries.MIX_WEIGHTS.get(name, 1) for name in weights}
+    for name, count in Counter(source for _, source in blocks).items():
+        assert abs(count - len(blocks) * given[name] / sum(given.values())) < 1
+    assert len(set(given.values())) == 3

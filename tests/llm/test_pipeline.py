@@ -1,7 +1,9 @@
 """The five stages in a row. The insult is a nonsense word made up for the test."""
 
 import random
+from collections import defaultdict
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -44,7 +46,9 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, folder, plain_
     assert {doc_id for doc_id, _ in removed["toxicity"]} == {row[0] for row in TOXIC}
     assert {doc_id for doc_id, _ in removed["exact_dedup"]} == {None, 2, 5, 401}
     assert {doc_id for doc_id, _ in removed["simhash_near_dedup"]} == {3, 6, 402}
-    assert {source for _, source in removed["mixing"]} == {"web"} and len(removed["mixing"]) > 50
+    # Its 27 blocks of four, against a usual size of 21, leave the largest source 24 blocks.
+    assert {source for _, source in removed["mixing"]} == {"web"}
+    assert docs.where("source = 'web'").count() == 96
 
     sequences = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     tokens = sum(len(plain_ids(text)) for (text,) in tuples(docs, "text"))
@@ -52,6 +56,16 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, folder, plain_
     assert tuples(totals) == [(tokens, 4 * tokens)]
 
 
+def test_a_run_packs_the_surviving_documents_without_loss(spark, folder, plain_ids):
+    sequences, packed = corpus_pipeline.run(spark, folder), defaultdict(list)
+    for doc_id, _, ids in tuples(sequences, "doc_id", "start", "token_ids"):
+        packed[doc_id] += np.frombuffer(ids, "<u4").tolist()
+    assert not packed.keys() & {row[0] for row in (*TOXIC, EXACT_COPY, NEAR_COPY)}
+    for doc_id, text, _, source in (*CLEAN, ORIGINAL):
+        if source != "web" or doc_id in packed:
+            assert packed[doc_id] == plain_ids(text)
+
+
 def test_an_empty_corpus_runs_through_all_stages(spark, no_docs, tmp_path):
     no_docs.write.parquet(f"{tmp_path}/documents.parquet")
     no_docs.selectExpr("doc_id", "0 AS toxic").write.parquet(f"{tmp_path}/labels.parquet")
