@@ -1,4 +1,4 @@
-"""What the two text classifiers share: hashed character n-grams and an optimiser."""
+"""What the two text classifiers share: hashed character n-grams and optimisers."""
 
 from __future__ import annotations
 
@@ -54,3 +54,52 @@ def descend(
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.98**step)) + 1e-8)
         weights = np.maximum(weights - rate * (1 - (step - 1) / steps) * direction, lowest)
     return weights
+
+
+def minimise(
+    objective: Callable[[np.ndarray], tuple[float, np.ndarray]],
+    lowest: np.ndarray,
+    curvature: np.ndarray,
+    passes: int,
+    tolerance: float = 1e-4,
+) -> np.ndarray:
+    """Minimise a convex function from zero by L-BFGS, with no weight below ``lowest``.
+
+    ``objective`` gives the value and gradient, and is called at most ``passes`` times, since each
+    call may be a Spark job. ``curvature`` is a guess at the diagonal of the second derivative.
+    """
+    weights, history, rate = np.zeros(len(lowest)), [], 1.0
+    value, slope = objective(weights)
+    for _ in range(passes - 1):
+        free = (weights > lowest) | (slope < 0)
+        direction = free * _inverse_curvature_times(slope * free, history[-10:], free, curvature)
+        # A step that promises more than the whole value is too long, as no value is negative.
+        length = rate * min(1, value / max(direction @ slope, 1e-300))
+        trial = np.maximum(weights - length * direction, lowest)
+        trial_value, trial_slope = objective(trial)
+        if trial_value > value:
+            rate /= 4
+            continue
+        history.append((trial - weights, trial_slope - slope))
+        is_settled = rate == 1 and value - trial_value <= tolerance * value
+        weights, value, slope, rate = trial, trial_value, trial_slope, 1.0
+        if is_settled:
+            break
+    return weights
+
+
+def _inverse_curvature_times(
+    slope: np.ndarray, history: list, free: np.ndarray, curvature: np.ndarray
+) -> np.ndarray:
+    """The two-loop recursion over the free weights (Nocedal, 1980)."""
+    pairs = [(step * free, change * free) for step, change in history]
+    pairs, shares = [(step, change) for step, change in pairs if step @ change > 0], []
+    for step, change in reversed(pairs):
+        shares.append(step @ slope / (step @ change))
+        slope = slope - shares[-1] * change
+    direction = slope / curvature
+    for step, change in pairs[-1:]:
+        direction *= step @ change / (change @ (change / curvature))
+    for (step, change), share in zip(pairs, reversed(shares)):
+        direction += step * (share - change @ direction / (step @ change))
+    return direction

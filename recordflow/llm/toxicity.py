@@ -19,10 +19,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.execution import materialize, ship_to_executors
+from recordflow.execution import cached, materialize, ship_to_executors
 from recordflow.llm.batches import bounded_slices, rows_of, slice_bounds
 from recordflow.llm.documents import balanced_sample, ids_and_texts, or_empty
-from recordflow.llm.learning import Characters, descend
+from recordflow.llm.learning import Characters, minimise
 
 ship_to_executors(__name__)
 
@@ -39,8 +39,9 @@ _WINDOWS = {4000: 0.0, 1000: math.log(4)}
 _SMOOTHING = 2.0
 # Texts are scored this many bytes at a time. Their code points take several times as much.
 _SCORED_BYTES = 1 << 20
-# The bounded sample is counted by this many tasks.
+# The bounded sample is held by this many tasks, and fitted in at most this many passes.
 _SAMPLE_TASKS = 8
+_MAX_PASSES = 40
 
 
 @dataclass(frozen=True)
@@ -70,20 +71,21 @@ def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 20_000,
-    max_features: int = 2048,
+    min_evidence: float = 10.83,
     penalty: float = 3.0,
 ) -> ToxicityModel:
     """Learn from the texts of ``docs`` that ``labels`` (``doc_id``, ``toxic`` 1 or 0) covers.
 
     The sample is bounded: at most ``max_examples`` distinct texts, up to half from each class.
-    Spark counts their n-grams and picks the ``max_features`` with the strongest evidence; only
-    those features' values are collected, and the classes are fitted to them with equal weight.
+    Spark counts their n-grams, and every one whose G-test statistic reaches ``min_evidence`` gets
+    a weight, however many there are. By chance, one in 2,000 reaches the default. The classes weigh
+    equally in the fit. The examples stay in the tasks, which send only the sums of their gradients.
 
     Null labels and ids are ignored. If the labels of an id or of equal texts disagree, toxic wins.
     Without examples of both classes nothing can be learned, and every text scores 0.5.
     """
     examples = _sample(docs, labels, max_examples)
-    chosen = _strongest_ngrams(examples, max_features)
+    chosen = _telling_ngrams(examples, min_evidence)
     buckets, ratios = chosen["bucket"].to_numpy(), chosen["ratio"].to_numpy()
     if not len(buckets):
         return ToxicityModel(buckets, ratios, np.zeros(0), 0.0)
@@ -94,16 +96,15 @@ def fit_toxicity_model(
             bounds = np.searchsorted(rows, np.arange(len(batch) + 1)).astype(np.int32)
             yield pa.record_batch(
                 {
-                    "draw": batch["draw"],
                     "toxic": batch["toxic"],
                     "features": pa.ListArray.from_arrays(bounds, features.astype(np.int32)),
                     "values": pa.ListArray.from_arrays(bounds, values.astype(np.float32)),
                 }
             )
 
-    schema = "draw bigint, toxic boolean, features array<int>, values array<float>"
-    table = examples.mapInArrow(featurize, schema).toArrow().sort_by("draw")
-    fitted = _fit_weights(table.combine_chunks().to_batches()[0], ratios, penalty)
+    schema = "toxic boolean, features array<int>, values array<float>"
+    with cached(examples.mapInArrow(featurize, schema)) as featured:
+        fitted = _fit_weights(featured, ratios, penalty)
     return ToxicityModel(buckets, ratios, fitted[:-1], float(fitted[-1]))
 
 
@@ -144,11 +145,11 @@ def _sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     # An id may stand on many texts, so the bound is applied to the texts as well.
     within = texts.select("draw").orderBy("draw").limit(max_examples)
     sample = texts.join(F.broadcast(within), "draw", "left_semi")
-    return materialize(sample.repartition(_SAMPLE_TASKS)).coalesce(_SAMPLE_TASKS)
+    return materialize(sample.repartition(_SAMPLE_TASKS, "draw")).coalesce(_SAMPLE_TASKS)
 
 
-def _strongest_ngrams(examples: DataFrame, max_features: int) -> pa.Table:
-    """The ``bucket`` and log-count ``ratio`` of the n-grams with the highest G-test statistic."""
+def _telling_ngrams(examples: DataFrame, min_evidence: float) -> pa.Table:
+    """The ``bucket`` and log-count ``ratio`` of each such n-gram, the most telling first."""
     counts = materialize(
         examples.select("text", "toxic")
         .mapInArrow(_count_texts, "bucket int, clean int, toxic int")
@@ -166,11 +167,10 @@ def _strongest_ngrams(examples: DataFrame, max_features: int) -> pa.Table:
         for count, expected in ((toxic, share), (clean, 1 - share))
     )
     return (
-        counts.where((toxic > 1) & (ratio > 0))
-        .orderBy(evidence.desc(), "bucket")
-        .limit(max_features)
-        .select("bucket", ratio.alias("ratio"))
+        counts.where((toxic > 1) & (ratio > 0) & (2 * evidence >= min_evidence))
+        .select("bucket", ratio.alias("ratio"), evidence.alias("evidence"))
         .toArrow()
+        .sort_by([("evidence", "descending"), ("bucket", "ascending")])
     )
 
 
@@ -246,22 +246,51 @@ def _frequencies(
     return spans, features, times / (times + lengths[spans] / _HALF_VALUE_CHARACTERS)
 
 
-def _fit_weights(examples: pa.RecordBatch, ratios: np.ndarray, penalty: float) -> np.ndarray:
+def _fit_weights(examples: DataFrame, ratios: np.ndarray, penalty: float) -> np.ndarray:
     """Non-negative weights of the scaled features under an L2 penalty, followed by the bias."""
+    sizes = dict(examples.groupBy("toxic").count().collect())
+    toxic_importance = sizes[False] / sizes[True]
+    penalties = np.append(np.full(len(ratios), penalty), 0)
+
+    def sums_at(weights: np.ndarray) -> list[np.ndarray]:
+        """The loss, its gradient and the diagonal of its second derivative."""
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            parts = (_loss_sums(batch, ratios, weights, toxic_importance) for batch in batches)
+            yield pa.record_batch({"sums": [sum(parts, np.zeros(1 + 2 * len(weights))).tobytes()]})
+
+        per_task = sorted(examples.mapInArrow(add_up, "sums binary").collect())
+        return np.split(sum(np.frombuffer(row.sums) for row in per_task), [1, 1 + len(weights)])
+
+    def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        (loss,), slopes, _ = sums_at(weights)
+        return loss + penalties @ weights**2 / 2, slopes + penalties * weights
+
+    lowest = np.append(np.zeros(len(ratios)), -np.inf)
+    curvature = sums_at(np.zeros(len(lowest)))[2] + penalties
+    return minimise(objective, lowest, curvature, _MAX_PASSES)
+
+
+def _loss_sums(
+    examples: pa.RecordBatch, ratios: np.ndarray, weights: np.ndarray, toxic_importance: float
+) -> np.ndarray:
     toxic = examples["toxic"].to_numpy(zero_copy_only=False)
     rows = examples["features"].value_parent_indices().to_numpy()
     features = examples["features"].flatten().to_numpy().astype(np.intp)
     values = examples["values"].flatten().to_numpy() * ratios[features]
-    importance = np.where(toxic, (~toxic).sum() / toxic.sum(), 1.0)
-
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        margins = np.bincount(rows, values * weights[features], len(toxic)) + weights[-1]
-        errors = importance * (_sigmoid(margins) - toxic)
-        slopes = np.bincount(features, values * errors[rows], len(ratios))
-        return np.append(slopes + penalty * weights[:-1], errors.sum())
-
-    lowest = np.append(np.zeros(len(ratios)), -np.inf)
-    return descend(gradient, np.zeros(len(lowest)), steps=300, rate=0.1, lowest=lowest)
+    importance = np.where(toxic, toxic_importance, 1.0)
+    margins = np.bincount(rows, values * weights[features], len(toxic)) + weights[-1]
+    errors = importance * (_sigmoid(margins) - toxic)
+    bends = importance * _sigmoid(margins) * _sigmoid(-margins)
+    return np.hstack(
+        [
+            importance @ np.logaddexp(0, np.where(toxic, -margins, margins)),
+            np.bincount(features, values * errors[rows], len(ratios)),
+            errors.sum(),
+            np.bincount(features, values**2 * bends[rows], len(ratios)),
+            bends.sum(),
+        ]
+    )
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:

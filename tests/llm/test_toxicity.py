@@ -74,6 +74,47 @@ def test_a_toxic_passage_does_not_fade_wherever_it_stands_in_a_long_text(spark,
     assert tuples(drop_toxic(docs, model), "doc_id") == [(-2,), (-1,)]
 
 
+def test_common_insults_do_not_crowd_out_rarer_ones(spark):
+    chooser = random.Random(1)
+    insults = ["".join(chooser.choices("bcdfgjkpquvxyz", k=9)) for _ in range(200)]
+    said = insults[:100] * 30 + insults[100:] * 15
+    texts = [f"{prose(n)} {insult}" for n, insult in enumerate(said)]
+    texts += [prose(n) for n in range(10_000, 16_000)]
+    labels = frame(spark, LABELS, [(n, int(n < len(said))) for n in range(len(texts))])
+    fitted = fit_toxicity_model(documents(spark, enumerate(texts)), labels)
+    unseen = [f"{prose(20_000 + n)} {insult}" for n, insult in enumerate([*insults, *PLAIN])]
+    kept = drop_toxic(documents(spark, enumerate(unseen)), fitted)
+    assert tuples(kept, "doc_id") == [(n,) for n in range(200, len(unseen))]
+
+
+def test_scores_equal_counting_each_ngram_in_each_window(spark, model):
+    weight = dict(zip(model.buckets.tolist(), model.ratios * model.weights))
+
+    def bucket(ngram):
+        value = 1
+        for character in ngram:
+            value = (value + ord(character)) * 0x9E3779B97F4A7C15 % 2**64
+        return value >> 42
+
+    def score(text):
+        text = f" {text.lower()} ".replace("\n", " ")
+        spans = [(at, size) for size in NGRAM_SIZES for at in range(len(text) - size + 1)]
+        found = [(at, own) for at, size in spans if (own := bucket(text[at : at + size])) in weight]
+
+        def evidence(start, length):
+            counts = Counter(own for at, own in found if start <= at < start + length)
+            return sum(weight[own] * n / (n + length / 500) for own, n in counts.items())
+
+        wide = [evidence(start, 4000) for start in range(-2000, len(text), 2000)]
+        narrow = [evidence(start, 1000) - math.log(4) for start in range(-500, len(text), 500)]
+        return 1 / (1 + math.exp(-model.bias - max(evidence(0, len(text)), *wide, *narrow)))
+
+    texts = ["", prose(1), f"Zorblax\n{prose(2)}", f"{prose(3, 900)} quuxwit {prose(4, 900)}"]
+    texts += [f"{prose(5, 2000)} " + f"{prose(6, 100)} zorb " * 6, "zorblax " * 3 + prose(7, 2000)]
+    scored = tuples(score_toxicity(documents(spark, enumerate(texts)), model), "doc_id", "score")
+    assert [value for _, value in scored] == pytest.approx(list(map(score, texts)))
+
+
 def test_odd_rows_are_scored_and_kept_unchanged(odd_docs, no_docs, model):
     scores = tuples(score_toxicity(odd_docs, model), "doc_id", "score")
     lowest = 1 / (1 + math.exp(-model.bias))
