@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from recordflow.execution import evaluate_once, materialize
 from recordflow.functions.text import tokens
 from recordflow.llm.documents import or_empty, unpack
+from recordflow.operators.grouping import look_up
 
 # How often the lexicon is halved at random for each signature: the whole, four halves, and so on.
 HALVINGS = tuple(-(-number // 4) for number in range(32))
@@ -56,17 +57,16 @@ def with_fingerprint(
     name: str = "fingerprint",
     *,
     halvings: Sequence[int] = HALVINGS,
-    min_terms: int = 5,
     seed: int = 0,
     max_broadcast_terms: int = MAX_BROADCAST_TERMS,
 ) -> DataFrame:
     """Add the fingerprint of the whole column ``text``, in place of any column called ``name``.
 
     It is one signature of 16 hex digits per subset, joined by ``-``; zeros mean that the text has
-    no term in the subset. A text with fewer than ``min_terms`` lexicon terms is signed with all of
-    its terms, lest all such texts look alike. Null, empty and termless texts get only zeros. Equal
-    texts get equal fingerprints, whatever else their rows hold, and every row is returned, repeated
-    ones and those with null ids too. An empty table gives no rows.
+    no term in the subset. Only lexicon terms are signed, so a text without any, such as a null or
+    empty one, gets only zeros; see :func:`is_blank`. Equal texts get equal fingerprints, whatever
+    else their rows hold, and every row is returned, repeated ones and those with null ids too. An
+    empty table gives no rows.
 
     A lexicon of up to ``max_broadcast_terms`` is looked up within each row, with no shuffle. A
     larger one is joined. Both give the same fingerprints.
@@ -80,17 +80,21 @@ def with_fingerprint(
     else:
         rows = _keep_by_join(rows, hashes)
 
-    signed = F.when(F.size("kept") >= min_terms, F.col("kept")).otherwise(F.col("terms"))
-    in_order = F.transform(F.sort_array(signed), lambda term: F.xxhash64(F.lit(seed), term))
+    in_order = F.transform(F.sort_array("kept"), lambda term: F.xxhash64(F.lit(seed), term))
     rows = evaluate_once(rows, {"signed": in_order})
     signatures = [_signature(F.col("signed"), mask) for mask in _subset_masks(halvings, seed)]
     return unpack(rows, {name: F.concat_ws("-", *signatures)})
 
 
+def is_blank(fingerprint: Column | str) -> Column:
+    """Whether a text has no lexicon term. Such texts are all alike here, yet need not be copies."""
+    return ~F.regexp_like(fingerprint, F.lit("[1-9a-f]"))
+
+
 def likeness(first: Column | str, second: Column | str) -> Column:
     """The share of equal signatures among the subsets in which either text has a term.
 
-    It is 1 for equal fingerprints, and near 0 for unrelated texts.
+    It is 1 for equal fingerprints, two blank ones included, and near 0 for unrelated texts.
     """
 
     def compare(one: Column, other: Column) -> Column:
@@ -122,15 +126,15 @@ def _keep_by_look_up(rows: DataFrame, hashes: DataFrame, size: int) -> DataFrame
         return F.array_contains(F.get("table", bucket), F.xxhash64(term))
 
     rows = rows.withColumn("table", table.scalar())
-    return rows.select("row", "terms", F.filter("terms", is_kept).alias("kept"))
+    return rows.select("row", F.filter("terms", is_kept).alias("kept"))
 
 
 def _keep_by_join(rows: DataFrame, hashes: DataFrame) -> DataFrame:
-    """Add the ``kept`` terms through a join. Adaptive execution splits its common terms."""
+    """Add the ``kept`` terms through a join, in which the rows of a common term are sliced."""
     rows = rows.withColumn("key", F.unhex(F.sha2(F.to_json(F.struct("terms", "row")), 256)))
+    terms = rows.select("key", F.explode("terms").alias("term"))
     kept = (
-        rows.select("key", F.explode("terms").alias("term"))
-        .join(hashes, F.xxhash64("term") == F.col("hash"), "left_semi")
+        look_up(terms.withColumn("hash", F.xxhash64("term")), hashes, ["hash"], "key", "left_semi")
         .groupBy("key")
         .agg(F.collect_set("term").alias("kept"))
     )

@@ -1,16 +1,18 @@
 """I-Match: the lexicon band, and which edits a fingerprint survives."""
 
 import math
+import random
 import re
 from collections import Counter
 from itertools import combinations
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from recordflow.llm.documents import read_documents
-from recordflow.llm.imatch import HALVINGS, build_lexicon, likeness, with_fingerprint
+from recordflow.llm.imatch import HALVINGS, build_lexicon, is_blank, likeness, with_fingerprint
 from tests.llm.samples import ODD_ROWS, assert_columns_kept, bag, documents
-from tests.support import frame, plan_of, tuples
+from tests.support import NO_BROADCASTS, frame, plan_of, settings, tuples
 
 TERMS = [f"t{number}" for number in range(600)]
 
@@ -40,7 +42,7 @@ def test_the_lexicon_and_the_whole_signature_match_plain_sets(spark, sample_dir,
     pairs = set()
     for doc_id, value in tuples(with_fingerprint(docs, lexicon), "doc_id", "fingerprint"):
         kept = terms[doc_id] & band.keys()
-        pairs.add((frozenset(kept if len(kept) >= 5 else terms[doc_id]), value[:16]))
+        pairs.add((frozenset(kept), value[:16]))
     assert len(pairs) == len(dict(pairs)) == len({signature for _, signature in pairs}) < len(terms)
 
 
@@ -50,8 +52,47 @@ def test_order_repeats_case_and_terms_outside_the_lexicon_change_nothing(spark,
     assert first == second and len(first.split("-")) == len(HALVINGS)
 
 
+def test_however_few_lexicon_terms_a_text_has_only_those_are_signed(spark, lexicon):
+    texts = [" ".join([*TERMS[:count], other]) for count in range(5) for other in ("one", "two")]
+    values = fingerprints(spark, lexicon, texts)
+    assert values[::2] == values[1::2] and len(set(values)) == 5
+    blank = frame(spark, {"value": "string"}, zip(values)).where(is_blank("value"))
+    assert tuples(blank) == [(values[0],)] * 2
+
+
+def test_all_signatures_and_likenesses_equal_plain_python(spark, lexicon):
+    chooser = random.Random(0)
+    subsets = [sorted(range(63), key=lambda _: chooser.random())[:count] for count in HALVINGS]
+
+    def signatures(text):
+        seeded, terms = xxh64_intdigest(bytes(4), 42), sorted(terms_of(text) & {*TERMS})
+        hashes = [xxh64_intdigest(term.encode(), seeded) for term in terms]
+        for bits in subsets:
+            value = 42
+            for own in (own for own in hashes if not any(own >> bit & 1 for bit in bits)):
+                value = xxh64_intdigest(own.to_bytes(8, "little"), value)
+            yield value ^ 42
+
+    texts = [" ".join(["typo", *TERMS[shift : shift + 90]]) for shift in (0, 1, 9, 30, 599, 600)]
+    expected = [list(signatures(text)) for text in texts]
+    values = fingerprints(spark, lexicon, texts)
+    assert values == ["-".join(f"{value:016x}" for value in own) for own in expected]
+
+    compared = [[a == b for a, b in zip(expected[0], own) if a or b] for own in expected]
+    pairs = frame(spark, {"a": "string", "b": "string"}, [(values[0], own) for own in values])
+    found = [value for (value,) in pairs.select(likeness("a", "b")).collect()]
+    assert found == [sum(own) / len(own) for own in compared]
+
+
+def test_the_join_with_a_large_lexicon_slices_common_terms(spark, odd_docs, lexicon):
+    with settings(spark, NO_BROADCASTS):
+        joined = with_fingerprint(odd_docs, lexicon, max_broadcast_terms=0)
+        assert re.search(r"Join \[hash#\w+, _slice#.*LeftSemi", plan_of(joined))
+        assert bag(joined) == bag(with_fingerprint(odd_docs, lexicon))
+
+
 def test_each_subset_holds_its_share_of_the_lexicon(spark, lexicon):
-    values = fingerprints(spark, lexicon, TERMS, halvings=[0, 1, 1, 3], min_terms=1)
+    values = fingerprints(spark, lexicon, TERMS, halvings=[0, 1, 1, 3])
     signatures = zip(*(value.split("-") for value in values))
     whole, *subsets = ({n for n, s in enumerate(own) if int(s, 16)} for own in signatures)
     assert len(whole) == 600
@@ -71,8 +112,8 @@ def test_likeness_falls_as_more_terms_change(spark, lexicon):
 
 
 def test_odd_rows_get_the_same_fingerprints_by_look_up_and_by_join(odd_docs, lexicon):
-    looked_up = with_fingerprint(odd_docs, lexicon, min_terms=1)
-    joined = with_fingerprint(odd_docs, lexicon, min_terms=1, max_broadcast_terms=0)
+    looked_up = with_fingerprint(odd_docs, lexicon)
+    joined = with_fingerprint(odd_docs, lexicon, max_broadcast_terms=0)
     assert bag(looked_up) == bag(joined)
     assert_columns_kept(looked_up, odd_docs, "fingerprint")
 
