@@ -24,13 +24,15 @@ def slice_bounds(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tupl
     return pairwise([*starts.tolist(), len(texts)])
 
 
-def bounded_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def bounded_slices(
+    batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
     """The batches, cut by :func:`slice_bounds` of their non-null column ``text``.
 
     After each slice Arrow hands back the memory that it would otherwise keep for later.
     """
     for batch in batches:
-        for start, stop in slice_bounds(batch["text"]):
+        for start, stop in slice_bounds(batch["text"], max_bytes):
             yield batch[start:stop]
             pa.default_memory_pool().release_unused()
 

@@ -11,6 +11,11 @@ from recordflow.execution import ship_to_executors
 
 ship_to_executors(__name__)
 
+# A chain of over four times this many words is cut into blocks, if there are few enough labels for
+# a block's square matrix to cost less than its steps. Neither number changes the result.
+_BLOCK_WORDS = 1 << 10
+_MAX_BLOCKED_LABELS = 16
+
 
 class Posterior(NamedTuple):
     """Each word's probability of each label, and the expected count of each pair of neighbours."""
@@ -23,8 +28,45 @@ def forward_backward(scores: np.ndarray, transitions: np.ndarray, lengths: np.nd
     """The exact posterior of chains whose words lie one after another in the rows of ``scores``.
 
     A labelling's weight is the exponential of its word scores plus its ``transitions[from, to]``.
-    The words are rearranged by their step within the chain, longest chain first, so that one matrix
-    product advances all chains. Rescaling at each step keeps chains of any length in range.
+    A long chain is cut into blocks. What the rest of the chain says about a block's first and last
+    word is added to their scores, and the blocks then advance together like short chains.
+    """
+    is_long = (lengths > 4 * _BLOCK_WORDS) & (len(transitions) <= _MAX_BLOCKED_LABELS)
+    scores, ends = scores.copy() if is_long.any() else scores, np.cumsum(lengths)
+    moves, across, cuts = np.exp(transitions - transitions.max(), dtype=np.float64), 0, [ends]
+    for start, stop in zip((ends - lengths)[is_long], ends[is_long]):
+        across += _detach_blocks(scores[start:stop], moves)
+        cuts.append(np.arange(start, stop, _BLOCK_WORDS))
+    words, pairs = _advance(scores, transitions, np.diff(np.sort(np.hstack(cuts)), prepend=0))
+    return Posterior(words, pairs + across)
+
+
+def _detach_blocks(scores: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """Amend the scores of one chain in place, and return the expected pairs across its cuts."""
+    evidence = np.exp(scores - scores.max(axis=1, keepdims=True), dtype=np.float64)
+    through = evidence[::_BLOCK_WORDS, None] * np.eye(len(moves))
+    for step in range(1, _BLOCK_WORDS):
+        word = evidence[step::_BLOCK_WORDS, None]
+        reached = through[: len(word)] @ moves * word
+        through[: len(word)] = reached / reached.max(axis=(1, 2), keepdims=True)
+
+    leaving, entering = np.empty((2, len(through) - 1, len(moves)))
+    before = after = np.ones(len(moves))
+    for cut in range(len(leaving)):
+        leaving[cut], entering[~cut] = before @ through[cut], through[~cut] @ after
+        before, after = leaving[cut] @ moves, moves @ entering[~cut]
+        before, after = before / before.max(), after / after.max()
+        scores[(cut + 1) * _BLOCK_WORDS] += np.log(before)
+        scores[(len(leaving) - cut) * _BLOCK_WORDS - 1] += np.log(after)
+    pairs = leaving[:, :, None] * moves * entering[:, None]
+    return (pairs / pairs.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
+
+
+def _advance(scores: np.ndarray, transitions: np.ndarray, lengths: np.ndarray) -> Posterior:
+    """Forward-backward with one matrix product for each step of all chains.
+
+    The words are rearranged by their step within the chain, longest chain first. Rescaling at each
+    step keeps chains of any length in range.
     """
     if not len(scores):
         return Posterior(scores, np.zeros_like(transitions))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.execution import materialize, materialize_and_count, ship_to_executors
-from recordflow.llm.batches import bounded_slices
+from recordflow.llm.batches import SLICE_BYTES, bounded_slices
 from recordflow.llm.chains import forward_backward
 from recordflow.llm.documents import balanced_sample, ids_and_texts
 from recordflow.llm.learning import Characters, descend
@@ -31,8 +31,8 @@ from recordflow.llm.learning import Characters, descend
 ship_to_executors(__name__)
 
 UNDETERMINED = "und"
-# The model has a row of weights for each language, and is sent to every task.
-MAX_LANGUAGES = 256
+# The model is broadcast with the tasks. It takes about half a megabyte per language.
+MAX_MODEL_BYTES = 1 << 30
 
 _HASH_BITS = 16
 _NGRAM_SIZES = range(1, 5)
@@ -69,10 +69,15 @@ class _Features(NamedTuple):
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Common ``words``, and how their relative frequency is shared between the languages."""
+    """Common ``words``, and how their relative frequency is shared between the languages.
+
+    Each word lists only the ``languages`` that have it, by number, and their ``shares``.
+    """
 
     words: pa.Array
-    shares: np.ndarray
+    languages: pa.ListArray
+    shares: pa.ListArray
+    language_count: int
 
     def features(self, words: pa.Array) -> _Features:
         """Affix, n-gram and lexicon features. N-grams weigh less each in a longer word."""
@@ -89,9 +94,12 @@ class Lexicon:
             for affix, salt in ((is_prefix, _PREFIX), (beyond == 0, _SUFFIX)):
                 parts.append((word[affix], buckets[affix] ^ salt, np.ones(affix.sum(), np.float32)))
 
-        entry = pc.index_in(words, self.words).fill_null(len(self.words)).to_numpy()
-        shares = np.vstack([self.shares, np.zeros(self.shares.shape[1])])
-        return _Features(*map(np.concatenate, zip(*parts)), shares[entry])
+        entry = pc.index_in(words, self.words)
+        languages = self.languages.take(entry)
+        cells = languages.value_parent_indices().to_numpy(), languages.flatten().to_numpy()
+        shares = np.zeros((len(words), self.language_count), np.float32)
+        shares[cells] = self.shares.take(entry).flatten()
+        return _Features(*map(np.concatenate, zip(*parts)), shares)
 
 
 @dataclass(frozen=True)
@@ -107,6 +115,17 @@ class LanguageModel:
         """The score of going from the row's language to the column's."""
         return _split(self.weights)[2]
 
+    @property
+    def nbytes(self) -> int:
+        """The size of the weights and the lexicon."""
+        lexicon = self.lexicon.words, self.lexicon.languages, self.lexicon.shares
+        return self.weights.nbytes + sum(part.nbytes for part in lexicon)
+
+    @property
+    def slice_bytes(self) -> int:
+        """How much text to label at a time, since each word has a score for every language."""
+        return min(SLICE_BYTES, 4 * SLICE_BYTES // len(self.languages))
+
     def label(self, texts: pa.Array) -> tuple[_Words, np.ndarray]:
         """The words of whole texts, and each word's probability of each language."""
         words = _words(texts)
@@ -131,12 +150,13 @@ def fit_language_model(
     fitted to a bounded sample: at most ``max_examples`` texts, shared equally between the
     languages. Every word of those texts is learned from, a batch at a time, in ``steps`` steps or
     as many more as one pass over them takes. Without such rows the only language is ``und``.
+    A repeated row counts each time in the lexicon, and once in the sample.
     """
     labelled = ids_and_texts(docs, F.col("lang")).where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'")
-    sizes = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
+    sizes, language_count = materialize_and_count(labelled.groupBy("lang").count())
+    _require_fit(4 * language_count << _HASH_BITS)
+    sizes = dict(sizes.collect())
     languages = tuple(sorted(sizes)) or (UNDETERMINED,)
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"The column lang has over {MAX_LANGUAGES} values.")
 
     drawn = labelled.select("lang", F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"), "text")
     chosen = materialize(balanced_sample(drawn.drop("text"), "lang", sizes, max_examples))
@@ -154,7 +174,7 @@ def fit_language_model(
         turns, steps = cycle(batches) if batch_count < steps else batches, max(steps, batch_count)
         rates = np.repeat([0.03, 0.15], [1 << _HASH_BITS, 2 * len(languages)])
         weights = descend(lambda current: _gradient(current, *next(turns)), weights, steps, rates)
-    return LanguageModel(languages, lexicon, weights)
+    return LanguageModel(languages, lexicon, weights.astype(np.float32))
 
 
 def label_words(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -163,9 +183,10 @@ def label_words(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Words lie between white space, are lower-cased and lose what is not a letter at their ends. A
     text without a letter gives no rows.
     """
+    _require_fit(model.nbytes)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_slices(batches):
+        for batch in bounded_slices(batches, model.slice_bytes):
             words, probabilities = model.label(batch["text"])
             text = np.repeat(np.arange(len(batch)), words.counts)
             yield pa.record_batch(
@@ -191,10 +212,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     and other columns are ignored. Null ids stay null, and an empty table gives no rows. Nothing is
     shuffled.
     """
+    _require_fit(model.nbytes)
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = pa.array([*model.languages, UNDETERMINED])
-        for batch in bounded_slices(batches):
+        for batch in bounded_slices(batches, model.slice_bytes):
             words, probabilities = model.label(batch["text"])
             text = np.repeat(np.arange(len(batch)), words.counts)
             totals = np.stack([np.bincount(text, own, len(batch)) for own in probabilities.T])
@@ -214,6 +236,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return ids_and_texts(docs).mapInArrow(identify, schema)
 
 
+def _require_fit(model_bytes: int) -> None:
+    if model_bytes > MAX_MODEL_BYTES:
+        raise ValueError(f"A language model of {model_bytes} bytes is too large to broadcast.")
+
+
 def _words(texts: pa.Array) -> _Words:
     """Each distinct spelling is cleaned once, however often it comes."""
     pieces = pc.ascii_split_whitespace(texts)
@@ -246,12 +273,15 @@ def _count_lexicon(labelled: DataFrame, languages: tuple[str, ...], size: int) -
     )
     totals = F.broadcast(counts.groupBy("lang").agg(F.sum("n").alias("total")))
     common = counts.join(totals, "lang").selectExpr("lang", "word", "n / total AS frequency")
-    common = common.where(F.col("frequency") >= 1 / size).toArrow().sort_by("word")
+    common = common.where(F.col("frequency") >= 1 / size).toArrow()
+    common = common.sort_by([("word", "ascending"), ("lang", "ascending")])
     words = common["word"].combine_chunks().dictionary_encode()
-    language = pc.index_in(common["lang"], pa.array(languages)).to_numpy()
-    shares = np.zeros((len(words.dictionary), len(languages)))
-    shares[words.indices.to_numpy(), language] = common["frequency"].to_numpy()
-    return Lexicon(words.dictionary, shares / shares.sum(axis=1, keepdims=True))
+    word, frequency = words.indices.to_numpy(), common["frequency"].to_numpy()
+    starts = np.searchsorted(word, np.arange(len(words.dictionary) + 1)).astype(np.int32)
+    numbers = pc.index_in(common["lang"].combine_chunks(), pa.array(languages))
+    shares = (frequency / np.bincount(word, frequency)[word]).astype(np.float32)
+    lists = (pa.ListArray.from_arrays(starts, values) for values in (numbers, shares))
+    return Lexicon(words.dictionary, *lists, len(languages))
 
 
 def _cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

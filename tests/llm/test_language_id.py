@@ -1,13 +1,13 @@
 """The conditional random field: against enumeration, and by held-out accuracy."""
 
-from itertools import pairwise, product
+from itertools import combinations, pairwise, product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from recordflow.llm import queries
+from recordflow.llm import chains, queries
 from recordflow.llm.chains import forward_backward
 from recordflow.llm.documents import read_documents
 from recordflow.llm.language_id import fit_language_model, identify_languages, label_words
@@ -54,6 +54,54 @@ def test_forward_backward_equals_summing_over_all_labellings():
     np.testing.assert_allclose(posterior.pairs, pairs)
 
 
+def test_long_chains_give_the_same_posterior_in_blocks(monkeypatch):
+    random, lengths = np.random.default_rng(2), np.array([29, 0, 3, 35, 400])
+    scores, transitions = random.normal(size=(lengths.sum(), 3)), 3 * random.normal(size=(3, 3))
+    whole = forward_backward(scores, transitions, lengths)
+    monkeypatch.setattr(chains, "_BLOCK_WORDS", 7)
+    for blocked, expected in zip(forward_backward(scores, transitions, lengths), whole):
+        np.testing.assert_allclose(blocked, expected)
+
+
+def test_document_scores_equal_summing_over_all_labellings(spark, model, unseen_words):
+    count, lexicon = len(model.languages), model.lexicon
+    parts = (part.to_pylist() for part in (lexicon.words, lexicon.languages, lexicon.shares))
+    shares = {word: dict(zip(languages, own)) for word, languages, own in zip(*parts)}
+    weights = model.weights.astype(float)
+
+    def word_scores(word):
+        total = sum(weights[:, 2**16 + n] * share for n, share in shares.get(word, {}).items())
+        for start, stop in combinations(range(len(word) + 1), 2):
+            bucket = 1
+            for character in word[start:stop]:
+                bucket = (bucket + ord(character)) * 0x9E3779B97F4A7C15 % 2**64
+            if stop - start <= 4:
+                total = total + weights[:, bucket >> 48] / len(word) ** 0.5
+                total += weights[:, bucket >> 48 ^ 0x5555] * (start == 0)
+                total += weights[:, bucket >> 48 ^ 0x3333] * (stop == len(word))
+        return total
+
+    texts = [[*unseen_words["en"][n : n + 2], *unseen_words["fr"][n : n + 3]] for n in range(6)]
+    found = identify_languages(documents(spark, enumerate(map(" ".join, texts))), model)
+    for words, (_, language, score) in zip(texts, tuples(found, "doc_id", "lang_pred", "score")):
+        scores, mass = [word_scores(word.lower()) for word in words], np.zeros(count)
+        for path in product(range(count), repeat=len(words)):
+            moves = sum(weights[one, other - count] for one, other in pairwise(path))
+            weight = np.exp(moves + sum(own[label] for own, label in zip(scores, path)))
+            mass += weight * np.bincount(path, minlength=count)
+        assert language == model.languages[mass.argmax()]
+        assert score == pytest.approx(mass.max() / mass.sum(), abs=1e-4)
+
+
+def test_three_hundred_languages_are_learned_with_a_sparse_lexicon(spark):
+    # Made-up languages, each with one word in a letter of its own.
+    docs = documents(spark, [(n, f"{chr(0x4E00 + n) * 3} " * 6, f"l{n}") for n in range(300)])
+    fitted = fit_language_model(docs, steps=2)
+    assert len(fitted.lexicon.shares.flatten()) == 300 and fitted.nbytes < 100 << 20
+    predicted = identify_languages(docs.coalesce(1), fitted)
+    assert tuples(predicted, "doc_id", "lang_pred") == tuples(docs, "doc_id", "lang")
+
+
 def test_a_long_chain_with_extreme_scores_stays_in_range():
     scores = np.tile([[900.0, -900.0], [-900.0, 900.0]], (10_000, 1))
     posterior = forward_backward(scores, np.array([[5.0, -5.0], [-5.0, 5.0]]), np.array([20_000]))
