@@ -25,6 +25,7 @@ from recordflow.llm.batches import rows_of, to_batch
 from recordflow.llm.cuckoo import CuckooFilter
 from recordflow.llm.documents import keep_rows, or_empty
 from recordflow.operators.grouping import look_up
+from recordflow.operators.keys import fetch
 from recordflow.schemas import Schema, conform, ddl
 from recordflow.sources.tables import Table
 
@@ -35,7 +36,7 @@ _FILTER, _KEY, _STORED_CONTENT, _INSERT, _DELETE, _PROBE = range(6)
 
 _ENTRY: Schema = {"digest": "binary", "content": "binary", "keep_id": "bigint", "copies": "bigint"}
 _MESSAGE: Schema = {"bucket": "bigint", "kind": "int"} | _ENTRY | {"cuckoo": "binary"}
-_STORED: Schema = {"buckets": "bigint", "bucket": "bigint"} | _ENTRY | {"cuckoo": "binary"}
+_STORED: Schema = {"change": "bigint", "bucket": "bigint"} | _ENTRY | {"cuckoo": "binary"}
 _REPLY = pa.schema(
     {
         "bucket": pa.int64(),
@@ -66,9 +67,10 @@ def digest_of(content: Column | str) -> Column:
 class DigestIndex:
     """The live texts of a corpus, in a folder. It is empty until the first insertion.
 
-    Every change is one all-or-nothing write of the filters and keys, and of new texts only. A task
-    holds one bucket at a time, and the buckets are doubled until their keys and their share of the
-    arriving texts come to about ``bucket_bytes``. Run one change at a time.
+    Every change is one all-or-nothing write of the new texts, and of the filters and keys of just
+    the buckets that it touches. A task holds one bucket at a time. The buckets are doubled, and
+    only then all rewritten, until their keys and their share of the arriving texts come to about
+    ``bucket_bytes``. Run one change at a time.
     """
 
     def __init__(self, spark: SparkSession, folder: str, bucket_bytes: int = 1 << 18):
@@ -85,11 +87,11 @@ class DigestIndex:
 
     def keys(self) -> DataFrame:
         """Each live ``digest``, the ``keep_id`` of the document that stays, and its ``copies``."""
-        return self._latest().where("cuckoo IS NULL").select("digest", "keep_id", "copies")
+        return _keys_in(self._latest())
 
     def filters(self) -> DataFrame:
-        """The ``cuckoo`` table of each ``bucket`` that has keys."""
-        return self._latest().where("cuckoo IS NOT NULL").select("bucket", "cuckoo")
+        """The ``cuckoo`` table of each ``bucket`` that has had keys."""
+        return _filters_in(self._latest())
 
     def insert(self, docs: DataFrame) -> None:
         """Add documents. A live text keeps its ``keep_id``; a new one gets its smallest id.
@@ -102,10 +104,10 @@ class DigestIndex:
             .mapInArrow(_merge_copies, ddl(_ENTRY))
         )
         messages = {_INSERT: entries}
-        if self._table.tags():
+        if self._table.count():
             hits = self._hits(docs.select(digest_of(normalized()).alias("digest")))
-            stored = self._table.read().where("content IS NOT NULL").select("digest", "content")
-            messages[_STORED_CONTENT] = stored.join(hits, "digest", "left_semi")
+            stored = fetch(self._table.read().where("content IS NOT NULL"), "digest", hits)
+            messages[_STORED_CONTENT] = stored.select("digest", "content")
         arriving = docs.agg(F.sum(F.octet_length(or_empty()).cast("bigint") + _KEY_BYTES))
         self._change(messages, arriving.first()[0] or 0)
 
@@ -122,13 +124,20 @@ class DigestIndex:
         live = self.keys().join(self._hits(digests), "digest", "left_semi")
         return look_up(digests, live, ["digest"], "doc_id")
 
-    def _latest(self) -> DataFrame:
-        tags = self._table.tags()
-        return self._table.read_tag(tags[-1]) if tags else self._table.read()
+    def _latest(self, touched: DataFrame | None = None) -> DataFrame:
+        """The rows of the last change to each bucket, or to each ``touched`` one."""
+        buckets, tags = self._buckets(), self._table.tags()
+        changes = [number for number, tag in enumerate(tags) if tag.endswith(f"-of-{buckets}")]
+        rows = self._table.read_since(min(changes, default=0))
+        rows = rows if touched is None else fetch(rows, "bucket", touched)
+        if len(changes) <= 1:
+            return rows
+        last = rows.where("digest IS NULL").groupBy("bucket").agg(F.max("change").alias("change"))
+        return rows.join(last, ["bucket", "change"], "left_semi")
 
     def _buckets(self) -> int:
-        row = self._latest().select("buckets").first()
-        return row.buckets if row else _MIN_BUCKETS
+        tags = self._table.tags()
+        return int(tags[-1].rpartition("-")[2]) if tags else _MIN_BUCKETS
 
     def _hits(self, digests: DataFrame) -> DataFrame:
         """The digests that the filters answer yes to. Neither keys nor content are read."""
@@ -137,14 +146,19 @@ class DigestIndex:
 
     def _change(self, messages: dict[int, DataFrame], arriving_bytes: int = 0) -> None:
         buckets = before = self._buckets()
-        load = arriving_bytes + _KEY_BYTES * self._latest().count()
+        sizes = self._latest().where("digest IS NULL").agg(F.zeroifnull(F.sum("copies")))
+        load = arriving_bytes + _KEY_BYTES * sizes.first()[0]
         while load > buckets * self._bucket_bytes:
             buckets *= 2
-        messages = messages | {_KEY: self.keys()}
-        if buckets == before:
-            messages[_FILTER] = self.filters()
-        changed = _send(messages, buckets, _update).withColumn("buckets", F.lit(buckets))
-        self._table.append(changed, f"change-{len(self._table.tags())}")
+        if buckets == before and self._table.count():
+            digests = reduce(DataFrame.union, (rows.select("digest") for rows in messages.values()))
+            state = self._latest(materialize(digests.select(_bucket(buckets)).distinct()))
+            messages = messages | {_KEY: _keys_in(state), _FILTER: _filters_in(state)}
+        else:
+            messages = messages | {_KEY: self.keys()}
+        change = self._table.version()
+        changed = _send(messages, buckets, _update).withColumn("change", F.lit(change))
+        self._table.append(changed, f"change-{change}-of-{buckets}")
 
 
 def mark_exact_duplicates(docs: DataFrame) -> DataFrame:
@@ -173,6 +187,19 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     return keep_rows(docs, F.struct(digest_of(normalized()).alias("digest"), own_id), kept)
 
 
+def _keys_in(state: DataFrame) -> DataFrame:
+    return state.where("cuckoo IS NULL").select("digest", "keep_id", "copies")
+
+
+def _filters_in(state: DataFrame) -> DataFrame:
+    return state.where("cuckoo IS NOT NULL").select("bucket", "cuckoo")
+
+
+def _bucket(buckets: int) -> Column:
+    leading = F.conv(F.hex(F.substring("digest", 1, 7)), 16, 10).cast("bigint")
+    return (leading % buckets).alias("bucket")
+
+
 def _merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         groups = pa.table(batch).group_by(["digest", "content"], use_threads=False)
@@ -186,11 +213,10 @@ def _send(
     handle: Callable[[Iterable[tuple]], Iterator[tuple]],
 ) -> DataFrame:
     """Deal messages out to their buckets, and return what ``handle`` makes of each bucket's."""
-    bucket = F.conv(F.hex(F.substring("digest", 1, 7)), 16, 10).cast("bigint") % buckets
     addressed = (
         conform(
             rows.withColumn("kind", F.lit(kind)).withColumn(
-                "bucket", F.col("bucket") if kind == _FILTER else bucket
+                "bucket", F.col("bucket") if kind == _FILTER else _bucket(buckets)
             ),
             _MESSAGE,
         )
@@ -228,7 +254,10 @@ class _Key:
 
 
 def _update(messages: Iterable[tuple]) -> Iterator[tuple]:
-    """Apply one bucket's insertions, in order of id, and deletions. Reply with its new state."""
+    """Apply one bucket's insertions, in order of id, and deletions.
+
+    The reply is its new state: its keys, and then its filter with their number.
+    """
     keys: dict[bytes, _Key] = {}
     cuckoo = None
     for kind, digest, content, keep_id, copies, table in messages:
@@ -255,5 +284,4 @@ def _update(messages: Iterable[tuple]) -> Iterator[tuple]:
 
     for digest, key in keys.items():
         yield digest, key.content if key.is_new else None, key.keep_id, key.copies, None
-    if keys:
-        yield None, None, None, None, bytes(cuckoo or CuckooFilter.holding(keys))
+    yield None, None, None, len(keys), bytes(cuckoo or CuckooFilter.holding(keys))

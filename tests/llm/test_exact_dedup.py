@@ -1,6 +1,8 @@
 """The cuckoo filter, the index built on it, and exact deduplication."""
 
 import hashlib
+import random
+import re
 from collections import Counter
 
 import duckdb
@@ -95,6 +97,27 @@ def test_filters_and_buckets_grow_from_the_stored_keys(spark, tmp_path, bucket_b
     assert tuples(found, "doc_id", "keep_id", "copies") == expected
 
 
+def test_one_more_document_rewrites_one_bucket(spark, tmp_path):
+    index = DigestIndex(spark, str(tmp_path / "index"))
+    index.insert(numbered_texts(spark, 0, 2000))
+    index.insert(numbered_texts(spark, 2000, 2001))
+    written = spark.read.parquet(str(max((tmp_path / "index").iterdir())))
+    assert written.select("bucket").distinct().count() == 1 and index.keys().count() == 2001
+
+
+def test_groups_equal_those_of_a_dictionary(spark):
+    chooser = random.Random(0)
+    texts = ["".join(chooser.choices("aAé \t\n\x0b\xa0", k=n % 6)) for n in range(3000)]
+    rows, groups = list(zip(chooser.sample(range(-9000, 9000), 3001), [*texts, None])), {}
+    for doc_id, text in rows:
+        groups.setdefault(re.sub("[ \t-\r]+", " ", text or ""), []).append(doc_id)
+    assert tuples(mark_exact_duplicates(documents(spark, rows))) == sorted(
+        (doc_id, min(ids), len(ids), doc_id == min(ids), hashlib.sha256(text.encode()).hexdigest())
+        for text, ids in groups.items()
+        for doc_id in ids
+    )
+
+
 def test_false_hits_drop_nothing(spark, monkeypatch):
     # With equal leading bytes all digests share a bucket, a row and a tag, so each one is a hit.
     real = exact_dedup.digest_of
