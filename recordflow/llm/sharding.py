@@ -96,11 +96,15 @@ def row_number_at(shard: Column, slot: Column, rows: int, shards: int, seed: int
 def write_shards(sharded: DataFrame, folder: str, rows_per_part: int = 100_000) -> None:
     """Write Parquet subfolders ``shard=S/part=P``, each one file of consecutive slots in order.
 
-    A shard is written by as many tasks as it has parts.
+    A shard is written by as many tasks as it has parts. If the rows have a column ``part`` of their
+    own it is kept, and the folders' name gets as many ``_`` at its end as make it a new one.
     """
+    part, taken = "part", {name.lower() for name in sharded.columns}
+    while part in taken:
+        part += "_"
     (
-        sharded.withColumn("part", quotient(F.col("slot"), rows_per_part))
-        .repartition("shard", "part")
-        .sortWithinPartitions("shard", "part", "slot")
-        .write.parquet(folder, partitionBy=["shard", "part"])
+        sharded.withColumn(part, quotient(F.col("slot"), rows_per_part))
+        .repartition("shard", part)
+        .sortWithinPartitions("shard", part, "slot")
+        .write.parquet(folder, partitionBy=["shard", part])
     )

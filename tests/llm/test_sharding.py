@@ -1,5 +1,6 @@
 """The Feistel permutation and the shards dealt by it."""
 
+import math
 import re
 import zlib
 from collections import defaultdict
@@ -8,6 +9,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from recordflow.llm import queries
 from recordflow.llm.sharding import FeistelPermutation, row_number_at, shard_documents, write_shards
@@ -65,6 +67,30 @@ def test_written_parts_hold_consecutive_slots(odd_docs, tmp_path):
     assert [part["slot"].to_pylist() for part in parts] == [[0, 1, 2, 3], [4, 5, 6, 7], [8, 9]]
 
 
+def test_a_column_called_part_survives_writing(spark, tmp_path):
+    docs = spark.range(2).selectExpr("id AS doc_id", "if(id = 0, 'intro', 'body') AS Part")
+    write_shards(shard_documents(docs, 1), str(tmp_path / "out"))
+    assert tuples(spark.read.parquet(str(tmp_path / "out")), *docs.columns) == tuples(docs)
+
+
+def test_places_equal_a_feistel_network_in_plain_python(spark):
+    count, seed = 103, 5
+    high = math.isqrt(count - 1) + 1
+    low = math.ceil(count / high)
+
+    def position(number):
+        for key in range(1, 9):
+            (left, right), mask = divmod(number, low), 42
+            for value, width in ((seed, 8), (key, 4), (right, 8)):
+                mask = xxh64_intdigest(value.to_bytes(width, "little"), mask)
+            number = right * high + (left + mask - (mask >> 63 << 64)) % high
+        return number if number < count else position(number)
+
+    sharded = shard_documents(spark.range(count).selectExpr("3 * id AS doc_id"), 4, seed)
+    expected = [(3 * number, *divmod(position(number), 4)) for number in range(count)]
+    assert tuples(sharded, "doc_id", "slot", "shard") == expected
+
+
 def test_no_documents_give_no_slots(no_docs):
     assert shard_documents(no_docs, 8).count() == 0
 
