@@ -32,7 +32,7 @@ from recordflow.session import build_session
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the folder's labelled documents rejects.
 
-    Null and empty texts stay, and repeated rows stay or go together.
+    Null and empty texts stay, repeated rows stay or go together, and a score at the threshold goes.
     """
     model = fit_toxicity_model(read_documents(spark, sf_dir), read_labels(spark, sf_dir))
     return drop_toxic(spread(docs), model)
@@ -55,9 +55,10 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources, and leave out the surplus of those that are larger than the mean.
+    """Interleave the sources, and leave out the surplus of those that dominate the corpus.
 
-    Null is a source like any other, and a repeated row counts each time.
+    Null is a source like any other, and a repeated row counts each time. Blocks that are due
+    together go by source name.
     """
     mixture = tempered_mixture(docs, block_size=MIX_BLOCK_DOCUMENTS)
     return mix_sources(docs, mixture, MIX_BLOCK_DOCUMENTS)
@@ -66,7 +67,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every row into power-of-two sequences of ids. Each bucket keeps the mixture's order.
 
-    A null or empty text is the end id alone, and a repeated row is packed again.
+    A null or empty text is the end id alone, and a repeated row is packed again. Pieces of one
+    length from one row go in the order of its text.
     """
     tokenizer = WordTokenizer(spark, vocabulary_path(WORD_VOCABULARY))
     placed = spread(docs.select("doc_id", "text", stored_order(docs).alias("place")))
