@@ -7,8 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from recordflow.functions.json_canonical import INTEGER_NAME
-from recordflow.functions.json_fields import compact_json
+from recordflow.functions.json_fields import INTEGER_NAME, compact_json
 from recordflow.functions.text import normalize_content, strip_white_space
 
 

@@ -1,269 +1,151 @@
 """Canonical spellings of JSON of any shape.
 
-Spark expressions cannot recurse, and the variant type refuses repeated names and respells long
-numbers. So the walk over one record is a small Arrow UDF.
+A flat record, an object of scalars, is checked by a pattern, read with ``from_json``, sorted and
+written with ``to_json``. For any other record a small Arrow UDF sorts the names at every depth.
+Either way numbers pass through as marked strings, so that they keep their digits until Spark spells
+them. The expressions are SQL text, so that they also serve as SQL functions.
 """
 
 from __future__ import annotations
 
-import json
-import re
-import string
-from collections.abc import Callable, Iterable
-from decimal import Decimal
-from functools import lru_cache, partial
-from itertools import chain, repeat
-from json.encoder import encode_basestring
-from typing import Any
-
-import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
 
-from recordflow.execution import ship_to_executors
-from recordflow.functions.json_fields import STRING_BODY
+from recordflow.functions.json_fields import INTEGER_NAME, MARK, STANDARD_JSON, STRING_BODY
+from recordflow.functions.json_nested import respell_nested
 from recordflow.functions.text import WHITE_SPACE_CHARACTERS
 
-ship_to_executors(__name__)
-
-INTEGER_NAME = "0|[1-9][0-9]*"
 JSON_WHITE_SPACE = " \t\r\n"
 
-_MARK = re.compile(rf"[{JSON_WHITE_SPACE}]*([\[\]{{}}:,]?)[{JSON_WHITE_SPACE}]*")
-
-# ASCII in Unicode collation order, which ignores the other control characters.
-_COLLATED_ASCII = (
-    "\t\n\v\f\r _-,;:!?.'\"()[]{}@*/\\&#%`^+<=>|~$" + string.digits + string.ascii_lowercase
-)
-_LITERALS = {None: "null", True: "true", False: "false"}
-
-
-class _Number(str):
-    """A JSON number, kept as written so that no digit is lost."""
-
-
-def _refuse(constant: str):
-    raise ValueError(f"{constant} is not JSON")
-
-
-def _strict_decoder() -> json.JSONDecoder:
-    """A decoder of standard JSON that leaves numbers as text."""
-    return json.JSONDecoder(parse_int=_Number, parse_float=_Number, parse_constant=_refuse)
-
-
-def _decode(decoder: json.JSONDecoder, text: str, at: int) -> tuple[Any, int]:
-    """The value that starts at ``at``, of any depth, and where it ends."""
-    try:
-        return decoder.raw_decode(text, at)
-    except RecursionError:
-        return _decode_with_stack(decoder, text, at)
-
-
-def _decode_with_stack(decoder: json.JSONDecoder, text: str, at: int) -> tuple[Any, int]:
-    """Open and close the containers here, and leave only names and scalars to the decoder."""
-    containers = [[]]
-    while True:
-        container = containers[-1]
-        if type(container) is dict:
-            if not text.startswith('"', at):
-                raise ValueError("expected a name")
-            name, at = decoder.raw_decode(text, at)
-            at = _after(":", text, at)
-        is_container = text.startswith(("[", "{"), at)
-        if is_container:
-            value, at = [] if text[at] == "[" else {}, _after(text[at], text, at)
-        else:
-            value, at = decoder.raw_decode(text, at)
-        if type(container) is dict:
-            container[name] = value
-        else:
-            container.append(value)
-
-        if is_container:
-            containers.append(value)
-            if not text.startswith(("]", "}"), at):
-                continue
-        while len(containers) > 1 and _MARK.match(text, at)[1] != ",":
-            at = _MARK.match(text, at).start(1)
-            if not text.startswith("]" if type(containers.pop()) is list else "}", at):
-                raise ValueError("expected the end of a container")
-            at += 1
-        if len(containers) == 1:
-            return containers[0][0], at
-        at = _after(",", text, at)
-
-
-def _after(expected: str, text: str, at: int) -> int:
-    """The position after an expected punctuation mark and the white space around it."""
-    mark = _MARK.match(text, at)
-    if mark[1] != expected:
-        raise ValueError(f"expected {expected}")
-    return mark.end()
-
-
-def _write(value, members: Callable, text: Callable, number: Callable) -> bytes:
-    """Spell a value of any depth. Each open container waits on a stack with its remaining items."""
-    parts, waiting, items, closing = [], [], iter([("", value)]), ""
-    while True:
-        for label, item in items:
-            kind = type(item)
-            if kind is str:
-                parts.append(label + encode_basestring(text(item)))
-            elif kind is _Number:
-                parts.append(label + number(item))
-            elif kind is dict:
-                waiting.append((items, closing))
-                parts.append(label + "{")
-                labels, names = members(tuple(item))
-                items, closing = zip(labels, map(item.__getitem__, names)), "}"
-                break
-            elif kind is list:
-                waiting.append((items, closing))
-                parts.append(label + "[")
-                items, closing = zip(chain([""], repeat(",")), item), "]"
-                break
-            else:
-                parts.append(label + _LITERALS[item])
-        else:
-            parts.append(closing)
-            if not waiting:
-                # Half a surrogate pair has no UTF-8 form and stays escaped.
-                return "".join(parts).encode("utf-8", "backslashreplace")
-            items, closing = waiting.pop()
-
-
-def _respell(decoder: json.JSONDecoder, document: str | None, *style: Callable) -> bytes | None:
-    if document is None:
-        return None
-    document = document.strip(JSON_WHITE_SPACE)
-    try:
-        value, end = _decode(decoder, document, 0)
-        return _write(value, *style) if end == len(document) else None
-    except (ValueError, ArithmeticError):
-        return None
-
-
-def _respell_elements(decoder: json.JSONDecoder, array: str, *style: Callable) -> list | None:
-    """Each element of an array as delivered and as respelt, or ``None`` if it is no valid array."""
-    elements = []
-    try:
-        at = _after("[", array, 0)
-        while (mark := _MARK.match(array, at))[1] != "]":
-            start = _after(",", array, at) if elements else at
-            value, at = _decode(decoder, array, start)
-            elements.append((array[start:at], _write(value, *style)))
-    except (ValueError, ArithmeticError):
-        return None
-    return elements if mark.end() == len(array) else None
-
-
-def _labels(names: Iterable[str]) -> list[str]:
-    """What is written before each member's value."""
-    return ["," * bool(at) + encode_basestring(name) + ":" for at, name in enumerate(names)]
-
-
-def _by_code_point(names: Iterable[str]) -> tuple[list[str], list[str]]:
-    return _labels(sorted(names)), sorted(names)
-
-
-def _ascii_collation_key(name: str) -> tuple[list[int], list[bool]]:
-    counted = [character for character in name if character.lower() in _COLLATED_ASCII]
-    return (
-        [_COLLATED_ASCII.index(character.lower()) for character in counted],
-        [character.isupper() for character in counted],
-    )
-
+_GAP = r"[ \t\r\n]*+"
+# Spark would lose half a surrogate pair, so a string with one does not count as flat.
+_CODE = r"u(?![dD][89a-fA-F])\p{XDigit}{4}|u[dD][89abAB]\p{XDigit}{2}\\u[dD][c-fC-F]\p{XDigit}{2}"
+_STRING = rf'"(?:[^"\\\x00-\x1f]++|\\(?:["\\/bfnrt]|{_CODE}))*+"'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+"
+_MEMBER = f"{_STRING}{_GAP}:{_GAP}(?:{_STRING}|{_NUMBER}|true|false|null){_GAP}"
+_FLAT = rf"^{_GAP}\{{{_GAP}(?:{_MEMBER}(?:,{_GAP}{_MEMBER})*+)?\}}{_GAP}\z"
+_UP_TO_A_BARE_VALUE = rf'\G((?:[^"\dtf-]++|"{STRING_BODY}")*+)([^\s,}}]++)'
+_MARKS = f'"{MARK}|{MARK}"'
+_SHORTEST_ALREADY = r"^(?:true|false|0|-?[1-9]\d{0,20}(?:\.\d*[1-9])?)\z"
 
-def _collated_and_lowered(names: Iterable[str], key: Callable) -> tuple[list[str], list[str]]:
-    winners = {name.lower(): name for name in sorted(names, key=key)}
-    integers = [name for name in winners if re.fullmatch(INTEGER_NAME, name)]
-    order = dict.fromkeys([*sorted(integers, key=lambda name: (len(name), name)), *winners])
-    return _labels(order), [winners[name] for name in order]
+_PADDING = f"string(X'{WHITE_SPACE_CHARACTERS.encode().hex()}')"
+_OPTIONS = f"map({', '.join(f'{name!r}, {value!r}' for name, value in STANDARD_JSON.items())})"
 
 
-def _strip(text: str) -> str:
-    return text.strip(WHITE_SPACE_CHARACTERS)
+def canonical_json(text: str) -> Column:
+    """The column as compact JSON with names sorted by code point at every depth, or else null.
 
+    Values keep their case, padding and digits. Of a repeated name the last value wins.
+    """
+    nested = respell_nested(F.expr(_unless_flat(text)), F.expr("string(NULL)"))
+    return F.regexp_replace(F.coalesce(nested, F.expr(_flat_canonical(text))), _MARKS, "")
 
-def _shortest(number: str) -> str:
-    """The number without spare zeros, with an exponent only below 1e-6 and from 1e21 on."""
-    value = Decimal(number)
-    if not value:
-        return "0"
-    notation = "f" if -7 < value.adjusted() < 21 else "e"
-    digits, mark, exponent = format(value, notation).partition("e")
-    return (digits.rstrip("0").rstrip(".") if "." in digits else digits) + mark + exponent
 
+def normalized_json(text: str) -> Column:
+    """The column as compact JSON that is blind to name order, name case and padding, or else null.
 
-@F.arrow_udf(StringType())
-def _canonical(documents: pa.Array) -> pa.Array:
-    decoder, members = _strict_decoder(), lru_cache(4096)(_by_code_point)
-    written = [_respell(decoder, text, members, str, str) for text in documents.to_pylist()]
-    return pa.array(written, pa.string())
+    At every depth strings are trimmed, numbers take their shortest form, and names are sorted in
+    Unicode collation order and then lower-cased, with integer names first. Of names that collide,
+    the later one gives the value.
+    """
+    other = _unless_flat(text)
+    nested = respell_nested(F.expr(other), F.expr(_collated_names(other)))
+    parts = F.split(F.coalesce(nested, F.expr(_flat_normalized(text))), _MARKS)
 
+    def spelt(part: Column, at: Column) -> Column:
+        return F.when(at % 2 == 0, part).otherwise(_shortest(part))
 
-def _normalize_each(respell: Callable, documents: pa.Array, collated_names: pa.Array) -> list:
-    decoder = _strict_decoder()
-    ascii_members = lru_cache(4096)(partial(_collated_and_lowered, key=_ascii_collation_key))
+    return F.array_join(F.transform(parts, spelt), "")
 
-    def normalize(document: str | None, names: list[str] | None):
-        members = ascii_members
-        if names and not "".join(names).isascii():
-            rank = {name: position for position, name in enumerate(names)}
-            members = partial(_collated_and_lowered, key=lambda name: rank.get(name, len(names)))
-        return respell(decoder, document, members, _strip, _shortest)
 
-    return list(map(normalize, documents.to_pylist(), collated_names.to_pylist()))
+def register_sql_functions(spark: SparkSession) -> None:
+    """Make ``canonical_json(text)`` callable from the session's SQL."""
+    spark.udf.register("respell_nested_json", respell_nested)
+    nested = f"respell_nested_json({_unless_flat('document')}, string(NULL))"
+    spark.sql(
+        f"""CREATE OR REPLACE TEMPORARY FUNCTION canonical_json(document string) RETURNS string
+        RETURN regexp_replace(coalesce({nested}, {_flat_canonical("document")}), '{_MARKS}', '')"""
+    )
 
 
-@F.arrow_udf(StringType())
-def _normalized(documents: pa.Array, collated_names: pa.Array) -> pa.Array:
-    return pa.array(_normalize_each(_respell, documents, collated_names), pa.string())
+def _let(value: str, name: str, body: str) -> str:
+    """Passing a value through a one-element array has Spark compute it only once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
 
-@F.arrow_udf(ArrayType(StructType().add("data", StringType()).add("normalized", StringType())))
-def _normalized_elements(arrays: pa.Array, collated_names: pa.Array) -> pa.Array:
-    element = pa.struct({"data": pa.string(), "normalized": pa.string()})
-    return pa.array(_normalize_each(_respell_elements, arrays, collated_names), pa.list_(element))
+def _unless_flat(text: str) -> str:
+    return f"if({text} RLIKE r'{_FLAT}', NULL, {text})"
 
 
-def _collated_names(text: Column | str) -> Column:
-    """The names at every depth in Spark's Unicode collation. Null if all of the text is ASCII."""
-    strings = F.regexp_extract_all(text, F.lit(rf'("{STRING_BODY}")\s*:|"{STRING_BODY}"?'), 1)
-    distinct = F.array_except(strings, F.lit([""]))
-    listed = F.concat(F.lit("["), F.array_join(distinct, ","), F.lit("]"))
-    names = F.from_json(listed, "array<string>").cast("array<string collate UNICODE>")
-    beyond_ascii = (F.octet_length(text) > F.length(text)) | F.contains(text, F.lit("\\u"))
-    return F.when(beyond_ascii, F.sort_array(names).cast("array<string>"))
+def _flat(text: str, members: str) -> str:
+    """A flat record with the ``members`` that are made of its ``entries``, or else null."""
+    marked = f"""regexp_replace({text}, r'{_UP_TO_A_BARE_VALUE}', '$1"{MARK}$2{MARK}"')"""
+    entries = f"map_entries(from_json({marked}, 'map<string, string>', {_OPTIONS}))"
+    last_of_each = """if(size(array_distinct(members.key)) = size(members), members,
+        transform(array_distinct(members.key),
+            name -> element_at(filter(members, member -> member.key = name), -1)))"""
+    written = _let(entries, "entries", _let(members, "members", last_of_each))
+    written = f"to_json(map_from_entries({written}))"
+    escapes = r"regexp_extract_all(written, r'\\u....|\\.|[^\\]++', 0)"
+    lowered = rf"transform({escapes}, part -> if(startswith(part, r'\u'), lower(part), part))"
+    lowered = rf"if(contains(written, r'\u00'), array_join({lowered}, ''), written)"
+    return f"if({text} RLIKE r'{_FLAT}', {_let(written, 'written', lowered)}, NULL)"
 
 
-def canonical_json(text: Column | str) -> Column:
-    """Compact JSON with names sorted by code point at every depth, or null for invalid JSON.
+def _flat_canonical(text: str) -> str:
+    order = "sort_array(transform(entries, (entry, at) -> struct(entry.key, at)))"
+    return _flat(text, f"transform({order}, place -> entries[place.at])")
 
-    Values keep their case, padding and digits. Of a repeated name the last value wins.
-    """
-    return _canonical(text)
 
+def _flat_normalized(text: str) -> str:
+    order = f"sort_array(transform(entries, (entry, at) -> struct({_rank('entry.key')}, at)))"
+    in_order = f"transform({order}, place -> entries[place.at])"
+    member = f"struct(lower(entry.key) AS key, btrim(entry.value, {_PADDING}) AS value)"
+    return _flat(text, f"transform({in_order}, entry -> {member})")
 
-def normalized_json(text: Column | str) -> Column:
-    """Compact JSON that is blind to name order, name case and padding, or null for invalid JSON.
 
-    At every depth strings are trimmed, numbers take their shortest form, and names are sorted in
-    Unicode collation order and then lower-cased, with integer names first. Of names that collide,
-    the later one gives the value.
-    """
-    return _normalized(text, _collated_names(text))
+def _collated_names(text: str) -> str:
+    """The names at every depth in Unicode collation order, as a JSON array."""
+    strings = rf"""regexp_extract_all({text}, r'("{STRING_BODY}")\s*:|"{STRING_BODY}"?', 1)"""
+    listed = f"'[' || array_join(array_except({strings}, array('')), ',') || ']'"
+    names = f"CAST(from_json({listed}, 'array<string>') AS array<string collate UNICODE>)"
+    return f"coalesce(to_json(CAST(sort_array({names}) AS array<string>)), '[]')"
 
 
-def normalized_elements(text: Column | str) -> Column:
-    """Each element of a JSON array as its delivered ``data`` and its ``normalized`` form.
+def _rank(name: str) -> str:
+    """Two struct fields that sort integer names by value, and then the others by collation."""
+    digits = rf"if({name} < ':' AND {name} RLIKE r'^(?:{INTEGER_NAME})\z', length({name}), NULL)"
+    return f"coalesce({digits}, {2**31 - 1}) AS digits, collate({name}, 'UNICODE') AS collated"
 
-    The array is decoded once. Anything but one valid array gives null.
-    """
-    return _normalized_elements(text, _collated_names(text))
 
+def _shortest(bare: Column) -> Column:
+    """A number without spare zeros, and with an exponent only below 1e-6 and from 1e21 on.
 
-def register_sql_functions(spark: SparkSession) -> None:
-    """Make ``canonical_json(text)`` callable from the session's SQL."""
-    spark.udf.register("canonical_json", _canonical)
+    It is spelt from its digits, so its value never changes. A boolean stays as it is, and so does
+    a number whose exponent has more than 36 digits.
+    """
+    zero, point = F.lit("0"), F.lit(".")
+    mantissa = F.regexp_extract(bare, r"[\d.]+", 0)
+    exponent = F.regexp_extract(F.concat(bare, F.lit("e0")), r"[eE]([-+]?\d+)", 1)
+    significant = F.ltrim(F.replace(mantissa, point), zero)
+    decimals = F.length(F.regexp_extract(bare, r"\.(\d+)", 1))
+    power = exponent.try_cast("decimal(36)") + (F.length(significant) - decimals - 1)
+
+    def spell(number: Column) -> Column:
+        def pointed(at: Column) -> Column:
+            fraction = F.rtrim(F.concat(point, F.substr(digits, at + 1)), point)
+            return F.concat(F.rpad(digits, at, zero), fraction)
+
+        digits, power = number["digits"], number["power"]
+        mark = F.when(power < 0, "e").otherwise("e+")
+        unsigned = (
+            F.when(~power.between(-6, 20), F.concat(pointed(F.lit(1)), mark, power.cast("string")))
+            .when(power < 0, F.concat(F.lit("0."), F.repeat(zero, -power.cast("int") - 1), digits))
+            .otherwise(pointed(power.cast("int") + 1))
+        )
+        sign = F.when(bare.startswith("-"), "-").otherwise("")
+        return F.when(digits == "", zero).otherwise(F.concat(sign, unsigned))
+
+    number = F.struct(F.rtrim(significant, zero).alias("digits"), power.alias("power"))
+    spelt = F.when(~bare.rlike(_SHORTEST_ALREADY), F.transform(F.array(number), spell)[0])
+    return F.coalesce(spelt, bare)

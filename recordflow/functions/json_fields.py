@@ -13,13 +13,14 @@ from recordflow.schemas import ddl
 
 # What stands between the quotes of a JSON string.
 STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+INTEGER_NAME = "0|[1-9][0-9]*"
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"} | dict.fromkeys(
+STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"} | dict.fromkeys(
     ("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1)
 )
 
 # Drawn anew by every process, so no data can hold it.
-_MARK = secrets.token_hex(8)
+MARK = secrets.token_hex(8)
 
 # Spark's parser respells these numbers: those with a fraction or an exponent, and minus zero.
 _RESPELT_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][-+]?\d++)?|[eE][-+]?\d++)|-0"
@@ -39,23 +40,23 @@ def _parse_object(
     Spark stops after the first value, so the text is put into an array that must end with a mark.
     Numbers that Spark would respell pass through as marked strings; :func:`_as_written` frees them.
     """
-    marked = F.regexp_replace(text, _UP_TO_THE_NEXT, f'$1"<{_MARK}:$2:{_MARK}>"')
+    marked = F.regexp_replace(text, _UP_TO_THE_NEXT, f'$1"<{MARK}:$2:{MARK}>"')
     protected = F.when(F.regexp_like(text, F.lit(_MAY_HAVE_ONE)), marked)
-    end = F.lit(f",{json.dumps({any_name: _MARK})}]")
+    end = F.lit(f",{json.dumps({any_name: MARK})}]")
     wrapped = F.concat(F.lit("["), F.coalesce(protected, text), end)
 
     def checked(values: Column) -> Column:
-        is_whole = (F.get(values, 1)[any_name] == _MARK) & F.isnotnull(F.get(values, 0))
+        is_whole = (F.get(values, 1)[any_name] == MARK) & F.isnotnull(F.get(values, 0))
         return F.when(is_whole, read(F.get(values, 0)))
 
     # Passing the values through a one-element array has Spark parse the text only once.
-    parsed = F.array(F.from_json(wrapped, f"array<{sql_type}>", _STANDARD_JSON))
+    parsed = F.array(F.from_json(wrapped, f"array<{sql_type}>", STANDARD_JSON))
     return F.transform(parsed, checked)[0]
 
 
 def _as_written(value: Column) -> Column:
-    freed = F.regexp_replace(value, f'"?<{_MARK}:|:{_MARK}>"?', "")
-    return F.when(value.contains(_MARK), freed).otherwise(value)
+    freed = F.regexp_replace(value, f'"?<{MARK}:|:{MARK}>"?', "")
+    return F.when(value.contains(MARK), freed).otherwise(value)
 
 
 def json_fields(text: Column | str, names: Iterable[str]) -> Column:

@@ -5,13 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.execution import materialize
+from recordflow.execution import evaluate_once, materialize, observed
 from recordflow.functions.hashes import fingerprint
-from recordflow.functions.json_canonical import (
-    JSON_WHITE_SPACE,
-    normalized_elements,
-    normalized_json,
-)
+from recordflow.functions.json_canonical import JSON_WHITE_SPACE, normalized_json
 from recordflow.functions.json_fields import STRING_BODY
 from recordflow.operators.grouping import look_up, running_totals
 from recordflow.sources.files import FileSet
@@ -21,6 +17,8 @@ from recordflow.sources.pieces import OVERLONG_RECORD, join_pieces, with_quote_s
 JSON_NAMES = r"[^/]*\.jsonl?"
 
 _NO_ARRAY = "not a valid JSON array"
+# A small array is cut within its row, unless its elements nest deeper than this.
+_ROW_DEPTH = 8
 
 
 def read_json_files(
@@ -32,29 +30,30 @@ def read_json_files(
     array gives nothing. Without ``arrays``, every file is read line by line.
     """
     lines = (files.ending_in(".jsonl") if arrays else files).lines(skip_blank=True)
-    records = _normalized(lines).withColumn("problem", F.lit(None).cast("string"))
+    texts = lines.selectExpr("name", "line_no AS row_number", "line AS data", "false AS in_array")
     if arrays:
-        records = records.union(_array_elements(files.ending_in(".json")))
-    normalized = F.col("normalized")
-    records = materialize(
-        records.select(
-            F.col("name").alias("source_file"),
-            "row_number",
-            F.when(F.lit(not counts_only), F.col("data")).alias("data"),
-            F.when(F.lit(not counts_only), fingerprint(normalized)).alias("row_hash"),
-            F.when(normalized.isNull(), "invalid_json")
-            .when(~normalized.startswith("{"), "not_an_object")
-            .alias("reasons"),
-            "problem",
+        texts = _combined(texts, _array_elements(files.ending_in(".json")))
+    records, found = _judge(texts, counts_only)
+    if found["uncut"]:
+        pieces = records.where("uncut IS NOT NULL").selectExpr(
+            "source_file AS name",
+            "octet_length(uncut) AS size",
+            "0 AS split",
+            "posexplode(split(uncut, ',')) AS (seq, piece)",
         )
-    )
+        records = records.union(_judge(_rejoined_elements(pieces), counts_only)[0])
+    records = records.drop("uncut")
+    sound = records.where("row_number IS NOT NULL").drop("problem")
+    if found["uncut"] or found["spoiling"]:
+        spoiled = records.where("problem IS NOT NULL").select("source_file").distinct()
+        sound = look_up(sound, materialize(spoiled), ["source_file"], "row_number", "left_anti")
+
     summaries = records.groupBy("source_file").agg(
         F.count_if(F.isnull("reasons")).alias("objects"), F.max("problem").alias("problem")
     )
     is_empty_file = F.isnull("objects") & F.col("source_file").endswith(".json") & arrays
     problem = F.when(is_empty_file, _NO_ARRAY).otherwise(F.col("problem"))
     report = files.listing().toDF("source_file").join(summaries, "source_file", "left")
-    sound = records.where("row_number IS NOT NULL").drop("problem")
     return ParsedFiles(
         report=report.select(
             "source_file",
@@ -66,36 +65,77 @@ def read_json_files(
     )
 
 
-def _normalized(records: DataFrame) -> DataFrame:
-    """``(name, row_number, data, normalized)`` for each name, position and text."""
-    return (
-        records.toDF("name", "row_number", "data")
-        .withColumn("data", F.btrim("data", F.lit(JSON_WHITE_SPACE)))
-        .withColumn("normalized", normalized_json("data"))
+def _combined(first: DataFrame, second: DataFrame) -> DataFrame:
+    return first.unionByName(second, allowMissingColumns=True)
+
+
+def _judge(texts: DataFrame, counts_only: bool) -> tuple[DataFrame, dict]:
+    """Store the texts with their fingerprints, or their ``reasons`` and their file's ``problem``.
+
+    Also counts the files that are still ``uncut``, and the elements that are ``spoiling`` an array.
+    """
+    blanks = {name: F.lit(None).cast("string") for name in {"problem", "uncut"} - {*texts.columns}}
+    texts = texts.withColumns(blanks | {"data": F.btrim("data", F.lit(JSON_WHITE_SPACE))})
+    normalized = F.col("normalized")
+    is_spoiling = F.col("in_array") & F.isnotnull("row_number") & normalized.isNull()
+    fault = F.when(F.isnull("data"), OVERLONG_RECORD).otherwise(_NO_ARRAY)
+    records, observation = observed(
+        texts.withColumn("normalized", normalized_json("data")).select(
+            F.col("name").alias("source_file"),
+            "row_number",
+            F.when(F.lit(not counts_only), F.col("data")).alias("data"),
+            F.when(F.lit(not counts_only), fingerprint(normalized)).alias("row_hash"),
+            F.when(normalized.isNull(), "invalid_json")
+            .when(~normalized.startswith("{"), "not_an_object")
+            .alias("reasons"),
+            F.when(is_spoiling, fault).otherwise(F.col("problem")).alias("problem"),
+            "uncut",
+        ),
+        uncut=F.count("uncut"),
+        spoiling=F.expr("count(problem, row_number)"),
     )
+    return materialize(records), observation.get
 
 
 def _array_elements(files: FileSet) -> DataFrame:
-    """The elements of the array files like :func:`_normalized`, and a column ``problem``.
+    """The ``(name, row_number, data)`` of the elements of array files, which may still be invalid.
 
-    A broken file gives one row with its problem and no number. So does an empty array, without a
-    problem. A small file lies in one row, where it is decoded once and judged.
+    Each file also has a row without a number if it has no element, has a ``problem``, or is a small
+    one that the pattern for shallow elements leaves ``uncut``.
     """
+    inside = rf'[^"\[\]{{}}]++|"{STRING_BODY}"'
+    nested = "(?!)"
+    for _ in range(_ROW_DEPTH):
+        nested = rf"[\[{{](?:{inside}|{nested})*+[\]}}]"
+    element = rf'\G,((?:[^"\[\]{{}},]++|"{STRING_BODY}"|{nested})*+)'
+
+    text = F.btrim("text", F.lit(JSON_WHITE_SPACE))
+    is_bracketed = text.startswith("[") & text.endswith("]")
+    inner = F.when(is_bracketed, F.substring(text, 2, F.length(text) - 2))
+    texts = evaluate_once(files.small_texts(), {"text": inner})
+    cut = F.regexp_extract_all(F.concat(F.lit(","), "text"), F.lit(element), 1)
+    is_cut = F.array_join("elements", ",") == F.col("text")
+    is_empty = F.btrim("text", F.lit(JSON_WHITE_SPACE)) == ""
     elements = (
-        files.small_texts()
-        .select("name", normalized_elements("text").alias("elements"))
-        .withColumn("problem", F.when(F.isnull("elements"), _NO_ARRAY))
-        .selectExpr("name", "problem", "posexplode_outer(elements)")
-        .selectExpr("name", "pos + 1L AS row_number", "col.*", "problem")
+        evaluate_once(texts, {"elements": cut})
+        .select(
+            "name",
+            F.when(F.isnull("text"), _NO_ARRAY).alias("problem"),
+            F.when(~is_cut, F.expr("'[' || text || ']'")).alias("uncut"),
+            F.when(is_cut & ~is_empty, F.col("elements")).alias("elements"),
+        )
+        .selectExpr("* EXCEPT (elements)", "posexplode_outer(elements) AS (at, data)")
+        .selectExpr("* EXCEPT (at)", "at + 1L AS row_number", "true AS in_array")
     )
     if not files.has_large_files():
         return elements
-    return elements.unionByName(_large_array_elements(files), allowMissingColumns=True)
+    large = _combined(_rejoined_elements(files.large_pieces(",")), files.large_files().drop("size"))
+    return _combined(elements, large)
 
 
-def _large_array_elements(files: FileSet) -> DataFrame:
-    """Cut large arrays at every comma, then rejoin the pieces between top-level commas."""
-    pieces = materialize(_with_element_ends(files.large_pieces(",")))
+def _rejoined_elements(pieces: DataFrame) -> DataFrame:
+    """From arrays that were cut at every comma, rejoin the pieces between top-level commas."""
+    pieces = materialize(_with_element_ends(pieces))
 
     # Anything but an array could make one element of all its pieces, so it is never rejoined. The
     # size gives away a final comma, which leaves no piece; a byte-order mark takes three bytes.
@@ -119,17 +159,11 @@ def _large_array_elements(files: FileSet) -> DataFrame:
     unbracketed = F.substr(text, opening + 1, F.length(text) - opening - closing)
     is_empty_array = is_first & is_last & text.rlike(rf"^\[[{JSON_WHITE_SPACE}]*\]\z")
     elements = elements.where(~is_empty_array.eqNullSafe(True))
-    elements = materialize(_normalized(elements.select("name", "position", unbracketed)))
-
-    problem = F.when(F.isnull("data"), OVERLONG_RECORD).otherwise(_NO_ARRAY).alias("problem")
-    spoiled = materialize(elements.where("normalized IS NULL").select("name", problem).distinct())
-    verdicts = (
-        files.large_files()
-        .select("name")
-        .join(spoiled.union(broken.select("name", F.lit(_NO_ARRAY))), "name", "left")
+    elements = elements.select("name", "position", unbracketed, F.lit(True))
+    return _combined(
+        elements.toDF("name", "row_number", "data", "in_array"),
+        broken.select("name", F.lit(_NO_ARRAY).alias("problem")),
     )
-    sound = look_up(elements, spoiled, ["name"], "row_number", "left_anti")
-    return sound.unionByName(verdicts, allowMissingColumns=True)
 
 
 def _with_element_ends(pieces: DataFrame) -> DataFrame:
