@@ -1,4 +1,4 @@
-"""Single files, written and read by executors under their exact names.
+"""Single files, written and copied by executors under their exact names.
 
 Spark's writers choose file names themselves and its readers skip some, so these jobs go
 through Arrow's file systems instead.
@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import posixpath
 import re
+import shutil
 import uuid
 from collections.abc import Iterator
 from functools import reduce
@@ -23,10 +24,6 @@ from recordflow.execution import literal_rows, materialize_and_count, ship_to_ex
 
 ship_to_executors(__name__)
 
-_BYTE_ORDER_MARK = "\ufeff".encode()
-_MAX_SPLIT_BYTES = 16 << 20
-_READ_AHEAD_BYTES = 1 << 16
-
 
 def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system of a qualified Hadoop path, and the path within it."""
@@ -73,18 +70,25 @@ def unpack_files(files: DataFrame, folder: str) -> int:
     return written.agg(F.sum("files")).first()[0] or 0
 
 
-def fetch_files(names: DataFrame, folder: str) -> DataFrame:
-    """The ``(name, content)`` of each named file under ``folder``."""
-    folder = paths.qualify(names.sparkSession, folder)
+def copy_files(files: DataFrame, folder: str, target: str) -> None:
+    """Have tasks copy each file ``name`` under ``folder`` to its ``alias`` under ``target``."""
+    folder, target = (paths.qualify(files.sparkSession, path) for path in (folder, target))
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = open_folder(folder)
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (source, root), (destination, new_root) = open_folder(folder), open_folder(target)
         for batch in batches:
-            for name in batch["name"].to_pylist():
-                content = read_file(file_system, f"{root}/{name}")
-                yield pa.record_batch({"name": [name], "content": [content]})
+            for file in batch.to_pylist():
+                path, partial = f"{new_root}/{file['alias']}", f"{new_root}/.{uuid.uuid4().hex}"
+                destination.create_dir(posixpath.dirname(path))
+                with (
+                    source.open_input_stream(f"{root}/{file['name']}", compression=None) as old,
+                    destination.open_output_stream(partial, compression=None) as new,
+                ):
+                    shutil.copyfileobj(old, new)
+                destination.move(partial, path)
+            yield batch
 
-    return names.select("name").mapInArrow(read, "name string, content binary")
+    files.mapInArrow(copy, files.schema).write.mode("overwrite").format("noop").save()
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,49 +118,3 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
         levels.append(entries.where(~is_folder))
         folders = entries.where(is_folder)
     return reduce(DataFrame.union, levels)
-
-
-def fetch_pieces(files: DataFrame, folder: str, separator: str, before: int) -> DataFrame:
-    """``(name, size)`` files cut at a one-byte separator, as ``(name, size, split, piece)``.
-
-    As in Spark's text reader, a split gives the pieces that start in it, a byte-order mark is left
-    out, and nothing follows a final separator. Only splits that begin ``before`` that byte are
-    read.
-    """
-    folder, mark = paths.qualify(files.sparkSession, folder), separator.encode()
-    split_bytes = files.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    split_bytes = min(split_bytes, _MAX_SPLIT_BYTES)
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = open_folder(folder)
-        for split in (row for batch in batches for row in batch.to_pylist()):
-            with file_system.open_input_file(f"{root}/{split['name']}") as file:
-                pieces = _pieces_starting_in(file, split["split"], split_bytes, mark)
-            repeated = {name: pa.repeat(value, len(pieces)) for name, value in split.items()}
-            yield pa.record_batch(repeated | {"piece": pa.array(pieces, pa.binary())})
-
-    starts = F.sequence(F.lit(0), F.least("size", F.lit(before)) - 1, F.lit(split_bytes))
-    splits = files.select("name", "size", F.explode(starts).alias("split"))
-    pieces = splits.repartition(max(splits.count(), 1)).mapInArrow(
-        read, "name string, size bigint, split bigint, piece binary"
-    )
-    return pieces.withColumn("piece", F.col("piece").cast("string"))
-
-
-def _pieces_starting_in(file: pa.NativeFile, start: int, length: int, mark: bytes) -> list[bytes]:
-    """A piece starts after a separator, so the range is read from one byte earlier."""
-    if start:
-        file.seek(start - 1)
-        held = file.read(length)
-    else:
-        held = mark + file.read(length - 1)
-    if mark not in held:
-        return []
-    parts, ended = [held], False
-    while not ended and (ahead := file.read(_READ_AHEAD_BYTES)):
-        rest, ended, _ = ahead.partition(mark)
-        parts.append(rest)
-    _, *pieces = b"".join(parts).split(mark)
-    if not start:
-        pieces[0] = pieces[0].removeprefix(_BYTE_ORDER_MARK)
-    return pieces if ended or pieces[-1] else pieces[:-1]

@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow import paths
-from recordflow.execution import no_rows
+from recordflow.execution import new_intermediate_path, no_rows
 from recordflow.operators.grouping import running_totals
 from recordflow.schemas import Schema
-from recordflow.sources.file_archive import fetch_files, fetch_pieces, list_files
+from recordflow.sources.file_archive import copy_files, list_files
 
 FILE_SIZES: Schema = {"name": "string", "size": "bigint"}
 
@@ -34,7 +34,7 @@ class FileSet:
     """The files under a folder whose relative path, their ``name``, matches a regular expression.
 
     Spark's readers skip empty files and names that begin with ``_`` or ``.``, and misread some
-    other names. A file set has those files too; executors list, read and split them through Arrow.
+    other names. A file set has those files too: tasks copy them to plain names for Spark to read.
     A file's name and size never change what is read from it. A missing folder has no files.
 
     ``only`` restricts the set to names that Spark has listed before, and ``hidden`` to a table of
@@ -116,11 +116,10 @@ class FileSet:
         """
         pieces = no_rows(self.spark, FILE_SIZES | {"split": "bigint", "piece": "string"})
         if self._roots:
-            scanned = self._load("text", "value", lineSep=separator).where(F.col("split") < before)
-            pieces = pieces.union(scanned.where(self._is_member() & self._is_large() & ~_misread()))
-        if self._counts["fetched"]:
-            large = self._fetched().where(self._is_large())
-            pieces = pieces.union(fetch_pieces(large, self.folder, separator, before))
+            pieces = pieces.union(self._load("text", "value", lineSep=separator).where(~_misread()))
+        if self._counts["copied"]:
+            pieces = pieces.union(self._load_copies("text", "value", lineSep=separator))
+        pieces = pieces.where(self._is_member() & self._is_large() & (F.col("split") < before))
         return pieces.withColumn("seq", F.monotonically_increasing_id())
 
     def lines(self, *, skip_blank: bool = False) -> DataFrame:
@@ -145,22 +144,33 @@ class FileSet:
         return self._count_files()
 
     def _count_files(self) -> Row:
-        """How many files are ``large``, and how many must be ``fetched`` through Arrow."""
+        """How many files are ``large``, and how many must be ``copied`` to plain names."""
         files = self._scanned.select(*FILE_SIZES).union(self.hidden_files())
-        fetched = _misread() | F.col("name").rlike(_HIDDEN)
-        counts = F.count_if(self._is_large()).alias("large"), F.count_if(fetched).alias("fetched")
+        copied = _misread() | F.col("name").rlike(_HIDDEN)
+        counts = F.count_if(self._is_large()).alias("large"), F.count_if(copied).alias("copied")
         return files.agg(*counts).first()
 
-    def _fetched(self) -> DataFrame:
-        return self._scanned.where(_misread()).select(*FILE_SIZES).union(self.hidden_files())
+    @cached_property
+    def _copies(self) -> FileSet:
+        """The oddly named files in a scratch folder, under their names in hex, cut into levels."""
+        folder = new_intermediate_path(self.spark)
+        odd = self._scanned.where(_misread()).select(*FILE_SIZES).union(self.hidden_files())
+        alias = F.regexp_replace(F.hex("name"), "(.{200})(?=.)", "$1-/").alias("alias")
+        tasks = min(self._counts["copied"], self.spark.sparkContext.defaultParallelism)
+        copy_files(odd.select("name", alias).repartition(tasks), self.folder, folder)
+        return FileSet(self.spark, folder)
+
+    def _load_copies(self, file_format: str, column: str, **options: str) -> DataFrame:
+        original = F.unhex(F.replace("name", F.lit("-/"))).cast("string")
+        return self._copies._load(file_format, column, **options).withColumn("name", original)
 
     def _contents(self, is_wanted: Column) -> DataFrame:
         contents = self._scanned.where(is_wanted & ~_misread()).select("name", "content")
-        if not self._counts["fetched"]:
+        if not self._counts["copied"]:
             return contents
-        tasks = min(self._counts["fetched"], self.spark.sparkContext.defaultParallelism)
-        others = self._fetched().where(is_wanted).repartition(tasks)
-        return contents.union(fetch_files(others, self.folder))
+        copies = self._load_copies("binaryFile", "content").where(is_wanted & self._is_member())
+        empty = self.hidden_files().where("size = 0").select("name", F.lit(b""))
+        return contents.union(copies.select("name", "content")).union(empty)
 
     def _open(self, roots: list[str]) -> int:
         """Have Spark list the given folder or files, once. Returns how many files it found."""
