@@ -11,7 +11,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.execution import cached, materialize_and_count, no_rows, ship_to_executors
+from recordflow.execution import materialize, materialize_and_count, no_rows, ship_to_executors
 from recordflow.functions.text import tokens
 from recordflow.functions.vectors import from_matrix, to_matrix, unit_rows
 from recordflow.operators.clustering import sum_over_batches
@@ -23,14 +23,12 @@ ship_to_executors(__name__)
 # A word is known by its 64-bit hash.
 WORD_VECTORS: Schema = {"word": "bigint", "common": "boolean", "vector": "array<float>"}
 
-# The vectors of this many words are broadcast. Those of all others are joined.
+# The vectors of this many words are broadcast. Those of all others are joined, to the same effect.
 COMMON_WORDS = 1 << 16
 
 _SPARE_DIRECTIONS = 16
-# How much of a rarer word's vector is a direction of its own.
-_OWN_SHARE = 0.3
-# Spark adds coordinates as whole multiples of this step, so that the order does not matter.
-_GRID = 2.0**-24
+# Directions this much weaker than the strongest are rounding errors.
+_NEGLIGIBLE = 1e-7
 
 
 @dataclass(frozen=True)
@@ -74,65 +72,84 @@ def fit_word_vectors(
 ) -> DataFrame:
     """Learn a vector for every word of ``text`` by latent semantic analysis.
 
-    The leading singular directions of the idf-weighted matrix of texts by ``common_words`` are
-    found by randomised subspace iteration (Halko, Martinsson and Tropp, 2011). Each pass reads
-    every text once. All other words are then folded in: each lies near the mean of the texts that
-    hold it.
+    The leading singular directions of the idf-weighted matrix of texts by words are found by
+    randomised subspace iteration (Halko, Martinsson and Tropp, 2011). All words take part alike.
+    The directions are a table with one row per word, and each pass reads every text once.
     """
-    spark = corpus.sparkSession
-    with cached(corpus.select(_words("text").alias("words"))) as texts:
-        counts, vocabulary = materialize_and_count(
-            texts.select(F.explode("words").alias("word")).groupBy("word").count()
-        )
-        if not vocabulary:
-            return no_rows(spark, WORD_VECTORS)
-        common = counts.orderBy(F.desc("count"), "word").limit(common_words)
-        common = common.toArrow().sort_by("word")
-        known, text_count = common["word"].to_numpy(), texts.count()
-        idf = np.log1p(text_count / common["count"].to_numpy())
-        basis = np.random.default_rng(0).normal(size=(len(known), dimension + _SPARE_DIRECTIONS))
-        for _ in range(passes):
-            image = _covariance_times(texts, known, idf, basis)
-            basis, strengths, _ = np.linalg.svd(image, full_matrices=False)
-    vectors = np.zeros((len(known), dimension))
-    leading = (basis * np.sqrt(strengths / strengths[0]))[:, :dimension]
-    vectors[:, : leading.shape[1]] = idf[:, None] * leading
-    model = {"word": known, "common": np.ones(len(known), bool), "vector": from_matrix(vectors)}
-    model = spark.createDataFrame(pa.table(model), ddl(WORD_VECTORS))
-    return model if vocabulary == len(known) else model.union(_fold_in(texts, known, vectors))
+    texts, text_count = materialize_and_count(
+        corpus.select(F.monotonically_increasing_id().alias("row"), _words("text").alias("words"))
+    )
+    counts, vocabulary = materialize_and_count(
+        texts.select(F.explode("words").alias("word")).groupBy("word").count()
+    )
+    if not vocabulary:
+        return no_rows(corpus.sparkSession, WORD_VECTORS)
+    width = dimension + _SPARE_DIRECTIONS
+
+    @F.arrow_udf("array<double>")
+    def drawn(words: pa.Array) -> pa.Array:
+        return _as_lists(_hashed_directions(words.to_numpy(), width))
+
+    rank = F.struct((-F.col("count")).alias("rarity"), "word")
+    last_common = counts.orderBy(rank).limit(common_words).agg(F.max(rank)).scalar()
+    idf = F.log1p(text_count / F.col("count")).alias("idf")
+    weighted = materialize(counts.select("word", (rank <= last_common).alias("common"), idf))
+    image, turn = weighted.withColumn("vector", drawn("word")), np.eye(width)
+    for _ in range(passes):
+        product = _covariance_times(texts, _WordTable(image, vocabulary > common_words), turn)
+        image = materialize(product.join(weighted, "word"))
+        turn, strengths = _orthonormal_turn(image, width)
+    leading = (turn * np.sqrt(strengths / strengths[0]))[:, :dimension]
+
+    @F.arrow_udf("array<float>")
+    def finished(vectors: pa.Array, weights: pa.Array) -> pa.Array:
+        return from_matrix(weights.to_numpy()[:, None] * (to_matrix(vectors) @ leading))
+
+    return image.select("word", "common", finished("vector", "idf").alias("vector"))
 
 
 def word_vector_encoder(name: str, word_vectors: DataFrame) -> Encoder:
     """An encoder that sums a text's word vectors to unit length. Null if it knows no word."""
-    common, others = word_vectors.where("common"), word_vectors.where("NOT common")
-    model = common.toArrow().sort_by("word")
-    if not len(model):
+    dimension, has_rare = word_vectors.selectExpr("max(size(vector))", "any(NOT common)").first()
+    if not dimension:
         return column_encoder(name, 0, lambda text: F.lit(None).cast("array<float>"))
-    context, dimension = word_vectors.sparkSession.sparkContext, len(model["vector"][0])
-    shared = context.broadcast((model["word"].to_numpy(), to_matrix(model["vector"])))
+    table = _WordTable(word_vectors.withColumn("idf", F.lit(1.0)), has_rare)
+    common = table.common
 
     @F.arrow_udf("array<float>")
-    def encode(texts: pa.Array, joined: pa.Array) -> pa.Array:
-        sums = _sum_of_known(texts, shared)
-        has_others = joined.is_valid().to_numpy(zero_copy_only=False)
-        sums[has_others] += joined.flatten().to_numpy().reshape(-1, dimension)
+    def encode(texts: pa.Array, rare: pa.Array) -> pa.Array:
+        row, place, _, _, vectors = _known_occurrences(texts, rare, common)
+        sums = _sparse_product(row, place, np.ones(len(row)), vectors, len(texts))
         return from_matrix(unit_rows(sums), null=~sums.any(axis=1))
 
     def embed(rows: DataFrame, text: str, row_id: str) -> DataFrame:
-        rarer = rows.select(row_id, F.explode(_words(text)).alias("word")).join(
-            F.broadcast(common.select("word")), "word", "left_anti"
-        )
-        found = look_up(rarer, others, ["word"], row_id, "inner")
-        sums = found.groupBy(row_id).agg(_vector_sum("vector", dimension).alias("_joined"))
-        vector = encode(_words(text), "_joined")
-        return rows.join(sums, row_id, "left").withColumn("embedding", vector).drop("_joined")
-
-    if others.isEmpty():
-        nothing = F.lit(None).cast("array<double>")
-        return column_encoder(name, dimension, lambda text: encode(_words(text), nothing))
+        rows = table.with_rare(rows, _words(text), row_id)
+        return rows.withColumn("embedding", encode(_words(text), "_rare")).drop("_rare")
+
     return Encoder(name, dimension, embed)
 
 
+class _WordTable:
+    """The ``idf`` and ``vector`` of each word: broadcast if it is ``common``, and else joined."""
+
+    def __init__(self, table: DataFrame, has_rare: bool):
+        common = table.where("common").toArrow().sort_by("word")
+        arrays = common["word"].to_numpy(), common["idf"].to_numpy(), to_matrix(common["vector"])
+        self.common = table.sparkSession.sparkContext.broadcast(arrays)
+        self._table, self._has_rare = table, has_rare
+
+    def with_rare(self, rows: DataFrame, words: Column, row_id: str) -> DataFrame:
+        """Add the entries of each row's other ``words`` as the array ``_rare``."""
+        if not self._has_rare:
+            return rows.withColumn("_rare", F.expr("CAST(NULL AS array<int>)"))
+        others = rows.select(row_id, F.explode(words).alias("word")).join(
+            F.broadcast(self._table.where("common").select("word")), "word", "left_anti"
+        )
+        found = look_up(others, self._table.where("NOT common"), ["word"], row_id, "inner")
+        entries = F.sort_array(F.collect_list(F.struct("word", "idf", "vector")))
+        return rows.join(found.groupBy(row_id).agg(entries.alias("_rare")), row_id, "left")
+
+
 def _hashed_directions(words: np.ndarray, dimension: int) -> np.ndarray:
     """For each word, numbers from -1 to 1 that SplitMix64 draws with the word's hash as seed."""
     steps = np.arange(1, dimension + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
@@ -142,33 +159,9 @@ def _hashed_directions(words: np.ndarray, dimension: int) -> np.ndarray:
     return state.view(np.int64) / 2**63
 
 
-def _fold_in(texts: DataFrame, known: np.ndarray, vectors: np.ndarray) -> DataFrame:
-    """Vectors of typical length for the other words. A hashed part keeps any two apart."""
-    shared = texts.sparkSession.sparkContext.broadcast((known, vectors))
-    dimension = vectors.shape[1]
-
-    def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            row, word = _occurrences(batch["words"])
-            is_other = ~np.isin(word, shared.value[0])
-            units = unit_rows(_sum_of_known(batch["words"], shared))[row[is_other]]
-            yield pa.record_batch({"word": word[is_other], "context": from_matrix(units)})
-
-    def coordinate(total: Column, at: Column) -> Column:
-        own = F.xxhash64("word", at) / 2.0**63 * (3 / dimension) ** 0.5
-        length = float(np.linalg.norm(vectors, axis=1).mean())
-        return (length * (total / F.col("texts") + _OWN_SHARE * own)).cast("float")
-
-    return (
-        texts.mapInArrow(contexts, "word bigint, context array<float>")
-        .groupBy("word")
-        .agg(F.count("*").alias("texts"), _vector_sum("context", dimension).alias("context"))
-        .select("word", F.lit(False), F.transform("context", coordinate))
-    )
-
-
-def _vector_sum(vector: str, dimension: int) -> Column:
-    return F.array(*(F.sum(F.rint(F.col(vector)[at] / _GRID)) * _GRID for at in range(dimension)))
+def _as_lists(matrix: np.ndarray) -> pa.Array:
+    starts = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(starts, matrix.ravel())
 
 
 def _words(text: Column | str) -> Column:
@@ -181,18 +174,20 @@ def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return texts.value_parent_indices().to_numpy(), texts.flatten().to_numpy()
 
 
-def _known_occurrences(texts: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Those of the sorted ``known`` words, each word given by its place among them."""
+def _known_occurrences(texts: pa.Array, rare: pa.Array, common: Broadcast) -> list[np.ndarray]:
+    """The row and place of each known word, and the word, idf and vector at each place."""
+    known, idf, vectors = common.value
     row, word = _occurrences(texts)
     place = np.searchsorted(known, word).clip(max=len(known) - 1)
-    is_known = known[place] == word
-    return row[is_known], place[is_known]
-
-
-def _sum_of_known(texts: pa.Array, shared: Broadcast) -> np.ndarray:
-    known, vectors = shared.value
-    row, place = _known_occurrences(texts, known)
-    return _sparse_product(row, place, np.ones(len(row)), vectors, len(texts))
+    is_common = known[place] == word
+    used, place = np.unique(place[is_common], return_inverse=True)
+    found = [row[is_common], place, known[used], idf[used], vectors[used]]
+    if not len(entries := rare.flatten()):
+        return found
+    word, idf, vectors = entries.flatten()
+    word, first, place = np.unique(word, return_index=True, return_inverse=True)
+    joined = [rare.value_parent_indices(), place + len(used), word, idf.take(first)]
+    return list(map(np.concatenate, zip(found, [*joined, to_matrix(vectors.take(first))])))
 
 
 def _sparse_product(
@@ -203,17 +198,40 @@ def _sparse_product(
     return np.column_stack(parts).astype(np.float64)
 
 
-def _covariance_times(texts: DataFrame, known: np.ndarray, idf: np.ndarray, basis: np.ndarray):
-    """``X' X basis``, where the rows of ``X`` are the texts' idf weights scaled to unit length."""
-    shared = texts.sparkSession.sparkContext.broadcast((known, idf, basis))
+def _covariance_times(texts: DataFrame, table: _WordTable, turn: np.ndarray) -> DataFrame:
+    """``X' X vectors turn``, where the rows of ``X`` are the texts' idf weights at unit length.
 
-    def summand(batch: pa.RecordBatch) -> np.ndarray:
-        words, weights, directions = shared.value
-        row, word = _known_occurrences(batch["words"], words)
-        weight = weights[word] / np.sqrt(np.bincount(row, weights[word] ** 2))[row]
-        projected = _sparse_product(row, word, weight, directions, len(batch))
-        return _sparse_product(word, row, weight, projected, len(words))
+    A task adds up what it has for each common word before any of it is shuffled.
+    """
+    common = table.common
 
-    image = sum_over_batches(texts, summand, basis.shape)
-    shared.unpersist()
-    return image
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, totals = common.value[0], np.zeros_like(common.value[2])
+        for batch in batches:
+            row, place, word, idf, vectors = _known_occurrences(*batch.columns, common)
+            weight = idf[place] / np.sqrt(np.bincount(row, idf[place] ** 2))[row]
+            projected = _sparse_product(row, place, weight, vectors, len(batch)) @ turn
+            sums = _sparse_product(place, row, weight, projected, len(word))
+            is_common = np.isin(word, known)
+            totals[np.searchsorted(known, word[is_common])] += sums[is_common]
+            yield pa.record_batch({"word": word[~is_common], "part": _as_lists(sums[~is_common])})
+        seen = totals.any(axis=1)
+        yield pa.record_batch({"word": known[seen], "part": _as_lists(totals[seen])})
+
+    texts = table.with_rare(texts, F.col("words"), "row").select("words", "_rare")
+    total = ", ".join(f"sum(part[{axis}])" for axis in range(len(turn)))
+    parts = texts.mapInArrow(multiply, "word bigint, part array<double>")
+    return parts.groupBy("word").agg(F.expr(f"array({total}) AS vector"))
+
+
+def _orthonormal_turn(image: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """What turns the columns of ``vector`` into their singular directions, and their strengths."""
+
+    def gram(batch: pa.RecordBatch) -> np.ndarray:
+        vectors = to_matrix(batch["vector"])
+        return vectors.T @ vectors
+
+    axes, squares, _ = np.linalg.svd(sum_over_batches(image.select("vector"), gram, (width, width)))
+    strengths, signs = np.sqrt(squares), np.where(axes.sum(axis=0) < 0, -1, 1)
+    lengths = np.where(strengths > _NEGLIGIBLE * strengths[0], strengths, np.inf)
+    return axes * signs / lengths, strengths

@@ -150,6 +150,21 @@ def test_a_fitted_encoder_keeps_apart_more_words_than_it_broadcasts(spark, wareh
     assert vectors.agg(F.count_distinct("embedding")).first()[0] == size
 
 
+def test_topics_of_only_rare_words_cluster_and_the_split_changes_nothing(spark):
+    random = np.random.default_rng(3)
+    texts = [" ".join(f"c{n}" for n in random.integers(300, size=6)) for _ in range(3000)]
+    texts += [" ".join(f"t{at % 5}w{n}" for n in random.integers(25, size=4)) for at in range(150)]
+    corpus = frame(spark, {"emb_id": "bigint", "text": "string"}, enumerate(texts))
+    similarities = []
+    for common_words in (300, 1000):
+        model = materialize(encoders.fit_word_vectors(corpus, 64, 3, common_words))
+        embedded = encoders.word_vector_encoder("fitted", model).embed(corpus, "text", "emb_id")
+        vectors = np.array([row[1] for row in tuples(embedded, "emb_id", "embedding")[3000:]])
+        similarities.append(vectors @ vectors.T - np.eye(150))
+    np.testing.assert_allclose(*similarities, atol=1e-5)
+    assert (similarities[0].argmax(axis=1) % 5 == np.arange(150) % 5).all()
+
+
 def test_every_request_with_words_is_reembedded_at_unit_length(spark, data_dir):
     vectors = dict(tuples(search.text_encoder_fit(spark, data_dir)))
     assert {emb_id: vector is not None for emb_id, vector in vectors.items()} == {
