@@ -14,6 +14,7 @@ such that any two that can match share one, and a tile is compared with matrix p
 5. A region that is still too large is cut into shards, and two shards make a tile, unless both
    hold followers. So a crowd of near copies costs linear time. Rows that no pivot can part must
    all be compared, but their shards grow with the region, so that each row is sent to few tiles.
+   Within a large tile, a bound from a prefix of each vector spares nearly all full comparisons.
 """
 
 from __future__ import annotations
@@ -35,12 +36,15 @@ from recordflow.functions.vectors import cosine_similarity, cosines, is_usable,
 from recordflow.operators.clustering import seed_centroids
 from recordflow.operators.graph import lowest_connected
 from recordflow.operators.grouping import look_up, rows_sharing_key
+from recordflow.operators.prefix_bounds import bounding_prefixes
 
 ship_to_executors(__name__)
 
 # Rows and cosines per matrix product, which bound the memory of a task.
 _BAND_ROWS = 256
 _BAND_COSINES = 1 << 23
+# From this many comparisons a row on, it pays to shorten the vectors first.
+_BOUNDED_COMPARISONS = 1024
 # Pivots are chosen from this many vectors. The choice affects the work, never the result.
 _PIVOT_SEEDS = 4096
 _PIVOT_COUNTS = (1, 4, 16, 64, 256)
@@ -294,17 +298,20 @@ def _bands(tiles: pa.RecordBatch, rule: NearRule) -> Iterator[tuple[np.ndarray,
     Yields the numbers of some rows, those of their candidates, their cosines and which match.
     """
     vectors = to_matrix(tiles["embedding"])
-    units = unit_rows(vectors).astype(np.float32)
     tile = tiles["tile"].dictionary_encode().indices.to_numpy().astype(np.int64)
     moment = (tile << 32) + tiles["day"].to_numpy()
     window_start = np.searchsorted(moment, moment - rule.days)
+    units, threshold = unit_rows(vectors), rule.min_cos - _SLACK * rule.dimension
+    if (np.arange(len(tiles)) - window_start).mean() > _BOUNDED_COMPARISONS:
+        units = bounding_prefixes(units, threshold, _BAND_ROWS)
+    units = units.astype(np.float32)
     band_rows = max(min(_BAND_ROWS, _BAND_COSINES // len(tiles)), 1)
     for first in range(0, len(tiles), band_rows):
         end = min(first + band_rows, len(tiles))
         rows, candidates = np.arange(first, end), np.arange(window_start[first], end)
         # Single precision picks out the few candidates that come close to any of the rows.
         rough = units[first:end] @ units[window_start[first] : end].T
-        candidates = candidates[rough.max(axis=0) > rule.min_cos - _SLACK * rule.dimension]
+        candidates = candidates[rough.max(axis=0) > threshold]
         cos = cosines(vectors[first:end], vectors[candidates])
         in_window = (candidates >= window_start[first:end, None]) & (candidates < rows[:, None])
         yield rows, candidates, cos, in_window & (cos > rule.min_cos)

@@ -12,6 +12,7 @@ import pytest
 from recordflow import schemas
 from recordflow.operators import duplicates, fuzzy_keys, near_duplicates
 from recordflow.operators.near_duplicates import NearRule, earliest_matches, match_links
+from recordflow.operators.prefix_bounds import bounding_prefixes
 from recordflow.plans.corpus import search_table
 from recordflow.streaming.corpus import mark_new_near_duplicates, near_marks
 from tests.plain_python import components, edit_distance
@@ -218,3 +219,22 @@ def test_id_repairs_equal_brute_force(spark):
         expected.append((text, ids.count(text), len(close), close[0] if len(close) == 1 else None))
     requests = frame(spark, {"case_id": "string"}, zip([*ids, None]))
     assert tuples(fuzzy_keys.repair_candidates(requests, "R-###")) == expected
+
+
+def test_prefix_bounds_lose_no_match_in_a_cloud_and_spare_most_comparisons(spark):
+    noise = np.random.default_rng(5)
+    cloud = noise.normal(size=64) + 0.35 * noise.normal(size=(5000, 64))
+    cloud[-200:] = cloud[:200] + noise.uniform(0.15, 0.3, (200, 1)) * noise.normal(size=(200, 64))
+    cloud = cloud.astype(np.float32).astype(float)
+    units = cloud / np.linalg.norm(cloud, axis=1, keepdims=True)
+    cos, prefixes = units @ units.T, bounding_prefixes(units, 0.98, 256)
+    bounds = prefixes @ prefixes.T
+    assert (bounds >= cos - 1e-9).all() and prefixes.shape[1] <= 41
+    assert np.triu(bounds > 0.98, 1).sum() < 5000**2 / 2 / 1000
+
+    matches = np.triu(cos > 0.98, 1)
+    expected = [(later, matches[:, later].argmax()) for later in np.flatnonzero(matches.any(0))]
+    rows = [(emb_id, "1 BUSY ST", DAYS[0], vector) for emb_id, vector in enumerate(cloud.tolist())]
+    requests = frame(spark, PLACED | {"embedding": "array<float>"}, rows)
+    marks = earliest_matches(requests, NearRule(64))
+    assert tuples(marks, "emb_id", "duplicate_of") == expected and 20 < len(expected) < 180
