@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from recordflow.execution import cached, concurrently
 from recordflow.operators import quality, staging
-from recordflow.operators.grouping import ordered_slices
+from recordflow.operators.grouping import first_per_key, ordered_slices
 from recordflow.operators.keys import absent_from, fetch_chosen, with_surrogate_keys
 from recordflow.plans.dimensions import seed_dimensions
 from recordflow.plans.key_index import first_of_new_keys
@@ -28,6 +28,7 @@ from recordflow.sources.files import FileSet
 from recordflow.sources.json_files import JSON_NAMES, read_json_files
 from recordflow.sources.minutes_files import read_minutes_files
 from recordflow.sources.parsed import ParsedFiles
+from recordflow.sources.tables import Table
 
 _FILE_NAMES = {"csv": CSV_NAMES, "json": JSON_NAMES, "json_lines": JSON_NAMES, "minutes": "(?s).*"}
 
@@ -202,19 +203,29 @@ def insert_versions(run: Run, spec: DatasetSpec, rows: DataFrame, tag: str = "")
     """Insert the contents that staging lacks, each from its earliest delivery."""
     table = run.warehouse.staging(spec)
     rows = staging.with_row_hash(rows, spec)
-    chosen = first_of_new_keys(rows, table, staging.LANDING_ORDER)
-    return table.append(run.stamp(fetch_chosen(rows, chosen)), tag)["rows"]
+    return table.append(run.stamp(_new_rows(rows, table)), tag)["rows"]
 
 
 def insert_facts(run: Run, spec: DatasetSpec, rows: DataFrame) -> int:
     """Insert the business keys that core lacks, each from its earliest version."""
     table = run.warehouse.core(spec)
-    stored = table.read()
     versions = staging.with_core_key(rows.select(*spec.fields, *staging.LANDING_ORDER), spec)
-    chosen = first_of_new_keys(versions, table, staging.LANDING_ORDER)
-    if spec.surrogate_key:
-        chosen = with_surrogate_keys(chosen, stored, spec.surrogate_key, table.key)
-    return table.append(run.stamp(fetch_chosen(versions, chosen), source="staging"))["rows"]
+    new = _new_rows(versions, table, spec.surrogate_key)
+    return table.append(run.stamp(new, source="staging"))["rows"]
+
+
+def _new_rows(rows: DataFrame, table: Table, surrogate_key: str | None = None) -> DataFrame:
+    """The earliest row of each key that the table lacks, numbered if it has a surrogate key.
+
+    Rows are chosen by their keys alone, and only then fetched. For an empty table all keys are new,
+    so there one shuffle of whole rows does both.
+    """
+    if not table.count() and not surrogate_key:
+        return first_per_key(rows, table.key, staging.LANDING_ORDER)
+    chosen = first_of_new_keys(rows, table, staging.LANDING_ORDER)
+    if surrogate_key:
+        chosen = with_surrogate_keys(chosen, table.read(), surrogate_key, table.key)
+    return fetch_chosen(rows, chosen)
 
 
 def _read_files(spec: DatasetSpec, files: FileSet, counts_only: bool) -> ParsedFiles:

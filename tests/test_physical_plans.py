@@ -88,10 +88,13 @@ def test_no_records_are_exchanged_by_their_file_alone(spark, tmp_path, exchanges
     assert keys and all(own - {"name", "source_file"} for own in keys)
 
 
-def test_rows_are_chosen_without_their_payload(spark, warehouse, exchanges):
+def test_a_first_load_shuffles_once_and_later_ones_choose_by_key(spark, warehouse, exchanges):
     landing = landed(spark, ("a", at(1), [{"service_request_id": "1", "description": "lamp"}]))
     documents = frame(spark, {"name": "string", "content": "binary"}, [("a", b"minutes")])
     with warehouse.run() as run:
+        layers.load_landed(run, REQUESTS, landing)
+        assert [keys for keys, _ in exchanges] == [{"row_hash"}, {"key_kind", "case_id"}]
+        exchanges.clear()
         for _ in range(2):
             layers.load_landed(run, REQUESTS, landing)
             embed_requests(run, warehouse.core(REQUESTS).read(), hashing_encoder(2))
