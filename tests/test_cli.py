@@ -86,3 +86,15 @@ def test_queries_are_listed_and_run(spark, data_dir, tmp_path, capsys):
     assert "constraint_report: Count the rows" in capsys.readouterr().out
     assert main(["query", "constraint_report", data_dir, "--output", str(tmp_path / "out")]) == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() == 9
+
+
+def test_refresh_reorganise_and_open_a_case(folders, capsys):
+    warehouse, drop = folders
+    assert main(["index-keys", warehouse, "requests", "--buckets", "2"]) == 0
+    assert main(["refresh", warehouse, drop, "--buckets", "2"]) == 0
+    assert main(["reorganise", warehouse, "--max-list-size", "1"]) == 0
+    for command in (["search", "pipe", "--bm25", "--top", "1"], ["cases", "SR-pipe"]):
+        assert main([command[0], warehouse, *command[1:]]) == 0
+        shown = capsys.readouterr().out
+        assert "Broken pipe" in shown and "SR-lamp" not in shown
+    assert main(["cases", warehouse, "1", "--hits"]) == 0 and "SR-lamp" in capsys.readouterr().out
