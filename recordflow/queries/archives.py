@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,13 +11,13 @@ from recordflow.execution import concurrently, spread
 from recordflow.functions import json_canonical
 from recordflow.functions.values import utc_date
 from recordflow.operators import landing
-from recordflow.operators.grouping import distinct_rows, ordered_slices
+from recordflow.operators.grouping import distinct_rows, lower_median, ordered_slices
 from recordflow.plans import layers, merges
 from recordflow.queries.workspace import REPLAY_BATCHES, new_warehouse
 from recordflow.registry import DATASETS, REQUESTS, DatasetSpec
 from recordflow.sources.inputs import Inputs
 from recordflow.streaming.facts import count_new_requests, request_counts
-from recordflow.streaming.landing import CursorPoller
+from recordflow.streaming.landing import CursorPoller, follow_archive
 
 _ARCHIVE_ROW = ("dataset", "source_file", "row_number", "ingested_at")
 
@@ -156,6 +156,22 @@ def requests_cursor_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def requests_offset_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the archive's requests as a stream, in two runs, and count what lands per year."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = new_warehouse(inputs, "offsets")
+    times = inputs["archive_landing"].where("dataset = 'requests'")
+    times = times.select(F.unix_micros("ingested_at").alias("micros"))
+    for micros in (lower_median(times, "micros"), times.agg(F.max("micros")).first()[0]):
+        if micros is not None:
+            until = datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=micros)
+            follow_archive(warehouse, REQUESTS, f"{data_dir}/archive_landing.parquet", until)
+    years = warehouse.landing(REQUESTS).read().groupBy(F.year(utc_date("ingested_at")))
+    return years.agg(F.count("*"), F.count_distinct("source_file"), F.max("ingested_at")).toDF(
+        "landing_year", "landed_rows", "source_files", "last_seen"
+    )
+
+
 def _distinct_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Inputs(spark, data_dir)["archive_landing"]
     return spread(distinct_rows(archive, _ARCHIVE_ROW), *_ARCHIVE_ROW, scan=archive)

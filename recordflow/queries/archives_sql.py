@@ -148,3 +148,9 @@ FROM (SELECT DISTINCT *, {as_utc("ingested_at")} AS arrived
       FROM archive_landing WHERE dataset = 'requests')
 GROUP BY year(arrived)
 """
+
+REQUESTS_LANDED_PER_YEAR = f"""
+SELECT year({as_utc("ingested_at")})::INT AS landing_year, count(*) AS landed_rows,
+       count(DISTINCT source_file) AS source_files, max({as_utc("ingested_at")}) AS last_seen
+FROM (SELECT DISTINCT * FROM archive_landing WHERE dataset = 'requests') GROUP BY ALL
+"""

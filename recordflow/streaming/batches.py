@@ -11,22 +11,31 @@ from recordflow.plans.warehouse import Run, Warehouse
 
 
 def process_available(
-    warehouse: Warehouse, job: str, stream: DataFrame, apply: Callable[[Run, DataFrame, str], None]
+    warehouse: Warehouse,
+    job: str,
+    stream: DataFrame,
+    apply: Callable[[Run, DataFrame, str], None],
+    *,
+    self_limiting: bool = False,
 ) -> None:
     """Apply every batch that ``job`` has not finished yet, then stop.
 
     ``apply`` gets a run, the batch and a tag. Spark repeats a batch that was cut short under the
-    same tag, so tagged writes happen exactly once.
+    same tag, so tagged writes happen exactly once. A source written in Python cannot be told to
+    end at what is available now, and must be ``self_limiting``: its offset stops by itself.
     """
 
     def apply_batch(batch: DataFrame, number: int) -> None:
         with scratch_scope(warehouse.spark), warehouse.run() as run:
             apply(run, batch, f"{job}-{number}")
 
-    query = (
-        stream.writeStream.foreachBatch(apply_batch)
-        .option("checkpointLocation", warehouse.progress_folder(job))
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    writer = stream.writeStream.foreachBatch(apply_batch)
+    writer = writer.option("checkpointLocation", warehouse.progress_folder(job))
+    if not self_limiting:
+        writer.trigger(availableNow=True).start().awaitTermination()
+        return
+    query = writer.start()
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()

@@ -1,7 +1,9 @@
-"""Land only what has arrived since the last run, from a drop folder or a polled source."""
+"""Land only what has arrived since the last run, from a drop folder, an archive or a query."""
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from recordflow.operators.landing import with_fingerprints
 from recordflow.plans import layers
 from recordflow.plans.warehouse import Run, Warehouse
 from recordflow.registry import DatasetSpec
+from recordflow.sources.archive_stream import read_archive_stream
 from recordflow.sources.files import FILE_SIZES
 from recordflow.streaming.batches import process_available
 
@@ -68,6 +71,29 @@ def _take_unreported_files(warehouse: Warehouse, spec: DatasetSpec, drop_folder:
             layers.land_files(run, spec, files, dry_run=False, tag=tag)
 
 
+def follow_archive(warehouse: Warehouse, spec: DatasetSpec, archive: str, until: datetime) -> None:
+    """Land the dataset's records that have entered a Parquet archive by ``until``, each once.
+
+    Spark's offsets say how far the job has come, and a batch that was cut short is repeated with
+    the same ones. Identical rows land once. An ``until`` that goes back changes nothing.
+    """
+    job, landing = f"follow-{spec.name}", warehouse.landing(spec)
+    micros = (until - datetime(1970, 1, 1, tzinfo=timezone.utc)) // timedelta(microseconds=1)
+
+    def land(run: Run, batch: DataFrame, tag: str) -> None:
+        written = landing.append(with_fingerprints(batch.distinct()), tag)["rows"]
+        run.log(spec.name, "landing", rows_inserted=written, rows_total=landing.count())
+
+    # Spark would take an earlier offset for a new one, so each call leaves a mark of its time.
+    marks = warehouse.progress_folder(f"{job}-until")
+    asked = paths.glob(warehouse.spark, f"{paths.escape_glob(marks)}/*")
+    asked = [int(path.rpartition("/")[2]) for path in asked]
+    if micros not in asked:
+        paths.touch(warehouse.spark, f"{marks}/{micros}")
+    stream = read_archive_stream(warehouse.spark, archive, spec.name, max([micros, *asked]))
+    process_available(warehouse, job, stream, land, self_limiting=True)
+
+
 class CursorPoller:
     """Lands the rows of a growing source that are later than a stored last-seen cursor.
 

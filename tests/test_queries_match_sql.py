@@ -34,6 +34,7 @@ EXPECTED = {
     evictions.evictions_stream_core: evictions_sql.NEW_FACTS,
     evictions.evictions_resume_after_stop: evictions_sql.FACTS_WITH_VERSION_COUNTS,
     archives.requests_cursor_ingest: archives_sql.ROWS_PER_YEARLY_POLL,
+    archives.requests_offset_ingest: archives_sql.REQUESTS_LANDED_PER_YEAR,
     archives.canonical_json_sql: archives_sql.REPEATED_EVICTION_RECORDS,
     archives.requests_staging_load: archives_sql.STAGED_REQUESTS,
     archives.requests_core_load: archives_sql.REQUEST_FACTS,

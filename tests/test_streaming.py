@@ -10,7 +10,7 @@ from recordflow.plans.word_index import WordIndex
 from recordflow.registry import DATASETS, EVICTIONS, REQUESTS
 from recordflow.streaming.corpus import index_new_texts
 from recordflow.streaming.facts import count_new_requests, load_new_records, request_counts
-from recordflow.streaming.landing import CursorPoller, land_new_files
+from recordflow.streaming.landing import CursorPoller, follow_archive, land_new_files
 from tests.support import at, crash_before_writing, frame, landed, tuples, write_files
 
 
@@ -124,3 +124,24 @@ def test_a_poll_that_stopped_before_saving_its_cursor_is_finished(spark, warehou
         landed(spark, first, second)
     )
     assert tuples(poller.cursors.read(), "last_seen") == [(at(1),), (at(2),)]
+
+
+def test_following_an_archive_survives_stops_and_rewritten_files(spark, warehouse, tmp_path):
+    loads = [(f"dump{day}", at(day), ["{}", "not JSON"]) for day in (1, 1, 2, 3, 4)]
+    archive = str(tmp_path / "archive")
+
+    def publish(count):
+        rows = landed(spark, *loads[:count])
+        rows = rows.selectExpr("*", "explode(array('requests', 'crime')) AS dataset")
+        rows.repartition(2).write.parquet(archive, "overwrite")
+
+    publish(3)
+    with crash_before_writing("landing/requests"):
+        follow_archive(warehouse, REQUESTS, archive, at(1))
+    with crash_before_writing("audit/stages"):
+        follow_archive(warehouse, REQUESTS, archive, at(2))
+    publish(5)
+    for day in (3, 1, 3):
+        follow_archive(warehouse, REQUESTS, archive, at(day))
+    stored = warehouse.landing(REQUESTS).read()
+    assert tuples(stored, *schemas.LANDED_RECORDS) == tuples(landed(spark, *loads[1:4]))
