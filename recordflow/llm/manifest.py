@@ -11,17 +11,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from recordflow.execution import materialize, materialize_and_count
+from recordflow.execution import literal_rows, materialize, materialize_and_count
 from recordflow.operators.grouping import look_up
 from recordflow.operators.numbering import number_rows, quotient
+from recordflow.paths import escape_glob
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
 _PROOF = "array<struct<before: array<string>, after: array<string>>>"
 _RUN = ["tree", "run"]
+_HEADER = {"fields": "array<string>", "arity": "int", "group_levels": "int", "top_levels": "int"}
 
 
 def leaf_hash(fields: Sequence[str] = FIELDS) -> Column:
@@ -92,6 +94,36 @@ class Manifest:
         listed = self.group_levels[0].selectExpr("node AS leaf").distinct()
         return shown.join(listed, "leaf", "left_anti").select("doc_id", "leaf")
 
+    def changes_since(self, earlier: Manifest) -> DataFrame:
+        """Each ``doc_id`` whose rows differ, and the ``change``: added, removed or changed.
+
+        No text is read, and the leaves of a group whose subroot is unchanged are not compared. Null
+        is an id like any other, and a further copy of a row counts as added.
+        """
+        if tuple(self.fields) != tuple(earlier.fields):
+            raise ValueError("The manifests hash different fields.")
+        now = self._leaves_of_groups_unlike(earlier).withColumn("copies", F.lit(1))
+        then = earlier._leaves_of_groups_unlike(self).withColumn("copies", F.lit(-1))
+        gains = now.union(then).groupBy("doc_id", "node").agg(F.sum("copies").alias("gain"))
+        change = F.when(F.min("gain") > 0, "added").when(F.max("gain") < 0, "removed")
+        differing = gains.where("gain != 0").groupBy("doc_id")
+        return differing.agg(change.otherwise("changed").alias("change"))
+
+    def write(self, folder: str) -> None:
+        """Store the levels in a new folder, for :func:`read_manifest`. The header comes last."""
+        header = {"fields": list(self.fields), "arity": self.arity}
+        for name, levels in (("group_levels", self.group_levels), ("top_levels", self.top_levels)):
+            header[name] = len(levels)
+            for number, level in enumerate(levels):
+                level.write.parquet(f"{folder}/{name}/{number}")
+        spark = self.top_levels[-1].sparkSession
+        literal_rows(spark, [header], _HEADER).write.parquet(f"{folder}/header")
+
+    def _leaves_of_groups_unlike(self, other: Manifest) -> DataFrame:
+        trees = self.group_levels[-1].join(other.group_levels[-1], "node", "left_anti")
+        trees = materialize(trees.select("tree"))
+        return look_up(self.group_levels[0], trees, ["tree"], "place", "inner")["doc_id", "node"]
+
     def _with_proofs(self, leaves: DataFrame, *carried: str) -> DataFrame:
         root = self.top_levels[-1].selectExpr(
             "tree", "place", "node AS root", f"CAST(array() AS {_PROOF}) AS proof"
@@ -137,6 +169,27 @@ def build_manifest(
     return Manifest(tuple(fields), arity, group_levels, _levels(materialize(subroots), arity))
 
 
+def read_manifest(spark: SparkSession, folder: str, root: str | None = None) -> Manifest:
+    """The manifest that :meth:`Manifest.write` has stored.
+
+    Give the ``root`` that was published with the dataset, and the folder need not be trusted: one
+    with another root is refused, and a forged leaf or sibling does not lead to this one.
+    """
+
+    def read(part: str) -> DataFrame:
+        return spark.read.parquet(f"{escape_glob(folder)}/{part}")
+
+    header = read("header").first()
+    group_levels, top_levels = (
+        [read(f"{name}/{number}") for number in range(header[name])]
+        for name in ("group_levels", "top_levels")
+    )
+    manifest = Manifest(tuple(header["fields"]), header["arity"], group_levels, top_levels)
+    if root is not None and manifest.root() != root:
+        raise ValueError(f"The manifest in {folder} does not have the root {root}.")
+    return manifest
+
+
 def _hash(*parts: Column) -> Column:
     return F.sha2(F.concat_ws("", *parts), 256)
 

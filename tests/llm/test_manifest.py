@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
 from recordflow.llm.documents import DOCUMENTS
-from recordflow.llm.manifest import build_manifest
+from recordflow.llm.manifest import build_manifest, read_manifest
 from tests.llm.plain_python import fold, leaf_of, manifest_entries
 from tests.llm.samples import documents
 from tests.support import NO_BROADCASTS, rows_of, settings, tuples
@@ -57,3 +59,27 @@ def test_an_empty_table_has_no_root(no_docs):
     assert manifest.root() is None and manifest.verify(no_docs).isEmpty()
     with pytest.raises(ValueError):
         build_manifest(no_docs, arity=1)
+
+
+def test_a_stored_manifest_tells_what_a_later_version_changed(spark, tmp_path):
+    kept = [(number, f"text {number}", "de") for number in range(10)] + [(20, "same", "en")]
+    old = documents(spark, [*kept, (21, "draft", "en"), (22, "gone", "fr"), (None, "one", "en")])
+    new = documents(spark, [*kept, (21, "final", "en"), (23, None), *[(None, "one", "en")] * 2])
+    built, folder = build_manifest(old), str(tmp_path / "release [1]")
+    built.write(folder)
+    stored, later = read_manifest(spark, folder, built.root()), build_manifest(new)
+    expected = manifest_entries(rows_of(old))
+    assert sorted(rows_of(stored.entries()), key=str) == sorted(expected, key=str)
+
+    changes = [(None, "added"), (21, "changed"), (22, "removed"), (23, "added")]
+    assert tuples(later.changes_since(stored)) == changes
+    assert stored.changes_since(built).isEmpty()
+    with pytest.raises(ValueError, match="does not have the root"):
+        read_manifest(spark, folder, later.root())
+
+
+def test_forged_leaves_do_not_lead_to_the_published_root(spark):
+    docs = documents(spark, [(number, f"Text {number}", "en") for number in range(3)])
+    copy = docs.withColumn("text", F.lower("text"))
+    forged = replace(build_manifest(docs), group_levels=build_manifest(copy).group_levels)
+    assert tuples(forged.verify(copy), "verified") == [(False,)] * 3
