@@ -20,13 +20,14 @@ JSON_WHITE_SPACE = " \t\r\n"
 _GAP = r"[ \t\r\n]*+"
 # Spark would lose half a surrogate pair, so a string with one does not count as flat.
 _CODE = r"u(?![dD][89a-fA-F])\p{XDigit}{4}|u[dD][89abAB]\p{XDigit}{2}\\u[dD][c-fC-F]\p{XDigit}{2}"
-_STRING = rf'"(?:[^"\\\x00-\x1f]++|\\(?:["\\/bfnrt]|{_CODE}))*+"'
+_STRING = rf'"(?:[^"\\\x00-\x1f]+|\\(?:["\\/bfnrt]|{_CODE}))*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+"
 _MEMBER = f"{_STRING}{_GAP}:{_GAP}(?:{_STRING}|{_NUMBER}|true|false|null){_GAP}"
 _FLAT = rf"^{_GAP}\{{{_GAP}(?:{_MEMBER}(?:,{_GAP}{_MEMBER})*+)?\}}{_GAP}\z"
-_UP_TO_A_BARE_VALUE = rf'\G((?:[^"\dtf-]++|"{STRING_BODY}")*+)([^\s,}}]++)'
+_UP_TO_A_BARE_VALUE = rf'\G((?:"{STRING_BODY}"|[^"\dtf-]+)*+)([^\s,}}]++)'
 _MARKS = f'"{MARK}|{MARK}"'
-_SHORTEST_ALREADY = r"^(?:true|false|0|-?[1-9]\d{0,20}(?:\.\d*[1-9])?)\z"
+_SHORTEST = r"(?:true|false|0|-?[1-9]\d{0,20}(?:\.\d*[1-9])?)"
+_TO_BE_SHORTENED = f'"{MARK}(?!{_SHORTEST}{MARK}")'
 
 _PADDING = f"string(X'{WHITE_SPACE_CHARACTERS.encode().hex()}')"
 _OPTIONS = f"map({', '.join(f'{name!r}, {value!r}' for name, value in STANDARD_JSON.items())})"
@@ -38,7 +39,7 @@ def canonical_json(text: str) -> Column:
     Values keep their case, padding and digits. Of a repeated name the last value wins.
     """
     nested = respell_nested(F.expr(_unless_flat(text)), F.expr("string(NULL)"))
-    return F.regexp_replace(F.coalesce(nested, F.expr(_flat_canonical(text))), _MARKS, "")
+    return _unmarked(_either(nested, _flat_canonical(text)))
 
 
 def normalized_json(text: str) -> Column:
@@ -50,24 +51,37 @@ def normalized_json(text: str) -> Column:
     """
     other = _unless_flat(text)
     nested = respell_nested(F.expr(other), F.expr(_collated_names(other)))
-    parts = F.split(F.coalesce(nested, F.expr(_flat_normalized(text))), _MARKS)
 
     def spelt(part: Column, at: Column) -> Column:
         return F.when(at % 2 == 0, part).otherwise(_shortest(part))
 
-    return F.array_join(F.transform(parts, spelt), "")
+    def shortened(marked: Column) -> Column:
+        respelt = F.array_join(F.transform(F.split(marked, _MARKS), spelt), "")
+        return F.when(marked.rlike(_TO_BE_SHORTENED), respelt).otherwise(_unmarked(marked))
+
+    return F.transform(F.array(_either(nested, _flat_normalized(text))), shortened)[0]
 
 
 def register_sql_functions(spark: SparkSession) -> None:
     """Make ``canonical_json(text)`` callable from the session's SQL."""
     spark.udf.register("respell_nested_json", respell_nested)
     nested = f"respell_nested_json({_unless_flat('document')}, string(NULL))"
+    either = f"if({nested} = '', NULL, coalesce({nested}, {_flat_canonical('document')}))"
     spark.sql(
         f"""CREATE OR REPLACE TEMPORARY FUNCTION canonical_json(document string) RETURNS string
-        RETURN regexp_replace(coalesce({nested}, {_flat_canonical("document")}), '{_MARKS}', '')"""
+        RETURN replace(replace({either}, '"{MARK}'), '{MARK}"')"""
     )
 
 
+def _either(nested: Column, flat: str) -> Column:
+    """The UDF's spelling or, for a record that was flat and so not sent to it, Spark's."""
+    return F.when(nested.isNull(), F.expr(flat)).when(nested != "", nested)
+
+
+def _unmarked(marked: Column) -> Column:
+    return F.replace(F.replace(marked, F.lit(f'"{MARK}')), F.lit(f'{MARK}"'))
+
+
 def _let(value: str, name: str, body: str) -> str:
     """Passing a value through a one-element array has Spark compute it only once."""
     return f"transform(array({value}), {name} -> {body})[0]"
@@ -78,7 +92,7 @@ def _unless_flat(text: str) -> str:
 
 
 def _flat(text: str, members: str) -> str:
-    """A flat record with the ``members`` that are made of its ``entries``, or else null."""
+    """A record that is known to be flat, with the ``members`` that are made of its ``entries``."""
     marked = f"""regexp_replace({text}, r'{_UP_TO_A_BARE_VALUE}', '$1"{MARK}$2{MARK}"')"""
     entries = f"map_entries(from_json({marked}, 'map<string, string>', {_OPTIONS}))"
     last_of_each = """if(size(array_distinct(members.key)) = size(members), members,
@@ -89,7 +103,7 @@ def _flat(text: str, members: str) -> str:
     escapes = r"regexp_extract_all(written, r'\\u....|\\.|[^\\]++', 0)"
     lowered = rf"transform({escapes}, part -> if(startswith(part, r'\u'), lower(part), part))"
     lowered = rf"if(contains(written, r'\u00'), array_join({lowered}, ''), written)"
-    return f"if({text} RLIKE r'{_FLAT}', {_let(written, 'written', lowered)}, NULL)"
+    return _let(written, "written", lowered)
 
 
 def _flat_canonical(text: str) -> str:
@@ -147,5 +161,5 @@ def _shortest(bare: Column) -> Column:
         return F.when(digits == "", zero).otherwise(F.concat(sign, unsigned))
 
     number = F.struct(F.rtrim(significant, zero).alias("digits"), power.alias("power"))
-    spelt = F.when(~bare.rlike(_SHORTEST_ALREADY), F.transform(F.array(number), spell)[0])
+    spelt = F.when(~bare.rlike(rf"^{_SHORTEST}\z"), F.transform(F.array(number), spell)[0])
     return F.coalesce(spelt, bare)

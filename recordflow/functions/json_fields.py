@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from recordflow.schemas import ddl
 
-# What stands between the quotes of a JSON string.
-STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+# What stands between the quotes of a JSON string. Within a possessive group nothing is given back
+# anyway, and Java runs a plain + over a class of characters several times faster than ++.
+STRING_BODY = r'(?:[^"\\]+|\\.)*+'
 INTEGER_NAME = "0|[1-9][0-9]*"
 
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"} | dict.fromkeys(
@@ -25,7 +26,7 @@ MARK = secrets.token_hex(8)
 # Spark's parser respells these numbers: those with a fraction or an exponent, and minus zero.
 _RESPELT_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][-+]?\d++)?|[eE][-+]?\d++)|-0"
 _MAY_HAVE_ONE = r"[:,\[]\s*+(?:-?\d++[.eE]|-0)"
-_OTHER_TOKENS = rf'(?:[^"\d-]++|"{STRING_BODY}"|(?!-0)-?\d++(?![.eE]))*+'
+_OTHER_TOKENS = rf'(?:[^"\d-]+|"{STRING_BODY}"|(?!-0)-?\d++(?![.eE]))*+'
 _UP_TO_THE_NEXT = rf"\G({_OTHER_TOKENS})({_RESPELT_NUMBER})(?=\s*+[,\]}}])"
 
 # The control characters that have no short escape and whose code holds a hex letter.

@@ -75,7 +75,7 @@ def _respeller(collated_names: str | None) -> Callable[[str], str]:
 
 @F.arrow_udf(StringType())
 def respell_nested(documents: pa.Array, collated_names: pa.Array) -> pa.Array:
-    """Compact JSON with sorted names and with numbers as marked strings, or null if invalid.
+    """Compact JSON with sorted names and with numbers as marked strings, or ``''`` if invalid.
 
     Given its names in collation order, as a JSON array, a document is also normalised.
     """
@@ -88,6 +88,6 @@ def respell_nested(documents: pa.Array, collated_names: pa.Array) -> pa.Array:
             # Half a surrogate pair has no UTF-8 form and stays escaped.
             return respeller(names)(document).encode("utf-8", "backslashreplace")
         except ValueError:
-            return None
+            return b""
 
     return pa.array(map(respell, documents.to_pylist(), collated_names.to_pylist()), pa.string())

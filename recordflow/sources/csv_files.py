@@ -23,8 +23,8 @@ from recordflow.sources.pieces import OVERLONG_RECORD, join_pieces, with_quote_s
 CSV_NAMES = r"(?i)[^/]*\.csv"
 
 # A quote opens a quoted field only at the start of a field. Anywhere else it is plain text.
-_QUOTED_BODY = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED_BODY}"?)?+(?:[^,\r\n]++|\r(?!\n|\z))*+'
+_QUOTED_BODY = r'(?:[^"]+|"")*+'
+_FIELD = rf'(?:"{_QUOTED_BODY}"?)?+(?:[^,\r\n]+|\r(?!\n|\z))*+'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)\r?(?:\n|\z)"
 _ENDS_QUOTED = rf'^(?:(?:"{_QUOTED_BODY}"|(?!"))[^,]*+,)*+"{_QUOTED_BODY}\z'
 
