@@ -7,12 +7,15 @@ source is not misled when the archive's files are merged or written anew.
 
 from __future__ import annotations
 
+import math
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.dataset as ds
 import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
@@ -26,6 +29,7 @@ _SCHEMA = schemas.ddl(schemas.LANDED_RECORDS)
 _INSTANT = pa.timestamp("us", "UTC")
 _RECORDS = pa.schema(zip(schemas.LANDED_RECORDS, [pa.string(), pa.int64(), pa.string(), _INSTANT]))
 _BEGINNING = -(2**63)
+_TASK_BYTES = 64 << 20
 
 
 def read_archive_stream(spark: SparkSession, archive: str, dataset: str, until: int) -> DataFrame:
@@ -53,7 +57,7 @@ class ArchiveSource(DataSource):
 
 
 class _Reader(DataSourceStreamReader):
-    """Gives each task one row group, and leaves out those whose times are known not to fit."""
+    """Shares out the files by their sizes alone. Tasks skip row groups whose times do not fit."""
 
     def __init__(self, archive: str, dataset: str, until: int):
         self._archive, self._dataset, self._until = archive, dataset, until
@@ -65,23 +69,29 @@ class _Reader(DataSourceStreamReader):
         return {"until": self._until}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        after, until = start["until"], end["until"]
         file_system, root = open_folder(self._archive)
         found = [
-            InputPartition((file.path, group.id, after, until))
-            for file in ds.dataset(root, filesystem=file_system).get_fragments()
-            for group in file.row_groups
-            if _may_overlap(group.statistics.get("ingested_at"), after, until)
+            InputPartition((file.path, slice(part, None, parts), start["until"], end["until"]))
+            for file in _data_files(file_system, root)
+            for parts in [math.ceil(file.size / _TASK_BYTES)]
+            for part in range(parts)
         ]
         return found or [InputPartition(None)]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
         if partition.value is None:
             return
-        path, group, after, until = partition.value
+        path, share, after, until = partition.value
         file_system, _ = open_folder(self._archive)
+        groups = [
+            group.id
+            for group in ds.ParquetFileFormat().make_fragment(path, file_system).row_groups[share]
+            if _may_overlap(group.statistics.get("ingested_at"), after, until)
+        ]
+        if not groups:
+            return
         with pq.ParquetFile(path, filesystem=file_system, coerce_int96_timestamp_unit="us") as file:
-            for batch in file.iter_batches(10_000, [group], ["dataset", *_RECORDS.names]):
+            for batch in file.iter_batches(10_000, groups, ["dataset", *_RECORDS.names]):
                 own = batch.filter(pc.equal(batch["dataset"], self._dataset))
                 records = own.select(_RECORDS.names).cast(_RECORDS)
                 times = records["ingested_at"].cast(pa.int64()).to_numpy()
@@ -89,6 +99,14 @@ class _Reader(DataSourceStreamReader):
                     yield fresh
 
 
+def _data_files(file_system: fs.FileSystem, root: str) -> list[fs.FileInfo]:
+    """The archive itself if it is one file, or else its files that Spark would read."""
+    if (own := file_system.get_file_info(root)).is_file:
+        return [own]
+    listed = file_system.get_file_info(fs.FileSelector(root, recursive=True))
+    return [one for one in listed if one.is_file and not re.search("/[_.]", one.path[len(root) :])]
+
+
 def _may_overlap(statistics: dict | None, after: int, until: int) -> bool:
     if not statistics:
         return True
