@@ -9,11 +9,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.execution import cached, ship_to_executors
+from recordflow.execution import ship_to_executors
 from recordflow.functions.vectors import to_matrix, unit_rows
 
 ship_to_executors(__name__)
 
+# Centroids are fitted to at most this many different vectors, drawn by hash, or to 32 each.
+SAMPLE_VECTORS = 1 << 15
+
 _SEEDS_PER_CENTROID = 32
 _SAME_DIRECTION = 1e-12
 # Coordinates are summed as whole multiples of this step. Such sums are exact in any order.
@@ -73,27 +76,33 @@ def seed_centroids(seeds: np.ndarray, count: int, steps: int = 8) -> np.ndarray:
 
 
 def learn_centroids(
-    vectors: DataFrame, count: int, *, unsettled_share: float = 0.05, max_passes: int = 200
+    vectors: DataFrame,
+    count: int,
+    *,
+    sample_vectors: int = SAMPLE_VECTORS,
+    unsettled_share: float = 0.05,
+    max_passes: int = 200,
 ) -> np.ndarray:
-    """Learn ``count`` unit centroids from all rows, or as many as there are distinct directions.
+    """Learn ``count`` unit centroids, or as many as there are distinct directions.
 
-    Each is the nearest one of some vector. Passes over the table go on until moving each centroid
-    to the mean of its vectors would reassign at most ``unsettled_share`` of them. If that takes
-    more than ``max_passes``, an error is raised.
+    They are fitted to a bounded sample, and two passes then check them on every row: each must be
+    the nearest one of some vector, and moving each to the mean of its vectors may reassign at most
+    ``unsettled_share`` of them. Only if the sample has misled do further passes mend them. If that
+    takes more than ``max_passes``, an error is raised.
     """
-    with cached(vectors.select("embedding")) as vectors:
-        seeds = seed_vectors(vectors, count * _SEEDS_PER_CENTROID)
-        if not len(seeds):
-            return seeds
-        previous, centroids = None, _refill(vectors, seed_centroids(seeds, count), count)
-        for _ in range(max_passes):
-            means, sizes, moved_share = _lloyd_pass(vectors, centroids, previous)
-            if moved_share <= unsettled_share:
-                return previous
-            if sizes.all():
-                previous, centroids = centroids, means
-            else:
-                previous, centroids = None, _refill(vectors, centroids[sizes > 0], count)
+    vectors = vectors.select("embedding")
+    sample = seed_vectors(vectors, max(sample_vectors, count * _SEEDS_PER_CENTROID))
+    if not len(sample):
+        return sample
+    previous, centroids = None, _refill(vectors, seed_centroids(sample, count), count)
+    for _ in range(max_passes):
+        means, sizes, moved_share = _lloyd_pass(vectors, centroids, previous)
+        if moved_share <= unsettled_share:
+            return previous
+        if sizes.all():
+            previous, centroids = centroids, means
+        else:
+            previous, centroids = None, _refill(vectors, centroids[sizes > 0], count)
     raise RuntimeError(f"The centroids have not settled in {max_passes} passes.")
 
 
@@ -158,9 +167,9 @@ def _lloyd_pass(
 
 
 def _sum_by(groups: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
-    sums = np.zeros((count, values.shape[1]))
-    np.add.at(sums, groups, values)
-    return sums
+    width = values.shape[1]
+    cells = groups[:, None] * width + np.arange(width)
+    return np.bincount(cells.ravel(), values.ravel(), count * width).reshape(count, width)
 
 
 def _recentre(centroids: np.ndarray, sums: np.ndarray) -> np.ndarray:

@@ -63,6 +63,16 @@ def test_rare_directions_get_lists_too(spark, directions, scalings):
     assert len(np.unique((points @ learned[0].T).argmax(axis=1))) == len(learned[0]) == 100
 
 
+def test_a_misleading_sample_is_mended_on_all_rows(spark):
+    points = np.random.default_rng(3).normal(size=(3000, 8))
+    units = points / np.linalg.norm(points, axis=1, keepdims=True)
+    vectors = frame(spark, VECTORS, enumerate(points.tolist()))
+    lists = (units @ clustering.learn_centroids(vectors, 5, sample_vectors=1).T).argmax(axis=1)
+    means = np.stack([units[lists == number].mean(axis=0) for number in range(5)])
+    closest = (units @ means.T / np.linalg.norm(means, axis=1)).argmax(axis=1)
+    assert (closest == lists).mean() >= 0.95
+
+
 def test_an_unsettled_fit_is_an_error(spark):
     rows = enumerate(np.random.default_rng(1).normal(size=(3000, 8)).tolist())
     with pytest.raises(RuntimeError, match="not settled"):
