@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import re
 from collections.abc import Callable, Iterable, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timezone
@@ -118,28 +119,45 @@ def bytes_read(spark: SparkSession, job: Callable[[], DataFrame]) -> tuple[list[
         counters = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
         return sum(counter.getBytesRead() for counter in counters)
 
-    # Vectored reads pass Hadoop's counters by.
-    spark.conf.set("parquet.hadoop.vectored.io.enabled", "false")
+    # Vectored reads pass Hadoop's counters by, and its read-ahead adds 64 KB to every small read.
+    counted = {
+        "parquet.hadoop.vectored.io.enabled": "false",
+        "fs.file.impl.disable.cache": "true",
+        "io.file.buffer.size": "512",
+    }
+    for name, value in counted.items():
+        spark.conf.set(name, value)
     try:
         before = so_far()
         return tuples(job()), so_far() - before
     finally:
-        spark.conf.unset("parquet.hadoop.vectored.io.enabled")
+        for name in counted:
+            spark.conf.unset(name)
 
 
 def rows_scanned(rows: DataFrame, path: str) -> int:
     """How many rows Spark's scans under ``path`` give out while computing ``rows``."""
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in _scans(rows, path))
+
+
+def buckets_scanned(rows: DataFrame, path: str) -> int:
+    """Of how many buckets of the table under ``path`` tasks get a file while computing ``rows``."""
+    tasks = [task for scan in _scans(rows, path) for task in scan.inputRDD().partitions()]
+    names = [file.urlEncodedPath() for task in tasks for file in task.files()]
+    return len({re.search(r"_(\d+)\.[^/]*$", name)[1] for name in names})
+
+
+def _scans(rows: DataFrame, path: str) -> list:
     with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
         rows = rows.select("*")
         rows.collect()
         leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
-    scans = [leaves.apply(number) for number in range(leaves.size())]
-    return sum(
-        scan.metrics().apply("numOutputRows").value()
-        for scan in scans
+    return [
+        scan
+        for scan in map(leaves.apply, range(leaves.size()))
         if scan.nodeName().startswith("Scan parquet")
         and path in scan.relation().location().rootPaths().toString()
-    )
+    ]
 
 
 def plan_of(rows: DataFrame) -> str:

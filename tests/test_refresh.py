@@ -24,7 +24,6 @@ from tests.support import (
     write_files,
 )
 
-ENCODER = hashing_encoder(8)
 TEXT_FIELDS = ("category", "subcategory", "description", "address", "agency_notes")
 
 
@@ -33,10 +32,12 @@ def dump(*requests):
 
 
 def test_each_refresh_takes_only_what_is_new_and_survives_a_crash(spark, warehouse, tmp_path):
+    encoder = hashing_encoder(8)
+
     def refresh(files):
         write_files(tmp_path / "drop" / "requests", files)
         with warehouse.run() as run:
-            refresh_requests(run, str(tmp_path / "drop"), ENCODER, key_buckets=2)
+            refresh_requests(run, str(tmp_path / "drop"), encoder, key_buckets=2)
         return {entry["stage"]: entry for entry in run.entries}
 
     drop = write_files(tmp_path / "drop", {"requests/a.json": dump(("1", "lamp"), ("2", "pipe"))})
@@ -49,7 +50,7 @@ def test_each_refresh_takes_only_what_is_new_and_survives_a_crash(spark, warehou
 
     # Spoilt on purpose: a landed file is not opened again.
     log = refresh({"a.json": "[{", "e.json": dump(("2", "pipe"), ("5", "dark lamp"))})
-    counts = [(log[stage]["rows_read"], log[stage]["rows_inserted"]) for stage in ("staging", "core")]
+    counts = [(log[name]["rows_read"], log[name]["rows_inserted"]) for name in ("staging", "core")]
     assert counts == [(2, 1), (1, 1)] and log["vector_index"]["rows_inserted"] == 1
     assert list(refresh({})) == ["refresh"]
 
@@ -58,7 +59,7 @@ def test_each_refresh_takes_only_what_is_new_and_survives_a_crash(spark, warehou
     embedded = tuples(search_table(warehouse).read(), "emb_id", "case_id")
     assert [case_id for _, case_id in embedded] == ["1", "2", "4", "5"]
     query = frame(spark, {"query_id": "bigint", "query_text": "string"}, [(1, "lamp")])
-    hits = search(warehouse, query, ENCODER, bm25=True).where("bm25 > 0")
+    hits = search(warehouse, query, encoder, bm25=True).where("bm25 > 0")
     assert tuples(hits, "hit_rank", "case_id") == [(1, "1"), (2, "5")]
 
 
@@ -71,7 +72,7 @@ def test_three_deliveries_give_the_facts_of_one_pass_in_their_order(spark, data_
     loads = [
         (name, at(3 if number == len(files) - 1 else 1 + number % 2), records)
         for number, (_, name, text) in enumerate(sorted(files))
-        if (parsed := json_records(name, text.removeprefix("﻿")))
+        if (parsed := json_records(name, text.removeprefix("\ufeff")))
         if (records := [record if isinstance(record, dict) else "[]" for record in parsed])
     ]
     typed = rows_of(accepted(typed_records(landed(spark, *loads), REQUESTS)))
