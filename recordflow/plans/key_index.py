@@ -21,8 +21,9 @@ from recordflow.operators.grouping import first_per_key
 from recordflow.operators.keys import first_of_absent_keys, look_up_layout, narrowed_to
 from recordflow.sources.tables import Table
 
-# A bucket is read by one task, so a table of billions of rows wants thousands.
 DEFAULT_BUCKETS = 32
+# A bucket is read by one task, so an index whose buckets pass this many keys gets more of them.
+KEYS_PER_BUCKET = 1 << 23
 
 
 class KeyIndex:
@@ -37,10 +38,19 @@ class KeyIndex:
         self._folder = f"{table.path}/key-buckets-{buckets}"
 
     @classmethod
-    def of(cls, table: Table) -> KeyIndex | None:
-        """The table's finished index, if any. Of several, the one with the most buckets."""
-        markers = _markers(table)
-        return cls(table, max(markers)[0]) if markers else None
+    def of(cls, table: Table, keys_per_bucket: int = KEYS_PER_BUCKET) -> KeyIndex | None:
+        """The table's finished index with the most buckets, if it has any.
+
+        If the table has outgrown that, this is its successor, which the next catch-up fills. The
+        buckets then grow fourfold, as far as ``spark.sql.sources.bucketing.maxBuckets`` allows.
+        """
+        if not (markers := _markers(table)):
+            return None
+        buckets, keys = max(markers)[0], table.count()
+        most = int(table.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        while keys > buckets * keys_per_bucket and buckets < most:
+            buckets = min(4 * buckets, most)
+        return cls(table, buckets)
 
     def catch_up(self) -> None:
         """Make the index if need be, and add the keys that the table has gained since."""

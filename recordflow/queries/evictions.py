@@ -7,9 +7,11 @@ from itertools import islice
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordflow.execution import concurrently
 from recordflow.operators import reconciliation, staging
 from recordflow.operators.grouping import ordered_slices
 from recordflow.plans import layers, merges, screening
+from recordflow.plans.key_index import KeyIndex
 from recordflow.queries.workspace import REPLAY_BATCHES, new_warehouse
 from recordflow.registry import EVICTIONS
 from recordflow.sources.inputs import Inputs
@@ -133,6 +135,22 @@ def evictions_stream_core(spark: SparkSession, data_dir: str) -> DataFrame:
     return added.select(*EVICTIONS.fields, "source_file", "row_number")
 
 
+def evictions_keyed_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load delivery after delivery, probing bucketed keys instead of the stored tables."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = new_warehouse(inputs, "keyed", "districts", "eviction_facts")
+    staged, core = warehouse.staging(EVICTIONS), warehouse.core(EVICTIONS)
+    concurrently(spark, KeyIndex(staged).catch_up, KeyIndex(core).catch_up)
+    arrival = F.unix_micros("ingested_at")
+    for delivery in ordered_slices(inputs.eviction_landing(), arrival, REPLAY_BATCHES):
+        with warehouse.run() as run:
+            before = staged.version()
+            layers.load_staging(run, EVICTIONS, delivery)
+            layers.load_core(run, EVICTIONS, staged.read_since(before))
+    added = core.read().where("landed_at IS NOT NULL")
+    return added.select(*EVICTIONS.fields, "source_file", "row_number")
+
+
 def evictions_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the backlog in three attempts, of which the first two stop inside staging and core."""
     inputs = Inputs(spark, data_dir)

@@ -1,6 +1,5 @@
 """Look-ups by id and key probes: right answers from a small part of a large table."""
 
-import re
 from pathlib import Path
 
 import pytest
@@ -15,6 +14,7 @@ from recordflow.registry import DATASETS, REQUESTS
 from tests.support import (
     NO_BROADCASTS,
     at,
+    buckets_scanned,
     frame,
     landed,
     plan_of,
@@ -93,13 +93,13 @@ def test_a_key_probe_reads_few_buckets_or_leaves_them_in_place(spark, warehouse)
 
     few = index.absent(keys(99_999, 100_003))
     assert tuples(few, "id") == [(100_002,)]
-    assert re.search(r"SelectedBucketsCount: [1-4] out of 16", plan_of(few))
+    assert 1 <= buckets_scanned(few, "key-buckets-16") <= 4
     assert rows_scanned(few, "key-buckets-16") < 5000
 
     with settings(spark, NO_BROADCASTS):
         many = index.absent(keys(90_000, 110_000))
         assert many.count() == 9998 and plan_of(many).count("Exchange") == 1
-        assert "Bucketed: true" in plan_of(many)
+        assert "Bucketed: true" in plan_of(many) and buckets_scanned(many, "key-buckets-16") == 16
     assert list(Path(table.path, "key-buckets-16").glob("*.parquet"))
     assert not [entry for entry in spark.catalog.listTables() if not entry.isTemporary]
 
@@ -114,4 +114,16 @@ def test_loads_insert_the_same_rows_through_a_key_index(spark, warehouse):
             records = [dict(zip([*spec.business_key, "address"], row)) for row in rows]
             layers.load_landed(run, spec, landed(spark, ("export", at(day), records)))
     assert [entry["rows_inserted"] for entry in run.entries] == [1, 1, 2, 1]
-    assert tuples(warehouse.core(spec).read(), "address") == [("OLD",), ("OWN",)]
+    assert tuples(warehouse.core(spec).read(), "address") == [("old",), ("own",)]
+
+
+def test_a_key_index_gets_more_buckets_as_its_table_grows(spark, warehouse):
+    table = warehouse.table("growing", {"id": "bigint"}, key=["id"])
+    table.append(spark.range(200))
+    KeyIndex(table, 2).catch_up()
+    assert KeyIndex.of(table, keys_per_bucket=100).buckets == 2
+
+    table.append(spark.range(200, 700))
+    fresh = KeyIndex.of(table, keys_per_bucket=100).absent(spark.range(0, 1000, 350))
+    assert tuples(fresh) == [(700,)] and 1 <= buckets_scanned(fresh, "key-buckets-8") <= 3
+    assert KeyIndex.of(table).buckets == 8

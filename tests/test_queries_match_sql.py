@@ -32,6 +32,7 @@ EXPECTED = {
     evictions.layer_reconciliation: evictions_sql.FATES_PER_FILE,
     evictions.evictions_unapplied_corrections: evictions_sql.UNAPPLIED_CORRECTIONS,
     evictions.evictions_stream_core: evictions_sql.NEW_FACTS,
+    evictions.evictions_keyed_load: evictions_sql.NEW_FACTS,
     evictions.evictions_resume_after_stop: evictions_sql.FACTS_WITH_VERSION_COUNTS,
     archives.requests_cursor_ingest: archives_sql.ROWS_PER_YEARLY_POLL,
     archives.requests_offset_ingest: archives_sql.REQUESTS_LANDED_PER_YEAR,
