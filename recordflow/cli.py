@@ -175,13 +175,15 @@ def _dedup(options: argparse.Namespace) -> None:
     warehouse = _warehouse(options)
     with warehouse.run() as run:
         table = corpus.search_table(warehouse).read()
-        corpus.mark_duplicates(run, table, NearRule(options.dimension))
+        marked = corpus.mark_duplicates(run, table, NearRule(options.dimension))
+        if options.withdraw:
+            indexed_search.withdraw(run, marked.where("tier != 'kept'"), options.dimension)
 
 
 def _index(options: argparse.Namespace) -> None:
-    """Add the search table's new rows to the word, vector and case indexes."""
+    """Add the search table's new rows to the indexes, and split outgrown vector lists."""
     with _warehouse(options).run() as run:
-        indexed_search.update_indexes(run, hashing_encoder(options.dimension))
+        indexed_search.update_indexes(run, hashing_encoder(options.dimension), regrow=True)
 
 
 def _reorganise(options: argparse.Namespace) -> None:
@@ -299,6 +301,7 @@ def _parser() -> argparse.ArgumentParser:
         "--bm25": {"action": "store_true", "help": "rank keywords by BM25, not by closeness"},
         "--buckets": {"type": int, "default": DEFAULT_BUCKETS, "help": "buckets per key index"},
         "--max-list-size": {"type": int, "help": "most distinct vectors in one list"},
+        "--withdraw": {"action": "store_true", "help": "also take the duplicates out of searches"},
         "--hits": {"action": "store_true", "help": "the ids are those of search hits"},
         "--output": {"help": "a new folder for the whole result, as Parquet"},
     }
@@ -314,7 +317,7 @@ def _parser() -> argparse.ArgumentParser:
         _index_keys: ["warehouse", "dataset", "--buckets"],
         _publish: ["warehouse", "--write"],
         _embed: ["warehouse", "--dimension"],
-        _dedup: ["warehouse", "--dimension"],
+        _dedup: ["warehouse", "--dimension", "--withdraw"],
         _index: ["warehouse", "--dimension"],
         _reorganise: ["warehouse", "--dimension", "--max-list-size"],
         _search: ["warehouse", "text", "--dimension", "--top", "--probes", "--bm25"],

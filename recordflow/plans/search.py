@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from recordflow.execution import concurrently, literal_rows, materialize
 from recordflow.operators.encoders import Encoder
 from recordflow.operators.hybrid_search import Blend, merge_hits
-from recordflow.operators.keys import narrowed_to
+from recordflow.operators.keys import absent_from, narrowed_to
 from recordflow.operators.quality import DataQualityError
 from recordflow.plans.cases import CaseIndex
 from recordflow.plans.corpus import search_table
@@ -27,26 +27,58 @@ _MIN_VECTORS_PER_HIT = 10
 
 
 def update_indexes(
-    run: Run, encoder: Encoder, spec: DatasetSpec = REQUESTS, corpus: DataFrame | None = None
+    run: Run,
+    encoder: Encoder,
+    spec: DatasetSpec = REQUESTS,
+    corpus: DataFrame | None = None,
+    regrow: bool = False,
 ) -> None:
     """Add the search table's new rows to the word, vector and case indexes.
 
     ``corpus`` names the part of the table that may be new, by default all of it. Its vectors must
-    come from ``encoder``, as must those that are indexed already.
+    come from ``encoder``, as must those that are indexed already. Withdrawn rows stay out. A vector
+    index that has outgrown its lists is reorganised with ``regrow``, and else logged as outgrown.
     """
     warehouse = run.warehouse
     corpus = search_table(warehouse).read() if corpus is None else corpus
     require_encoder(warehouse, encoder)
     if other := corpus.where(~F.col("encoder").eqNullSafe(encoder.name)).select("encoder").first():
         raise DataQualityError(f"The search table has vectors of {other[0]}, not {encoder.name}")
+    corpus = absent_from(corpus, withdrawn_rows(warehouse).read(), ["emb_id"])
+    vectors = VectorIndex(warehouse, encoder.dimension)
     concurrently(
         warehouse.spark,
         lambda: WordIndex(warehouse).add(run, corpus),
-        lambda: VectorIndex(warehouse, encoder.dimension).add(run, corpus),
+        lambda: vectors.add(run, corpus),
         lambda: CaseIndex(warehouse, spec).update(run),
     )
     indexed = _indexed_encoder(warehouse)
     indexed.replace(literal_rows(warehouse.spark, [{"encoder": encoder.name}], indexed.schema))
+    if vectors.is_outgrown():
+        run.log(spec.name, "vector_index", status="outgrown")
+        if regrow:
+            vectors.reorganise(run)
+
+
+def withdraw(run: Run, rows: DataFrame, dimension: int) -> None:
+    """Take the rows with these ``emb_id`` out of all searches, now and after later updates.
+
+    They stay in the search table and in their cases' histories. A withdrawal that failed is simply
+    run again.
+    """
+    warehouse, withdrawn = run.warehouse, withdrawn_rows(run.warehouse)
+    leaving = materialize(rows.select("emb_id").dropna().distinct())
+    withdrawn.append(absent_from(leaving, withdrawn.read(), ["emb_id"]))
+    concurrently(
+        warehouse.spark,
+        lambda: WordIndex(warehouse).withdraw(run, leaving),
+        lambda: VectorIndex(warehouse, dimension).withdraw(run, leaving),
+    )
+
+
+def withdrawn_rows(warehouse: Warehouse) -> Table:
+    """The ids of the rows that no search may find."""
+    return warehouse.table("search/withdrawn", {"emb_id": "bigint"})
 
 
 def search(

@@ -16,7 +16,7 @@ from recordflow.functions.vectors import is_usable, to_matrix
 from recordflow.operators import clustering, product_codes
 from recordflow.operators.centroids import Centroids
 from recordflow.operators.grouping import look_up
-from recordflow.operators.keys import absent_from, in_range_of
+from recordflow.operators.keys import absent_from, fetch, in_range_of
 from recordflow.operators.list_splitting import shorten_lists
 from recordflow.operators.vector_search import nearest_in_lists, vector_topk
 from recordflow.plans.warehouse import Run, Warehouse
@@ -33,7 +33,9 @@ LIST_MEMBERS: Schema = {
     "centroid_cos": "double",
     "list_id": "int",
     "ingested_at": "timestamp",
+    "addition": "bigint",
 }
+WITHDRAWN: Schema = {"list_id": "int", "emb_id": "bigint", "addition": "bigint"}
 LIST_SIZES: Schema = {"list_id": "int", "size": "bigint"}
 REORGANISATIONS: Schema = {
     "run_at": "timestamp",
@@ -44,16 +46,21 @@ REORGANISATIONS: Schema = {
     "scanned_share": "double",
 }
 
+DEFAULT_PROBES = 10
 # Where there are codes, this many rows per wanted hit are ranked by their whole vectors.
 DEFAULT_RERANK = 3
 # Recall is measured with this many of the stored vectors as queries, unless others are given.
 _TRIAL_QUERIES = 100
+# An index that is reorganised whenever it has grown this much rewrites a vector 4/3 times at most,
+# on average.
+_OUTGROWN_FACTOR = 4
 
 
 class VectorIndex:
     """An inverted-file index: every vector is stored in the folder of its list.
 
-    A reorganisation writes a new generation of all tables beside the old one. Its rows in
+    A withdrawal only notes down the vectors, which searches then pass over. A reorganisation writes
+    a new generation of all tables, without them, beside the old one. Its rows in
     ``reorganisations`` are written last, and make it the current one.
     """
 
@@ -69,26 +76,42 @@ class VectorIndex:
 
     @property
     def lists(self) -> Table:
-        """The indexed vectors, in one folder per list."""
+        """The stored vectors, withdrawn ones included, in one folder per list."""
         return self._current().lists
 
     def add(self, run: Run, corpus: DataFrame, lists: int = 100) -> None:
         """Put each usable vector that is not indexed yet into the list of its nearest centroid.
 
         The first addition learns up to ``lists`` centroids. Later ones leave them as they are, so
-        :meth:`reorganise` an index that has grown severalfold.
+        :meth:`reorganise` an index that :meth:`is_outgrown`.
         """
         index = self._current()
         new = corpus.select("emb_id", "embedding").where(is_usable("embedding", self.dimension))
         if not index.centroids.count():
             _store_matrix(index.centroids, clustering.learn_centroids(new, lists))
         if index.lists.count():
-            new = absent_from(new, in_range_of(index.lists.read(), "emb_id", corpus), ["emb_id"])
+            new = absent_from(new, in_range_of(index.members(), "emb_id", corpus), ["emb_id"])
         members = run.stamp(index.closest().assign(new))
         if index.codebook.count():
             members = product_codes.with_codes(index.with_centroid(members), index.codewords())
         run.log(REQUESTS.name, "vector_index", rows_inserted=index.store(members))
 
+    def withdraw(self, run: Run, rows: DataFrame) -> None:
+        """Take out the vectors with these ``emb_id``, if held. They may be added again later."""
+        index, wanted = self._current(), materialize(rows.select("emb_id"))
+        leaving = fetch(index.members().select(*WITHDRAWN), "emb_id", wanted)
+        written = index.withdrawn.append(leaving.sortWithinPartitions("list_id"))
+        run.log(REQUESTS.name, "vector_index", rows_dropped=written["rows"])
+
+    def is_outgrown(self) -> bool:
+        """Whether the index has grown fourfold since its lists were drawn, and one is too long."""
+        index = self._current()
+        if len(index.lists.tags()) < 2 or not (count := index.count()):
+            return False
+        first = index.stored_sizes(addition=0).agg(F.zeroifnull(F.sum("size"))).first()[0]
+        too_long = index.sizes().where(F.col("size") > _default_limit(count))
+        return count >= _OUTGROWN_FACTOR * first and not too_long.isEmpty()
+
     def reorganise(
         self, run: Run, max_list_size: int | None = None, queries: DataFrame | None = None
     ) -> None:
@@ -99,11 +122,11 @@ class VectorIndex:
         for searches a tenth of the index deep. If this fails, the old lists stay in use.
         """
         old, name = self._current(), f"generation-{uuid.uuid4().hex}"
-        if not (count := old.lists.count()):
+        if not (count := old.count()):
             return
         new = _Generation(self._warehouse, f"{self._root}/{name}", self.dimension)
-        stored = old.lists.read().select("emb_id", "embedding", "list_id", "ingested_at")
-        limit = math.isqrt(4 * count - 1) + 1 if max_list_size is None else max_list_size
+        stored = old.members().select("emb_id", "embedding", "list_id", "ingested_at")
+        limit = _default_limit(count) if max_list_size is None else max_list_size
         members, centroids = shorten_lists(stored, limit, self.dimension)
         new.centroids.append(centroids)
         members = new.with_centroid(materialize(members))
@@ -131,7 +154,7 @@ class VectorIndex:
         queries: DataFrame,
         k: int = 200,
         *,
-        probes: int = 10,
+        probes: int = DEFAULT_PROBES,
         min_vectors: int = 1000,
         rerank: int | None = DEFAULT_RERANK,
     ) -> DataFrame:
@@ -147,7 +170,7 @@ class VectorIndex:
         """For each number of ``probes``: the share of the exact hits found, and of vectors read."""
         index = self._current()
         hits = materialize(exact_hits.select("query_id", "emb_id"))
-        hits = hits.join(index.lists.read(), "emb_id")
+        hits = hits.join(index.members(), "emb_id")
         hits = hits.groupBy("query_id", "list_id").agg(F.count("*").alias("hits"))
         probed = index.probe_order(queries, probes=index.centroids.count())
         every_depth = F.explode(F.lit(list(depths))).alias("probes")
@@ -185,8 +208,15 @@ class _Generation:
         self.centroids = warehouse.table(f"{folder}/centroids", CENTROIDS)
         self.codebook = warehouse.table(f"{folder}/codebook", CODEBOOK)
         self.lists = warehouse.table(f"{folder}/lists", LIST_MEMBERS, partition_by=["list_id"])
+        self.withdrawn = warehouse.table(f"{folder}/withdrawn", WITHDRAWN)
         self._sizes = warehouse.table(f"{folder}/sizes", LIST_SIZES)
 
+    def members(self) -> DataFrame:
+        return self.lists.read().join(self.withdrawn.read(), list(WITHDRAWN), "left_anti")
+
+    def count(self) -> int:
+        return self.lists.count() - self.withdrawn.count()
+
     def closest(self) -> Centroids:
         return Centroids(self.centroids.read(), self.centroids.count(), self.dimension)
 
@@ -196,16 +226,21 @@ class _Generation:
     def with_centroid(self, members: DataFrame) -> DataFrame:
         return look_up(members, self.centroids.read(), ["list_id"], "emb_id", "inner")
 
+    def stored_sizes(self, addition: int = -1) -> DataFrame:
+        """The list sizes that were written just before one of the completed additions."""
+        if not (tags := self.lists.tags()):
+            return no_rows(self.lists.spark, LIST_SIZES)
+        return self._sizes.read_tag(tags[addition])
+
     def sizes(self) -> DataFrame:
-        """The list sizes that were written just before the last completed addition."""
-        tags = self.lists.tags()
-        return self._sizes.read_tag(tags[-1]) if tags else no_rows(self.lists.spark, LIST_SIZES)
+        if not self.withdrawn.count():
+            return self.stored_sizes()
+        return _resized(self.stored_sizes(), self.withdrawn.read(), -1)
 
     def store(self, members: DataFrame) -> int:
         tag = f"addition-{uuid.uuid4().hex}"
-        with cached(members) as members:
-            sizes = members.selectExpr("list_id", "1L AS size").union(self.sizes())
-            self._sizes.append(sizes.groupBy("list_id").agg(F.sum("size").alias("size")), tag)
+        with cached(members.withColumn("addition", F.lit(self.lists.version()))) as members:
+            self._sizes.append(_resized(self.stored_sizes(), members, 1), tag)
             return self.lists.append(members.hint("rebalance", "list_id"), tag)["rows"]
 
     def probe_order(self, queries: DataFrame, probes: int, min_vectors: int = 0) -> DataFrame:
@@ -213,7 +248,7 @@ class _Generation:
         return self.closest().probe_order(usable, self.sizes(), probes, min_vectors)
 
     def search(self, probed: DataFrame, k: int, rerank: int | None) -> DataFrame:
-        members = self.lists.read()
+        members = self.members()
         if rerank and self.codebook.count():
             return product_codes.nearest_by_codes(members, probed, self.codewords(), k, rerank * k)
         vectors = members.select("list_id", "emb_id", "embedding")
@@ -222,9 +257,9 @@ class _Generation:
     def appraise(self, queries: DataFrame, exact: DataFrame, min_vectors: int) -> dict:
         """The lists' sizes, and what real searches of the given depth find and scan."""
         probed = materialize(self.probe_order(queries, 1, min_vectors))
-        found = self.search(probed, 200, DEFAULT_RERANK).selectExpr("query_id", "emb_id", "1 AS hit")
+        found = self.search(probed, 200, DEFAULT_RERANK).withColumn("hit", F.lit(1))
         compared = exact.join(found, ["query_id", "emb_id"], "left")
-        scanned = F.try_divide(F.sum("list_size") / self.lists.count(), F.count_distinct("query_id"))
+        scanned = F.try_divide(F.sum("list_size") / self.count(), F.count_distinct("query_id"))
         figures = self.sizes().agg(F.count("*").alias("lists"), F.max("size").alias("largest_list"))
         figures = figures.withColumns(
             {
@@ -235,6 +270,16 @@ class _Generation:
         return figures.first().asDict()
 
 
+def _default_limit(count: int) -> int:
+    """Twice the square root, rounded up."""
+    return math.isqrt(4 * count - 1) + 1
+
+
+def _resized(sizes: DataFrame, members: DataFrame, change: int) -> DataFrame:
+    changes = members.selectExpr("list_id", f"{change}L AS size")
+    return sizes.union(changes).groupBy("list_id").agg(F.sum("size").alias("size"))
+
+
 def _store_matrix(table: Table, matrix: np.ndarray) -> None:
     """Write a small matrix as numbered rows, unless it is empty."""
     if len(matrix):

@@ -18,7 +18,8 @@ from recordflow.operators.requests import with_metadata
 from recordflow.plans import corpus as corpus_jobs
 from recordflow.plans import layers
 from recordflow.plans.cases import CaseIndex
-from recordflow.plans.vector_index import VectorIndex
+from recordflow.plans.search import withdraw
+from recordflow.plans.vector_index import DEFAULT_PROBES, VectorIndex
 from recordflow.plans.warehouse import Warehouse
 from recordflow.plans.word_index import WordIndex
 from recordflow.queries.duplicates import NEAR_RULE
@@ -154,6 +155,24 @@ def hybrid_search_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
     return hybrid.merge_hits(words.search(queries), vectors.search(queries))
 
 
+def hybrid_search_deduplicated(
+    spark: SparkSession, data_dir: str, probes: int = DEFAULT_PROBES
+) -> DataFrame:
+    """Withdraw the duplicates of all tiers from both stored indexes, and search what is left."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = new_warehouse(inputs, "deduplicated-indexes")
+    words, vectors, marks = concurrently(
+        spark,
+        lambda: _word_index(warehouse, inputs),
+        lambda: _vector_index(warehouse, inputs["request_corpus"]),
+        lambda: duplicates.tier_marks(inputs.corpus(), NEAR_RULE),
+    )
+    with warehouse.run() as run:
+        withdraw(run, marks, EMBEDDING_DIMENSION)
+    queries = inputs["search_queries"]
+    return hybrid.merge_hits(words.search(queries), vectors.search(queries, probes=probes))
+
+
 def hybrid_search_fitted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run hybrid search with no outside model: a fitted encoder embeds requests and queries."""
     inputs = Inputs(spark, data_dir)

@@ -2,7 +2,12 @@
 
 from recordflow.queries.archives_sql import REQUEST_TABLES, STAGED_REQUESTS
 from recordflow.queries.common_sql import LANDING_ORDER, collapsed, cosine, is_usable
-from recordflow.queries.duplicates_sql import CORPUS_TABLE, DISTINCT_CONTENTS, TIER_TABLES
+from recordflow.queries.duplicates_sql import (
+    CORPUS_TABLE,
+    DISTINCT_CONTENTS,
+    DUPLICATE_TIERS,
+    TIER_TABLES,
+)
 
 _WORD = r"'[\p{L}\p{N}]+'"
 
@@ -115,6 +120,12 @@ SELECT query_id, emb_id, score AS cos, hit_rank FROM {_best("vector_scores", 200
 
 HYBRID_HITS = f"WITH {_SEARCH_TABLES} SELECT * FROM {_blend('density_scores', 'vector_scores')}"
 
+HYBRID_HITS_WITHOUT_DUPLICATES = f"""
+WITH kept AS MATERIALIZED (
+    FROM request_corpus SEMI JOIN (FROM ({DUPLICATE_TIERS}) WHERE tier = 'kept') USING (emb_id))
+SELECT * FROM ({HYBRID_HITS.replace("request_corpus", "kept")})
+"""
+
 HYBRID_BM25_HITS = f"WITH {_SEARCH_TABLES} SELECT * FROM {_blend('bm25_scores', 'vector_scores')}"
 
 FILTERED_HYBRID_HITS = f"""

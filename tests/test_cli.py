@@ -1,6 +1,7 @@
 """The command line, from files to a published report and to search results."""
 
 import json
+import re
 
 import pytest
 
@@ -60,7 +61,7 @@ def test_from_dumps_to_search_results(folders, capsys):
     assert "SR-lamp" in shown and "SR-pipe" not in shown
 
 
-def test_from_dumps_to_near_and_fuzzy_marks(spark, tmp_path):
+def test_from_dumps_to_near_and_fuzzy_marks(spark, tmp_path, capsys):
     names = ("service_request_id", "opened_date", "address", "description")
     rows = [
         ("SR-1001", "2024-03-01", "1 Main Street", "The lamp is broken"),
@@ -80,6 +81,10 @@ def test_from_dumps_to_near_and_fuzzy_marks(spark, tmp_path):
             (4, "kept", None),
         ]
 
+    assert main(["dedup", warehouse, "--withdraw"]) == main(["index", warehouse]) == 0
+    assert main(["search", warehouse, "lamp"]) == 0
+    assert sorted(re.findall(r"SR-\w+", capsys.readouterr().out)) == ["SR-1001", "SR-1002"]
+
 
 def test_queries_are_listed_and_run(spark, data_dir, tmp_path, capsys):
     assert main(["list"]) == 0
