@@ -56,7 +56,7 @@ def narrowed_to(stored: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
 
 
 def fetch(stored: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
-    """Exactly those rows of ``stored`` whose ``column`` occurs in ``wanted``, which is read twice."""
+    """Just the rows of ``stored`` whose ``column`` occurs in ``wanted``, which is read twice."""
     keys = wanted.select(column).distinct()
     return narrowed_to(stored, column, keys).join(keys, column, "left_semi")
 

@@ -309,12 +309,30 @@ def _bands(tiles: pa.RecordBatch, rule: NearRule) -> Iterator[tuple[np.ndarray,
     for first in range(0, len(tiles), band_rows):
         end = min(first + band_rows, len(tiles))
         rows, candidates = np.arange(first, end), np.arange(window_start[first], end)
-        # Single precision picks out the few candidates that come close to any of the rows.
-        rough = units[first:end] @ units[window_start[first] : end].T
-        candidates = candidates[rough.max(axis=0) > threshold]
-        cos = cosines(vectors[first:end], vectors[candidates])
+        # Single precision picks out the few pairs that come close.
+        band = units[first:end]
+        candidates = candidates[_closest(band, units[window_start[first] : end]) > threshold]
         in_window = (candidates >= window_start[first:end, None]) & (candidates < rows[:, None])
-        yield rows, candidates, cos, in_window & (cos > rule.min_cos)
+        possible = in_window & (band @ units[candidates].T > threshold)
+        cos = _cosines_where(possible, vectors[first:end], vectors[candidates])
+        yield rows, candidates, cos, possible & (cos > rule.min_cos)
+
+
+def _closest(band: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Each other row's highest product with the band, in steps that stay in a core's cache."""
+    steps = (others[at : at + 2 * _BAND_ROWS] for at in range(0, len(others), 2 * _BAND_ROWS))
+    return np.concatenate([(band @ step.T).max(axis=0) for step in steps])
+
+
+def _cosines_where(wanted: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The cosines of at least the wanted pairs. If those are few, the others are left at zero."""
+    if np.count_nonzero(wanted) * left.shape[1] > wanted.size:
+        return cosines(left, right)
+    (row, column), cos = np.nonzero(wanted), np.zeros(wanted.shape)
+    left, right = left[row], right[column]
+    lengths = np.linalg.norm(left, axis=1) * np.linalg.norm(right, axis=1)
+    cos[row, column] = np.einsum("ij,ij->i", left, right) / lengths
+    return cos
 
 
 def _earliest_in_tiles(

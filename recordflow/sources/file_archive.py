@@ -88,7 +88,7 @@ def copy_files(files: DataFrame, folder: str, target: str) -> None:
                 destination.move(partial, path)
             yield batch
 
-    files.mapInArrow(copy, files.schema).write.mode("overwrite").format("noop").save()
+    files.mapInArrow(copy, files.schema).write.mode("append").format("noop").save()
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
