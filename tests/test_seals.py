@@ -40,7 +40,11 @@ def test_seals_depend_on_no_tiers_or_partitions(spark, count, tier_levels):
 
 def test_a_proof_holds_only_for_its_own_place(spark):
     sealed = seal(spark.range(5).selectExpr("string(id) AS doc_path", "sha2('', 256) AS sha256"))
-    forgeries = [("leaf_no", "leaf_no + 8"), ("leaf_no", "leaf_no ^ 1"), ("proof", "proof || proof")]
+    forgeries = [
+        ("leaf_no", "leaf_no + 8"),
+        ("leaf_no", "leaf_no ^ 1"),
+        ("proof", "proof || proof"),
+    ]
     for column, forged in forgeries:
         assert tuples(sealed.withColumn(column, F.expr(forged)), is_proven()) == [(False,)] * 5
 
