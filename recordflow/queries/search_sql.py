@@ -141,7 +141,7 @@ FROM {_blend("density_scores", "vector_scores")} JOIN request_corpus USING (emb_
 LEFT JOIN request_facts ON service_request_id = case_id
 """
 
-CASE_HISTORIES = f"""
+_CASE_HISTORIES = f"""
 WITH cases AS (
     SELECT case_id, count(*) AS search_rows, max(emb_id) AS latest_emb_id
     FROM request_corpus WHERE case_id IS NOT NULL GROUP BY case_id
@@ -154,6 +154,12 @@ SELECT * REPLACE (coalesce(version_no, 0)::INT AS version_no)
 FROM cases LEFT JOIN versions USING (case_id)
 """
 
+CASE_HISTORIES = f"""
+SELECT case_id, version_no, landed_at, source_file, row_number, opened_date, category, subcategory,
+       description, address, agency_notes, district, search_rows, latest_emb_id
+FROM ({_CASE_HISTORIES})
+"""
+
 MATCHES_PER_DISTRICT = f"""
 WITH {_SEARCH_TABLES}, {TIER_TABLES}
 SELECT query_id, district, count(*) AS matches, count(*) FILTER (tier = 'kept') AS kept_matches,
