@@ -31,7 +31,10 @@ PROBE_ORDER: Schema = {
 
 
 class Centroids:
-    """A table of ``(list_id, centroid)``, numbered from 0, that tasks see one chunk at a time."""
+    """A table of ``(list_id, centroid)`` that tasks see one chunk at a time.
+
+    The ids lie from 0 to below ``count``, and may have gaps.
+    """
 
     def __init__(
         self, table: DataFrame, count: int, dimension: int, chunk_bytes: int = MAX_CHUNK_BYTES
@@ -44,9 +47,9 @@ class Centroids:
         """Set the ``list_id`` and ``centroid_cos`` of each usable ``embedding``. Ties go low."""
         unassigned = {"list_id": F.lit(0), "centroid_cos": F.lit(-np.inf)}
         vectors = vectors.drop(*unassigned).withColumns(unassigned)
-        for chunk in self._chunks:
+        for chunk, ids, shared in self._broadcasts():
             so_far = materialize(vectors) if chunk.start else vectors
-            vectors = _keep_closer(so_far, self._broadcast(chunk), chunk.start)
+            vectors = _keep_closer(so_far, shared, ids)
         return vectors
 
     def probe_order(
@@ -57,11 +60,11 @@ class Centroids:
         ``sizes`` has the ``size`` of each ``list_id``. The lists are numbered in ``probe_no``.
         """
         order = no_rows(queries.sparkSession, PROBE_ORDER)
-        for chunk in self._chunks:
+        for chunk, ids, shared in self._broadcasts():
             known, size = _rows_of(sizes, chunk), np.zeros(len(chunk), np.int64)
             size[known["list_id"].to_numpy() - chunk.start] = known["size"].to_numpy()
-            shared = self._broadcast(chunk)
-            closest = _closest_lists(queries, shared, chunk.start, size, probes, min_vectors)
+            size = size[ids - chunk.start]
+            closest = _closest_lists(queries, shared, ids, size, probes, min_vectors)
             if len(self._chunks) == 1:
                 return closest
             order = order.union(materialize(closest))
@@ -73,9 +76,13 @@ class Centroids:
             .drop("held_before")
         )
 
-    def _broadcast(self, chunk: range) -> Broadcast:
-        matrix = to_matrix(_rows_of(self._table, chunk)["centroid"])
-        return self._table.sparkSession.sparkContext.broadcast(matrix)
+    def _broadcasts(self) -> Iterator[tuple[range, np.ndarray, Broadcast]]:
+        """Each chunk that has centroids, with their ids and their matrix."""
+        context = self._table.sparkSession.sparkContext
+        for chunk in self._chunks:
+            if len(rows := _rows_of(self._table, chunk)):
+                matrix = to_matrix(rows["centroid"])
+                yield chunk, rows["list_id"].to_numpy(), context.broadcast(matrix)
 
 
 def _rows_of(table: DataFrame, chunk: range) -> pa.Table:
@@ -91,11 +98,11 @@ def _with_cosines(
             yield rows, cosines(to_matrix(rows["embedding"]), centroids)
 
 
-def _keep_closer(vectors: DataFrame, shared: Broadcast, first_id: int) -> DataFrame:
+def _keep_closer(vectors: DataFrame, shared: Broadcast, ids: np.ndarray) -> DataFrame:
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, cos in _with_cosines(batches, shared.value):
             best, so_far = cos.max(axis=1), rows["centroid_cos"].to_numpy()
-            lists = np.where(best > so_far, first_id + cos.argmax(axis=1), rows["list_id"])
+            lists = np.where(best > so_far, ids[cos.argmax(axis=1)], rows["list_id"])
             columns = [*rows.columns[:-2], lists.astype(np.int32), np.maximum(best, so_far)]
             yield pa.record_batch(columns, rows.column_names)
 
@@ -105,7 +112,7 @@ def _keep_closer(vectors: DataFrame, shared: Broadcast, first_id: int) -> DataFr
 def _closest_lists(
     queries: DataFrame,
     shared: Broadcast,
-    first_id: int,
+    ids: np.ndarray,
     sizes: np.ndarray,
     probes: int,
     min_vectors: int,
@@ -115,8 +122,8 @@ def _closest_lists(
             closest = np.argsort(-cos, axis=1, kind="stable")
             held_before = sizes[closest].cumsum(axis=1) - sizes[closest]
             row, rank = np.nonzero((np.arange(len(sizes)) < probes) | (held_before < min_vectors))
-            probed = closest[row, rank].astype(np.int32)
-            added = [first_id + probed, cos[row, probed], sizes[probed], rank.astype(np.int32) + 1]
+            probed = closest[row, rank]
+            added = [ids[probed], cos[row, probed], sizes[probed], rank.astype(np.int32) + 1]
             yield pa.record_batch([*rows.take(row).columns, *added], list(PROBE_ORDER))
 
     return queries.select("query_id", "embedding").mapInArrow(order, ddl(PROBE_ORDER))

@@ -43,6 +43,13 @@ _FINEST_SHARE = 1 / 256
 _PLACED = "direction bigint, embedding array<float>, list bigint"
 
 
+def overgrown_lists(members: DataFrame, limit: int) -> DataFrame:
+    """Each ``list_id`` whose members have more than ``limit`` distinct directions."""
+    lists = _with_direction(members).groupBy("list_id")
+    sizes = lists.agg(F.count_distinct("direction").alias("size"))
+    return sizes.where(F.col("size") > limit).select("list_id")
+
+
 def shorten_lists(
     members: DataFrame, limit: int, dimension: int, task_directions: int = TASK_DIRECTIONS
 ) -> tuple[DataFrame, DataFrame]:

@@ -37,7 +37,8 @@ def update_indexes(
 
     ``corpus`` names the part of the table that may be new, by default all of it. Its vectors must
     come from ``encoder``, as must those that are indexed already. Withdrawn rows stay out. A vector
-    index that has outgrown its lists is reorganised with ``regrow``, and else logged as outgrown.
+    index that has outgrown its lists is logged as such. With ``regrow`` it is then reorganised, and
+    any other has just its long lists split.
     """
     warehouse = run.warehouse
     corpus = search_table(warehouse).read() if corpus is None else corpus
@@ -58,6 +59,8 @@ def update_indexes(
         run.log(spec.name, "vector_index", status="outgrown")
         if regrow:
             vectors.reorganise(run)
+    elif regrow:
+        vectors.split_long_lists(run)
 
 
 def withdraw(run: Run, rows: DataFrame, dimension: int) -> None:
@@ -101,7 +104,7 @@ def search(
     words, vectors = WordIndex(warehouse), VectorIndex(warehouse, encoder.dimension)
     asked = queries.select("query_id", "query_text")
     asked = materialize(encoder.embed(asked, "query_text", "query_id"))
-    probes = probes or math.ceil(vectors.centroids.count() * DEFAULT_PROBED_PERCENT / 100)
+    probes = probes or math.ceil(vectors.list_count() * DEFAULT_PROBED_PERCENT / 100)
     depth = {"probes": probes, "min_vectors": _MIN_VECTORS_PER_HIT * blend.pool}
     matching, nearest = concurrently(
         warehouse.spark,

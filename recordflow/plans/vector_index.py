@@ -11,13 +11,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.execution import cached, concurrently, literal_rows, materialize, no_rows
-from recordflow.functions.vectors import is_usable, to_matrix
+from recordflow.execution import (
+    cached,
+    concurrently,
+    literal_rows,
+    materialize,
+    materialize_and_count,
+    no_rows,
+)
+from recordflow.functions.vectors import cosine_similarity, is_usable, to_matrix
 from recordflow.operators import clustering, product_codes
 from recordflow.operators.centroids import Centroids
 from recordflow.operators.grouping import look_up
 from recordflow.operators.keys import absent_from, fetch, in_range_of
-from recordflow.operators.list_splitting import shorten_lists
+from recordflow.operators.list_splitting import overgrown_lists, shorten_lists
 from recordflow.operators.vector_search import nearest_in_lists, vector_topk
 from recordflow.plans.warehouse import Run, Warehouse
 from recordflow.registry import REQUESTS
@@ -54,13 +61,16 @@ _TRIAL_QUERIES = 100
 # An index that is reorganised whenever it has grown this much rewrites a vector 4/3 times at most,
 # on average.
 _OUTGROWN_FACTOR = 4
+# What a vector takes along when its list is cut up.
+_CARRIED = ("emb_id", "embedding", "list_id", "ingested_at")
 
 
 class VectorIndex:
     """An inverted-file index: every vector is stored in the folder of its list.
 
-    A withdrawal only notes down the vectors, which searches then pass over. A reorganisation writes
-    a new generation of all tables, without them, beside the old one. Its rows in
+    A withdrawal only notes down the vectors, which searches then pass over. A split closes a few
+    long lists and stores their vectors again in new ones. A reorganisation writes a new generation
+    of all tables, without withdrawn vectors and closed lists, beside the old one. Its rows in
     ``reorganisations`` are written last, and make it the current one.
     """
 
@@ -71,19 +81,29 @@ class VectorIndex:
 
     @property
     def centroids(self) -> Table:
-        """The centre of each list."""
+        """The centre of each list, closed ones included."""
         return self._current().centroids
 
     @property
     def lists(self) -> Table:
-        """The stored vectors, withdrawn ones included, in one folder per list."""
+        """The stored vectors in one folder per list, withdrawn ones and closed lists included."""
         return self._current().lists
 
+    def members(self) -> DataFrame:
+        """Each vector that a search can find, once, with its list's ``centroid``."""
+        index = self._current()
+        return index.with_centroid(index.members())
+
+    def list_count(self) -> int:
+        """The number of lists that searches and additions choose from."""
+        index = self._current()
+        return index.stored_sizes().count() if index.has_splits() else index.centroids.count()
+
     def add(self, run: Run, corpus: DataFrame, lists: int = 100) -> None:
         """Put each usable vector that is not indexed yet into the list of its nearest centroid.
 
         The first addition learns up to ``lists`` centroids. Later ones leave them as they are, so
-        :meth:`reorganise` an index that :meth:`is_outgrown`.
+        :meth:`split_long_lists` now and then, and :meth:`reorganise` when it :meth:`is_outgrown`.
         """
         index = self._current()
         new = corpus.select("emb_id", "embedding").where(is_usable("embedding", self.dimension))
@@ -112,6 +132,29 @@ class VectorIndex:
         too_long = index.sizes().where(F.col("size") > _default_limit(count))
         return count >= _OUTGROWN_FACTOR * first and not too_long.isEmpty()
 
+    def split_long_lists(self, run: Run, max_list_size: int | None = None) -> int:
+        """Cut up only the lists of over ``max_list_size`` directions, and return their number.
+
+        The work follows the size of those lists, not of the index: no list with fewer rows than
+        the limit is read, and no other is written. The default limit is that of :meth:`reorganise`.
+        The moved vectors keep the index's codebook. If this fails, the old lists stay in use.
+        """
+        index = self._current()
+        if not (count := index.count()):
+            return 0
+        limit = _default_limit(count) if max_list_size is None else max_list_size
+        crowded = index.sizes().where(F.col("size") > limit)
+        if crowded.isEmpty():
+            return 0
+        stored = index.members().select(*_CARRIED)
+        closing = overgrown_lists(fetch(stored, "list_id", crowded), limit)
+        closing, lists = materialize_and_count(closing)
+        if lists:
+            parts = shorten_lists(fetch(stored, "list_id", closing), limit, self.dimension)
+            counts = {"rows_updated": index.replace_lists(closing, *parts), "rows_total": count}
+            run.log(REQUESTS.name, "split_lists", detail=f"lists={lists} limit={limit}", **counts)
+        return lists
+
     def reorganise(
         self, run: Run, max_list_size: int | None = None, queries: DataFrame | None = None
     ) -> None:
@@ -125,7 +168,7 @@ class VectorIndex:
         if not (count := old.count()):
             return
         new = _Generation(self._warehouse, f"{self._root}/{name}", self.dimension)
-        stored = old.members().select("emb_id", "embedding", "list_id", "ingested_at")
+        stored = old.members().select(*_CARRIED)
         limit = _default_limit(count) if max_list_size is None else max_list_size
         members, centroids = shorten_lists(stored, limit, self.dimension)
         new.centroids.append(centroids)
@@ -201,7 +244,11 @@ class VectorIndex:
 
 
 class _Generation:
-    """One set of centroids with its lists. If it has a codebook, all of its vectors have codes."""
+    """One set of centroids with its lists. If it has a codebook, all of its vectors have codes.
+
+    Once a split has added centroids, only the lists in :meth:`stored_sizes` are open. Those sizes
+    count from the write of their vectors, so that one write opens new lists and closes the old.
+    """
 
     def __init__(self, warehouse: Warehouse, folder: str, dimension: int):
         self.dimension = dimension
@@ -211,14 +258,24 @@ class _Generation:
         self.withdrawn = warehouse.table(f"{folder}/withdrawn", WITHDRAWN)
         self._sizes = warehouse.table(f"{folder}/sizes", LIST_SIZES)
 
+    def has_splits(self) -> bool:
+        return bool(self.centroids.tags())
+
+    def of_open_lists(self, table: Table) -> DataFrame:
+        rows = table.read()
+        return rows.join(self.stored_sizes(), "list_id", "left_semi") if self.has_splits() else rows
+
     def members(self) -> DataFrame:
-        return self.lists.read().join(self.withdrawn.read(), list(WITHDRAWN), "left_anti")
+        stored = self.of_open_lists(self.lists)
+        return stored.join(self.withdrawn.read(), list(WITHDRAWN), "left_anti")
 
     def count(self) -> int:
+        if self.has_splits():
+            return self.sizes().agg(F.sum("size")).first()[0]
         return self.lists.count() - self.withdrawn.count()
 
     def closest(self) -> Centroids:
-        return Centroids(self.centroids.read(), self.centroids.count(), self.dimension)
+        return Centroids(self.of_open_lists(self.centroids), self.centroids.count(), self.dimension)
 
     def codewords(self) -> np.ndarray:
         return to_matrix(self.codebook.read().toArrow().sort_by("number")["codewords"])
@@ -235,12 +292,23 @@ class _Generation:
     def sizes(self) -> DataFrame:
         if not self.withdrawn.count():
             return self.stored_sizes()
-        return _resized(self.stored_sizes(), self.withdrawn.read(), -1)
-
-    def store(self, members: DataFrame) -> int:
-        tag = f"addition-{uuid.uuid4().hex}"
+        return _resized(self.stored_sizes(), self.of_open_lists(self.withdrawn), -1)
+
+    def replace_lists(self, closing: DataFrame, members: DataFrame, centroids: DataFrame) -> int:
+        """Store new lists, which come numbered from 0, in place of the ``closing`` ones."""
+        unused = {"list_id": F.col("list_id") + self.centroids.count()}
+        self.centroids.append(centroids.withColumns(unused), f"split-{uuid.uuid4().hex}")
+        members = self.with_centroid(materialize(members.withColumns(unused)))
+        if self.codebook.count():
+            return self.store(product_codes.with_codes(members, self.codewords()), closing)
+        members = members.withColumn("centroid_cos", cosine_similarity("embedding", "centroid"))
+        return self.store(members.drop("centroid"), closing)
+
+    def store(self, members: DataFrame, closing: DataFrame | None = None) -> int:
+        tag, sizes = f"addition-{uuid.uuid4().hex}", self.stored_sizes()
+        sizes = sizes if closing is None else sizes.join(closing, "list_id", "left_anti")
         with cached(members.withColumn("addition", F.lit(self.lists.version()))) as members:
-            self._sizes.append(_resized(self.stored_sizes(), members, 1), tag)
+            self._sizes.append(_resized(sizes, members, 1), tag)
             return self.lists.append(members.hint("rebalance", "list_id"), tag)["rows"]
 
     def probe_order(self, queries: DataFrame, probes: int, min_vectors: int = 0) -> DataFrame:

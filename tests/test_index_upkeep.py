@@ -1,5 +1,8 @@
 """Stored indexes that lose rows, and that notice when they have outgrown their lists."""
 
+from collections import Counter
+from pathlib import Path
+
 import numpy as np
 
 from recordflow.operators.encoders import hashing_encoder
@@ -8,7 +11,7 @@ from recordflow.plans.corpus import import_corpus
 from recordflow.plans.search import update_indexes, withdraw
 from recordflow.plans.vector_index import VectorIndex
 from recordflow.queries import search, search_sql
-from tests.support import assert_same_rows, frame, rows_of, run_sql, tuples
+from tests.support import assert_same_rows, crash_before_writing, frame, rows_of, run_sql, tuples
 
 ROWS = {"emb_id": "bigint", "text": "string", "embedding": "array<float>"}
 QUERIES = {"query_id": "bigint", "embedding": "array<float>"}
@@ -54,6 +57,42 @@ def test_a_first_delivery_of_three_directions_does_not_fix_the_lists(spark, ware
     assert tuples(index.reorganisations.read().where("recall < 0.9")) == []
 
 
+def test_a_split_touches_only_the_long_list_and_is_all_or_nothing(spark, warehouse):
+    axes, noise = np.eye(8), np.random.default_rng(2).normal(size=(160, 8)) / 20
+    # One list grows long, one only gains copies of a single vector, and one stays short.
+    points = np.vstack([axes[:3], np.tile(axes[1], (97, 1)), axes[0] + noise])
+    corpus, index = corpus_of(spark, points), VectorIndex(warehouse, 8)
+    with warehouse.run() as run:
+        index.add(run, corpus.where("emb_id < 3"))
+        index.add(run, corpus.where("emb_id < 250"))
+        index.withdraw(run, corpus.where("emb_id IN (3, 100, 101)"))
+    before = dict(tuples(index.members(), "emb_id", "list_id"))
+
+    with crash_before_writing("lists"), warehouse.run() as run:
+        index.split_long_lists(run, 60)
+    assert tuples(index.members(), "emb_id", "list_id") == sorted(before.items())
+    assert index.list_count() == 3
+
+    # The short list's file is made unreadable for the test, to show that a split never opens it.
+    [short] = Path(index.lists.path).glob(f"*/list_id={before[2]}/*.parquet")
+    content = short.read_bytes()
+    short.write_bytes(bytes(len(content)))
+    with warehouse.run() as run:
+        assert [index.split_long_lists(run, 60) for _ in range(2)] == [1, 0]
+        short.write_bytes(content)
+        index.add(run, corpus.where("emb_id > 100"))
+    assert (run.entries[0]["rows_updated"], run.entries[0]["rows_total"]) == (149, 247)
+
+    held, after = corpus.where("emb_id NOT IN (3, 100)"), rows_of(index.members())
+    assert_same_rows(after, rows_of(held.select("emb_id")))
+    sizes = Counter(row["list_id"] for row in after)
+    assert [sizes.pop(before[emb_id], 0) for emb_id in range(3)] == [0, 97, 1]
+    assert max(sizes.values()) <= 60 + 11 and index.list_count() == len(sizes) + 2
+    queries = frame(spark, QUERIES, enumerate(points[[1, 2, 100, 259]].tolist()))
+    exact = vector_topk(held, queries, 20, dimension=8)
+    assert_same_rows(rows_of(index.search(queries, 20)), rows_of(exact))
+
+
 def test_indexes_without_duplicates_answer_like_a_corpus_without_them(spark, data_dir):
     found = rows_of(search.hybrid_search_deduplicated(spark, data_dir, probes=100))
     assert_same_rows(found, run_sql(data_dir, search_sql.HYBRID_HITS_WITHOUT_DUPLICATES))
