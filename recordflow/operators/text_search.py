@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.execution import evaluate_once, fits_broadcast, materialize, will_broadcast
+from recordflow.execution import evaluate_once, fits_broadcast, materialize, observed
 from recordflow.functions.text import tokens
 from recordflow.operators.grouping import look_up, ranking_order, top_k
 from recordflow.operators.search_filters import passes_filters, search_sides
@@ -62,9 +62,7 @@ def find_matches(
     """
     if not fits_broadcast(queries, max_broadcast_bytes):
         return find_matches_in_postings(postings(corpus), queries)
-    # A query is looked up by one word only. Its longest is the likeliest to be rare.
-    longest = F.expr("array_max(transform(terms, term -> struct(length(term), term))).term")
-    queries = queries.withColumn("anchor", longest)
+    queries = queries.withColumn("anchor", _longest_term())
     anchors = queries.agg(F.collect_set("anchor")).scalar()
     return (
         evaluate_once(corpus, {"words": tokens("text")})
@@ -82,6 +80,11 @@ def find_matches(
     )
 
 
+def _longest_term() -> Column:
+    """A query is looked up by one word only. Its longest is the likeliest to be rare."""
+    return F.expr("array_max(transform(terms, term -> struct(length(term), term))).term")
+
+
 def find_matches_in_postings(index: DataFrame, queries: DataFrame) -> DataFrame:
     """Match queries that have ``terms`` against postings."""
     wanted = queries.select("*", F.posexplode("terms").alias("slot", "term"))
@@ -138,40 +141,65 @@ def _sum_over_covers(occurrences: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.size(occurrences) - 1), nothing_yet, step)["sum"]
 
 
-def with_bm25_weights(queries: DataFrame, corpus: DataFrame) -> DataFrame:
-    """Add the ``idf`` of each of the queries' terms, and the corpus's ``mean_length``.
+def bm25_matches(
+    corpus: DataFrame, queries: DataFrame, max_broadcast_bytes: int = SMALL_BATCH_BYTES
+) -> DataFrame:
+    """The matches of queries that have ``terms``, with the terms' counts ``tf`` and their weights.
 
-    One pass counts the rows that hold each wanted term. The empty term stands for all rows.
+    The texts are read and tokenised once. A small batch keeps only the counts of its own terms,
+    and takes both the statistics and the matches from those. A large batch keeps all postings.
     """
-    wanted = queries.select(F.explode(F.array_append("terms", "")).alias("term"))
-    held = (
-        evaluate_once(corpus, {"words": tokens("text")})
-        .withColumn("length", F.size("words"))
-        .selectExpr("length", "explode(array_append(array_distinct(words), '')) AS term")
+
+    def weighted(held: DataFrame, texts: int, words: int | None) -> DataFrame:
+        holders = held.groupBy("term").agg(F.count("*").alias("holders"))
+        return materialize(weigh_terms(queries, holders, texts, words or 0))
+
+    if not fits_broadcast(queries, max_broadcast_bytes):
+        index, totals = observed(postings(corpus), words=F.sum("tf"))
+        index = materialize(index)
+        asking = weighted(index, corpus.count(), totals.get["words"])
+        counts = F.transform("positions", lambda places: F.size(places))
+        return find_matches_in_postings(index, asking).withColumn("tf", counts)
+
+    counted, totals = observed(_wanted_counts(corpus, queries), words=F.sum("length"))
+    held = materialize(counted.where("size(held) > 0")).withColumn("term", F.explode("held"))
+    asking = weighted(held, totals.get["rows"], totals.get["words"])
+    return (
+        held.join(F.broadcast(asking.withColumn("term", _longest_term())), "term")
+        .where("size(array_intersect(held, terms)) = size(terms)")
+        .selectExpr(
+            "* EXCEPT (term, held, counts)",
+            "transform(terms, word -> get(counts, int(array_position(held, word)) - 1)) AS tf",
+        )
     )
-    # Too many wanted terms to broadcast are picked after counting, when no term is common any more.
-    if will_broadcast(wanted):
-        held = held.join(wanted, "term", "left_semi")
-    counts = held.groupBy("term").agg(
-        F.count("*").alias("holders"), F.avg("length").alias("mean_length")
+
+
+def _wanted_counts(corpus: DataFrame, queries: DataFrame) -> DataFrame:
+    """Replace ``text`` by its ``length``, the wanted terms ``held`` in it, and their ``counts``."""
+    wanted = queries.select(F.explode("terms").alias("term")).agg(F.collect_set("term")).scalar()
+    return (
+        evaluate_once(corpus, {"words": tokens("text")})
+        .withColumn("held", F.array_intersect(wanted, "words"))
+        .selectExpr(
+            "* EXCEPT (text, words)",
+            "array_size(words) AS length",
+            "transform(held, term -> size(words) - size(array_remove(words, term))) AS counts",
+        )
     )
-    counts = materialize(counts)
-    whole = counts.where("term = ''").selectExpr("struct(holders AS size, mean_length)").scalar()
-    return weigh_terms(queries, counts, whole)
 
 
-def weigh_terms(queries: DataFrame, counts: DataFrame, whole: Column) -> DataFrame:
-    """Those weights, from each term's ``holders`` and a struct of ``size`` and ``mean_length``."""
-    idf = F.expr("ln(1 + (corpus.size - holders + 0.5D) / (holders + 0.5D)) AS idf")
+def weigh_terms(queries: DataFrame, counts: DataFrame, texts: int, words: int) -> DataFrame:
+    """Add the ``idf`` of each of the queries' terms, and the corpus's ``mean_length``.
+
+    The corpus has so many ``texts`` and ``words``, and ``counts`` has each term's ``holders``.
+    """
+    idf = F.ln(1 + (texts - F.col("holders") + 0.5) / (F.col("holders") + 0.5)).alias("idf")
     return (
         queries.select("*", F.posexplode("terms").alias("slot", "term"))
         .join(counts.select("term", "holders"), "term", "left")
-        .withColumn("corpus", whole)
         .groupBy(*queries.columns)
-        .agg(
-            F.sort_array(F.collect_list(F.struct("slot", idf)))["idf"].alias("idf"),
-            F.max("corpus.mean_length").alias("mean_length"),
-        )
+        .agg(F.sort_array(F.collect_list(F.struct("slot", idf)))["idf"].alias("idf"))
+        .withColumn("mean_length", F.lit(words / max(texts, 1)))
     )
 
 
@@ -209,7 +237,6 @@ def bm25_topk(
 ) -> DataFrame:
     """Each query's best matches by BM25. Filters do not change the corpus's statistics."""
     corpus, queries = search_sides(corpus, "text", queries, "query_text", filtered)
-    matches = find_matches(corpus, materialize(with_bm25_weights(with_terms(queries), corpus)))
+    matches = bm25_matches(corpus, with_terms(queries))
     matches = matches.where(passes_filters()) if filtered else matches
-    counts = F.transform("positions", lambda places: F.size(places))
-    return best_hits(matches.withColumn("score", bm25_score(k1, b, counts)), k)
+    return best_hits(matches.withColumn("score", bm25_score(k1, b, "tf")), k)

@@ -137,10 +137,8 @@ class WordIndex:
         size = self._size()
         queries, postings, summaries = self._of_terms(queries, size)
         holders = summaries.groupBy("term").agg(F.sum(F.bit_count("members")).alias("holders"))
-        mean_length = F.lit(size["tokens"] / max(size["texts"], 1))
-        whole = F.struct(F.lit(size["texts"]).alias("size"), mean_length.alias("mean_length"))
-        queries = materialize(text_search.weigh_terms(queries, holders, whole))
-        blocks = block_max.matching_blocks(summaries, queries)
+        queries = text_search.weigh_terms(queries, holders, size["texts"], size["tokens"])
+        blocks = block_max.matching_blocks(summaries, materialize(queries))
         return block_max.bm25_topk(postings, blocks, k, k1, b)
 
     def _of_terms(self, queries: DataFrame, size: Row) -> tuple[DataFrame, DataFrame, DataFrame]:

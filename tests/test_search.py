@@ -12,7 +12,7 @@ from recordflow import schemas
 from recordflow.execution import MAX_BROADCAST_BYTES
 from recordflow.operators import text_search, vector_search
 from recordflow.operators.hybrid_search import Blend, hybrid_search, merge_hits
-from tests.support import assert_same_rows, frame, rows_of, settings, tuples
+from tests.support import assert_same_rows, bytes_read, frame, rows_of, settings, tuples
 
 TEXTS = {"emb_id": "bigint", "text": "string"}
 QUERIES = {"query_id": "bigint", "query_text": "string"}
@@ -69,6 +69,21 @@ def test_bm25(texts_and_queries):
     ]
     assert_same_rows(rows_of(text_search.bm25_topk(*texts_and_queries)), expected)
 
+    texts, queries = texts_and_queries
+    joined = text_search.bm25_matches(texts, text_search.with_terms(queries), max_broadcast_bytes=0)
+    score = text_search.bm25_score(1.2, 0.75, "tf")
+    assert_same_rows(rows_of(joined.withColumn("score", score)), expected)
+
+
+def test_bm25_reads_the_texts_once(spark, tmp_path):
+    text = "if(id % 1000 = 0, 'lamp ', '') || sha2(string(id), 512) || sha2(string(~id), 512)"
+    folder = tmp_path / "texts"
+    spark.range(0, 20_000, 1, 1).selectExpr("id emb_id", f"{text} text").write.parquet(str(folder))
+    texts, queries = spark.read.parquet(str(folder)), frame(spark, QUERIES, [(1, "lamp")])
+    hits, read = bytes_read(spark, lambda: text_search.bm25_topk(texts, queries))
+    [file] = folder.glob("*.parquet")
+    assert len(hits) == 20 and 0.9 < read / file.stat().st_size < 1.5
+
 
 def test_a_long_text_is_indexed_and_searched_to_its_end(spark):
     words = [f"w{number % 40_000}" for number in range(120_000)] + ["last"]
