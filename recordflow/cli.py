@@ -22,11 +22,10 @@ from recordflow.plans.cases import CaseIndex
 from recordflow.plans.dimensions import seed_dimensions
 from recordflow.plans.evidence import SealBook
 from recordflow.plans.key_index import DEFAULT_BUCKETS, KeyIndex
-from recordflow.plans.refresh import refresh_requests
+from recordflow.plans.refresh import compact_indexes, refresh_requests
 from recordflow.plans.sql_views import register_views
 from recordflow.plans.vector_index import VectorIndex
 from recordflow.plans.warehouse import Warehouse
-from recordflow.plans.word_index import WordIndex
 from recordflow.queries import (
     accountability,
     archives,
@@ -145,10 +144,11 @@ def _refresh(options: argparse.Namespace) -> None:
 
 
 def _index_keys(options: argparse.Namespace) -> None:
-    """Store a dataset's keys in buckets, so that later loads need not read them all."""
+    """Store a dataset's keys in one file per bucket, so that later loads need not read them all."""
     warehouse, spec = _warehouse(options), _spec(options)
     for table in (warehouse.staging(spec), warehouse.core(spec)):
-        KeyIndex(table, options.buckets).catch_up()
+        in_use = KeyIndex.of(table)
+        KeyIndex(table, max(options.buckets, in_use.buckets if in_use else 0)).compact()
 
 
 def _publish(options: argparse.Namespace) -> None:
@@ -187,11 +187,11 @@ def _index(options: argparse.Namespace) -> None:
 
 
 def _reorganise(options: argparse.Namespace) -> None:
-    """Split the overgrown lists of the vector index, and merge the files of the word index."""
+    """Split the overgrown lists of the vector index, and merge the files of the others."""
     warehouse = _warehouse(options)
     with warehouse.run() as run:
         VectorIndex(warehouse, options.dimension).reorganise(run, options.max_list_size)
-        WordIndex(warehouse).compact(run)
+        compact_indexes(run, Registry(options.registry)["requests"])
 
 
 def _search(options: argparse.Namespace) -> None:

@@ -46,8 +46,8 @@ class CaseIndex:
             covered, version = max(map(int, copy.tags()), default=0), source.version()
             if version > covered:
                 new = source.read_since(covered).withColumnRenamed(id_column, "case_id")
-                new = new.where("case_id IS NOT NULL").repartitionByRange("case_id", *order)
-                written = copy.append(new.sortWithinPartitions("case_id"), str(version))
+                new = _by_case(new.where("case_id IS NOT NULL"), *order)
+                written = copy.append(new, str(version))
                 run.log(self._spec.name, "case_index", rows_inserted=written["rows"])
 
         concurrently(
@@ -56,6 +56,20 @@ class CaseIndex:
             lambda: follow(self.versions, self._staging, self._id, *LANDING_ORDER),
         )
 
+    def compact(self, run: Run) -> None:
+        """Merge the updates, each of which spans all ids, so that an id is in one file again."""
+
+        def merge(copy: Table, *order: str) -> None:
+            if len(copy.tags()) > 1:
+                written = copy.replace(_by_case(copy.read().distinct(), *order))["rows"]
+                run.log(self._spec.name, "case_index", detail="compacted", rows_total=written)
+
+        concurrently(
+            run.warehouse.spark,
+            lambda: merge(self.search_rows, "emb_id"),
+            lambda: merge(self.versions, *LANDING_ORDER),
+        )
+
     def link(self, hits: DataFrame) -> DataFrame:
         """Add each hit's ``case_id``, whether it is ``linked`` to a fact, and the fact's fields."""
         hits = materialize(hits)
@@ -98,6 +112,11 @@ class CaseIndex:
         return fetch(self.versions.read(), "case_id", cases).distinct()
 
 
+def _by_case(rows: DataFrame, *order: str) -> DataFrame:
+    """Ranges of ids, in which ``order`` lets a case with very many rows span several."""
+    return rows.repartitionByRange("case_id", *order).sortWithinPartitions("case_id")
+
+
 def _numbered(versions: DataFrame) -> DataFrame:
     stretch = F.struct("landed_at", "source_file", F.shiftright("row_number", _STRETCH_BITS))
     ones = versions.withColumns({"stretch": stretch, "version_no": F.lit(1)})

@@ -25,17 +25,21 @@ DEFAULT_BUCKETS = 32
 # A bucket is read by one task, so an index whose buckets pass this many keys gets more of them.
 KEYS_PER_BUCKET = 1 << 23
 
+_MARKER = re.compile(r"key-buckets-(\d+)(?:-merged-(\d+))?/_COVERS_(\d+)$")
+
 
 class KeyIndex:
     """The bucketed keys of a table that never loses a key. Loads use it once it exists.
 
     Keys are copied only from finished writes of the table, and an empty marker then says up to
     which. A copy that was cut short is repeated, and a key that stands twice does no harm.
+
+    Each copy adds a file to the buckets that it touches. :meth:`compact` merges them into the next
+    generation of the index, which is used from its first marker on.
     """
 
     def __init__(self, table: Table, buckets: int = DEFAULT_BUCKETS):
         self.table, self.buckets = table, buckets
-        self._folder = f"{table.path}/key-buckets-{buckets}"
 
     @classmethod
     def of(cls, table: Table, keys_per_bucket: int = KEYS_PER_BUCKET) -> KeyIndex | None:
@@ -54,29 +58,49 @@ class KeyIndex:
 
     def catch_up(self) -> None:
         """Make the index if need be, and add the keys that the table has gained since."""
-        covered = [version for buckets, version in _markers(self.table) if buckets == self.buckets]
-        if (version := self.table.version()) in covered:
-            return
-        keys = self.table.read_since(max(covered, default=0)).select(self._spelled_key())
-        with self._in_catalog() as name:
-            keys.repartition(self.buckets, "_key").write.insertInto(name)
-        paths.touch(self.table.spark, f"{self._folder}/_COVERS_{version}")
+        generation, covered = max(self._copies(), default=(0, -1))
+        if (version := self.table.version()) > covered:
+            keys = self.table.read_since(covered).select(self._spelled_key())
+            self._store(keys, generation, version)
+
+    def compact(self) -> None:
+        """Catch up, and leave one sorted file per bucket. A probe then opens one file per key."""
+        self.catch_up()
+        generations, versions = zip(*sorted(self._copies()))
+        if generations.count(current := generations[-1]) > 1:
+            self._store(self._keys(current).distinct(), current + 1, versions[-1])
 
     def absent(self, batch: DataFrame) -> DataFrame:
         """The rows of ``batch`` whose key the table lacks. The batch is read twice."""
         self.catch_up()
-        with self._in_catalog() as name:
-            stored = self.table.spark.table(name)
+        stored = self._keys(max(self._copies())[0])
         keyed = batch.select("*", self._spelled_key())
         return keyed.join(narrowed_to(stored, "_key", keyed), "_key", "left_anti").drop("_key")
 
+    def _copies(self) -> list[tuple[int, int]]:
+        """The generation and the covered version of each finished copy into this many buckets."""
+        return [marker[1:] for marker in _markers(self.table) if marker[0] == self.buckets]
+
+    def _folder(self, generation: int) -> str:
+        suffix = f"-merged-{generation}" if generation else ""
+        return f"{self.table.path}/key-buckets-{self.buckets}{suffix}"
+
+    def _keys(self, generation: int) -> DataFrame:
+        with self._in_catalog(generation) as name:
+            return self.table.spark.table(name)
+
+    def _store(self, keys: DataFrame, generation: int, version: int) -> None:
+        with self._in_catalog(generation) as name:
+            keys.repartition(self.buckets, "_key").write.insertInto(name)
+        paths.touch(self.table.spark, f"{self._folder(generation)}/_COVERS_{version}")
+
     def _spelled_key(self) -> Column:
         """The key as one column, since Spark prunes buckets only by one."""
         parts = (F.col(name).cast("string") for name in self.table.key)
         return F.to_json(F.array(*parts)).alias("_key")
 
     @contextmanager
-    def _in_catalog(self) -> Iterator[str]:
+    def _in_catalog(self, generation: int) -> Iterator[str]:
         """Spark knows buckets only from its catalog. The entry is external, so the files stay."""
         spark, name = self.table.spark, f"recordflow_keys_{uuid.uuid4().hex}"
         settings = look_up_layout("_key") | {"__globPaths__": "false"}
@@ -84,7 +108,7 @@ class KeyIndex:
         spark.sql(
             f"""CREATE TABLE {name} (_key string) USING parquet OPTIONS ({options})
             CLUSTERED BY (_key) SORTED BY (_key) INTO {self.buckets} BUCKETS LOCATION :folder""",
-            args={"folder": paths.qualify(spark, self._folder)},
+            args={"folder": paths.qualify(spark, self._folder(generation))},
         )
         try:
             yield name
@@ -100,7 +124,7 @@ def first_of_new_keys(batch: DataFrame, table: Table, order: Sequence[str]) -> D
     return first_of_absent_keys(batch, table.read(), table.key, order)
 
 
-def _markers(table: Table) -> list[tuple[int, int]]:
-    """The number of buckets and the covered version of each finished catch-up."""
+def _markers(table: Table) -> list[tuple[int, int, int]]:
+    """The number of buckets, the generation and the covered version of each finished copy."""
     found = paths.glob(table.spark, f"{paths.escape_glob(table.path)}/key-buckets-*/_COVERS_*")
-    return [tuple(map(int, re.search(r"(\d+)/_COVERS_(\d+)$", path).groups())) for path in found]
+    return [tuple(map(int, _MARKER.search(path).groups(default="0"))) for path in found]

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from recordflow.execution import concurrently, literal_rows, materialize_and_count, scratch_scope
 from recordflow.operators.encoders import Encoder
 from recordflow.plans import layers
+from recordflow.plans.cases import CaseIndex
 from recordflow.plans.corpus import embed_requests, search_table
 from recordflow.plans.key_index import DEFAULT_BUCKETS, KeyIndex
 from recordflow.plans.search import require_encoder, update_indexes
 from recordflow.plans.warehouse import Run
+from recordflow.plans.word_index import WordIndex
 from recordflow.registry import REQUESTS, DatasetSpec
 from recordflow.sources.files import FILE_SIZES
 
@@ -68,6 +70,21 @@ def refresh_requests(
     return True
 
 
+def compact_indexes(run: Run, spec: DatasetSpec = REQUESTS) -> None:
+    """Merge the files that refreshes have added to the word, case and key indexes.
+
+    No answer changes. Without this, a look-up opens more files with every delivery.
+    """
+    warehouse = run.warehouse
+    keyed = warehouse.staging(spec), warehouse.core(spec), search_table(warehouse)
+    concurrently(
+        warehouse.spark,
+        lambda: WordIndex(warehouse).compact(run),
+        lambda: CaseIndex(warehouse, spec).compact(run),
+        *(index.compact for index in map(KeyIndex.of, keyed) if index),
+    )
+
+
 def land_unseen_files(run: Run, spec: DatasetSpec, drop_folder: str) -> None:
     """Land the files that the file log does not know, each exactly once. No other file is opened.
 

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from recordflow import schemas
+from recordflow import paths, schemas
 from recordflow.operators.keys import MAX_PUSHED_KEYS, fetch, look_up_layout
 from recordflow.plans import layers
 from recordflow.plans.cases import CaseIndex
@@ -127,3 +127,49 @@ def test_a_key_index_gets_more_buckets_as_its_table_grows(spark, warehouse):
     fresh = KeyIndex.of(table, keys_per_bucket=100).absent(spark.range(0, 1000, 350))
     assert tuples(fresh) == [(700,)] and 1 <= buckets_scanned(fresh, "key-buckets-8") <= 3
     assert KeyIndex.of(table).buckets == 8
+
+
+def test_a_compacted_key_index_has_one_file_per_bucket_and_keeps_growing(spark, warehouse):
+    def crash(*_):
+        raise RuntimeError("made-up crash")
+
+    table = warehouse.table("merged", {"id": "bigint"}, key=["id"])
+    index, batch = KeyIndex(table, 2), spark.range(0, 500, 50)
+    for first in (0, 100, 200):
+        table.append(spark.range(first, first + 100))
+        index.catch_up()
+    assert len(index.absent(batch).inputFiles()) == 6
+    for _ in range(2):
+        index.compact()
+    folders = [Path(file).parent.name for file in KeyIndex.of(table).absent(batch).inputFiles()]
+    assert folders == ["key-buckets-2-merged-1"] * 2
+
+    table.append(spark.range(300, 400))
+    assert tuples(index.absent(batch)) == [(400,), (450,)]
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="made-up"):
+        patch.setattr(paths, "touch", crash)
+        index.compact()
+    table.append(spark.range(400, 401))
+    index.compact()
+    assert tuples(index.absent(batch)) == [(450,)]
+
+
+def test_a_compacted_case_index_reads_one_page_for_a_case_of_many_deliveries(spark, warehouse):
+    index, wanted = CaseIndex(warehouse), frame(spark, {"case_id": "string"}, [("SR-2500",)])
+
+    def look_up_case():
+        found = fetch(index.search_rows.read(), "case_id", wanted)
+        return tuples(found, "emb_id"), rows_scanned(found, index.search_rows.path)
+
+    with warehouse.run() as run:
+        for first in (0, 5000, 10_000):
+            rows = spark.range(first, first + 5000).toDF("emb_id")
+            case_id = "'SR-' || emb_id % 5000 AS case_id"
+            import_corpus(warehouse, rows.selectExpr("*", case_id, "string(emb_id) AS text"))
+            index.update(run)
+        before, scanned_before = look_up_case()
+        index.compact(run)
+        index.update(run)
+    after, scanned_after = look_up_case()
+    assert before == after == [(2500,), (7500,), (12_500,)]
+    assert scanned_after <= 1024 < scanned_before
