@@ -200,6 +200,20 @@ def case_history_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return _case_index(Inputs(spark, data_dir)).history(hybrid_search(spark, data_dir))
 
 
+def case_history_compacted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the cases delivery by delivery, merge the index's files, and open the hits' cases."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = new_warehouse(inputs, "compacted-cases")
+    index = CaseIndex(warehouse)
+    corpus_jobs.import_corpus(warehouse, inputs.corpus())
+    with warehouse.run() as run:
+        for delivery in ordered_slices(inputs.archive("requests"), F.unix_micros("ingested_at"), 2):
+            layers.load_staging(run, REQUESTS, delivery)
+            index.update(run)
+        index.compact(run)
+    return index.history(hybrid_search(spark, data_dir))
+
+
 def search_district_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each query's matches per district, with and without duplicates, and per resident."""
     inputs = Inputs(spark, data_dir)
@@ -243,6 +257,16 @@ def vector_index_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return members.select("emb_id", appended, "list_id", "centroid", "centroid_cos")
 
 
+def vector_index_local_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let a vector index grow a hundredfold, and rewrite only the lists that became too long."""
+    warehouse, index, _ = _grown_index(Inputs(spark, data_dir))
+    old_lists = index.list_count()
+    with warehouse.run() as run:
+        index.split_long_lists(run)
+    moved = (F.col("list_id") >= old_lists).alias("moved")
+    return index.members().select("emb_id", moved, "list_id", "centroid", "centroid_cos")
+
+
 def vector_index_coded_topk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search a reorganised vector index by its short codes, and rank the best by true cosine."""
     inputs = Inputs(spark, data_dir)
@@ -283,8 +307,8 @@ def _vector_index(warehouse: Warehouse, corpus: DataFrame) -> VectorIndex:
     return index
 
 
-def _regrown_index(inputs: Inputs) -> tuple[VectorIndex, datetime]:
-    """An index that has grown a hundredfold and been reorganised, and when it was first filled."""
+def _grown_index(inputs: Inputs) -> tuple[Warehouse, VectorIndex, datetime]:
+    """A warehouse, its index that has grown a hundredfold, and when that was first filled."""
     warehouse = new_warehouse(inputs, "vector-rebuild")
     index = VectorIndex(warehouse, EMBEDDING_DIMENSION)
     vectors = inputs["request_corpus"].where(is_usable("embedding", EMBEDDING_DIMENSION))
@@ -293,8 +317,15 @@ def _regrown_index(inputs: Inputs) -> tuple[VectorIndex, datetime]:
         index.add(first, vectors.where(F.col("emb_id") <= last_of_first))
     with warehouse.run() as run:
         index.add(run, vectors.where(F.col("emb_id") > last_of_first))
+    return warehouse, index, first.at
+
+
+def _regrown_index(inputs: Inputs) -> tuple[VectorIndex, datetime]:
+    """Such an index after a reorganisation, and when it was first filled."""
+    warehouse, index, first_delivery_at = _grown_index(inputs)
+    with warehouse.run() as run:
         index.reorganise(run, queries=inputs["search_queries"])
-    return index, first.at
+    return index, first_delivery_at
 
 
 def _case_index(inputs: Inputs) -> CaseIndex:

@@ -113,6 +113,8 @@ SELECT query_id, emb_id, min(place) AS first_position, max(place) AS last_positi
 FROM found JOIN matches USING (query_id, emb_id) GROUP BY ALL
 """
 
+INDEXED_VECTOR_IDS = f"SELECT emb_id FROM request_corpus WHERE {is_usable('embedding')}"
+
 NEAREST_VECTORS = f"""
 WITH {_SEARCH_TABLES}
 SELECT query_id, emb_id, score AS cos, hit_rank FROM {_best("vector_scores", 200)}

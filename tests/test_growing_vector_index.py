@@ -38,10 +38,21 @@ def topics(count, dimension, seed=0):
 
 def test_rebuilt_lists_are_short_and_hold_the_nearest_vectors(spark, data_dir):
     rows = sorted(rows_of(search.vector_index_rebuild(spark, data_dir)), key=lambda r: r["emb_id"])
-    vectors = {row["emb_id"]: row["embedding"] for row in input_rows(data_dir, "request_corpus")}
-    first, limit = math.ceil(len(rows) / 100), math.ceil(2 * math.sqrt(len(rows)))
+    first = math.ceil(len(rows) / 100)
     assert [row["appended"] for row in rows] == [False] * first + [True] * (len(rows) - first)
+    assert_short_lists_hold_the_nearest_vectors(rows, data_dir)
+
+
+def test_a_local_split_shortens_the_lists_and_moves_only_some_vectors(spark, data_dir):
+    rows = rows_of(search.vector_index_local_split(spark, data_dir))
+    assert_same_rows(rows, run_sql(data_dir, search_sql.INDEXED_VECTOR_IDS))
+    assert {row["moved"] for row in rows} == {False, True}
+    assert_short_lists_hold_the_nearest_vectors(rows, data_dir)
 
+
+def assert_short_lists_hold_the_nearest_vectors(rows, data_dir):
+    vectors = {row["emb_id"]: row["embedding"] for row in input_rows(data_dir, "request_corpus")}
+    limit = math.ceil(2 * math.sqrt(len(rows)))
     lists, centroids = defaultdict(set), {row["list_id"]: unit(row["centroid"]) for row in rows}
     for row in rows:
         lists[row["list_id"]].add(row["emb_id"])
@@ -91,6 +102,15 @@ def test_centroids_give_the_same_lists_in_chunks(spark):
     assert_same_rows(*(rows_of(one.probe_order(vectors, sizes, 2, 30)) for one in (chunked, whole)))
 
 
+def test_centroid_ids_may_have_gaps_that_span_chunks(spark):
+    ids, centres, points = [5, 6, 14], topics(3, 4, seed=1), topics(20, 4)
+    table = frame(spark, CENTROIDS, zip(ids, centres.tolist()))
+    vectors = frame(spark, QUERIES, enumerate(points.tolist()))
+    assigned = Centroids(table, 15, 4, chunk_bytes=4 * 32).assign(vectors)
+    closest = (points @ np.transpose([unit(centre) for centre in centres])).argmax(axis=1)
+    assert tuples(assigned, "query_id", "list_id") == list(enumerate(ids[at] for at in closest))
+
+
 def test_a_hundredfold_index_is_reorganised_all_or_nothing(spark, warehouse):
     points, index = topics(12_001, 64), VectorIndex(warehouse, 64)
     corpus = frame(spark, VECTORS, enumerate(points.tolist()))
@@ -122,3 +142,9 @@ def test_a_hundredfold_index_is_reorganised_all_or_nothing(spark, warehouse):
     _, by_codes = bytes_read(spark, lambda: index.search(one, 10, probes=25))
     _, by_vectors = bytes_read(spark, lambda: index.search(one, 10, probes=25, rerank=None))
     assert by_codes < by_vectors / 2
+
+    with warehouse.run() as run:
+        assert index.split_long_lists(run, after["largest_list"] - 1)
+    assert index.members().where("length(code) = 16").count() == 12_001
+    found = {hit[:2] for hit in tuples(index.search(queries, 50))}
+    assert len(found & exact.keys()) >= 0.9 * len(exact)

@@ -79,6 +79,7 @@ EXPECTED = {
     search.hybrid_search_filtered: search_sql.FILTERED_HYBRID_HITS,
     search.hits_to_cases: search_sql.HITS_WITH_CASES,
     search.case_history_lookup: search_sql.CASE_HISTORIES,
+    search.case_history_compacted: search_sql.CASE_HISTORIES,
     search.search_district_counts: search_sql.MATCHES_PER_DISTRICT,
     accountability.votes_normalize: accountability_sql.SETTLED_VOTES,
     accountability.legislative_behavior: accountability_sql.YEARLY_BEHAVIOR,
