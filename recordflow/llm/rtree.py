@@ -22,7 +22,10 @@ LOWEST, HIGHEST = -(2**63), 2**63 - 1
 
 
 class Queries(NamedTuple):
-    """Each asks for scores from ``low`` to ``high``, among the vectors with other ids than its."""
+    """Each asks for scores from ``low`` to ``high``, among the vectors with other ids than its.
+
+    Consecutive queries with one id are the windows of one anchor, and share its label and point.
+    """
 
     ids: np.ndarray
     labels: np.ndarray
@@ -108,18 +111,14 @@ class RTree(NamedTuple):
         while queue:
             _, node, asking, ceiling = heapq.heappop(queue)
             asking = asking[ceiling >= best.scores[asking, -1]]
+            if not len(asking):
+                continue
             below = slice(self.first[node], self.stop[node])
-            floor = np.maximum(queries.low[asking], best.scores[asking, -1])[:, None]
-            high, label = queries.high[asking, None], queries.labels[asking, None]
             if node < self.leaves:
-                scores = _products(points[asking], self.points[below])
-                wanted = (scores >= floor) & (scores <= high)
-                row, column = np.nonzero(wanted & ((self.labels[below] == label) == same_label))
-                ids = self.ids[below][column]
-                other = ids != queries.ids[asking[row]]
-                best.offer(asking[row][other], scores[row, column][other], ids[other])
-                best.scored += scores.size
+                self._score_leaf(below, queries._replace(points=points), asking, same_label, best)
                 continue
+            floor = np.maximum(queries.low[asking], best.scores[asking, -1])[:, None]
+            high, label = queries.high[asking, None], queries.labels[asking, None]
             least, most = _score_intervals(points[asking], self.low[below], self.high[below])
             ceilings = np.minimum(most, high)
             wanted = (ceilings >= floor) & (least <= high)
@@ -130,6 +129,28 @@ class RTree(NamedTuple):
                 heapq.heappush(queue, entry)
         return best
 
+    def _score_leaf(
+        self, leaf: slice, queries: Queries, asking: np.ndarray, same_label: bool, best: Best
+    ) -> None:
+        """Score the leaf once per anchor, and offer the few promising vectors to its windows."""
+        own_id, high = queries.ids[asking], queries.high[asking]
+        floor = np.maximum(queries.low[asking], best.scores[asking, -1])
+        firsts = np.flatnonzero(np.append(True, own_id[1:] != own_id[:-1]))
+        scores = _products(queries.points[asking[firsts]], self.points[leaf])
+        best.scored += scores.size
+        wanted = (self.labels[leaf] == queries.labels[asking[firsts], None]) == same_label
+        wanted &= scores >= np.minimum.reduceat(floor, firsts)[:, None]
+        wanted &= scores <= np.maximum.reduceat(high, firsts)[:, None]
+        anchor, column = np.divmod(np.flatnonzero(wanted), scores.shape[1])
+
+        windows = np.diff(firsts, append=len(asking))[anchor]
+        at = np.repeat(firsts[anchor] + windows - windows.cumsum(), windows)
+        at += np.arange(len(at))
+        found, ids = scores[anchor, column].repeat(windows), self.ids[leaf][column].repeat(windows)
+        fits = (found >= floor[at]) & (found <= high[at]) & (ids != own_id[at])
+        if fits.any():
+            best.offer(asking[at[fits]], found[fits], ids[fits])
+
     def _exactly(self, points: np.ndarray) -> np.ndarray:
         """The points as doubles if those hold every sum exactly, and else as Python integers."""
         largest = max(-int(self.low[-1, 1:].min()), int(self.high[-1, 1:].max()))
