@@ -1,9 +1,10 @@
 """Mine hard negatives for contrastive training: other labels that score nearly like a positive.
 
-Vectors are rounded to integers, so that scores are exact. They are dealt by id into shards of
-bounded size, whatever their labels and however many are equal, and each shard is packed into an
-R-tree once. Blocks of anchors then search every tree twice: for their positives, and for the
-negatives in the score window of each positive. A tree gives only its best few for each.
+Vectors are rounded to integers, so that scores are exact. Spark does the first step of the packing:
+it lines the rows up by label and cuts them into shards of bounded size, so a large label or a crowd
+of equal vectors spans many. Each shard is packed into an R-tree once. Blocks of anchors then search
+the trees of their own label for positives, and the trees that hold other labels for the negatives
+in the score window of each positive. A tree gives only its best few for each.
 """
 
 from __future__ import annotations
@@ -16,9 +17,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.execution import materialize, materialize_and_count, ship_to_executors
+from recordflow.execution import materialize, ship_to_executors
 from recordflow.llm.rtree import HIGHEST, LOWEST, Queries, RTree
-from recordflow.operators.grouping import first_per_key, rank_and_cut
+from recordflow.operators.grouping import first_per_key, look_up, rank_and_cut
+from recordflow.operators.numbering import number_rows
 
 ship_to_executors(__name__)
 
@@ -104,29 +106,40 @@ def _usable_rows(embeddings: DataFrame, is_anchor: Column, scale: int) -> DataFr
 
 
 class _Forest:
-    """One stored R-tree per shard of the rows."""
+    """One stored R-tree per shard, and the ``start`` and ``size`` of each label along the shards.
+
+    Within its label's stretch a row is placed by a hash of its id, so the rows need no sorting.
+    """
 
     def __init__(self, rows: DataFrame, scale: int, layout: Layout):
-        count, longest = rows.agg(F.count("*"), F.max(F.size("embedding"))).first()
-        dimension = longest or 1
+        summary = F.count("*").alias("size"), F.max(F.size("embedding")).alias("longest")
+        labels = materialize(rows.groupBy("label").agg(*summary))
+        dimension = labels.agg(F.max("longest")).first()[0] or 1
+        lined_up, self.count = number_rows(labels, [F.col("label")], F.col("size"))
+        self.labels = materialize(lined_up.selectExpr("row.label", "number AS start", "row.size"))
         self.dimension, self.scale, self.layout = dimension, scale, layout
-        self.shards = max(math.ceil(count * dimension / layout.shard_values), 1)
+        self.shards = max(math.ceil(self.count * dimension / layout.shard_values), 1)
+        self.shard_rows = max(math.ceil(self.count / self.shards), 1)
 
         def pack(shard: pa.Table) -> pa.Table:
             tree = RTree.pack(*_arrays(shard, dimension, scale), layout.leaf_size, layout.fanout)
             return pa.table({"shard": shard["shard"][:1], "tree": [tree.to_bytes()]})
 
-        sharded = rows.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(self.shards)))
+        shard = F.expr(f"(start + pmod(xxhash64(vec_id), size)) div {self.shard_rows}")
+        sharded = self._with_stretch(rows).withColumn("shard", shard)
         trees = sharded.groupBy("shard").applyInArrow(pack, "shard bigint, tree binary")
         self.trees = materialize(trees)
 
     def search(self, anchors: DataFrame, k: int, same_label: bool) -> DataFrame:
         """The ``k`` best rows in each of the anchors' ``windows``, numbered in ``hit_rank``."""
         dimension, scale, layout = self.dimension, self.scale, self.layout
-        anchors, count = materialize_and_count(anchors)
+        visits = self.visits(materialize(anchors), same_label)
+        # With few shards, blocks are made smaller than they need be, to give every core one.
         cores = anchors.sparkSession.sparkContext.defaultParallelism
-        busy = min(cores // self.shards, count // layout.walk_anchors)
-        blocks = max(math.ceil(count / layout.block_anchors), busy, 1)
+        busy = F.least(F.lit(cores // self.shards), F.floor(F.count("*") / layout.walk_anchors))
+        blocks = F.greatest(F.ceil(F.count("*") / layout.block_anchors), busy)
+        grid = visits.groupBy("shard").agg(blocks.alias("blocks"))
+        grid = materialize(grid.join(self.trees, "shard", "left_semi"))
 
         def search_tile(trees: pa.Table, block: pa.Table) -> pa.Table:
             found = [_hits(*np.zeros((4, 0), np.int64))]
@@ -136,16 +149,26 @@ class _Forest:
                     found.append(_walk(tree, walking, dimension, scale, k, same_label))
             return pa.concat_tables(found)
 
-        trees = self.trees.withColumn("block", F.expr(f"explode(sequence(0L, {blocks - 1}L))"))
-        asking = anchors.selectExpr(
-            "*",
-            f"explode(sequence(0L, {self.shards - 1}L)) AS shard",
-            f"pmod(xxhash64(vec_id), {blocks}L) AS block",
-        )
+        trees = self.trees.join(grid, "shard")
+        trees = trees.selectExpr("shard", "tree", "explode(sequence(0L, blocks - 1)) AS block")
+        asking = look_up(visits, grid, ["shard"], "vec_id", "inner")
+        asking = asking.withColumn("block", F.pmod(F.xxhash64("shard", "vec_id"), "blocks"))
         tiles = trees.groupBy("shard", "block").cogroup(asking.groupBy("shard", "block"))
         hits = tiles.applyInArrow(search_tile, _HITS)
         return rank_and_cut(hits, ["anchor_id", "window_no"], [F.desc("score"), F.col("vec_id")], k)
 
+    def visits(self, anchors: DataFrame, same_label: bool) -> DataFrame:
+        """Each anchor with each ``shard`` that can hold its own label, or else any other."""
+        width, stop = f"{self.shard_rows}L", "start + size"
+        own = f"sequence(start div {width}, ({stop} - 1) div {width})"
+        others = f"""filter(sequence(0L, {self.shards - 1}L),
+            n -> n * {width} < start OR least((n + 1) * {width}, {self.count}L) > {stop})"""
+        shard = F.explode(F.expr(own if same_label else others))
+        return self._with_stretch(anchors).withColumn("shard", shard).drop("start", "size")
+
+    def _with_stretch(self, rows: DataFrame) -> DataFrame:
+        return look_up(rows, self.labels, ["label"], "vec_id", "inner")
+
 
 def _arrays(rows: pa.Table, dimension: int, scale: int) -> tuple[np.ndarray, ...]:
     """The rows' ids, labels and integer vectors."""

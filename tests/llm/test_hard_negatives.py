@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from recordflow.llm.documents import EMBEDDINGS
-from recordflow.llm.hard_negatives import Layout, mine_hard_negatives
+from recordflow.llm.hard_negatives import Layout, _Forest, mine_hard_negatives
 from recordflow.llm.rtree import HIGHEST, LOWEST, Queries, RTree
 from tests.llm.plain_python import triplets
-from tests.support import frame, tuples
+from tests.support import NO_BROADCASTS, frame, settings, tuples
 
 SMALL_TILES = Layout(shard_values=400, block_anchors=16, walk_anchors=5, leaf_size=4, fanout=3)
 
@@ -30,6 +30,26 @@ def test_ties_and_a_crowd_of_equal_vectors(spark, layout):
     assert mine(spark, rows, 5, layout) == triplets(rows, 5) != []
 
 
+def test_one_large_label_among_many_small_ones_needs_no_broadcast(spark):
+    vectors = np.random.default_rng(2).integers(-8, 9, (300, 4)) / 8
+    rows = [(n, vector, 20 if n % 2 else n // 6) for n, vector in enumerate(vectors.tolist())]
+    with settings(spark, NO_BROADCASTS):
+        assert mine(spark, rows, 7, Layout(160, 16, 5, 4, 3)) == triplets(rows, 7) != []
+
+
+def test_anchors_visit_only_the_trees_that_can_hold_their_hits(spark):
+    labels = [0] * 50 + [1] * 300 + [2] * 150
+    rows = frame(spark, EMBEDDINGS, [(n, [1.0] * 4, label) for n, label in enumerate(labels)])
+    forest, anchors = _Forest(rows, 256, SMALL_TILES), rows.where("vec_id IN (0, 50, 350)")
+
+    def shards(same_label):
+        visits = forest.visits(anchors, same_label).groupBy("label")
+        return dict(tuples(visits.agg(F.sort_array(F.collect_list("shard")))))
+
+    assert shards(True) == {0: [0], 1: [0, 1, 2, 3], 2: [3, 4]}
+    assert shards(False) == {0: [0, 1, 2, 3, 4], 1: [0, 3, 4], 2: [0, 1, 2, 3]}
+
+
 def test_odd_rows(spark):
     rows = [(n, [1.0, n / 8, -0.001953125], n % 2) for n in range(12)] + [
         (20, None, 0),
