@@ -7,6 +7,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,7 @@ from recordflow.operators.evictions import REPORT_VIEW, report_view
 from recordflow.operators.hybrid_search import Blend
 from recordflow.operators.near_duplicates import NearRule
 from recordflow.operators.quality import DataQualityError
+from recordflow.operators.search_filters import FILTERS
 from recordflow.plans import corpus, layers
 from recordflow.plans import search as indexed_search
 from recordflow.plans.cases import CaseIndex
@@ -197,11 +199,18 @@ def _reorganise(options: argparse.Namespace) -> None:
 def _search(options: argparse.Namespace) -> None:
     """Search the indexed service requests by keywords and vector together."""
     warehouse = _warehouse(options)
-    query = literal_rows(
-        warehouse.spark, [{"query_id": 1, "query_text": options.text}], SEARCH_QUERIES
+    filters = {name: getattr(options, name) for name in FILTERS}
+    asked = {"query_id": 1, "query_text": options.text} | filters
+    hits = indexed_search.search(
+        warehouse,
+        literal_rows(warehouse.spark, [asked], SEARCH_QUERIES),
+        hashing_encoder(options.dimension),
+        Blend(k=options.top),
+        options.probes,
+        options.bm25,
+        filtered=any(value is not None for value in filters.values()),
+        any_word=options.any_word,
     )
-    encoder, blend = hashing_encoder(options.dimension), Blend(k=options.top)
-    hits = indexed_search.search(warehouse, query, encoder, blend, options.probes, options.bm25)
     shown = hits.select("hit_rank", "emb_id", "case_id", "bm25", "cos", "score", "text")
     shown.orderBy("hit_rank").show(options.top, truncate=80)
 
@@ -299,12 +308,19 @@ def _parser() -> argparse.ArgumentParser:
         "--top": {"type": int, "default": Blend.k, "help": "number of hits"},
         "--probes": {"type": int, "help": "number of vector lists to search"},
         "--bm25": {"action": "store_true", "help": "rank keywords by BM25, not by closeness"},
+        "--any-word": {"action": "store_true", "help": "rank by BM25, and let words be missing"},
+        "--district": {"type": int, "help": "only requests in this district"},
+        "--category": {"help": "only requests of exactly this category"},
+        "--date-from": {"type": date.fromisoformat, "help": "only requests opened from this day"},
+        "--date-to": {"type": date.fromisoformat, "help": "only requests opened up to this day"},
         "--buckets": {"type": int, "default": DEFAULT_BUCKETS, "help": "buckets per key index"},
         "--max-list-size": {"type": int, "help": "most distinct vectors in one list"},
         "--withdraw": {"action": "store_true", "help": "also take the duplicates out of searches"},
         "--hits": {"action": "store_true", "help": "the ids are those of search hits"},
         "--output": {"help": "a new folder for the whole result, as Parquet"},
     }
+    ranking = ["--top", "--probes", "--bm25", "--any-word"]
+    filters = ["--district", "--category", "--date-from", "--date-to"]
     commands = {
         _seed: ["warehouse"],
         _land: ["warehouse", "dataset", "drop_folder", "--write"],
@@ -320,7 +336,7 @@ def _parser() -> argparse.ArgumentParser:
         _dedup: ["warehouse", "--dimension", "--withdraw"],
         _index: ["warehouse", "--dimension"],
         _reorganise: ["warehouse", "--dimension", "--max-list-size"],
-        _search: ["warehouse", "text", "--dimension", "--top", "--probes", "--bm25"],
+        _search: ["warehouse", "text", "--dimension", *ranking, *filters],
         _cases: ["warehouse", "ids", "--hits", "--output"],
         _seal: ["warehouse", "snapshot", "folder"],
         _verify: ["warehouse", "snapshot", "folder", "--output"],

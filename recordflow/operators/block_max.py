@@ -3,7 +3,8 @@
 An index deals its texts into blocks of 64. For each term and block it keeps a summary: a bitmap of
 the ``members`` that hold the term, its highest count there and the shortest of their lengths.
 Bitmaps give a query's exact matches without any posting, and the other two bound their BM25 scores
-(Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes", 2011).
+(Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes", 2011). Filters clear bits
+from a query's bitmaps before any posting is read.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from recordflow.execution import materialize
 from recordflow.operators.grouping import look_up, ranking_key, ranking_order, top_k
 from recordflow.operators.keys import narrowed_to
+from recordflow.operators.search_filters import HAS_FILTERS, PASSES_FILTERS
 from recordflow.operators.text_search import best_hits, bm25_score
 
 BLOCK_TEXTS = 64
@@ -37,6 +39,13 @@ def summarise_blocks(postings: DataFrame) -> DataFrame:
     )
 
 
+def block_facets(texts: DataFrame) -> DataFrame:
+    """Per ``block``, the ``bits`` of its texts and, in the same order, their ``facets``."""
+    listed = F.sort_array(F.collect_list(F.struct("bit", "facets"))).alias("texts")
+    blocks = texts.where("facets IS NOT NULL").groupBy("block").agg(listed)
+    return blocks.selectExpr("block", "texts.bit AS bits", "texts.facets AS facets")
+
+
 def without_texts(summaries: DataFrame, texts: DataFrame) -> DataFrame:
     """Clear the bits of some texts. The bounds stay, and are still bounds."""
     gone = texts.groupBy("block").agg(bitmap().alias("gone"))
@@ -48,29 +57,53 @@ def without_texts(summaries: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
-def matching_blocks(summaries: DataFrame, queries: DataFrame) -> DataFrame:
+def matching_blocks(summaries: DataFrame, queries: DataFrame, any_word: bool = False) -> DataFrame:
     """Per query and ``block``, the ``members`` that hold all of its ``terms``, if there are any.
 
-    None of them has a term more often than ``max_tf`` says, fewer tokens than ``length``, or an id
-    below ``min_id``.
+    With ``any_word``, one term is enough. No member has a term more often than ``max_tf`` says,
+    fewer tokens than ``length``, or an id below ``min_id``.
     """
+    combined, tightest = (F.bit_or, F.min) if any_word else (F.bit_and, F.max)
+    needed = F.lit(1) if any_word else F.size("terms")
     return (
         look_up(summaries, _per_term(queries), ["term"], "block", "inner")
         .groupBy(*queries.columns, "block")
         .agg(
-            F.bit_and("members").alias("members"),
-            _in_query_order("max_tf"),
-            F.max("min_length").alias("length"),
-            F.max("min_id").alias("min_id"),
+            combined("members").alias("members"),
+            _by_slot("max_tf"),
+            tightest("min_length").alias("length"),
+            tightest("min_id").alias("min_id"),
         )
-        .where("size(max_tf) = size(terms) AND members != 0")
+        .where((F.size("max_tf") >= needed) & (F.col("members") != 0))
+        .withColumn("max_tf", _in_query_order("max_tf"))
+    )
+
+
+def within_filters(blocks: DataFrame, facets: DataFrame) -> DataFrame:
+    """Clear the members of :func:`matching_blocks` that fail their query's ``filters``.
+
+    Of the :func:`block_facets`, only those of blocks that a filtered query matches are wanted.
+    """
+    blocks = materialize(blocks)
+    choosy = blocks.where(HAS_FILTERS)
+    passing = f"""aggregate(
+        zip_with(bits, facets, (bit, facets) -> if({PASSES_FILTERS}, shiftleft(1L, bit), 0L)),
+        0L, (mask, own) -> mask | own)"""
+    return (
+        choosy.join(narrowed_to(facets, "block", choosy), "block")
+        .withColumn("members", F.expr(f"members & {passing}"))
+        .where("members != 0")
+        .drop("bits", "facets")
+        .unionByName(blocks.where(f"NOT ({HAS_FILTERS})"))
+        .drop("filters")
     )
 
 
 def fetch_matches(postings: DataFrame, blocks: DataFrame, detail: str) -> DataFrame:
     """The members of some :func:`matching_blocks`, with the ``detail`` of each term's posting.
 
-    The reader skips the pages of other blocks, and no other member's posting is gathered.
+    The reader skips the pages of other blocks, and no other member's posting is gathered. The
+    detail is null for a term that a member lacks.
     """
     blocks = blocks.drop("max_tf", "length", "min_id")
     per_query = [name for name in blocks.columns if name not in ("block", "members")]
@@ -79,15 +112,20 @@ def fetch_matches(postings: DataFrame, blocks: DataFrame, detail: str) -> DataFr
         .join(_per_term(blocks), ["term", "block"])
         .where("getbit(members, bit) = 1")
         .groupBy(*per_query, "emb_id", "length")
-        .agg(_in_query_order(detail))
+        .agg(_by_slot(detail))
+        .withColumn(detail, _in_query_order(detail))
     )
 
 
-def bm25_topk(postings: DataFrame, blocks: DataFrame, k: int, k1: float, b: float) -> DataFrame:
+def bm25_topk(
+    postings: DataFrame, blocks: DataFrame, k: int, k1: float, b: float, any_word: bool = False
+) -> DataFrame:
     """The exact ``k`` best hits in the :func:`matching_blocks` of queries with BM25 weights.
 
     The first pass scores a query's most promising blocks, just enough to hold ``k`` matches. The
     second scores only those others whose bound and lowest id could beat the ``k``-th of these.
+    With ``any_word``, most members score far below their block's bound, so the first pass takes
+    ``k`` blocks.
     """
 
     def scores(chosen: DataFrame) -> DataFrame:
@@ -96,7 +134,8 @@ def bm25_topk(postings: DataFrame, blocks: DataFrame, k: int, k1: float, b: floa
 
     bounded = materialize(blocks.withColumn("bound", bm25_score(k1, b, "max_tf") + _SLACK))
     earlier = Window.partitionBy("query_id").orderBy("hit_rank")
-    held_before = F.sum(F.bit_count("members")).over(earlier) - F.bit_count("members")
+    likely_hits = F.lit(1) if any_word else F.bit_count("members")
+    held_before = F.sum(likely_hits).over(earlier) - likely_hits
     promising = top_k(bounded, "query_id", ranking_order("bound", "min_id"), k)
     promising = materialize(promising.withColumn("held", held_before).where(F.col("held") < k))
     first = materialize(best_hits(scores(promising), k))
@@ -115,5 +154,9 @@ def _per_term(queries: DataFrame) -> DataFrame:
     return queries.select("*", F.posexplode("terms").alias("slot", "term"))
 
 
-def _in_query_order(column: str) -> Column:
-    return F.sort_array(F.collect_list(F.struct("slot", column)))[column].alias(column)
+def _by_slot(column: str) -> Column:
+    return F.map_from_entries(F.collect_list(F.struct("slot", column))).alias(column)
+
+
+def _in_query_order(by_slot: str) -> Column:
+    return F.transform("terms", lambda _, slot: F.try_element_at(by_slot, slot))

@@ -47,7 +47,7 @@ def fit_codebook(members: DataFrame, sample_vectors: int = SAMPLE_VECTORS) -> np
 
 def with_codes(members: DataFrame, codebook: np.ndarray) -> DataFrame:
     """Replace each member's ``centroid`` by its ``centroid_cos`` with it, and its ``code``."""
-    members = members.select("emb_id", "embedding", "list_id", "ingested_at", "centroid")
+    members = members.drop("centroid_cos", "code")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -66,7 +66,8 @@ def nearest_by_codes(
 ) -> DataFrame:
     """Of each query's ``shortlist`` best codes in its probed lists, the ``k`` best by true ``cos``.
 
-    Vectors are read only from the lists that hold a shortlisted row.
+    Vectors are read only from the lists that hold a shortlisted row. If the probes have
+    ``filters``, only members whose ``facets`` pass are shortlisted.
     """
 
     def estimate(asking: pa.RecordBatch, coded: pa.RecordBatch) -> np.ndarray:
@@ -76,7 +77,8 @@ def nearest_by_codes(
         return to_centroid + unit_rows(to_matrix(asking["embedding"])) @ residuals.T
 
     probes = materialize(probes)
-    coded = members.select("list_id", "emb_id", "code")
+    facets = ["facets"] if "filters" in probes.columns else []
+    coded = members.select("list_id", "emb_id", "code", *facets)
     chosen = materialize(best_in_lists(coded, probes, shortlist, estimate).drop("cos", "hit_rank"))
     vectors = narrowed_to(members.select("list_id", "emb_id", "embedding"), "list_id", chosen)
     queries = probes.where("probe_no = 1").selectExpr("query_id", "embedding AS asked")

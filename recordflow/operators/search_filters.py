@@ -23,6 +23,15 @@ FILTERS = {
     "date_to": ("opened_date", "<="),
 }
 
+FACET_NAMES = ("district", "category", "opened_date")
+FACETS = "struct<district: bigint, category: string, opened_date: date>"
+
+PASSES_FILTERS = " AND ".join(
+    f"(filters.{name} IS NULL OR facets.{facet} {comparison} filters.{name})"
+    for name, (facet, comparison) in FILTERS.items()
+)
+HAS_FILTERS = " OR ".join(f"filters.{name} IS NOT NULL" for name in FILTERS)
+
 _ARROW_COMPARISONS = {"=": "equal", ">=": "greater_equal", "<=": "less_equal"}
 
 
@@ -32,21 +41,25 @@ def search_sides(
     """Both sides' ids and named columns, with ``facets`` and ``filters`` if filtered."""
     if not filtered:
         return corpus.select("emb_id", content), queries.select("query_id", wanted)
-    facets = list(dict.fromkeys(facet for facet, _ in FILTERS.values()))
-    return (
-        with_metadata(corpus, *facets).select("emb_id", content, F.struct(*facets).alias("facets")),
-        queries.select("query_id", wanted, F.struct(*FILTERS).alias("filters")),
-    )
+    return with_facets(corpus, content), with_filters(queries, wanted)
+
+
+def with_facets(corpus: DataFrame, content: str) -> DataFrame:
+    """Each row's id, named column and ``facets``. A corpus without ``meta`` has null facets."""
+    if "meta" not in corpus.columns:
+        return corpus.select("emb_id", content, F.lit(None).cast(FACETS).alias("facets"))
+    facets = F.struct(*FACET_NAMES).cast(FACETS).alias("facets")
+    return with_metadata(corpus, *FACET_NAMES).select("emb_id", content, facets)
+
+
+def with_filters(queries: DataFrame, wanted: str) -> DataFrame:
+    """Each query's id, named column and ``filters``."""
+    return queries.select("query_id", wanted, F.struct(*FILTERS).alias("filters"))
 
 
 def passes_filters() -> Column:
     """True where ``facets`` pass ``filters``. A null filter passes all; a null facet fails."""
-    return F.expr(
-        " AND ".join(
-            f"(filters.{name} IS NULL OR facets.{facet} {comparison} filters.{name})"
-            for name, (facet, comparison) in FILTERS.items()
-        )
-    )
+    return F.expr(PASSES_FILTERS)
 
 
 def passing_rows(facets: pa.StructArray, filters: Mapping) -> np.ndarray:

@@ -204,10 +204,13 @@ def weigh_terms(queries: DataFrame, counts: DataFrame, texts: int, words: int) -
 
 
 def bm25_score(k1: float, b: float, counts: Column | str) -> Column:
-    """The BM25 score (Robertson and Zaragoza, 2009) of a match with weights and term ``counts``."""
+    """The BM25 score (Robertson and Zaragoza, 2009) of a match with weights and term ``counts``.
+
+    A term whose count is null adds nothing.
+    """
     damping = k1 * (1 - b + b * F.col("length") / F.col("mean_length"))
     parts = F.zip_with("idf", counts, lambda idf, tf: idf * (k1 + 1) * tf / (tf + damping))
-    return F.aggregate(parts, F.lit(0.0), lambda total, part: total + part)
+    return F.aggregate(parts, F.lit(0.0), lambda total, part: F.coalesce(total + part, total))
 
 
 def best_hits(scored: DataFrame, k: int) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from recordflow.operators.encoders import Encoder
 from recordflow.operators.hybrid_search import Blend, merge_hits
 from recordflow.operators.keys import absent_from, narrowed_to
 from recordflow.operators.quality import DataQualityError
+from recordflow.operators.search_filters import FILTERS
 from recordflow.plans.cases import CaseIndex
 from recordflow.plans.corpus import search_table
 from recordflow.plans.vector_index import VectorIndex
@@ -91,25 +93,31 @@ def search(
     blend: Blend = Blend(),
     probes: int | None = None,
     bm25: bool = False,
+    *,
+    filtered: bool = False,
+    any_word: bool = False,
 ) -> DataFrame:
     """The hybrid hits of each ``(query_id, query_text)``, with the stored row of each.
 
     Only the postings of the queries' words and their closest ``probes`` vector lists are searched,
-    or more lists if those are small. Keywords are ranked by cover density, or else by ``bm25``. An
-    encoder other than the indexed one is refused.
+    or more lists if those are small. Keywords are ranked by cover density, or else by ``bm25``.
+    ``any_word`` ranks by BM25 too, but also the rows that lack some of the words. If ``filtered``,
+    each query stays within its ``district``, ``category``, ``date_from`` and ``date_to``, where
+    those are not null. An encoder other than the indexed one is refused.
     """
     if not _indexed_encoder(warehouse).count():
         raise DataQualityError("The search table has not been indexed yet")
     require_encoder(warehouse, encoder)
     words, vectors = WordIndex(warehouse), VectorIndex(warehouse, encoder.dimension)
-    asked = queries.select("query_id", "query_text")
+    asked = queries.select("query_id", "query_text", *(FILTERS if filtered else ()))
     asked = materialize(encoder.embed(asked, "query_text", "query_id"))
     probes = probes or math.ceil(vectors.list_count() * DEFAULT_PROBED_PERCENT / 100)
     depth = {"probes": probes, "min_vectors": _MIN_VECTORS_PER_HIT * blend.pool}
+    by_words = partial(words.search_bm25, any_word=any_word) if bm25 or any_word else words.search
     matching, nearest = concurrently(
         warehouse.spark,
-        lambda: (words.search_bm25 if bm25 else words.search)(asked, blend.pool),
-        lambda: vectors.search(asked, blend.pool, **depth),
+        lambda: by_words(asked, blend.pool, filtered=filtered),
+        lambda: vectors.search(asked, blend.pool, filtered=filtered, **depth),
     )
     hits = materialize(merge_hits(matching, nearest, blend))
     rows = narrowed_to(search_table(warehouse).read(), "emb_id", hits)

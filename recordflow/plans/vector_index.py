@@ -22,9 +22,11 @@ from recordflow.execution import (
 from recordflow.functions.vectors import cosine_similarity, is_usable, to_matrix
 from recordflow.operators import clustering, product_codes
 from recordflow.operators.centroids import Centroids
+from recordflow.operators.filtered_probes import filtered_probes
 from recordflow.operators.grouping import look_up
 from recordflow.operators.keys import absent_from, fetch, in_range_of
 from recordflow.operators.list_splitting import overgrown_lists, shorten_lists
+from recordflow.operators.search_filters import FACETS, with_facets, with_filters
 from recordflow.operators.vector_search import nearest_in_lists, vector_topk
 from recordflow.plans.warehouse import Run, Warehouse
 from recordflow.registry import REQUESTS
@@ -37,6 +39,7 @@ LIST_MEMBERS: Schema = {
     "emb_id": "bigint",
     "code": "binary",
     "embedding": "array<float>",
+    "facets": FACETS,
     "centroid_cos": "double",
     "list_id": "int",
     "ingested_at": "timestamp",
@@ -62,7 +65,7 @@ _TRIAL_QUERIES = 100
 # on average.
 _OUTGROWN_FACTOR = 4
 # What a vector takes along when its list is cut up.
-_CARRIED = ("emb_id", "embedding", "list_id", "ingested_at")
+_CARRIED = ("emb_id", "embedding", "facets", "list_id", "ingested_at")
 
 
 class VectorIndex:
@@ -106,9 +109,11 @@ class VectorIndex:
         :meth:`split_long_lists` now and then, and :meth:`reorganise` when it :meth:`is_outgrown`.
         """
         index = self._current()
-        new = corpus.select("emb_id", "embedding").where(is_usable("embedding", self.dimension))
+        usable = corpus.where(is_usable("embedding", self.dimension))
         if not index.centroids.count():
-            _store_matrix(index.centroids, clustering.learn_centroids(new, lists))
+            learnt = clustering.learn_centroids(usable.select("emb_id", "embedding"), lists)
+            _store_matrix(index.centroids, learnt)
+        new = with_facets(usable, "embedding")
         if index.lists.count():
             new = absent_from(new, in_range_of(index.members(), "emb_id", corpus), ["emb_id"])
         members = run.stamp(index.closest().assign(new))
@@ -200,14 +205,19 @@ class VectorIndex:
         probes: int = DEFAULT_PROBES,
         min_vectors: int = 1000,
         rerank: int | None = DEFAULT_RERANK,
+        filtered: bool = False,
     ) -> DataFrame:
         """Search each query's closest ``probes`` lists, or as many more as hold ``min_vectors``.
 
         A reorganised index scans its codes, and ranks the best ``rerank * k`` by their vectors.
         With ``rerank=None`` it scans the vectors. Either way ``cos`` is the true cosine.
+
+        If ``filtered``, only the vectors within a query's district, category and dates can be hits
+        or count towards ``min_vectors``. Those facets are taken from ``meta`` when a row is added.
         """
         index = self._current()
-        return index.search(index.probe_order(queries, probes, min_vectors), k, rerank)
+        choose_lists = index.filtered_order if filtered else index.probe_order
+        return index.search(choose_lists(queries, probes, min_vectors), k, rerank)
 
     def recall(self, queries: DataFrame, exact_hits: DataFrame, depths: Sequence[int]) -> DataFrame:
         """For each number of ``probes``: the share of the exact hits found, and of vectors read."""
@@ -315,12 +325,17 @@ class _Generation:
         usable = queries.where(is_usable("embedding", self.dimension))
         return self.closest().probe_order(usable, self.sizes(), probes, min_vectors)
 
+    def filtered_order(self, queries: DataFrame, probes: int, min_vectors: int) -> DataFrame:
+        asked, members = materialize(with_filters(queries, "embedding")), self.members()
+        return filtered_probes(asked, self.probe_order, members, self.count(), probes, min_vectors)
+
     def search(self, probed: DataFrame, k: int, rerank: int | None) -> DataFrame:
         members = self.members()
         if rerank and self.codebook.count():
             return product_codes.nearest_by_codes(members, probed, self.codewords(), k, rerank * k)
-        vectors = members.select("list_id", "emb_id", "embedding")
-        return nearest_in_lists(vectors, probed.select("query_id", "embedding", "list_id"), k)
+        facets = ["facets"] if "filters" in probed.columns else []
+        vectors = members.select("list_id", "emb_id", "embedding", *facets)
+        return nearest_in_lists(vectors, probed.drop("centroid_cos", "list_size", "probe_no"), k)
 
     def appraise(self, queries: DataFrame, exact: DataFrame, min_vectors: int) -> dict:
         """The lists' sizes, and what real searches of the given depth find and scan."""

@@ -17,13 +17,17 @@ from recordflow.operators.keys import (
     narrowed_to,
     with_ordered_keys,
 )
+from recordflow.operators.search_filters import FACETS, with_facets, with_filters
 from recordflow.plans.merges import accumulate
 from recordflow.plans.warehouse import Run, Warehouse
 from recordflow.registry import REQUESTS
 from recordflow.schemas import Schema
 
 INDEXED_TEXTS: Schema = {"emb_id": "bigint", "length": "int", "block": "bigint", "bit": "int"}
-POSTINGS: Schema = {"term": "string", "tf": "int", "positions": "array<int>"} | INDEXED_TEXTS
+POSTINGS: Schema = (
+    {"term": "string", "tf": "int", "positions": "array<int>"} | INDEXED_TEXTS | {"facets": FACETS}
+)
+BLOCK_FACETS: Schema = {"block": "bigint", "bits": "array<int>", "facets": f"array<{FACETS}>"}
 BLOCK_SUMMARIES: Schema = {
     "term": "string",
     "block": "bigint",
@@ -41,6 +45,8 @@ TERM_STATISTICS: Schema = {
 ADDITIONS: Schema = {"texts": "bigint", "tokens": "bigint", "last_block": "bigint"}
 
 _TOTALS = {"doc_count": F.sum, "occurrences": F.sum, "first_emb_id": F.min}
+# This posting alone carries its text's facets. An addition cut short is finished from such rows.
+_OF_FIRST_WORD = "positions[0] = 1"
 
 
 class WordIndex:
@@ -52,6 +58,9 @@ class WordIndex:
 
     A withdrawal only notes down the texts' places. Searches clear those from the bitmaps, from
     which they also count how many texts hold a term. :meth:`compact` removes their postings.
+
+    A ``filtered`` search keeps each query within its district, category and dates. Those facets
+    are taken from ``meta`` when a row is added, and stored by block.
     """
 
     def __init__(self, warehouse: Warehouse, name: str = "words"):
@@ -60,6 +69,7 @@ class WordIndex:
 
         self.postings = table("postings", POSTINGS, options=look_up_layout())
         self.summaries = table("blocks", BLOCK_SUMMARIES, options=look_up_layout())
+        self._facets = table("facets", BLOCK_FACETS, options=look_up_layout())
         self._statistics = table("terms", TERM_STATISTICS, key=["term"])
         self._indexed = table("indexed", INDEXED_TEXTS, options=look_up_layout("emb_id"))
         self._withdrawn = table("withdrawn", INDEXED_TEXTS)
@@ -68,9 +78,9 @@ class WordIndex:
     def add(self, run: Run, corpus: DataFrame) -> None:
         """Index the rows that the index does not hold. An addition cut short is finished first."""
         self._finish_pending(run)
-        new = corpus.select("emb_id", "text")
+        new = with_facets(corpus, "text")
         if self._indexed.count():
-            held = self._held(in_range_of(self._indexed.read(), "emb_id", new))
+            held = self._held(in_range_of(self._indexed.read(), "emb_id", corpus))
             new = absent_from(new, held, ["emb_id"])
         taken = self._additions.read().selectExpr(f"(last_block + 1) * {BLOCK_TEXTS} - 1 AS place")
         new = new.withColumn("length", F.zeroifnull(F.array_size(tokens("text"))))
@@ -83,9 +93,10 @@ class WordIndex:
             run.log(REQUESTS.name, "word_index", rows_inserted=0)
             return
         tag = f"addition-{self.postings.version()}"
+        postings = text_search.postings(placed.drop("length"))
+        postings = postings.withColumn("facets", F.expr(f"if({_OF_FIRST_WORD}, facets, NULL)"))
         # Choosing the ranges reads the postings once more, so they are computed only once.
-        postings = materialize(text_search.postings(placed.drop("length")))
-        self.postings.append(_by_term(postings), tag)
+        self.postings.append(_by_term(materialize(postings)), tag)
         self._finish(run, tag, placed)
 
     def withdraw(self, run: Run, rows: DataFrame) -> None:
@@ -115,35 +126,59 @@ class WordIndex:
         terms = _increments(self._held(self.postings.read())).groupBy("term")
         return terms.agg(*(total(name).alias(name) for name, total in _TOTALS.items()))
 
-    def matches(self, queries: DataFrame) -> DataFrame:
+    def matches(self, queries: DataFrame, *, filtered: bool = False) -> DataFrame:
         """The rows that hold every word of a ``query_text``, as in ``text_search``.
 
         The bitmaps are intersected first, and positions are gathered only for the rows that remain.
         """
-        queries, postings, summaries = self._of_terms(queries, self._size())
-        blocks = materialize(block_max.matching_blocks(summaries, queries))
+        queries, postings, summaries = self._of_terms(queries, self._size(), filtered)
+        blocks = materialize(self._matching_blocks(summaries, queries))
         return block_max.fetch_matches(postings, blocks, "positions")
 
-    def search(self, queries: DataFrame, k: int = 200) -> DataFrame:
+    def search(self, queries: DataFrame, k: int = 200, *, filtered: bool = False) -> DataFrame:
         """Each query's best matches by cover density."""
-        return text_search.best_hits(text_search.with_cover_density(self.matches(queries)), k)
+        matches = self.matches(queries, filtered=filtered)
+        return text_search.best_hits(text_search.with_cover_density(matches), k)
 
     def search_bm25(
-        self, queries: DataFrame, k: int = 200, k1: float = 1.2, b: float = 0.75
+        self,
+        queries: DataFrame,
+        k: int = 200,
+        k1: float = 1.2,
+        b: float = 0.75,
+        *,
+        filtered: bool = False,
+        any_word: bool = False,
     ) -> DataFrame:
-        """Each query's best matches by BM25, exactly as if the corpus were the rows held now."""
+        """Each query's best matches by BM25, exactly as if the corpus were the rows held now.
+
+        With ``any_word`` a row need hold only one of the words, so a mistyped one does not empty
+        the result. Filters do not change the corpus's statistics.
+        """
         if k1 < 0 or not 0 <= b <= 1:
             raise ValueError("k1 must not be negative, and b must lie between 0 and 1.")
         size = self._size()
-        queries, postings, summaries = self._of_terms(queries, size)
+        queries, postings, summaries = self._of_terms(queries, size, filtered)
         holders = summaries.groupBy("term").agg(F.sum(F.bit_count("members")).alias("holders"))
         queries = text_search.weigh_terms(queries, holders, size["texts"], size["tokens"])
-        blocks = block_max.matching_blocks(summaries, materialize(queries))
-        return block_max.bm25_topk(postings, blocks, k, k1, b)
+        blocks = self._matching_blocks(summaries, materialize(queries), any_word)
+        return block_max.bm25_topk(postings, blocks, k, k1, b, any_word)
 
-    def _of_terms(self, queries: DataFrame, size: Row) -> tuple[DataFrame, DataFrame, DataFrame]:
+    def _matching_blocks(
+        self, summaries: DataFrame, queries: DataFrame, any_word: bool = False
+    ) -> DataFrame:
+        blocks = block_max.matching_blocks(summaries, queries, any_word)
+        if "filters" not in queries.columns:
+            return blocks
+        return block_max.within_filters(blocks, self._facets.read())
+
+    def _of_terms(
+        self, queries: DataFrame, size: Row, filtered: bool
+    ) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The queries with their ``terms``, and at least those terms' postings and summaries."""
-        queries = materialize(text_search.with_terms(queries.select("query_id", "query_text")))
+        asked = queries.select("query_id", "query_text")
+        asked = with_filters(queries, "query_text") if filtered else asked
+        queries = materialize(text_search.with_terms(asked))
         terms = queries.select(F.explode("terms").alias("term"))
         summaries = narrowed_to(self.summaries.read(), "term", terms)
         summaries = summaries.where(F.col("block") <= size["last_block"])
@@ -169,13 +204,14 @@ class WordIndex:
     def _finish_pending(self, run: Run) -> None:
         """Texts without words have no postings. They stay out until they are added again."""
         for tag in sorted(set(self.postings.tags()) - set(self._additions.tags())):
-            self._finish(run, tag, self.postings.read_tag(tag).where("positions[0] = 1"))
+            self._finish(run, tag, self.postings.read_tag(tag).where(_OF_FIRST_WORD))
 
     def _finish(self, run: Run, tag: str, texts: DataFrame) -> None:
-        added = self.postings.read_tag(tag)
+        added, facets = self.postings.read_tag(tag), block_max.block_facets(texts)
         concurrently(
             added.sparkSession,
             lambda: self.summaries.append(_summaries_of(added), tag),
+            lambda: self._facets.append(facets.orderBy("block"), tag),
             lambda: accumulate(self._statistics, _increments(added), _TOTALS, tag),
             lambda: self._indexed.append(texts.sortWithinPartitions("emb_id"), tag),
         )

@@ -116,6 +116,20 @@ def bm25_topk(spark: SparkSession, data_dir: str) -> DataFrame:
     return text_search.bm25_topk(*_corpus_and_queries(spark, data_dir))
 
 
+def bm25_filtered_topk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank by BM25 from the word index, within each query's district, category and dates."""
+    inputs = Inputs(spark, data_dir)
+    index = _word_index(new_warehouse(inputs, "words"), inputs)
+    return index.search_bm25(inputs["search_queries"], filtered=True)
+
+
+def bm25_any_word_topk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank by BM25 from the word index all requests that hold at least one word of a query."""
+    inputs = Inputs(spark, data_dir)
+    index = _word_index(new_warehouse(inputs, "words"), inputs)
+    return index.search_bm25(inputs["search_queries"], any_word=True)
+
+
 def vector_topk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each query's 200 nearest requests by exact cosine."""
     corpus, queries = _corpus_and_queries(spark, data_dir)
@@ -155,6 +169,23 @@ def hybrid_search_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
     return hybrid.merge_hits(words.search(queries), vectors.search(queries))
 
 
+def hybrid_search_filtered_indexed(
+    spark: SparkSession, data_dir: str, probes: int = DEFAULT_PROBES
+) -> DataFrame:
+    """Run hybrid search from both stored indexes, within each query's own filters."""
+    inputs = Inputs(spark, data_dir)
+    warehouse, queries = new_warehouse(inputs, "filtered-indexes"), inputs["search_queries"]
+
+    def nearest() -> DataFrame:
+        index = _vector_index(warehouse, inputs["request_corpus"])
+        return index.search(queries, probes=probes, filtered=True)
+
+    def matching() -> DataFrame:
+        return _word_index(warehouse, inputs).search(queries, filtered=True)
+
+    return hybrid.merge_hits(*concurrently(spark, matching, nearest))
+
+
 def hybrid_search_deduplicated(
     spark: SparkSession, data_dir: str, probes: int = DEFAULT_PROBES
 ) -> DataFrame:
@@ -277,10 +308,17 @@ def vector_index_coded_topk(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_index_topk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each query's 200 nearest requests in only the closest lists of the vector index."""
     inputs = Inputs(spark, data_dir)
-    index = _vector_index(new_warehouse(inputs, "vectors"), inputs["request_corpus"])
+    index = _vector_index(new_warehouse(inputs, "vectors"), inputs["request_corpus"].drop("meta"))
     return index.search(inputs["search_queries"])
 
 
+def vector_index_filtered_topk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each query's 200 nearest requests within its filters, in as many lists as that takes."""
+    inputs = Inputs(spark, data_dir)
+    index = _vector_index(new_warehouse(inputs, "vectors"), inputs["request_corpus"])
+    return index.search(inputs["search_queries"], filtered=True)
+
+
 def vector_index_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh recall against the share of vectors read, for several numbers of lists searched."""
     inputs = Inputs(spark, data_dir)

@@ -39,15 +39,16 @@ covers AS (
 density_scores AS (
     SELECT query_id, emb_id, sum(0.1::DOUBLE / (1 + other_words)) AS score
     FROM covers GROUP BY ALL),
-bm25_scores AS (
+any_word_scores AS (
     SELECT query_id, emb_id,
            sum(ln(1 + ((SELECT count(*) FROM texts) - df + 0.5) / (df + 0.5)) * 2.2 * tf / (
                tf + 1.2 * (0.25 + 0.75 * len(words) / (SELECT avg(len(words)) FROM texts)))
            ) AS score
     FROM (SELECT query_id, emb_id, term, count(*) AS tf FROM found GROUP BY ALL)
-    JOIN matches USING (query_id, emb_id) JOIN texts USING (emb_id)
+    JOIN texts USING (emb_id)
     JOIN (SELECT term, count(DISTINCT emb_id) AS df FROM tokens GROUP BY term) USING (term)
     GROUP BY query_id, emb_id),
+bm25_scores AS (FROM any_word_scores SEMI JOIN matches USING (query_id, emb_id)),
 vector_scores AS (
     SELECT query_id, emb_id, {cosine("embedding", "vector")} AS score
     FROM (FROM search_queries WHERE {is_usable("embedding")}) JOIN corpus ON vector IS NOT NULL)"""
@@ -100,6 +101,10 @@ COVER_DENSITY_HITS = f"WITH {_SEARCH_TABLES} SELECT * FROM {_best('density_score
 
 BM25_HITS = f"WITH {_SEARCH_TABLES} SELECT * FROM {_best('bm25_scores', 200)}"
 
+FILTERED_BM25_HITS = f"WITH {_SEARCH_TABLES} SELECT * FROM {_best(_filtered('bm25_scores'), 200)}"
+
+ANY_WORD_BM25_HITS = f"WITH {_SEARCH_TABLES} SELECT * FROM {_best('any_word_scores', 200)}"
+
 BM25_HITS_BEFORE_AND_AFTER_PRUNING = f"""
 WITH kept AS MATERIALIZED (FROM request_corpus SEMI JOIN ({DISTINCT_CONTENTS}) USING (emb_id))
 SELECT 'loaded' AS index_state, * FROM ({BM25_HITS})
@@ -120,6 +125,11 @@ WITH {_SEARCH_TABLES}
 SELECT query_id, emb_id, score AS cos, hit_rank FROM {_best("vector_scores", 200)}
 """
 
+FILTERED_NEAREST_VECTORS = f"""
+WITH {_SEARCH_TABLES}
+SELECT query_id, emb_id, score AS cos, hit_rank FROM {_best(_filtered("vector_scores"), 200)}
+"""
+
 HYBRID_HITS = f"WITH {_SEARCH_TABLES} SELECT * FROM {_blend('density_scores', 'vector_scores')}"
 
 HYBRID_HITS_WITHOUT_DUPLICATES = f"""

@@ -73,6 +73,8 @@ EXPECTED = {
     search.word_index_upkeep: search_sql.BM25_HITS_BEFORE_AND_AFTER_PRUNING,
     search.text_topk: search_sql.COVER_DENSITY_HITS,
     search.bm25_topk: search_sql.BM25_HITS,
+    search.bm25_filtered_topk: search_sql.FILTERED_BM25_HITS,
+    search.bm25_any_word_topk: search_sql.ANY_WORD_BM25_HITS,
     search.vector_topk: search_sql.NEAREST_VECTORS,
     search.hybrid_search: search_sql.HYBRID_HITS,
     search.hybrid_search_bm25: search_sql.HYBRID_BM25_HITS,

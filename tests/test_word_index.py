@@ -99,6 +99,16 @@ def fetched(monkeypatch):
     return passes
 
 
+def test_any_word_searches_skip_the_blocks_with_only_the_common_word(spark, warehouse, fetched):
+    text = "'lamp' || repeat(' x', pmod(hash(id), 30)) || if(id % 500 = 7, ' rare', '')"
+    index = WordIndex(warehouse)
+    with warehouse.run() as run:
+        index.add(run, spark.range(20_000).selectExpr("id AS emb_id", f"{text} AS text"))
+    hits = index.search_bm25(frame(spark, QUERIES, [(1, "lamp rare typo")]), 10, any_word=True)
+    assert [emb_id % 500 for (emb_id,) in tuples(hits, "emb_id")] == [7] * 10
+    assert sum(matches.count() for matches in fetched) <= 20 * block_max.BLOCK_TEXTS
+
+
 def test_searches_skip_most_postings_of_a_common_word(spark, warehouse, fetched):
     text = "'lamp' || repeat(' x', pmod(hash(id), 30)) || if(id % 20000 = 7, ' rare', '')"
     corpus = spark.range(60_000).selectExpr("id AS emb_id", f"{text} AS text")
