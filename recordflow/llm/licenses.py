@@ -6,27 +6,29 @@ copy of a template puts all its votes on one diagonal, and each inserted or dele
 rest to a neighbouring one. Neighbouring diagonals are therefore merged, and a span with enough
 votes is verified by its edit distance, in words, from the template.
 
-The texts are read once and never shuffled. A hit carries the few words around it instead.
+The texts are read once and never shuffled. Instead, the first of some consecutive hits carries the
+words that its template could cover from that diagonal on.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from recordflow.execution import materialize
+from recordflow.execution import materialize, materialize_and_count
 from recordflow.llm.documents import ids_and_texts
 from recordflow.llm.license_texts import TEMPLATES, Template
-from recordflow.operators.grouping import look_up
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
-# A hit carries this many words on either side. Words further from every hit count as edited.
-_CONTEXT_WORDS = 4
+# At most this many places of templates are broadcast at once. More take further passes.
+BROADCAST_PLACES = 1 << 18
+
 # For the edit distance, each distinct word of a template is spelt as one character from here on.
 _FIRST_SYMBOL = 0x10000
 _OTHER_WORD = "?"
@@ -49,10 +51,12 @@ def scan_licenses(
     templates: Sequence[Template] = TEMPLATES,
     gram_words: int = 3,
     max_shift: int = 8,
+    broadcast_places: int = BROADCAST_PLACES,
 ) -> DataFrame:
     """Per document: ``doc_id``, ``n_words``, its license ``spans``, their ``labels``, a ``score``.
 
     A span is ``(start, stop, template, label, similarity)``, in words from 0 and without ``stop``.
+    Its similarity is 1 less its exact edit distance from the template, per word of the template.
     Spans and the distinct labels are sorted. The score is the highest similarity, or else 0.
     Diagonals up to ``max_shift`` apart are merged, so that many words can be added or left out at
     one place. Every place of a phrase is a span. Of notices that cover the same words only the one
@@ -63,7 +67,7 @@ def scan_licenses(
     gives no rows.
     """
     known = _template_table(docs.sparkSession, templates, gram_words)
-    found = materialize(_find_hits(docs, known, gram_words))
+    found = materialize(_find_hits(docs, known, gram_words, broadcast_places))
     hits = found.where("template IS NOT NULL").repartition("row")
     candidates = _merge_diagonals(_vote(hits), known, gram_words, max_shift)
     spans = _best_fitting(_verify(candidates, known))
@@ -122,28 +126,47 @@ def _with_grams(texts: DataFrame, gram_words: int) -> DataFrame:
     return places.withColumn("gram", F.xxhash64(*window))
 
 
-def _find_hits(docs: DataFrame, known: DataFrame, gram_words: int) -> DataFrame:
+def _find_hits(
+    docs: DataFrame, known: DataFrame, gram_words: int, broadcast_places: int
+) -> DataFrame:
     """Each gram with each template ``offset`` that has its hash, and every text's first gram."""
-    places = _with_grams(known, gram_words).selectExpr("gram", "template", "position AS offset")
+    places, count = materialize_and_count(
+        _with_grams(known.coalesce(1), gram_words).selectExpr(
+            "gram",
+            "template",
+            "position AS offset",
+            "get(words, position - 1) AS previous",
+            "size + allowed AS longest",
+            f"monotonically_increasing_id() div {broadcast_places} AS batch",
+        )
+    )
     texts = ids_and_texts(docs).select(
         F.monotonically_increasing_id().alias("row"), "doc_id", words("text").alias("words")
     )
-    first = F.greatest(F.col("position") - _CONTEXT_WORDS, F.lit(0))
-    stop = F.col("position") + gram_words + _CONTEXT_WORDS
-    grams = _with_grams(texts, gram_words).select(
-        "row",
-        "doc_id",
-        F.size("words").cast("bigint").alias("n_words"),
-        "position",
-        "gram",
-        first.alias("first"),
-        F.slice("words", first + 1, stop - first).alias("around"),
-    )
-    joined = look_up(grams, materialize(places), ["gram"], "position")
+    # Several passes must agree on the rows' numbers.
+    grams = _with_grams(materialize(texts) if count > broadcast_places else texts, gram_words)
+    batches = range(max(-(-count // broadcast_places), 1))
+    hits = (_hits_of(grams, places.where(F.col("batch") == batch)) for batch in batches)
+    return reduce(DataFrame.union, hits)
+
+
+def _hits_of(grams: DataFrame, places: DataFrame) -> DataFrame:
+    """A hit that does not continue another has the ``passage`` from its diagonal on."""
+    start = F.greatest(F.col("position") - F.col("offset"), F.lit(0))
+    continues = F.get("words", F.col("position") - 1) == F.col("previous")
+    passage = F.when(continues, None).otherwise(F.slice("words", start + 1, F.col("longest")))
     return (
-        joined.where("template IS NOT NULL OR position = 0")
-        .withColumn("around", F.when(F.isnotnull("template"), F.col("around")))
-        .drop("gram")
+        grams.join(F.broadcast(places), "gram", "left")
+        .where("template IS NOT NULL OR position = 0")
+        .select(
+            "row",
+            "doc_id",
+            F.size("words").cast("bigint").alias("n_words"),
+            "position",
+            "template",
+            "offset",
+            passage.alias("passage"),
+        )
     )
 
 
@@ -154,7 +177,7 @@ def _vote(hits: DataFrame) -> DataFrame:
         F.count("*").alias("votes"),
         F.min("offset").alias("lowest"),
         F.max("offset").alias("highest"),
-        F.collect_list(F.struct("first", "around")).alias("contexts"),
+        F.max("passage").alias("passage"),
     )
 
 
@@ -177,35 +200,29 @@ def _merge_diagonals(
             F.sum("votes").alias("votes"),
             F.expr("min_by(diagonal, struct(lowest, -votes, diagonal)) AS head"),
             F.expr("max_by(diagonal, struct(highest, votes, -diagonal)) AS tail"),
-            F.flatten(F.collect_list("contexts")).alias("contexts"),
+            F.expr("min_by(passage, struct(lowest, -votes, diagonal)) AS passage"),
         )
         .where(F.col("votes") > F.col("size") - (F.col("allowed") + 1) * gram_words)
         .selectExpr(
-            *_PAIR, "greatest(head, 0L) AS start", "least(tail + size, n_words) AS stop", "contexts"
+            *_PAIR, "greatest(head, 0L) AS start", "least(tail + size, n_words) AS stop", "passage"
         )
     )
 
 
 def _verify(candidates: DataFrame, known: DataFrame) -> DataFrame:
-    """The candidates whose own words, not their hashes, are within the allowed ``edits``."""
-    seen = (
-        candidates.select(*_PAIR, "start", "stop", F.inline("contexts"))
-        .select(*_PAIR, "start", "stop", "first", F.posexplode("around").alias("step", "word"))
-        .withColumn("position", F.col("first") + F.col("step"))
-        .where("position >= start AND position < stop")
-        .groupBy(*_PAIR, "start", "stop")
-        .agg(F.sort_array(F.collect_set(F.struct("position", "word"))).alias("seen"))
-    )
-
-    def spell(word: Column, number: Column) -> Column:
-        previous = F.coalesce(F.get("seen", number - 1)["position"], F.col("start") - 1)
-        symbol = F.coalesce(F.try_element_at("symbols", word["word"]), F.lit(_OTHER_WORD))
-        return F.lpad(symbol, (word["position"] - previous).cast("int"), F.lit(_OTHER_WORD))
+    """The candidates whose own words, not their hashes, are within the allowed ``edits``.
 
-    edits = F.levenshtein(F.array_join(F.transform("seen", spell), ""), "spelling")
+    One that reaches beyond its ``passage`` has too many words to be a match.
+    """
+    length = F.col("stop") - F.col("start")
+    symbols = F.transform(
+        F.slice("passage", 1, F.greatest(length, F.lit(0)).cast("int")),
+        lambda word: F.coalesce(F.try_element_at("symbols", word), F.lit(_OTHER_WORD)),
+    )
     return (
-        seen.join(known.drop("words"), "template")
-        .withColumn("edits", edits)
+        candidates.where(length.between(1, F.size("passage")))
+        .join(known.drop("words"), "template")
+        .withColumn("edits", F.levenshtein(F.array_join(symbols, ""), "spelling"))
         .where("edits <= allowed")
         .withColumn("similarity", 1 - F.col("edits") / F.col("size"))
         .select("row", *_SPAN, "size", "allowed", "edits")

@@ -8,8 +8,8 @@ import re
 import pytest
 
 from recordflow.llm import queries
-from recordflow.llm.license_texts import BASE_PHRASES, NOTICES, phrase
-from recordflow.llm.licenses import scan_licenses
+from recordflow.llm.license_texts import BASE_PHRASES, NOTICES, TEMPLATES, phrase
+from recordflow.llm.licenses import BROADCAST_PLACES, scan_licenses
 from tests.llm.samples import LONG_TEXT, ODD_ROWS, bag, documents
 from tests.support import NO_BROADCASTS, assert_same_rows, rows_of, run_sql, settings
 
@@ -76,6 +76,26 @@ def test_edited_notices_are_merged_across_diagonals_and_verified(spark):
         assert span["similarity"] == 1 - edit_distance(words[5:-5], notice) / len(notice)
 
 
+@pytest.mark.parametrize("broadcast_places", [BROADCAST_PLACES, 300])
+def test_a_long_stretch_without_a_vote_is_verified_on_its_own_words(spark, broadcast_places):
+    notice = words_of(NOTICE["mit"])
+    allowed = len(notice) // 5
+
+    def with_every_third_word_replaced(first, edits):
+        replaced = range(first, first + 3 * edits, 3)
+        return " ".join(["lead", *("zz" if n in replaced else w for n, w in enumerate(notice))])
+
+    firsts = range(len(notice) - 3 * allowed + 3)
+    texts = [with_every_third_word_replaced(first, allowed) for first in firsts]
+    texts += [with_every_third_word_replaced(5, allowed + 1), f"cc by nc {NOTICE['unlicense']}"]
+    *within, beyond, both = scan(spark, texts, TEMPLATES, 3, 8, broadcast_places)
+    for row in within:
+        (span,) = row["spans"]
+        assert (span["label"], span["start"], span["stop"]) == ("mit", 1, len(notice) + 1)
+        assert span["similarity"] == 1 - allowed / len(notice)
+    assert (beyond["labels"], both["labels"]) == ([], ["cc-by-nc", "unlicense"])
+
+
 def test_votes_alone_give_no_label(spark):
     words = words_of(NOTICE["mit"])
     padded = " x x x x ".join(" ".join(words[at : at + 12]) for at in range(0, len(words), 12))
