@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.execution import materialize
+from recordflow.operators.grouping import look_up
 from recordflow.operators.numbering import number_rows
 
 _TIER_LEVELS = 8
@@ -38,26 +39,61 @@ def seal(manifest: DataFrame, tier_levels: int = _TIER_LEVELS) -> DataFrame:
     )
 
 
-def is_proven() -> Column:
+def is_proven(within: str | None = None) -> Column:
     """Whether ``sha256`` and ``doc_path`` lead to ``root``, by their ``leaf_no`` and ``proof``.
 
     The row also needs the snapshot's ``leaf_count``, but no other document. It is never null.
+    The document's own four columns may stand ``within`` a struct.
     """
-    partner = "shiftleft(shiftright(leaf_no, height) ^ 1, height)"
+    own = f"{within}." if within else ""
+    leaf_no, proof = F.col(f"{own}leaf_no"), F.col(f"{own}proof")
+    partner = f"shiftleft(shiftright({own}leaf_no, height) ^ 1, height)"
     heights = F.expr(f"filter(sequence(0, 61), height -> {partner} < leaf_count)")
-    steps = F.arrays_zip(F.col("proof").alias("node"), heights.alias("at"))
+    steps = F.arrays_zip(proof.alias("node"), heights.alias("at"))
 
     def climb(node: Column, step: Column) -> Column:
-        is_right = F.getbit("leaf_no", step["at"]) == 1
+        is_right = F.getbit(leaf_no, step["at"]) == 1
         return F.when(is_right, _parent(step["node"], node)).otherwise(_parent(node, step["node"]))
 
-    folded = F.aggregate(steps, _leaf(), climb)
-    fits = F.expr("leaf_no >= 0 AND leaf_no < leaf_count") & (F.size("proof") == F.size(heights))
+    folded = F.aggregate(steps, _leaf(own), climb)
+    fits = leaf_no.between(0, F.col("leaf_count") - 1) & (F.size(proof) == F.size(heights))
     return (fits & (folded == F.col("root"))).eqNullSafe(True)
 
 
-def _leaf() -> Column:
-    return F.sha2(F.concat(F.lit(b"\x00"), F.unhex("sha256"), F.encode("doc_path", "UTF-8")), 256)
+def neighbours_of_absent(sealed: DataFrame, asked: DataFrame) -> DataFrame:
+    """Each distinct, non-null ``doc_path`` that is asked for but not sealed, and its neighbours.
+
+    ``before`` and ``after`` are the sealed documents on either side of it, each with its proof, or
+    null beyond the snapshot's ends. The paths are numbered along with the leaves but take up no
+    number, so each learns how many leaves come before it without a range join.
+    """
+    absent = asked.select("doc_path").dropna().distinct().join(sealed, "doc_path", "left_anti")
+    paths = sealed.selectExpr("doc_path", "1 AS leaves").union(absent.selectExpr("doc_path", "0"))
+    numbered, _ = number_rows(materialize(paths), [F.col("doc_path")], F.col("leaves"))
+    gaps = materialize(numbered.where("row.leaves = 0").select("row.doc_path", "number"))
+    certificate = F.struct("doc_path", "sha256", "leaf_no", "proof")
+    for side, step in (("before", 1), ("after", 0)):
+        leaves = sealed.select((F.col("leaf_no") + step).alias("number"), certificate.alias(side))
+        leaves = materialize(leaves.join(gaps.select("number").distinct(), "number", "left_semi"))
+        gaps = look_up(gaps, leaves, ["number"], "doc_path")
+    return gaps.select("doc_path", "before", "after")
+
+
+def is_proven_absent() -> Column:
+    """Whether ``before`` and ``after`` show that no leaf under ``root`` has this ``doc_path``.
+
+    Both must be proven, be consecutive leaves, and enclose the path. It relies on the order in
+    which :func:`seal` lays out the leaves, and on the ``leaf_count`` published with the root.
+    """
+    consecutive = F.expr("coalesce(before.leaf_no, -1) + 1 = coalesce(after.leaf_no, leaf_count)")
+    below = F.isnull("before") | (is_proven("before") & F.expr("before.doc_path < doc_path"))
+    above = F.isnull("after") | (is_proven("after") & F.expr("after.doc_path > doc_path"))
+    return (consecutive & below & above).eqNullSafe(True)
+
+
+def _leaf(own: str = "") -> Column:
+    named = F.concat(F.unhex(f"{own}sha256"), F.encode(f"{own}doc_path", "UTF-8"))
+    return F.sha2(F.concat(F.lit(b"\x00"), named), 256)
 
 
 def _parent(left: Column, right: Column) -> Column:

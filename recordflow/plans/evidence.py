@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from recordflow import paths
@@ -87,14 +87,32 @@ class SealBook:
 
         Only the stored root is trusted. Any part of a snapshot can be verified without the rest.
         """
-        if snapshot not in self.roots.tags():
-            raise DataQualityError(f"The snapshot {snapshot!r} has not been sealed")
-        top = self.roots.read_tag(snapshot).first()
+        top = self._top(snapshot)
         proofs = self.proofs.read_tag(snapshot).select("doc_path", "leaf_no", "proof")
         shown = hash_documents(documents).drop("content").join(proofs, "doc_path", "left")
         shown = shown.withColumns({"root": F.lit(top.root), "leaf_count": F.lit(top.leaf_count)})
         return shown.select("doc_path", seals.is_proven().alias("verified"))
 
+    def prove_absent(self, snapshot: str, asked: DataFrame) -> DataFrame:
+        """For each ``doc_path`` that a sealed snapshot lacks, all that anyone needs to check so.
+
+        That is the two sealed documents between which it would stand, with their proofs. Whether
+        they lead to the stored root is in ``verified``. Sealed and null paths give no row.
+        """
+        top = self._top(snapshot)
+        gaps = seals.neighbours_of_absent(self.proofs.read_tag(snapshot), asked)
+        return gaps.select(
+            F.lit(snapshot).alias("snapshot"),
+            "*",
+            F.lit(top.leaf_count).cast("bigint").alias("leaf_count"),
+            F.lit(top.root).cast("string").alias("root"),
+        ).withColumn("verified", seals.is_proven_absent())
+
+    def _top(self, snapshot: str) -> Row:
+        if snapshot not in self.roots.tags():
+            raise DataQualityError(f"The snapshot {snapshot!r} has not been sealed")
+        return self.roots.read_tag(snapshot).first()
+
 
 class EvidenceStore:
     """Every content that was ever seen, stored once under its SHA-256. Rows are only ever added."""

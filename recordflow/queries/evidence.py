@@ -43,6 +43,23 @@ def evidence_snapshot_seal(spark: SparkSession, data_dir: str) -> DataFrame:
     return book.certificates()
 
 
+def missing_minutes_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prove, for all minutes that votes cite but the current snapshot lacks, that it lacks them."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = new_warehouse(inputs, "absences")
+    book = SealBook(warehouse)
+    with warehouse.run() as run:
+        book.seal(run, "current", _current_minutes(inputs).contents())
+    cited = inputs["vote_records"].selectExpr("source_file AS doc_path")
+    neighbours = [
+        F.col(f"{side}.{field}").alias(f"{side}_{field}")
+        for side in ("before", "after")
+        for field in ("doc_path", "sha256", "leaf_no", "proof")
+    ]
+    proofs = book.prove_absent("current", cited)
+    return proofs.select("doc_path", *neighbours, "leaf_count", "root", "verified")
+
+
 def evidence_store_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive both snapshots by content hash, and verify every stored content."""
     inputs = Inputs(spark, data_dir)

@@ -114,3 +114,18 @@ WHERE meeting_date IS NOT NULL AND known_file
 WINDOW hearing AS (PARTITION BY file_no, meeting_date, committee)
 QUALIFY row_number() OVER (hearing ORDER BY snapshot DESC, file_path, line_no) = 1
 """
+
+NEIGHBOURS_OF_MISSING_MINUTES = f"""
+WITH {_DOCUMENT_TABLES},
+sealed AS (
+    SELECT doc_path, sha256, row_number() OVER (ORDER BY doc_path) - 1 AS leaf_no
+    FROM papers WHERE snapshot = 'current'),
+missing AS (
+    SELECT source_file AS doc_path FROM vote_records EXCEPT SELECT doc_path FROM sealed)
+SELECT m.doc_path, b.doc_path AS before_doc_path, b.sha256 AS before_sha256,
+       b.leaf_no AS before_leaf_no, a.doc_path AS after_doc_path, a.sha256 AS after_sha256,
+       a.leaf_no AS after_leaf_no, (SELECT count(*) FROM sealed) AS leaf_count
+FROM missing m
+ASOF LEFT JOIN sealed b ON m.doc_path > b.doc_path
+ASOF LEFT JOIN sealed a ON m.doc_path < a.doc_path
+"""
