@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from recordflow.execution import literal_rows, materialize_and_count
 from recordflow.operators.encoders import hashing_encoder
@@ -188,6 +189,14 @@ def _index(options: argparse.Namespace) -> None:
         indexed_search.update_indexes(run, hashing_encoder(options.dimension), regrow=True)
 
 
+def _merge_lists(options: argparse.Namespace) -> None:
+    """Hand the vectors of lists that withdrawals have left short to their neighbours."""
+    warehouse = _warehouse(options)
+    with warehouse.run() as run:
+        index = VectorIndex(warehouse, options.dimension)
+        print(f"{index.merge_short_lists(run, options.min_list_size)} lists closed.")
+
+
 def _reorganise(options: argparse.Namespace) -> None:
     """Split the overgrown lists of the vector index, and merge the files of the others."""
     warehouse = _warehouse(options)
@@ -242,6 +251,16 @@ def _verify(options: argparse.Namespace) -> int:
     return 1 if count else 0
 
 
+def _prove_absent(options: argparse.Namespace) -> int:
+    """Prove that a sealed snapshot has no documents with the given paths. Fails if it has one."""
+    warehouse, wanted = _warehouse(options), [{"doc_path": path} for path in set(options.paths)]
+    asked = literal_rows(warehouse.spark, wanted, {"doc_path": "string"})
+    proofs = SealBook(warehouse).prove_absent(options.snapshot, asked)
+    proofs, verified = materialize_and_count(proofs, F.col("verified"))
+    _deliver(proofs.orderBy("doc_path"), options.output)
+    return 0 if verified == len(wanted) else 1
+
+
 def _sql(options: argparse.Namespace) -> None:
     """Run a SQL statement over the warehouse. SHOW VIEWS lists its tables."""
     warehouse = _warehouse(options)
@@ -292,6 +311,7 @@ def _parser() -> argparse.ArgumentParser:
         "text": {"help": "the words to search for"},
         "ids": {"nargs": "+", "help": "request ids"},
         "snapshot": {"help": "the snapshot's name, of letters, digits, _ and -"},
+        "paths": {"nargs": "+", "help": "paths of documents within the snapshot"},
         "folder": {"help": "a folder of source documents"},
         "name": {
             "choices": list(named_queries()),
@@ -315,6 +335,7 @@ def _parser() -> argparse.ArgumentParser:
         "--date-to": {"type": date.fromisoformat, "help": "only requests opened up to this day"},
         "--buckets": {"type": int, "default": DEFAULT_BUCKETS, "help": "buckets per key index"},
         "--max-list-size": {"type": int, "help": "most distinct vectors in one list"},
+        "--min-list-size": {"type": int, "help": "fewest vectors in one list"},
         "--withdraw": {"action": "store_true", "help": "also take the duplicates out of searches"},
         "--hits": {"action": "store_true", "help": "the ids are those of search hits"},
         "--output": {"help": "a new folder for the whole result, as Parquet"},
@@ -335,11 +356,13 @@ def _parser() -> argparse.ArgumentParser:
         _embed: ["warehouse", "--dimension"],
         _dedup: ["warehouse", "--dimension", "--withdraw"],
         _index: ["warehouse", "--dimension"],
+        _merge_lists: ["warehouse", "--dimension", "--min-list-size"],
         _reorganise: ["warehouse", "--dimension", "--max-list-size"],
         _search: ["warehouse", "text", "--dimension", *ranking, *filters],
         _cases: ["warehouse", "ids", "--hits", "--output"],
         _seal: ["warehouse", "snapshot", "folder"],
         _verify: ["warehouse", "snapshot", "folder", "--output"],
+        _prove_absent: ["warehouse", "snapshot", "paths", "--output"],
         _sql: ["warehouse", "statement", "--output"],
         _query: ["name", "data_dir", "--output"],
         _list: [],

@@ -64,6 +64,8 @@ _TRIAL_QUERIES = 100
 # An index that is reorganised whenever it has grown this much rewrites a vector 4/3 times at most,
 # on average.
 _OUTGROWN_FACTOR = 4
+# A list below this share of the limit is worth no folder. A split leaves a quarter at least.
+_SHORT_SHARE = 1 / 8
 # What a vector takes along when its list is cut up.
 _CARRIED = ("emb_id", "embedding", "facets", "list_id", "ingested_at")
 
@@ -72,9 +74,10 @@ class VectorIndex:
     """An inverted-file index: every vector is stored in the folder of its list.
 
     A withdrawal only notes down the vectors, which searches then pass over. A split closes a few
-    long lists and stores their vectors again in new ones. A reorganisation writes a new generation
-    of all tables, without withdrawn vectors and closed lists, beside the old one. Its rows in
-    ``reorganisations`` are written last, and make it the current one.
+    long lists and stores their vectors again in new ones. A merge closes a few short lists and
+    hands their vectors to the others. A reorganisation writes a new generation of all tables,
+    without withdrawn vectors and closed lists, beside the old one. Its rows in ``reorganisations``
+    are written last, and make it the current one.
     """
 
     def __init__(self, warehouse: Warehouse, dimension: int, name: str = "vectors"):
@@ -100,7 +103,7 @@ class VectorIndex:
     def list_count(self) -> int:
         """The number of lists that searches and additions choose from."""
         index = self._current()
-        return index.stored_sizes().count() if index.has_splits() else index.centroids.count()
+        return index.stored_sizes().count() if index.is_edited() else index.centroids.count()
 
     def add(self, run: Run, corpus: DataFrame, lists: int = 100) -> None:
         """Put each usable vector that is not indexed yet into the list of its nearest centroid.
@@ -160,6 +163,27 @@ class VectorIndex:
             run.log(REQUESTS.name, "split_lists", detail=f"lists={lists} limit={limit}", **counts)
         return lists
 
+    def merge_short_lists(self, run: Run, min_list_size: int | None = None) -> int:
+        """Close the lists of under ``min_list_size`` vectors, and return their number.
+
+        Withdrawals leave such lists behind, and a search spends a probe and a folder on each. Their
+        vectors move to the nearest list that stays, and no other vector is read or written. The
+        longest list always stays. By default a list is short below an eighth of the limit of
+        :meth:`reorganise`. If this fails, the old lists stay in use.
+        """
+        index = self._current()
+        if not (count := index.count()):
+            return 0
+        least = _default_limit(count) * _SHORT_SHARE if min_list_size is None else min_list_size
+        sizes = materialize(index.sizes())
+        longest = sizes.orderBy(F.desc("size"), "list_id").first()["list_id"]
+        short = sizes.where((F.col("size") < least) & (F.col("list_id") != longest))
+        closing, lists = materialize_and_count(short.select("list_id"))
+        if lists:
+            counts = {"rows_updated": index.dissolve_lists(closing), "rows_total": count}
+            run.log(REQUESTS.name, "merge_lists", detail=f"lists={lists} least={least}", **counts)
+        return lists
+
     def reorganise(
         self, run: Run, max_list_size: int | None = None, queries: DataFrame | None = None
     ) -> None:
@@ -256,8 +280,8 @@ class VectorIndex:
 class _Generation:
     """One set of centroids with its lists. If it has a codebook, all of its vectors have codes.
 
-    Once a split has added centroids, only the lists in :meth:`stored_sizes` are open. Those sizes
-    count from the write of their vectors, so that one write opens new lists and closes the old.
+    Once a split or merge has tagged the centroids, only the lists in :meth:`stored_sizes` are open.
+    Those sizes count from the write of their vectors, so one write opens new lists and closes old.
     """
 
     def __init__(self, warehouse: Warehouse, folder: str, dimension: int):
@@ -268,19 +292,19 @@ class _Generation:
         self.withdrawn = warehouse.table(f"{folder}/withdrawn", WITHDRAWN)
         self._sizes = warehouse.table(f"{folder}/sizes", LIST_SIZES)
 
-    def has_splits(self) -> bool:
+    def is_edited(self) -> bool:
         return bool(self.centroids.tags())
 
     def of_open_lists(self, table: Table) -> DataFrame:
         rows = table.read()
-        return rows.join(self.stored_sizes(), "list_id", "left_semi") if self.has_splits() else rows
+        return rows.join(self.stored_sizes(), "list_id", "left_semi") if self.is_edited() else rows
 
     def members(self) -> DataFrame:
         stored = self.of_open_lists(self.lists)
         return stored.join(self.withdrawn.read(), list(WITHDRAWN), "left_anti")
 
     def count(self) -> int:
-        if self.has_splits():
+        if self.is_edited():
             return self.sizes().agg(F.sum("size")).first()[0]
         return self.lists.count() - self.withdrawn.count()
 
@@ -314,6 +338,16 @@ class _Generation:
         members = members.withColumn("centroid_cos", cosine_similarity("embedding", "centroid"))
         return self.store(members.drop("centroid"), closing)
 
+    def dissolve_lists(self, closing: DataFrame) -> int:
+        """Store the members of the ``closing`` lists in the nearest of the others."""
+        self.centroids.append(no_rows(self.lists.spark, CENTROIDS), f"merge-{uuid.uuid4().hex}")
+        staying = self.of_open_lists(self.centroids).join(closing, "list_id", "left_anti")
+        moving = fetch(self.members().select(*_CARRIED), "list_id", closing)
+        moving = Centroids(staying, self.centroids.count(), self.dimension).assign(moving)
+        if self.codebook.count():
+            moving = product_codes.with_codes(self.with_centroid(moving), self.codewords())
+        return self.store(moving, closing)
+
     def store(self, members: DataFrame, closing: DataFrame | None = None) -> int:
         tag, sizes = f"addition-{uuid.uuid4().hex}", self.stored_sizes()
         sizes = sizes if closing is None else sizes.join(closing, "list_id", "left_anti")

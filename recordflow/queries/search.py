@@ -298,6 +298,18 @@ def vector_index_local_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.members().select("emb_id", moved, "list_id", "centroid", "centroid_cos")
 
 
+def vector_index_local_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Withdraw repeated contents from the vector index, and dissolve the lists that are short."""
+    inputs = Inputs(spark, data_dir)
+    corpus, warehouse = inputs.corpus(), new_warehouse(inputs, "vector-merge")
+    index = _vector_index(warehouse, inputs["request_corpus"])
+    before = index.members().selectExpr("emb_id", "list_id AS former_list_id")
+    with warehouse.run() as run:
+        index.withdraw(run, corpus.join(duplicates.distinct_contents(corpus), "emb_id", "anti"))
+        index.merge_short_lists(run)
+    return before.join(index.members().select("emb_id", "list_id", "centroid_cos"), "emb_id")
+
+
 def vector_index_coded_topk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search a reorganised vector index by its short codes, and rank the best by true cosine."""
     inputs = Inputs(spark, data_dir)

@@ -120,6 +120,10 @@ FROM found JOIN matches USING (query_id, emb_id) GROUP BY ALL
 
 INDEXED_VECTOR_IDS = f"SELECT emb_id FROM request_corpus WHERE {is_usable('embedding')}"
 
+DISTINCT_CONTENT_VECTOR_IDS = f"""
+SELECT emb_id FROM ({INDEXED_VECTOR_IDS}) SEMI JOIN ({DISTINCT_CONTENTS}) USING (emb_id)
+"""
+
 NEAREST_VECTORS = f"""
 WITH {_SEARCH_TABLES}
 SELECT query_id, emb_id, score AS cos, hit_rank FROM {_best("vector_scores", 200)}

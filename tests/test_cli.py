@@ -103,3 +103,19 @@ def test_refresh_reorganise_and_open_a_case(folders, capsys):
         shown = capsys.readouterr().out
         assert "Broken pipe" in shown and "SR-lamp" not in shown
     assert main(["cases", warehouse, "1", "--hits"]) == 0 and "SR-lamp" in capsys.readouterr().out
+
+
+def test_a_search_stays_within_its_district_and_dates(spark, tmp_path, capsys):
+    fields = ("service_request_id", "description", "district", "opened_date")
+    rows = [
+        ("SR-early", "Lamp out", 3, "2024-01-05"),
+        ("SR-near", "Lamp bent", 3, "2024-02-05"),
+        ("SR-far", "Lamp dim", 5, "2024-02-05"),
+    ]
+    requests = [dict(zip(fields, row)) for row in rows]
+    warehouse = str(tmp_path / "warehouse")
+    drop = write_files(tmp_path / "drop", {"requests/a.json": json.dumps(requests)})
+    assert main(["seed", warehouse]) == main(["refresh", warehouse, drop]) == 0
+    filters = ["--district", "3", "--date-from", "2024-02-01"]
+    assert main(["search", warehouse, "lamp typo", "--any-word", *filters]) == 0
+    assert set(re.findall(r"SR-\w+", capsys.readouterr().out)) == {"SR-near"}

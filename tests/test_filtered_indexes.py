@@ -126,6 +126,7 @@ def test_facets_move_with_their_vectors_into_coded_lists(spark, warehouse):
     with warehouse.run() as run:
         index.add(run, corpus.where("emb_id < 200"), lists=3)
         index.reorganise(run)
+        assert index.merge_short_lists(run, 25)
         index.add(run, corpus)
     exact = vector_topk(corpus, queries, 100, dimension=8, filtered=True)
     assert_same_rows(rows_of(index.search(queries, 100, filtered=True)), rows_of(exact))

@@ -93,6 +93,42 @@ def test_a_split_touches_only_the_long_list_and_is_all_or_nothing(spark, warehou
     assert_same_rows(rows_of(index.search(queries, 20)), rows_of(exact))
 
 
+def test_a_merge_moves_only_the_vectors_of_short_lists_and_is_all_or_nothing(spark, warehouse):
+    axes, noise = np.eye(8), np.random.default_rng(3).normal(size=(156, 8)) / 20
+    points = np.vstack([axes[:4], np.tile(axes[:4], (39, 1)) + noise])
+    corpus, index = corpus_of(spark, points), VectorIndex(warehouse, 8)
+    # Of four lists, one loses all of its vectors and one all but three.
+    held = corpus.where("emb_id % 4 < 2 OR emb_id IN (6, 10, 14)")
+    with warehouse.run() as run:
+        index.add(run, corpus.where("emb_id < 4"))
+        index.add(run, corpus)
+        index.withdraw(run, corpus.join(held, "emb_id", "anti"))
+    before = dict(tuples(index.members(), "emb_id", "list_id"))
+
+    with crash_before_writing("lists"), warehouse.run() as run:
+        index.merge_short_lists(run, 5)
+    assert tuples(index.members(), "emb_id", "list_id") == sorted(before.items())
+
+    with warehouse.run() as run:
+        assert [index.merge_short_lists(run, least) for least in (1, 5, 5)] == [1, 1, 0]
+    assert [entry["rows_updated"] for entry in run.entries] == [0, 3]
+    moved = {n: before[int(points[n, :2].argmax())] for n in (6, 10, 14)}
+    assert tuples(index.members(), "emb_id", "list_id") == sorted((before | moved).items())
+    queries = frame(spark, QUERIES, enumerate(points[4:8].tolist()))
+    exact = vector_topk(held, queries, 20, dimension=8)
+    assert_same_rows(rows_of(index.search(queries, 20, probes=2, min_vectors=0)), rows_of(exact))
+
+
+def test_a_merge_keeps_every_vector_once_and_leaves_no_short_list(spark, data_dir):
+    members = rows_of(search.vector_index_local_merge(spark, data_dir))
+    assert_same_rows(members, run_sql(data_dir, search_sql.DISTINCT_CONTENT_VECTOR_IDS))
+    least = np.ceil(2 * len(members) ** 0.5) / 8
+    former = Counter(row["former_list_id"] for row in members)
+    for row in members:
+        assert (row["list_id"] != row["former_list_id"]) == (former[row["former_list_id"]] < least)
+        assert former[row["list_id"]] >= least
+
+
 def test_indexes_without_duplicates_answer_like_a_corpus_without_them(spark, data_dir):
     found = rows_of(search.hybrid_search_deduplicated(spark, data_dir, probes=100))
     assert_same_rows(found, run_sql(data_dir, search_sql.HYBRID_HITS_WITHOUT_DUPLICATES))

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from recordflow.cli import main
-from recordflow.operators.seals import is_proven, seal
-from recordflow.queries.evidence import SNAPSHOTS, evidence_snapshot_seal
-from tests.support import assert_same_rows, frame, input_rows, rows_of, tuples, write_files
+from recordflow.operators.seals import is_proven, is_proven_absent, neighbours_of_absent, seal
+from recordflow.queries.evidence import SNAPSHOTS, evidence_snapshot_seal, missing_minutes_proofs
+from recordflow.queries.evidence_sql import NEIGHBOURS_OF_MISSING_MINUTES
+from tests.support import assert_same_rows, frame, input_rows, rows_of, run_sql, tuples, write_files
 
 
 def sealed_by_hand(documents):
@@ -71,3 +72,40 @@ def test_changed_and_renamed_documents_fail(spark, tmp_path, capsys):
     assert main(["verify", warehouse, "may", copy, "--output", str(tmp_path / "out")]) == 1
     assert tuples(spark.read.parquet(str(tmp_path / "out")), "doc_path") == [("a.txt",), ("b.txt",)]
     assert main(["seal", warehouse, "may", copy]) == 1
+
+
+def test_absence_is_proven_only_by_the_true_neighbours(spark):
+    leaves = list(sealed_by_hand(dict.fromkeys("bdfhé", "text")))
+    rows = [(leaf["doc_path"], leaf["sha256"]) for leaf in leaves]
+    sealed = seal(frame(spark, {"doc_path": "string", "sha256": "string"}, rows))
+    asked = frame(spark, {"doc_path": "string"}, [(path,) for path in [*"deez🙂", "", "e2", None]])
+    top = {"root": F.lit(leaves[0]["root"]), "leaf_count": F.lit(5)}
+    gaps = neighbours_of_absent(sealed, asked).withColumns(top)
+
+    proven = gaps.where(is_proven_absent()).selectExpr(
+        "doc_path", "before.doc_path AS lower", "after.doc_path AS upper"
+    )
+    inner = [("e", "d", "f"), ("e2", "d", "f"), ("z", "h", "é")]
+    assert tuples(proven) == [("", None, "b"), *inner, ("🙂", "é", None)]
+    forgeries = [
+        {"doc_path": F.col("after.doc_path")},
+        {"doc_path": F.col("before.doc_path")},
+        {"after": F.when(F.lit(False), F.col("after"))},
+        {"before": F.col("before").withField("doc_path", F.lit("a"))},
+    ]
+    for changes in forgeries:
+        forged = gaps.where("doc_path = 'e'").withColumns(changes)
+        assert tuples(forged.select(is_proven_absent())) == [(False,)]
+
+
+def test_missing_minutes_stand_between_their_sealed_neighbours(spark, data_dir):
+    proofs = rows_of(missing_minutes_proofs(spark, data_dir))
+    assert_same_rows(proofs, run_sql(data_dir, NEIGHBOURS_OF_MISSING_MINUTES))
+    assert proofs and all(row["verified"] for row in proofs)
+
+
+def test_the_command_proves_no_sealed_document_absent(spark, tmp_path):
+    warehouse, folder = str(tmp_path / "warehouse"), write_files(tmp_path / "minutes", {"b": "x"})
+    assert main(["seal", warehouse, "one", folder]) == 0
+    assert main(["prove-absent", warehouse, "one", "a", "c"]) == 0
+    assert main(["prove-absent", warehouse, "one", "a", "b"]) == 1
