@@ -9,7 +9,7 @@ so a group of any size is spread over all tasks.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -65,6 +65,24 @@ class Manifest:
         """
         return self._with_proofs(self.group_levels[0])
 
+    def entries_of(self, wanted: DataFrame) -> DataFrame:
+        """The :meth:`entries` of the rows with one of the ``doc_id`` in ``wanted``.
+
+        Only the runs on the way from those rows to their subroots enter a window, so proving a few
+        rows sorts a few nodes per level. A repeated id counts once, and an unknown or null one
+        gives no row.
+        """
+        ids = materialize(wanted.select(F.col("doc_id").cast("bigint")).distinct())
+        leaves = materialize(self.group_levels[0].join(ids, "doc_id", "left_semi"))
+
+        def on_the_way(nodes: DataFrame, height: int) -> DataFrame:
+            run = quotient(F.col("place"), self.arity ** (height + 1)).alias("run")
+            nodes = nodes.withColumn("run", quotient(F.col("place"), self.arity))
+            return nodes.join(leaves.select("tree", run).distinct(), _RUN, "left_semi")
+
+        levels = [on_the_way(nodes, height) for height, nodes in enumerate(self.group_levels)]
+        return replace(self, group_levels=levels).entries().join(ids, "doc_id", "left_semi")
+
     def verify(self, docs: DataFrame) -> DataFrame:
         """Hold a copy of the dataset against the manifest.
 

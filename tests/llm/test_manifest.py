@@ -34,6 +34,16 @@ def test_groups_of_all_sizes_without_broadcasts(spark):
         assert_same_entries(documents(spark, rows).repartition(5), arity=3)
 
 
+def test_a_few_rows_get_the_proofs_that_they_have_among_all(spark):
+    rows = [(number, f"text {number}", "en" if number else "de") for number in range(90)]
+    docs = documents(spark, [*rows, rows[41], (None, "no id", "en")])
+    wanted = documents(spark, [(doc_id, "") for doc_id in (0, 41, 41, 89, 500, None)])
+    everything = manifest_entries(rows_of(docs.select(*DOCUMENTS)), 3)
+    expected = [entry for entry in everything if entry["doc_id"] in (0, 41, 89)]
+    found = rows_of(build_manifest(docs, arity=3).entries_of(wanted))
+    assert sorted(found, key=str) == sorted(expected, key=str) and len(found) == 4
+
+
 def test_a_lone_leaf_is_the_root(spark):
     docs = documents(spark, [(1, "alone", "en", "web", 5)])
     (entry,) = rows_of(build_manifest(docs).verify(docs))
