@@ -45,6 +45,20 @@ def from_matrix(matrix: np.ndarray, null: np.ndarray | None = None) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, values, mask=None if null is None else pa.array(null))
 
 
+def pack_rows(matrix: np.ndarray, dtype: str) -> pa.Array:
+    """Each row as one binary value, which Parquet and Arrow copy whole, not number by number."""
+    values = matrix.astype(dtype)
+    row = pa.binary(values.shape[1] * values.itemsize)
+    packed = pa.Array.from_buffers(row, len(values), [None, pa.py_buffer(values.tobytes())])
+    return packed.cast(pa.binary())
+
+
+def unpack_rows(packed: pa.Array | pa.ChunkedArray, dtype: str) -> np.ndarray:
+    """A non-empty column made by :func:`pack_rows` as a matrix of doubles."""
+    values = np.frombuffer(b"".join(packed.to_numpy(zero_copy_only=False)), dtype)
+    return values.reshape(len(packed), -1).astype(np.float64)
+
+
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Each row scaled to length 1. Rows of zeros stay zero."""
     norms = np.linalg.norm(matrix, axis=1, keepdims=True)
@@ -56,3 +70,12 @@ def cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     products = left @ right.T
     products /= np.outer(np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1))
     return products
+
+
+def paired_cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The cosine of each row with its counterpart, summed as :func:`cosine_similarity` does."""
+
+    def dot(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        return (first * second).cumsum(axis=1)[:, -1]
+
+    return dot(left, right) / (np.sqrt(dot(left, left)) * np.sqrt(dot(right, right)))

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordflow.execution import materialize, no_rows, ship_to_executors
-from recordflow.functions.vectors import cosines, to_matrix
+from recordflow.functions.vectors import cosines, paired_cosines, to_matrix, unit_rows
 from recordflow.schemas import Schema, ddl
 
 ship_to_executors(__name__)
@@ -19,6 +19,8 @@ ship_to_executors(__name__)
 # No more centroids than this are ever collected and broadcast at once.
 MAX_CHUNK_BYTES = 64 << 20
 _COSINES_PER_PRODUCT = 1 << 22
+# So many single-precision estimates stay in a core's cache while their best are sought.
+_ESTIMATES_PER_PRODUCT = 1 << 18
 
 PROBE_ORDER: Schema = {
     "query_id": "bigint",
@@ -29,6 +31,9 @@ PROBE_ORDER: Schema = {
     "probe_no": "int",
 }
 
+# Turns a column of vectors into a matrix of doubles.
+Reader = Callable[[pa.Array], np.ndarray]
+
 
 class Centroids:
     """A table of ``(list_id, centroid)`` that tasks see one chunk at a time.
@@ -43,15 +48,23 @@ class Centroids:
         size = max(chunk_bytes // (8 * dimension), 1)
         self._chunks = [range(first, min(first + size, count)) for first in range(0, count, size)]
 
-    def assign(self, vectors: DataFrame) -> DataFrame:
+    def assign(self, vectors: DataFrame, read: Reader = to_matrix) -> DataFrame:
         """Set the ``list_id`` and ``centroid_cos`` of each usable ``embedding``. Ties go low."""
         unassigned = {"list_id": F.lit(0), "centroid_cos": F.lit(-np.inf)}
         vectors = vectors.drop(*unassigned).withColumns(unassigned)
         for chunk, ids, shared in self._broadcasts():
             so_far = materialize(vectors) if chunk.start else vectors
-            vectors = _keep_closer(so_far, shared, ids)
+            vectors = _keep_closer(so_far, shared, ids, read)
         return vectors
 
+    def measure(self, members: DataFrame, read: Reader = to_matrix) -> DataFrame:
+        """Set the ``centroid_cos`` of each usable ``embedding`` within its given ``list_id``."""
+        members = members.withColumn("centroid_cos", F.lit(np.nan))
+        for chunk, ids, shared in self._broadcasts():
+            so_far = materialize(members) if chunk.start else members
+            members = so_far.withColumn("centroid_cos", _own_cosine(shared, ids, read))
+        return members
+
     def probe_order(
         self, queries: DataFrame, sizes: DataFrame, probes: int, min_vectors: int = 0
     ) -> DataFrame:
@@ -98,17 +111,49 @@ def _with_cosines(
             yield rows, cosines(to_matrix(rows["embedding"]), centroids)
 
 
-def _keep_closer(vectors: DataFrame, shared: Broadcast, ids: np.ndarray) -> DataFrame:
+def _nearest(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """The place of each vector's closest centroid, exactly. Ties go low.
+
+    Single precision settles a vector whose best centroid leads by more than rounding can explain.
+    The others are compared with all centroids in double precision.
+    """
+    rounding = 2 * (vectors.shape[1] + 2) * np.finfo(np.float32).eps
+    units, targets = (unit_rows(matrix).astype(np.float32) for matrix in (vectors, centroids))
+    height, places = max(_ESTIMATES_PER_PRODUCT // len(centroids), 32), []
+    for at in range(0, len(vectors), height):
+        estimates = units[at : at + height] @ targets.T
+        rows, nearest = np.arange(len(estimates)), estimates.argmax(axis=1)
+        best = estimates[rows, nearest]
+        estimates[rows, nearest] = -np.inf
+        if len(close := np.flatnonzero(best - estimates.max(axis=1) <= rounding)):
+            nearest[close] = cosines(vectors[at + close], centroids).argmax(axis=1)
+        places.append(nearest)
+    return np.concatenate(places)
+
+
+def _keep_closer(vectors: DataFrame, shared: Broadcast, ids: np.ndarray, read: Reader) -> DataFrame:
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, cos in _with_cosines(batches, shared.value):
-            best, so_far = cos.max(axis=1), rows["centroid_cos"].to_numpy()
-            lists = np.where(best > so_far, ids[cos.argmax(axis=1)], rows["list_id"])
+        for rows in filter(len, batches):
+            matrix, so_far = read(rows["embedding"]), rows["centroid_cos"].to_numpy()
+            nearest = _nearest(matrix, shared.value)
+            best = paired_cosines(matrix, shared.value[nearest])
+            lists = np.where(best > so_far, ids[nearest], rows["list_id"])
             columns = [*rows.columns[:-2], lists.astype(np.int32), np.maximum(best, so_far)]
             yield pa.record_batch(columns, rows.column_names)
 
     return vectors.mapInArrow(assign, vectors.schema)
 
 
+def _own_cosine(shared: Broadcast, ids: np.ndarray, read: Reader) -> Column:
+    @F.arrow_udf("double")
+    def cosine(vectors: pa.Array, lists: pa.Array, so_far: pa.Array) -> pa.Array:
+        places = np.searchsorted(ids, lists).clip(max=len(ids) - 1)
+        cos = paired_cosines(read(vectors), shared.value[places])
+        return pa.array(np.where(ids[places] == lists.to_numpy(), cos, so_far))
+
+    return cosine("embedding", "list_id", "centroid_cos")
+
+
 def _closest_lists(
     queries: DataFrame,
     shared: Broadcast,

@@ -7,24 +7,23 @@ slices are then routed through the plan by many tasks. Rounds repeat until no li
 
 All planes and centroids are computed on a grid, on which sums are exact in any order. The same
 vectors and lists therefore give the same new lists under any partitioning.
+
+The members are read once. From then on vectors travel as binary values, so that no round has to
+store and convert arrays number by number.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.execution import (
-    evaluate_once,
-    materialize,
-    materialize_and_count,
-    ship_to_executors,
-)
-from recordflow.functions.vectors import from_matrix, to_matrix, unit_rows
+from recordflow.execution import materialize, observed, ship_to_executors
+from recordflow.functions.vectors import from_matrix, pack_rows, to_matrix, unit_rows, unpack_rows
 from recordflow.operators.centroids import Centroids
 from recordflow.operators.grouping import look_up
 from recordflow.operators.numbering import number_rows
@@ -40,12 +39,37 @@ _STEPS = 8
 # A sample is cut into parts no smaller than this share of it.
 _FINEST_SHARE = 1 / 256
 
-_PLACED = "direction bigint, embedding array<float>, list bigint"
+_ROUTED = "direction bigint, embedding binary, list bigint, part bigint"
+# The coordinates of a packed vector, and those of its point on the grid.
+_FLOATS, _GRID_STEPS = "<f4", "<i2"
+
+
+def pack_members(members: DataFrame) -> DataFrame:
+    """Materialise the members with their ``direction``, grid ``point`` and packed ``embedding``.
+
+    The direction is a hash that is the same for a vector and its positive multiples. Members that
+    are packed already stay as they are, so several steps can share one reading of them.
+    """
+    if dict(members.dtypes)["embedding"] == "binary":
+        return members
+
+    @F.arrow_udf("struct<embedding: binary, point: binary, scaled: array<double>>")
+    def forms(vectors: pa.Array) -> pa.Array:
+        matrix = to_matrix(vectors)
+        point = pack_rows(np.rint(unit_rows(matrix) * _GRID), _GRID_STEPS)
+        scaled = _double_rows(matrix / np.abs(matrix).max(axis=1, keepdims=True))
+        columns = [pack_rows(matrix, _FLOATS), point, scaled]
+        return pa.StructArray.from_arrays(columns, ["embedding", "point", "scaled"])
+
+    packed = {name: F.col(f"forms.{name}") for name in ("embedding", "point")}
+    packed["direction"] = F.xxhash64("forms.scaled")
+    members = members.withColumn("forms", forms("embedding"))
+    return materialize(members.withColumns(packed).drop("forms"))
 
 
 def overgrown_lists(members: DataFrame, limit: int) -> DataFrame:
     """Each ``list_id`` whose members have more than ``limit`` distinct directions."""
-    lists = _with_direction(members).groupBy("list_id")
+    lists = pack_members(members).groupBy("list_id")
     sizes = lists.agg(F.count_distinct("direction").alias("size"))
     return sizes.where(F.col("size") > limit).select("list_id")
 
@@ -53,48 +77,71 @@ def overgrown_lists(members: DataFrame, limit: int) -> DataFrame:
 def shorten_lists(
     members: DataFrame, limit: int, dimension: int, task_directions: int = TASK_DIRECTIONS
 ) -> tuple[DataFrame, DataFrame]:
-    """The members with a new ``list_id``, and the ``centroid`` of each, numbered from 0.
+    """The members with a new ``list_id``, from 0, and ``centroid_cos``, and each ``centroid``.
 
-    ``members`` has ``emb_id``, a usable ``embedding`` and the present ``list_id``. No new list has
-    more than ``limit`` directions. After a first splitting, every direction moves to its nearest
-    centroid, which mends borders that the old lists drew through a topic, and what has then grown
-    too long is split again. No cut leaves under a quarter on one side, so each splitting adds at
-    most four lists per ``limit`` directions.
+    ``members`` has ``emb_id``, a usable ``embedding`` of floats and the present ``list_id``. No new
+    list has more than ``limit`` directions. After a first splitting, every direction moves to its
+    nearest centroid, which mends borders that the old lists drew through a topic, and what has then
+    grown too long is split again. No cut leaves under a quarter on one side, so each splitting adds
+    at most four lists per ``limit`` directions.
     """
     if limit < 1:
         raise ValueError(f"The limit on a list must be positive, not {limit}")
-    members = _with_direction(members)
+    members = pack_members(members)
     points = members.groupBy("direction").agg(
-        _on_grid(F.min_by("embedding", "emb_id")).alias("embedding"),
+        F.min_by("point", "emb_id").alias("embedding"),
         F.min("list_id").cast("bigint").alias("list"),
     )
     points = _split(materialize(points), limit, task_directions)
     centres, count = _centres(points)
-    moved = Centroids(centres, count, dimension).assign(points)
+    moved = Centroids(centres, count, dimension).assign(points, _grid_matrix)
     moved = moved.selectExpr("direction", "embedding", "bigint(list_id) AS list")
     points = _split(materialize(moved), limit, task_directions)
 
-    centres, _ = _centres(points)
+    centres, count = _centres(points)
     places = look_up(points, centres.select("list", "list_id"), ["list"], "direction")
     places = materialize(places.select("direction", "list_id"))
-    placed = look_up(members.drop("list_id"), places, ["direction"], "emb_id")
+    placed = look_up(members.drop("list_id", "point"), places, ["direction"], "emb_id")
+    placed = Centroids(centres, count, dimension).measure(placed, _vector_matrix)
+    placed = placed.withColumn("embedding", _unpacked(F.col("embedding")))
     return placed.drop("direction"), centres.drop("list")
 
 
-def _with_direction(vectors: DataFrame) -> DataFrame:
-    """Add a hash that is the same for a vector and its positive multiples."""
-    largest = F.greatest(F.array_max("embedding"), -F.array_min("embedding")).cast("double")
-    scaled = F.transform("embedding", lambda value: value / F.col("largest"))
-    measured = evaluate_once(vectors, {"largest": largest})
-    return measured.withColumn("direction", F.xxhash64(scaled)).drop("largest")
+def _unpacked(vector: Column) -> Column:
+    @F.arrow_udf("array<float>")
+    def unpack(vectors: pa.Array) -> pa.Array:
+        return from_matrix(_vector_matrix(vectors))
 
+    return unpack(vector)
 
-def _on_grid(vector: Column) -> Column:
-    @F.arrow_udf("array<float>")
-    def rounded(vectors: pa.Array) -> pa.Array:
-        return from_matrix(np.rint(unit_rows(to_matrix(vectors)) * _GRID))
 
-    return rounded(vector)
+def _vector_matrix(vectors: pa.Array) -> np.ndarray:
+    return unpack_rows(vectors, _FLOATS)
+
+
+def _grid_matrix(points: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return unpack_rows(points, _GRID_STEPS)
+
+
+def _double_rows(matrix: np.ndarray) -> pa.Array:
+    rows = pa.FixedSizeListArray.from_arrays(matrix.ravel(), matrix.shape[1])
+    return rows.cast(pa.list_(pa.float64()))
+
+
+def _batch_sums(points: DataFrame) -> DataFrame:
+    """Per batch and ``list``: the ``total`` of its points, and the ``member`` of least hash."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            batch = batch.sort_by([("list", "ascending"), ("direction", "ascending")])
+            matrix = _grid_matrix(batch["embedding"])
+            _, firsts = np.unique(batch["list"].to_numpy(), return_index=True)
+            sums = batch.select(["list", "direction"]).take(firsts)
+            sums = sums.append_column("total", _double_rows(np.add.reduceat(matrix, firsts)))
+            yield sums.append_column("member", _double_rows(matrix[firsts]))
+
+    schema = "list bigint, direction bigint, total array<double>, member array<double>"
+    return points.mapInArrow(add_up, schema)
 
 
 def _centres(points: DataFrame) -> tuple[DataFrame, int]:
@@ -103,9 +150,10 @@ def _centres(points: DataFrame) -> tuple[DataFrame, int]:
     A list whose directions cancel out is represented by one of them.
     """
     sums = (
-        points.select("list", "direction", F.posexplode("embedding").alias("axis", "value"))
+        _batch_sums(points)
+        .select("list", "direction", "member", F.posexplode("total").alias("axis", "value"))
         .groupBy("list", "axis")
-        .agg(F.sum("value").alias("total"), F.expr("double(min_by(value, direction)) AS member"))
+        .agg(F.sum("value").alias("total"), F.expr("min_by(member[axis], direction) AS member"))
         .groupBy("list")
         .agg(F.sort_array(F.collect_list(F.struct("axis", "total", "member"))).alias("axes"))
         .selectExpr("list", "if(exists(axes.total, x -> x != 0), axes.total, axes.member) AS sum")
@@ -120,40 +168,47 @@ def _centres(points: DataFrame) -> tuple[DataFrame, int]:
 def _split(points: DataFrame, limit: int, task_directions: int) -> DataFrame:
     while True:
         sizes = points.groupBy("list").agg(F.count("*").alias("size"))
-        overgrown, any_overgrown = materialize_and_count(sizes.where(F.col("size") > limit))
-        if not any_overgrown:
+        overgrown, seen = observed(sizes.where(F.col("size") > limit), longest=F.max("size"))
+        overgrown = materialize(overgrown)
+        if not seen.get["rows"]:
             return points
         sized = look_up(points, overgrown, ["list"], "direction")
-        cut = _cut(sized.where("size IS NOT NULL"), limit, task_directions)
+        cut = _cut(sized.where("size IS NOT NULL"), seen.get["longest"], limit, task_directions)
         points = materialize(cut.unionByName(sized.where("size IS NULL").drop("size")))
 
 
-def _cut(points: DataFrame, limit: int, task_directions: int) -> DataFrame:
-    """Move the points of overgrown lists, which carry their list's ``size``, into its parts."""
+def _cut(points: DataFrame, longest: int, limit: int, task_directions: int) -> DataFrame:
+    """Move the points of overgrown lists, which carry their list's ``size``, into its parts.
+
+    If even the ``longest`` list fits one task, the task that plans the cuts also follows them.
+    """
 
     def plan(sample: pa.Table) -> pa.Table:
         sample, size = sample.sort_by("direction"), sample["size"][0].as_py()
         # Parts of a sample are left large enough for the next round to cut them exactly.
         share = max(max(limit, task_directions // 2) / size, _FINEST_SHARE)
         most = limit if len(sample) == size else max(share * len(sample), 1)
-        cuts = _plan_cuts(to_matrix(sample["embedding"]), sample["direction"].to_numpy(), most)
+        cuts = _plan_cuts(_grid_matrix(sample["embedding"]), sample["direction"].to_numpy(), most)
         return sample.select(["list", "slices"])[:1].append_column("cuts", [[cuts.tobytes()]])
 
     def follow(rows: pa.Table, own: pa.Table) -> pa.Table:
         part = np.ones(len(rows), np.int64)
         if len(rows) and len(own):
-            vectors, directions = to_matrix(rows["embedding"]), rows["direction"].to_numpy()
+            vectors, directions = _grid_matrix(rows["embedding"]), rows["direction"].to_numpy()
             cuts = np.frombuffer(own["cuts"][0].as_py(), np.int64)
             part = _follow_cuts(vectors, directions, cuts.reshape(-1, 3 + vectors.shape[1]))
         return rows.select(["direction", "embedding", "list"]).append_column("part", [part])
 
     points = points.withColumn("slices", F.ceil(F.col("size") / task_directions))
-    points = points.withColumn("slice", F.pmod(F.xxhash64("list", "direction"), "slices"))
-    plans = points.where("slice = 0").groupBy("list")
-    plans = materialize(plans.applyInArrow(plan, "list bigint, slices bigint, cuts binary"))
-    copies = plans.selectExpr("list", "explode(sequence(0L, slices - 1)) AS slice", "cuts")
-    groups = points.groupBy("list", "slice").cogroup(copies.groupBy("list", "slice"))
-    routed = groups.applyInArrow(follow, f"{_PLACED}, part bigint")
+    if longest <= task_directions:
+        routed = points.groupBy("list").applyInArrow(lambda rows: follow(rows, plan(rows)), _ROUTED)
+    else:
+        points = points.withColumn("slice", F.pmod(F.xxhash64("list", "direction"), "slices"))
+        plans = points.where("slice = 0").groupBy("list")
+        plans = materialize(plans.applyInArrow(plan, "list bigint, slices bigint, cuts binary"))
+        copies = plans.selectExpr("list", "explode(sequence(0L, slices - 1)) AS slice", "cuts")
+        groups = points.groupBy("list", "slice").cogroup(copies.groupBy("list", "slice"))
+        routed = groups.applyInArrow(follow, _ROUTED)
     return routed.withColumn("list", F.xxhash64("list", "part")).drop("part")
 
 

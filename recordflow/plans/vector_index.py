@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.execution import (
+    MAX_BROADCAST_BYTES,
     cached,
     concurrently,
     literal_rows,
@@ -19,13 +20,13 @@ from recordflow.execution import (
     materialize_and_count,
     no_rows,
 )
-from recordflow.functions.vectors import cosine_similarity, is_usable, to_matrix
+from recordflow.functions.vectors import is_usable, to_matrix
 from recordflow.operators import clustering, product_codes
 from recordflow.operators.centroids import Centroids
 from recordflow.operators.filtered_probes import filtered_probes
 from recordflow.operators.grouping import look_up
 from recordflow.operators.keys import absent_from, fetch, in_range_of
-from recordflow.operators.list_splitting import overgrown_lists, shorten_lists
+from recordflow.operators.list_splitting import overgrown_lists, pack_members, shorten_lists
 from recordflow.operators.search_filters import FACETS, with_facets, with_filters
 from recordflow.operators.vector_search import nearest_in_lists, vector_topk
 from recordflow.plans.warehouse import Run, Warehouse
@@ -154,9 +155,8 @@ class VectorIndex:
         crowded = index.sizes().where(F.col("size") > limit)
         if crowded.isEmpty():
             return 0
-        stored = index.members().select(*_CARRIED)
-        closing = overgrown_lists(fetch(stored, "list_id", crowded), limit)
-        closing, lists = materialize_and_count(closing)
+        stored = pack_members(fetch(index.members().select(*_CARRIED), "list_id", crowded))
+        closing, lists = materialize_and_count(overgrown_lists(stored, limit))
         if lists:
             parts = shorten_lists(fetch(stored, "list_id", closing), limit, self.dimension)
             counts = {"rows_updated": index.replace_lists(closing, *parts), "rows_total": count}
@@ -315,6 +315,9 @@ class _Generation:
         return to_matrix(self.codebook.read().toArrow().sort_by("number")["codewords"])
 
     def with_centroid(self, members: DataFrame) -> DataFrame:
+        # A sliced join would shuffle all members, and a copy of a centroid for every few of them.
+        if self.centroids.count() * self.dimension * 8 <= MAX_BROADCAST_BYTES:
+            return members.join(F.broadcast(self.centroids.read()), "list_id")
         return look_up(members, self.centroids.read(), ["list_id"], "emb_id", "inner")
 
     def stored_sizes(self, addition: int = -1) -> DataFrame:
@@ -332,11 +335,11 @@ class _Generation:
         """Store new lists, which come numbered from 0, in place of the ``closing`` ones."""
         unused = {"list_id": F.col("list_id") + self.centroids.count()}
         self.centroids.append(centroids.withColumns(unused), f"split-{uuid.uuid4().hex}")
-        members = self.with_centroid(materialize(members.withColumns(unused)))
+        members = members.withColumns(unused)
         if self.codebook.count():
-            return self.store(product_codes.with_codes(members, self.codewords()), closing)
-        members = members.withColumn("centroid_cos", cosine_similarity("embedding", "centroid"))
-        return self.store(members.drop("centroid"), closing)
+            members = self.with_centroid(materialize(members))
+            members = product_codes.with_codes(members, self.codewords())
+        return self.store(members, closing)
 
     def dissolve_lists(self, closing: DataFrame) -> int:
         """Store the members of the ``closing`` lists in the nearest of the others."""

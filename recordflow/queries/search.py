@@ -361,12 +361,13 @@ def _grown_index(inputs: Inputs) -> tuple[Warehouse, VectorIndex, datetime]:
     """A warehouse, its index that has grown a hundredfold, and when that was first filled."""
     warehouse = new_warehouse(inputs, "vector-rebuild")
     index = VectorIndex(warehouse, EMBEDDING_DIMENSION)
-    vectors = inputs["request_corpus"].where(is_usable("embedding", EMBEDDING_DIMENSION))
-    last_of_first = nth_lowest(vectors, "emb_id", lambda count: -(-count // 100))
+    corpus = inputs["request_corpus"]
+    usable = corpus.where(is_usable("embedding", EMBEDDING_DIMENSION)).select("emb_id")
+    last_of_first = nth_lowest(materialize(usable), "emb_id", lambda count: -(-count // 100))
     with warehouse.run() as first:
-        index.add(first, vectors.where(F.col("emb_id") <= last_of_first))
+        index.add(first, corpus.where(F.col("emb_id") <= last_of_first))
     with warehouse.run() as run:
-        index.add(run, vectors.where(F.col("emb_id") > last_of_first))
+        index.add(run, corpus.where(F.col("emb_id") > last_of_first))
     return warehouse, index, first.at
 
 
