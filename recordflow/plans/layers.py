Resume a stepwise load after its last finished step

Symptom: evictions_resume_after_stop began at the first slice on every restart, so it parsed and compared records that were already stored.
Evidence: Its three attempts ran five staging loads and three core loads where two of each do the work. On the small input that took 1,044,263 rows read, 67 scans, 114 stages and 31 MB of shuffle.
Fix: load_in_steps notes each finished slice in the warehouse and skips it on a restart. A changed backlog, staging table or dimension makes the stage start over, as it did before.
Effect: at 1 GB of input CPU 755 -> 545 s, shuffle 3.01 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 4.69 -> 2.25 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 273 -> 273 MB; at 6 GB of input CPU 2463 -> 1675 s, shuffle 18.29 -> 9.01 GB, spill 0.00 -> 0.00 GB, read 29.39 -> 14.36 GB, longest task 17 -> 22 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 714 -> 528 s, shuffle 3.01 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 4.69 -> 2.25 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 273 -> 273 MB.

@@ -15,14 +15,16 @@ from pyspark.sql import functions as F
 
 from recordflow.execution import cached, concurrently
 from recordflow.operators import quality, staging
-from recordflow.operators.grouping import first_per_key, ordered_slices
+from recordflow.operators.grouping import first_per_key
 from recordflow.operators.keys import absent_from, fetch_chosen, with_surrogate_keys
 from recordflow.plans.dimensions import seed_dimensions
 from recordflow.plans.key_index import first_of_new_keys
 from recordflow.plans.merges import merge_latest
 from recordflow.plans.quarantine import refuse_any, set_aside, set_orphans_aside
+from recordflow.plans.steps import checksum, run_in_steps
 from recordflow.plans.warehouse import Run, Warehouse
 from recordflow.registry import DATASETS, DatasetSpec
+from recordflow.schemas import LANDED_RECORDS
 from recordflow.sources.csv_files import CSV_NAMES, read_csv_files
 from recordflow.sources.files import FileSet
 from recordflow.sources.json_files import JSON_NAMES, read_json_files
@@ -113,13 +115,19 @@ def load_in_steps(run: Run, spec: DatasetSpec, landing: DataFrame, steps: int) -
     """Load a dataset whose first deliveries win in several writes per stage, oldest first.
 
     A backlog that is loaded this way loses at most one step to a failure. Yields the rows inserted
-    after each step; the caller may stop there and start again later.
+    after each step; the caller may stop there and start again later. Finished steps then yield 0.
+    They are only done again if the backlog has changed or, for core, staging or a dimension has.
     """
-    for part in ordered_slices(landing, F.unix_micros("ingested_at"), steps):
-        yield load_staging(run, spec, part)
-    staged = run.warehouse.staging(spec).read()
-    for part in ordered_slices(staged, F.unix_micros("landed_at"), steps):
-        yield load_core(run, spec, part)
+    warehouse, in_steps = run.warehouse, partial(run_in_steps, run, spec, steps=steps)
+    backlog = checksum(landing.select(*LANDED_RECORDS))
+    arrival = F.unix_micros("ingested_at")
+    yield from in_steps("staging", load_staging, landing, position=arrival, depends_on=backlog)
+
+    staged = warehouse.staging(spec)
+    sources = [staged, *map(warehouse.dimension, spec.foreign_keys.values())]
+    versions = [table.version() for table in sources]
+    arrival = F.unix_micros("landed_at")
+    yield from in_steps("core", load_core, staged.read(), position=arrival, depends_on=versions)
 
 
 def load_staging(

@@ -15,7 +15,7 @@ from recordflow.operators.quality import DataQualityError, ForeignKey
 from recordflow.plans import imports, layers, merges, screening
 from recordflow.plans.dimensions import add_members, seed_dimensions
 from recordflow.registry import DATASETS, EVICTIONS, REQUESTS, Registry, UnknownDataset
-from tests.support import at, frame, landed, tuples, write_files
+from tests.support import at, crash_before_writing, frame, landed, tuples, write_files
 
 NOTICES = '''case_number,address,filing_date,reason,district
 M1,1 Main St,2024-01-15,Nuisance,3
@@ -175,6 +175,36 @@ def test_a_load_in_steps_can_stop_anywhere(spark, seeded):
     assert len({row[2] for row in stored}) == 3
 
 
+def rows_read_in_steps(warehouse, landing, steps_done=None):
+    with warehouse.run() as run:
+        list(islice(layers.load_in_steps(run, EVICTIONS, landing, steps=2), steps_done))
+    return [entry["rows_read"] for entry in run.entries]
+
+
+def test_a_restart_reads_only_the_unfinished_steps(spark, seeded):
+    early = ("early", at(1), [notice("A"), notice("A"), notice(None), "[]"])
+    late = ("late", at(2), [notice("B", filing_date="soon"), notice("C")])
+    landing = landed(spark, early, late)
+    assert rows_read_in_steps(seeded, landing, 1) == [4]
+    with crash_before_writing("quarantine/evictions"):
+        rows_read_in_steps(seeded, landing)
+    assert rows_read_in_steps(seeded, landing, 3) == [0, 2, 1]
+    assert rows_read_in_steps(seeded, landing.repartition(3)) == [0, 0, 0, 1]
+    assert rows_read_in_steps(seeded, landing) == [0, 0, 0, 0]
+    assert layer_sizes(seeded)[1:] == [2, 2, 1]
+
+
+def test_finished_steps_are_done_again_for_another_backlog_or_dimension(spark, seeded):
+    assert rows_read_in_steps(seeded, landed(spark)) == [0, 0]
+    rows_read_in_steps(seeded, landed(spark, ("a", at(1), [notice("A")])), 1)
+    landing = landed(spark, ("a", at(1), [notice("B", district="99")]))
+    rows_read_in_steps(seeded, landing)
+    assert tuples(seeded.core(EVICTIONS).read(), "case_number") == [("A",)]
+    seeded.dimension("districts").append(frame(spark, schemas.DISTRICTS, [(99,)]))
+    assert rows_read_in_steps(seeded, landing) == [0, 0, 2, 0]
+    assert tuples(seeded.core(EVICTIONS).read(), "case_number") == [("A",), ("B",)]
+
+
 def test_requests_without_an_id_are_keyed_by_their_content(spark, warehouse):
     report = {"address": "1 Oak Street", "opened_date": " ", "description": "Hole"}
     records = [
